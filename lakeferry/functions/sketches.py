@@ -1,0 +1,30 @@
+"""Mergeable summaries of a fixed size, which tasks build by themselves and shuffle instead of rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A KLL sketch of this size misplaces a rank by about 0.02% of the rows.
+QUANTILE_SKETCH_SIZE = 16_384
+
+# 2 ** 15 HyperLogLog registers give a standard error of about 0.6%.
+DISTINCT_SKETCH_BITS = 15
+
+
+def quantile_sketch(values: Column) -> Column:
+    """Aggregate: a sketch of 64-bit integers. Unlike ``percentile_approx`` it doesn't round them to doubles."""
+    return F.kll_sketch_agg_bigint(values, QUANTILE_SKETCH_SIZE)
+
+
+def quantiles_of(sketch: Column, ranks: Sequence[float]) -> Column:
+    """An array of the sketched values at the given ranks from 0 to 1. The sketch must not be empty."""
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(ranks)))
+
+
+def distinct_sketch(*columns: Column) -> Column:
+    """Aggregate: a sketch of the distinct combinations of ``columns``; null is a value of its own."""
+    parts = [part for value in columns for part in (value, value.isNull())]
+    return F.hll_sketch_agg(F.xxhash64(*parts), DISTINCT_SKETCH_BITS)
