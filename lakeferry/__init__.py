@@ -1 +1,50 @@
-"""Bring relational tables into a Parquet lake with Spark, and keep that lake trustworthy."""
+"""Bring relational tables into a Parquet lake with Spark, and keep that lake trustworthy.
+
+The names here are all that loading takes. The subpackages hold what comes before and after it.
+"""
+
+from lakeferry.ingest.load import ingest_full, ingest_incremental, ingest_table
+from lakeferry.ingest.many_schemas import ingest_schemas
+from lakeferry.ingest.strategies import backfill, catch_up, ingest_up_to_start, ingest_with_overlap
+from lakeferry.ingest.table_list import IngestionError, Retries, ingest_tables, require_success
+from lakeferry.model import FULL, INCREMENTAL, Run, RunResult, SharedTable, SpecError, TableName, TableSpec
+from lakeferry.plans.config import read_table_list
+from lakeferry.session import build_session
+from lakeferry.sources.base import FrameSource, Source
+from lakeferry.sources.database import Connection, LiveSource
+from lakeferry.storage.lake import Lake
+from lakeferry.storage.ledger import CatalogLedger, FolderLedger
+from lakeferry.storage.location import Location
+
+__all__ = [
+    "FULL",
+    "INCREMENTAL",
+    "CatalogLedger",
+    "Connection",
+    "FolderLedger",
+    "FrameSource",
+    "IngestionError",
+    "Lake",
+    "LiveSource",
+    "Location",
+    "Retries",
+    "Run",
+    "RunResult",
+    "SharedTable",
+    "Source",
+    "SpecError",
+    "TableName",
+    "TableSpec",
+    "backfill",
+    "build_session",
+    "catch_up",
+    "ingest_full",
+    "ingest_incremental",
+    "ingest_schemas",
+    "ingest_table",
+    "ingest_tables",
+    "ingest_up_to_start",
+    "ingest_with_overlap",
+    "read_table_list",
+    "require_success",
+]

@@ -1,16 +1,35 @@
-"""Plain SQL statements of what the ready-made jobs return, kept in a ``sql`` folder beside each job.
+"""The ready-made jobs, and plain SQL statements of what they return.
 
-They are written for DuckDB, over views named like the tables, and the tests hold the jobs to them.
+A job is a public function of ``(spark, data_dir)`` in a package's ``jobs`` module. Its statement
+lies in the ``sql`` folder beside that module. Statements are written for DuckDB, over views named
+like the tables, and the tests hold the jobs to them.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
 
-def sql_definition(job: Callable) -> str | None:
+Job = Callable[[SparkSession, str], DataFrame]
+
+JOB_PACKAGES = ("sources", "ingest", "plans", "curation", "quality", "monitoring", "streaming")
+
+
+def ready_made_jobs() -> dict[str, Job]:
+    modules = [import_module(f"lakeferry.{package}.jobs") for package in JOB_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_definition(job: Job) -> str | None:
     """The SQL that states the job's result, or None if that result is an estimate or otherwise open."""
     file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.exists() else None

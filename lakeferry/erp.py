@@ -11,9 +11,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.ingest.many_schemas import SharedTable
-from lakeferry.model import FULL, INCREMENTAL, TableName, TableSpec
+from lakeferry.model import FULL, INCREMENTAL, SharedTable, TableName, TableSpec
 from lakeferry.storage.ledger import LEDGER_SCHEMA
+from lakeferry.storage.listing import LISTING_SCHEMA
 
 CATALOG = "erp"
 SCHEMA = "dbo"
@@ -59,7 +59,7 @@ SCHEMAS = {
     "ingestion_ledger": LEDGER_SCHEMA,
     "landed_customer": f"""{_CUSTOMER_COLUMNS},
         _ingest_run_id string, _ingest_load_ts timestamp_ntz, _ingest_load_type string, _ingest_source_table string""",
-    "landing_file": "file_path string, size_bytes bigint, modified_at timestamp_ntz, file_text string",
+    "landing_file": LISTING_SCHEMA,
 }
 
 
@@ -78,6 +78,7 @@ ROUTES = _spec("delivery_route", "route_id")
 PRICES = _spec("price_tier", "product_id,tier_code,effective_date")
 
 SOURCE_TABLES = (CUSTOMERS, TANKS, ADDRESSES, DELIVERY_LINES, READINGS, PRODUCTS, ROUTES, PRICES)
+SCHEDULED_TABLES = (CUSTOMERS, TANKS, ADDRESSES, READINGS, PRODUCTS, ROUTES)
 
 # Besides the company-wide schema, every district has a customer table in a schema of its own.
 DISTRICT_CUSTOMERS = SharedTable(CATALOG, "fuel_customer", "district", "customer_id", "modified_date")

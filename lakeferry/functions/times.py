@@ -7,12 +7,15 @@ and shift them around daylight-saving gaps, so the expressions here use interval
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
+from lakeferry.functions.names import quoted
+
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -27,8 +30,28 @@ def as_utc(moment: datetime) -> datetime:
 
 def utc_literal(moment: datetime | None) -> Column:
     """``moment`` as a ``timestamp_ntz`` constant."""
-    text = "NULL" if moment is None else f"'{as_utc(moment).isoformat(' ')}'"
-    return F.expr(f"CAST({text} AS TIMESTAMP_NTZ)")
+    return F.expr(_literal_sql(moment))
+
+
+def utc_array(moments: Iterable[datetime | None]) -> Column:
+    """``moments`` as a constant array of ``timestamp_ntz``."""
+    return F.expr(f"array({', '.join(map(_literal_sql, moments))})")
+
+
+def count_earlier(ascending: Sequence[datetime], time_column: str) -> Column:
+    """How many of the sorted times lie strictly before the column's; 0 if that is null.
+
+    The search goes by halves and only compares, which is far cheaper than subtracting timestamps.
+    """
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        is_later = f"{quoted(time_column)} > {_literal_sql(ascending[middle])}"
+        return f"if({is_later}, {search(middle + 1, high)}, {search(low, middle)})"
+
+    return F.expr(f"int({search(0, len(ascending))})")
 
 
 def interval(span: timedelta) -> Column:
@@ -51,9 +74,14 @@ def from_epoch_micros(micros: Column) -> Column:
     return utc_literal(EPOCH) + interval(MICROSECOND) * micros
 
 
-def floor_time(moment: Column, step: timedelta) -> Column:
-    """The start of the period of length ``step``, counted from 1970, that holds ``moment``."""
-    return moment - interval(MICROSECOND) * F.pmod(epoch_micros(moment), F.lit(step // MICROSECOND))
+def period_number(moment: Column, length: timedelta) -> Column:
+    """Which period of the given length holds ``moment``. Periods are counted from the start of the year 1."""
+    return units_between(utc_literal(datetime.min), moment, length)
+
+
+def period_start(number: Column, length: timedelta) -> Column:
+    """The first moment of a period that :func:`period_number` has numbered."""
+    return utc_literal(datetime.min) + interval(length) * number
 
 
 def stamp_as_utc(stamp: Column, data_type: DataType) -> Column:
@@ -72,6 +100,10 @@ def stamp_literal(moment: datetime, data_type: DataType) -> Column:
     return utc_literal(moment)
 
 
+def _literal_sql(moment: datetime | None) -> str:
+    return "CAST(NULL AS TIMESTAMP_NTZ)" if moment is None else f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'"
+
+
 def _require_time_type(data_type: DataType) -> None:
     if not isinstance(data_type, TimestampNTZType | TimestampType | DateType):
         raise TypeError(f"a watermark column must hold timestamps or dates, not {data_type.simpleString()}")

@@ -30,8 +30,6 @@ from lakeferry.sources.base import FrameSource
 from lakeferry.storage.ledger import FolderLedger, succeeded
 from lakeferry.storage.manifest import read_manifests
 
-SCHEDULED_TABLES = (erp.CUSTOMERS, erp.TANKS, erp.ADDRESSES, erp.READINGS, erp.PRODUCTS, erp.ROUTES)
-
 LATE_READING_OVERLAP = timedelta(hours=24)
 CATCH_UP_BATCHES = 10
 
@@ -71,7 +69,7 @@ def ingest_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.start(spark, data_dir)
     for night in LOAD_DATES[1:3]:
         outcomes = ingest_tables(
-            replay.lake, replay.source, SCHEDULED_TABLES, new_run=lambda night=night: Run(started_at=night)
+            replay.lake, replay.source, erp.SCHEDULED_TABLES, new_run=lambda night=night: Run(started_at=night)
         )
         require_success(outcomes)
     return replay.lake.ledger.read()

@@ -7,7 +7,6 @@ gets its own folder, manifest and ledger row, exactly as if it had been loaded a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,14 +15,14 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column, quoted
 from lakeferry.functions.secrets import describe_error
 from lakeferry.functions.times import utc_literal
-from lakeferry.model import FAILED, INCREMENTAL, SUCCESS, Run
+from lakeferry.model import FAILED, INCREMENTAL, SUCCESS, Run, SharedTable
 from lakeferry.operators.audit import stamp
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.watermark import batch_measures, utc_stamp
 from lakeferry.session import materialize, new_workspace, run_concurrently
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.layout import batch_path_column, folder_name, folder_name_column
-from lakeferry.storage.ledger import table_watermarks
+from lakeferry.storage.ledger import schema_watermarks
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import MANIFEST_FILE, manifest_line
 
@@ -33,25 +32,6 @@ MOVES_PER_PAGE = 4096
 _BATCH = "lakeferry_batch"
 
 
-@dataclass(frozen=True)
-class SharedTable:
-    """A table of one name and shape in many schemas; ``schema_column`` tells each row's schema."""
-
-    catalog: str
-    table: str
-    schema_column: str
-    pk_columns: str
-    watermark_column: str
-
-    def ledger_rows(self, ledger_rows: DataFrame) -> DataFrame:
-        """The ledger rows of this table, in any schema."""
-        return ledger_rows.where((F.col("source_catalog") == self.catalog) & (F.col("source_table") == self.table))
-
-    def watermarks(self, ledger_rows: DataFrame) -> DataFrame:
-        """The committed ``watermark`` of each ``source_schema`` in the ledger."""
-        return table_watermarks(self.ledger_rows(ledger_rows)).select("source_schema", "watermark")
-
-
 def ingest_schemas(lake: Lake, rows: DataFrame, table: SharedTable, run: Run | None = None) -> DataFrame:
     """Run the next incremental load of every schema in ``rows``, each from its own watermark.
 
@@ -77,7 +57,7 @@ def ingest_schemas(lake: Lake, rows: DataFrame, table: SharedTable, run: Run | N
 
 def _plan_runs(lake: Lake, rows: DataFrame, table: SharedTable, run: Run) -> DataFrame:
     """One row per schema, with everything that its manifest and ledger row can know beforehand."""
-    watermarks = table.watermarks(lake.ledger.read()).withColumnRenamed("watermark", "last_watermark")
+    watermarks = schema_watermarks(lake.ledger.read(), table).withColumnRenamed("watermark", "last_watermark")
     schema = F.coalesce(column(table.schema_column).cast("string"), F.raise_error(F.lit("a row names no schema")))
     schemas = rows.select(schema.alias("source_schema")).distinct()
     suffix = F.substring(F.sha2("source_schema", 256), 1, 24)

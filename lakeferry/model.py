@@ -82,6 +82,21 @@ class TableSpec:
         return split_keys(self.pk_columns)
 
 
+@dataclass(frozen=True)
+class SharedTable:
+    """A table of one name and shape in many schemas; ``schema_column`` tells each row's schema."""
+
+    catalog: str
+    table: str
+    schema_column: str
+    pk_columns: str
+    watermark_column: str
+
+    @property
+    def keys(self) -> list[str]:
+        return split_keys(self.pk_columns)
+
+
 def split_keys(pk_columns: str) -> list[str]:
     """The column names in a comma-separated key list, in order."""
     return list(filter(None, map(str.strip, pk_columns.split(","))))

@@ -17,8 +17,10 @@ from lakeferry.functions.times import utc_literal
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.watermark import count_rows
+from lakeferry.storage.lake import Lake
 from lakeferry.storage.ledger import TABLE_COLUMNS, succeeded, table_watermarks
-from lakeferry.storage.manifest import MANIFEST_FIELDS, TIME_SEPARATORS
+from lakeferry.storage.listing import list_landing_files
+from lakeferry.storage.manifest import MANIFEST_FIELDS, MANIFEST_FILE, TIME_SEPARATORS
 
 
 def typed_manifests(files: DataFrame, manifest_name: str) -> DataFrame:
@@ -90,6 +92,18 @@ def deletable_files(files: DataFrame, orphans: DataFrame, manifest_name: str) ->
     return lookup(listed, orphans.where("can_delete").select("folder"), ["folder"], "left_semi")
 
 
+def lake_findings(lake: Lake, settled_before: datetime) -> DataFrame:
+    """Audit a lake of this library's own as it lies on disk: one ``finding`` per batch folder.
+
+    That is the verdict on its manifest, or ``orphan`` if it is uncommitted and older than ``settled_before``.
+    """
+    files = list_landing_files(lake.root)
+    ledger_rows = lake.ledger.read().where(F.col("landing_path").startswith(f"{lake.root.path}/"))
+    verdicts = check_manifests(files, ledger_rows, MANIFEST_FILE).selectExpr("landing_path", "verdict AS finding")
+    orphans = orphan_folders(files, ledger_rows, MANIFEST_FILE, settled_before).where("can_delete")
+    return verdicts.unionByName(orphans.selectExpr("folder AS landing_path", "'orphan' AS finding"))
+
+
 def _is_manifest(manifest_name: str) -> Column:
     return F.col("file_path").endswith(f"/{manifest_name}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.functions.times import SECOND, floor_time, interval, units_between, utc_literal
+from lakeferry.functions.times import SECOND, interval, period_number, units_between, utc_literal
 from lakeferry.model import FAILED, INCREMENTAL
 from lakeferry.operators.joins import lookup, union_all
 from lakeferry.operators.sequences import Sequences, previous_row, recent_values, sum_before
@@ -81,10 +81,10 @@ def rank_failure_causes(ledger_rows: DataFrame, cure_within: timedelta) -> DataF
     first of the next can cure it, so each failure meets one summary row and no list of successes.
     """
     started = F.col("load_timestamp")
-    period = floor_time(started, cure_within)
+    period = period_number(started, cure_within)
     failed = ledger_rows.where(F.col("load_status") == FAILED).withColumn("error_class", error_class(F.col("error_message")))
     failures = distinct_runs(failed, "error_class").withColumn("period", period)
-    served = F.posexplode(F.array(period, period - interval(cure_within))).alias("is_next", "period")
+    served = F.posexplode(F.array(period, period - 1)).alias("is_next", "period")
     successes = ledger_rows.where(succeeded()).select(*TABLE_COLUMNS, started, served)
     nearby = successes.groupBy(*TABLE_COLUMNS, "period").agg(
         F.max(F.when(F.col("is_next") == 0, started)).alias("last_in_period"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,43 +42,51 @@ class Scan:
     """An aggregate of ``value`` over the rows before, or after, the current one.
 
     ``fold`` aggregates values over a window, and ``merge`` joins two such results, the farther one
-    first. ``reach`` is the number of rows that can matter, if that is limited.
+    first. ``total`` aggregates a whole chunk, given each row's position and its own scan result.
+    ``reach`` is the number of rows that can matter, if that is limited.
     """
 
     value: Column
     fold: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    total: Callable[[Column, Column], Column]
     reach: int | None = None
     looks_ahead: bool = False
 
 
 def sum_before(value: Column) -> Scan:
-    """The sum over the earlier rows; 0 for the first. ``value`` must not be null."""
+    """The sum over the earlier rows; 0 if there is nothing to add."""
     return Scan(
         value,
-        lambda values, window: F.coalesce(F.sum(values).over(window), F.lit(0)),
-        lambda far, near: F.coalesce(far, F.lit(0)) + near,
+        fold=lambda values, window: F.coalesce(F.sum(values).over(window), F.lit(0)),
+        merge=lambda far, near: F.coalesce(far, F.lit(0)) + near,
+        total=lambda position, scanned: F.sum(value),
     )
 
 
 def sum_after(value: Column) -> Scan:
-    """The sum over the later rows; 0 for the last. ``value`` must not be null."""
+    """The sum over the later rows; 0 if there is nothing to add."""
     return replace(sum_before(value), looks_ahead=True)
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value on an earlier row."""
-    return Scan(value, lambda values, window: F.max(values).over(window), F.greatest)
+    return Scan(
+        value,
+        fold=lambda values, window: F.max(values).over(window),
+        merge=F.greatest,
+        total=lambda position, scanned: F.max(value),
+    )
 
 
 def last_before(value: Column) -> Scan:
     """The nearest earlier value that is not null."""
-    return Scan(value, lambda values, window: F.last(values, True).over(window), lambda far, near: F.coalesce(near, far))
+    return _nearest(value, F.max_by)
 
 
 def first_after(value: Column) -> Scan:
     """The nearest later value that is not null."""
-    return replace(last_before(value), looks_ahead=True)
+    return replace(_nearest(value, F.min_by), looks_ahead=True)
 
 
 def previous_row(*columns: str | Column) -> Scan:
@@ -86,7 +96,7 @@ def previous_row(*columns: str | Column) -> Scan:
 
 def next_row(*columns: str | Column) -> Scan:
     """A struct of the row after; null for a key's last row."""
-    return replace(previous_row(*columns), looks_ahead=True)
+    return replace(first_after(F.struct(*columns)), reach=1)
 
 
 def recent_values(value: Column, count: int) -> Scan:
@@ -95,14 +105,27 @@ def recent_values(value: Column, count: int) -> Scan:
     def tail(values: Column) -> Column:
         return F.when(F.size(values) > count, F.slice(values, -count, count)).otherwise(values)
 
+    def merge(far: Column, near: Column) -> Column:
+        return tail(F.concat(F.coalesce(far, F.array()), near))
+
     return Scan(
         F.array(value),
-        lambda values, window: tail(F.flatten(F.collect_list(values).over(window))),
-        lambda far, near: tail(F.concat(F.coalesce(far, F.array()), near)),
+        fold=lambda values, window: tail(F.flatten(F.collect_list(values).over(window))),
+        merge=merge,
+        total=lambda position, scanned: F.max_by(merge(scanned, F.array(value)), position),
         reach=count,
     )
 
 
+def _nearest(value: Column, outermost: Callable[[Column, Column], Column]) -> Scan:
+    return Scan(
+        value,
+        fold=lambda values, window: F.last(values, ignorenulls=True).over(window),
+        merge=lambda far, near: F.coalesce(near, far),
+        total=lambda position, scanned: outermost(value, F.when(value.isNotNull(), position)),
+    )
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in ascending ``order``, nulls first. Start with :meth:`of`.
@@ -154,12 +177,10 @@ class Sequences:
     def _carries(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For every chunk of a split key, what each scan has gathered in the chunks on its side."""
         groups = [*self._keys, _CHUNK]
-        place = F.row_number().over(Window.partitionBy(*map(quoted, groups)).orderBy(*map(quoted, self._order)))
-        totals = [
-            (F.min_by if scan.looks_ahead else F.max_by)(scan.merge(F.col(name), scan.value), "__place").alias(name)
-            for name, scan in scans.items()
-        ]
-        by_chunk = scanned.where(_IS_SPLIT).withColumn("__place", place).groupBy(*map(quoted, groups)).agg(*totals)
+        totals = [scan.total(_position(self._order), F.col(name)).alias(name) for name, scan in scans.items()]
+        # Most totals don't use the scan's result, so Spark drops the window and aggregates as it reads.
+        contributes = reduce(or_, (scan.value.isNotNull() for scan in scans.values()))
+        by_chunk = scanned.where(F.col(_IS_SPLIT) & contributes).groupBy(*map(quoted, groups)).agg(*totals)
         carries = [
             scan.fold(F.col(name), _frame(self._keys, [_CHUNK], replace(scan, reach=None))).alias(f"__carry_{name}")
             for name, scan in scans.items()

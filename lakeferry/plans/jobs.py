@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import erp
-from lakeferry.model import Run
+from lakeferry.functions.times import utc_literal
+from lakeferry.model import Run, TableSpec
 from lakeferry.operators.joins import union_all
+from lakeferry.operators.watermark import count_rows, high_watermark, pending_rows
 from lakeferry.plans.compaction import group_small_files
 from lakeferry.plans.read_splits import heavy_values, range_cuts
 from lakeferry.plans.table_specs import OK, judge_entries, plan_runs
-from lakeferry.session import new_workspace
+from lakeferry.session import new_workspace, run_concurrently
+from lakeferry.sources.history import visible_at
 from lakeferry.storage.stored_table import StoredTable
 
 SLICING_CANDIDATES = {"tank_reading": "tank_id", "delivery_line_item": "customer_id", "tank": "customer_id"}
@@ -31,6 +34,25 @@ def plan_next_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_runs(specs, ledger, Run("next", erp.EXPORTED_AT))
 
 
+def measure_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the next load of each table with a history, last loaded on 21 March, without landing anything."""
+
+    def backlog(spec: TableSpec) -> DataFrame:
+        history, stamp = erp.read(spark, data_dir, spec.name.table), spec.watermark_column
+        loaded = visible_at(history, erp.LOAD_DATES[2])
+        watermark = loaded.agg(high_watermark(loaded, stamp)).first()[0]
+        pending = pending_rows(visible_at(history, erp.EXPORTED_AT), stamp, watermark)
+        return pending.agg(
+            F.lit(spec.name.table).alias("table_name"),
+            utc_literal(watermark).alias("watermark"),
+            count_rows().alias("pending_rows"),
+            F.coalesce(high_watermark(pending, stamp), utc_literal(watermark)).alias("next_watermark"),
+        )
+
+    specs = (erp.TANKS, erp.ADDRESSES, erp.DELIVERY_LINES, erp.READINGS)
+    return union_all(run_concurrently(spark, backlog, specs, len(specs)))
+
+
 def plan_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each table's small committed files into sets of 64 to 128 MiB, each worth rewriting as one file."""
     return group_small_files(erp.read(spark, data_dir, "landing_file"), erp.read(spark, data_dir, "ingestion_ledger"))

@@ -12,7 +12,7 @@ from lakeferry import erp
 from lakeferry.operators.joins import union_all
 from lakeferry.quality.coverage import daily_summaries, trailing_estimates
 from lakeferry.quality.keys import check_key, check_reference, screen_for_merge
-from lakeferry.quality.losses import Schedule, compare_overlaps, losses_by_run
+from lakeferry.quality.losses import compare_overlaps, losses_by_run, run_starts
 from lakeferry.quality.profile import profile_table
 from lakeferry.quality.reconcile import compare_counts, compare_with_source
 from lakeferry.quality.stamps import arrival_delays, stamp_fitness
@@ -32,7 +32,7 @@ REFERENCES = (
 )
 PROFILED_TABLES = ("tank", "customer_address", "delivery_line_item")
 
-NIGHTLY_RUNS = Schedule(datetime(2025, 2, 19), erp.EXPORTED_AT)
+NIGHTLY_RUNS = run_starts(datetime(2025, 2, 19), erp.EXPORTED_AT)
 OVERLAP_HOURS = (0, 1, 6, 24, 72)
 DELAY_PERCENTILES = (50, 90, 95, 99)
 

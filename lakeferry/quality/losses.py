@@ -7,109 +7,79 @@ follows from its stamp and its arrival alone, so a second pass settles every row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.functions.times import DAY, HOUR, MICROSECOND, epoch_micros, from_epoch_micros, interval, units_between, utc_literal
+from lakeferry.functions.times import DAY, count_earlier, utc_array, utc_literal
 from lakeferry.operators.watermark import count_rows, utc_stamp
 from lakeferry.sources.history import ROW_START
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """Runs at even intervals, from ``first`` to ``last`` inclusive, numbered from 0."""
+def run_starts(first: datetime, last: datetime, every: timedelta = DAY) -> list[datetime]:
+    """A schedule of runs at even intervals, from ``first`` to ``last`` inclusive."""
+    return [first + every * run_no for run_no in range((last - first) // every + 1)]
 
-    first: datetime
-    last: datetime
-    every: timedelta = DAY
 
-    @property
-    def runs(self) -> int:
-        return (self.last - self.first) // self.every + 1
-
-    def first_run_at_or_after(self, moment: Column) -> Column:
-        just_before_previous = utc_literal(self.first - self.every + MICROSECOND)
-        return F.greatest(units_between(just_before_previous, moment, self.every), F.lit(0))
-
-    def start_of(self, run_no: Column) -> Column:
-        return utc_literal(self.first) + interval(self.every) * run_no
-
-
-def losses_by_run(history: DataFrame, stamp_column: str, schedule: Schedule) -> DataFrame:
+def losses_by_run(history: DataFrame, stamp_column: str, starts: Sequence[datetime]) -> DataFrame:
     """For each run, how many of the rows that are new to it land, and how many are lost as ties, late or undated."""
-    arrivals = _arrivals(history, stamp_column, schedule)
-    watermarks = F.expr(f"array({', '.join(map(_long_literal, _watermarks(arrivals, schedule)))})")
-    stamp, watermark = F.col("stamp"), F.get(watermarks, F.col("run_no").cast("int"))
+    arrivals = _arrivals(history, stamp_column, starts)
+    stamp, watermark = F.col("stamp"), F.get(utc_array(_watermarks(arrivals, len(starts))), F.col("run_no"))
+    before = F.col("watermark_before")
     counts = {
         "new_rows": count_rows(),
-        "landed_rows": F.count_if(watermark.isNull() | (stamp > watermark)),
-        "lost_ties": F.count_if(stamp == watermark),
-        "lost_late": F.count_if(stamp < watermark),
-        "lost_null": F.count_if(stamp.isNull() & watermark.isNotNull()),
+        "landed_rows": F.count_if(before.isNull() | (stamp > before)),
+        "lost_ties": F.count_if(stamp == before),
+        "lost_late": F.count_if(stamp < before),
+        "lost_null": F.count_if(stamp.isNull() & before.isNotNull()),
     }
-    by_run = arrivals.groupBy("run_no").agg(*(count.alias(name) for name, count in counts.items()))
-    every_run = history.sparkSession.range(0, schedule.runs, 1, 1).toDF("run_no").join(by_run, "run_no", "left")
-    return every_run.fillna(0).select(
-        schedule.start_of(F.col("run_no")).alias("run_start"), from_epoch_micros(watermark).alias("watermark_before"), *counts
-    )
+    by_run = arrivals.withColumn("watermark_before", watermark).groupBy("run_no")
+    by_run = by_run.agg(*(count.alias(name) for name, count in counts.items()))
+    runs = history.sparkSession.range(0, 1, 1, 1).select(F.posexplode(utc_array(starts)).alias("run_no", "run_start"))
+    return runs.join(by_run, "run_no", "left").fillna(0).select("run_start", watermark.alias("watermark_before"), *counts)
 
 
-def compare_overlaps(history: DataFrame, stamp_column: str, schedule: Schedule, hours: Sequence[int]) -> DataFrame:
+def compare_overlaps(
+    history: DataFrame, stamp_column: str, starts: Sequence[datetime], hours: Sequence[int]
+) -> DataFrame:
     """For each overlap, the rows that some run would load, the rows that none would, and the rows loaded in all.
 
     Watermarks never fall, so a row is loaded by an unbroken series of runs: from the first that sees
     it, for as long as the watermark less the overlap stays below its stamp.
     """
-    arrivals = _arrivals(history, stamp_column, schedule)
-    watermarks = _watermarks(arrivals, schedule)
-    known = [watermark for watermark in watermarks if watermark is not None]
-    reports = []
-    for overlap in hours:
-        limits = [watermark - overlap * (HOUR // MICROSECOND) for watermark in known]
-        willing_runs = F.expr(_count_below("stamp", limits, len(watermarks) - len(known)))
-        loads = F.greatest(willing_runs - F.col("run_no"), F.lit(0))
-        reports.append(
-            F.struct(
-                F.lit(overlap).alias("lookback_hours"),
-                F.count_if(loads > 0).alias("captured_rows"),
-                (count_rows() - F.count_if(loads > 0)).alias("lost_rows"),
-                sum_or_zero(loads).alias("total_loaded"),
-            )
+    arrivals = _arrivals(history, stamp_column, starts)
+    watermarks = _watermarks(arrivals, len(starts))
+
+    def willing_runs(overlap: int) -> Column:
+        limits = [watermark - timedelta(hours=overlap) for watermark in watermarks if watermark is not None]
+        return (count_earlier(limits, "stamp") + watermarks.count(None)).alias(f"willing_{overlap}")
+
+    def report(overlap: int) -> Column:
+        loads = F.col(f"willing_{overlap}") - F.col("run_no")
+        return F.struct(
+            F.lit(overlap).alias("lookback_hours"),
+            sum_or_zero(F.when(loads > 0, F.col("count"))).alias("captured_rows"),
+            sum_or_zero(F.when(loads <= 0, F.col("count"))).alias("lost_rows"),
+            sum_or_zero(F.when(loads > 0, loads * F.col("count"))).alias("total_loaded"),
         )
-    return arrivals.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+    fates = arrivals.groupBy("run_no", *map(willing_runs, hours)).count()
+    return fates.agg(F.array(*map(report, hours)).alias("reports")).select(F.inline("reports"))
 
 
-def _arrivals(history: DataFrame, stamp_column: str, schedule: Schedule) -> DataFrame:
-    """The rows that the last run sees: the first run to see each, and its stamp in microseconds."""
-    arrived = utc_stamp(history, ROW_START)
-    seen = history.where(arrived <= schedule.start_of(F.lit(schedule.runs - 1)))
-    stamp = epoch_micros(utc_stamp(history, stamp_column))
-    return seen.select(schedule.first_run_at_or_after(arrived).alias("run_no"), stamp.alias("stamp"))
+def _arrivals(history: DataFrame, stamp_column: str, starts: Sequence[datetime]) -> DataFrame:
+    """The rows that the last run sees, each with its ``stamp`` and the number of the first run to see it."""
+    rows = history.select(utc_stamp(history, ROW_START).alias("arrived"), utc_stamp(history, stamp_column).alias("stamp"))
+    seen = rows.where(F.col("arrived") <= utc_literal(starts[-1]))
+    return seen.select(count_earlier(starts, "arrived").alias("run_no"), "stamp")
 
 
-def _watermarks(arrivals: DataFrame, schedule: Schedule) -> list[int | None]:
+def _watermarks(arrivals: DataFrame, runs: int) -> list[datetime | None]:
     """The watermark before each run. One row per scheduled run is collected, however large the table."""
-    newest = dict(arrivals.where("stamp IS NOT NULL").groupBy("run_no").max("stamp").collect())
-    watermarks, watermark = [], None
-    for run_no in range(schedule.runs):
-        watermarks.append(watermark)
-        if run_no in newest:
-            watermark = newest[run_no] if watermark is None else max(watermark, newest[run_no])
+    newest = dict(arrivals.groupBy("run_no").agg(F.max("stamp")).collect())
+    watermarks = [None]
+    for run_no in range(runs - 1):
+        watermarks.append(max(filter(None, [watermarks[-1], newest.get(run_no)]), default=None))
     return watermarks
-
-
-def _count_below(value: str, ascending: Sequence[int], offset: int) -> str:
-    """SQL that searches a sorted list by halves: ``offset`` plus the items below ``value``, none if that is null."""
-    if not ascending:
-        return str(offset)
-    middle = len(ascending) // 2
-    upper = _count_below(value, ascending[middle + 1 :], offset + middle + 1)
-    return f"if({value} > {_long_literal(ascending[middle])}, {upper}, {_count_below(value, ascending[:middle], offset)})"
-
-
-def _long_literal(number: int | None) -> str:
-    return "CAST(NULL AS BIGINT)" if number is None else f"{number}L"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from lakeferry.functions.names import column
-from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.operators.watermark import count_rows
+from lakeferry.functions.names import quoted
+
+COUNTS = ["row_count", "null_count", "distinct_count", "top_count"]
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
@@ -17,35 +17,30 @@ def profile_table(rows: DataFrame) -> DataFrame:
     All columns share one scan and one shuffle. Each cell becomes a row with its value in a slot for
     its type, so values are compared as they are and not as text.
     """
-    cells = rows.select(*(_groupable(field).alias(field.name) for field in rows.schema))
-    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(dict.fromkeys(f.dataType for f in cells.schema))}
-    records = [
-        F.struct(
-            F.lit(index).alias("column_no"),
-            column(field.name).isNull().alias("is_null"),
-            *(
-                (column(field.name) if data_type == field.dataType else F.lit(None).cast(data_type)).alias(slot)
-                for data_type, slot in slots.items()
-            ),
-        )
-        for index, field in enumerate(cells.schema)
-    ]
-    values = cells.select(F.inline(F.array(*records))).groupBy("column_no", "is_null", *slots.values())
-    is_null, uses = F.col("is_null"), F.col("uses")
-    text = F.col(slots[StringType()]) if StringType() in slots else F.lit(None).cast("string")
-    measured = values.agg(count_rows().alias("uses")).groupBy("column_no").agg(
-        F.sum(uses).alias("row_count"),
-        sum_or_zero(F.when(is_null, uses)).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.max(F.when(~is_null, uses)).alias("top_count"),
-        F.max(F.length(text)).alias("max_length"),
+    cells = rows.selectExpr(*map(_groupable, rows.schema))
+    types = dict.fromkeys([StringType(), *(field.dataType for field in cells.schema)])
+    slots = {data_type: f"slot_{index}" for index, data_type in enumerate(types)}
+
+    def record(column_no: int, field: StructField) -> str:
+        name = quoted(field.name)
+        values = [name if data_type == field.dataType else "NULL" for data_type in slots]
+        return f"{column_no}, {name} IS NULL, {', '.join(values)}"
+
+    records = ", ".join(record(*numbered) for numbered in enumerate(cells.schema))
+    labels = ["column_no", "is_null", *slots.values()]
+    values = cells.selectExpr(f"stack({len(cells.columns)}, {records}) AS ({', '.join(labels)})").groupBy(labels).count()
+    measured = values.groupBy("column_no").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
+        F.expr("max(count) FILTER (WHERE NOT is_null) AS top_count"),
+        F.max(F.length(slots[StringType()])).alias("max_length"),
     )
-    names = rows.sparkSession.range(1).select(F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name"))
-    counts = ["row_count", "null_count", "distinct_count", "top_count"]
-    return names.join(measured, "column_no", "left").fillna(0, counts).drop("column_no")
+    names = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name"))
+    return names.join(measured, "column_no", "left").fillna(0, COUNTS).drop("column_no")
 
 
-def _groupable(field: StructField) -> Column:
+def _groupable(field: StructField) -> str:
     """Spark can't group by variants, so they are compared by their JSON bytes."""
-    value = column(field.name)
-    return F.to_json(value).cast("binary") if "variant" in field.dataType.simpleString() else value
+    name = quoted(field.name)
+    return f"binary(to_json({name})) AS {name}" if "variant" in field.dataType.simpleString() else name

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
 from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.ingest.many_schemas import SharedTable
-from lakeferry.model import INCREMENTAL, split_keys
+from lakeferry.model import INCREMENTAL, SharedTable
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TYPE, RUN_ID
 from lakeferry.operators.committed import committed_rows
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.watermark import count_rows, utc_stamp
-from lakeferry.storage.ledger import succeeded
+from lakeferry.storage.ledger import is_about, schema_watermarks, succeeded
 
 
 def compare_with_source(
@@ -25,7 +24,7 @@ def compare_with_source(
     ``next_run_mends`` tells whether the next incremental run will repair the difference; the others
     need a full load. The source must have each key once.
     """
-    keys = split_keys(table.pk_columns)
+    keys = table.keys
 
     def state(rows: DataFrame) -> Column:
         return F.struct(column(version_column).alias("version"), utc_stamp(rows, table.watermark_column).alias("stamp"))
@@ -40,7 +39,7 @@ def compare_with_source(
     )
     differences = paired.withColumn("finding", finding).where("finding IS NOT NULL")
     is_pending = F.col("watermark").isNull() | F.coalesce(F.col("source.stamp") > F.col("watermark"), F.lit(False))
-    return lookup(differences, table.watermarks(ledger_rows), ["source_schema"]).select(
+    return lookup(differences, schema_watermarks(ledger_rows, table), ["source_schema"]).select(
         *map(quoted, keys),
         "finding",
         F.col("source.stamp").alias("source_modified"),
@@ -51,9 +50,9 @@ def compare_with_source(
 
 def compare_counts(landed: DataFrame, ledger_rows: DataFrame, table: SharedTable) -> DataFrame:
     """Each incremental run's landed rows against its recorded count: ``ok``, ``short``, ``excess`` or ``orphan``."""
-    commits = table.ledger_rows(ledger_rows).where(succeeded() & (F.col("load_type") == INCREMENTAL))
+    commits = ledger_rows.where(is_about(table) & succeeded() & (F.col("load_type") == INCREMENTAL))
     recorded = commits.groupBy("run_id").agg(F.max("rows_loaded").alias("recorded_rows"))
-    per_key = landed.where(F.col(LOAD_TYPE) == INCREMENTAL).groupBy(RUN_ID, *map(quoted, split_keys(table.pk_columns)))
+    per_key = landed.where(F.col(LOAD_TYPE) == INCREMENTAL).groupBy(RUN_ID, *map(quoted, table.keys))
     found = per_key.agg(count_rows().alias("__copies")).groupBy(F.col(RUN_ID).alias("run_id")).agg(
         sum_or_zero(F.col("__copies")).alias("landed_rows"), count_rows().alias("landed_keys")
     )

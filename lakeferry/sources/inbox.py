@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.times import epoch_micros
+from lakeferry.functions.times import count_earlier
 from lakeferry.operators.watermark import utc_stamp
 from lakeferry.storage.location import Location
 
@@ -34,10 +34,10 @@ class Redelivery:
         self._rows = rows
         self._outbox = folder / "outbox"
         self._inbox = folder / "inbox"
-        arrived = epoch_micros(utc_stamp(rows, arrival_column))
-        cuts = rows.agg(F.percentile_approx(arrived, [part / parts for part in range(1, parts + 1)], 100)).first()[0]
-        part = sum((F.when(arrived > cut, 1).otherwise(0) for cut in (cuts or [])[:-1]), F.lit(0))
-        rows.withColumn(_DELIVERY, part).write.partitionBy(_DELIVERY).parquet(self._outbox.path)
+        timed = rows.withColumn(_DELIVERY, utc_stamp(rows, arrival_column))
+        ends = timed.agg(F.percentile_approx(_DELIVERY, [part / parts for part in range(1, parts + 1)], 100)).first()[0]
+        numbered = timed.withColumn(_DELIVERY, count_earlier((ends or [])[:-1], _DELIVERY))
+        numbered.write.partitionBy(_DELIVERY).parquet(self._outbox.path)
 
     def stream(self) -> DataFrame:
         return read_inbox(self._inbox, self._rows.schema)

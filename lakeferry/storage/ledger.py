@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lakeferry.functions.names import quoted
 from lakeferry.functions.times import epoch_micros, stamp_as_utc
-from lakeferry.model import FAILED, SUCCESS, RunResult, TableName
+from lakeferry.model import FAILED, SUCCESS, RunResult, SharedTable, TableName
 from lakeferry.storage.location import Location
 
 # The ledger's thirteen columns. ``last_watermark_value`` is the value after the run.
@@ -69,6 +69,16 @@ def table_watermarks(ledger_rows: DataFrame) -> DataFrame:
     return ledger_rows.groupBy(*TABLE_COLUMNS).agg(committed_watermark().alias("watermark"))
 
 
+def is_about(table: SharedTable) -> Column:
+    """True for the ledger rows of a shared table, in any of its schemas."""
+    return (F.col("source_catalog") == table.catalog) & (F.col("source_table") == table.table)
+
+
+def schema_watermarks(ledger_rows: DataFrame, table: SharedTable) -> DataFrame:
+    """The committed ``watermark`` of a shared table in each ``source_schema``."""
+    return table_watermarks(ledger_rows.where(is_about(table))).select("source_schema", "watermark")
+
+
 class Ledger(ABC):
     """What every ledger can do, wherever its rows are stored."""
 

@@ -28,6 +28,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports it."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

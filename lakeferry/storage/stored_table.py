@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.names import quoted
 from lakeferry.storage.location import Location
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -113,7 +114,8 @@ class StoredTable:
     def _scan(self, version: _Version, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         paths = [(self.folder / "data" / name).path for name in names]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        # Spark moves partition columns to the end, unless there are no rows.
+        return self.folder.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def _current(self) -> _Version:
         # Counting up from a listing would cost one call per version; doubling costs a logarithmic number.

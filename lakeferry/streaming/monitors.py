@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
 from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.functions.times import HOUR, floor_time, interval
+from lakeferry.functions.times import HOUR, interval, period_number, period_start
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.watermark import count_rows, utc_stamp
 from lakeferry.storage.ledger import RUN_ORDER, TABLE_COLUMNS, committed_watermark, succeeded
@@ -55,14 +55,15 @@ class HourlyArrivals(PublishedAggregate):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         taken, arrived = utc_stamp(stream, self._time_column), utc_stamp(stream, self._arrival_column)
-        hours = stream.where(taken.isNotNull()).groupBy(floor_time(taken, HOUR).alias("hour_start"))
-        return hours.agg(
+        hours = stream.where(taken.isNotNull()).groupBy(period_number(taken, HOUR).alias("hour_start"))
+        figures = hours.agg(
             count_rows().alias("reading_count"),
             F.count_if(arrived > taken + interval(self._late_after)).alias("late_count"),
             F.max(arrived).alias("last_arrival"),
             F.min(column(self._level_column)).alias("min_level"),
             F.max(column(self._level_column)).alias("max_level"),
         )
+        return figures.withColumn("hour_start", period_start(F.col("hour_start"), HOUR))
 
 
 class LedgerState(PublishedAggregate):

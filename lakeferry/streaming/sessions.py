@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
-from lakeferry.functions.times import floor_time, interval
+from lakeferry.functions.times import interval, period_number
 from lakeferry.operators.watermark import utc_stamp
 from lakeferry.storage.location import Location
 from lakeferry.streaming.base import MergedTable
@@ -42,7 +42,7 @@ class Sessions(MergedTable):
             F.max("session_end").alias("session_end"),
             F.sum("reading_count").alias("reading_count"),
         ]
-        periods = rows.groupBy(*self._keys, floor_time(F.col("session_start"), self._gap).alias("__period")).agg(*united)
+        periods = rows.groupBy(*self._keys, period_number(F.col("session_start"), self._gap).alias("__period")).agg(*united)
         in_order = Window.partitionBy(*self._keys).orderBy("__period")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = periods.withColumn("__opens", F.col("session_start") > reached + interval(self._gap))

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import lakeferry
 from lakeferry import erp
+from lakeferry.storage.ledger import LEDGER_SCHEMA
 
 
 def data_folder(name: str) -> str:
@@ -39,18 +43,45 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> Counter:
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """A small table. It goes through Arrow, which spares the tests from starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def ledger_frame(spark: SparkSession, *changes: Mapping[str, Any]) -> DataFrame:
+    """Ledger rows, each given by how it differs from a plain successful incremental run."""
+    usual = {"source_catalog": "c", "source_schema": "s", "source_table": "t", "pk_columns": "id", "rows_loaded": 1}
+    usual |= {"load_timestamp": at(1), "load_type": "incr", "load_status": "SUCCESS", "landing_path": "/lake"}
+    rows = [usual | {"run_id": f"run-{number}"} | dict(change) for number, change in enumerate(changes)]
+    return frame(spark, LEDGER_SCHEMA, [[row.get(name) for name in LEDGER_SCHEMA.names] for row in rows])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def rows_of(table: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
-    return bag((frame.select(*columns) if columns else frame).collect())
+    return bag((table.select(*columns) if columns else table).collect())
 
 
 def bag(rows: Iterable[Iterable[Any]]) -> Counter:
     return Counter(_frozen(tuple(row)) for row in rows)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, of the same types, and the same rows equally often."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [_type_name(each) for each in actual.schema.types] == [_type_name(each) for each in expected.schema.types]
     found, wanted = (bag(row.values() for row in table.to_pylist()) for table in (actual, expected))
@@ -58,9 +89,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus, {len(missing)} missing: {surplus[:3]} / {missing[:3]}"
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(table: DataFrame) -> str:
     """The plan as executed, after adaptive changes if the frame has been collected."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def _frozen(value: Any) -> Any:
