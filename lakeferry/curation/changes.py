@@ -26,7 +26,7 @@ def type2_history(committed: DataFrame, keys: Sequence[str], tracked: Sequence[s
     """
     order = [stamp_column, *LANDING_ORDER]
     observed = committed.select(*map(quoted, [*keys, *tracked, *order])).distinct()
-    openings = mark_changes(Sequences.of(observed, keys, order), tracked).where(F.col("opens_version"))
+    openings = mark_changes(Sequences.of(observed, keys, order, committed), tracked).where(F.col("opens_version"))
     versions = openings.scan(earlier=sum_before(F.lit(1)), following=next_row(column(stamp_column).alias("start"))).rows
     return versions.select(
         *map(quoted, keys),
@@ -42,7 +42,7 @@ def change_feed(committed: DataFrame, keys: Sequence[str], watched: Mapping[str,
     """One row per key, run and ``watched`` value that differs from the key's previous run, old and new as text."""
     as_text = F.array(*(value.cast("string") for value in watched.values())).alias("values")
     observed = committed.select(*map(quoted, keys), *LANDING_ORDER, as_text).distinct()
-    paired = Sequences.of(observed, keys, LANDING_ORDER).scan(before=previous_row("values")).rows
+    paired = Sequences.of(observed, keys, LANDING_ORDER, committed).scan(before=previous_row("values")).rows
     pairs = F.arrays_zip(
         F.lit(list(watched)).alias("column_name"), F.col("before.values").alias("old_value"), F.col("values").alias("new_value")
     )

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import column
+from lakeferry.functions.names import column, quoted
 from lakeferry.ingest.load import load_batch
 from lakeferry.model import INCREMENTAL, Run, RunResult, TableSpec
 from lakeferry.operators.audit import AUDIT_COLUMNS
@@ -48,12 +48,13 @@ def ingest_with_overlap(
 
     def unseen_versions(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         since = watermark and watermark - overlap
-        candidates = latest_per_key(pending_rows(rows, stamp, since), version, [stamp, *prefer])
         recent = [batch for batch in lake.committed_batches(spec.name) if _may_exceed(batch, since)]
-        if not recent:
-            return candidates
-        landed = pending_rows(read_batches(lake.spark, recent), stamp, since)
-        return without_matches(candidates, landed, version)
+        landed = pending_rows(read_batches(lake.spark, recent, rows.schema), stamp, since)
+        # Landed versions join the candidates as bare keys, so one shuffle both picks a row and rules them out.
+        marks = landed.select(*map(quoted, version), F.lit(True).alias("__landed"))
+        both = pending_rows(rows, stamp, since).unionByName(marks, allowMissingColumns=True)
+        picked = latest_per_key(both, version, [stamp, *prefer], __landed=F.max("__landed"))
+        return picked.where("__landed IS NULL").drop("__landed")
 
     return load_batch(lake, source, spec, run, unseen_versions)
 
@@ -123,9 +124,9 @@ def catch_up(
 
 def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int, at_least_one: bool) -> Iterator[datetime | None]:
     """The exact last stamp of each batch, from a running count per distinct stamp that is built once."""
-    dated = backlog.where(column(stamp).isNotNull()).select(utc_stamp(backlog, stamp).alias("stamp"))
-    counts = dated.groupBy("stamp").agg(count_rows().alias("rows"))
-    in_order = Sequences.of(counts.withColumn("timeline", F.lit(0)), ["timeline"], ["stamp"])
+    dated = backlog.where(column(stamp).isNotNull()).select(F.lit(0).alias("all"), utc_stamp(backlog, stamp).alias("stamp"))
+    counts = dated.groupBy("all", "stamp").agg(count_rows().alias("rows"))
+    in_order = Sequences.of(counts, ["all"], ["stamp"], dated)
     running = in_order.scan(before=sum_before(F.col("rows"))).rows
     running = running.select("stamp", "before", (F.col("before") + F.col("rows")).alias("through"))
     timeline = materialize(running, new_workspace(backlog.sparkSession, "backlog"))

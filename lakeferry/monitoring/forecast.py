@@ -53,7 +53,7 @@ def forecast_volumes(ledger_rows: DataFrame, test_from: datetime, workspace: Loc
     is_training = F.col("load_timestamp") < utc_literal(test_from)
     moments = materialize(_moments(ledger_rows), workspace / "moments")
     weights = _fit_weekday_weights(moments.where(is_training))
-    predicted = _predict(lookup(moments, weights, ["source_table"])).where(~is_training)
+    predicted = _predict(moments, materialize(weights, workspace / "weights")).where(~is_training)
 
     runs = distinct_runs(ledger_rows.where(_is_increment()), "rows_loaded")
     baselines = median_per_key(runs.where(is_training), TABLE_COLUMNS, "rows_loaded")
@@ -78,7 +78,7 @@ def _moments(ledger_rows: DataFrame) -> DataFrame:
         F.max("last_watermark_value").alias("watermark"), F.max(F.when(_is_increment(), F.col("rows_loaded"))).alias("rows")
     )
     started, earlier_watermark = F.col("load_timestamp"), F.col("earlier_watermark")
-    known = Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"]).scan(
+    known = Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], ledger_rows).scan(
         previous_start=last_before(started), earlier_watermark=max_before(F.col("watermark"))
     )
     return known.rows.select(
@@ -108,12 +108,12 @@ def _fit_weekday_weights(training: DataFrame) -> DataFrame:
     return deviations.groupBy("source_table").agg(F.array(*weights).alias("weights"))
 
 
-def _predict(moments: DataFrame) -> DataFrame:
+def _predict(moments: DataFrame, weights: DataFrame) -> DataFrame:
     """``predicted_rows`` per moment; null where the table has had no regular run to take a rate from."""
-    exposed = moments.withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(1.0), 7)))
+    exposed = lookup(moments, weights, ["source_table"]).withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(1.0), 7)))
     exposed = exposed.select(*_MOMENT, "rows", "is_stalled", "takes_all", _exposure().alias("exposure"))
     rate = F.when(_is_regular() & (F.col("exposure") > 0), F.col("rows") / F.col("exposure"))
-    history = Sequences.of(exposed, TABLE_COLUMNS, ["load_timestamp"]).scan(rates=recent_values(rate, RATE_HISTORY)).rows
+    history = Sequences.of(exposed, TABLE_COLUMNS, ["load_timestamp"], moments).scan(rates=recent_values(rate, RATE_HISTORY)).rows
     rates = history.withColumn("rates", F.sort_array(F.array_compact("rates")))
     middle = F.expr("(get(rates, int((size(rates) - 1) / 2)) + get(rates, int(size(rates) / 2))) / 2")
     predicted = F.when(F.col("is_stalled"), 0.0).when(~F.col("takes_all"), middle * F.col("exposure"))

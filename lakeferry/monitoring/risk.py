@@ -7,12 +7,11 @@ from itself or from a row that started with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ class RiskEstimate:
 def estimate_failure_risk(ledger_rows: DataFrame, test_from: datetime, workspace: Location) -> RiskEstimate:
     """Fit on the rows before ``test_from``, and give every later one its ``failure_risk``."""
     is_training = F.col("load_timestamp") < utc_literal(test_from)
-    examples = materialize(_with_histories(ledger_rows), workspace / "examples")
+    examples = materialize(_with_histories(ledger_rows, workspace), workspace / "examples")
     training = examples.where(is_training)
     runs, failures = training.agg(count_rows(), F.count_if(~succeeded())).first()
     base_rate = (failures + 1) / (runs + 2)
@@ -73,30 +72,30 @@ def measure_quality(risks: DataFrame) -> DataFrame:
     )
 
 
-def _with_histories(ledger_rows: DataFrame) -> DataFrame:
+def _with_histories(ledger_rows: DataFrame, workspace: Location) -> DataFrame:
     """Every distinct row with what its table and its schema had recorded before its start."""
     runs = distinct_runs(ledger_rows, "load_type")
     started, failed = F.col("load_timestamp"), F.col("failed")
-    moments = runs.groupBy(*TABLE_COLUMNS, started).agg(F.bool_or(~succeeded()).alias("failed"))
+    moments = ledger_rows.groupBy(*TABLE_COLUMNS, started).agg(F.bool_or(~succeeded()).alias("failed"))
     is_retry = F.coalesce(F.col("before.failed") & (started <= F.col("before.load_timestamp") + interval(RETRY_WITHIN)), F.lit(False))
     # Rates count first attempts only; with its retries, one outage would weigh like many.
     tables = (
-        Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"])
+        Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], ledger_rows)
         .scan(before=previous_row("failed", "load_timestamp"), recent=recent_values(failed, 3))
         .with_columns(is_retry=is_retry, attempts=(~is_retry).cast("int"), failures=(failed & ~is_retry).cast("int"))
         .scan(table_attempts=sum_before(F.col("attempts")), table_failures=sum_before(F.col("failures")))
         .rows
     )
-    schemas = _rates(tables, _SCHEMA_COLUMNS, "schema")
-    tables = tables.select(*TABLE_COLUMNS, started, "is_retry", "recent", "table_attempts", "table_failures")
-    with_tables = runs.join(tables, [*TABLE_COLUMNS, "load_timestamp"])
-    return lookup(with_tables, schemas, [*_SCHEMA_COLUMNS, "load_timestamp"])
+    tables = materialize(tables.drop("before", "failed"), workspace / "tables")
+    with_tables = lookup(runs, tables.drop("attempts", "failures"), [*TABLE_COLUMNS, "load_timestamp"])
+    return lookup(with_tables, _schema_histories(tables), [*_SCHEMA_COLUMNS, "load_timestamp"])
 
 
-def _rates(attempts: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    moments = attempts.groupBy(*keys, "load_timestamp").agg(*(F.sum(name).alias(name) for name in ("attempts", "failures")))
-    so_far = {f"{prefix}_{name}": sum_before(F.col(name)) for name in ("attempts", "failures")}
-    return Sequences.of(moments, keys, ["load_timestamp"]).scan(**so_far).rows.drop("attempts", "failures")
+def _schema_histories(tables: DataFrame) -> DataFrame:
+    counts = ("attempts", "failures")
+    moments = tables.groupBy(*_SCHEMA_COLUMNS, "load_timestamp").agg(*(F.sum(name).alias(name) for name in counts))
+    so_far = {f"schema_{name}": sum_before(F.col(name)) for name in counts}
+    return Sequences.of(moments, _SCHEMA_COLUMNS, ["load_timestamp"], tables).scan(**so_far).rows.drop(*counts)
 
 
 def _features(base_rate: float) -> dict[str, str]:
@@ -126,6 +125,7 @@ def _fit(training: DataFrame, features: dict[str, str]) -> Column:
         (~succeeded()).cast("double").alias("label"), *(F.expr(f"{sql} AS {name}") for name, sql in features.items())
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(inputs)
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-9).fit(vectors)
+    # Newton's method needs about six passes over the rows, where a gradient method needs dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION).fit(vectors)
     terms = " + ".join(f"{float(weight)!r}D * {sql}" for weight, sql in zip(model.coefficients, features.values(), strict=True))
     return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {terms})))")

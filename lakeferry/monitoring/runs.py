@@ -111,7 +111,7 @@ def outages(ledger_rows: DataFrame) -> DataFrame:
     after_failure = F.coalesce(F.col("before.failed"), F.lit(False))
     opens = (failed & ~after_failure).cast("int")
     numbered = (
-        Sequences.of(distinct_runs(ledger_rows), TABLE_COLUMNS, RUN_ORDER)
+        Sequences.of(distinct_runs(ledger_rows), TABLE_COLUMNS, RUN_ORDER, ledger_rows)
         .scan(before=previous_row(failed.alias("failed")))
         .where(failed | after_failure)
         .scan(opened_before=sum_before(opens))
@@ -136,7 +136,7 @@ def volume_anomalies(ledger_rows: DataFrame, history: int = 7, factor: int = 8,
     aren't judged, nor are those of tables so quiet that chance alone would flag them.
     """
     runs = distinct_runs(ledger_rows.where(succeeded() & (F.col("load_type") == INCREMENTAL)), "rows_loaded")
-    recent = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER).scan(recent=recent_values(F.col("rows_loaded"), history)).rows
+    recent = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER, ledger_rows).scan(recent=recent_values(F.col("rows_loaded"), history)).rows
     judged = recent.where(F.size("recent") == history).withColumn("usual_rows", F.get(F.sort_array("recent"), history // 2))
     actual, usual = (F.col(name).cast("decimal(20,0)") for name in ("rows_loaded", "usual_rows"))
     anomaly = F.when(actual > usual * factor, "spike").when(actual * factor < usual, "drop")

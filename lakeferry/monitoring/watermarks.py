@@ -27,7 +27,7 @@ def audit_watermarks(ledger_rows: DataFrame, tolerance: timedelta) -> DataFrame:
     """
     watermark, stamp_column = F.col("last_watermark_value"), F.col("watermark_column")
     runs = distinct_runs(ledger_rows.where(succeeded()), "last_watermark_value", "watermark_column")
-    compared = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER).scan(
+    compared = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER, ledger_rows).scan(
         earlier_watermark=max_before(watermark), earlier_column=last_before(stamp_column)
     )
     findings = F.array(

@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.search import count_below
 
+# One row in this many is sampled as a possible cut.
+ROWS_PER_CHUNK = 100_000
+# An input estimated at no more than this fits one task whole, and isn't sampled.
+SMALL_INPUT_BYTES = 16 << 20
 # Bounds the sample, and with it everything that is collected or broadcast here.
 MAX_CUTS = 4096
 # A key sampled this often is split; rarer ones hold at most a few chunks' worth of rows.
@@ -29,14 +34,6 @@ _CUTS = "__cuts"
 _IS_SPLIT = "__is_split"
 
 
-@dataclass(frozen=True)
-class Chunking:
-    """When and how finely keys are split. Inputs estimated at no more than ``small_bytes`` aren't sampled."""
-
-    rows_per_chunk: int = 100_000
-    small_bytes: int = 16 << 20
-
-
 @dataclass(frozen=True)
 class Scan:
     """An aggregate of ``value`` over the rows before, or after, the current one.
@@ -141,15 +138,18 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunking: Chunking | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drawn_from: DataFrame | None = None
     ) -> Sequences:
+        """If ``rows`` are the result of a shuffle, its input ``drawn_from`` is cheaper to sample for hot keys."""
         keys, order = list(keys), list(order)
-        cuts = _sample_cuts(rows, keys, order, chunking or DEFAULT_CHUNKING)
-        if cuts is None:
+        sampled = _sample_cuts(rows if drawn_from is None else drawn_from, keys, order)
+        if sampled is None:
             return cls(rows, keys, order, None)
-        cut_table, most_cuts = cuts
-        chunks = cut_table.select(*map(quoted, keys), F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(_CHUNK))
-        return cls(_assign_chunks(rows, keys, order, cut_table, most_cuts), keys, order, chunks)
+        cuts, most_cuts = sampled
+        located = lookup(rows, F.broadcast(cuts), keys, match_nulls=True)
+        located = count_below(located, _CHUNK, _position(order), F.col(_CUTS), most_cuts)
+        chunks = cuts.select(*map(quoted, keys), F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(_CHUNK))
+        return cls(located.withColumn(_IS_SPLIT, F.col(_CUTS).isNotNull()).drop(_CUTS), keys, order, chunks)
 
     @property
     def rows(self) -> DataFrame:
@@ -188,9 +188,6 @@ class Sequences:
         return lookup(self._chunks, by_chunk, groups, match_nulls=True).select(*map(quoted, groups), *carries)
 
 
-DEFAULT_CHUNKING = Chunking()
-
-
 def _frame(groups: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
     window = Window.partitionBy(*map(quoted, groups))
     if scan.looks_ahead and scan.reach == 1:
@@ -205,13 +202,13 @@ def _position(order: Sequence[str]) -> Column:
     return F.struct(*map(quoted, order))
 
 
-def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str], chunking: Chunking) -> tuple[DataFrame, int] | None:
+def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, int] | None:
     """The sorted cut positions of each hot key and the most that one key has; None if no key is hot."""
-    if _estimated_bytes(rows) <= chunking.small_bytes:
+    if _estimated_bytes(rows) <= SMALL_INPUT_BYTES:
         return None
-    sample = rows.select(*map(quoted, keys), _position(order).alias(_CUTS)).sample(1 / chunking.rows_per_chunk, seed=0)
+    sample = rows.select(*map(quoted, keys), _position(order).alias(_CUTS)).sample(1 / ROWS_PER_CHUNK, seed=0)
     bounded = sample.orderBy(F.rand(seed=1)).limit(MAX_CUTS)
-    by_key = bounded.groupBy(*map(quoted, keys)).agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
+    by_key = bounded.groupBy(*map(quoted, keys)).agg(F.sort_array(F.collect_set(_CUTS)).alias(_CUTS))
     # Collected so that every later evaluation, also after a lost executor, cuts at the same places.
     hot = by_key.where(F.size(_CUTS) >= MIN_CUTS_PER_KEY).toArrow()
     if not hot.num_rows:
@@ -220,17 +217,6 @@ def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str], chunking: C
     return rows.sparkSession.createDataFrame(hot, by_key.schema), most_cuts
 
 
-def _assign_chunks(rows: DataFrame, keys: list[str], order: list[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
-    """Number each row's chunk by a binary search among its key's cuts. Other keys have only chunk 0."""
-    rows = lookup(rows, F.broadcast(cuts), keys, match_nulls=True)
-    rows = rows.withColumns({_CHUNK: F.lit(0), _IS_SPLIT: F.col(_CUTS).isNotNull()})
-    for bit in reversed(range(most_cuts.bit_length())):
-        ahead = F.col(_CHUNK) + (1 << bit)
-        passed = F.try_element_at(_CUTS, ahead) <= _position(order)
-        rows = rows.withColumn(_CHUNK, F.when(passed, ahead).otherwise(F.col(_CHUNK)))
-    return rows.drop(_CUTS)
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which errs on the large side for joins and for unknown sources."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -29,8 +29,9 @@ def group_small_files(
         path.contains(INCREMENT_MARKER) & path.endswith(".parquet") & F.col("size_bytes").between(1, small_bytes - 1)
     )
     committed = ledger_rows.where(succeeded()).select("landing_path").distinct()
-    candidates = lookup(small.withColumn("landing_path", parent_folder(path)), committed, ["landing_path"], "left_semi")
-    candidates = candidates.select(path, F.substring_index(path, INCREMENT_MARKER, 1).alias("table_folder"), "size_bytes")
-    laid_out = Sequences.of(candidates, ["table_folder"], ["file_path"]).scan(offset=sum_before(F.col("size_bytes"))).rows
+    located = small.select(path, F.substring_index(path, INCREMENT_MARKER, 1).alias("table_folder"), "size_bytes")
+    candidates = lookup(located.withColumn("landing_path", parent_folder(path)), committed, ["landing_path"], "left_semi")
+    in_order = Sequences.of(candidates, ["table_folder"], ["file_path"], located)
+    laid_out = in_order.scan(offset=sum_before(F.col("size_bytes"))).rows
     group_no = F.call_function("div", F.col("offset"), F.lit(target_bytes - small_bytes)) + 1
-    return laid_out.select(*candidates.columns, group_no.cast("int").alias("group_no"))
+    return laid_out.select(*located.columns, group_no.cast("int").alias("group_no"))

@@ -6,14 +6,17 @@ follows from its stamp and its arrival alone, so a second pass settles every row
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.nulls import sum_or_zero
-from lakeferry.functions.times import DAY, count_earlier, utc_array, utc_literal
+from lakeferry.functions.times import DAY, utc_array, utc_literal
+from lakeferry.operators.search import count_earlier
 from lakeferry.operators.watermark import count_rows, utc_stamp
 from lakeferry.sources.history import ROW_START
 
@@ -51,13 +54,15 @@ def compare_overlaps(
     """
     arrivals = _arrivals(history, stamp_column, starts)
     watermarks = _watermarks(arrivals, len(starts))
-
-    def willing_runs(overlap: int) -> Column:
-        limits = [watermark - timedelta(hours=overlap) for watermark in watermarks if watermark is not None]
-        return (count_earlier(limits, "stamp") + watermarks.count(None)).alias(f"willing_{overlap}")
+    limits = {overlap: [each - timedelta(hours=overlap) for each in watermarks if each is not None] for overlap in hours}
+    # Rows that arrived together and whose stamps lie between the same two limits share their fate.
+    all_limits = sorted(set(chain.from_iterable(limits.values())))
+    fates = count_earlier(arrivals, "limits_passed", F.col("stamp"), all_limits).groupBy("run_no", "limits_passed").count()
 
     def report(overlap: int) -> Column:
-        loads = F.col(f"willing_{overlap}") - F.col("run_no")
+        willing_runs = [watermarks.count(None) + bisect_right(limits[overlap], limit) for limit in all_limits]
+        by_limits_passed = ", ".join(map(str, [watermarks.count(None), *willing_runs]))
+        loads = F.expr(f"array({by_limits_passed})[limits_passed] - run_no")
         return F.struct(
             F.lit(overlap).alias("lookback_hours"),
             sum_or_zero(F.when(loads > 0, F.col("count"))).alias("captured_rows"),
@@ -65,7 +70,6 @@ def compare_overlaps(
             sum_or_zero(F.when(loads > 0, loads * F.col("count"))).alias("total_loaded"),
         )
 
-    fates = arrivals.groupBy("run_no", *map(willing_runs, hours)).count()
     return fates.agg(F.array(*map(report, hours)).alias("reports")).select(F.inline("reports"))
 
 
@@ -73,7 +77,7 @@ def _arrivals(history: DataFrame, stamp_column: str, starts: Sequence[datetime])
     """The rows that the last run sees, each with its ``stamp`` and the number of the first run to see it."""
     rows = history.select(utc_stamp(history, ROW_START).alias("arrived"), utc_stamp(history, stamp_column).alias("stamp"))
     seen = rows.where(F.col("arrived") <= utc_literal(starts[-1]))
-    return seen.select(count_earlier(starts, "arrived").alias("run_no"), "stamp")
+    return count_earlier(seen, "run_no", F.col("arrived"), starts).drop("arrived")
 
 
 def _watermarks(arrivals: DataFrame, runs: int) -> list[datetime | None]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.times import count_earlier
+from lakeferry.operators.search import count_earlier
 from lakeferry.operators.watermark import utc_stamp
 from lakeferry.storage.location import Location
 
@@ -34,9 +34,9 @@ class Redelivery:
         self._rows = rows
         self._outbox = folder / "outbox"
         self._inbox = folder / "inbox"
-        timed = rows.withColumn(_DELIVERY, utc_stamp(rows, arrival_column))
-        ends = timed.agg(F.percentile_approx(_DELIVERY, [part / parts for part in range(1, parts + 1)], 100)).first()[0]
-        numbered = timed.withColumn(_DELIVERY, count_earlier((ends or [])[:-1], _DELIVERY))
+        arrived = utc_stamp(rows, arrival_column)
+        ends = rows.agg(F.percentile_approx(arrived, [part / parts for part in range(1, parts + 1)], 100)).first()[0]
+        numbered = count_earlier(rows, _DELIVERY, arrived, (ends or [])[:-1])
         numbered.write.partitionBy(_DELIVERY).parquet(self._outbox.path)
 
     def stream(self) -> DataFrame:

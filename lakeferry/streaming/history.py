@@ -47,7 +47,7 @@ class Type2History(MergedTable):
             rows = known.drop("batch_no").unionByName(rows)
         observed = rows.groupBy(*self._observed).agg(F.max("period").alias("stored_period"))
 
-        marked = mark_changes(Sequences.of(observed, self._keys, LANDING_ORDER), self._tracked)
+        marked = mark_changes(Sequences.of(observed, self._keys, LANDING_ORDER, rows), self._tracked)
         opens = F.col("opens_version")
         closed = marked.scan(next_opening=first_after(F.when(opens, F.col(LOAD_TS)))).rows
         period = F.struct(opens, F.when(opens, F.col("next_opening")).alias("valid_to"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lakeferry.definitions import ready_made_jobs, sql_definition
+from lakeferry.operators import sequences
 from tests.support import assert_matches_sql, physical_plan
 
 DEFINED_JOBS = {name: job for name, job in ready_made_jobs().items() if sql_definition(job)}
@@ -25,6 +26,17 @@ EDGE_SENSITIVE = [
     "stream_sensor_sessions",
 ]
 
+# The jobs that put each key's rows in order, which they do in another way if a key is hot.
+ORDER_SENSITIVE = [
+    "build_type2_history",
+    "column_change_feed",
+    "audit_watermark_columns",
+    "outage_episodes",
+    "flag_volume_anomalies",
+    "audit_ledger_watermarks",
+    "stream_type2_history",
+]
+
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
@@ -42,3 +54,11 @@ def test_a_job_returns_what_its_sql_states(spark, request, name, data):
 def test_a_job_copes_without_rows_or_stamps(spark, request, name, data):
     job, data_dir = DEFINED_JOBS[name], request.getfixturevalue(data)
     assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
+
+
+@pytest.mark.parametrize("name", ORDER_SENSITIVE)
+def test_splitting_hot_keys_changes_no_result(spark, rough_data, monkeypatch, name):
+    monkeypatch.setattr(sequences, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(sequences, "ROWS_PER_CHUNK", 5)
+    job = DEFINED_JOBS[name]
+    assert_matches_sql(job(spark, rough_data), sql_definition(job), rough_data)

@@ -13,10 +13,19 @@ from lakeferry.operators.as_of import as_of_join
 from lakeferry.operators.joins import lookup, without_matches
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.median import median_per_key
-from lakeferry.operators.sequences import Chunking, Sequences
+from lakeferry.operators.sequences import Sequences
 from tests.support import bag, frame, physical_plan, rows_of, settings
 
-WHOLE, SPLIT = Chunking(), Chunking(rows_per_chunk=8, small_bytes=-1)
+
+@pytest.fixture
+def split_every(monkeypatch):
+    """Makes small inputs behave like large ones, whose hot keys are cut into chunks of about so many rows."""
+
+    def split(rows):
+        monkeypatch.setattr(sequences, "SMALL_INPUT_BYTES", -1)
+        monkeypatch.setattr(sequences, "ROWS_PER_CHUNK", rows)
+
+    return split
 
 
 def skewed_rows():
@@ -33,10 +42,11 @@ def by_key(rows):
     return groups
 
 
-@pytest.mark.parametrize("chunking", [WHOLE, SPLIT], ids=["whole", "split"])
-def test_scans_match_a_loop_over_each_key(spark, chunking):
+@pytest.mark.parametrize("rows_per_chunk", [10**9, 8], ids=["whole", "split"])
+def test_scans_match_a_loop_over_each_key(spark, split_every, rows_per_chunk):
+    split_every(rows_per_chunk)
     rows, value = skewed_rows(), F.col("value")
-    scanned = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"], chunking).scan(
+    scanned = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"]).scan(
         total=sequences.sum_before(value),
         rest=sequences.sum_after(value),
         greatest=sequences.max_before(value),
@@ -58,18 +68,20 @@ def test_scans_match_a_loop_over_each_key(spark, chunking):
     assert rows_of(scanned.rows) == bag(expected)
 
 
-def test_a_scan_after_a_filter_reaches_across_emptied_chunks(spark):
+def test_a_scan_after_a_filter_reaches_across_emptied_chunks(spark, split_every):
+    split_every(8)
     rows = skewed_rows()
-    ordered = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"], SPLIT)
+    ordered = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"])
     rare = ordered.where(F.col("place") % 40 == 0).scan(previous=sequences.previous_row("place")).rows
     kept = by_key([row for row in rows if row[1] is not None and row[1] % 40 == 0])
     expected = [(place, members[index - 1][0] if index else None) for members in kept.values() for index, (place, _) in enumerate(members)]
     assert rows_of(rare, "place", "previous.place") == bag(expected)
 
 
-def test_no_task_sorts_a_hot_key_alone(spark):
+def test_no_task_sorts_a_hot_key_alone(spark, split_every):
+    split_every(2000)
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 < 9, 0, id) AS key", "id")
-    numbered = Sequences.of(rows, ["key"], ["id"], Chunking(2000, -1)).scan(before=sequences.sum_before(F.lit(1))).rows
+    numbered = Sequences.of(rows, ["key"], ["id"]).scan(before=sequences.sum_before(F.lit(1))).rows
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("before").alias("last")).collect()
     assert max(task.rows for task in tasks) < 60_000
@@ -124,8 +136,8 @@ def test_each_fact_meets_the_version_that_started_last(spark, short_history, fac
     assert rows_of(joined) == bag((*fact, *version_of(*fact)) for fact in facts)
 
 
-def test_an_as_of_join_splits_a_hot_key_with_a_long_history(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "DEFAULT_CHUNKING", Chunking(500, -1))
+def test_an_as_of_join_splits_a_hot_key_with_a_long_history(spark, split_every):
+    split_every(500)
     facts = spark.range(0, 20_000, 1, 8).selectExpr("0 AS key", "if(id % 2 = 0, id, 7777) AS moment")
     versions = spark.range(5, 20_000, 10).selectExpr("0 AS key", "id AS start")
     joined = as_of_join(facts, versions, ["key"], F.col("moment"), "start")

@@ -1,11 +1,22 @@
 import json
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from threading import Barrier, Lock
 
 import pytest
 
-from lakeferry import IngestionError, Retries, Source, ingest_tables, read_table_list, require_success
+from lakeferry import (
+    IngestionError,
+    Location,
+    Retries,
+    Source,
+    TableSpec,
+    erp,
+    ingest_tables,
+    read_table_list,
+    require_success,
+)
 from lakeferry.ingest.jobs import ingest_all_tables
 from lakeferry.ingest.table_list import outcome_report
 from tests.support import assert_matches_sql, bag, library_sql, rows_of
@@ -71,6 +82,11 @@ def test_table_lists_are_read_from_json_and_yaml(folder):
         read_table_list(folder / "wrong.json")
 
 
+def test_the_example_list_names_the_source_tables(spark):
+    example = Path(__file__).resolve().parents[1] / "examples" / "tables.yml"
+    assert {TableSpec.from_entry(each) for each in read_table_list(Location(spark, str(example)))} == set(erp.SOURCE_TABLES)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "rough_data"])
 def test_the_scheduled_job_records_every_run(spark, request, data):
     data_dir = request.getfixturevalue(data)
