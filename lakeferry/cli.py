@@ -102,12 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--tables", help="a JSON or YAML table list; the options below fill in what its entries lack")
     for name, meaning in ENTRY_FIELDS.items():
         ingest.add_argument(f"--{name.replace('_', '-')}", help=meaning)
-    ingest.add_argument("--jdbc-url", help=f"the database for sliced reads; its password is taken from ${PASSWORD_VARIABLE}")
+    ingest.add_argument(
+        "--jdbc-url", help=f"the database for sliced reads; its password is taken from ${PASSWORD_VARIABLE}"
+    )
     ingest.add_argument("--jdbc-driver", help="the JDBC class to connect with")
     ingest.add_argument("--jdbc-user")
     ingest.add_argument("--concurrency", type=int, default=2, help="tables at a time")
     ingest.add_argument("--retries", type=int, default=Retries.count, help="further attempts after a failure")
-    ingest.add_argument("--retry-seconds", type=float, default=Retries.pause.total_seconds(), help="the pause before each")
+    ingest.add_argument(
+        "--retry-seconds", type=float, default=Retries.pause.total_seconds(), help="the pause before each"
+    )
 
     audit = commands.add_parser("audit", parents=[lake], help="compare a lake's folders and manifests with its ledger")
     audit.set_defaults(run=_audit)

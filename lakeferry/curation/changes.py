@@ -26,7 +26,8 @@ def type2_history(committed: DataFrame, keys: Sequence[str], tracked: Sequence[s
     """
     order = [stamp_column, *LANDING_ORDER]
     observed = committed.select(*map(quoted, [*keys, *tracked, *order])).distinct()
-    openings = mark_changes(Sequences.of(observed, keys, order, committed), tracked).where(F.col("opens_version"))
+    in_order = Sequences.of(observed, keys, order, drawn_from=committed)
+    openings = mark_changes(in_order, tracked).where(F.col("opens_version"))
     versions = openings.scan(earlier=sum_before(F.lit(1)), following=next_row(column(stamp_column).alias("start"))).rows
     return versions.select(
         *map(quoted, keys),
@@ -42,9 +43,12 @@ def change_feed(committed: DataFrame, keys: Sequence[str], watched: Mapping[str,
     """One row per key, run and ``watched`` value that differs from the key's previous run, old and new as text."""
     as_text = F.array(*(value.cast("string") for value in watched.values())).alias("values")
     observed = committed.select(*map(quoted, keys), *LANDING_ORDER, as_text).distinct()
-    paired = Sequences.of(observed, keys, LANDING_ORDER, committed).scan(before=previous_row("values")).rows
+    in_order = Sequences.of(observed, keys, LANDING_ORDER, drawn_from=committed)
+    paired = in_order.scan(before=previous_row("values")).rows
     pairs = F.arrays_zip(
-        F.lit(list(watched)).alias("column_name"), F.col("before.values").alias("old_value"), F.col("values").alias("new_value")
+        F.lit(list(watched)).alias("column_name"),
+        F.col("before.values").alias("old_value"),
+        F.col("values").alias("new_value"),
     )
     return (
         paired.where(F.col("before.values") != F.col("values"))
@@ -65,7 +69,10 @@ def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: S
         return rows.select(*map(quoted, keys), values, F.struct(quoted(prefer)).alias(f"{name}_rank"))
 
     both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
-    matched = both.groupBy(*map(quoted, keys)).agg(*(F.max_by(name, f"{name}_rank").alias(name) for name in ("old", "new")))
+    matched = both.groupBy(*map(quoted, keys)).agg(
+        F.max_by("old", "old_rank").alias("old"),
+        F.max_by("new", "new_rank").alias("new"),
+    )
     before, after = F.col("old"), F.col("new")
     change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     changed = [F.when((change_type == "update") & ~before[name].eqNullSafe(after[name]), name) for name in compared]

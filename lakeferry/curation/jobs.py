@@ -24,7 +24,6 @@ from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.history import current_rows, visible_at
 from lakeferry.storage.stored_table import StoredTable
 
-MERGED_TABLES = (erp.TANKS, erp.ADDRESSES, erp.DELIVERY_LINES, erp.READINGS)
 ADDRESS_ATTRIBUTES = ["address_kind", "street", "postal_code", "route_id", "access_notes"]
 
 # Two dates of the load calendar, three weeks apart, that the comparisons below look at.
@@ -111,7 +110,7 @@ def merge_by_recorded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             merged = replay.landed(spec)
         return merged.select(F.lit(spec.name.table).alias("source_table"), F.col(RUN_ID).alias("run_id"))
 
-    survivors = union_all(run_concurrently(spark, land_and_merge, MERGED_TABLES, len(MERGED_TABLES)))
+    survivors = union_all(run_concurrently(spark, land_and_merge, erp.TABLES_WITH_HISTORY))
     counts = survivors.groupBy("source_table", "run_id").agg(count_rows().alias("surviving_rows"))
     runs = replay.lake.ledger.read().select("source_table", "run_id", F.col("rows_loaded").alias("landed_rows"))
     return runs.join(counts, ["source_table", "run_id"], "left").fillna({"surviving_rows": 0})
@@ -128,7 +127,9 @@ def price_lines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     line_columns = ["delivery_id", "line_number", "product_id", "tier_code", "delivered_at", "quantity"]
     lines = current_rows(erp.read(spark, data_dir, "delivery_line_item")).select(line_columns)
     prices = erp.read(spark, data_dir, "price_tier")
-    priced = as_of_join(lines, prices, ["product_id", "tier_code"], F.col("delivered_at").cast("date"), "effective_date")
+    priced = as_of_join(
+        lines, prices, ["product_id", "tier_code"], F.col("delivered_at").cast("date"), "effective_date"
+    )
     products = erp.read(spark, data_dir, "product_catalog").select("product_id", "product_name")
     list_amount = (F.col("quantity") * F.col("list_price")).alias("list_amount")
     return lookup(priced, products, ["product_id"]).select(
@@ -142,14 +143,18 @@ def readings_with_tank_version(spark: SparkSession, data_dir: str) -> DataFrame:
     details = ["version_start", "customer_id", "capacity_gal"]
     versions = erp.read(spark, data_dir, "tank").withColumnRenamed("row_start", "version_start")
     taken_at = F.col("reading_timestamp")
-    matched = as_of_join(readings, versions.select("tank_id", *details, "row_end"), ["tank_id"], taken_at, "version_start")
+    matched = as_of_join(
+        readings, versions.select("tank_id", *details, "row_end"), ["tank_id"], taken_at, "version_start"
+    )
     in_force = F.col("row_end").isNull() | (F.col("row_end") > taken_at)
     return matched.select(*readings.columns, *(F.when(in_force, F.col(name)).alias(name) for name in details))
 
 
 def latest_tank_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each existing tank with its customer and its latest believable fill level."""
-    tanks = current_rows(erp.read(spark, data_dir, "tank")).select("tank_id", "customer_id", "capacity_gal", "row_start")
+    tanks = current_rows(erp.read(spark, data_dir, "tank")).select(
+        "tank_id", "customer_id", "capacity_gal", "row_start"
+    )
     tanks = latest_per_key(tanks, ["tank_id"], ["row_start"]).drop("row_start")
     order = ["reading_timestamp", "row_start", "level_pct"]
     usable = erp.read(spark, data_dir, "tank_reading").where(

@@ -21,8 +21,14 @@ from lakeferry.storage.stored_table import StoredTable
 
 
 def merge_newest(committed: DataFrame, keys: Sequence[str], stamp_column: str) -> DataFrame:
-    """Each key's row with the greatest change stamp, then the latest run, and how many runs held the key."""
-    return latest_per_key(committed, keys, [stamp_column, *LANDING_ORDER], times_landed=F.count_distinct(RUN_ID))
+    """Each key's row with the greatest change stamp, then the latest run, and how many runs held the key.
+
+    A distinct count in the same aggregation would shuffle whole rows twice. So the runs are made
+    distinct as bare keys, and join the rows as tallies that sort below every real row.
+    """
+    tallies = committed.select(*map(quoted, keys), RUN_ID).distinct().withColumn("times_landed", F.lit(1))
+    both = committed.unionByName(tallies, allowMissingColumns=True)
+    return latest_per_key(both, keys, [stamp_column, *LANDING_ORDER], times_landed=F.sum("times_landed"))
 
 
 def flag_deleted(committed: DataFrame, source: DataFrame, keys: Sequence[str], stamp_column: str) -> DataFrame:

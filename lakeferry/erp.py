@@ -78,6 +78,7 @@ ROUTES = _spec("delivery_route", "route_id")
 PRICES = _spec("price_tier", "product_id,tier_code,effective_date")
 
 SOURCE_TABLES = (CUSTOMERS, TANKS, ADDRESSES, DELIVERY_LINES, READINGS, PRODUCTS, ROUTES, PRICES)
+TABLES_WITH_HISTORY = (TANKS, ADDRESSES, DELIVERY_LINES, READINGS)
 SCHEDULED_TABLES = (CUSTOMERS, TANKS, ADDRESSES, READINGS, PRODUCTS, ROUTES)
 
 # Besides the company-wide schema, every district has a customer table in a schema of its own.

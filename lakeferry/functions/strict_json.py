@@ -25,8 +25,13 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     fields = [StructField(key, VariantType()) for key in keys] + [StructField(_END_KEY, StringType())]
     digest = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(f', {{"{_END_KEY}": "'), digest, F.lit('"}]'))
-    items = F.from_json(wrapped, ArrayType(StructType(fields)), _STRICT)
-    return F.get(F.transform(F.array(items), lambda parsed: F.when(F.get(parsed, 1)[_END_KEY] == digest, F.get(parsed, 0))), 0)
+    parsed = F.from_json(wrapped, ArrayType(StructType(fields)), _STRICT)
+
+    def first_if_complete(items: Column) -> Column:
+        return F.when(F.get(items, 1)[_END_KEY] == digest, F.get(items, 0))
+
+    # Passing the items through a lambda makes Spark parse the text once and not once per use.
+    return F.get(F.transform(F.array(parsed), first_if_complete), 0)
 
 
 def is_present(raw: Column) -> Column:

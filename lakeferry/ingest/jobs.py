@@ -81,14 +81,17 @@ def ingest_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.ledger.append(erp.read(spark, data_dir, "ingestion_ledger"))
     customers = spark.read.parquet(erp.table_file(data_dir, "fuel_customer"))
     runs = ingest_schemas(lake, customers, erp.DISTRICT_CUSTOMERS, Run(started_at=erp.EXPORTED_AT))
-    return runs.select(F.col("source_schema").alias("district"), "previous_watermark", "rows_loaded", "last_watermark_value")
+    recorded = lake.ledger.read().join(runs.select("run_id", "previous_watermark"), "run_id")
+    return recorded.selectExpr("source_schema AS district", "previous_watermark", "rows_loaded", "last_watermark_value")
 
 
 def ingest_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings with a day's overlap, which saves late and tied ones, and land each key once."""
     replay = Replay.start(spark, data_dir)
     for run in numbered_runs(LOAD_DATES):
-        ingest_with_overlap(replay.lake, replay.source, erp.READINGS, run, LATE_READING_OVERLAP, ["row_start", "level_pct"])
+        ingest_with_overlap(
+            replay.lake, replay.source, erp.READINGS, run, LATE_READING_OVERLAP, ["row_start", "level_pct"]
+        )
     return replay.landed(erp.READINGS).select(*erp.READINGS.keys, "level_pct", "row_start", RUN_ID)
 
 
@@ -154,7 +157,7 @@ def append_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     FolderLedger(folder).append(history.where(is_older))
     newer = history.where(~is_older)
     shares = [newer.where(succeeded()), newer.where(~succeeded())]
-    run_concurrently(spark, lambda rows: FolderLedger(folder).append(rows), shares, len(shares))
+    run_concurrently(spark, lambda rows: FolderLedger(folder).append(rows), shares)
     return FolderLedger(folder).read()
 
 

@@ -17,6 +17,7 @@ from lakeferry.sources.base import Source
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.landing import Landed, land_if_nonempty
 from lakeferry.storage.layout import batch_path
+from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import write_manifest
 
 logger = logging.getLogger(__name__)
@@ -66,10 +67,11 @@ def load_batch(
             watermark = max(filter(None, reached), default=None)
             return replace(result, rows_loaded=landed.rows, previous_watermark=previous, watermark=watermark)
 
+        def describe(folder: Location, landed: Landed) -> None:
+            write_manifest(folder, outcome(landed))
+
         batch = add_audit_columns(select(source.read(spec, run), previous), spec, run)
-        result = outcome(
-            land_if_nonempty(batch, lake.root, spec, run, lambda folder, landed: write_manifest(folder, outcome(landed)))
-        )
+        result = outcome(land_if_nonempty(batch, lake.root, spec, run, describe))
         lake.ledger.record_success(result)
     except Exception as error:
         _record_failure(lake, result, describe_error(error, source.secrets()))

@@ -103,7 +103,10 @@ def _measure(plans: DataFrame, batch: DataFrame, draft: Location, table: SharedT
     schema = batch.select(quoted(table.watermark_column), _BATCH).schema
     written = draft.spark.read.schema(schema).parquet(draft.path)
     measured = written.groupBy(_BATCH).agg(*batch_measures(written, table.watermark_column))
-    outcome = {"rows_loaded": F.coalesce("rows", F.lit(0)), "new_watermark": F.greatest("high_watermark", "last_watermark")}
+    outcome = {
+        "rows_loaded": F.coalesce("rows", F.lit(0)),
+        "new_watermark": F.greatest("high_watermark", "last_watermark"),
+    }
     return plans.join(measured, _BATCH, "left").withColumns(outcome).drop("rows", "high_watermark")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
-from lakeferry.ingest.load import load_batch
+from lakeferry.ingest.load import Selection, load_batch
 from lakeferry.model import INCREMENTAL, Run, RunResult, TableSpec
 from lakeferry.operators.audit import AUDIT_COLUMNS
 from lakeferry.operators.joins import without_matches
@@ -83,7 +83,8 @@ def backfill(lake: Lake, source: Source, spec: TableSpec, run: Run, start: datet
     stamp = spec.watermark_column
 
     def in_period(rows: DataFrame) -> DataFrame:
-        return rows.where((column(stamp) >= comparable(rows, stamp, start)) & (column(stamp) < comparable(rows, stamp, end)))
+        first, beyond = comparable(rows, stamp, start), comparable(rows, stamp, end)
+        return rows.where((column(stamp) >= first) & (column(stamp) < beyond))
 
     def missed_rows(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         landed = lake.read(spec.name, if_empty=rows.schema)
@@ -111,36 +112,41 @@ def catch_up(
     is_first = lake.ledger.commits(spec.name).where("rows_loaded > 0").isEmpty()
     has_undated = is_first and not backlog.where(column(stamp).isNull()).isEmpty()
 
-    for batch_no, end in enumerate(_batch_ends(backlog, stamp, batch_rows, at_least_one=has_undated)):
-
-        def next_rows(rows: DataFrame, watermark: datetime | None, end: datetime | None = end) -> DataFrame:
+    def rows_until(end: datetime | None) -> Selection:
+        def select(rows: DataFrame, watermark: datetime | None) -> DataFrame:
             due = column(stamp) <= comparable(rows, stamp, end) if end else F.lit(False)
             if has_undated and watermark is None:
                 due |= column(stamp).isNull()
             return pending_rows(rows, stamp, watermark).where(due)
 
-        yield load_batch(lake, source, spec, new_run() if batch_no else run, next_rows)
+        return select
+
+    ends = _batch_ends(backlog, stamp, batch_rows)
+    first_end = next(ends, None)
+    if first_end or has_undated:
+        yield load_batch(lake, source, spec, run, rows_until(first_end))
+    for end in ends:
+        yield load_batch(lake, source, spec, new_run(), rows_until(end))
 
 
-def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int, at_least_one: bool) -> Iterator[datetime | None]:
-    """The exact last stamp of each batch, from a running count per distinct stamp that is built once."""
-    dated = backlog.where(column(stamp).isNotNull()).select(F.lit(0).alias("all"), utc_stamp(backlog, stamp).alias("stamp"))
-    counts = dated.groupBy("all", "stamp").agg(count_rows().alias("rows"))
-    in_order = Sequences.of(counts, ["all"], ["stamp"], dated)
-    running = in_order.scan(before=sum_before(F.col("rows"))).rows
-    running = running.select("stamp", "before", (F.col("before") + F.col("rows")).alias("through"))
-    timeline = materialize(running, new_workspace(backlog.sparkSession, "backlog"))
-    total, last_stamp = timeline.agg(F.coalesce(F.max("through"), F.lit(0)), F.max("stamp")).first()
-    if not total and at_least_one:
-        yield None
+def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int) -> Iterator[datetime]:
+    """The exact last stamp of each batch."""
+    timeline = materialize(_timeline(backlog, stamp), new_workspace(backlog.sparkSession, "backlog"))
+    total = timeline.agg(F.coalesce(F.max("through"), F.lit(0))).first()[0]
     done = 0
-    while done + batch_rows < total:
-        goal = done + batch_rows
-        (end,) = timeline.where((F.col("before") < goal) & (F.col("through") >= goal)).collect()
+    while done < total:
+        goal = min(done + batch_rows, total)
+        (end,) = timeline.where(f"before < {goal} AND through >= {goal}").collect()
         done = end.through
         yield end.stamp
-    if done < total:
-        yield last_stamp
+
+
+def _timeline(backlog: DataFrame, stamp: str) -> DataFrame:
+    """Each distinct stamp, with the number of rows ``before`` it and ``through`` it."""
+    stamps = backlog.select(F.lit(0).alias("all"), utc_stamp(backlog, stamp).alias("stamp")).dropna()
+    counts = stamps.groupBy("all", "stamp").agg(count_rows().alias("rows"))
+    running = Sequences.of(counts, ["all"], ["stamp"], drawn_from=stamps).scan(before=sum_before(F.col("rows")))
+    return running.rows.selectExpr("stamp", "before", "before + rows AS through")
 
 
 def _may_exceed(batch: Batch, moment: datetime | None) -> bool:

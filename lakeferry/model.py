@@ -41,7 +41,8 @@ class TableSpec:
 
     ``pk_columns`` is a comma-separated list. It is recorded for later merges and splits database
     reads into ``slices``, but ingestion doesn't enforce it. A full load may name a
-    ``watermark_column`` too; it then seeds the incremental loads after it.
+    ``watermark_column`` too; it then seeds the incremental loads after it. A source without rows is
+    more often an accident than the truth, so it replaces the snapshot only if it ``may_be_empty``.
     """
 
     name: TableName
@@ -49,6 +50,7 @@ class TableSpec:
     load_type: str
     watermark_column: str | None = None
     slices: int = 1
+    may_be_empty: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "watermark_column", self.watermark_column or None)
@@ -71,7 +73,14 @@ class TableSpec:
         digits = "1" if slices is None else str(slices).strip(" ")
         if not re.fullmatch(SLICE_COUNT_PATTERN, digits):
             raise SpecError(f"{name}: num_partitions {slices!r} is not a whole number")
-        return cls(name, entry.get("pk_columns"), entry.get("load_type"), entry.get("watermark_column"), int(digits))
+        return cls(
+            name,
+            entry.get("pk_columns"),
+            entry.get("load_type"),
+            entry.get("watermark_column"),
+            int(digits),
+            may_be_empty=entry.get("may_be_empty") in (True, "true"),
+        )
 
     @property
     def is_incremental(self) -> bool:

@@ -18,6 +18,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.nulls import sum_or_zero
 from lakeferry.functions.times import DAY, MICROSECOND, units_between, utc_literal
 from lakeferry.model import INCREMENTAL
 from lakeferry.operators.joins import lookup
@@ -52,13 +53,15 @@ def forecast_volumes(ledger_rows: DataFrame, test_from: datetime, workspace: Loc
     """Fit on the runs before ``test_from``, and predict each later one whose table has a training run."""
     is_training = F.col("load_timestamp") < utc_literal(test_from)
     moments = materialize(_moments(ledger_rows), workspace / "moments")
-    weights = _fit_weekday_weights(moments.where(is_training))
-    predicted = _predict(moments, materialize(weights, workspace / "weights")).where(~is_training)
+    weights = materialize(_fit_weekday_weights(moments.where(is_training)), workspace / "weights")
+    predicted = _predict(moments, weights).where(~is_training)
 
     runs = distinct_runs(ledger_rows.where(_is_increment()), "rows_loaded")
     baselines = median_per_key(runs.where(is_training), TABLE_COLUMNS, "rows_loaded")
-    tests = lookup(lookup(runs.where(~is_training), baselines, TABLE_COLUMNS, "inner"), predicted, _MOMENT)
-    scored = tests.select("run_id", "rows_loaded", F.coalesce("predicted_rows", "median").alias("predicted_rows"), "median")
+    tests = lookup(runs.where(~is_training), baselines, TABLE_COLUMNS, "inner")
+    scored = lookup(tests, predicted, _MOMENT).selectExpr(
+        "run_id", "rows_loaded", "coalesce(predicted_rows, median) AS predicted_rows", "median"
+    )
     scored = materialize(scored, workspace / "predictions")
     errors = scored.agg(
         count_rows().alias("test_runs"),
@@ -74,12 +77,15 @@ def _is_increment() -> Column:
 
 def _moments(ledger_rows: DataFrame) -> DataFrame:
     """One row per table and start of a success, so that no run can learn from another that started with it."""
-    moments = ledger_rows.where(succeeded()).groupBy(*_MOMENT).agg(
-        F.max("last_watermark_value").alias("watermark"), F.max(F.when(_is_increment(), F.col("rows_loaded"))).alias("rows")
+    successes = ledger_rows.where(succeeded())
+    moments = successes.groupBy(*_MOMENT).agg(
+        F.max("last_watermark_value").alias("watermark"),
+        F.max(F.when(_is_increment(), F.col("rows_loaded"))).alias("rows"),
     )
     started, earlier_watermark = F.col("load_timestamp"), F.col("earlier_watermark")
-    known = Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], ledger_rows).scan(
-        previous_start=last_before(started), earlier_watermark=max_before(F.col("watermark"))
+    known = Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], drawn_from=successes).scan(
+        previous_start=last_before(started),
+        earlier_watermark=max_before(F.col("watermark")),
     )
     return known.rows.select(
         *_MOMENT,
@@ -92,32 +98,43 @@ def _moments(ledger_rows: DataFrame) -> DataFrame:
 
 
 def _is_regular() -> Column:
+    """True for the increments whose size reflects the table's rate of change."""
     return F.col("rows").isNotNull() & ~F.col("is_stalled") & ~F.col("takes_all")
 
 
 def _fit_weekday_weights(training: DataFrame) -> DataFrame:
     """Per table name, ``weights`` from Monday to Sunday: how daily runs deviate from their table's mean."""
-    daily = training.where(_is_regular() & F.col("gap_days").between(*DAILY_GAP)).select(
-        *TABLE_COLUMNS, F.weekday(F.col("load_timestamp").cast("date")).alias("weekday"), F.log1p("rows").alias("size")
+    daily = training.where(_is_regular() & F.col("gap_days").between(*DAILY_GAP)).selectExpr(
+        *TABLE_COLUMNS, "weekday(date(load_timestamp)) AS weekday", "log1p(rows) AS size"
     )
     means = daily.groupBy(*TABLE_COLUMNS).agg(F.avg("size").alias("usual_size"))
-    deviation = F.greatest(F.least(F.expr("size - usual_size"), F.lit(MAX_LOG_DEVIATION)), F.lit(-MAX_LOG_DEVIATION))
-    on_day = [F.when(F.col("weekday") == weekday, F.col("deviation")) for weekday in range(7)]
-    weights = [F.exp(F.coalesce(F.sum(each), F.lit(0.0)) / (F.count(each) + PRIOR_RUNS)) for each in on_day]
-    deviations = lookup(daily, means, TABLE_COLUMNS).withColumn("deviation", deviation)
-    return deviations.groupBy("source_table").agg(F.array(*weights).alias("weights"))
+    deviation = F.expr(f"greatest(-{MAX_LOG_DEVIATION}, least({MAX_LOG_DEVIATION}, size - usual_size))")
+
+    def weight(weekday: int) -> Column:
+        evidence = F.when(F.col("weekday") == weekday, deviation)
+        return F.exp(sum_or_zero(evidence) / (F.count(evidence) + PRIOR_RUNS))
+
+    by_name = lookup(daily, means, TABLE_COLUMNS).groupBy("source_table")
+    return by_name.agg(F.array(*map(weight, range(7))).alias("weights"))
 
 
 def _predict(moments: DataFrame, weights: DataFrame) -> DataFrame:
     """``predicted_rows`` per moment; null where the table has had no regular run to take a rate from."""
-    exposed = lookup(moments, weights, ["source_table"]).withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(1.0), 7)))
-    exposed = exposed.select(*_MOMENT, "rows", "is_stalled", "takes_all", _exposure().alias("exposure"))
-    rate = F.when(_is_regular() & (F.col("exposure") > 0), F.col("rows") / F.col("exposure"))
-    history = Sequences.of(exposed, TABLE_COLUMNS, ["load_timestamp"], moments).scan(rates=recent_values(rate, RATE_HISTORY)).rows
-    rates = history.withColumn("rates", F.sort_array(F.array_compact("rates")))
-    middle = F.expr("(get(rates, int((size(rates) - 1) / 2)) + get(rates, int(size(rates) / 2))) / 2")
-    predicted = F.when(F.col("is_stalled"), 0.0).when(~F.col("takes_all"), middle * F.col("exposure"))
-    return rates.select(*_MOMENT, predicted.alias("predicted_rows"))
+    exposure = F.col("exposure")
+    exposed = (
+        lookup(moments, weights, ["source_table"])
+        .withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(1.0), 7)))
+        .select(*_MOMENT, "rows", "is_stalled", "takes_all", _exposure().alias("exposure"))
+    )
+    rate = F.when(_is_regular() & (exposure > 0), F.col("rows") / exposure)
+    history = (
+        Sequences.of(exposed, TABLE_COLUMNS, ["load_timestamp"], drawn_from=moments)
+        .scan(recent=recent_values(rate, RATE_HISTORY))
+        .with_columns(rates=F.sort_array(F.array_compact("recent")))
+    )
+    median_rate = F.expr("(get(rates, int((size(rates) - 1) / 2)) + get(rates, int(size(rates) / 2))) / 2")
+    predicted = F.when(F.col("is_stalled"), 0.0).when(~F.col("takes_all"), median_rate * exposure)
+    return history.rows.select(*_MOMENT, predicted.alias("predicted_rows"))
 
 
 def _exposure() -> Column:

@@ -26,7 +26,6 @@ from lakeferry.monitoring.risk import estimate_failure_risk
 from lakeferry.monitoring.runs import freshness, outages, rank_failure_causes, totals, volume_anomalies
 from lakeferry.monitoring.templates import group_errors
 from lakeferry.monitoring.watermarks import audit_watermarks, repair_watermarks, watermark_overview
-from lakeferry.operators.joins import union_all
 from lakeferry.session import new_workspace
 from lakeferry.storage.ledger import FolderLedger
 from lakeferry.storage.stored_table import StoredTable, store_split
@@ -90,7 +89,12 @@ def redact_ledger_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the ledger that is safe to share, and return its error texts with the secrets that each held."""
     shareable = FolderLedger(new_workspace(spark, "redacted-ledger"))
     shareable.append(_ledger(spark, data_dir).withColumn("error_message", redact(F.col("error_message"))))
-    errors = shareable.read().where("error_message IS NOT NULL").select("run_id", "load_status", "error_message").distinct()
+    errors = (
+        shareable.read()
+        .where("error_message IS NOT NULL")
+        .select("run_id", "load_status", "error_message")
+        .distinct()
+    )
     return errors.withColumn("secrets", count_secrets(F.col("error_message")))
 
 
@@ -119,16 +123,10 @@ def parse_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all readable manifests as a typed table and the others, with their text, in a quarantine; return both."""
     manifests = typed_manifests(_files(spark, data_dir), MANIFEST_NAME)
     is_readable = F.col("is_readable")
-    routed = manifests.withColumns(
-        {
-            "file_text": F.when(~is_readable, F.col("file_text")),
-            "destination": F.when(is_readable, "manifests").otherwise("quarantine"),
-        }
-    )
+    manifests = manifests.withColumn("file_text", F.when(~is_readable, F.col("file_text")))
     workspace = new_workspace(spark, "manifests")
-    tables = {name: StoredTable(workspace / name) for name in ("manifests", "quarantine")}
-    store_split(routed, "destination", tables, workspace)
-    return union_all([table.read() for table in tables.values()]).drop("file_text")
+    readable, quarantine = StoredTable(workspace / "readable"), StoredTable(workspace / "quarantine")
+    return store_split(manifests, is_readable, readable, quarantine).drop("file_text")
 
 
 def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +153,9 @@ def audit_landed_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job once, then list the files that it really wrote and check them against its ledger."""
     replay = Replay.start(spark, data_dir)
     run = Run("r1", erp.EXPORTED_AT)
-    require_success(ingest_tables(replay.lake, replay.source, erp.SCHEDULED_TABLES, retries=Retries(0), new_run=lambda: run))
+    require_success(
+        ingest_tables(replay.lake, replay.source, erp.SCHEDULED_TABLES, retries=Retries(0), new_run=lambda: run)
+    )
     return lake_findings(replay.lake, run.started_at).withColumn("landing_path", replay.lake.relative_path())
 
 

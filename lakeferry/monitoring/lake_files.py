@@ -24,9 +24,9 @@ from lakeferry.storage.manifest import MANIFEST_FIELDS, MANIFEST_FILE, TIME_SEPA
 
 
 def typed_manifests(files: DataFrame, manifest_name: str) -> DataFrame:
-    """Every manifest with its twelve fields. A bad value is null and spoils no other; bad JSON isn't ``is_readable``."""
+    """Every manifest with its text and twelve fields. A bad value is null and spoils no other field."""
     fields = [_field(key).alias(key) for key in MANIFEST_FIELDS]
-    return _parsed(files, manifest_name).select("file_path", F.col("raw").isNotNull().alias("is_readable"), *fields, "file_text")
+    return _parsed(files, manifest_name).select("file_path", "is_readable", *fields, "file_text")
 
 
 def check_manifests(files: DataFrame, ledger_rows: DataFrame, manifest_name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def check_manifests(files: DataFrame, ledger_rows: DataFrame, manifest_name: str
     expected = latest_per_key(commits, ["landing_path"], ["load_timestamp", "run_id"])
     found = _parsed(files, manifest_name).select(
         _batch_folder(manifest_name).alias("landing_path"),
-        F.col("raw").isNotNull().alias("is_readable"),
+        "is_readable",
         is_present(F.col("raw.new_watermark")).alias("has_watermark"),
         *(_field(key).alias(f"stated_{key}") for key in ("run_id", "rows_loaded", "new_watermark")),
     )
@@ -76,7 +76,8 @@ def orphan_folders(files: DataFrame, ledger_rows: DataFrame, manifest_name: str,
         F.bool_or(_is_manifest(manifest_name)).alias("has_manifest"),
         F.max("modified_at").alias("newest_file_at"),
     )
-    recorded = ledger_rows.groupBy(F.col("landing_path").alias("folder")).agg(F.bool_or(succeeded()).alias("is_committed"))
+    recorded = ledger_rows.groupBy(F.col("landing_path").alias("folder"))
+    recorded = recorded.agg(F.bool_or(succeeded()).alias("is_committed"))
     orphans = folders.join(recorded, "folder", "left").where("is_committed IS NOT TRUE")
     return orphans.select(
         "folder",
@@ -110,7 +111,8 @@ def _is_manifest(manifest_name: str) -> Column:
 
 def _batch_folder(manifest_name: str) -> Column:
     path = F.col("file_path")
-    return F.when(_is_manifest(manifest_name), F.left(path, F.length(path) - len(manifest_name) - 1)).otherwise(parent_folder(path))
+    before_manifest = F.left(path, F.length(path) - len(f"/{manifest_name}"))
+    return F.when(_is_manifest(manifest_name), before_manifest).otherwise(parent_folder(path))
 
 
 def _increment_files(files: DataFrame, manifest_name: str) -> DataFrame:
@@ -118,7 +120,11 @@ def _increment_files(files: DataFrame, manifest_name: str) -> DataFrame:
 
 
 def _parsed(files: DataFrame, manifest_name: str) -> DataFrame:
-    return files.where(_is_manifest(manifest_name)).withColumn("raw", parse_object(F.col("file_text"), MANIFEST_FIELDS))
+    return (
+        files.where(_is_manifest(manifest_name))
+        .withColumn("raw", parse_object(F.col("file_text"), MANIFEST_FIELDS))
+        .withColumn("is_readable", F.col("raw").isNotNull())
+    )
 
 
 def _field(key: str) -> Column:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.times import interval, utc_literal
@@ -50,52 +50,59 @@ def estimate_failure_risk(ledger_rows: DataFrame, test_from: datetime, workspace
     training = examples.where(is_training)
     runs, failures = training.agg(count_rows(), F.count_if(~succeeded())).first()
     base_rate = (failures + 1) / (runs + 2)
-    if 0 < failures < runs:
-        risk = _fit(training, _features(base_rate))
-    else:
-        risk = F.lit(base_rate)
+    risk = _fit(training, _features(base_rate)) if 0 < failures < runs else F.lit(base_rate)
     risks = examples.where(~is_training).select("run_id", "load_status", risk.alias("failure_risk"))
     return RiskEstimate(risks, measure_quality(risks))
 
 
 def measure_quality(risks: DataFrame) -> DataFrame:
     """The true and the predicted share of failures, and the chance that a failure is ranked above a success."""
-    steps = risks.groupBy(F.lit(0).alias("all"), F.floor(F.col("failure_risk") * RISK_STEPS).alias("step")).agg(
-        F.count_if(~succeeded()).alias("failures"), F.count_if(succeeded()).alias("successes"), F.sum("failure_risk").alias("risk")
+    step = F.floor(F.col("failure_risk") * RISK_STEPS).alias("step")
+    steps = risks.groupBy(F.lit(0).alias("all"), step).agg(
+        F.count_if(~succeeded()).alias("failures"),
+        F.count_if(succeeded()).alias("successes"),
+        F.sum("failure_risk").alias("risk"),
     )
-    ranked = Sequences.of(steps, ["all"], ["step"]).scan(successes_below=sum_before(F.col("successes"))).rows
-    return ranked.selectExpr(
+    # There are few enough steps for one task.
+    lower_steps = Window.partitionBy("all").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    outranked = F.coalesce(F.sum("successes").over(lower_steps), F.lit(0)) + F.col("successes") / 2
+    return steps.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(failures + successes), 0) AS test_rows",
         "try_divide(sum(failures), sum(failures + successes)) AS failure_share",
         "try_divide(sum(risk), sum(failures + successes)) AS mean_risk",
-        "try_divide(sum(failures * (successes_below + successes / 2)), double(sum(failures)) * sum(successes)) AS roc_area",
+        "try_divide(sum(failures * outranked), double(sum(failures)) * sum(successes)) AS roc_area",
     )
 
 
 def _with_histories(ledger_rows: DataFrame, workspace: Location) -> DataFrame:
     """Every distinct row with what its table and its schema had recorded before its start."""
+    tables = materialize(_table_histories(ledger_rows), workspace / "tables")
     runs = distinct_runs(ledger_rows, "load_type")
+    runs = lookup(runs, tables.drop("attempts", "failures"), [*TABLE_COLUMNS, "load_timestamp"])
+    return lookup(runs, _schema_histories(tables), [*_SCHEMA_COLUMNS, "load_timestamp"])
+
+
+def _table_histories(ledger_rows: DataFrame) -> DataFrame:
+    """Per table and start. Rates count first attempts only; with its retries, one outage would weigh like many."""
     started, failed = F.col("load_timestamp"), F.col("failed")
     moments = ledger_rows.groupBy(*TABLE_COLUMNS, started).agg(F.bool_or(~succeeded()).alias("failed"))
-    is_retry = F.coalesce(F.col("before.failed") & (started <= F.col("before.load_timestamp") + interval(RETRY_WITHIN)), F.lit(False))
-    # Rates count first attempts only; with its retries, one outage would weigh like many.
-    tables = (
-        Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], ledger_rows)
+    follows_closely = started <= F.col("before.load_timestamp") + interval(RETRY_WITHIN)
+    is_retry = F.coalesce(F.col("before.failed") & follows_closely, F.lit(False))
+    histories = (
+        Sequences.of(moments, TABLE_COLUMNS, ["load_timestamp"], drawn_from=ledger_rows)
         .scan(before=previous_row("failed", "load_timestamp"), recent=recent_values(failed, 3))
         .with_columns(is_retry=is_retry, attempts=(~is_retry).cast("int"), failures=(failed & ~is_retry).cast("int"))
         .scan(table_attempts=sum_before(F.col("attempts")), table_failures=sum_before(F.col("failures")))
-        .rows
     )
-    tables = materialize(tables.drop("before", "failed"), workspace / "tables")
-    with_tables = lookup(runs, tables.drop("attempts", "failures"), [*TABLE_COLUMNS, "load_timestamp"])
-    return lookup(with_tables, _schema_histories(tables), [*_SCHEMA_COLUMNS, "load_timestamp"])
+    return histories.rows.drop("before", "failed")
 
 
 def _schema_histories(tables: DataFrame) -> DataFrame:
     counts = ("attempts", "failures")
     moments = tables.groupBy(*_SCHEMA_COLUMNS, "load_timestamp").agg(*(F.sum(name).alias(name) for name in counts))
     so_far = {f"schema_{name}": sum_before(F.col(name)) for name in counts}
-    return Sequences.of(moments, _SCHEMA_COLUMNS, ["load_timestamp"], tables).scan(**so_far).rows.drop(*counts)
+    in_order = Sequences.of(moments, _SCHEMA_COLUMNS, ["load_timestamp"], drawn_from=tables)
+    return in_order.scan(**so_far).rows.drop(*counts)
 
 
 def _features(base_rate: float) -> dict[str, str]:
@@ -127,5 +134,6 @@ def _fit(training: DataFrame, features: dict[str, str]) -> Column:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(inputs)
     # Newton's method needs about six passes over the rows, where a gradient method needs dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION).fit(vectors)
-    terms = " + ".join(f"{float(weight)!r}D * {sql}" for weight, sql in zip(model.coefficients, features.values(), strict=True))
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {terms})))")
+    weighted = zip(model.coefficients.tolist(), features.values(), strict=True)
+    log_odds = " + ".join([f"{model.intercept!r}D", *(f"{weight!r}D * {sql}" for weight, sql in weighted)])
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")

@@ -23,26 +23,30 @@ def freshness(ledger_rows: DataFrame, stale_before: datetime, through: date) ->
 
     Days are counted from the table's first run until ``through``.
     """
-    started, last_day = F.col("load_timestamp"), F.lit(through)
+    started, last_success = F.col("load_timestamp"), F.col("last_success_at")
     days = ledger_rows.groupBy(*TABLE_COLUMNS, started.cast("date").alias("day")).agg(
-        F.max(F.when(succeeded(), started)).alias("success_at"), F.max(F.struct(*RUN_ORDER)).alias("last_run")
+        F.max(F.when(succeeded(), started)).alias("success_at"),
+        F.max(F.struct(*RUN_ORDER)).alias("last_run"),
     )
-    loaded_days = F.count_if(F.col("success_at").isNotNull() & (F.col("day") <= last_day))
+    days_due = F.greatest(F.datediff(F.lit(through), F.min("day")) + 1, F.lit(0))
+    days_loaded = F.count_if(F.col("success_at").isNotNull() & (F.col("day") <= F.lit(through)))
     tables = days.groupBy(*TABLE_COLUMNS).agg(
         F.max("success_at").alias("last_success_at"),
         F.max("last_run")["load_status"].alias("last_status"),
-        (F.greatest(F.datediff(last_day, F.min("day")) + 1, F.lit(0)) - loaded_days).alias("missed_days"),
+        (days_due - days_loaded).alias("missed_days"),
     )
-    last_success = F.col("last_success_at")
-    failures = distinct_runs(ledger_rows.where(~succeeded()))
-    successes = ledger_rows.where(succeeded()).groupBy(*TABLE_COLUMNS).agg(F.max(started).alias("last_success_at"))
-    open_failures = lookup(failures, successes, TABLE_COLUMNS, "left_anti", where=started <= last_success)
-    counts = open_failures.groupBy(*TABLE_COLUMNS).agg(count_rows().alias("failures_since"))
-    state = F.when(last_success.isNull(), "never").when(last_success < utc_literal(stale_before), "stale").otherwise("fresh")
-    return (
-        tables.join(counts, TABLE_COLUMNS, "left")
-        .fillna({"failures_since": 0})
-        .select(*TABLE_COLUMNS, last_success, state.alias("freshness"), "last_status", "failures_since", "missed_days")
+    state = (
+        F.when(last_success.isNull(), "never")
+        .when(last_success < utc_literal(stale_before), "stale")
+        .otherwise("fresh")
+    )
+    return tables.join(_failures_since_success(ledger_rows), TABLE_COLUMNS, "left").select(
+        *TABLE_COLUMNS,
+        last_success,
+        state.alias("freshness"),
+        "last_status",
+        F.coalesce("failures_since", F.lit(0)).alias("failures_since"),
+        "missed_days",
     )
 
 
@@ -60,7 +64,8 @@ def totals(ledger_rows: DataFrame) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     sums = [sum_or_zero(F.col(name)).alias(name) for name in measures]
-    no_date, no_table = F.lit(None).cast("date").alias("run_date"), F.lit(None).cast("string").alias("source_table")
+    no_date = F.lit(None).cast("date").alias("run_date")
+    no_table = F.lit(None).cast("string").alias("source_table")
     levels = {
         "table_day": table_days,
         "day": table_days.groupBy("run_date").agg(no_table, *sums),
@@ -75,34 +80,21 @@ def error_class(message: Column) -> Column:
 
 
 def rank_failure_causes(ledger_rows: DataFrame, cure_within: timedelta) -> DataFrame:
-    """Per class of error: its failures, and how many were followed by a success of the table within ``cure_within``.
-
-    Time is cut into periods of that length. Only the last success of a failure's own period and the
-    first of the next can cure it, so each failure meets one summary row and no list of successes.
-    """
-    started = F.col("load_timestamp")
-    period = period_number(started, cure_within)
-    failed = ledger_rows.where(F.col("load_status") == FAILED).withColumn("error_class", error_class(F.col("error_message")))
-    failures = distinct_runs(failed, "error_class").withColumn("period", period)
-    served = F.posexplode(F.array(period, period - 1)).alias("is_next", "period")
-    successes = ledger_rows.where(succeeded()).select(*TABLE_COLUMNS, started, served)
-    nearby = successes.groupBy(*TABLE_COLUMNS, "period").agg(
-        F.max(F.when(F.col("is_next") == 0, started)).alias("last_in_period"),
-        F.min(F.when(F.col("is_next") == 1, started)).alias("first_in_next"),
-    )
-    is_cured = (F.col("last_in_period") > started) | (F.col("first_in_next") <= started + interval(cure_within))
-    classes = lookup(failures, nearby, [*TABLE_COLUMNS, "period"]).groupBy("error_class").agg(
-        count_rows().alias("failures"),
-        F.count_distinct(*TABLE_COLUMNS).alias("tables_hit"),
-        F.min(started).alias("first_seen"),
-        F.max(started).alias("last_seen"),
-        F.count_if(is_cured).alias("cured"),
+    """Per class of error: its failures, and how many were followed by a success of the table within ``cure_within``."""
+    failed = ledger_rows.where(F.col("load_status") == FAILED)
+    failures = distinct_runs(failed.withColumn("error_class", error_class(F.col("error_message"))), "error_class")
+    classes = (
+        _mark_cured(failures, ledger_rows.where(succeeded()), cure_within)
+        .groupBy("error_class")
+        .agg(
+            count_rows().alias("failures"),
+            F.count_distinct(*TABLE_COLUMNS).alias("tables_hit"),
+            F.min("load_timestamp").alias("first_seen"),
+            F.max("load_timestamp").alias("last_seen"),
+            F.count_if("is_cured").alias("cured"),
+        )
     )
-    # Ranks come from the distinct failure counts, of which n failures have fewer than sqrt(2n).
-    sizes = failures.groupBy("error_class").agg(count_rows().alias("failures")).groupBy("failures").count()
-    larger = Window.partitionBy(F.lit(0)).orderBy(F.desc("failures")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).cast("int")
-    return lookup(classes, sizes.select("failures", rank.alias("failure_rank")), ["failures"])
+    return lookup(classes, _rank_class_sizes(failures), ["failures"])
 
 
 def outages(ledger_rows: DataFrame) -> DataFrame:
@@ -110,15 +102,16 @@ def outages(ledger_rows: DataFrame) -> DataFrame:
     failed, started = ~succeeded(), F.col("load_timestamp")
     after_failure = F.coalesce(F.col("before.failed"), F.lit(False))
     opens = (failed & ~after_failure).cast("int")
+    # An outage consists of its failures and of the one success that follows them.
     numbered = (
-        Sequences.of(distinct_runs(ledger_rows), TABLE_COLUMNS, RUN_ORDER, ledger_rows)
+        Sequences.of(distinct_runs(ledger_rows), TABLE_COLUMNS, RUN_ORDER, drawn_from=ledger_rows)
         .scan(before=previous_row(failed.alias("failed")))
         .where(failed | after_failure)
         .scan(opened_before=sum_before(opens))
-        .rows
+        .with_columns(outage_no=(F.col("opened_before") + opens).cast("int"))
     )
     return (
-        numbered.groupBy(*TABLE_COLUMNS, (F.col("opened_before") + opens).cast("int").alias("outage_no"))
+        numbered.rows.groupBy(*TABLE_COLUMNS, "outage_no")
         .agg(
             F.count_if(failed).alias("failures"),
             F.min(started).alias("started_at"),
@@ -135,10 +128,54 @@ def volume_anomalies(ledger_rows: DataFrame, history: int = 7, factor: int = 8,
     The usual size is the median of the ``history`` runs just before. Runs with a shorter history
     aren't judged, nor are those of tables so quiet that chance alone would flag them.
     """
-    runs = distinct_runs(ledger_rows.where(succeeded() & (F.col("load_type") == INCREMENTAL)), "rows_loaded")
-    recent = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER, ledger_rows).scan(recent=recent_values(F.col("rows_loaded"), history)).rows
-    judged = recent.where(F.size("recent") == history).withColumn("usual_rows", F.get(F.sort_array("recent"), history // 2))
+    increments = ledger_rows.where(succeeded() & (F.col("load_type") == INCREMENTAL))
+    judged = (
+        Sequences.of(distinct_runs(increments, "rows_loaded"), TABLE_COLUMNS, RUN_ORDER, drawn_from=increments)
+        .scan(recent=recent_values(F.col("rows_loaded"), history))
+        .where(F.size("recent") == history)
+        .with_columns(usual_rows=F.get(F.sort_array("recent"), history // 2))
+    )
+    # As decimals, the products can't overflow.
     actual, usual = (F.col(name).cast("decimal(20,0)") for name in ("rows_loaded", "usual_rows"))
     anomaly = F.when(actual > usual * factor, "spike").when(actual * factor < usual, "drop")
-    flagged = judged.where((usual >= min_usual_rows) & anomaly.isNotNull())
-    return flagged.select("run_id", *TABLE_COLUMNS, "load_timestamp", "rows_loaded", "usual_rows", anomaly.alias("anomaly"))
+    return judged.rows.where((usual >= min_usual_rows) & anomaly.isNotNull()).select(
+        "run_id", *TABLE_COLUMNS, "load_timestamp", "rows_loaded", "usual_rows", anomaly.alias("anomaly")
+    )
+
+
+def _failures_since_success(ledger_rows: DataFrame) -> DataFrame:
+    started = F.col("load_timestamp")
+    successes = ledger_rows.where(succeeded()).groupBy(*TABLE_COLUMNS).agg(F.max(started).alias("last_success_at"))
+    failures = distinct_runs(ledger_rows.where(~succeeded()))
+    unresolved = lookup(failures, successes, TABLE_COLUMNS, "left_anti", where=started <= F.col("last_success_at"))
+    return unresolved.groupBy(*TABLE_COLUMNS).agg(count_rows().alias("failures_since"))
+
+
+def _mark_cured(failures: DataFrame, successes: DataFrame, within: timedelta) -> DataFrame:
+    """Add ``is_cured`` without pairing each failure with all successes of its table.
+
+    Time is cut into periods of the given length. Only the last success of a failure's own period and
+    the first of the next period can cure it, and one summary row per period holds both.
+    """
+    started = F.col("load_timestamp")
+    period = period_number(started, within)
+    served_periods = F.posexplode(F.array(period, period - 1)).alias("periods_back", "period")
+    summaries = (
+        successes.select(*TABLE_COLUMNS, started, served_periods)
+        .groupBy(*TABLE_COLUMNS, "period")
+        .agg(
+            F.max(F.when(F.col("periods_back") == 0, started)).alias("last_in_period"),
+            F.min(F.when(F.col("periods_back") == 1, started)).alias("first_in_next"),
+        )
+    )
+    is_cured = (F.col("last_in_period") > started) | (F.col("first_in_next") <= started + interval(within))
+    matched = lookup(failures.withColumn("period", period), summaries, [*TABLE_COLUMNS, "period"])
+    return matched.withColumn("is_cured", is_cured)
+
+
+def _rank_class_sizes(failures: DataFrame) -> DataFrame:
+    """The rank of each size that a class has. One task can order these: n failures give under sqrt(2n) sizes."""
+    sizes = failures.groupBy("error_class").agg(count_rows().alias("failures")).groupBy("failures").count()
+    larger = Window.partitionBy(F.lit(0)).orderBy(F.desc("failures")).rowsBetween(Window.unboundedPreceding, -1)
+    larger_classes = F.coalesce(F.sum("count").over(larger), F.lit(0))
+    return sizes.select("failures", (larger_classes + 1).cast("int").alias("failure_rank"))

@@ -46,14 +46,18 @@ def learn_templates(shapes: DataFrame, workspace: Location, min_variants: int =
     names the error, never does. New wildcards can make more shapes agree, so this repeats until
     nothing changes; every step is written to ``workspace``.
     """
-    assigned = materialize(shapes.select("shape", F.col("shape").alias("template")).distinct(), workspace / "step-0")
+    assigned = materialize(shapes.selectExpr("shape", "shape AS template").distinct(), workspace / "step-0")
     for step in count(1):
-        widened = _widen(assigned.select("template").distinct(), min_variants)
         observation = Observation()
-        updated = lookup(assigned, widened, ["template"]).observe(observation, F.count("widened").alias("changes"))
-        assigned = materialize(updated.select("shape", F.coalesce("widened", "template").alias("template")), workspace / f"step-{step}")
+        updated = (
+            lookup(assigned, _widen(assigned.select("template").distinct(), min_variants), ["template"])
+            .observe(observation, F.count("widened").alias("changes"))
+            .selectExpr("shape", "coalesce(widened, template) AS template")
+        )
+        assigned = materialize(updated, workspace / f"step-{step}")
         if not observation.get["changes"]:
-            return assigned
+            break
+    return assigned
 
 
 def group_errors(ledger_rows: DataFrame, workspace: Location) -> DataFrame:
@@ -83,20 +87,44 @@ def group_errors(ledger_rows: DataFrame, workspace: Location) -> DataFrame:
 
 def _widen(templates: DataFrame, min_variants: int) -> DataFrame:
     """The templates that gain wildcards in this step, each with its ``widened`` form."""
-    words = templates.select("template", F.split("template", " ").alias("words"))
-    hashes = words.select(
-        F.xxhash64("template").alias("template_key"),
-        F.transform("words", lambda word, index: F.xxhash64(word, index)).alias("hashes"),
-        F.transform("words", lambda word: word == WILDCARD).alias("is_wild"),
+    templates = templates.select(
+        "template", F.xxhash64("template").alias("template_key"), F.split("template", " ").alias("words")
     )
-    whole = hashes.withColumn("whole", F.expr("aggregate(hashes, xxhash64(size(hashes)), (total, each) -> total ^ each)"))
-    slots = whole.select("template_key", "whole", F.posexplode(F.arrays_zip("hashes", "is_wild")).alias("position", "word"))
-    slots = slots.where("position > 0").selectExpr("template_key", "position", "word.is_wild", "whole ^ word.hashes AS rest")
+    slots = _slots(templates)
     # A slot that is already a wildcard in one template takes in all words that fit it.
-    variable = slots.groupBy("position", "rest").agg(count_rows().alias("variants"), F.bool_or("is_wild").alias("is_known"))
-    variable = variable.where((F.col("variants") >= min_variants) | F.col("is_known")).select("position", "rest")
-    found = lookup(slots.where("NOT is_wild"), variable, ["position", "rest"], "left_semi")
-    positions = found.groupBy("template_key").agg(F.collect_set("position").alias("positions"))
-    masked = F.transform("words", lambda word, index: F.when(F.array_contains("positions", index), WILDCARD).otherwise(word))
-    matched = words.withColumn("template_key", F.xxhash64("template")).join(positions, "template_key")
-    return matched.select("template", F.array_join(masked, " ").alias("widened"))
+    variable_slots = (
+        slots.groupBy("position", "rest")
+        .agg(((count_rows() >= min_variants) | F.bool_or("is_wild")).alias("is_variable"))
+        .where("is_variable")
+    )
+    new_wildcards = (
+        lookup(slots.where("NOT is_wild"), variable_slots, ["position", "rest"], "left_semi")
+        .groupBy("template_key")
+        .agg(F.collect_set("position").alias("positions"))
+    )
+
+    def mask(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("positions", position), WILDCARD).otherwise(word)
+
+    widened = F.array_join(F.transform("words", mask), " ").alias("widened")
+    return templates.join(new_wildcards, "template_key").select("template", widened)
+
+
+def _slots(templates: DataFrame) -> DataFrame:
+    """One row per word but the first, with a hash of the ``rest`` of its template.
+
+    The hashes of all words are combined by XOR, so leaving one out takes no second look at the others.
+    """
+    hashes = F.transform("words", lambda word, position: F.xxhash64(word, position))
+    whole = F.aggregate(hashes, F.xxhash64(F.size("words")), lambda total, each: total.bitwiseXOR(each))
+    return (
+        templates.withColumn("whole", whole)
+        .select("template_key", "whole", F.posexplode("words").alias("position", "word"))
+        .where("position > 0")
+        .select(
+            "template_key",
+            "position",
+            (F.col("word") == WILDCARD).alias("is_wild"),
+            F.col("whole").bitwiseXOR(F.xxhash64("word", "position")).alias("rest"),
+        )
+    )

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import interval
 from lakeferry.operators.sequences import Sequences, last_before, max_before
-from lakeferry.storage.ledger import RUN_ORDER, TABLE_COLUMNS, Ledger, committed_watermark, distinct_runs, succeeded, table_watermarks
+from lakeferry.storage.ledger import (
+    RUN_ORDER,
+    TABLE_COLUMNS,
+    Ledger,
+    committed_watermark,
+    distinct_runs,
+    succeeded,
+    table_watermarks,
+)
 
 
 def watermark_overview(ledger_rows: DataFrame) -> DataFrame:
@@ -27,7 +35,7 @@ def audit_watermarks(ledger_rows: DataFrame, tolerance: timedelta) -> DataFrame:
     """
     watermark, stamp_column = F.col("last_watermark_value"), F.col("watermark_column")
     runs = distinct_runs(ledger_rows.where(succeeded()), "last_watermark_value", "watermark_column")
-    compared = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER, ledger_rows).scan(
+    compared = Sequences.of(runs, TABLE_COLUMNS, RUN_ORDER, drawn_from=ledger_rows).scan(
         earlier_watermark=max_before(watermark), earlier_column=last_before(stamp_column)
     )
     findings = F.array(

@@ -48,7 +48,10 @@ def _join_by_merging(facts: DataFrame, versions: DataFrame, keys: Sequence[str],
     # At equal times versions come first. Facts follow by input partition, which lets masses of ties be split.
     fact_events = facts.withColumns({"__at": at, "__turn": F.spark_partition_id()})
     version_events = versions.select(
-        *map(quoted, keys), column(since).alias("__at"), F.lit(-1).alias("__turn"), F.struct(*details).alias("__version")
+        *map(quoted, keys),
+        column(since).alias("__at"),
+        F.lit(-1).alias("__turn"),
+        F.struct(*details).alias("__version"),
     )
     timeline = Sequences.of(fact_events.unionByName(version_events, allowMissingColumns=True), keys, ["__at", "__turn"])
     matched = timeline.scan(in_force=last_before(F.col("__version"))).rows.where(F.col("__version").isNull())

@@ -17,6 +17,7 @@ def median_per_key(rows: DataFrame, keys: Sequence[str], value_column: str) -> D
     values = rows.where(column(value_column).isNotNull())
     counts = values.groupBy(*map(quoted, keys), quoted(value_column)).agg(count_rows().alias("__equal"))
     equal = F.col("__equal")
-    ranked = Sequences.of(counts, keys, [value_column], values).scan(below=sum_before(equal), above=sum_after(equal)).rows
+    in_order = Sequences.of(counts, keys, [value_column], drawn_from=values)
+    ranked = in_order.scan(below=sum_before(equal), above=sum_after(equal)).rows
     middle = ranked.where(F.abs(F.col("below") - F.col("above")) <= equal)
     return middle.groupBy(*map(quoted, keys)).agg(F.avg(quoted(value_column)).alias("median"))

@@ -30,8 +30,10 @@ def group_small_files(
     )
     committed = ledger_rows.where(succeeded()).select("landing_path").distinct()
     located = small.select(path, F.substring_index(path, INCREMENT_MARKER, 1).alias("table_folder"), "size_bytes")
-    candidates = lookup(located.withColumn("landing_path", parent_folder(path)), committed, ["landing_path"], "left_semi")
-    in_order = Sequences.of(candidates, ["table_folder"], ["file_path"], located)
+    candidates = lookup(
+        located.withColumn("landing_path", parent_folder(path)), committed, ["landing_path"], "left_semi"
+    )
+    in_order = Sequences.of(candidates, ["table_folder"], ["file_path"], drawn_from=located)
     laid_out = in_order.scan(offset=sum_before(F.col("size_bytes"))).rows
     group_no = F.call_function("div", F.col("offset"), F.lit(target_bytes - small_bytes)) + 1
     return laid_out.select(*located.columns, group_no.cast("int").alias("group_no"))

@@ -15,7 +15,7 @@ from lakeferry.plans.read_splits import heavy_values, range_cuts
 from lakeferry.plans.table_specs import OK, judge_entries, plan_runs
 from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.history import visible_at
-from lakeferry.storage.stored_table import StoredTable
+from lakeferry.storage.stored_table import StoredTable, store_split
 
 SLICING_CANDIDATES = {"tank_reading": "tank_id", "delivery_line_item": "customer_id", "tank": "customer_id"}
 HEAVY_SHARE = 0.01
@@ -24,8 +24,9 @@ HEAVY_SHARE = 0.01
 def validate_table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every entry of the table list a verdict, and store the rejected entries for their owners to mend."""
     judged = judge_entries(erp.read(spark, data_dir, "table_spec"))
-    StoredTable(new_workspace(spark, "rejected-entries")).replace(judged.where(F.col("verdict") != OK))
-    return judged.select("spec_id", "verdict", "clashes_with")
+    workspace = new_workspace(spark, "entries")
+    accepted, rejected = StoredTable(workspace / "accepted"), StoredTable(workspace / "rejected")
+    return store_split(judged, F.col("verdict") == OK, accepted, rejected).select("spec_id", "verdict", "clashes_with")
 
 
 def plan_next_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,7 @@ def measure_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(high_watermark(pending, stamp), utc_literal(watermark)).alias("next_watermark"),
         )
 
-    specs = (erp.TANKS, erp.ADDRESSES, erp.DELIVERY_LINES, erp.READINGS)
-    return union_all(run_concurrently(spark, backlog, specs, len(specs)))
+    return union_all(run_concurrently(spark, backlog, erp.TABLES_WITH_HISTORY))
 
 
 def plan_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

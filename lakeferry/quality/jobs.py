@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import erp
+from lakeferry.model import TableSpec
 from lakeferry.operators.joins import union_all
 from lakeferry.quality.coverage import daily_summaries, trailing_estimates
 from lakeferry.quality.keys import check_key, check_reference, screen_for_merge
@@ -65,22 +66,18 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, spec = _current(spark, data_dir, "delivery_line_item"), erp.DELIVERY_LINES
     screened = screen_for_merge(lines, spec.keys, spec.watermark_column, "row_start", erp.CLOCK_TOLERANCE)
     workspace = new_workspace(spark, "lines")
-    tables = {name: StoredTable(workspace / name) for name in ("clean", "quarantine")}
-    destination = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    store_split(screened.withColumn("destination", destination), "destination", tables, workspace)
-    return union_all([table.read() for table in tables.values()])
+    clean, quarantine = StoredTable(workspace / "clean"), StoredTable(workspace / "quarantine")
+    return store_split(screened, F.col("reason").isNull(), clean, quarantine)
 
 
 def audit_watermark_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the updates of tanks and addresses that their change stamps miss, and the deletes."""
-    return _by_table(
-        {
-            spec.name.table: stamp_fitness(
-                erp.read(spark, data_dir, spec.name.table), spec.keys, spec.watermark_column, erp.CLOCK_TOLERANCE
-            )
-            for spec in (erp.TANKS, erp.ADDRESSES)
-        }
-    )
+
+    def audit(spec: TableSpec) -> DataFrame:
+        history = erp.read(spark, data_dir, spec.name.table)
+        return stamp_fitness(history, spec.keys, spec.watermark_column, erp.CLOCK_TOLERANCE)
+
+    return _by_table({spec.name.table: audit(spec) for spec in (erp.TANKS, erp.ADDRESSES)})
 
 
 def audit_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +93,11 @@ def compare_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long after their change stamps the rows of four tables become visible, to size an overlap."""
-    return _by_table(
-        {
-            spec.name.table: arrival_delays(erp.read(spark, data_dir, spec.name.table), spec.watermark_column, DELAY_PERCENTILES)
-            for spec in (erp.READINGS, erp.TANKS, erp.ADDRESSES, erp.DELIVERY_LINES)
-        }
-    )
+
+    def delays(spec: TableSpec) -> DataFrame:
+        return arrival_delays(erp.read(spark, data_dir, spec.name.table), spec.watermark_column, DELAY_PERCENTILES)
+
+    return _by_table({spec.name.table: delays(spec) for spec in erp.TABLES_WITH_HISTORY})
 
 
 def approx_reporting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +110,8 @@ def approx_reporting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_source_with_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers that differ between source and lake, and whether the next incremental run mends that."""
-    source, landed, ledger = (erp.read(spark, data_dir, name) for name in ("fuel_customer", "landed_customer", "ingestion_ledger"))
+    source = erp.read(spark, data_dir, "fuel_customer")
+    landed, ledger = erp.read(spark, data_dir, "landed_customer"), erp.read(spark, data_dir, "ingestion_ledger")
     return compare_with_source(source, landed, ledger, erp.DISTRICT_CUSTOMERS, "row_version")
 
 

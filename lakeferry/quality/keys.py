@@ -38,7 +38,11 @@ def check_reference(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """
     uses = child.select(column(key).alias("value"), F.lit(1).alias("uses"), F.lit(False).alias("known"))
     known = parent.select(column(key).alias("value"), F.lit(0).alias("uses"), F.lit(True).alias("known"))
-    values = uses.unionByName(known).groupBy("value").agg(F.sum("uses").alias("uses"), F.bool_or("known").alias("known"))
+    values = (
+        uses.unionByName(known)
+        .groupBy("value")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("known").alias("known"))
+    )
     is_null = F.col("value").isNull()
     dangles = ~is_null & ~F.col("known")
     return values.agg(
@@ -58,11 +62,13 @@ def screen_for_merge(
     Rows without a reason have each key once.
     """
     distinct = rows.groupBy(*map(quoted, rows.columns)).agg(count_rows().alias("copies"))
-    contested = distinct.groupBy(*map(quoted, keys)).agg(count_rows().alias("__rivals")).where("__rivals > 1")
+    # Using the copies keeps both readers of the distinct rows alike, so that they share its shuffle.
+    rivals = F.count_if(F.col("copies") > 0).alias("__rivals")
+    contested = distinct.groupBy(*map(quoted, keys)).agg(rivals).where("__rivals > 1")
     reason = (
         F.when(any_null(keys), "null_key")
         .when(F.col("__rivals").isNotNull(), "key_conflict")
         .when(column(stamp_column).isNull(), "null_stamp")
         .when(column(stamp_column) > column(seen_column) + interval(tolerance), "future_stamp")
     )
-    return lookup(distinct, contested, keys).withColumn("reason", reason).drop("__rivals")
+    return lookup(distinct, contested, keys, match_nulls=True).withColumn("reason", reason).drop("__rivals")

@@ -41,7 +41,11 @@ def losses_by_run(history: DataFrame, stamp_column: str, starts: Sequence[dateti
     by_run = arrivals.withColumn("watermark_before", watermark).groupBy("run_no")
     by_run = by_run.agg(*(count.alias(name) for name, count in counts.items()))
     runs = history.sparkSession.range(0, 1, 1, 1).select(F.posexplode(utc_array(starts)).alias("run_no", "run_start"))
-    return runs.join(by_run, "run_no", "left").fillna(0).select("run_start", watermark.alias("watermark_before"), *counts)
+    return (
+        runs.join(by_run, "run_no", "left")
+        .fillna(0)
+        .select("run_start", watermark.alias("watermark_before"), *counts)
+    )
 
 
 def compare_overlaps(
@@ -54,10 +58,16 @@ def compare_overlaps(
     """
     arrivals = _arrivals(history, stamp_column, starts)
     watermarks = _watermarks(arrivals, len(starts))
-    limits = {overlap: [each - timedelta(hours=overlap) for each in watermarks if each is not None] for overlap in hours}
+    limits = {
+        overlap: [each - timedelta(hours=overlap) for each in watermarks if each is not None] for overlap in hours
+    }
     # Rows that arrived together and whose stamps lie between the same two limits share their fate.
     all_limits = sorted(set(chain.from_iterable(limits.values())))
-    fates = count_earlier(arrivals, "limits_passed", F.col("stamp"), all_limits).groupBy("run_no", "limits_passed").count()
+    fates = (
+        count_earlier(arrivals, "limits_passed", F.col("stamp"), all_limits)
+        .groupBy("run_no", "limits_passed")
+        .count()
+    )
 
     def report(overlap: int) -> Column:
         willing_runs = [watermarks.count(None) + bisect_right(limits[overlap], limit) for limit in all_limits]
@@ -75,7 +85,9 @@ def compare_overlaps(
 
 def _arrivals(history: DataFrame, stamp_column: str, starts: Sequence[datetime]) -> DataFrame:
     """The rows that the last run sees, each with its ``stamp`` and the number of the first run to see it."""
-    rows = history.select(utc_stamp(history, ROW_START).alias("arrived"), utc_stamp(history, stamp_column).alias("stamp"))
+    rows = history.select(
+        utc_stamp(history, ROW_START).alias("arrived"), utc_stamp(history, stamp_column).alias("stamp")
+    )
     seen = rows.where(F.col("arrived") <= utc_literal(starts[-1]))
     return count_earlier(seen, "run_no", F.col("arrived"), starts).drop("arrived")
 

@@ -28,7 +28,11 @@ def profile_table(rows: DataFrame) -> DataFrame:
 
     records = ", ".join(record(*numbered) for numbered in enumerate(cells.schema))
     labels = ["column_no", "is_null", *slots.values()]
-    values = cells.selectExpr(f"stack({len(cells.columns)}, {records}) AS ({', '.join(labels)})").groupBy(labels).count()
+    values = (
+        cells.selectExpr(f"stack({len(cells.columns)}, {records}) AS ({', '.join(labels)})")
+        .groupBy(labels)
+        .count()
+    )
     measured = values.groupBy("column_no").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
@@ -36,7 +40,9 @@ def profile_table(rows: DataFrame) -> DataFrame:
         F.expr("max(count) FILTER (WHERE NOT is_null) AS top_count"),
         F.max(F.length(slots[StringType()])).alias("max_length"),
     )
-    names = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name"))
+    names = rows.sparkSession.range(0, 1, 1, 1).select(
+        F.posexplode(F.lit(rows.columns)).alias("column_no", "column_name")
+    )
     return names.join(measured, "column_no", "left").fillna(0, COUNTS).drop("column_no")
 
 

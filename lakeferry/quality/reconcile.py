@@ -29,8 +29,12 @@ def compare_with_source(
     def state(rows: DataFrame) -> Column:
         return F.struct(column(version_column).alias("version"), utc_stamp(rows, table.watermark_column).alias("stamp"))
 
-    committed = committed_rows(landed, ledger_rows).select(*map(quoted, keys), *LANDING_ORDER, state(landed).alias("landed"))
-    current = source.select(*map(quoted, keys), column(table.schema_column).alias("source_schema"), state(source).alias("source"))
+    committed = committed_rows(landed, ledger_rows).select(
+        *map(quoted, keys), *LANDING_ORDER, state(landed).alias("landed")
+    )
+    current = source.select(
+        *map(quoted, keys), column(table.schema_column).alias("source_schema"), state(source).alias("source")
+    )
     paired = current.join(latest_per_key(committed, keys, LANDING_ORDER), keys, "full")
     finding = (
         F.when(F.col("landed").isNull(), "missing")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
-from lakeferry.functions.sketches import quantile_sketch, quantiles_of
 from lakeferry.functions.times import interval, units_between
 from lakeferry.operators.sequences import Sequences, next_row, previous_row
-from lakeferry.operators.watermark import count_rows, utc_stamp
+from lakeferry.operators.sketches import QUANTILES, quantiles_of, summarize
+from lakeferry.operators.watermark import utc_stamp
 from lakeferry.sources.history import ROW_END, ROW_START
 
 
@@ -27,7 +27,8 @@ def stamp_fitness(history: DataFrame, keys: Sequence[str], stamp_column: str, to
         F.col(ROW_END).isNotNull().alias("__ended"),
         utc_stamp(history, stamp_column).alias("__stamp"),
     )
-    paired = Sequences.of(versions, keys, [ROW_START]).scan(before=previous_row("__stamp"), after=next_row(ROW_START)).rows
+    in_order = Sequences.of(versions, keys, [ROW_START])
+    paired = in_order.scan(before=previous_row("__stamp"), after=next_row(ROW_START)).rows
     is_update, stamp, earlier = F.col("before").isNotNull(), F.col("__stamp"), F.col("before.__stamp")
     return paired.agg(
         F.count_if(~is_update).alias("key_count"),
@@ -47,9 +48,7 @@ def arrival_delays(history: DataFrame, stamp_column: str, percentiles: Sequence[
     An overlap window as long as a percentile's delay catches that share of the rows.
     """
     delay = units_between(utc_stamp(history, stamp_column), utc_stamp(history, ROW_START))
-    delays = history.select(delay.alias("delay")).where("delay IS NOT NULL")
-    summary = delays.agg(quantile_sketch(F.col("delay")).alias("sketch"), count_rows().alias("row_count"))
+    summary = summarize(history, delay, QUANTILES)
     estimates = quantiles_of(F.col("sketch"), [percentile / 100 for percentile in percentiles])
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), estimates.alias("delay_micros"))
-    listed = summary.where("row_count > 0").select("row_count", F.inline(pairs))
-    return listed.select("percentile", "row_count", "delay_micros")
+    return summary.select("row_count", F.inline(pairs)).select("percentile", "row_count", "delay_micros")

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], limit: int) -> list[R]:
+def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], limit: int = 8) -> list[R]:
     """Apply ``work``, which submits Spark jobs, to at most ``limit`` items at a time; results keep their order."""
     with ThreadPoolExecutor(max_workers=limit) as pool:
         return list(pool.map(inheritable_thread_target(spark)(work), items))

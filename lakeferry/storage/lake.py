@@ -22,8 +22,6 @@ from lakeferry.storage.manifest import read_manifest
 
 logger = logging.getLogger(__name__)
 
-CONCURRENT_FOOTER_READS = 8
-
 
 class NothingLandedError(LookupError):
     """No batch was committed, so not even the table's columns are known."""
@@ -72,7 +70,7 @@ class Lake:
         folders = self.batch_folders(table)
         if not folders:
             return []
-        runs = self.ledger.commits(table).where("rows_loaded > 0")
+        runs = self.ledger.commits(table).where(f"rows_loaded > 0 OR load_type = '{FULL}'")
         runs = runs.select("run_id", "load_type", "load_timestamp", "last_watermark_value")
         commits = {(run.load_type, run_folder(run.run_id)): run for run in runs.collect()}
         batches = []
@@ -99,7 +97,7 @@ def batch_schemas(spark: SparkSession, batches: Sequence[Batch]) -> list[StructT
     def from_footer(batch: Batch) -> StructType:
         return spark.read.parquet(batch.folder.path).schema
 
-    return run_concurrently(spark, from_footer, batches, CONCURRENT_FOOTER_READS)
+    return run_concurrently(spark, from_footer, batches)
 
 
 def read_batches(spark: SparkSession, batches: Sequence[Batch], if_empty: StructType | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ class Landed:
     high_watermark: datetime | None
 
 
-# Adds the manifest to a folder that holds a complete, non-empty batch.
+# Adds the manifest to a folder that holds a complete batch.
 Describe = Callable[[Location, Landed], None]
 
 
@@ -67,7 +67,9 @@ def land_snapshot(batch: DataFrame, root: Location, spec: TableSpec, run: Run, d
         landed = _land_snapshot_by_copy(batch, root, spec, target)
     else:
         landed = _write_measured(batch, spec, swap_partition)
-    if landed.rows:
+    if not landed.rows and spec.may_be_empty:
+        batch.limit(0).write.parquet(target.path, "overwrite")
+    if landed.rows or spec.may_be_empty:
         describe(target, landed)
     return landed
 

@@ -11,6 +11,8 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from threading import Lock
 
 import pyarrow as pa
@@ -94,18 +96,18 @@ class Ledger(ABC):
 
     def append(self, rows: DataFrame) -> None:
         """Add any number of rows. Stored rows are never rewritten."""
-        self._store(rows.select(*(F.col(field.name).cast(field.dataType) for field in LEDGER_SCHEMA)), None)
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in LEDGER_SCHEMA]
+        self._store(rows.selectExpr(*typed), None)
 
     def commits(self, table: TableName) -> DataFrame:
         """The SUCCESS rows of one table."""
-        rows = self._rows_near(table)
-        for name, value in zip(TABLE_COLUMNS, table, strict=True):
-            rows = rows.where(F.col(name) == value)
-        return rows.where(succeeded())
+        names = (F.col(name) == value for name, value in zip(TABLE_COLUMNS, table, strict=True))
+        return self._rows_near(table).where(reduce(and_, names, succeeded()))
 
     def last_watermark(self, table: TableName) -> datetime | None:
         """Where the table's next incremental load starts; None means that it takes everything."""
-        return self.commits(table).agg(F.max("last_watermark_value")).first()[0]
+        greatest = self.commits(table).select("last_watermark_value").orderBy(F.desc("last_watermark_value")).first()
+        return greatest[0] if greatest else None
 
     def record_success(self, result: RunResult) -> None:
         self._record(result, SUCCESS, result.watermark, None)

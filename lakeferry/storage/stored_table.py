@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quoted
@@ -15,6 +16,8 @@ from lakeferry.storage.location import Location
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_ROUTE = "lakeferry_route"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -70,6 +73,16 @@ class StoredTable:
         self._commit(version, version.last_batch, rows.schema, [], layer)
         return self.read()
 
+    def replace_with_files(self, finished: Location, schema: StructType) -> None:
+        """Move a folder of Parquet files in as the whole table. If Spark wrote no such folder, the table is empty."""
+        version = self._current()
+        layer = self._new_layer()
+        if finished.exists():
+            finished.move_to(layer)
+        else:
+            layer.create_folder()
+        self._commit(version, version.last_batch, schema, [], layer)
+
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Merge ``rows`` into the table. Batch numbers must rise; a batch seen before changes nothing."""
         if self.has_batch(batch_no):
@@ -77,10 +90,9 @@ class StoredTable:
         version = self._current()
         names = list(version.layers)
         keep = _layers_to_keep(list(version.layers.values()))
-        if names[keep:]:
+        if names:
+            # Even with no layer to fold, this keeps the columns that the table has and the batch lacks.
             rows = self._scan(version, names[keep:]).unionByName(rows, allowMissingColumns=True)
-        elif names:
-            rows = self._scan(version, []).unionByName(rows, allowMissingColumns=True)
         merged = self._merge(rows)
         layer = self._new_layer()
         merged.write.parquet(layer.path)
@@ -99,15 +111,6 @@ class StoredTable:
         in_use = self._current().layers
         return [layer for layer in (self.folder / "data").children() if layer.name not in in_use]
 
-    def _adopt(self, finished: Location, schema: StructType) -> None:
-        version = self._current()
-        layer = self._new_layer()
-        if finished.exists():
-            finished.move_to(layer)
-        else:
-            layer.create_folder()
-        self._commit(version, version.last_batch, schema, [], layer)
-
     def _new_layer(self) -> Location:
         return self.folder / "data" / uuid.uuid4().hex
 
@@ -118,7 +121,7 @@ class StoredTable:
         return self.folder.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def _current(self) -> _Version:
-        # Counting up from a listing would cost one call per version; doubling costs a logarithmic number.
+        # Versions are numbered without gaps, so a search finds the last one without listing them all.
         known, missing = 0, 1
         while self._version_file(missing).exists():
             known, missing = missing, missing * 2
@@ -138,12 +141,14 @@ class StoredTable:
         return self.folder / "versions" / f"{number:010d}.json"
 
 
-def store_split(rows: DataFrame, by: str, tables: Mapping[str, StoredTable], scratch: Location) -> None:
-    """Replace several tables in one pass: the text column ``by`` names each row's table and isn't stored."""
-    with scratch.staging() as draft:
-        rows.write.partitionBy(by).parquet(draft.path)
-        for value, table in tables.items():
-            table._adopt(draft / f"{by}={value}", rows.drop(by).schema)
+def store_split(rows: DataFrame, goes_first: Column, first: StoredTable, second: StoredTable) -> DataFrame:
+    """Replace two tables in one pass, the first with the rows that meet a condition, and read both back."""
+    routed = rows.withColumn(_ROUTE, F.when(goes_first, 0).otherwise(1))
+    with first.folder.staging() as draft:
+        routed.write.partitionBy(_ROUTE).parquet(draft.path)
+        for route, table in enumerate((first, second)):
+            table.replace_with_files(draft / f"{_ROUTE}={route}", rows.schema)
+    return first.read().unionByName(second.read())
 
 
 def _layers_to_keep(sizes: Sequence[int]) -> int:

@@ -47,12 +47,14 @@ class Type2History(MergedTable):
             rows = known.drop("batch_no").unionByName(rows)
         observed = rows.groupBy(*self._observed).agg(F.max("period").alias("stored_period"))
 
-        marked = mark_changes(Sequences.of(observed, self._keys, LANDING_ORDER, rows), self._tracked)
+        marked = mark_changes(Sequences.of(observed, self._keys, LANDING_ORDER, drawn_from=rows), self._tracked)
         opens = F.col("opens_version")
         closed = marked.scan(next_opening=first_after(F.when(opens, F.col(LOAD_TS)))).rows
         period = F.struct(opens, F.when(opens, F.col("next_opening")).alias("valid_to"))
         changed = closed.where(~period.eqNullSafe(F.col("stored_period")))
-        stamped = changed.select(*self._observed, period.alias("period"), F.lit(batch_no).cast("bigint").alias("batch_no"))
+        stamped = changed.select(
+            *self._observed, period.alias("period"), F.lit(batch_no).cast("bigint").alias("batch_no")
+        )
         self.table.upsert(stamped, batch_no)
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one reading per key, so that repeats vanish and corrections replace what they correct."""
     job = DistinctRows(new_workspace(spark, "readings"), erp.READINGS.keys, "row_start", prefer=["level_pct"])
-    return _feed(job, erp.read(spark, data_dir, "tank_reading").select(*erp.READINGS.keys, "level_pct", "row_start")).read()
+    readings = erp.read(spark, data_dir, "tank_reading").select(*erp.READINGS.keys, "level_pct", "row_start")
+    return _feed(job, readings).read()
 
 
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each sensor's spells of reporting, so that silences of more than 36 hours stand out."""
     job = Sessions(new_workspace(spark, "sessions"), SENSOR, "reading_timestamp", SESSION_GAP)
-    return _feed(job, erp.read(spark, data_dir, "tank_reading").select(*SENSOR, "reading_timestamp", "row_start")).read()
+    readings = erp.read(spark, data_dir, "tank_reading").select(*SENSOR, "reading_timestamp", "row_start")
+    return _feed(job, readings).read()
 
 
 def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def _feed[Job: StreamingJob](job: Job, *tables: DataFrame) -> Job:
         arrival_column = next(name for name in ARRIVAL_COLUMNS if name in rows.columns)
         return Redelivery(rows, arrival_column, new_workspace(spark, "feed"), DELIVERIES)
 
-    feeds = run_concurrently(spark, split, tables, len(tables))
+    feeds = run_concurrently(spark, split, tables)
     streams = [feed.stream() for feed in feeds]
     for part in range(DELIVERIES):
         for feed in feeds:

@@ -31,11 +31,12 @@ class StreamLanding(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         prefix = f"{self._stream_id()}-{batch_no}-"
-        if batch.isEmpty() or not self._lake.ledger.commits(self._spec.name).where(F.col("run_id").startswith(prefix)).isEmpty():
+        earlier_attempts = self._lake.ledger.commits(self._spec.name).where(F.col("run_id").startswith(prefix))
+        if batch.isEmpty() or not earlier_attempts.isEmpty():
             return
         run = Run(prefix + uuid.uuid4().hex[:8])
         load_batch(self._lake, FrameSource(batch), self._spec, run, lambda rows, watermark: rows)
 
     def _stream_id(self) -> str:
-        """Spark's id of the query. It lasts as long as the checkpoint, and so as long as batch numbers mean the same."""
+        """Spark's id of the query. A new checkpoint, which numbers its batches afresh, has a new one."""
         return json.loads((self.folder / "checkpoint" / "metadata").read_text())["id"]

@@ -34,34 +34,48 @@ class CommittedRelease(StreamingJob):
     def prepare(self, landed: DataFrame, ledger_rows: DataFrame) -> DataFrame:
         """Both streams as one, so that a single checkpoint covers them."""
         rows = landed.select(RUN_ID, F.struct(*map(quoted, landed.columns)).alias("row"))
-        details = F.struct(F.col("rows_loaded").alias("batch_rows"), F.col("last_watermark_value").alias("batch_watermark"))
-        commits = ledger_rows.where(succeeded()).select(F.col("run_id").alias(RUN_ID), details.alias("commit"))
+        commits = ledger_rows.where(succeeded()).selectExpr(
+            f"run_id AS {RUN_ID}",
+            "struct(rows_loaded AS batch_rows, last_watermark_value AS batch_watermark) AS commit",
+        )
         return rows.unionByName(commits, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Three writes, of which a repeat after a crash skips the finished ones and computes the rest alike."""
         now = F.lit(batch_no).cast("bigint")
-        committed_in = F.when(F.col("commit").isNotNull(), now).alias("committed_in")
-        self._runs.upsert(batch.select(RUN_ID, "commit", committed_in, now.alias("first_in"), now.alias("last_in")), batch_no)
-        active = self._runs.read().where(F.col("commit").isNotNull() & (F.col("last_in") == now))
-        looks_back_to = active.agg(F.coalesce(F.min("first_in"), now)).first()[0]
-
-        def recent(table: StoredTable) -> DataFrame:
-            return table.read().where(F.col("batch_no") >= looks_back_to).drop("batch_no")
+        sightings = batch.select(
+            RUN_ID,
+            "commit",
+            F.when(F.col("commit").isNotNull(), now).alias("committed_in"),
+            now.alias("first_in"),
+            now.alias("last_in"),
+        )
+        self._runs.upsert(sightings, batch_no)
+        committed_runs = self._runs.read().where(F.col("commit").isNotNull() & (F.col("last_in") == now))
 
         arrived = batch.where(F.col("row").isNotNull()).select("row.*")
-        self._waiting.upsert(lookup(arrived, active.select(RUN_ID), [RUN_ID], "left_anti").withColumn("batch_no", now), batch_no)
-        just_committed = active.where(F.col("committed_in") == now).select(RUN_ID)
-        due = lookup(recent(self._waiting), just_committed, [RUN_ID], "left_semi").unionByName(arrived)
-        released = lookup(due, active.select(RUN_ID, "commit.*"), [RUN_ID], "inner").dropDuplicates(self._identity)
-        if self.table.exists():
-            released = without_matches(released, recent(self.table), self._identity)
+        early = lookup(arrived, committed_runs.select(RUN_ID), [RUN_ID], "left_anti")
+        self._waiting.upsert(early.withColumn("batch_no", now), batch_no)
+
+        released = self._newly_released(arrived, committed_runs, batch_no)
         self.table.upsert(released.withColumn("batch_no", now), batch_no)
 
     def read(self) -> DataFrame:
         """All released rows, each with its run's ``batch_rows`` and ``batch_watermark``."""
         return self.table.read().drop("batch_no")
 
+    def _newly_released(self, arrived: DataFrame, committed_runs: DataFrame, batch_no: int) -> DataFrame:
+        """The rows of the batch's committed runs that haven't been passed on, whether they came now or have waited."""
+        oldest_batch = committed_runs.agg(F.coalesce(F.min("first_in"), F.lit(batch_no))).first()[0]
+
+        def recent(table: StoredTable) -> DataFrame:
+            return table.read().where(F.col("batch_no") >= oldest_batch).drop("batch_no")
+
+        just_committed = committed_runs.where(F.col("committed_in") == batch_no).select(RUN_ID)
+        due = lookup(recent(self._waiting), just_committed, [RUN_ID], "left_semi").unionByName(arrived)
+        due = lookup(due, committed_runs.select(RUN_ID, "commit.*"), [RUN_ID], "inner").dropDuplicates(self._identity)
+        return without_matches(due, recent(self.table), self._identity) if self.table.exists() else due
+
 
 def _merge_runs(rows: DataFrame) -> DataFrame:
     """Per run: its commit, and the batches in which that came and in which the run was first and last heard of."""

@@ -28,7 +28,10 @@ class Sessions(MergedTable):
         """Every reading starts out as a session of its own."""
         taken = utc_stamp(stream, self._time_column)
         return stream.where(taken.isNotNull()).select(
-            *self._keys, taken.alias("session_start"), taken.alias("session_end"), F.lit(1).cast("bigint").alias("reading_count")
+            *self._keys,
+            taken.alias("session_start"),
+            taken.alias("session_end"),
+            F.lit(1).cast("bigint").alias("reading_count"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -42,7 +45,8 @@ class Sessions(MergedTable):
             F.max("session_end").alias("session_end"),
             F.sum("reading_count").alias("reading_count"),
         ]
-        periods = rows.groupBy(*self._keys, period_number(F.col("session_start"), self._gap).alias("__period")).agg(*united)
+        period = period_number(F.col("session_start"), self._gap).alias("__period")
+        periods = rows.groupBy(*self._keys, period).agg(*united)
         in_order = Window.partitionBy(*self._keys).orderBy("__period")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = periods.withColumn("__opens", F.col("session_start") > reached + interval(self._gap))

@@ -17,7 +17,10 @@ from lakeferry.streaming.base import MergedTable
 
 
 class NewestCommittedRows(MergedTable):
-    """Each key's landed row with the greatest change stamp, among the runs that ``ledger_rows`` commits."""
+    """Each key's landed row with the greatest change stamp, among the runs that ``ledger_rows`` commits.
+
+    Where rows can arrive before their commit, pass them through ``CommittedRelease`` first.
+    """
 
     def __init__(self, folder: Location, ledger_rows: DataFrame, keys: Sequence[str], stamp_column: str) -> None:
         super().__init__(folder)

@@ -39,7 +39,11 @@ OFFSETS = (
     timedelta(hours=24),
     timedelta(hours=36),
 )
-WILD_TIMES = (datetime(1900, 1, 1, 0, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(9999, 12, 1, 0, 0, 0, 1))
+WILD_TIMES = (
+    datetime(1900, 1, 1, 0, 0, 0, 1),
+    datetime(1969, 12, 31, 23, 59, 59, 500000),
+    datetime(9999, 12, 1, 0, 0, 0, 1),
+)
 TEXTS = (None, "", " ", "a", "A", " a", "a||b", "é", "é", "two\nlines", "\U0001f600", "～", "it's")
 DISTRICTS = ("d1", "D1", "d 2", "a/b", "..", "", "50%", "dé*")
 ERRORS = (
@@ -71,7 +75,9 @@ class RoughTables:
             "delivery_line_item": self._repeat([self._line() for _ in range(200)]),
             "tank_reading": self._repeat([self._reading() for _ in range(400)]),
             "delivery_route": [{"route_id": route_id, "district": "d1"} for route_id in range(3)],
-            "product_catalog": [{"product_id": product_id, "product_name": self._pick(TEXTS)} for product_id in range(3)],
+            "product_catalog": [
+                {"product_id": product_id, "product_name": self._pick(TEXTS)} for product_id in range(3)
+            ],
             "price_tier": self._distinct(60, ["product_id", "tier_code", "effective_date"], self._price),
             "table_spec": [self._spec(spec_id) for spec_id in range(-5, 200)],
             "ingestion_ledger": self._repeat(ledger),
@@ -242,10 +248,20 @@ class RoughTables:
         watermark = run["last_watermark_value"] and str(run["last_watermark_value"])
         manifest = run | {"new_watermark": watermark, "load_timestamp": run["load_timestamp"].isoformat()}
         del manifest["last_watermark_value"]
-        bad_times = ("2025-02-30 00:00:00", "2025-03-01", "2025-03-01T00:00:00", "2025-03-01 24:00:00", "2025-03-01 00:00:00Z")
+        bad_times = (
+            "2025-02-30 00:00:00",
+            "2025-03-01",
+            "2025-03-01T00:00:00",
+            "2025-03-01 24:00:00",
+            "2025-03-01 00:00:00Z",
+        )
         damage = (
             {"rows_loaded": self._pick(["2", 2.0, 1e3, True, None, 2**63, [2]])},
-            {"new_watermark": self._pick([*bad_times, None, 5, "2025-03-01 00:00:00.1234567", "2025-03-09 02:30:00.5"])},
+            {
+                "new_watermark": self._pick(
+                    [*bad_times, None, 5, "2025-03-01 00:00:00.1234567", "2025-03-09 02:30:00.5"]
+                )
+            },
             {"run_id": self._pick([None, 7, {"id": "x"}, "other"])},
             {"source_table": self._pick([None, 7, "", "only in a manifest"])},
             {"last_watermark": self._pick([*bad_times, "2025-03-01 00:00:00\n", "2025-03-01 00:00:00"])},
@@ -254,7 +270,19 @@ class RoughTables:
             {},
         )
         text = json.dumps(manifest | self._pick(damage), ensure_ascii=self._pick([True, False]))
-        broken = (None, "", " ", "null", "[]", f"[{text}]", text[:-1], text + "}", text + text, f"{text},{text}", f"{text} x")
+        broken = (
+            None,
+            "",
+            " ",
+            "null",
+            "[]",
+            f"[{text}]",
+            text[:-1],
+            text + "}",
+            text + text,
+            f"{text},{text}",
+            f"{text} x",
+        )
         return self._pick([text, f" \n{text}\r\n", text, self._pick(broken)])
 
 

@@ -10,7 +10,16 @@ from lakeferry.cli import main
 def test_tables_are_loaded_and_audited_from_the_command_line(spark, folder, capsys):
     spark.range(3).write.saveAsTable("from_command_line")
     lake = ["--landing-root", (folder / "landing").path, "--ledger", (folder / "ledger").path]
-    shared = ["--source-catalog", "spark_catalog", "--source-schema", "default", "--pk-columns", "id", "--load-type", "full"]
+    shared = [
+        "--source-catalog",
+        "spark_catalog",
+        "--source-schema",
+        "default",
+        "--pk-columns",
+        "id",
+        "--load-type",
+        "full",
+    ]
     assert main(["ingest", *lake, *shared, "--source-table", "from_command_line"], spark) == 0
     assert "SUCCESS\t3 rows" in capsys.readouterr().out
 

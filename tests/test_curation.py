@@ -41,7 +41,11 @@ def test_drifting_increments_read_as_one_table_and_report_their_changes(spark, l
     ingest_table(lake, FrameSource(second), SPEC, Run("r2", at(4)))
     assert rows_of(lake.read(NAME), "id", "gone", "new") == bag([(1, "x", None), (2**40, None, True)])
     assert rows_of(schema_drift(lake, NAME)) == bag(
-        [("r2", "id", "retyped", "int", "bigint"), ("r2", "gone", "dropped", "string", None), ("r2", "new", "added", None, "boolean")]
+        [
+            ("r2", "id", "retyped", "int", "bigint"),
+            ("r2", "gone", "dropped", "string", None),
+            ("r2", "new", "added", None, "boolean"),
+        ]
     )
 
 
@@ -63,11 +67,15 @@ def test_an_upsert_replaces_rows_whole_and_a_repeat_changes_nothing(spark, folde
     table, first, second = UpsertedTable(folder, ["id"]), Run("z", at(1)), Run("a", at(2))
     for run, rows in ((first, [(1, "old"), (2, "kept")]), (second, [(1, None), (3, "new")]), (first, [(1, "old")])):
         table.apply(add_audit_columns(frame(spark, "id int, value string", rows), SPEC, run), run)
-    assert rows_of(table.read().drop(*AUDIT_COLUMNS)) == bag([(1, None, "z", "a"), (2, "kept", "z", "z"), (3, "new", "a", "a")])
+    assert rows_of(table.read().drop(*AUDIT_COLUMNS)) == bag(
+        [(1, None, "z", "a"), (2, "kept", "z", "z"), (3, "new", "a", "a")]
+    )
 
 
 def test_compaction_writes_one_file_per_date_however_often_it_runs(spark, folder):
-    first, second, third = (add_audit_columns(spark.range(0, 50, 1, 8), SPEC, Run(started_at=at(day))) for day in (1, 1, 2))
+    first, second, third = (
+        add_audit_columns(spark.range(0, 50, 1, 8), SPEC, Run(started_at=at(day))) for day in (1, 1, 2)
+    )
     landed, table = first.union(first).union(second).union(third), StoredTable(folder)
     for _ in range(2):
         compacted = compact_by_date(landed, table)
@@ -77,7 +85,8 @@ def test_compaction_writes_one_file_per_date_however_often_it_runs(spark, folder
 def test_columns_of_any_type_are_profiled(spark):
     rows = spark.sql(
         """SELECT `a.b`, bytes, map('k', 1) AS pairs, parse_json('{}') AS document, items
-           FROM VALUES ('é😀', X'FF', array(1)), ('', X'FE', array(1)), (NULL, X'FE', NULL) AS t(`a.b`, bytes, items)"""
+           FROM VALUES ('é😀', X'FF', array(1)), ('', X'FE', array(1)), (NULL, X'FE', NULL)
+           AS t(`a.b`, bytes, items)"""
     )
     assert rows_of(profile_table(rows)) == bag(
         [

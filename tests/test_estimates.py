@@ -12,10 +12,10 @@ from lakeferry.plans import jobs as plans
 from lakeferry.plans.compaction import MEBIBYTE
 from lakeferry.plans.read_splits import heavy_values, range_cuts
 from lakeferry.quality import jobs as quality
-from tests.support import assert_matches_sql, library_sql, run_sql
+from tests.support import assert_matches_sql, library_sql, run_sql, settings
 
 
-@pytest.fixture(params=["sample_data", "rough_data", "unstamped_data"])
+@pytest.fixture(params=["sample_data", "rough_data", "unstamped_data", "empty_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -41,7 +41,9 @@ def test_range_cuts_follow_ranks(spark, data_dir):
 
 
 def test_range_cuts_stay_exact_values_in_a_far_future_and_beyond_the_size_of_the_sketch(spark):
-    rows = spark.range(0, 400_000, 1, 8).selectExpr("timestamp_ntz '9999-01-01' + (2 * id + 1) * interval 1 microsecond AS at")
+    rows = spark.range(0, 400_000, 1, 8).selectExpr(
+        "timestamp_ntz '9999-01-01' + (2 * id + 1) * interval 1 microsecond AS at"
+    )
     for cut in range_cuts(rows, "at", 4).collect():
         assert cut.cut_at.microsecond % 2 == 1
         assert abs(cut.cut_at.microsecond / 800_000 - cut.cut_no / 4) < 0.001
@@ -52,10 +54,14 @@ def test_arrival_delays_follow_ranks(spark, data_dir):
     for row in sorted(quality.approx_arrival_delay(spark, data_dir).collect()):
         estimates[row.table_name].append(row)
     for spec in (erp.READINGS, erp.TANKS, erp.ADDRESSES, erp.DELIVERY_LINES):
-        pairs = zip(*(values_of(data_dir, spec.name.table, name) for name in (spec.watermark_column, "row_start")), strict=True)
+        pairs = zip(
+            *(values_of(data_dir, spec.name.table, name) for name in (spec.watermark_column, "row_start")), strict=True
+        )
         delays = sorted((arrived - stamp) // MICROSECOND for stamp, arrived in pairs if stamp)
         rows = estimates[spec.name.table]
-        assert [(row.percentile, row.row_count) for row in rows] == [(each, len(delays)) for each in (50, 90, 95, 99) if delays]
+        assert [(row.percentile, row.row_count) for row in rows] == [
+            (each, len(delays)) for each in (50, 90, 95, 99) if delays
+        ]
         for row in rows:
             assert_at_rank(row.delay_micros, delays, row.percentile / 100, 0.002)
 
@@ -72,16 +78,24 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, data_dir):
 
 
 def test_a_heavy_key_is_found_among_more_values_than_the_sketch_holds(spark):
-    rows = spark.range(0, 500_000, 1, 8).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key")
-    (found,) = heavy_values(rows, "key", 0.01).collect()
+    rows = spark.range(0, 500_000, 1, 8).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (found,) = heavy_values(rows, "key", 0.01).collect()
     assert found.key_value == -1 and abs(found.estimated_rows - 5000) < 250
     assert heavy_values(rows.where("key IS NULL"), "key", 0.01).isEmpty()
 
 
 def test_sensor_counts_are_close(spark, data_dir):
-    exact = {row["arrival_date"]: row for row in run_sql(library_sql("quality", "exact_reporting_sensors"), data_dir).to_pylist()}
+    exact = {
+        row["arrival_date"]: row
+        for row in run_sql(library_sql("quality", "exact_reporting_sensors"), data_dir).to_pylist()
+    }
     estimates = quality.approx_reporting_sensors(spark, data_dir).collect()
-    assert sorted((row.arrival_date, row.row_count) for row in estimates) == sorted((day, row["row_count"]) for day, row in exact.items())
+    assert sorted((row.arrival_date, row.row_count) for row in estimates) == sorted(
+        (day, row["row_count"]) for day, row in exact.items()
+    )
     for row in estimates:
         for name in ("day_sensors", "week_sensors"):
             assert abs(row[name] - exact[row.arrival_date][name]) <= max(3, 0.05 * exact[row.arrival_date][name])

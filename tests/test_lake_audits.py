@@ -30,7 +30,12 @@ def test_a_lake_on_disk_is_audited_against_its_ledger(spark, lake, folder):
         checksum.unlink()
     orphan = ingest_table(Lake(lake.root, FolderLedger(folder / "lost ledger")), source(4), SPEC, Run())
 
-    expected = [(snapshot.folder, "ok"), (sound.folder, "ok"), (tampered.folder, "wrong_count"), (orphan.folder, "orphan")]
+    expected = [
+        (snapshot.folder, "ok"),
+        (sound.folder, "ok"),
+        (tampered.folder, "wrong_count"),
+        (orphan.folder, "orphan"),
+    ]
     assert rows_of(lake_findings(lake, soon)) == bag(expected)
     files = list_landing_files(lake.root)
     doomed = deletable_files(files, orphan_folders(files, lake.ledger.read(), MANIFEST_FILE, soon), MANIFEST_FILE)
@@ -40,9 +45,29 @@ def test_a_lake_on_disk_is_audited_against_its_ledger(spark, lake, folder):
 
 def test_only_one_complete_json_object_is_readable(spark):
     # The broken texts are made up for the test.
-    readable = {'{"n": 1}': 1, ' {"n": -2}\n': -2, '{"n": 1, "n": 3}': 3, "{}": None, '{"n": 1.0}': None, '{"N": 1}': None}
-    unreadable = [None, "", "null", "1", '{"n": 1}]', '{"n": 1},{"n": 2}', '{"n": 1} x', "{'n': 1}", '{"n": NaN}', '{"n": 1,}']
-    parsed = frame(spark, "text string", [(text,) for text in (*readable, *unreadable)]).withColumn("raw", parse_object(F.col("text"), ["n"]))
+    readable = {
+        '{"n": 1}': 1,
+        ' {"n": -2}\n': -2,
+        '{"n": 1, "n": 3}': 3,
+        "{}": None,
+        '{"n": 1.0}': None,
+        '{"N": 1}': None,
+    }
+    unreadable = [
+        None,
+        "",
+        "null",
+        "1",
+        '{"n": 1}]',
+        '{"n": 1},{"n": 2}',
+        '{"n": 1} x',
+        "{'n': 1}",
+        '{"n": NaN}',
+        '{"n": 1,}',
+    ]
+    parsed = frame(spark, "text string", [(text,) for text in (*readable, *unreadable)]).withColumn(
+        "raw", parse_object(F.col("text"), ["n"])
+    )
     assert rows_of(parsed.select("text", F.col("raw").isNotNull(), json_integer(F.col("raw.n")))) == bag(
         [*((text, True, value) for text, value in readable.items()), *((text, False, None) for text in unreadable)]
     )
@@ -52,7 +77,9 @@ def test_a_repair_keeps_runs_committed_and_finds_nothing_the_second_time(spark,
     ledger = ledger_frame(spark, {"last_watermark_value": at(2)}, {"last_watermark_value": at(2, 0, 0, 0, 1)})
     repaired, tolerance = FolderLedger(folder / "first"), timedelta(hours=24)
     assert rows_of(repair_watermarks(ledger, repaired, tolerance), "bad_runs", "new_watermark") == bag([(1, at(2))])
-    assert rows_of(repaired.read(), "load_status", "last_watermark_value") == bag([("SUCCESS", at(2)), ("SUCCESS", None)])
+    assert rows_of(repaired.read(), "load_status", "last_watermark_value") == bag(
+        [("SUCCESS", at(2)), ("SUCCESS", None)]
+    )
     assert repair_watermarks(repaired.read(), FolderLedger(folder / "second"), tolerance).isEmpty()
 
 

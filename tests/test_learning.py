@@ -25,7 +25,11 @@ def large_ledger(spark):
 
 def test_the_forecast_beats_each_tables_median_on_the_last_week(large_ledger, folder):
     forecast = forecast_volumes(large_ledger, TEST_FROM, folder)
-    runs = large_ledger.where("load_status = 'SUCCESS' AND load_type = 'incr' AND rows_loaded >= 0").distinct().collect()
+    runs = (
+        large_ledger.where("load_status = 'SUCCESS' AND load_type = 'incr' AND rows_loaded >= 0")
+        .distinct()
+        .collect()
+    )
     training = defaultdict(list)
     for run in runs:
         if run.load_timestamp < TEST_FROM:
@@ -47,7 +51,9 @@ def test_failures_get_higher_risks_than_successes_in_the_last_week(large_ledger,
     rows = estimate.risks.collect()
     failures = [row.failure_risk for row in rows if row.load_status != "SUCCESS"]
     successes = sorted(row.failure_risk for row in rows if row.load_status == "SUCCESS")
-    area = statistics.mean((bisect_left(successes, risk) + bisect_right(successes, risk)) / 2 / len(successes) for risk in failures)
+    area = statistics.mean(
+        (bisect_left(successes, risk) + bisect_right(successes, risk)) / 2 / len(successes) for risk in failures
+    )
     assert area > 0.75
     assert abs(statistics.mean(failures + successes) - len(failures) / len(rows)) < 0.03
     assert estimate.quality.first().roc_area == pytest.approx(area, abs=0.001)
@@ -63,10 +69,16 @@ def test_predictions_ignore_their_own_outcome_and_everything_after_it(spark, sam
     failed = ledger.withColumn("load_status", F.when(is_last, "FAILED").otherwise(F.col("load_status")))
 
     def volumes(rows, name):
-        return {row.run_id: row.predicted_rows for row in forecast_volumes(rows, TEST_FROM, folder / name).predictions.collect()}
+        return {
+            row.run_id: row.predicted_rows
+            for row in forecast_volumes(rows, TEST_FROM, folder / name).predictions.collect()
+        }
 
     def risks(rows, name):
-        return {row.run_id: row.failure_risk for row in estimate_failure_risk(rows, TEST_FROM, folder / name).risks.collect()}
+        return {
+            row.run_id: row.failure_risk
+            for row in estimate_failure_risk(rows, TEST_FROM, folder / name).risks.collect()
+        }
 
     assert volumes(resized, "resized") == pytest.approx(volumes(ledger, "sized"))
     assert risks(failed.repartition(5), "failed") == pytest.approx(risks(ledger, "mixed"), abs=1e-5)
@@ -85,7 +97,11 @@ def test_predictions_are_usable_numbers_on_any_ledger(spark, request, data):
 def test_templates_mask_values_and_learn_which_words_vary(spark, folder):
     # All messages are made up for the test, and so is the password.
     messages = [
-        *(f"LockError: {user} waited {len(user)} ms on {table}" for user in ("ann", "bob", "cy") for table in ("a", "b", "c")),
+        *(
+            f"LockError: {user} waited {len(user)} ms on {table}"
+            for user in ("ann", "bob", "cy")
+            for table in ("a", "b", "c")
+        ),
         "LockError: dee waited 5 ms on a\n\tat step(line 1)",
         "LockError: deadlock",
         "LoginError: password=made-up refused for 'Größe x'",
@@ -95,7 +111,9 @@ def test_templates_mask_values_and_learn_which_words_vary(spark, folder):
         "",
         None,
     ]
-    ledger = ledger_frame(spark, *({"error_message": message, "load_timestamp": at(1 + index)} for index, message in enumerate(messages)))
+    ledger = ledger_frame(
+        spark, *({"error_message": message, "load_timestamp": at(1 + index)} for index, message in enumerate(messages))
+    )
     groups = {group.template: group for group in group_errors(ledger.union(ledger), folder).collect()}
     assert {template: group.failures for template, group in groups.items()} == {
         "LockError: <*> waited <*> ms on <*>": 10,
@@ -104,7 +122,12 @@ def test_templates_mask_values_and_learn_which_words_vary(spark, folder):
         **dict.fromkeys(messages[-5:-1], 1),
     }
     waits = groups["LockError: <*> waited <*> ms on <*>"]
-    assert (waits.error_class, waits.with_stack_trace, waits.first_seen, waits.last_seen) == ("LockError", 1, at(1), at(10))
+    assert (waits.error_class, waits.with_stack_trace, waits.first_seen, waits.last_seen) == (
+        "LockError",
+        1,
+        at(1),
+        at(10),
+    )
     assert "made-up" not in str(groups)
 
 

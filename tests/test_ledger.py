@@ -15,7 +15,9 @@ def open_ledger(request, spark, folder):
 
 
 def success(table, watermark, run_id="r"):
-    return RunResult(TableSpec(TableName("c", "s", table), "id", "full"), Run(run_id, at(20)), "/lake", 1, None, watermark)
+    return RunResult(
+        TableSpec(TableName("c", "s", table), "id", "full"), Run(run_id, at(20)), "/lake", 1, None, watermark
+    )
 
 
 def test_a_new_ledger_is_empty_and_opening_it_again_keeps_its_rows(open_ledger):

@@ -4,13 +4,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from lakeferry import FolderLedger, FrameSource, Run, TableName, TableSpec, ingest_full, ingest_table
+from lakeferry import FolderLedger, FrameSource, Lake, Run, TableName, TableSpec, ingest_full, ingest_table
 from lakeferry.functions.times import EPOCH, MICROSECOND
 from lakeferry.operators.audit import AUDIT_COLUMNS, RUN_ID
 from lakeferry.operators.watermark import pending_rows
+from lakeferry.session import new_workspace
 from lakeferry.storage.lake import NothingLandedError
 from lakeferry.storage.manifest import MANIFEST_FILE
 from tests.support import at, bag, frame, physical_plan, rows_of
@@ -53,11 +55,18 @@ def test_increments_take_only_rows_strictly_above_the_watermark(spark, lake):
 
     assert rows_of(lake.read(NAME), RUN_ID, "id") == bag([("1", 1), ("1", 2), ("1", 3), ("3", 7), ("5", 1)])
     assert rows_of(lake.ledger.read(), "run_id", "load_status", "rows_loaded", "last_watermark_value") == bag(
-        [("1", "SUCCESS", 3, T2), ("2", "SUCCESS", 0, T2), ("3", "SUCCESS", 1, T3), ("4", "FAILED", 0, None), ("5", "SUCCESS", 1, T4)]
+        [
+            ("1", "SUCCESS", 3, T2),
+            ("2", "SUCCESS", 0, T2),
+            ("3", "SUCCESS", 1, T3),
+            ("4", "FAILED", 0, None),
+            ("5", "SUCCESS", 1, T4),
+        ]
     )
     folders = {path.split("/part-")[0].split("/_manifest")[0] for path in files_below(lake.root) if "/." not in path}
     assert {folder.removesuffix("/_SUCCESS") for folder in folders} == {
-        f"dbo/things/load_type=incr/ingestion_date=2025-03-{day}/run_id={run}" for day, run in ((11, 1), (13, 3), (15, 5))
+        f"dbo/things/load_type=incr/ingestion_date=2025-03-{day}/run_id={run}"
+        for day, run in ((11, 1), (13, 3), (15, 5))
     }
 
 
@@ -74,6 +83,26 @@ def test_a_snapshot_is_replaced_only_by_a_complete_one_with_rows(spark, lake):
     assert lake.ledger.last_watermark(NAME) is None
 
 
+def test_a_table_that_may_be_empty_empties_its_snapshot(spark, lake):
+    spec = replace(FULL, may_be_empty=True)
+    ingest_table(lake, source(spark, (1, T1)), spec)
+    ingest_table(lake, source(spark), spec)
+    assert (lake.read(NAME).columns, lake.read(NAME).count()) == (["id", "modified", *AUDIT_COLUMNS], 0)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(arrivals=strategies.lists(strategies.lists(strategies.integers(1, 6), max_size=4), min_size=3, max_size=4))
+def test_the_watermark_never_falls_and_only_late_rows_are_lost(spark, arrivals):
+    lake, visible, expected, watermark = Lake.at(new_workspace(spark, "lake")), [], [], 0
+    for days in [[1], *arrivals]:
+        arrived = [(len(visible) + index, at(day)) for index, day in enumerate(days)]
+        visible += arrived
+        expected += [row for row in arrived if row[1].day > watermark]
+        watermark = max([watermark, *days])
+        assert ingest_table(lake, source(spark, *visible), INCREMENTAL).watermark == at(watermark)
+    assert rows_of(lake.read(NAME), "id", "modified") == bag(expected)
+
+
 def test_a_snapshot_seeds_the_increments_after_it(spark, lake):
     ingest_full(lake, source(spark, (1, T1), (2, T2)), INCREMENTAL)
     result = ingest_table(lake, source(spark, (1, T1), (2, T2), (3, T3)), INCREMENTAL)
@@ -140,7 +169,8 @@ def test_a_run_id_cannot_overwrite_its_earlier_batch(spark, lake):
 def test_any_names_and_types_pass_through(spark, lake, load_type):
     rows = spark.sql(
         """SELECT 'mine' AS load_type, 'mine' AS run_id, 'old' AS _ingest_run_id, date '2025-03-01' AS `a.b``c d`,
-                  map('k', 1.50) AS prices, array(named_struct('x', X'00FF')) AS nested, interval '1 2' day to hour AS span"""
+                  map('k', 1.50) AS prices, array(named_struct('x', X'00FF')) AS nested,
+                  interval '1 2' day to hour AS span"""
     )
     spec = TableSpec(TableName("c", "a/b*", ".."), "", load_type, "a.b`c d")
     ingest_table(lake, FrameSource(rows), spec, Run("x/y"))
@@ -168,7 +198,11 @@ def test_a_watermark_column_of_another_type_fails_the_run(spark, lake):
 
 def test_count_and_watermark_describe_the_rows_written_although_the_source_changes(spark, lake):
     now = F.expr("timestamp_micros(bigint(reflect('java.lang.System', 'currentTimeMillis')) * 1000)")
-    shifting = spark.range(0, 2000, 1, 4).where("reflect('java.lang.Math', 'random') < 0.5D").withColumn("modified", now)
+    shifting = (
+        spark.range(0, 2000, 1, 4)
+        .where("reflect('java.lang.Math', 'random') < 0.5D")
+        .withColumn("modified", now)
+    )
     result = ingest_table(lake, FrameSource(shifting), INCREMENTAL)
     written = lake.read(NAME).selectExpr("count(*)", "unix_micros(max(modified))").first()
     assert result.rows_loaded == written[0]

@@ -32,7 +32,10 @@ def skewed_rows():
     """Most rows belong to the null key or to key 1; one has no position, and values are often null."""
     chance = random.Random(0)
     positions = [None, *chance.sample(range(1000), 299)]
-    return [(chance.choice([None, None, 1, 1, chance.randrange(30)]), place, chance.choice([None, None, *range(5)])) for place in positions]
+    return [
+        (chance.choice([None, None, 1, 1, chance.randrange(30)]), place, chance.choice([None, None, *range(5)]))
+        for place in positions
+    ]
 
 
 def by_key(rows):
@@ -64,7 +67,19 @@ def test_scans_match_a_loop_over_each_key(spark, split_every, rows_per_chunk):
             earlier, later = ([each for each in side if each is not None] for side in (before, after))
             neighbours = (tuple(before[-1:]) or None, tuple(after[:1]) or None)
             nearest = (next(reversed(earlier), None), next(iter(later), None))
-            expected.append((key, place, own, sum(earlier), sum(later), max(earlier, default=None), *nearest, *neighbours, before[-12:]))
+            expected.append(
+                (
+                    key,
+                    place,
+                    own,
+                    sum(earlier),
+                    sum(later),
+                    max(earlier, default=None),
+                    *nearest,
+                    *neighbours,
+                    before[-12:],
+                )
+            )
     assert rows_of(scanned.rows) == bag(expected)
 
 
@@ -74,7 +89,11 @@ def test_a_scan_after_a_filter_reaches_across_emptied_chunks(spark, split_every)
     ordered = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"])
     rare = ordered.where(F.col("place") % 40 == 0).scan(previous=sequences.previous_row("place")).rows
     kept = by_key([row for row in rows if row[1] is not None and row[1] % 40 == 0])
-    expected = [(place, members[index - 1][0] if index else None) for members in kept.values() for index, (place, _) in enumerate(members)]
+    expected = [
+        (place, members[index - 1][0] if index else None)
+        for members in kept.values()
+        for index, (place, _) in enumerate(members)
+    ]
     assert rows_of(rare, "place", "previous.place") == bag(expected)
 
 
@@ -83,7 +102,11 @@ def test_no_task_sorts_a_hot_key_alone(spark, split_every):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 < 9, 0, id) AS key", "id")
     numbered = Sequences.of(rows, ["key"], ["id"]).scan(before=sequences.sum_before(F.lit(1))).rows
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("before").alias("last")).collect()
+        tasks = (
+            numbered.groupBy(F.spark_partition_id())
+            .agg(F.count("*").alias("rows"), F.max("before").alias("last"))
+            .collect()
+        )
     assert max(task.rows for task in tasks) < 60_000
     assert max(task.last for task in tasks) == 179_999
 
@@ -105,7 +128,9 @@ def test_a_lookup_in_an_aggregated_table_lets_spark_split_the_hot_key(spark, how
 
 
 def test_null_keys_match_only_on_request(spark):
-    rows, table = frame(spark, "key int", [(None,), (1,), (2,), (2,)]), frame(spark, "key int, hit int", [(None, 1), (1, 1)])
+    rows, table = frame(spark, "key int", [(None,), (1,), (2,), (2,)]), frame(
+        spark, "key int, hit int", [(None, 1), (1, 1)]
+    )
     assert rows_of(lookup(rows, table, ["key"], "inner")) == bag([(1, 1)])
     assert rows_of(without_matches(rows, table, ["key"])) == bag([(2,), (2,)])
 
@@ -128,11 +153,15 @@ maybe_small = strategies.none() | strategies.integers(0, 4)
 )
 def test_each_fact_meets_the_version_that_started_last(spark, short_history, facts, versions):
     def version_of(key, moment):
-        known = [start for each, start in versions if None not in (each, start, moment) and each == key and start <= moment]
+        known = [
+            start for each, start in versions if None not in (each, start, moment) and each == key and start <= moment
+        ]
         return (max(known), versions[key, max(known)]) if known else (None, None)
 
     version_rows = frame(spark, "key int, start int, value int", [(*key, value) for key, value in versions.items()])
-    joined = as_of_join(frame(spark, "key int, moment int", facts), version_rows, ["key"], F.col("moment"), "start", short_history)
+    joined = as_of_join(
+        frame(spark, "key int, moment int", facts), version_rows, ["key"], F.col("moment"), "start", short_history
+    )
     assert rows_of(joined) == bag((*fact, *version_of(*fact)) for fact in facts)
 
 
@@ -149,4 +178,6 @@ def test_medians_are_exact(spark):
     rows = skewed_rows()
     values = {key: [value for _, value in members if value is not None] for key, members in by_key(rows).items()}
     expected = [(key, statistics.median(each)) for key, each in values.items() if each]
-    assert rows_of(median_per_key(frame(spark, "key int, place int, value int", rows), ["key"], "value")) == bag(expected)
+    assert rows_of(
+        median_per_key(frame(spark, "key int, place int, value int", rows), ["key"], "value")
+    ) == bag(expected)

@@ -39,7 +39,9 @@ def database(spark):
     )
     setup.close()
     connection = Connection(url, "org.apache.derby.jdbc.EmbeddedDriver", "loader", PASSWORD)
-    frame(spark, SCHEMA, ROWS).coalesce(1).write.jdbc(url, connection.table_identifier(NAME), "append", connection.properties())
+    frame(spark, SCHEMA, ROWS).coalesce(1).write.jdbc(
+        url, connection.table_identifier(NAME), "append", connection.properties()
+    )
     return connection
 
 
@@ -67,7 +69,12 @@ def test_only_a_keyed_spec_of_several_slices_goes_to_the_database(spark, databas
     spark.range(1).write.parquet((folder / "data").path)
     register_parquet_table(spark, NAME, (folder / "data").path, (folder / "schema").path)
     spec = TableSpec(NAME, "id", "full", slices=4)
-    routes = [(spec, database), (spec, None), (replace(spec, slices=1), database), (replace(spec, pk_columns=" ,"), database)]
+    routes = [
+        (spec, database),
+        (spec, None),
+        (replace(spec, slices=1), database),
+        (replace(spec, pk_columns=" ,"), database),
+    ]
     assert [read_source(spark, *route).count() for route in routes] == [len(ROWS), 1, 1, 1]
 
 
@@ -105,7 +112,10 @@ def test_a_table_that_owns_its_data_is_not_replaced(spark, folder):
 
 @pytest.mark.parametrize(
     ("job", "table", "shares"),
-    [(jobs.split_by_key_hash, "delivery_line_item", (0.15, 0.35)), (jobs.split_by_composite_key_hash, "tank_reading", (0.1, 0.15))],
+    [
+        (jobs.split_by_key_hash, "delivery_line_item", (0.15, 0.35)),
+        (jobs.split_by_composite_key_hash, "tank_reading", (0.1, 0.15)),
+    ],
 )
 def test_file_slices_are_even_and_keep_each_key_whole(spark, sample_data, rough_data, job, table, shares):
     for data_dir in (rough_data, sample_data):

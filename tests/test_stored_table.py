@@ -55,8 +55,9 @@ def test_replacing_twice_leaves_the_same_table(spark, folder):
         assert table.replace(content, partition_by=["key"]).dtypes == rows.dtypes
 
 
-def test_one_pass_fills_several_tables_and_leaves_none_undefined(spark, folder):
-    tables = {name: StoredTable(folder / name) for name in ("good", "bad")}
-    store_split(amounts(spark, (1, 1)).withColumn("to", F.lit("good")), "to", tables, folder)
-    assert rows_of(tables["good"].read()) == bag([(1, 1)])
-    assert (tables["bad"].read().columns, tables["bad"].read().count()) == (["key", "amount"], 0)
+def test_one_pass_fills_two_tables_and_leaves_neither_undefined(spark, folder):
+    good, bad, rows = StoredTable(folder / "good"), StoredTable(folder / "bad"), amounts(spark, (1, 1), (None, 2))
+    assert rows_of(store_split(rows, F.col("key") > 0, good, bad)) == rows_of(rows)
+    assert (rows_of(good.read()), rows_of(bad.read())) == (bag([(1, 1)]), bag([(None, 2)]))
+    store_split(rows, F.lit(True), good, bad)
+    assert (bad.read().columns, bad.read().count()) == (["key", "amount"], 0)

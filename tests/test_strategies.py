@@ -61,7 +61,13 @@ def test_catching_up_resumes_from_the_ledger_and_never_parts_ties(spark, lake):
 def test_many_schemas_land_as_if_each_had_been_loaded_alone(spark, lake):
     ingest_table(lake, source(spark, (0, at(9, 2, 30))), SPEC)
     ingest_table(lake, source(spark, (0, at(20))), TableSpec(TableName("c", "quiet", "t"), "id", "incr", "modified"))
-    tenants = [("s", 1, at(9, 2, 30)), ("s", 2, at(9, 2, 30, 0, 500)), ("a/../b", 3, None), ("", 4, at(1)), ("quiet", 5, at(1))]
+    tenants = [
+        ("s", 1, at(9, 2, 30)),
+        ("s", 2, at(9, 2, 30, 0, 500)),
+        ("a/../b", 3, None),
+        ("", 4, at(1)),
+        ("quiet", 5, at(1)),
+    ]
     rows = frame(spark, "tenant string, id bigint, modified timestamp_ntz", tenants)
     runs = {run.source_schema: run for run in ingest_schemas(lake, rows, SHARED, Run("night", at(21))).collect()}
 

@@ -99,7 +99,9 @@ def test_a_stream_lands_exactly_once_with_one_ledger_row_per_batch(spark, rough_
 @pytest.mark.parametrize("data", ["sample_data", "empty_data"])
 def test_the_reading_feed_lands_whole(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    assert_matches_sql(jobs.stream_land_readings(spark, data_dir).drop(RUN_ID), library_sql("streaming", "streamed_readings"), data_dir)
+    assert_matches_sql(
+        jobs.stream_land_readings(spark, data_dir).drop(RUN_ID), library_sql("streaming", "streamed_readings"), data_dir
+    )
 
 
 def test_a_late_reading_in_an_old_file_unites_two_sessions(spark, folder):

@@ -25,7 +25,13 @@ AT_ONCE = Retries(1, timedelta(0))
 
 
 def entry(table, **changes):
-    return {"source_catalog": "c", "source_schema": "s", "source_table": table, "pk_columns": "id", "load_type": "full"} | changes
+    return {
+        "source_catalog": "c",
+        "source_schema": "s",
+        "source_table": table,
+        "pk_columns": "id",
+        "load_type": "full",
+    } | changes
 
 
 class ShakySource(Source):
@@ -74,7 +80,9 @@ def test_exactly_two_tables_run_at_a_time(lake):
 
 def test_table_lists_are_read_from_json_and_yaml(folder):
     (folder / "list.json").write_text(json.dumps([entry("a"), "nonsense"]))
-    (folder / "list.yml").write_text("defaults: {source_schema: s, load_type: full}\ntables:\n  - {source_table: a, load_type: incr}\n")
+    (folder / "list.yml").write_text(
+        "defaults: {source_schema: s, load_type: full}\ntables:\n  - {source_table: a, load_type: incr}\n"
+    )
     (folder / "wrong.json").write_text("{}")
     assert read_table_list(folder / "list.json") == [entry("a"), {}]
     assert read_table_list(folder / "list.yml") == [{"source_schema": "s", "load_type": "incr", "source_table": "a"}]
@@ -84,7 +92,9 @@ def test_table_lists_are_read_from_json_and_yaml(folder):
 
 def test_the_example_list_names_the_source_tables(spark):
     example = Path(__file__).resolve().parents[1] / "examples" / "tables.yml"
-    assert {TableSpec.from_entry(each) for each in read_table_list(Location(spark, str(example)))} == set(erp.SOURCE_TABLES)
+    assert {
+        TableSpec.from_entry(each) for each in read_table_list(Location(spark, str(example)))
+    } == set(erp.SOURCE_TABLES)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "rough_data"])
