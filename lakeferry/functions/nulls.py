@@ -20,3 +20,8 @@ def any_null(names: Iterable[str]) -> Column:
 def sum_or_zero(values: Column) -> Column:
     """Aggregate: the sum, which is 0 and not null if there are no values."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def fingerprint(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the named columns. The hash skips nulls, so it is also told where they are."""
+    return F.xxhash64(*(part for name in names for part in (column(name), column(name).isNull())))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
@@ -18,7 +18,7 @@ from lakeferry.functions.times import utc_literal
 from lakeferry.model import FAILED, INCREMENTAL, SUCCESS, Run, SharedTable
 from lakeferry.operators.audit import stamp
 from lakeferry.operators.joins import lookup
-from lakeferry.operators.watermark import batch_measures, utc_stamp
+from lakeferry.operators.watermark import batch_measures, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace, run_concurrently
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.layout import batch_path_column, folder_name, folder_name_column
@@ -40,10 +40,14 @@ def ingest_schemas(lake: Lake, rows: DataFrame, table: SharedTable, run: Run | N
     """
     run = run or Run()
     workspace = new_workspace(lake.spark, "schemas")
-    plans = materialize(_plan_runs(lake, rows, table, run), workspace / "plans")
+    watermarks = Observation()
+    lowest = F.when(F.every(F.col("last_watermark").isNotNull()), F.min("last_watermark")).alias("lowest")
+    plans = materialize(_plan_runs(lake, rows, table, run).observe(watermarks, lowest), workspace / "plans")
     try:
         with lake.root.staging() as draft:
-            batch = _pending_rows(rows, plans, table, run)
+            # The lowest watermark holds for all schemas, and as a constant it reaches the source's scan.
+            recent = pending_rows(rows, table.watermark_column, watermarks.get["lowest"])
+            batch = _stamped_batches(recent, plans, table, run)
             batch.hint("rebalance", _BATCH).write.partitionBy(_BATCH).parquet(draft.path)
             results = materialize(_measure(plans, batch, draft, table), workspace / "results")
             _publish(lake, draft, results)
@@ -84,7 +88,8 @@ def _plan_runs(lake: Lake, rows: DataFrame, table: SharedTable, run: Run) -> Dat
     )
 
 
-def _pending_rows(rows: DataFrame, plans: DataFrame, table: SharedTable, run: Run) -> DataFrame:
+def _stamped_batches(rows: DataFrame, plans: DataFrame, table: SharedTable, run: Run) -> DataFrame:
+    """The rows above their schema's watermark, stamped with that schema's run."""
     cursors = plans.select(F.col("source_schema").alias("__schema"), F.col("last_watermark").alias("__since"), _BATCH)
     is_new = F.col("__since").isNull() | (utc_stamp(rows, table.watermark_column) > F.col("__since"))
     located = rows.withColumn("__schema", column(table.schema_column).cast("string"))

@@ -23,7 +23,7 @@ from lakeferry.operators.sequences import Sequences, sum_before
 from lakeferry.operators.watermark import comparable, count_rows, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace
 from lakeferry.sources.base import Source
-from lakeferry.storage.lake import Batch, Lake, read_batches
+from lakeferry.storage.lake import Batch, Lake
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,10 @@ def ingest_with_overlap(
 
     def unseen_versions(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         since = watermark and watermark - overlap
-        recent = [batch for batch in lake.committed_batches(spec.name) if _may_exceed(batch, since)]
-        landed = pending_rows(read_batches(lake.spark, recent, rows.schema), stamp, since)
+        recent = [batch.folder.path for batch in lake.committed_batches(spec.name) if _may_exceed(batch, since)]
+        landed = lake.spark.read.schema(rows.select(*map(quoted, version)).schema).parquet(*recent)
         # Landed versions join the candidates as bare keys, so one shuffle both picks a row and rules them out.
-        marks = landed.select(*map(quoted, version), F.lit(True).alias("__landed"))
+        marks = pending_rows(landed, stamp, since).withColumn("__landed", F.lit(True))
         both = pending_rows(rows, stamp, since).unionByName(marks, allowMissingColumns=True)
         picked = latest_per_key(both, version, [stamp, *prefer], __landed=F.max("__landed"))
         return picked.where("__landed IS NULL").drop("__landed")

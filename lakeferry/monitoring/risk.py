@@ -29,6 +29,8 @@ RETRY_WITHIN = timedelta(hours=1)
 # A rate starts at the training period's overall rate, with the force of this many runs.
 PRIOR_RUNS = 20
 REGULARIZATION = 0.001
+# The fit ends once no weight moves by this much. The last step of Newton's method is far more exact than that.
+TOLERANCE = 0.001
 # Risks are ranked in this many steps to measure the area under the ROC curve.
 RISK_STEPS = 100_000
 
@@ -132,8 +134,8 @@ def _fit(training: DataFrame, features: dict[str, str]) -> Column:
         (~succeeded()).cast("double").alias("label"), *(F.expr(f"{sql} AS {name}") for name, sql in features.items())
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(inputs)
-    # Newton's method needs about six passes over the rows, where a gradient method needs dozens.
-    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION).fit(vectors)
+    # Newton's method needs under ten passes over the rows, where a gradient method needs dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=TOLERANCE).fit(vectors)
     weighted = zip(model.coefficients.tolist(), features.values(), strict=True)
     log_odds = " + ".join([f"{model.intercept!r}D", *(f"{weight!r}D * {sql}" for weight, sql in weighted)])
     return F.expr(f"1 / (1 + exp(-({log_odds})))")

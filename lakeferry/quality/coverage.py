@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import column
+from lakeferry.functions.nulls import fingerprint
 from lakeferry.operators.sketches import DISTINCT_VALUES, summarize
 
 
 def daily_summaries(rows: DataFrame, day: Column, identity: Sequence[str]) -> DataFrame:
     """Per ``day``, the exact ``row_count`` and a ``sketch`` of the distinct values of the columns ``identity``."""
-    # The hash skips nulls, so it is also told where they are.
-    fingerprint = F.xxhash64(*(part for name in identity for part in (column(name), column(name).isNull())))
-    return summarize(rows, fingerprint, DISTINCT_VALUES, day=day).select("day", "row_count", "sketch")
+    return summarize(rows, fingerprint(identity), DISTINCT_VALUES, day=day).select("day", "row_count", "sketch")
 
 
 def trailing_estimates(summaries: DataFrame, days: int) -> DataFrame:

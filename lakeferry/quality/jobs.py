@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import erp
+from lakeferry.ingest.load import ingest_table
+from lakeferry.ingest.replay import Replay, numbered_runs
 from lakeferry.model import TableSpec
 from lakeferry.operators.joins import union_all
 from lakeferry.quality.coverage import daily_summaries, trailing_estimates
 from lakeferry.quality.keys import check_key, check_reference, screen_for_merge
 from lakeferry.quality.losses import compare_overlaps, losses_by_run, run_starts
 from lakeferry.quality.profile import profile_table
-from lakeferry.quality.reconcile import compare_counts, compare_with_source
+from lakeferry.quality.reconcile import compare_counts, compare_with_source, differing_days
 from lakeferry.quality.stamps import arrival_delays, stamp_fitness
 from lakeferry.session import new_workspace
 from lakeferry.sources.history import current_rows
@@ -115,6 +117,15 @@ def reconcile_source_with_landing(spark: SparkSession, data_dir: str) -> DataFra
     return compare_with_source(source, landed, ledger, erp.DISTRICT_CUSTOMERS, "row_version")
 
 
+def find_days_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the regular loads of the readings, then find by checksums the days on which the lake lacks some."""
+    replay = Replay.start(spark, data_dir)
+    runs = numbered_runs(erp.LOAD_DATES)
+    for run in runs:
+        ingest_table(replay.lake, replay.source, erp.READINGS, run)
+    return differing_days(replay.source.read(erp.READINGS, runs[-1]), replay.landed(erp.READINGS), "reading_timestamp")
+
+
 def reconcile_landed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every customer increment's size against the ledger, to find lost rows, doubled rows and orphans."""
     landed, ledger = erp.read(spark, data_dir, "landed_customer"), erp.read(spark, data_dir, "ingestion_ledger")

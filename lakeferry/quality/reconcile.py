@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
-from lakeferry.functions.nulls import sum_or_zero
+from lakeferry.functions.nulls import fingerprint, sum_or_zero
 from lakeferry.model import INCREMENTAL, SharedTable
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TYPE, RUN_ID
 from lakeferry.operators.committed import committed_rows
@@ -64,3 +64,38 @@ def compare_counts(landed: DataFrame, ledger_rows: DataFrame, table: SharedTable
     verdict = F.when(expected.isNull(), "orphan").when(actual < expected, "short").when(actual > expected, "excess")
     runs = recorded.join(found, "run_id", "full").fillna(0, ["landed_rows", "landed_keys"])
     return runs.withColumn("verdict", verdict.otherwise("ok"))
+
+
+def differing_days(source: DataFrame, landed: DataFrame, stamp_column: str) -> DataFrame:
+    """The days, by change stamp, on which an insert-only source and its landed rows differ.
+
+    Each task reduces its rows to a count and a checksum per day, so neither table is shuffled. A
+    day has ``missing_rows`` or ``extra_rows`` in the lake, or equally many but ``different_rows``.
+    Rows without a stamp are compared under a null day.
+    """
+    # The checksums are added as decimals, which can't overflow; unlike XOR, a sum notices a doubled row.
+    checksum = fingerprint(source.columns).cast("decimal(20,0)")
+
+    def tallies(rows: DataFrame, is_source: bool) -> DataFrame:
+        return rows.select(
+            utc_stamp(rows, stamp_column).cast("date").alias("day"),
+            F.lit(is_source).alias("is_source"),
+            (checksum if is_source else -checksum).alias("balance"),
+        )
+
+    days = (
+        tallies(source, True)
+        .unionByName(tallies(landed, False))
+        .groupBy("day")
+        .agg(
+            F.count_if("is_source").alias("source_rows"),
+            F.count_if(~F.col("is_source")).alias("landed_rows"),
+            F.sum("balance").alias("balance"),
+        )
+    )
+    finding = (
+        F.when(F.col("landed_rows") < F.col("source_rows"), "missing_rows")
+        .when(F.col("landed_rows") > F.col("source_rows"), "extra_rows")
+        .when(F.col("balance") != 0, "different_rows")
+    )
+    return days.select("day", "source_rows", "landed_rows", finding.alias("finding")).where("finding IS NOT NULL")

@@ -1,31 +1,55 @@
-"""Small live summaries, aggregated in Spark's state store and published to a stored table."""
+"""Small live summaries of a feed and of the ledger."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.functions.nulls import sum_or_zero
 from lakeferry.functions.times import HOUR, interval, period_number, period_start
+from lakeferry.operators.joins import without_matches
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.watermark import count_rows, utc_stamp
-from lakeferry.storage.ledger import RUN_ORDER, TABLE_COLUMNS, committed_watermark, succeeded
+from lakeferry.storage.ledger import RUN_ORDER, TABLE_COLUMNS, succeeded
 from lakeferry.storage.location import Location
+from lakeferry.storage.stored_table import StoredTable
 from lakeferry.streaming.base import MergedTable
 
 
-class PublishedAggregate(MergedTable):
-    """The result of a streaming aggregation by ``keys``. Each batch stores only the groups that it changed."""
+class HourlyArrivals(MergedTable):
+    """Per hour of event time: how many readings came, how many of them late, and their range of levels.
+
+    Hours are few, so Spark's state store can keep them all open for good. Each batch stores only the
+    hours that it changed.
+    """
 
     output_mode = "update"
 
-    def __init__(self, folder: Location, keys: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Location, time_column: str, arrival_column: str, level_column: str, late_after: timedelta = HOUR
+    ) -> None:
         super().__init__(folder)
-        self._keys = keys
+        self._time_column = time_column
+        self._arrival_column = arrival_column
+        self._level_column = level_column
+        self._late_after = late_after
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        taken, arrived = utc_stamp(stream, self._time_column), utc_stamp(stream, self._arrival_column)
+        return (
+            stream.where(taken.isNotNull())
+            .groupBy(period_number(taken, HOUR).alias("hour_start"))
+            .agg(
+                count_rows().alias("reading_count"),
+                F.count_if(arrived > taken + interval(self._late_after)).alias("late_count"),
+                F.max(arrived).alias("last_arrival"),
+                F.min(column(self._level_column)).alias("min_level"),
+                F.max(column(self._level_column)).alias("max_level"),
+            )
+            .withColumn("hour_start", period_start(F.col("hour_start"), HOUR))
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.has_batch(batch_no):
@@ -35,60 +59,56 @@ class PublishedAggregate(MergedTable):
             super().apply(batch.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["batch_no"])
+        return latest_per_key(rows, ["hour_start"], ["batch_no"])
 
     def read(self) -> DataFrame:
         return super().read().drop("batch_no")
 
 
-class HourlyArrivals(PublishedAggregate):
-    """Per hour of event time: how many readings came, how many of them late, and their range of levels."""
-
-    def __init__(
-        self, folder: Location, time_column: str, arrival_column: str, level_column: str, late_after: timedelta = HOUR
-    ) -> None:
-        super().__init__(folder, ["hour_start"])
-        self._time_column = time_column
-        self._arrival_column = arrival_column
-        self._level_column = level_column
-        self._late_after = late_after
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        taken, arrived = utc_stamp(stream, self._time_column), utc_stamp(stream, self._arrival_column)
-        hours = stream.where(taken.isNotNull()).groupBy(period_number(taken, HOUR).alias("hour_start"))
-        figures = hours.agg(
-            count_rows().alias("reading_count"),
-            F.count_if(arrived > taken + interval(self._late_after)).alias("late_count"),
-            F.max(arrived).alias("last_arrival"),
-            F.min(column(self._level_column)).alias("min_level"),
-            F.max(column(self._level_column)).alias("max_level"),
-        )
-        return figures.withColumn("hour_start", period_start(F.col("hour_start"), HOUR))
-
-
-class LedgerState(PublishedAggregate):
+class LedgerState(MergedTable):
     """Per table: its watermark, its totals and its last run, from the stream of ledger rows.
 
-    The id and status of every row are remembered, so that a repeat counts once however late it comes.
+    A second table remembers which outcomes have been counted, so that a repeat counts once however
+    late it comes. Unlike a streaming ``dropDuplicates``, this combines repeats before the shuffle.
     """
 
+    _OUTCOME = (*TABLE_COLUMNS, "run_id", "load_status")
+
     def __init__(self, folder: Location) -> None:
-        super().__init__(folder, TABLE_COLUMNS)
+        super().__init__(folder)
+        self._counted = StoredTable(folder / "counted")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        runs = stream.select(*TABLE_COLUMNS, *RUN_ORDER, "rows_loaded", "last_watermark_value")
-        tables = runs.dropDuplicates([*TABLE_COLUMNS, "run_id", "load_status"]).groupBy(*TABLE_COLUMNS)
-        return tables.agg(
-            committed_watermark().alias("watermark"),
-            sum_or_zero(F.when(succeeded(), F.col("rows_loaded"))).alias("total_rows"),
-            F.count_if(~succeeded()).alias("failures"),
-            F.max(F.struct(*RUN_ORDER)).alias("last"),
-        ).selectExpr(
+        columns = [*TABLE_COLUMNS, *RUN_ORDER, "rows_loaded", "last_watermark_value"]
+        return stream.select(*columns, F.col("load_timestamp").cast("date").alias("day"))
+
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """The totals are stored first. A repeat after a crash then can't find its own rows counted already."""
+        outcomes = batch.distinct()
+        new_outcomes = outcomes
+        if self._counted.exists():
+            # A repeat has the start of its original, so older files are skipped.
+            first_day = batch.agg(F.min("day")).first()[0]
+            counted = self._counted.read().where(F.col("day") >= F.lit(first_day))
+            new_outcomes = without_matches(outcomes, counted, self._OUTCOME)
+        contributions = new_outcomes.select(
             *TABLE_COLUMNS,
-            "watermark",
-            "total_rows",
-            "failures",
-            "last.run_id AS last_run_id",
-            "last.load_timestamp AS last_run_at",
-            "last.load_status AS last_status",
+            F.when(succeeded(), F.col("last_watermark_value")).alias("watermark"),
+            F.when(succeeded(), F.col("rows_loaded")).otherwise(0).alias("total_rows"),
+            (~succeeded()).cast("bigint").alias("failures"),
+            F.col("run_id").alias("last_run_id"),
+            F.col("load_timestamp").alias("last_run_at"),
+            F.col("load_status").alias("last_status"),
+        )
+        self.table.upsert(contributions, batch_no)
+        self._counted.upsert(outcomes.select(*self._OUTCOME, "day"), batch_no)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(
+            rows,
+            TABLE_COLUMNS,
+            ["last_run_at", "last_run_id", "last_status"],
+            watermark=F.max("watermark"),
+            total_rows=F.sum("total_rows"),
+            failures=F.sum("failures"),
         )

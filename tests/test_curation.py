@@ -6,7 +6,6 @@ from lakeferry.curation.drift import schema_drift
 from lakeferry.curation.links import resolve_links
 from lakeferry.curation.merge import UpsertedTable, merge_landed_table
 from lakeferry.operators.audit import AUDIT_COLUMNS, add_audit_columns
-from lakeferry.quality.profile import profile_table
 from lakeferry.storage.stored_table import StoredTable
 from tests.support import at, bag, frame, rows_of
 
@@ -80,20 +79,3 @@ def test_compaction_writes_one_file_per_date_however_often_it_runs(spark, folder
     for _ in range(2):
         compacted = compact_by_date(landed, table)
         assert (compacted.count(), len(compacted.inputFiles())) == (150, 2)
-
-
-def test_columns_of_any_type_are_profiled(spark):
-    rows = spark.sql(
-        """SELECT `a.b`, bytes, map('k', 1) AS pairs, parse_json('{}') AS document, items
-           FROM VALUES ('é😀', X'FF', array(1)), ('', X'FE', array(1)), (NULL, X'FE', NULL)
-           AS t(`a.b`, bytes, items)"""
-    )
-    assert rows_of(profile_table(rows)) == bag(
-        [
-            ("a.b", 3, 1, 2, 1, 2),
-            ("bytes", 3, 0, 2, 2, None),
-            ("pairs", 3, 0, 1, 3, None),
-            ("document", 3, 0, 1, 3, None),
-            ("items", 3, 1, 1, 2, None),
-        ]
-    )

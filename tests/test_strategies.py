@@ -96,3 +96,14 @@ def test_a_failure_is_recorded_for_every_schema(spark, lake):
         ingest_schemas(lake, rows.withColumn("broken", F.raise_error(F.lit("unreadable")).cast("int")), SHARED)
     assert rows_of(lake.ledger.read(), "source_schema", "load_status") == bag([("0", "FAILED"), ("1", "FAILED")])
     assert lake.root.children() == []
+
+
+def test_schemas_that_all_have_a_watermark_keep_their_own(spark, lake):
+    def load(*rows):
+        tenants = frame(spark, "tenant string, id bigint, modified timestamp_ntz", rows)
+        return rows_of(ingest_schemas(lake, tenants, SHARED), "source_schema", "rows_loaded", "last_watermark_value")
+
+    load(("early", 1, at(1)), ("late", 2, at(5)))
+    assert load(("early", 1, at(1)), ("early", 3, at(3)), ("late", 4, at(4))) == bag(
+        [("early", 1, at(3)), ("late", 0, at(5))]
+    )
