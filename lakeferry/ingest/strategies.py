@@ -6,16 +6,18 @@ of any size in one go. Each load here deals with one of these. All land ordinary
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
 from lakeferry.ingest.load import Selection, load_batch
-from lakeferry.model import INCREMENTAL, Run, RunResult, TableSpec
+from lakeferry.model import INCREMENTAL, Run, RunResult, SpecError, TableSpec
 from lakeferry.operators.audit import AUDIT_COLUMNS
 from lakeferry.operators.joins import without_matches
 from lakeferry.operators.latest import latest_per_key
@@ -27,11 +29,10 @@ from lakeferry.storage.lake import Batch, Lake
 
 
 @dataclass(frozen=True)
-class BoundedResult:
-    """A run's result, and how many rows it left for later runs because they were dated after its start."""
+class BoundedResult(RunResult):
+    """Also tells how many rows the run left for later ones because they were dated after its start."""
 
-    result: RunResult
-    held_back: int
+    held_back: int = 0
 
 
 def ingest_with_overlap(
@@ -43,8 +44,10 @@ def ingest_with_overlap(
     greatest by the columns ``prefer`` lands. Only batches that reach into the overlap are read.
     """
     spec = replace(spec, load_type=INCREMENTAL)
+    if not spec.keys:
+        raise SpecError(f"{spec.name}: an overlap needs a key to tell the rows that have landed")
     stamp = spec.watermark_column
-    version = list(dict.fromkeys([*spec.keys, stamp]))
+    version = [*(key for key in spec.keys if key.lower() != stamp.lower()), stamp]
 
     def unseen_versions(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         since = watermark and watermark - overlap
@@ -71,7 +74,7 @@ def ingest_up_to_start(lake: Lake, source: Source, spec: TableSpec, run: Run) ->
         return pending.observe(observation, F.count_if(is_early).alias("held_back")).where(~is_early)
 
     result = load_batch(lake, source, spec, run, due_rows)
-    return BoundedResult(result, observation.get["held_back"])
+    return BoundedResult(**vars(result), **observation.get)
 
 
 def backfill(lake: Lake, source: Source, spec: TableSpec, run: Run, start: datetime, end: datetime) -> RunResult:
@@ -130,23 +133,28 @@ def catch_up(
 
 
 def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int) -> Iterator[datetime]:
-    """The exact last stamp of each batch."""
+    """The exact last stamp of each batch. The days' sizes tell its day, and that day's running count the rest."""
     timeline = materialize(_timeline(backlog, stamp), new_workspace(backlog.sparkSession, "backlog"))
-    total = timeline.agg(F.coalesce(F.max("through"), F.lit(0))).first()[0]
-    done = 0
+    days = sorted(timeline.groupBy("day").agg(F.max("through").alias("rows")).collect())
+    rows_before = [0, *accumulate(day.rows for day in days)]
+    done, total = 0, rows_before[-1]
     while done < total:
         goal = min(done + batch_rows, total)
-        (end,) = timeline.where(f"before < {goal} AND through >= {goal}").collect()
-        done = end.through
+        index = bisect_left(rows_before, goal) - 1
+        place = goal - rows_before[index]
+        (end,) = timeline.where(f"day = {days[index].day} AND before < {place} AND through >= {place}").collect()
+        done = rows_before[index] + end.through
         yield end.stamp
 
 
 def _timeline(backlog: DataFrame, stamp: str) -> DataFrame:
-    """Each distinct stamp, with the number of rows ``before`` it and ``through`` it."""
-    stamps = backlog.select(F.lit(0).alias("all"), utc_stamp(backlog, stamp).alias("stamp")).dropna()
-    counts = stamps.groupBy("all", "stamp").agg(count_rows().alias("rows"))
-    running = Sequences.of(counts, ["all"], ["stamp"], drawn_from=stamps).scan(before=sum_before(F.col("rows")))
-    return running.rows.selectExpr("stamp", "before", "before + rows AS through")
+    """Each distinct stamp, with the number of its day's rows ``before`` it and ``through`` it."""
+    stamps = backlog.select(utc_stamp(backlog, stamp).alias("stamp")).dropna()
+    day = F.unix_date(F.col("stamp").cast("date"))
+    counts = stamps.groupBy("stamp").agg(count_rows().alias("rows")).withColumn("day", day)
+    in_order = Sequences.of(counts, ["day"], ["stamp"], drawn_from=stamps.withColumn("day", day))
+    running = in_order.scan(before=sum_before(F.col("rows")))
+    return running.rows.selectExpr("day", "stamp", "before", "before + rows AS through")
 
 
 def _may_exceed(batch: Batch, moment: datetime | None) -> bool:

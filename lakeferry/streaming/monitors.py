@@ -22,7 +22,8 @@ class HourlyArrivals(MergedTable):
     """Per hour of event time: how many readings came, how many of them late, and their range of levels.
 
     Hours are few, so Spark's state store can keep them all open for good. Each batch stores only the
-    hours that it changed.
+    hours that it changed. The first start fixes the number of state partitions, so give it a low
+    ``spark.sql.shuffle.partitions``.
     """
 
     output_mode = "update"

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeferry import Connection, LiveSource, Run, RunResult, TableName, TableSpec, ingest_table
+from lakeferry.operators.audit import AUDIT_COLUMNS
 from lakeferry.operators.watermark import pending_rows
 from lakeferry.sources import jobs
 from lakeferry.sources.catalog import read_catalog_table, register_parquet_table
@@ -78,6 +79,17 @@ def test_only_a_keyed_spec_of_several_slices_goes_to_the_database(spark, databas
     assert [read_source(spark, *route).count() for route in routes] == [len(ROWS), 1, 1, 1]
 
 
+def test_a_database_can_be_loaded_through_a_catalog_of_its_own(spark, database, lake):
+    catalog = "spark.sql.catalog.federated"
+    spark.conf.set(catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for option, value in {"url": database.url, **database.properties()}.items():
+        spark.conf.set(f"{catalog}.{option}", value)
+    spec = TableSpec(NAME._replace(catalog="federated"), "id", "incr", "modified")
+    results = [ingest_table(lake, LiveSource(spark), spec) for _ in range(2)]
+    assert [result.rows_loaded for result in results] == [len(ROWS), 0]
+    assert rows_of(lake.read(spec.name).drop(*AUDIT_COLUMNS)) == bag(ROWS)
+
+
 def test_credentials_stay_out_of_the_ledger(spark, database, lake):
     spec = TableSpec(NAME, "id", "incr", "modified", 2)
     lake.ledger.record_success(RunResult(spec, Run(), "", watermark=at(1)))

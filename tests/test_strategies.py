@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
 from pathlib import Path
@@ -7,8 +8,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeferry import FrameSource, Run, SharedTable, TableName, TableSpec
-from lakeferry import backfill, catch_up, ingest_schemas, ingest_table, ingest_up_to_start, ingest_with_overlap
+from lakeferry import (
+    FrameSource,
+    Run,
+    SharedTable,
+    SpecError,
+    TableName,
+    TableSpec,
+    backfill,
+    catch_up,
+    ingest_schemas,
+    ingest_table,
+    ingest_up_to_start,
+    ingest_with_overlap,
+)
 from lakeferry.operators.audit import RUN_ID, SOURCE_TABLE
 from lakeferry.storage.manifest import MANIFEST_FIELDS, MANIFEST_FILE
 from tests.support import at, bag, frame, rows_of
@@ -31,11 +44,16 @@ def test_an_overlap_saves_late_rows_and_lands_each_version_once(spark, lake):
     assert rows_of(lake.read(NAME), RUN_ID, "id") == bag([("1", 1), ("1", None), ("2", 2), ("3", 1)])
 
 
+def test_an_overlap_without_a_key_is_refused(spark, lake):
+    with pytest.raises(SpecError, match="needs a key"):
+        ingest_with_overlap(lake, source(spark), replace(SPEC, pk_columns=""), Run(), timedelta(days=1))
+
+
 def test_a_future_row_waits_for_its_time_and_stalls_nothing(spark, lake):
     rows = [(1, at(2)), (2, at(9)), (3, None)]
     first = ingest_up_to_start(lake, source(spark, *rows), SPEC, Run(started_at=at(2)))
     second = ingest_up_to_start(lake, source(spark, *rows, (4, at(3))), SPEC, Run(started_at=at(9)))
-    assert [(each.result.rows_loaded, each.held_back, each.result.watermark) for each in (first, second)] == [
+    assert [(each.rows_loaded, each.held_back, each.watermark) for each in (first, second)] == [
         (2, 1, at(2)),
         (2, 0, at(9)),
     ]
