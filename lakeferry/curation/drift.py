@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakeferry.model import TableName
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.lake import Lake, batch_schemas
 
 DRIFT_SCHEMA = "run_id string, column_name string, change string, old_type string, new_type string"
@@ -27,7 +28,7 @@ def schema_drift(lake: Lake, name: TableName) -> DataFrame:
     batches = lake.committed_batches(name)
     steps = zip(batches[1:], pairwise(batch_schemas(lake.spark, batches)), strict=True)
     changes = [(batch.run_id, *change) for batch, (old, new) in steps for change in compare_schemas(old, new)]
-    return lake.spark.createDataFrame(changes, DRIFT_SCHEMA)
+    return local_frame(lake.spark, DRIFT_SCHEMA, changes)
 
 
 def compare_schemas(old: StructType, new: StructType) -> Iterator[ColumnChange]:

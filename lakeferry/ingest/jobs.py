@@ -27,6 +27,7 @@ from lakeferry.operators.audit import RUN_ID, add_audit_columns, with_ingestion_
 from lakeferry.operators.watermark import count_rows
 from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.base import FrameSource
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.ledger import FolderLedger, succeeded
 from lakeferry.storage.manifest import read_manifests
 
@@ -99,13 +100,12 @@ def ingest_with_upper_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the readings on the last four nights, holding back future-dated ones, and report on each run."""
     replay = Replay.start(spark, data_dir)
     nights = [erp.EXPORTED_AT - timedelta(days=days) for days in (3, 2, 1, 0)]
-    held_back = []
-    for run in numbered_runs(nights):
-        outcome = ingest_up_to_start(replay.lake, replay.source, erp.READINGS, run)
-        held_back += [F.lit(run.run_id), F.lit(outcome.held_back).cast("bigint")]
-    return replay.lake.ledger.read().select(
-        "run_id", "rows_loaded", F.create_map(*held_back)[F.col("run_id")].alias("held_back"), "last_watermark_value"
+    results = [ingest_up_to_start(replay.lake, replay.source, erp.READINGS, run) for run in numbered_runs(nights)]
+    held = local_frame(
+        spark, "run_id string, held_back bigint", [(each.run.run_id, each.held_back) for each in results]
     )
+    runs = replay.lake.ledger.read().join(held, "run_id")
+    return runs.select("run_id", "rows_loaded", "held_back", "last_watermark_value")
 
 
 def backfill_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,9 @@ def catch_up_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = spark.read.parquet(erp.table_file(data_dir, "tank_reading"))
     dated_rows = readings.agg(F.count("reading_timestamp")).first()[0]
     batch_rows = max(math.ceil(dated_rows / CATCH_UP_BATCHES), 1)
-    run_ids = [result.run.run_id for result in catch_up(lake, FrameSource(readings), erp.READINGS, batch_rows)]
-    position = F.array_position(F.lit(run_ids).cast("array<string>"), F.col("run_id")).cast("int")
-    return lake.ledger.read().select(position.alias("round_no"), "rows_loaded", "last_watermark_value")
+    results = catch_up(lake, FrameSource(readings), erp.READINGS, batch_rows)
+    order = local_frame(spark, "round_no int, run_id string", enumerate((each.run.run_id for each in results), start=1))
+    return lake.ledger.read().join(order, "run_id").select("round_no", "rows_loaded", "last_watermark_value")
 
 
 def write_batch_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from lakeferry.ingest.load import ingest_table
 from lakeferry.model import FAILED, SUCCESS, Run, RunResult, SpecError, TableSpec
 from lakeferry.session import run_concurrently
 from lakeferry.sources.base import Source
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.ledger import committed_watermark, succeeded
 
@@ -47,7 +48,8 @@ class EntryOutcome:
 
     @property
     def table(self) -> str | None:
-        return self.entry.name.table if isinstance(self.entry, TableSpec) else self.entry.get("source_table")
+        name = self.entry.name.table if isinstance(self.entry, TableSpec) else self.entry.get("source_table")
+        return None if name is None else str(name)
 
 
 class IngestionError(RuntimeError):
@@ -79,6 +81,8 @@ def ingest_tables(
     accepted, rejected = _check_entries(entries)
 
     def run_entry(entry_no: int) -> EntryOutcome:
+        # Under fair scheduling, a pool of its own keeps a small table from queueing behind a large one.
+        lake.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"lakeferry-{entry_no}")
         run_ids, problem = [], None
         for attempt in range(retries.count + 1):
             if attempt:
@@ -106,11 +110,10 @@ def require_success(outcomes: Iterable[EntryOutcome]) -> None:
 
 def outcome_report(lake: Lake, outcomes: Iterable[EntryOutcome]) -> DataFrame:
     """One row per entry: its outcome and error, beside what the ledger has recorded of its attempts."""
-    listed = [
-        (each.entry_no, each.table, each.status, each.error, list(each.run_ids)) for each in outcomes
-    ]
-    entries = lake.spark.createDataFrame(
-        listed, "entry_no int, source_table string, outcome string, error string, run_ids array<string>"
+    entries = local_frame(
+        lake.spark,
+        "entry_no int, source_table string, outcome string, error string, run_ids array<string>",
+        [(each.entry_no, each.table, each.status, each.error, each.run_ids) for each in outcomes],
     )
     attempts = entries.withColumn("run_id", F.explode_outer("run_ids"))
     recorded = attempts.join(lake.ledger.read(), ["source_table", "run_id"], "left")

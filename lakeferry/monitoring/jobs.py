@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from lakeferry import erp
 from lakeferry.functions.secrets import count_secrets, redact
-from lakeferry.ingest.replay import Replay
-from lakeferry.ingest.table_list import Retries, ingest_tables, require_success
-from lakeferry.model import Run
 from lakeferry.monitoring.forecast import forecast_volumes
 from lakeferry.monitoring.lake_files import (
     check_manifests,
     deletable_files,
-    lake_findings,
     orphan_folders,
     typed_manifests,
     watermarks_from_manifests,
@@ -149,16 +145,6 @@ def find_orphan_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans
 
 
-def audit_landed_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled job once, then list the files that it really wrote and check them against its ledger."""
-    replay = Replay.start(spark, data_dir)
-    run = Run("r1", erp.EXPORTED_AT)
-    require_success(
-        ingest_tables(replay.lake, replay.source, erp.SCHEDULED_TABLES, retries=Retries(0), new_run=lambda: run)
-    )
-    return lake_findings(replay.lake, run.started_at).withColumn("landing_path", replay.lake.relative_path())
-
-
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return erp.read(spark, data_dir, "ingestion_ledger")
 

@@ -109,7 +109,7 @@ def read_batches(spark: SparkSession, batches: Sequence[Batch], if_empty: Struct
     if not batches:
         if if_empty is None:
             raise NothingLandedError("no batch has been committed")
-        return spark.createDataFrame([], if_empty).limit(0)
+        return spark.read.schema(if_empty).parquet()
     paths_by_schema = defaultdict(list)
     for batch, schema in zip(batches, batch_schemas(spark, batches), strict=True):
         paths_by_schema[schema].append(batch.folder.path)

@@ -7,6 +7,7 @@ batch visible to readers.
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import uuid
 from abc import ABC, abstractmethod
@@ -15,15 +16,15 @@ from functools import reduce
 from operator import and_
 from threading import Lock
 
-import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from lakeferry.functions.names import quoted
 from lakeferry.functions.times import epoch_micros, stamp_as_utc
 from lakeferry.model import FAILED, SUCCESS, RunResult, SharedTable, TableName
+from lakeferry.sources.local import arrow_table, local_frame
 from lakeferry.storage.location import Location
 
 # The ledger's thirteen columns. ``last_watermark_value`` is the value after the run.
@@ -91,13 +92,13 @@ class Ledger(ABC):
         """All rows stored at this moment."""
 
     @abstractmethod
-    def _store(self, rows: DataFrame, table: TableName | None) -> None:
-        """Add rows of the ledger's schema; ``table`` is given if they are all about one table."""
+    def _store(self, rows: DataFrame) -> None:
+        """Add rows that have exactly the ledger's schema."""
 
     def append(self, rows: DataFrame) -> None:
         """Add any number of rows. Stored rows are never rewritten."""
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in LEDGER_SCHEMA]
-        self._store(rows.selectExpr(*typed), None)
+        self._store(rows.selectExpr(*typed))
 
     def commits(self, table: TableName) -> DataFrame:
         """The SUCCESS rows of one table."""
@@ -110,39 +111,24 @@ class Ledger(ABC):
         return greatest[0] if greatest else None
 
     def record_success(self, result: RunResult) -> None:
-        self._record(result, SUCCESS, result.watermark, None)
+        self._store_one(result.spec.name, _ledger_row(result, SUCCESS, result.watermark, None))
 
     def record_failure(self, result: RunResult, error_message: str) -> None:
         """Record a failed attempt. It carries no watermark, so a retry starts from the same place."""
-        self._record(result, FAILED, None, error_message)
+        self._store_one(result.spec.name, _ledger_row(result, FAILED, None, error_message))
 
     def _rows_near(self, table: TableName) -> DataFrame:
         """Rows that include all of the table's."""
         return self.read()
 
-    def _record(self, result: RunResult, status: str, watermark: datetime | None, error_message: str | None) -> None:
-        spec, run = result.spec, result.run
-        row = dict(
-            zip(TABLE_COLUMNS, spec.name, strict=True),
-            pk_columns=spec.pk_columns,
-            watermark_column=spec.watermark_column,
-            last_watermark_value=watermark,
-            rows_loaded=result.rows_loaded,
-            load_timestamp=run.started_at,
-            load_type=spec.load_type,
-            load_status=status,
-            run_id=run.run_id,
-            landing_path=result.folder,
-            error_message=error_message,
-        )
-        entry = pa.Table.from_pylist([row], schema=to_arrow_schema(LEDGER_SCHEMA))
-        self._store(self.spark.createDataFrame(entry, LEDGER_SCHEMA), spec.name)
+    def _store_one(self, table: TableName, row: tuple) -> None:
+        self._store(local_frame(self.spark, LEDGER_SCHEMA, [row]))
 
 
 class FolderLedger(Ledger):
     """A ledger in plain Parquet, created on demand.
 
-    Spark's appends to one folder disturb each other, so every append becomes a folder of its own
+    Spark's appends to one folder disturb each other, so every append is a file or folder of its own
     and overlapping writers need no lock. Single runs are filed by table, which spares a watermark
     lookup from listing the runs of all other tables.
     """
@@ -161,10 +147,16 @@ class FolderLedger(Ledger):
     def _rows_near(self, table: TableName) -> DataFrame:
         return self._read(self._shelves_with(table))
 
-    def _store(self, rows: DataFrame, table: TableName | None) -> None:
+    def _store(self, rows: DataFrame) -> None:
         with self.folder.staging() as draft:
             rows.write.parquet(draft.path)
-            draft.move_to(self._shelf(table) / uuid.uuid4().hex)
+            draft.move_to(self._shelf(None) / uuid.uuid4().hex)
+
+    def _store_one(self, table: TableName, row: tuple) -> None:
+        """Written without a Spark job, so a run is recorded even when the cluster is busy or has no executors left."""
+        content = io.BytesIO()
+        pq.write_table(arrow_table(LEDGER_SCHEMA, [row]), content)
+        (self._shelf(table) / f"{uuid.uuid4().hex}.parquet").write_bytes(content.getvalue())
 
     def _read(self, folders: list[Location]) -> DataFrame:
         reader = self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True)
@@ -199,9 +191,27 @@ class CatalogLedger(Ledger):
         times = {name: stamp_as_utc(F.col(name), rows.schema[name].dataType) for name in TIME_COLUMNS}
         return rows.withColumns(times).select(LEDGER_SCHEMA.names)
 
-    def _store(self, rows: DataFrame, table: TableName | None) -> None:
+    def _store(self, rows: DataFrame) -> None:
         stored = self.spark.read.table(self._name).schema
         zoned = [name for name in TIME_COLUMNS if isinstance(stored[name].dataType, TimestampType)]
         rows = rows.withColumns({name: F.timestamp_micros(epoch_micros(F.col(name))) for name in zoned})
         with self._turn:
             rows.select(stored.names).write.insertInto(self._name)
+
+
+def _ledger_row(result: RunResult, status: str, watermark: datetime | None, error_message: str | None) -> tuple:
+    """The values of a run's row, in the order of the ledger's columns."""
+    spec, run = result.spec, result.run
+    return (
+        *spec.name,
+        spec.pk_columns,
+        spec.watermark_column,
+        watermark,
+        result.rows_loaded,
+        run.started_at,
+        spec.load_type,
+        status,
+        run.run_id,
+        result.folder,
+        error_message,
+    )

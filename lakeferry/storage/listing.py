@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lakeferry.functions.times import stamp_as_utc
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.layout import INCREMENTS_FOLDER, SNAPSHOT_FOLDER
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import MANIFEST_FILE
@@ -31,7 +32,7 @@ def list_landing_files(root: Location) -> DataFrame:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return spark.createDataFrame([], LISTING_SCHEMA)
+            return local_frame(spark, LISTING_SCHEMA)
         modified_at = stamp_as_utc(F.col("modificationTime"), TimestampType())
         return files.select(path, "length", modified_at, text.cast("string")).toDF(*LISTING_COLUMNS)
 

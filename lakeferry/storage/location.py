@@ -56,11 +56,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file, which must not exist. Readers see all of ``text`` or no file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist. Readers see all of ``content`` or no file."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp", self)
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

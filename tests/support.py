@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -13,11 +13,10 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import lakeferry
 from lakeferry import erp
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.ledger import LEDGER_SCHEMA
 
 
@@ -43,19 +42,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence[Any]]) -> DataFrame:
-    """A small table. It goes through Arrow, which spares the tests from starting Python workers."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def ledger_frame(spark: SparkSession, *changes: Mapping[str, Any]) -> DataFrame:
     """Ledger rows, each given by how it differs from a plain successful incremental run."""
     usual = {"source_catalog": "c", "source_schema": "s", "source_table": "t", "pk_columns": "id", "rows_loaded": 1}
     usual |= {"load_timestamp": at(1), "load_type": "incr", "load_status": "SUCCESS", "landing_path": "/lake"}
     rows = [usual | {"run_id": f"run-{number}"} | dict(change) for number, change in enumerate(changes)]
-    return frame(spark, LEDGER_SCHEMA, [[row.get(name) for name in LEDGER_SCHEMA.names] for row in rows])
+    return local_frame(spark, LEDGER_SCHEMA, [[row.get(name) for name in LEDGER_SCHEMA.names] for row in rows])
 
 
 @contextmanager

@@ -6,8 +6,9 @@ from lakeferry.curation.drift import schema_drift
 from lakeferry.curation.links import resolve_links
 from lakeferry.curation.merge import UpsertedTable, merge_landed_table
 from lakeferry.operators.audit import AUDIT_COLUMNS, add_audit_columns
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.stored_table import StoredTable
-from tests.support import at, bag, frame, rows_of
+from tests.support import at, bag, rows_of
 
 NAME = TableName("c", "s", "t")
 SPEC = TableSpec(NAME, "id", "incr", "modified")
@@ -28,14 +29,14 @@ def test_links_are_followed_through_long_chains_loops_and_dead_ends(spark, folde
     links |= {number: number + 1 for number in range(1000, 1070)}
     links |= {number: number + 1 for number in range(2000, 2050)} | {2050: 2034, -1: -1, -2: -3, -3: -2}
     links |= {number: 350 for number in range(3000, 3400)}
-    resolved = resolve_links(frame(spark, "id bigint, link bigint", links.items()), "id", "link", folder)
+    resolved = resolve_links(local_frame(spark, "id bigint, link bigint", links.items()), "id", "link", folder)
     assert rows_of(resolved) == bag((start, *walk(links, start)) for start in links)
     assert len(folder.children()) <= 7
 
 
 def test_drifting_increments_read_as_one_table_and_report_their_changes(spark, lake):
-    first = frame(spark, "id int, modified timestamp_ntz, gone string", [(1, at(1), "x")])
-    second = frame(spark, "new boolean, modified timestamp_ntz, id bigint", [(True, at(2), 2**40)])
+    first = local_frame(spark, "id int, modified timestamp_ntz, gone string", [(1, at(1), "x")])
+    second = local_frame(spark, "new boolean, modified timestamp_ntz, id bigint", [(True, at(2), 2**40)])
     ingest_table(lake, FrameSource(first), SPEC, Run("r1", at(3)))
     ingest_table(lake, FrameSource(second), SPEC, Run("r2", at(4)))
     assert rows_of(lake.read(NAME), "id", "gone", "new") == bag([(1, "x", None), (2**40, None, True)])
@@ -50,8 +51,12 @@ def test_drifting_increments_read_as_one_table_and_report_their_changes(spark, l
 
 def test_a_merge_takes_its_key_from_the_manifest(spark, lake, folder):
     schema, spec = "a int, b string, modified timestamp_ntz", TableSpec(NAME, "b, a", "incr", "modified")
-    ingest_table(lake, FrameSource(frame(spark, schema, [(1, None, at(1)), (1, "", at(1))])), spec, Run("z", at(5)))
-    ingest_table(lake, FrameSource(frame(spark, schema, [(1, None, at(2)), (1, None, at(3))])), spec, Run("a", at(6)))
+    ingest_table(
+        lake, FrameSource(local_frame(spark, schema, [(1, None, at(1)), (1, "", at(1))])), spec, Run("z", at(5))
+    )
+    ingest_table(
+        lake, FrameSource(local_frame(spark, schema, [(1, None, at(2)), (1, None, at(3))])), spec, Run("a", at(6))
+    )
     merged = merge_landed_table(lake, NAME, StoredTable(folder / "merged"))
     assert rows_of(merged.drop(*AUDIT_COLUMNS)) == bag([(1, None, at(3)), (1, "", at(1))])
 
@@ -65,7 +70,7 @@ def test_a_table_without_a_recorded_key_is_not_merged(spark, lake, folder):
 def test_an_upsert_replaces_rows_whole_and_a_repeat_changes_nothing(spark, folder):
     table, first, second = UpsertedTable(folder, ["id"]), Run("z", at(1)), Run("a", at(2))
     for run, rows in ((first, [(1, "old"), (2, "kept")]), (second, [(1, None), (3, "new")]), (first, [(1, "old")])):
-        table.apply(add_audit_columns(frame(spark, "id int, value string", rows), SPEC, run), run)
+        table.apply(add_audit_columns(local_frame(spark, "id int, value string", rows), SPEC, run), run)
     assert rows_of(table.read().drop(*AUDIT_COLUMNS)) == bag(
         [(1, None, "z", "a"), (2, "kept", "z", "z"), (3, "new", "a", "a")]
     )

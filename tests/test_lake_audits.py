@@ -9,16 +9,17 @@ from lakeferry.functions.secrets import redact
 from lakeferry.functions.strict_json import json_integer, parse_object
 from lakeferry.monitoring.lake_files import deletable_files, lake_findings, orphan_folders
 from lakeferry.monitoring.watermarks import repair_watermarks
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.listing import list_landing_files
 from lakeferry.storage.manifest import MANIFEST_FILE
-from tests.support import at, bag, frame, ledger_frame, rows_of
+from tests.support import at, bag, ledger_frame, rows_of
 
 SPEC = TableSpec(TableName("c", "the schema", "t"), "id", "incr", "modified")
 
 
 def test_a_lake_on_disk_is_audited_against_its_ledger(spark, lake, folder):
     def source(day):
-        return FrameSource(frame(spark, "id int, modified timestamp_ntz", [(1, at(day))]))
+        return FrameSource(local_frame(spark, "id int, modified timestamp_ntz", [(1, at(day))]))
 
     soon = datetime.now(UTC) + timedelta(hours=1)
     assert lake_findings(lake, soon).isEmpty()
@@ -65,7 +66,7 @@ def test_only_one_complete_json_object_is_readable(spark):
         '{"n": NaN}',
         '{"n": 1,}',
     ]
-    parsed = frame(spark, "text string", [(text,) for text in (*readable, *unreadable)]).withColumn(
+    parsed = local_frame(spark, "text string", [(text,) for text in (*readable, *unreadable)]).withColumn(
         "raw", parse_object(F.col("text"), ["n"])
     )
     assert rows_of(parsed.select("text", F.col("raw").isNotNull(), json_integer(F.col("raw.n")))) == bag(
@@ -85,6 +86,6 @@ def test_a_repair_keeps_runs_committed_and_finds_nothing_the_second_time(spark,
 
 def test_redacting_twice_gives_the_same_text(spark):
     # The secrets are made up for the test.
-    texts = frame(spark, "text string", [(f"a;myPwd={'é😀' * 50_000}&Token=;password=pwd=x)\n",)])
+    texts = local_frame(spark, "text string", [(f"a;myPwd={'é😀' * 50_000}&Token=;password=pwd=x)\n",)])
     once = redact(F.col("text"))
     assert set(texts.select(once, redact(once)).first()) == {"a;myPwd=***&Token=;password=***)\n"}

@@ -13,9 +13,10 @@ from lakeferry.functions.times import EPOCH, MICROSECOND
 from lakeferry.operators.audit import AUDIT_COLUMNS, RUN_ID
 from lakeferry.operators.watermark import pending_rows
 from lakeferry.session import new_workspace
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.lake import NothingLandedError
 from lakeferry.storage.manifest import MANIFEST_FILE
-from tests.support import at, bag, frame, physical_plan, rows_of
+from tests.support import at, bag, physical_plan, rows_of
 
 NAME = TableName("erp", "dbo", "things")
 INCREMENTAL = TableSpec(NAME, "id", "incr", "modified")
@@ -30,7 +31,7 @@ class Crash(BaseException):
 
 
 def source(spark, *rows):
-    return FrameSource(frame(spark, "id bigint, modified timestamp_ntz", rows))
+    return FrameSource(local_frame(spark, "id bigint, modified timestamp_ntz", rows))
 
 
 def failing_source(spark):

@@ -14,7 +14,8 @@ from lakeferry.operators.joins import lookup, without_matches
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.median import median_per_key
 from lakeferry.operators.sequences import Sequences
-from tests.support import bag, frame, physical_plan, rows_of, settings
+from lakeferry.sources.local import local_frame
+from tests.support import bag, physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def by_key(rows):
 def test_scans_match_a_loop_over_each_key(spark, split_every, rows_per_chunk):
     split_every(rows_per_chunk)
     rows, value = skewed_rows(), F.col("value")
-    scanned = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"]).scan(
+    scanned = Sequences.of(local_frame(spark, "key int, place int, value int", rows), ["key"], ["place"]).scan(
         total=sequences.sum_before(value),
         rest=sequences.sum_after(value),
         greatest=sequences.max_before(value),
@@ -86,7 +87,7 @@ def test_scans_match_a_loop_over_each_key(spark, split_every, rows_per_chunk):
 def test_a_scan_after_a_filter_reaches_across_emptied_chunks(spark, split_every):
     split_every(8)
     rows = skewed_rows()
-    ordered = Sequences.of(frame(spark, "key int, place int, value int", rows), ["key"], ["place"])
+    ordered = Sequences.of(local_frame(spark, "key int, place int, value int", rows), ["key"], ["place"])
     rare = ordered.where(F.col("place") % 40 == 0).scan(previous=sequences.previous_row("place")).rows
     kept = by_key([row for row in rows if row[1] is not None and row[1] % 40 == 0])
     expected = [
@@ -128,7 +129,7 @@ def test_a_lookup_in_an_aggregated_table_lets_spark_split_the_hot_key(spark, how
 
 
 def test_null_keys_match_only_on_request(spark):
-    rows, table = frame(spark, "key int", [(None,), (1,), (2,), (2,)]), frame(
+    rows, table = local_frame(spark, "key int", [(None,), (1,), (2,), (2,)]), local_frame(
         spark, "key int, hit int", [(None, 1), (1, 1)]
     )
     assert rows_of(lookup(rows, table, ["key"], "inner")) == bag([(1, 1)])
@@ -136,7 +137,7 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_the_latest_row_is_taken_whole_and_before_the_shuffle(spark):
-    rows = frame(spark, "key int, place int, value int", [(None, None, 1), (None, 0, None), (1, None, 2)])
+    rows = local_frame(spark, "key int, place int, value int", [(None, None, 1), (None, 0, None), (1, None, 2)])
     latest = latest_per_key(rows, ["key"], ["place"], copies=F.count("*"))
     assert rows_of(latest) == bag([(None, 0, None, 2), (1, None, 2, 1)])
     assert "partial_max_by" in physical_plan(latest)
@@ -158,9 +159,11 @@ def test_each_fact_meets_the_version_that_started_last(spark, short_history, fac
         ]
         return (max(known), versions[key, max(known)]) if known else (None, None)
 
-    version_rows = frame(spark, "key int, start int, value int", [(*key, value) for key, value in versions.items()])
+    version_rows = local_frame(
+        spark, "key int, start int, value int", [(*key, value) for key, value in versions.items()]
+    )
     joined = as_of_join(
-        frame(spark, "key int, moment int", facts), version_rows, ["key"], F.col("moment"), "start", short_history
+        local_frame(spark, "key int, moment int", facts), version_rows, ["key"], F.col("moment"), "start", short_history
     )
     assert rows_of(joined) == bag((*fact, *version_of(*fact)) for fact in facts)
 
@@ -179,5 +182,5 @@ def test_medians_are_exact(spark):
     values = {key: [value for _, value in members if value is not None] for key, members in by_key(rows).items()}
     expected = [(key, statistics.median(each)) for key, each in values.items() if each]
     assert rows_of(
-        median_per_key(frame(spark, "key int, place int, value int", rows), ["key"], "value")
+        median_per_key(local_frame(spark, "key int, place int, value int", rows), ["key"], "value")
     ) == bag(expected)

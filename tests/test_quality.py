@@ -1,13 +1,14 @@
 from lakeferry.quality.profile import profile_table
 from lakeferry.quality.reconcile import differing_days
-from tests.support import at, bag, frame, rows_of
+from lakeferry.sources.local import local_frame
+from tests.support import at, bag, rows_of
 
 
 def test_checksums_notice_changed_and_doubled_rows(spark):
     schema = "a int, b int, modified timestamp_ntz"
     same, undated = [(1, 1, at(1)), (1, 1, at(1))], (1, 1, None)
-    source = frame(spark, schema, [*same, (1, None, at(2)), (1, 1, at(3)), (1, 1, at(3)), (2, 2, at(4)), undated])
-    landed = frame(spark, schema, [*same, (None, 1, at(2)), (2, 2, at(3)), (2, 2, at(3)), *[(2, 2, at(4))] * 2])
+    source = local_frame(spark, schema, [*same, (1, None, at(2)), (1, 1, at(3)), (1, 1, at(3)), (2, 2, at(4)), undated])
+    landed = local_frame(spark, schema, [*same, (None, 1, at(2)), (2, 2, at(3)), (2, 2, at(3)), *[(2, 2, at(4))] * 2])
     assert rows_of(differing_days(source, landed, "modified"), "day", "finding") == bag(
         [
             (at(2).date(), "different_rows"),

@@ -16,7 +16,8 @@ from lakeferry.sources import jobs
 from lakeferry.sources.catalog import read_catalog_table, register_parquet_table
 from lakeferry.sources.database import read_source, scan_by_key_hash, scan_jdbc_partitioned
 from lakeferry.sources.dialects import DerbyDialect, dialect_for
-from tests.support import at, bag, frame, physical_plan, rows_of
+from lakeferry.sources.local import local_frame
+from tests.support import at, bag, physical_plan, rows_of
 
 NAME = TableName("spark_catalog", "order", "group")
 SCHEMA = 'id bigint, `the "part"` string, amount decimal(9,4), modified timestamp_ntz'
@@ -40,7 +41,7 @@ def database(spark):
     )
     setup.close()
     connection = Connection(url, "org.apache.derby.jdbc.EmbeddedDriver", "loader", PASSWORD)
-    frame(spark, SCHEMA, ROWS).coalesce(1).write.jdbc(
+    local_frame(spark, SCHEMA, ROWS).coalesce(1).write.jdbc(
         url, connection.table_identifier(NAME), "append", connection.properties()
     )
     return connection

@@ -2,8 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.stored_table import StoredTable, store_split
-from tests.support import bag, frame, rows_of
+from tests.support import bag, rows_of
 
 
 def add_up(rows):
@@ -11,7 +12,7 @@ def add_up(rows):
 
 
 def amounts(spark, *rows):
-    return frame(spark, "key int, amount bigint", rows)
+    return local_frame(spark, "key int, amount bigint", rows)
 
 
 def test_every_batch_counts_once_and_layers_stay_few(spark, folder):

@@ -23,8 +23,9 @@ from lakeferry import (
     ingest_with_overlap,
 )
 from lakeferry.operators.audit import RUN_ID, SOURCE_TABLE
+from lakeferry.sources.local import local_frame
 from lakeferry.storage.manifest import MANIFEST_FIELDS, MANIFEST_FILE
-from tests.support import at, bag, frame, rows_of
+from tests.support import at, bag, rows_of
 
 NAME = TableName("c", "s", "t")
 SPEC = TableSpec(NAME, "id", "incr", "modified")
@@ -32,7 +33,7 @@ SHARED = SharedTable("c", "t", "tenant", "id", "modified")
 
 
 def source(spark, *rows):
-    return FrameSource(frame(spark, "id bigint, modified timestamp_ntz", rows))
+    return FrameSource(local_frame(spark, "id bigint, modified timestamp_ntz", rows))
 
 
 def test_an_overlap_saves_late_rows_and_lands_each_version_once(spark, lake):
@@ -86,7 +87,7 @@ def test_many_schemas_land_as_if_each_had_been_loaded_alone(spark, lake):
         ("", 4, at(1)),
         ("quiet", 5, at(1)),
     ]
-    rows = frame(spark, "tenant string, id bigint, modified timestamp_ntz", tenants)
+    rows = local_frame(spark, "tenant string, id bigint, modified timestamp_ntz", tenants)
     runs = {run.source_schema: run for run in ingest_schemas(lake, rows, SHARED, Run("night", at(21))).collect()}
 
     assert {schema: (run.rows_loaded, run.last_watermark_value) for schema, run in runs.items()} == {
@@ -118,7 +119,7 @@ def test_a_failure_is_recorded_for_every_schema(spark, lake):
 
 def test_schemas_that_all_have_a_watermark_keep_their_own(spark, lake):
     def load(*rows):
-        tenants = frame(spark, "tenant string, id bigint, modified timestamp_ntz", rows)
+        tenants = local_frame(spark, "tenant string, id bigint, modified timestamp_ntz", rows)
         return rows_of(ingest_schemas(lake, tenants, SHARED), "source_schema", "rows_loaded", "last_watermark_value")
 
     load(("early", 1, at(1)), ("late", 2, at(5)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry import erp
 from lakeferry.operators.audit import LOAD_TS, RUN_ID
 from lakeferry.sources.inbox import read_inbox
+from lakeferry.sources.local import local_frame
 from lakeferry.streaming import jobs
 from lakeferry.streaming.history import Type2History
 from lakeferry.streaming.landing import StreamLanding
@@ -18,7 +19,7 @@ from lakeferry.streaming.monitors import HourlyArrivals, LedgerState
 from lakeferry.streaming.release import CommittedRelease
 from lakeferry.streaming.sessions import Sessions
 from lakeferry.streaming.upserts import DistinctRows, Mirror, NewestCommittedRows
-from tests.support import assert_matches_sql, at, bag, frame, library_sql, rows_of
+from tests.support import assert_matches_sql, at, bag, library_sql, rows_of
 
 CUSTOMER = ["customer_id", *erp.CUSTOMER_ATTRIBUTES, "modified_date", RUN_ID]
 READING = [*erp.READINGS.keys, "level_pct", "row_start"]
@@ -107,10 +108,10 @@ def test_the_reading_feed_lands_whole(spark, request, data):
 def test_a_late_reading_in_an_old_file_unites_two_sessions(spark, folder):
     schema, inbox = "sensor int, taken timestamp_ntz", folder / "inbox"
     job, stream = Sessions(folder / "job", ["sensor"], "taken", timedelta(days=2)), read_inbox(inbox, schema)
-    frame(spark, schema, [(None, at(1)), (None, at(5))]).write.parquet((inbox / "first").path)
+    local_frame(spark, schema, [(None, at(1)), (None, at(5))]).write.parquet((inbox / "first").path)
     job.drain(stream)
     assert job.read().count() == 2
-    frame(spark, schema, [(None, at(3))]).write.parquet((inbox / "late").path)
+    local_frame(spark, schema, [(None, at(3))]).write.parquet((inbox / "late").path)
     for file in Path(inbox.path, "late").iterdir():
         os.utime(file, (1e9, 1e9))
     job.drain(stream)
