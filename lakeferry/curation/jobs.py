@@ -94,7 +94,7 @@ def upsert_increments_into_snapshot(spark: SparkSession, data_dir: str) -> DataF
     for index, run in enumerate(numbered_runs(erp.LOAD_DATES)):
         load = ingest_incremental if index else ingest_full
         load(replay.lake, replay.source, spec, run)
-        table.apply(replay.landed(spec, run.run_id), run)
+        table.apply(replay.landed(spec, run.run_id))
     return table.read().drop(*AUDIT_COLUMNS)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
-from lakeferry.functions.times import EPOCH, MICROSECOND, utc_literal
-from lakeferry.model import FULL, Run, TableName, split_keys
+from lakeferry.functions.times import utc_literal
+from lakeferry.model import FULL, TableName, split_keys
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TS, LOAD_TYPE, RUN_ID, SOURCE_TABLE
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.latest import latest_per_key
@@ -79,10 +79,9 @@ class UpsertedTable:
 
         self._table = StoredTable(folder, merge)
 
-    def apply(self, batch: DataFrame, run: Run) -> None:
-        """Upsert the rows that ``run`` landed. Runs come in the order of their starts; a repeat changes nothing."""
-        batch_no = (run.started_at - EPOCH) // MICROSECOND
-        self._table.upsert(batch.withColumn("first_landing", F.struct(*LANDING_ORDER)), batch_no)
+    def apply(self, batch: DataFrame) -> None:
+        """Upsert landed rows. Their audit columns decide which is newer, so neither order nor repeats matter."""
+        self._table.upsert(batch.withColumn("first_landing", F.struct(*LANDING_ORDER)))
 
     def read(self) -> DataFrame:
         """One row per key, with the run that inserted it and the run that last wrote it."""

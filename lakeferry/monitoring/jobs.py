@@ -35,7 +35,7 @@ STALE_AFTER = timedelta(days=2)
 CURE_WITHIN = timedelta(hours=1)
 # An orphan folder this young may belong to a run that is still under way.
 ORPHAN_GRACE = timedelta(days=7)
-# Models are judged on the last week, and fitted on everything before it.
+# Models are tested on the last week, and fitted on everything before it.
 TEST_FROM = erp.EXPORTED_AT - timedelta(days=7)
 
 

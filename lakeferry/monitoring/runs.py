@@ -126,10 +126,10 @@ def volume_anomalies(ledger_rows: DataFrame, history: int = 7, factor: int = 8,
     """The incremental runs that landed over ``factor`` times more, or fewer, rows than usual.
 
     The usual size is the median of the ``history`` runs just before. Runs with a shorter history
-    aren't judged, nor are those of tables so quiet that chance alone would flag them.
+    aren't assessed, nor are those of tables so quiet that chance alone would flag them.
     """
     increments = ledger_rows.where(succeeded() & (F.col("load_type") == INCREMENTAL))
-    judged = (
+    assessed = (
         Sequences.of(distinct_runs(increments, "rows_loaded"), TABLE_COLUMNS, RUN_ORDER, drawn_from=increments)
         .scan(recent=recent_values(F.col("rows_loaded"), history))
         .where(F.size("recent") == history)
@@ -138,7 +138,7 @@ def volume_anomalies(ledger_rows: DataFrame, history: int = 7, factor: int = 8,
     # As decimals, the products can't overflow.
     actual, usual = (F.col(name).cast("decimal(20,0)") for name in ("rows_loaded", "usual_rows"))
     anomaly = F.when(actual > usual * factor, "spike").when(actual * factor < usual, "drop")
-    return judged.rows.where((usual >= min_usual_rows) & anomaly.isNotNull()).select(
+    return assessed.rows.where((usual >= min_usual_rows) & anomaly.isNotNull()).select(
         "run_id", *TABLE_COLUMNS, "load_timestamp", "rows_loaded", "usual_rows", anomaly.alias("anomaly")
     )
 

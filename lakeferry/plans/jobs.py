@@ -12,7 +12,7 @@ from lakeferry.operators.joins import union_all
 from lakeferry.operators.watermark import count_rows, high_watermark, pending_rows
 from lakeferry.plans.compaction import group_small_files
 from lakeferry.plans.read_splits import heavy_values, range_cuts
-from lakeferry.plans.table_specs import OK, judge_entries, plan_runs
+from lakeferry.plans.table_specs import OK, plan_runs, with_verdicts
 from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.history import visible_at
 from lakeferry.storage.stored_table import StoredTable, store_split
@@ -23,10 +23,10 @@ HEAVY_SHARE = 0.01
 
 def validate_table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every entry of the table list a verdict, and store the rejected entries for their owners to mend."""
-    judged = judge_entries(erp.read(spark, data_dir, "table_spec"))
+    checked = with_verdicts(erp.read(spark, data_dir, "table_spec"))
     workspace = new_workspace(spark, "entries")
     accepted, rejected = StoredTable(workspace / "accepted"), StoredTable(workspace / "rejected")
-    return store_split(judged, F.col("verdict") == OK, accepted, rejected).select("spec_id", "verdict", "clashes_with")
+    return store_split(checked, F.col("verdict") == OK, accepted, rejected).select("spec_id", "verdict", "clashes_with")
 
 
 def plan_next_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ OK = "ok"
 FOLDER_COLUMNS = ["landing_root", "source_schema", "source_table", "load_type"]
 
 
-def judge_entries(specs: DataFrame) -> DataFrame:
+def with_verdicts(specs: DataFrame) -> DataFrame:
     """Add each entry's ``verdict``: its first fault, or ``ok``.
 
     Of several sound entries for one folder the lowest ``spec_id`` keeps it, and the others name that

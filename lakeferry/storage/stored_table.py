@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quoted
+from lakeferry.operators.joins import union_all
 from lakeferry.storage.location import Location
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -83,9 +84,9 @@ class StoredTable:
             layer.create_folder()
         self._commit(version, version.last_batch, schema, [], layer)
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge ``rows`` into the table. Batch numbers must rise; a batch seen before changes nothing."""
-        if self.has_batch(batch_no):
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Merge ``rows`` into the table. Given rising batch numbers, a batch that comes again is skipped."""
+        if batch_no is not None and self.has_batch(batch_no):
             return
         version = self._current()
         names = list(version.layers)
@@ -96,7 +97,8 @@ class StoredTable:
         merged = self._merge(rows)
         layer = self._new_layer()
         merged.write.parquet(layer.path)
-        self._commit(version, batch_no, merged.schema, names[:keep], layer)
+        last_batch = version.last_batch if batch_no is None else batch_no
+        self._commit(version, last_batch, merged.schema, names[:keep], layer)
 
     def compact(self) -> DataFrame:
         """Fold all layers into one, so that readers need no merge until the next upsert."""
@@ -115,10 +117,12 @@ class StoredTable:
         return self.folder / "data" / uuid.uuid4().hex
 
     def _scan(self, version: _Version, names: Sequence[str]) -> DataFrame:
+        """The stored rows of some layers. Each is read by itself, since it may be partitioned in its own way."""
         schema = StructType.fromJson(version.schema)
-        paths = [(self.folder / "data" / name).path for name in names]
+        reader = self.folder.spark.read.schema(schema)
+        scans = [reader.parquet((self.folder / "data" / name).path) for name in names] or [reader.parquet()]
         # Spark moves partition columns to the end, unless there are no rows.
-        return self.folder.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
+        return union_all(scans).selectExpr(*map(quoted, schema.names))
 
     def _current(self) -> _Version:
         # Versions are numbered without gaps, so a search finds the last one without listing them all.

@@ -67,12 +67,18 @@ def test_a_table_without_a_recorded_key_is_not_merged(spark, lake, folder):
         merge_landed_table(lake, NAME, StoredTable(folder / "merged"))
 
 
-def test_an_upsert_replaces_rows_whole_and_a_repeat_changes_nothing(spark, folder):
-    table, first, second = UpsertedTable(folder, ["id"]), Run("z", at(1)), Run("a", at(2))
-    for run, rows in ((first, [(1, "old"), (2, "kept")]), (second, [(1, None), (3, "new")]), (first, [(1, "old")])):
-        table.apply(add_audit_columns(local_frame(spark, "id int, value string", rows), SPEC, run), run)
+def test_upserts_replace_rows_whole_in_any_order_and_however_often(spark, folder):
+    def batch(run, *rows):
+        return add_audit_columns(local_frame(spark, "id int, value string", rows), SPEC, run)
+
+    first = batch(Run("z", at(1)), (1, "old"), (2, "kept"))
+    second = batch(Run("a", at(2)), (1, None))
+    simultaneous = batch(Run("b", at(2)), (3, "new"))
+    table = UpsertedTable(folder, ["id"])
+    for rows in (second, first, simultaneous, first):
+        table.apply(rows)
     assert rows_of(table.read().drop(*AUDIT_COLUMNS)) == bag(
-        [(1, None, "z", "a"), (2, "kept", "z", "z"), (3, "new", "a", "a")]
+        [(1, None, "z", "a"), (2, "kept", "z", "z"), (3, "new", "b", "b")]
     )
 
 

@@ -67,6 +67,17 @@ def test_the_database_applies_the_watermark(spark, database):
     assert rows_of(pending) == bag(row for row in ROWS if row[3] and row[3] > at(1))
 
 
+def test_a_jvm_in_another_zone_is_refused_before_it_can_lose_rows(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Los_Angeles"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone=UTC"):
+            scan_by_key_hash(spark, database, NAME, ["id"], 2)
+    finally:
+        zones.setDefault(usual)
+
+
 def test_only_a_keyed_spec_of_several_slices_goes_to_the_database(spark, database, folder):
     spark.range(1).write.parquet((folder / "data").path)
     register_parquet_table(spark, NAME, (folder / "data").path, (folder / "schema").path)

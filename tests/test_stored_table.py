@@ -56,6 +56,13 @@ def test_replacing_twice_leaves_the_same_table(spark, folder):
         assert table.replace(content, partition_by=["key"]).dtypes == rows.dtypes
 
 
+def test_a_partitioned_table_takes_upserts_that_add_a_column(spark, folder):
+    table = StoredTable(folder)
+    table.replace(amounts(spark, (1, 1), (2, 2)), partition_by=["key"])
+    table.upsert(amounts(spark, (3, 3)).withColumn("note", F.lit("new")))
+    assert rows_of(table.read()) == bag([(1, 1, None), (2, 2, None), (3, 3, "new")])
+
+
 def test_one_pass_fills_two_tables_and_leaves_neither_undefined(spark, folder):
     good, bad, rows = StoredTable(folder / "good"), StoredTable(folder / "bad"), amounts(spark, (1, 1), (None, 2))
     assert rows_of(store_split(rows, F.col("key") > 0, good, bad)) == rows_of(rows)
