@@ -35,7 +35,10 @@ def with_verdicts(specs: DataFrame) -> DataFrame:
 
 
 def plan_runs(specs: DataFrame, ledger_rows: DataFrame, run: Run) -> DataFrame:
-    """How ``run`` would read each entry of a known load type, from which watermark, and where it would write."""
+    """How ``run`` would read each entry of a known load type, from which watermark, and where it would write.
+
+    Folders show names as they are listed; a load escapes the few characters that a folder can't have.
+    """
     keys = key_list(F.col("pk_columns"))
     slices = F.when(F.size(keys) > 0, F.greatest(slice_count(F.col("num_partitions")), F.lit(1))).otherwise(1)
     day = F.lit(run.started_at.date().isoformat())
