@@ -12,7 +12,7 @@ from lakeferry.functions.names import quoted
 from lakeferry.functions.times import utc_literal
 from lakeferry.model import FULL, TableName, split_keys
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TS, LOAD_TYPE, RUN_ID, SOURCE_TABLE
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import lookup, salted_lookup
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.storage.lake import Lake, NothingLandedError, read_batches
 from lakeferry.storage.location import Location
@@ -46,7 +46,8 @@ def table_as_of(committed: DataFrame, keys: Sequence[str], moment: datetime) ->
     """
     known = committed.where(F.col(LOAD_TS) <= utc_literal(moment))
     snapshots = known.where(F.col(LOAD_TYPE) == FULL).groupBy(SOURCE_TABLE).agg(F.max(LOAD_TS).alias("__snapshot_at"))
-    standing = lookup(known, snapshots, [SOURCE_TABLE], "left_anti", where=F.col(LOAD_TS) < F.col("__snapshot_at"))
+    is_void = F.col(LOAD_TS) < F.col("__snapshot_at")
+    standing = salted_lookup(known, snapshots, [SOURCE_TABLE], "left_anti", where=is_void)
     return latest_per_key(standing, keys, LANDING_ORDER)
 
 

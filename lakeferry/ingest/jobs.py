@@ -24,6 +24,7 @@ from lakeferry.ingest.strategies import backfill, catch_up, ingest_up_to_start,
 from lakeferry.ingest.table_list import ingest_tables, require_success
 from lakeferry.model import FULL, Run, TableName, TableSpec
 from lakeferry.operators.audit import RUN_ID, add_audit_columns, with_ingestion_date
+from lakeferry.operators.joins import lookup
 from lakeferry.operators.watermark import count_rows
 from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.base import FrameSource
@@ -82,7 +83,8 @@ def ingest_resume_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.ledger.append(erp.read(spark, data_dir, "ingestion_ledger"))
     customers = spark.read.parquet(erp.table_file(data_dir, "fuel_customer"))
     runs = ingest_schemas(lake, customers, erp.DISTRICT_CUSTOMERS, Run(started_at=erp.EXPORTED_AT))
-    recorded = lake.ledger.read().join(runs.select("run_id", "previous_watermark"), "run_id")
+    tonight = lake.ledger.read().where(F.col("load_timestamp") == utc_literal(erp.EXPORTED_AT))
+    recorded = lookup(tonight, runs.select("run_id", "previous_watermark"), ["run_id"], "inner")
     return recorded.selectExpr("source_schema AS district", "previous_watermark", "rows_loaded", "last_watermark_value")
 
 

@@ -92,7 +92,7 @@ def backfill(lake: Lake, source: Source, spec: TableSpec, run: Run, start: datet
     def missed_rows(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         landed = lake.read(spec.name, if_empty=rows.schema)
         compared = [name for name in rows.columns if name in landed.columns and name not in AUDIT_COLUMNS]
-        return without_matches(in_period(rows), in_period(landed), compared)
+        return without_matches(in_period(rows), in_period(landed), compared, has_copies=True)
 
     return load_batch(lake, source, spec, run, missed_rows, moves_watermark=False)
 

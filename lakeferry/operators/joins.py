@@ -7,8 +7,13 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
+from lakeferry.operators.sampling import HOT_SAMPLES, sample_if_large
+
+_LANE = "__lane"
+_LANES = "__lanes"
 
 
 def lookup(
@@ -36,12 +41,56 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), reduce(and_, conditions), how).drop(*aliases.values())
 
 
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` equal those of no row in ``others``; null equals null and repeats stay."""
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
+    """:func:`lookup` for ``rows`` that may hold masses of exact copies.
+
+    Adaptive execution goes by bytes, and copies compress so well that it overlooks them. So a sample
+    finds the hot keys. Their rows are dealt out over several lanes, and their rows of ``table`` are
+    repeated in each. All other keys stay as they are.
+    """
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return lookup(rows, table, keys, how, match_nulls=match_nulls, where=where)
+    lanes = F.coalesce(_LANES, F.lit(1))
+
+    def with_lane(frame: DataFrame, lane: Column) -> DataFrame:
+        return lookup(frame, F.broadcast(hot_keys), keys, match_nulls=True).withColumn(_LANE, lane).drop(_LANES)
+
+    # Unlike a random number, a row's input partition is the same when a lost task is run again.
+    dealt = with_lane(rows, F.pmod(F.spark_partition_id(), lanes))
+    repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup(dealt, repeated, [*keys, _LANE], how, match_nulls=match_nulls, where=where).drop(_LANE)
+
+
+def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, has_copies: bool = False) -> DataFrame:
+    """The rows whose ``keys`` equal those of no row in ``others``; null equals null and repeats stay.
+
+    ``has_copies`` says that ``rows`` haven't been made distinct, and is worth a pass to find hot keys.
+    """
     known = others.select(*map(quoted, keys)).distinct()
-    return lookup(rows, known, keys, "left_anti", match_nulls=True)
+    join = salted_lookup if has_copies else lookup
+    return join(rows, known, keys, "left_anti", match_nulls=True)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames with the same column names."""
     return reduce(lambda earlier, later: earlier.unionByName(later), frames)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys, each with one lane per sampled row, which bounds their total; None if there are none."""
+    sample = sample_if_large(rows, *map(quoted, keys))
+    if sample is None:
+        return None
+    sampled_keys = sample.groupBy(*map(quoted, keys)).agg(F.count(F.lit(1)).cast("int").alias(_LANES))
+    # Collected so that both sides of the join, and every later evaluation, agree on the lanes.
+    hot = sampled_keys.where(F.col(_LANES) >= HOT_SAMPLES).toArrow()
+    return rows.sparkSession.createDataFrame(hot, sampled_keys.schema) if hot.num_rows else None

@@ -18,17 +18,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.sampling import HOT_SAMPLES, sample_if_large
 from lakeferry.operators.search import count_below
 
-# One row in this many is sampled as a possible cut.
-ROWS_PER_CHUNK = 100_000
-# An input estimated at no more than this fits one task whole, and isn't sampled.
-SMALL_INPUT_BYTES = 16 << 20
-# Bounds the sample, and with it everything that is collected or broadcast here.
-MAX_CUTS = 4096
-# A key sampled this often is split; rarer ones hold at most a few chunks' worth of rows.
-MIN_CUTS_PER_KEY = 3
-
 _CHUNK = "__chunk"
 _CUTS = "__cuts"
 _IS_SPLIT = "__is_split"
@@ -204,19 +196,13 @@ def _position(order: Sequence[str]) -> Column:
 
 def _sample_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, int] | None:
     """The sorted cut positions of each hot key and the most that one key has; None if no key is hot."""
-    if _estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    sample = sample_if_large(rows, *map(quoted, keys), _position(order).alias(_CUTS))
+    if sample is None:
         return None
-    sample = rows.select(*map(quoted, keys), _position(order).alias(_CUTS)).sample(1 / ROWS_PER_CHUNK, seed=0)
-    bounded = sample.orderBy(F.rand(seed=1)).limit(MAX_CUTS)
-    by_key = bounded.groupBy(*map(quoted, keys)).agg(F.sort_array(F.collect_set(_CUTS)).alias(_CUTS))
+    by_key = sample.groupBy(*map(quoted, keys)).agg(F.sort_array(F.collect_set(_CUTS)).alias(_CUTS))
     # Collected so that every later evaluation, also after a lost executor, cuts at the same places.
-    hot = by_key.where(F.size(_CUTS) >= MIN_CUTS_PER_KEY).toArrow()
+    hot = by_key.where(F.size(_CUTS) >= HOT_SAMPLES).toArrow()
     if not hot.num_rows:
         return None
     most_cuts = max(len(cuts) for cuts in hot[_CUTS])
     return rows.sparkSession.createDataFrame(hot, by_key.schema), most_cuts
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which errs on the large side for joins and for unknown sources."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lakeferry.definitions import ready_made_jobs, sql_definition
-from lakeferry.operators import sequences
+from lakeferry.operators import sampling
 from tests.support import assert_matches_sql, physical_plan
 
 DEFINED_JOBS = {name: job for name, job in ready_made_jobs().items() if sql_definition(job)}
@@ -26,8 +26,12 @@ EDGE_SENSITIVE = [
     "stream_sensor_sessions",
 ]
 
-# The jobs that put each key's rows in order, which they do in another way if a key is hot.
-ORDER_SENSITIVE = [
+# The jobs that order or join rows in another way if a key is hot.
+SKEW_SENSITIVE = [
+    "read_committed_batches",
+    "read_table_as_of",
+    "backfill_time_range",
+    "merge_latest_rows",
     "build_type2_history",
     "column_change_feed",
     "audit_watermark_columns",
@@ -56,9 +60,9 @@ def test_a_job_copes_without_rows_or_stamps(spark, request, name, data):
     assert_matches_sql(job(spark, data_dir), sql_definition(job), data_dir)
 
 
-@pytest.mark.parametrize("name", ORDER_SENSITIVE)
+@pytest.mark.parametrize("name", SKEW_SENSITIVE)
 def test_splitting_hot_keys_changes_no_result(spark, rough_data, monkeypatch, name):
-    monkeypatch.setattr(sequences, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(sequences, "ROWS_PER_CHUNK", 5)
+    monkeypatch.setattr(sampling, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(sampling, "ROWS_PER_SAMPLE", 5)
     job = DEFINED_JOBS[name]
     assert_matches_sql(job(spark, rough_data), sql_definition(job), rough_data)

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings as hypothesis_settings, strategies
 from pyspark.sql import functions as F
 
-from lakeferry.operators import sequences
+from lakeferry.operators import sampling, sequences
 from lakeferry.operators.as_of import as_of_join
-from lakeferry.operators.joins import lookup, without_matches
+from lakeferry.operators.joins import lookup, salted_lookup, without_matches
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.median import median_per_key
 from lakeferry.operators.sequences import Sequences
@@ -23,8 +23,8 @@ def split_every(monkeypatch):
     """Makes small inputs behave like large ones, whose hot keys are cut into chunks of about so many rows."""
 
     def split(rows):
-        monkeypatch.setattr(sequences, "SMALL_INPUT_BYTES", -1)
-        monkeypatch.setattr(sequences, "ROWS_PER_CHUNK", rows)
+        monkeypatch.setattr(sampling, "SMALL_INPUT_BYTES", -1)
+        monkeypatch.setattr(sampling, "ROWS_PER_SAMPLE", rows)
 
     return split
 
@@ -128,6 +128,28 @@ def test_a_lookup_in_an_aggregated_table_lets_spark_split_the_hot_key(spark, how
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, split_every, how, match_nulls):
+    split_every(8)
+    rows = local_frame(spark, "key int, place int, value int", skewed_rows())
+    table = local_frame(spark, "key int, least int", [(None, 2), (1, 1), (1, 3), (7, 0)])
+    options = {"match_nulls": match_nulls, "where": F.col("value") >= F.col("least")}
+    salted = salted_lookup(rows, table, ["key"], how, **options)
+    assert "__lane" in physical_plan(salted)
+    assert rows_of(salted) == rows_of(lookup(rows, table, ["key"], how, **options))
+
+
+def test_salting_spreads_exact_copies_without_adaptive_execution(spark, split_every):
+    split_every(1000)
+    rows = spark.range(0, 200_000, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, spark.range(10).toDF("key"), ["key"])
+        sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 50_000
+
+
 def test_null_keys_match_only_on_request(spark):
     rows, table = local_frame(spark, "key int", [(None,), (1,), (2,), (2,)]), local_frame(
         spark, "key int, hit int", [(None, 1), (1, 1)]
