@@ -3,7 +3,8 @@
 A match weighs its lexicon entry's weight times the factors of its context (see
 :mod:`lakeferry.llm.clause_grammar`), a clause the sum of its matches, and a text the sum of its
 clauses. The score is a noisy OR: ``1 - exp(-weight)``, kept between the rates at which labels
-disagree with the grammar. So one abusive clause suffices, however long the text around it.
+disagree with the grammar. Untrained, one abusive clause suffices even in a long text; training learns
+how far the labels let a text's length dilute it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,11 @@ TOXIC_SCORE = 0.5
 PLAIN_WEIGHT, MILD_WEIGHT = 1.5, 0.5
 SEED_WEIGHTS = dict.fromkeys([*PLAIN_INSULTS, THREAT], PLAIN_WEIGHT) | dict.fromkeys(MILD_INSULTS, MILD_WEIGHT)
 SEED_FACTORS = {"aimed": 2.0, "piled": 2.0, "intended": 2.0, "negated": 0.1, "reported": 0.1}
-SEED_NOISE = 0.02
+SEED_NOISE, SEED_DILUTION = 0.02, 0.05
 
-# A word or stem is considered for the lexicon if at least this many texts with it, and this share of them, are toxic.
+# A word or stem stands out in a text if it occurs at least once in so many words.
+STANDS_OUT_WITHIN = 300
+# It is considered for the lexicon if at least this many of the texts in which it does, and this share, are toxic.
 MIN_SUPPORT, MIN_PRECISION = 3, 0.7
 MAX_CANDIDATES = 5000
 # Bounds the pairs of an example and a candidate in it, which the selection holds in memory.
@@ -46,18 +50,23 @@ _CLAUSES = "array<struct<start: int, end: int, weight: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``floor`` is the score of a text without any match, and ``ceiling`` the limit for ever more matches."""
+    """``floor`` is the score without any match, and ``ceiling`` the limit for ever more matches.
+
+    A text's weight falls with its length to the power of ``dilution``.
+    """
 
     weights: Mapping[str, float] = field(default_factory=SEED_WEIGHTS.copy)
     factors: Mapping[str, float] = field(default_factory=SEED_FACTORS.copy)
     floor: float = SEED_NOISE
     ceiling: float = 1 - SEED_NOISE
+    dilution: float = SEED_DILUTION
 
     def weigh(self, matches: list[tuple[str, Weight]]) -> float:
         return sum(self.weights[entry] * math.prod(map(self.factors.get, context)) for entry, context in matches)
 
-    def score(self, weight: float) -> float:
-        return self.floor - (self.ceiling - self.floor) * math.expm1(-weight)
+    def score(self, weight: float, characters: int) -> float:
+        diluted = weight * math.exp(-self.dilution * _bulk(characters))
+        return self.floor - (self.ceiling - self.floor) * math.expm1(-diluted)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(), text: str = "text") -> DataFrame:
@@ -68,10 +77,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     lexicon = Lexicon(model.weights.keys() - {THREAT})
 
     def score(texts: pa.Array) -> dict:
-        read = map(lexicon.clauses, texts.to_pylist())
-        clauses = [[(start, end, model.weigh(matches)) for start, end, matches in each] for each in read]
-        scores = [model.score(sum(weight for _, _, weight in each)) for each in clauses]
-        return {"toxicity": scores, "toxic_clauses": clauses}
+        found: dict[str, list] = {"toxicity": [], "toxic_clauses": []}
+        for content in texts.to_pylist():
+            clauses = [(start, end, model.weigh(matches)) for start, end, matches in lexicon.clauses(content)]
+            found["toxicity"].append(model.score(sum(weight for _, _, weight in clauses), len(content)))
+            found["toxic_clauses"].append(clauses)
+        return found
 
     return annotate(documents, text_of(text), f"toxicity double, toxic_clauses {_CLAUSES}", score)
 
@@ -102,14 +113,21 @@ def train_toxicity(
     return _fit_weights(examples, dict.fromkeys(learned, PLAIN_WEIGHT) | SEED_WEIGHTS)
 
 
+def _bulk(characters: int) -> float:
+    """Length on a logarithmic scale, on which a sentence or two count for almost nothing."""
+    return math.log1p(characters / 500)
+
+
 def _entries(text: str, entries_by_word: dict[str, list[str]]) -> set[str]:
-    words = set(WORD.findall(folded(text)))
-    entries_by_word.update((word, entries_for(word)) for word in words.difference(entries_by_word))
-    return set().union(*map(entries_by_word.__getitem__, words))
+    """The words and stems that stand out in a text."""
+    words = WORD.findall(folded(text))
+    entries_by_word.update((word, entries_for(word)) for word in set(words).difference(entries_by_word))
+    counts = Counter(chain.from_iterable(map(entries_by_word.__getitem__, words)))
+    return {entry for entry, count in counts.items() if count * STANDS_OUT_WITHIN >= len(words)}
 
 
 def _candidates(examples: DataFrame) -> list[str]:
-    """The words and stems that occur mostly in toxic examples, the most frequent first."""
+    """The words and stems that stand out mostly in toxic examples, the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -181,7 +199,7 @@ def _surprise(hits: int, misses: int, chance: float) -> float:
 
 
 def _fit_weights(examples: DataFrame, priors: dict[str, float]) -> ToxicityModel:
-    """The most probable weights, factors and noise rates, under log-normal priors around the given values."""
+    """The most probable weights, factors, dilution and noise rates, under log-normal priors around the seeds."""
     lexicon, size = Lexicon(priors.keys() - {THREAT}), len(priors) + len(SEED_FACTORS)
     entry_numbers, factor_numbers = dict(zip(priors, range(size))), dict(zip(SEED_FACTORS, range(len(priors), size)))
 
@@ -191,26 +209,29 @@ def _fit_weights(examples: DataFrame, priors: dict[str, float]) -> ToxicityModel
 
     schema = "terms array<struct<factors: array<int>, n: int>>"
     tallied = annotate(examples, F.col("text"), schema, lambda texts: {"terms": [*map(terms_of, texts.to_pylist())]})
-    cases = tallied.groupBy("toxic", "terms").count().collect()
-    cases.sort(key=lambda case: (case.toxic, case.terms))
+    characters = F.when(F.size("terms") > 0, F.length("text")).otherwise(0).alias("characters")
+    cases = sorted(tallied.groupBy("toxic", "terms", characters).count().collect())
+    bulks = np.array([_bulk(case.characters) for case in cases])
     toxic, repeats = (np.array([case[name] for case in cases]) for name in ("toxic", "count"))
     terms = [(number, term) for number, case in enumerate(cases) for term in case.terms]
     case_of, occurrences = np.array([(number, term.n) for number, term in terms], int).reshape(-1, 2).T
     uses = [(number, factor) for number, (_, term) in enumerate(terms) for factor in term.factors]
     term_of, factor_of = np.array(uses, int).reshape(-1, 2).T
-    start = np.log([*priors.values(), *SEED_FACTORS.values(), *[SEED_NOISE / (0.5 - SEED_NOISE)] * 2])
+    start = np.log([*priors.values(), *SEED_FACTORS.values(), SEED_DILUTION, *[SEED_NOISE / (0.5 - SEED_NOISE)] * 2])
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        values = occurrences * np.exp(np.bincount(term_of, point[factor_of], len(terms)))
+        thinning = np.exp(point[size]) * bulks[case_of]
+        values = occurrences * np.exp(np.bincount(term_of, point[factor_of], len(terms)) - thinning)
         quiet = np.exp(-np.bincount(case_of, values, len(cases)))
         noise = 0.5 * sigmoid(point[-2:])
         scores = noise[0] + (1 - noise.sum()) * (1 - quiet)
         by_score = repeats * np.where(toxic, -1 / scores, 1 / (1 - scores))
         by_term = (by_score * (1 - noise.sum()) * quiet)[case_of] * values
         by_noise = np.array([by_score @ quiet, by_score @ (quiet - 1)]) * noise * (1 - 2 * noise)
-        return np.append(np.bincount(factor_of, by_term[term_of], size), by_noise) + point - start
+        by_factor = np.bincount(factor_of, by_term[term_of], size)
+        return np.concatenate([by_factor, [-by_term @ thinning], by_noise]) + point - start
 
     fitted = minimize(gradient, start)
     values, noise = np.exp(fitted).tolist(), (0.5 * sigmoid(fitted[-2:])).tolist()
     factors = dict(zip(SEED_FACTORS, values[len(priors) :]))
-    return ToxicityModel(dict(zip(priors, values)), factors, noise[0], 1 - noise[1])
+    return ToxicityModel(dict(zip(priors, values)), factors, noise[0], 1 - noise[1], values[size])
