@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import binascii
 import bz2
-import io
 import lzma
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from html.entities import html5
 
 import numpy as np
@@ -22,7 +22,7 @@ _ESCAPE = re.compile(
     rb"|&\#(?P<decimal>[0-9]{1,6});"
     rb"|&(?P<entity>[a-z]{2,8};)"
     rb"|\\(?P<quoted>[\"'/\\])"
-    # Full-width forms of ASCII, then characters that show as nothing: NUL (as in UTF-16), soft hyphen, zero widths.
+    # Full-width forms of ASCII, then characters that show as nothing: NUL, soft hyphen, zero widths.
     rb"|\xef(?P<full_width>\xbc[\x81-\xbf]|\xbd[\x80-\x9e])"
     rb"|\x00|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
@@ -37,9 +37,22 @@ _ARCHIVE = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<zstd>\x28\xb5\x2f\xfd)"
     rb"|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)"
 )
-_PROMISING = re.compile(rb"[\x20-\x7e]{12}|(?:[\x20-\x7e]\x00){12}|(?:\xef[\xbc\xbd].){4}|" + _ARCHIVE.pattern)
+_DECOMPRESSORS = {
+    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=1 << 27).decompressobj(),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+}
 _DAMAGE = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError, EOFError)
-_XZ_MEMORY = 1 << 27
+# Archives are fed in steps so small that even a bomb can't get far beyond its allowance.
+_PACKED_STEP = 32
+
+# ASCII, its full-width forms and zero-width characters, as little-endian UTF-16.
+_UTF16 = re.compile(rb"(?:[\x09-\x7e]\x00|[\x01-\x5e]\xff|[\x0b-\x0d]\x20){12,}")
+# Decoded bytes are worth a scan if they hold an archive, or twelve characters of text in a row.
+_TEXT = rb"(?:[\t-\r\x20-\x7e]|[\xc2\xe2\xef][\x80-\xbf]{1,2}){12}"
+_PROMISING = re.compile(b"|".join([_TEXT, _UTF16.pattern, _ARCHIVE.pattern]))
 
 
 @dataclass(frozen=True)
@@ -82,10 +95,11 @@ class Layer:
 
 
 def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """Everything that one more decoding reveals. Decompression stops just beyond ``max_bytes``."""
+    """Everything that one more decoding reveals. Decompression stops soon after ``max_bytes``."""
     yield from _unescaped(layer)
     yield from _base64_runs(layer)
     if layer.parent is not None:
+        yield from _utf16_runs(layer)
         yield from _archives(layer, max_bytes)
 
 
@@ -137,22 +151,33 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
                 yield Layer(decoded, "base64", layer, firsts // 4 * 3, places[firsts], ends)
 
 
+def _utf16_runs(layer: Layer) -> Iterator[Layer]:
+    for run in _UTF16.finditer(layer.content):
+        yield _whole(run[0].decode("utf-16-le").encode(), "utf-16", layer, *run.span())
+
+
 def _archives(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     for header in _ARCHIVE.finditer(layer.content):
         try:
-            decoded = _decompress(header.lastgroup, memoryview(layer.content)[header.start() :], max_bytes + 1)
+            decoded, end = _decompress(header.lastgroup, layer.content, header.start(), max_bytes)
         except _DAMAGE:
             continue
         if decoded:
-            whole = np.array([[0], [header.start()], [len(layer.content)]])
-            yield Layer(decoded, header.lastgroup, layer, *whole)
-
-
-def _decompress(kind: str, packed: memoryview, limit: int) -> bytes:
-    if kind == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(io.BytesIO(packed)).read(limit)
-    if kind == "bzip2":
-        return bz2.BZ2Decompressor().decompress(packed, limit)
-    if kind == "xz":
-        return lzma.LZMADecompressor(memlimit=_XZ_MEMORY).decompress(packed, limit)
-    return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(packed, limit)
+            yield _whole(decoded, header.lastgroup, layer, header.start(), end)
+
+
+def _decompress(kind: str, content: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+    """What the archive at ``start`` holds, and where it ends. A truncated one gives what it has."""
+    decompressor, decoded = _DECOMPRESSORS[kind](), bytearray()
+    for at in range(start, len(content), _PACKED_STEP):
+        decoded += decompressor.decompress(content[at : at + _PACKED_STEP])
+        if decompressor.eof:
+            return bytes(decoded), min(at + _PACKED_STEP, len(content)) - len(decompressor.unused_data)
+        if len(decoded) > max_bytes:
+            break
+    return bytes(decoded), len(content)
+
+
+def _whole(content: bytes, step: str, parent: Layer, start: int, end: int) -> Layer:
+    """A layer that is one piece, since no part of it can be traced to a part of its source."""
+    return Layer(content, step, parent, *np.array([[0], [start], [end]]))
