@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOB_PACKAGES = ("sources", "ingest", "plans", "curation", "quality", "monitoring", "streaming")
+JOB_PACKAGES = ("sources", "ingest", "plans", "curation", "quality", "monitoring", "maintenance", "streaming")
 
 
 def ready_made_jobs() -> dict[str, Job]:

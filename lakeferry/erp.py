@@ -60,8 +60,12 @@ SCHEMAS = {
     "landed_customer": f"""{_CUSTOMER_COLUMNS},
         _ingest_run_id string, _ingest_load_ts timestamp_ntz, _ingest_load_type string, _ingest_source_table string""",
     "landing_file": LISTING_SCHEMA,
+    "erasure_request": "request_id bigint, customer_id bigint, requested_at timestamp_ntz, channel string",
 }
 
+# What the manifests in ``landing_file`` are called.
+MANIFEST_NAME = "_metadata.json"
+
 
 def _spec(table: str, pk_columns: str, watermark_column: str | None = None, slices: int = 1) -> TableSpec:
     load_type = INCREMENTAL if watermark_column else FULL

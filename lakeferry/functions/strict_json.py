@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "__end_of_text"
@@ -34,6 +34,22 @@ def parse_object(text: Column, keys: Iterable[str]) -> Column:
     return F.get(F.transform(F.array(parsed), first_if_complete), 0)
 
 
+def with_integer(text: Column, key: str, value: Column) -> Column:
+    """The JSON object ``text`` with ``key`` set to ``value``. Its other keys keep their values and their order."""
+    entries = F.map_entries(F.from_json(text, MapType(StringType(), VariantType()), _STRICT))
+
+    def member(name: Column, content: Column) -> Column:
+        return F.concat(F.to_json(name.cast("variant")), F.lit(": "), F.coalesce(content, F.lit("null")))
+
+    def rewritten(entry: Column) -> Column:
+        return F.when(entry.key == key, own).otherwise(member(entry.key, F.to_json(entry.value)))
+
+    own = member(F.lit(key), value.cast("string"))
+    members = F.transform(entries, rewritten)
+    members = F.when(F.array_contains(members, own), members).otherwise(F.array_append(members, own))
+    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
+
+
 def is_present(raw: Column) -> Column:
     """False for a missing key and for JSON's null."""
     return raw.isNotNull() & ~F.is_variant_null(raw)

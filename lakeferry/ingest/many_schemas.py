@@ -1,4 +1,4 @@
-"""One incremental load of a table that exists in many schemas, such as one per district or tenant.
+"""One load of a table that exists in many schemas, such as one per district or tenant.
 
 A run per schema would scan the source once per schema. Here one join gives each row its schema's
 watermark and run, one write lands all batches, and one append commits them all. Each schema still
@@ -11,23 +11,26 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from lakeferry.functions.names import column, quoted
+from lakeferry.functions.names import column
 from lakeferry.functions.secrets import describe_error
 from lakeferry.functions.times import utc_literal
-from lakeferry.model import FAILED, INCREMENTAL, SUCCESS, Run, SharedTable
+from lakeferry.model import FAILED, FULL, INCREMENTAL, SUCCESS, Run, SharedTable
 from lakeferry.operators.audit import stamp
 from lakeferry.operators.joins import lookup
-from lakeferry.operators.watermark import batch_measures, pending_rows, utc_stamp
+from lakeferry.operators.watermark import count_rows, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace, run_concurrently
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.layout import batch_path_column, folder_name, folder_name_column
-from lakeferry.storage.ledger import schema_watermarks
+from lakeferry.storage.ledger import TABLE_COLUMNS, table_watermarks
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import MANIFEST_FILE, manifest_line
 
 CONCURRENT_MOVES = 16
 MOVES_PER_PAGE = 4096
+# Below the landing root: the snapshots that a load of many schemas has superseded.
+REPLACED_FOLDER = "_replaced"
 
 _BATCH = "lakeferry_batch"
 
@@ -38,98 +41,138 @@ def ingest_schemas(lake: Lake, rows: DataFrame, table: SharedTable, run: Run | N
     Returns the new ledger rows, with each schema's ``previous_watermark``. A schema's run id is
     derived from that of ``run``. If anything fails, all schemas are recorded as FAILED.
     """
+    schema = F.coalesce(column(table.schema_column).cast("string"), F.raise_error(F.lit("a row names no schema")))
+    entries = shared_entries(rows.select(schema.alias("source_schema")).distinct(), table, F.lit(INCREMENTAL))
+    return ingest_entries(lake, rows, column(table.schema_column), entries, [table.watermark_column], run)
+
+
+def shared_entries(schemas: DataFrame, table: SharedTable, load_type: Column) -> DataFrame:
+    """A table list with one entry of ``table`` for each ``source_schema``."""
+    return schemas.select(
+        F.lit(table.catalog).alias("source_catalog"),
+        "source_schema",
+        F.lit(table.table).alias("source_table"),
+        F.lit(table.pk_columns).alias("pk_columns"),
+        F.lit(table.watermark_column).alias("watermark_column"),
+        load_type.alias("load_type"),
+    )
+
+
+def timestamp_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, TimestampType | TimestampNTZType)]
+
+
+def ingest_entries(
+    lake: Lake, rows: DataFrame, schema: Column, entries: DataFrame, stamp_columns: list[str], run: Run | None = None
+) -> DataFrame:
+    """:func:`ingest_schemas` for table list ``entries`` of one table, with at most one entry for each schema.
+
+    Each has its own load type, key and watermark column, which is one of ``stamp_columns`` or null. A
+    schema without rows loads nothing and succeeds. Further columns of ``entries`` are returned.
+    """
     run = run or Run()
     workspace = new_workspace(lake.spark, "schemas")
     watermarks = Observation()
     lowest = F.when(F.every(F.col("last_watermark").isNotNull()), F.min("last_watermark")).alias("lowest")
-    plans = materialize(_plan_runs(lake, rows, table, run).observe(watermarks, lowest), workspace / "plans")
+    plans = materialize(_plan_runs(lake, entries, run).observe(watermarks, lowest), workspace / "plans")
     try:
         with lake.root.staging() as draft:
-            # The lowest watermark holds for all schemas, and as a constant it reaches the source's scan.
-            recent = pending_rows(rows, table.watermark_column, watermarks.get["lowest"])
-            batch = _stamped_batches(recent, plans, table, run)
+            if len(stamp_columns) == 1:
+                # The lowest watermark holds for all schemas, and as a constant it reaches the source's scan.
+                rows = pending_rows(rows, stamp_columns[0], watermarks.get["lowest"])
+            batch = _stamped_batches(rows, schema, plans, stamp_columns, run)
             batch.hint("rebalance", _BATCH).write.partitionBy(_BATCH).parquet(draft.path)
-            results = materialize(_measure(plans, batch, draft, table), workspace / "results")
+            results = materialize(_measure(plans, batch, draft, stamp_columns), workspace / "results")
             _publish(lake, draft, results)
-        entries = _with_status(results, SUCCESS, F.col("new_watermark"), None)
-        lake.ledger.append(entries)
+        committed = _with_status(results, SUCCESS, F.col("new_watermark"), F.lit(None))
+        lake.ledger.append(committed)
     except Exception as error:
-        lake.ledger.append(_with_status(plans.withColumn("rows_loaded", F.lit(0)), FAILED, F.lit(None), error))
+        lake.ledger.append(_failed(plans, F.lit(describe_error(error))))
         raise
-    return entries.withColumnRenamed("last_watermark", "previous_watermark").drop(_BATCH, "new_watermark")
+    return committed.withColumnRenamed("last_watermark", "previous_watermark").drop(_BATCH, "new_watermark")
 
 
-def _plan_runs(lake: Lake, rows: DataFrame, table: SharedTable, run: Run) -> DataFrame:
-    """One row per schema, with everything that its manifest and ledger row can know beforehand."""
-    watermarks = schema_watermarks(lake.ledger.read(), table).withColumnRenamed("watermark", "last_watermark")
-    schema = F.coalesce(column(table.schema_column).cast("string"), F.raise_error(F.lit("a row names no schema")))
-    schemas = rows.select(schema.alias("source_schema")).distinct()
-    suffix = F.substring(F.sha2("source_schema", 256), 1, 24)
-    run_id = F.concat(F.lit(f"{run.run_id}-"), suffix)
+def record_failures(lake: Lake, entries: DataFrame, error_message: Column, run: Run) -> None:
+    """Record a FAILED run for each of the ``entries``, which can't even be started."""
+    lake.ledger.append(_failed(_plan_runs(lake, entries, run), error_message))
+
+
+def _plan_runs(lake: Lake, entries: DataFrame, run: Run) -> DataFrame:
+    """The entries with everything that their manifests and ledger rows can know beforehand."""
+    suffix = F.substring(F.sha2(F.to_json(F.array(*TABLE_COLUMNS)), 256), 1, 24)
     path = batch_path_column(
         folder_name_column(F.col("source_schema")),
-        F.lit(folder_name(table.table)),
-        F.lit(INCREMENTAL),
+        folder_name_column(F.col("source_table")),
+        F.col("load_type"),
         F.lit(run.started_at.date().isoformat()),
         F.concat(F.lit(folder_name(f"{run.run_id}-")), suffix),
     )
-    return schemas.join(watermarks, "source_schema", "left").withColumns(
-        {
-            "source_catalog": F.lit(table.catalog),
-            "source_table": F.lit(table.table),
-            "pk_columns": F.lit(table.pk_columns),
-            "watermark_column": F.lit(table.watermark_column),
-            "load_type": F.lit(INCREMENTAL),
-            "run_id": run_id,
-            "load_timestamp": utc_literal(run.started_at),
-            "landing_path": F.concat(F.lit(f"{lake.root.path}/"), path),
-            _BATCH: suffix,
-        }
-    )
+    planned = {
+        "last_watermark": F.when(F.col("load_type") == INCREMENTAL, F.col("watermark")),
+        "run_id": F.concat(F.lit(f"{run.run_id}-"), suffix),
+        "load_timestamp": utc_literal(run.started_at),
+        "landing_path": F.concat(F.lit(f"{lake.root.path}/"), path),
+        _BATCH: suffix,
+    }
+    watermarks = table_watermarks(lake.ledger.read())
+    return entries.join(watermarks, TABLE_COLUMNS, "left").withColumns(planned).drop("watermark")
+
+
+def _chosen(name: str, values: dict[str, Column]) -> Column:
+    """The one of the timestamp ``values`` that the column ``name`` names."""
+    return F.coalesce(*(F.when(F.col(name) == key, value) for key, value in values.items()), utc_literal(None))
 
 
-def _stamped_batches(rows: DataFrame, plans: DataFrame, table: SharedTable, run: Run) -> DataFrame:
+def _stamped_batches(rows: DataFrame, schema: Column, plans: DataFrame, stamp_columns: list[str], run: Run) -> DataFrame:
     """The rows above their schema's watermark, stamped with that schema's run."""
-    cursors = plans.select(F.col("source_schema").alias("__schema"), F.col("last_watermark").alias("__since"), _BATCH)
-    is_new = F.col("__since").isNull() | (utc_stamp(rows, table.watermark_column) > F.col("__since"))
-    located = rows.withColumn("__schema", column(table.schema_column).cast("string"))
-    stamped = stamp(
-        lookup(located, cursors, ["__schema"], "inner", where=is_new),
-        F.concat(F.lit(f"{run.run_id}-"), _BATCH),
-        utc_literal(run.started_at),
-        F.lit(INCREMENTAL),
-        F.concat_ws(".", F.lit(table.catalog), "__schema", F.lit(table.table)),
+    cursors = plans.selectExpr(
+        "source_schema AS __schema",
+        "last_watermark AS __since",
+        "watermark_column AS __stamp",
+        "struct(run_id, load_type, concat_ws('.', source_catalog, source_schema, source_table) AS name) AS __run",
+        _BATCH,
     )
-    return stamped.drop("__schema", "__since")
+    own_stamp = _chosen("__stamp", {name: utc_stamp(rows, name) for name in stamp_columns})
+    is_new = F.col("__since").isNull() | (own_stamp > F.col("__since"))
+    located = lookup(rows.withColumn("__schema", schema.cast("string")), cursors, ["__schema"], "inner", where=is_new)
+    own = F.col("__run")
+    stamped = stamp(located, own["run_id"], utc_literal(run.started_at), own["load_type"], own["name"])
+    return stamped.drop("__schema", "__since", "__stamp", "__run")
 
 
-def _measure(plans: DataFrame, batch: DataFrame, draft: Location, table: SharedTable) -> DataFrame:
+def _measure(plans: DataFrame, batch: DataFrame, draft: Location, stamp_columns: list[str]) -> DataFrame:
     """The plans with each batch's size and new watermark, taken from the files that were written."""
-    schema = batch.select(quoted(table.watermark_column), _BATCH).schema
-    written = draft.spark.read.schema(schema).parquet(draft.path)
-    measured = written.groupBy(_BATCH).agg(*batch_measures(written, table.watermark_column))
-    outcome = {
-        "rows_loaded": F.coalesce("rows", F.lit(0)),
-        "new_watermark": F.greatest("high_watermark", "last_watermark"),
-    }
-    return plans.join(measured, _BATCH, "left").withColumns(outcome).drop("rows", "high_watermark")
+    written = draft.spark.read.schema(batch.select(*map(column, stamp_columns), _BATCH).schema).parquet(draft.path)
+    highs = {name: f"__high_{number}" for number, name in enumerate(stamp_columns)}
+    measured = written.groupBy(_BATCH).agg(
+        count_rows().alias("__rows"), *(F.max(utc_stamp(written, name)).alias(high) for name, high in highs.items())
+    )
+    reached = _chosen("watermark_column", {name: F.col(high) for name, high in highs.items()})
+    outcome = {"rows_loaded": F.coalesce("__rows", F.lit(0)), "new_watermark": F.greatest(reached, "last_watermark")}
+    return plans.join(measured, _BATCH, "left").withColumns(outcome).drop("__rows", *highs.values())
 
 
 def _publish(lake: Lake, draft: Location, results: DataFrame) -> None:
     """Give each non-empty batch its manifest and its place. Only file names pass through here, page by page."""
 
     def move(batch: Row) -> None:
-        folder = draft / f"{_BATCH}={batch[_BATCH]}"
+        folder, target = draft / f"{_BATCH}={batch[_BATCH]}", lake.root / batch.relative_path
         (folder / MANIFEST_FILE).write_text(batch.manifest)
-        folder.move_to(lake.root / batch.relative_path)
+        if batch.load_type == FULL and target.exists():
+            target.move_to(lake.root / REPLACED_FOLDER / folder_name(batch.run_id))
+        folder.move_to(target)
 
     batches = results.where("rows_loaded > 0").select(
-        _BATCH, lake.relative_path().alias("relative_path"), manifest_line().alias("manifest")
+        _BATCH, "run_id", "load_type", lake.relative_path().alias("relative_path"), manifest_line().alias("manifest")
     )
     for page in batched(batches.toLocalIterator(), MOVES_PER_PAGE):
         run_concurrently(lake.spark, move, page, CONCURRENT_MOVES)
 
 
-def _with_status(runs: DataFrame, status: str, watermark: Column, error: Exception | None) -> DataFrame:
-    message = F.lit(error and describe_error(error)).cast("string")
+def _failed(plans: DataFrame, error_message: Column) -> DataFrame:
+    return _with_status(plans.withColumn("rows_loaded", F.lit(0)), FAILED, F.lit(None), error_message)
+
+
+def _with_status(runs: DataFrame, status: str, watermark: Column, error_message: Column) -> DataFrame:
+    message = error_message.cast("string")
     return runs.withColumns({"last_watermark_value": watermark, "load_status": F.lit(status), "error_message": message})

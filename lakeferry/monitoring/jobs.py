@@ -29,7 +29,6 @@ from lakeferry.storage.stored_table import StoredTable, store_split
 logger = logging.getLogger(__name__)
 
 # What manifests are called in the listed lake.
-MANIFEST_NAME = "_metadata.json"
 
 STALE_AFTER = timedelta(days=2)
 CURE_WITHIN = timedelta(hours=1)
@@ -117,7 +116,7 @@ def predict_run_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all readable manifests as a typed table and the others, with their text, in a quarantine; return both."""
-    manifests = typed_manifests(_files(spark, data_dir), MANIFEST_NAME)
+    manifests = typed_manifests(_files(spark, data_dir), erp.MANIFEST_NAME)
     is_readable = F.col("is_readable")
     manifests = manifests.withColumn("file_text", F.when(~is_readable, F.col("file_text")))
     workspace = new_workspace(spark, "manifests")
@@ -127,21 +126,21 @@ def parse_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every batch that the ledger calls landed has a manifest that says the same."""
-    return check_manifests(_files(spark, data_dir), _ledger(spark, data_dir), MANIFEST_NAME)
+    return check_manifests(_files(spark, data_dir), _ledger(spark, data_dir), erp.MANIFEST_NAME)
 
 
 def recover_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the watermarks that the manifests alone would give, as after losing the ledger, beside the ledger's."""
-    recovered = watermarks_from_manifests(_files(spark, data_dir), _ledger(spark, data_dir), MANIFEST_NAME)
+    recovered = watermarks_from_manifests(_files(spark, data_dir), _ledger(spark, data_dir), erp.MANIFEST_NAME)
     return StoredTable(new_workspace(spark, "recovered-watermarks")).replace(recovered)
 
 
 def find_orphan_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the increment folders of failed or crashed runs, and store a list of the files that may be deleted."""
     files, workspace = _files(spark, data_dir), new_workspace(spark, "orphans")
-    orphans = orphan_folders(files, _ledger(spark, data_dir), MANIFEST_NAME, erp.EXPORTED_AT - ORPHAN_GRACE)
+    orphans = orphan_folders(files, _ledger(spark, data_dir), erp.MANIFEST_NAME, erp.EXPORTED_AT - ORPHAN_GRACE)
     orphans = StoredTable(workspace / "folders").replace(orphans)
-    StoredTable(workspace / "deletable-files").replace(deletable_files(files, orphans, MANIFEST_NAME))
+    StoredTable(workspace / "deletable-files").replace(deletable_files(files, orphans, erp.MANIFEST_NAME))
     return orphans
 
 

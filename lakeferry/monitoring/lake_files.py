@@ -35,7 +35,7 @@ def check_manifests(files: DataFrame, ledger_rows: DataFrame, manifest_name: str
     commits = commits.select("landing_path", "load_timestamp", "run_id", "rows_loaded", "last_watermark_value")
     expected = latest_per_key(commits, ["landing_path"], ["load_timestamp", "run_id"])
     found = _parsed(files, manifest_name).select(
-        _batch_folder(manifest_name).alias("landing_path"),
+        batch_folder(manifest_name).alias("landing_path"),
         "is_readable",
         is_present(F.col("raw.new_watermark")).alias("has_watermark"),
         *(_field(key).alias(f"stated_{key}") for key in ("run_id", "rows_loaded", "new_watermark")),
@@ -105,18 +105,19 @@ def lake_findings(lake: Lake, settled_before: datetime) -> DataFrame:
     return verdicts.unionByName(orphans.selectExpr("folder AS landing_path", "'orphan' AS finding"))
 
 
-def _is_manifest(manifest_name: str) -> Column:
-    return F.col("file_path").endswith(f"/{manifest_name}")
-
-
-def _batch_folder(manifest_name: str) -> Column:
+def batch_folder(manifest_name: str) -> Column:
+    """The folder that a listed file belongs to."""
     path = F.col("file_path")
     before_manifest = F.left(path, F.length(path) - len(f"/{manifest_name}"))
     return F.when(_is_manifest(manifest_name), before_manifest).otherwise(parent_folder(path))
 
 
+def _is_manifest(manifest_name: str) -> Column:
+    return F.col("file_path").endswith(f"/{manifest_name}")
+
+
 def _increment_files(files: DataFrame, manifest_name: str) -> DataFrame:
-    return files.withColumn("folder", _batch_folder(manifest_name)).where(F.col("folder").contains(INCREMENT_MARKER))
+    return files.withColumn("folder", batch_folder(manifest_name)).where(F.col("folder").contains(INCREMENT_MARKER))
 
 
 def _parsed(files: DataFrame, manifest_name: str) -> DataFrame:

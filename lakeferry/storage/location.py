@@ -76,6 +76,10 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def delete(self) -> None:
+        """Remove this with all that it holds. Only for what the caller has made itself, in the same run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder below this one, for output that is moved into place once it is complete.
@@ -86,7 +90,7 @@ class Location:
         try:
             yield draft
         finally:
-            self._file_system.delete(draft._hadoop_path, True)
+            draft.delete()
 
     @cached_property
     def _path_class(self):

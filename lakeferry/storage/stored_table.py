@@ -145,13 +145,18 @@ class StoredTable:
         return self.folder / "versions" / f"{number:010d}.json"
 
 
-def store_split(rows: DataFrame, goes_first: Column, first: StoredTable, second: StoredTable) -> DataFrame:
-    """Replace two tables in one pass, the first with the rows that meet a condition, and read both back."""
-    routed = rows.withColumn(_ROUTE, F.when(goes_first, 0).otherwise(1))
+def store_split(
+    rows: DataFrame, goes_first: Column, first: StoredTable, second: StoredTable, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Replace two tables in one pass, the first with the rows that meet a condition, and read both back.
+
+    The columns in ``drop`` only serve the condition, and aren't stored.
+    """
+    routed = rows.withColumn(_ROUTE, F.when(goes_first, 0).otherwise(1)).drop(*drop)
     with first.folder.staging() as draft:
         routed.write.partitionBy(_ROUTE).parquet(draft.path)
         for route, table in enumerate((first, second)):
-            table.replace_with_files(draft / f"{_ROUTE}={route}", rows.schema)
+            table.replace_with_files(draft / f"{_ROUTE}={route}", rows.drop(*drop).schema)
     return first.read().unionByName(second.read())
 
 

@@ -85,6 +85,10 @@ class RoughTables:
                 self._distinct(400, ["_ingest_run_id", "customer_id"], lambda: self._landed(ledger))
             ),
             "landing_file": list({file["file_path"]: file for run in ledger for file in self._files(run)}.values()),
+            "erasure_request": [
+                {"request_id": request_id, "customer_id": customer_id, "requested_at": self._time()}
+                for request_id, customer_id in enumerate([1, 1, 2, 3, 7, 999, None])
+            ],
         }
 
     def _pick[T](self, values: Sequence[T]) -> T:

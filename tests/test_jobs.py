@@ -24,6 +24,11 @@ EDGE_SENSITIVE = [
     "compare_lookback_windows",
     "run_totals",
     "stream_sensor_sessions",
+    "expire_covered_increments",
+    "maintain_delivery_totals",
+    "purge_customer_from_lake",
+    "rerun_failed_tables",
+    "roll_back_bad_loads",
 ]
 
 # The jobs that order or join rows in another way if a key is hot.
@@ -39,6 +44,9 @@ SKEW_SENSITIVE = [
     "flag_volume_anomalies",
     "audit_ledger_watermarks",
     "stream_type2_history",
+    "expire_covered_increments",
+    "purge_customer_from_lake",
+    "rerun_failed_tables",
 ]
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
