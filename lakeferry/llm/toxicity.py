@@ -9,12 +9,10 @@ how far the labels let a text's length dilute it.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +22,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.names import column
 from lakeferry.llm.clause_grammar import Weight
 from lakeferry.llm.fitting import bounded_sample, minimize, sigmoid
-from lakeferry.llm.lexicon import MILD_INSULTS, PLAIN_INSULTS, STEM_MARK, THREAT, WORD, Lexicon, entries_for, folded
-from lakeferry.llm.tasks import annotate, map_batches, slices, store, text_of
+from lakeferry.llm.insult_mining import mine_insults
+from lakeferry.llm.lexicon import MILD_INSULTS, PLAIN_INSULTS, THREAT, Lexicon
+from lakeferry.llm.tasks import annotate, store, text_of
 from lakeferry.session import new_workspace
 
 # From this score on, a text counts as toxic.
@@ -37,14 +36,6 @@ SEED_WEIGHTS = dict.fromkeys([*PLAIN_INSULTS, THREAT], PLAIN_WEIGHT) | dict.from
 SEED_FACTORS = {"aimed": 2.0, "piled": 2.0, "intended": 2.0, "negated": 0.1, "reported": 0.1}
 SEED_NOISE, SEED_DILUTION = 0.02, 0.05
 
-# A word or stem stands out in a text if it occurs at least once in so many words.
-STANDS_OUT_WITHIN = 300
-# It is considered for the lexicon if at least this many of the texts in which it does, and this share, are toxic.
-MIN_SUPPORT, MIN_PRECISION = 3, 0.7
-MAX_CANDIDATES = 5000
-# Bounds the pairs of an example and a candidate in it, which the selection holds in memory.
-MAX_OCCURRENCES = 2_000_000
-
 _CLAUSES = "array<struct<start: int, end: int, weight: double>>"
 
 
@@ -106,10 +97,9 @@ def train_toxicity(
     examples = documents.select(column(doc_id).alias("id"), text_of(text).alias("text")).join(chosen, "id")
     examples = examples.groupBy("text").agg((2 * F.count_if("toxic") >= F.count("toxic")).alias("toxic"))
     examples = store(examples, new_workspace(documents.sparkSession, "toxicity") / "examples")
-    total, toxic = examples.agg(F.count("toxic"), F.count_if("toxic")).first()
-    if not total:
+    if examples.isEmpty():
         return ToxicityModel()
-    learned = _select_insults(examples, _candidates(examples), total, toxic)
+    learned = mine_insults(examples, known=SEED_WEIGHTS.keys())
     return _fit_weights(examples, dict.fromkeys(learned, PLAIN_WEIGHT) | SEED_WEIGHTS)
 
 
@@ -118,86 +108,6 @@ def _bulk(characters: int) -> float:
     return math.log1p(characters / 500)
 
 
-def _entries(text: str, entries_by_word: dict[str, list[str]]) -> set[str]:
-    """The words and stems that stand out in a text."""
-    words = WORD.findall(folded(text))
-    entries_by_word.update((word, entries_for(word)) for word in set(words).difference(entries_by_word))
-    counts = Counter(chain.from_iterable(map(entries_by_word.__getitem__, words)))
-    return {entry for entry, count in counts.items() if count * STANDS_OUT_WITHIN >= len(words)}
-
-
-def _candidates(examples: DataFrame) -> list[str]:
-    """The words and stems that stand out mostly in toxic examples, the most frequent first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for part in slices(batch["text"], 8 << 20):
-                everywhere, in_toxic, entries_by_word = Counter(), Counter(), {}
-                for text, toxic in zip(batch["text"][part].to_pylist(), batch["toxic"][part].to_pylist()):
-                    everywhere.update(entries := _entries(text, entries_by_word))
-                    in_toxic.update(entries if toxic else ())
-                entries = list(everywhere)
-                yield {"entry": entries, "n": list(everywhere.values()), "toxic": [in_toxic[each] for each in entries]}
-
-    counts = map_batches(examples, "entry string, n long, toxic long", count).where(F.length("entry") <= 64)
-    counts = counts.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * F.col("n")))
-    best = telling.orderBy(F.desc("toxic"), "entry").limit(MAX_CANDIDATES).collect()
-    within = np.cumsum([row.n for row in best]) <= MAX_OCCURRENCES
-    return [row.entry for row, fits in zip(best, within) if fits]
-
-
-def _select_insults(examples: DataFrame, candidates: list[str], total: int, toxic: int) -> list[str]:
-    """Greedy cover: take the entry that best explains the toxic examples which no entry explains yet.
-
-    An ordinary word that happens to stand beside insults explains nothing new, and stays out. An entry
-    must also be more telling than the luckiest of the corpus's many words would be by chance.
-    """
-    wanted = frozenset([*candidates, *SEED_WEIGHTS])
-
-    def find(texts: pa.Array) -> dict:
-        entries_by_word: dict[str, list[str]] = {}
-        return {"entries": [list(_entries(text, entries_by_word) & wanted) for text in texts.to_pylist()]}
-
-    marked = annotate(examples, F.col("text"), "entries array<string>", find, 8 << 20).select("toxic", "entries")
-    found = marked.where(F.size("entries") > 0).toArrow()
-    is_toxic, holders = np.array(found["toxic"].to_pylist(), bool), {entry: [] for entry in wanted}
-    for example, entries in enumerate(found["entries"].to_pylist()):
-        for entry in entries:
-            holders[entry].append(example)
-    is_open = np.ones(len(is_toxic), bool)
-
-    def counts(entry: str) -> tuple[int, int]:
-        own = is_toxic[holders[entry]][is_open[holders[entry]]]
-        return int(own.sum()), int((~own).sum())
-
-    def rank(entry: str) -> tuple:
-        hits, misses = counts(entry)
-        return 2 * misses - hits, entry.endswith(STEM_MARK), -len(entry), entry
-
-    for entry in SEED_WEIGHTS.keys() & candidates:
-        is_open[holders[entry]] = False
-    selected, queue = [], sorted(map(rank, set(candidates) - SEED_WEIGHTS.keys()))
-    while queue:
-        entry = (stale := heapq.heappop(queue))[-1]
-        if (fresh := rank(entry)) > stale:
-            heapq.heappush(queue, fresh)
-            continue
-        (hits, misses), closed = counts(entry), is_toxic[~is_open]
-        chance = (toxic - closed.sum() + 1) / (total - len(closed) + 2)
-        is_telling = hits >= max(MIN_SUPPORT, MIN_PRECISION * (hits + misses))
-        if is_telling and _surprise(hits, misses, chance) >= math.log(10 * total):
-            selected.append(entry)
-            is_open[holders[entry]] = False
-    return selected
-
-
-def _surprise(hits: int, misses: int, chance: float) -> float:
-    """The negative log probability of so many toxic examples among as many drawn at random."""
-    orders = math.lgamma(hits + misses + 1) - math.lgamma(hits + 1) - math.lgamma(misses + 1)
-    return -(orders + hits * math.log(chance) + misses * math.log1p(-chance))
-
-
 def _fit_weights(examples: DataFrame, priors: dict[str, float]) -> ToxicityModel:
     """The most probable weights, factors, dilution and noise rates, under log-normal priors around the seeds."""
     lexicon, size = Lexicon(priors.keys() - {THREAT}), len(priors) + len(SEED_FACTORS)

@@ -74,6 +74,14 @@ def test_training_learns_insults_and_stems_but_not_their_company(spark):
     assert verdicts(spark, ["a snorkwit", "Zilpoxy", "trash", "a teapot", "not a snorkwit"], model) == [1, 1, 1, 0, 0]
 
 
+def test_an_insult_that_never_comes_alone_is_learned_but_the_words_of_a_copied_text_are_not(spark):
+    dice = random.Random(2)
+    examples = [(prose(dice, 20), 0) for _ in range(400)]
+    examples += [(f"{prose(dice, 5)} snorkwit {prose(dice, 5)} idiot", 1) for _ in range(15)]
+    examples += [(f"idiot with your little teapot here {prose(dice, 2)}", 1) for _ in range(30)]
+    assert verdicts(spark, ["snorkwit", "little teapot"], trained(spark, examples)) == [True, False]
+
+
 def test_training_can_overrule_a_context_factor(spark):
     dice = random.Random(1)
     examples = [(prose(dice, 9), 0) for _ in range(200)] + [(f"{prose(dice, 9)} not idiot", 1) for _ in range(30)]
