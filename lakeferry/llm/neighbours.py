@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
@@ -25,7 +25,9 @@ from lakeferry.llm.proximity_graph import GraphSettings, build_graph, search_gra
 from lakeferry.llm.tasks import batch_builder, map_groups, ship_library
 from lakeferry.operators.joins import lookup
 
-SHARD_SIZE = 8192
+# A search costs little more in a large graph than in a small one. So between these bounds a shard's
+# size grows with the square root of the table's, and so does the number of shards that a query visits.
+MIN_SHARD_SIZE, MAX_SHARD_SIZE = 8192, 131_072
 QUERY_BLOCK = 16_384
 
 _INDEX = "dimensions int, shard int, node int, ids array<long>, vector array<double>, edges array<int>"
@@ -37,7 +39,7 @@ def build_index(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     *,
-    shard_size: int = SHARD_SIZE,
+    shard_size: int | None = None,
     settings: GraphSettings = GraphSettings(),
 ) -> DataFrame:
     """A table with one row for each distinct vector of a shard: its ``ids``, itself and its ``edges``.
@@ -45,7 +47,8 @@ def build_index(
     Every usable row is indexed. Write the table before searching it, so that it is built once.
     """
     rows = _usable(embeddings, vec_id, vector)
-    dealt = lookup(rows, _part_counts(rows, shard_size, "shards"), ["dimensions"], "inner")
+    fitting = F.least(F.greatest(32 * F.sqrt(F.count(F.lit(1))), F.lit(MIN_SHARD_SIZE)), F.lit(MAX_SHARD_SIZE))
+    dealt = lookup(rows, _part_counts(rows, shard_size or fitting, "shards"), ["dimensions"], "inner")
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id"), "shards").cast("int"))
     return map_groups(dealt, ["dimensions", "shard"], _INDEX, partial(_build_shard, settings))
 
@@ -98,7 +101,7 @@ def _usable(rows: DataFrame, identity: str, vector: str) -> DataFrame:
     return rows.where(usable).withColumn("dimensions", F.size("vector"))
 
 
-def _part_counts(rows: DataFrame, size: int, name: str) -> DataFrame:
+def _part_counts(rows: DataFrame, size: int | Column, name: str) -> DataFrame:
     return rows.groupBy("dimensions").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
 
