@@ -40,7 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth or more of their words in passages of the benchmark."""
-    return _unpacked(find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    scanned = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return _unpacked(scanned.where(~F.col("contaminated")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

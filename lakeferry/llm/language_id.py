@@ -65,7 +65,7 @@ def train_language_model(
     """
     labelled = documents.where(column(language).isNotNull())
     labelled = labelled.select(column(language).cast("string").alias("language"), text_of(text).alias("text"))
-    languages = sorted(row.language for row in labelled.select("language").distinct().limit(max_languages + 1).collect())
+    languages = sorted(row[0] for row in labelled.select("language").distinct().limit(max_languages + 1).collect())
     if len(languages) > max_languages:
         raise ValueError(f"{language} has more than {max_languages} values")
 

@@ -138,7 +138,7 @@ def _meaning(escape: re.Match[bytes]) -> bytes:
 
 
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
-    """Each run of base64 digits that decodes to text or an archive. Other digits may lead it, so all four phases count."""
+    """Each base64 run that decodes to text or an archive, in any of four phases, as other digits may lead it."""
     for run in _BASE64.finditer(layer.content):
         digits = run[0].translate(_STANDARD_DIGITS, b"\r\n")
         for phase in range(min(4, len(digits) - 15)):

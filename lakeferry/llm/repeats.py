@@ -181,7 +181,8 @@ def _deal(batch: pa.RecordBatch, splitters: Splitters, length: int) -> Iterator[
         for part in budgeted_runs(counts[divided].astype(np.int64) ** 2, 1 << 22):
             runs = divided[part]
             run_of, suffixes = runs[owners(counts[runs])], ranges(offsets[runs], counts[runs])
-            first, last = (bounds.searchsorted(substrings(content, length)[suffixes], side) for side in ("left", "right"))
+            keys = substrings(content, length)[suffixes]
+            first, last = bounds.searchsorted(keys, "left"), bounds.searchsorted(keys, "right")
             buckets = low + first + dice[run_of] % (last - first + 1)
             pairs, pair_of = np.unique(run_of << 32 | buckets, return_inverse=True)
             mask_offsets = offsets_of(counts[pairs >> 32])
@@ -191,7 +192,7 @@ def _deal(batch: pa.RecordBatch, splitters: Splitters, length: int) -> Iterator[
 
 
 def _sort_bucket(length: int, bucket: pa.Table) -> dict:
-    """Spans of the suffixes that repeat within the bucket, then its first and last suffix with their ``border`` bytes."""
+    """Spans of the suffixes that repeat within the bucket, then its first and last suffix as ``border`` bytes."""
     bucket = bucket.sort_by("token").combine_chunks()
     content, offsets = flat_bytes(bucket["context"])
     chosen, mask_offsets = flat_bytes(bucket["chosen"])

@@ -78,7 +78,7 @@ def redact_secrets(
     def redact(texts: pa.Array) -> dict:
         contents = texts.cast(pa.binary()).to_pylist()
         findings = [find_secrets(content, max_decoded_bytes) for content in contents]
-        masked = [_masked(content.decode(), found, mask) if found else None for content, found in zip(contents, findings)]
+        masked = [_masked(each.decode(), found, mask) if found else None for each, found in zip(contents, findings)]
         return {"__masked": masked, "n_secrets": list(map(len, findings))}
 
     marked = annotate(documents, text_of(text), "__masked string, n_secrets int", redact)

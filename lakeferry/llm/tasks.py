@@ -72,13 +72,12 @@ def annotate(
     """
     ship_library(rows.sparkSession)
     result = StructType.fromDDL(schema)
-    fields = list(to_arrow_type(result))
+    build = batch_builder(schema)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, slice_bytes):
-                found = work(batch[part])
-                yield pa.StructArray.from_arrays([_typed(found[each.name], each.type) for each in fields], fields=fields)
+                yield build(work(batch[part])).to_struct_array()
 
     # Marked so that a filter on the new columns isn't pushed below them, which would compute them twice.
     function = F.arrow_udf(compute, result).asNondeterministic()

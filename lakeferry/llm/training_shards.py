@@ -108,13 +108,14 @@ def write_training_shards(
     for first in range(0, layout.shards, per_pass):
         shards = range(first, min(first + per_pass, layout.shards))
         cut = partial(_fragments, layout, offsets_of(part_sizes), shards)
-        _write_shards(map_batches(encoded, "shard int, slot long, start long, content binary", cut), layout, shards, folder)
+        fragments = map_batches(encoded, "shard int, slot long, start long, content binary", cut)
+        _write_shards(fragments, layout, shards, folder)
     (folder / LAYOUT_FILE).write_text(json.dumps(asdict(layout)))
     return layout
 
 
 def scan_training_shards(folder: Location) -> DataFrame:
-    """Every stored sequence: ``slot``, ``shard``, ``byte_offset``, its ``sequence`` number in the stream, ``content``."""
+    """Every stored sequence's ``slot``, ``shard``, ``byte_offset``, ``sequence`` in the stream, and ``content``."""
     layout = Layout(**json.loads((folder / LAYOUT_FILE).read_text()))
     schema = "slot long, shard int, byte_offset long, sequence long, content binary"
     if not layout.shards:
@@ -135,7 +136,8 @@ def scan_training_shards(folder: Location) -> DataFrame:
                     "content": byte_strings(records.ravel(), places * records.shape[1]),
                 }
 
-    return map_batches(folder.spark.read.format("binaryFile").load(folder.path).select("shard", "content"), schema, split)
+    files = folder.spark.read.format("binaryFile").load(folder.path)
+    return map_batches(files.select("shard", "content"), schema, split)
 
 
 def read_sequences(folder: str | Path, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -166,7 +168,9 @@ def _encode(vocabulary: Vocabulary, end_token: int, width: int, batches: Iterato
             written += len(ids)
 
 
-def _fragments(layout: Layout, part_starts: np.ndarray, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _fragments(
+    layout: Layout, part_starts: np.ndarray, shards: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     """Cut documents where sequences end, and yield the pieces that belong in ``shards``."""
     length, width, permutation = layout.sequence_length, layout.token_bytes, layout.permutation
     for batch in batches:

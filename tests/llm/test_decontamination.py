@@ -32,7 +32,8 @@ def test_hits_equal_those_of_a_brute_force_search(spark, automaton_bytes):
     dice = random.Random(1)
 
     def babble(count):
-        return "".join(dice.choice(["a", "B", "ab", "é", "É", "7"]) + dice.choice([" ", ", ", "_"]) for _ in range(count))
+        words = dice.choices(["a", "B", "ab", "é", "É", "7"], k=count)
+        return "".join(word + dice.choice([" ", ", ", "_"]) for word in words)
 
     items = [(9, babble(12)), (10, babble(9)), (10, babble(2)), (None, babble(5)), (3, None), (4, " !")]
     texts = [babble(dice.randint(0, 120)) for _ in range(80)] + [None, "", items[0][1], items[0][1]]
@@ -43,15 +44,16 @@ def test_hits_equal_those_of_a_brute_force_search(spark, automaton_bytes):
         brute_force(text, items, 3) for text in texts
     ]
     for row, text in zip(rows, texts):
-        for passage in row["passages"]:
-            assert words_of(text[passage["start"] : passage["end"]]) == words_of(text)[passage["first_word"] : passage["end_word"]]
+        for start, end, first_word, end_word in map(dict.values, row["passages"]):
+            assert words_of(text[start:end]) == words_of(text)[first_word:end_word]
 
 
 def test_questions_and_answers_are_located_in_the_original(spark):
     benchmark = local_frame(spark, "item_id string, q string, a string", [("x", "Who wrote this?", "Nobody, ever")])
     text = "😀 É… WHO -- wrote\nthis!? and then nobody ever."
     found = find_contamination(documents(spark, [text]), benchmark, item_texts=["q", "a"])
-    assert [text[each["start"] : each["end"]] for each in in_order(found, "passages")[0]] == ["WHO -- wrote\nthis", "nobody ever"]
+    [passages] = in_order(found, "passages")
+    assert [text[each["start"] : each["end"]] for each in passages] == ["WHO -- wrote\nthis", "nobody ever"]
 
 
 def test_a_twentieth_of_the_words_contaminates_even_at_the_end_of_a_long_text(spark):

@@ -37,7 +37,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     dice = random.Random(1)
-    parts = [(name, prose(dice, words, ALPHABETS[name])) for name, words in (("aa", 30), ("ru", 1), ("bb", 60), ("zh", 4))]
+    lengths = {"aa": 30, "ru": 1, "bb": 60, "zh": 4}
+    parts = [(name, prose(dice, words, ALPHABETS[name])) for name, words in lengths.items()]
     text = "😀 " + ". ".join(part for _, part in parts).upper()
     [row] = identify_languages(documents(spark, [text]), model).collect()
     assert [(span.language, text[span.start : span.end].lower()) for span in row.language_spans] == parts

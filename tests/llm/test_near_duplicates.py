@@ -36,7 +36,8 @@ def edited(dice, text, edits):
 
 
 def test_shingle_sets_have_the_sizes_and_overlaps_of_the_real_ones():
-    texts = ["", " \n", "a", "A\t", "a b c d", "a  B c\vd e", "a b c d e f", "É a\xa0b", "é a\xa0b", "x " * 9, "a\x1cb"]
+    texts = ["", " \n", "a", "A\t", "a b c d", "a  B c\vd e", "a b c d e f"]
+    texts += ["É a\xa0b", "é a\xa0b", "x " * 9, "a\x1cb"]
     sets = [set(each.tolist()) for each in shingle_sets(pa.array(texts), 5)]
     for (one, first), (other, second) in itertools.product(zip(sets, map(shingles_of, texts)), repeat=2):
         assert len(one & other) == len(first & second)

@@ -31,7 +31,9 @@ def one_vector_in_a_third_of_the_rows(dice):
     return vectors
 
 
-@pytest.mark.parametrize("make", [random_directions, uneven_lengths, one_tight_cluster, one_vector_in_a_third_of_the_rows])
+@pytest.mark.parametrize(
+    "make", [random_directions, uneven_lengths, one_tight_cluster, one_vector_in_a_third_of_the_rows]
+)
 def test_recall_against_brute_force_is_high_and_scores_are_exact(spark, folder, make):
     vectors = make(np.random.default_rng(0))
     rows = local_frame(spark, VECTORS, enumerate(vectors.tolist()))

@@ -12,7 +12,7 @@ from lakeferry.llm.repeats import remove_repeats
 from lakeferry.llm.suffixes import anchored_runs, sort_suffixes
 from lakeferry.sources.local import local_frame
 from tests.llm.support import DOCUMENTS, documents, in_order, prose
-from tests.support import bag
+from tests.support import bag, rows_of
 
 
 def brute_force(texts, length):
@@ -84,8 +84,8 @@ def test_rows_are_documents_whatever_their_ids(spark):
     twice, shared = prose(dice, 9), prose(dice, 9)
     rows = [(1, twice), (1, twice), (2, f"{shared} one"), (2, prose(dice, 9)), (None, f"two {shared}"), (None, "three")]
     found = remove_repeats(local_frame(spark, DOCUMENTS, rows), 20)
-    expected = brute_force([text for _, text in rows], 20)
-    assert bag(found.select("doc_id", "kept").collect()) == bag((row[0], kept) for row, (_, kept) in zip(rows, expected))
+    ids, texts = zip(*rows)
+    assert rows_of(found, "doc_id", "kept") == bag(zip(ids, (kept for _, kept in brute_force(texts, 20))))
 
 
 def test_the_job_counts_what_a_brute_force_search_removes_from_the_sample(spark, sample_data):

@@ -46,7 +46,7 @@ def plain_secrets(text):
     return sorted(found)
 
 
-PIECES = ["Token", "api_key", "ſecret", "=", ": ", "'", "AKIA", "ABCDEFGH", "0123456789ab", "é", "😀", " ", "%3D", "\\\""]
+PIECES = ["Token", "api_key", "ſecret", "=", ": ", "'", "AKIA", "ABCDEFGH", "0123456789ab", *"é😀 ", "%3D", '\\"']
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
