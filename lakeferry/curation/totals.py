@@ -54,7 +54,8 @@ class RunningTotals:
 
     def _added_up(self, rows: DataFrame) -> DataFrame:
         amounts = [field for field in rows.schema if field.name not in self._groups]
-        return rows.groupBy(*self._groups).agg(*(F.sum(each.name).cast(each.dataType).alias(each.name) for each in amounts))
+        sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts)
+        return rows.groupBy(*self._groups).agg(*sums)
 
     def _newest_lines(self, lines: DataFrame) -> DataFrame:
         newest = lines.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH))

@@ -123,7 +123,9 @@ def _chosen(name: str, values: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col(name) == key, value) for key, value in values.items()), utc_literal(None))
 
 
-def _stamped_batches(rows: DataFrame, schema: Column, plans: DataFrame, stamp_columns: list[str], run: Run) -> DataFrame:
+def _stamped_batches(
+    rows: DataFrame, schema: Column, plans: DataFrame, stamp_columns: list[str], run: Run
+) -> DataFrame:
     """The rows above their schema's watermark, stamped with that schema's run."""
     cursors = plans.selectExpr(
         "source_schema AS __schema",

@@ -99,4 +99,5 @@ def _corrected_manifests(files: DataFrame, plan: DataFrame, manifest_name: str)
         "file_text": F.when(is_touched, text).otherwise(F.col("file_text")),
         "size_bytes": F.when(is_touched, F.octet_length(text)).otherwise(F.col("size_bytes")),
     }
-    return lookup(files, touched, ["file_path"]).where("rows_left IS DISTINCT FROM 0").withColumns(changes).drop("rows_left")
+    remaining = lookup(files, touched, ["file_path"]).where("rows_left IS DISTINCT FROM 0")
+    return remaining.withColumns(changes).drop("rows_left")

@@ -84,9 +84,8 @@ def roll_back_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     report = undone.join(reloads.select("source_schema", "rows_loaded"), "source_schema")
     for name, ledger in (("restored_watermark", copy.ledger), ("new_watermark", lake.ledger)):
         report = report.join(schema_watermarks(ledger.read(), table).toDF("source_schema", name), "source_schema")
-    return report.withColumnRenamed("source_schema", "district").select(
-        "district", "revoked_runs", "withdrawn_rows", "restored_watermark", "reload_type", "rows_loaded", "new_watermark"
-    )
+    figures = "revoked_runs", "withdrawn_rows", "restored_watermark", "reload_type", "rows_loaded", "new_watermark"
+    return report.select(F.col("source_schema").alias("district"), *figures)
 
 
 def _lake_with(spark: SparkSession, ledger_rows: DataFrame) -> Lake:

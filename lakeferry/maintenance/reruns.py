@@ -34,10 +34,11 @@ def due_entries(table_list: DataFrame, ledger_rows: DataFrame, stale_before: dat
     reason = reason.when(F.col("started") < utc_literal(stale_before), "stale")
     due = latest.select(*TABLE_COLUMNS, reason.alias("reason")).dropna(subset="reason")
 
-    entries = table_list.withColumn("watermark_column", F.nullif("watermark_column", F.lit("")))
-    is_runnable = (F.col("load_type") == FULL) | (F.col("load_type") == INCREMENTAL) & F.col("watermark_column").isNotNull()
-    entry = F.struct("spec_id", F.coalesce("pk_columns", F.lit("")).alias("pk_columns"), "watermark_column", "load_type")
-    firsts = entries.where(is_runnable).groupBy(*TABLE_COLUMNS).agg(F.min(entry).alias("entry"))
+    load_type, stamp = F.col("load_type"), F.nullif("watermark_column", F.lit(""))
+    is_runnable = (load_type == FULL) | ((load_type == INCREMENTAL) & stamp.isNotNull())
+    key = F.coalesce("pk_columns", F.lit(""))
+    entry = F.struct("spec_id", key.alias("pk_columns"), stamp.alias("watermark_column"), load_type)
+    firsts = table_list.where(is_runnable).groupBy(*TABLE_COLUMNS).agg(F.min(entry).alias("entry"))
     return firsts.join(due, TABLE_COLUMNS).select(*TABLE_COLUMNS, "entry.*", "reason")
 
 
@@ -64,7 +65,8 @@ def rerun(lake: Lake, catalog: SchemaCatalog, entries: DataFrame, run: Run, conc
         except Exception as error:
             logger.warning("%s failed, as the ledger records: %s", name, describe_error(error))
 
-    run_concurrently(lake.spark, load, [row[0] for row in sound.select("source_table").distinct().collect()], concurrency)
+    due_tables = [row.source_table for row in sound.select("source_table").distinct().collect()]
+    run_concurrently(lake.spark, load, due_tables, concurrency)
     outcomes = lake.ledger.read().where(F.col("run_id").startswith(f"{run.run_id}-"))
     outcomes = outcomes.select(*TABLE_COLUMNS, "load_status", "rows_loaded", "last_watermark_value", "error_message")
     return lookup(entries.drop("problem"), outcomes, TABLE_COLUMNS)
@@ -76,5 +78,5 @@ def _with_problems(entries: DataFrame, catalog: SchemaCatalog, stamps: dict[str,
     exists = F.col("__exists").isNotNull() & (F.col("source_catalog") == catalog.name) & table.isin(*stamps)
     fits = F.array_contains(F.array(*((table == name) & stamp.isin(*own) for name, own in stamps.items())), True)
     problem = F.when(~exists, F.concat(F.lit("SourceError: there is no table "), F.concat_ws(".", *TABLE_COLUMNS)))
-    problem = problem.when(stamp.isNotNull() & ~fits, F.concat(F.lit("SpecError: no timestamp column is called "), stamp))
+    problem = problem.when(stamp.isNotNull() & ~fits, F.concat(F.lit("SpecError: no timestamp column called "), stamp))
     return lookup(entries, schemas, ["source_schema"]).withColumn("problem", problem).drop("__exists")

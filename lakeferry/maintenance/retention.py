@@ -32,10 +32,13 @@ def judge_increments(ledger_rows: DataFrame, files: DataFrame, manifest_name: st
     """
     runs = distinct_runs(ledger_rows.where(succeeded()), "load_type", "last_watermark_value", "landing_path")
     has_data = F.col("file_path").endswith(".parquet") & (F.col("size_bytes") > 0)
-    folders = files.groupBy(batch_folder(manifest_name).alias("landing_path")).agg(
-        count_rows().alias("file_count"), F.sum("size_bytes").alias("total_bytes"), F.bool_or(has_data).alias("has_data")
+    folder = batch_folder(manifest_name).alias("landing_path")
+    folders = files.groupBy(folder).agg(
+        count_rows().alias("file_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.bool_or(has_data).alias("has_data"),
     )
-    manifests = typed_manifests(files, manifest_name).select(batch_folder(manifest_name).alias("landing_path"), "run_id")
+    manifests = typed_manifests(files, manifest_name).select(folder, "run_id")
     runs = lookup(runs, folders, ["landing_path"])
     snapshots = runs.where((F.col("load_type") == FULL) & F.col("has_data"))
     snapshots = lookup(snapshots, manifests, ["landing_path", "run_id"], "left_semi")
@@ -58,7 +61,7 @@ def judge_increments(ledger_rows: DataFrame, files: DataFrame, manifest_name: st
 
 
 def expired_files(files: DataFrame, verdicts: DataFrame, manifest_name: str) -> DataFrame:
-    """The files that may go: those of folders whose runs have all expired. Deleting them is left to the storage's owner."""
+    """The files of folders whose runs have all expired. Deleting them is left to whoever owns the storage."""
     folders = verdicts.groupBy("landing_path").agg(F.every(F.col("verdict") == EXPIRED).alias("may_go")).where("may_go")
     listed = files.select("file_path", "size_bytes", batch_folder(manifest_name).alias("landing_path"))
     return lookup(listed, folders, ["landing_path"], "left_semi")
