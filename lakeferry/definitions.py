@@ -11,6 +11,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,12 @@ JOB_PACKAGES = ("sources", "ingest", "plans", "curation", "quality", "monitoring
 
 def ready_made_jobs() -> dict[str, Job]:
     modules = [import_module(f"lakeferry.{package}.jobs") for package in JOB_PACKAGES]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -83,6 +83,7 @@ def _finish(lake: WorkingCopy, folder: Location, manifest_name: str) -> None:
         lake.ledger.replace(_corrected_ledger(lake.ledger.read(), plan))
         lake.manifests.replace(_corrected_manifests(lake.manifests.read(), plan, manifest_name))
         lake.for_each_batch(plan, swap)
+        lake.remove_old_manifests()
     done.write_text("")
 
 

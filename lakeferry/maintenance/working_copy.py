@@ -56,6 +56,11 @@ class WorkingCopy:
         """Delete one of this copy's batch folders for good, if it is still there."""
         (self.batches / name).delete()
 
+    def remove_old_manifests(self) -> None:
+        """Delete the versions of this copy's manifests that have been replaced."""
+        for folder in self.manifests.unused_folders():
+            folder.delete()
+
 
 def batch_key(run_id: Column) -> Column:
     """A name that is safe as a folder's, whatever the run id holds."""

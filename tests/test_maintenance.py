@@ -114,6 +114,7 @@ def test_a_purge_erases_for_good_and_can_be_stopped_and_repeated(spark, copy, mo
     assert dict(copy.ledger.read().select("run_id", "rows_loaded").collect()) == {"mixed": 2, "erased": 0, "other": 1}
     manifests = {row.file_path.split("/")[1]: json.loads(row.file_text) for row in copy.manifests.read().collect()}
     assert {run: each["rows_loaded"] for run, each in manifests.items()} == {"mixed": 2, "other": "?"}
+    assert not copy.manifests.unused_folders()
     assert list(manifests["mixed"].items())[1:] == [("run_id", "mixed"), *ODD_KEYS.items()]
 
 
