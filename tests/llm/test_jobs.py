@@ -1,21 +1,16 @@
 """The ready-made corpus jobs: against their SQL, and on odd and empty tables."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.definitions import sql_definition
+from lakeferry.definitions import jobs_in, sql_definition
+from lakeferry.llm import __main__ as command_line
 from lakeferry.llm import jobs
 from lakeferry.llm.tables import read_table
 from tests.llm.support import TABLES, assert_same_as_sql, write_tables
 from tests.support import physical_plan
 
-JOBS = {
-    name: job
-    for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and not name.startswith("_")
-}
+JOBS = jobs_in(jobs)
 CLASHING = "id host rule verdict n_words passages language score rank secrets toxicity token_ids kept held_out".split()
 CONTENT = {"documents": "text", "benchmark": "text", "pages": "url", "labels": "toxic", "embeddings": "embedding"}
 
@@ -58,3 +53,9 @@ def test_a_job_copes_with_nulls_and_clashing_columns(spark, odd_corpus, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_returns_no_rows_for_empty_tables(spark, empty_corpus, name):
     assert JOBS[name](spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_job_s_result(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["list_secrets", "--data-dir", sample_data, "--output", str(tmp_path / "secrets")])
+    assert spark.read.parquet(str(tmp_path / "secrets")).count() == 1000
