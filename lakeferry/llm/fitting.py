@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
 
+_DRAWS = 1 << 52
+
 
 def bounded_sample(examples: DataFrame, limit: int) -> DataFrame:
-    """All ``examples``, or the ``limit`` of them with the lowest hashes. Partitioning and order don't matter."""
+    """All of the distinct ``examples``, or at most ``limit`` with the lowest hashes, however they are partitioned."""
     columns = [column(name) for name in examples.columns]
-    return examples.orderBy(F.xxhash64(*columns), *columns).limit(limit)
+    draw = F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
+    # Thinned first, as otherwise every partition would send a full sample of its own to be merged.
+    thinned = examples.where(draw * examples.count() < 2 * limit)
+    return thinned.orderBy(draw, *columns).limit(limit)
 
 
 def minimize(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, rounds: int = 200) -> np.ndarray:

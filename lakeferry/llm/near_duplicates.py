@@ -106,7 +106,7 @@ def _roots(
     )
     classes = store(classes, workspace / "classes")
     members = _cell_members(classes.withColumnRenamed("first", "id"), block_shingles, workspace)
-    members = store(lookup(members, texts, ["id"], "inner"), workspace / "members")
+    members = store(lookup(members, texts, ["id"], "inner").distinct(), workspace / "members")
 
     link = partial(_link_tile, similarity)
     stars = store(map_groups(_blocks_with_centre(members), ["cell", "tile"], _STARS, link), workspace / "stars")
