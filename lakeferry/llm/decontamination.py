@@ -8,23 +8,23 @@ shorter item is one window. A word of a document is hit if it lies in any occurr
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
+from lakeferry.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, owners, ranges
+from lakeferry.llm.automaton import UNKNOWN, WordAutomaton
 from lakeferry.llm.tasks import annotate, store, text_of
 from lakeferry.session import new_workspace
 
-WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-
 _NORMAL_BYTES = bytes(code if code >= 128 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _PASSAGES = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
 _SCAN = f"n_words long, passages {_PASSAGES}, item_ids array<string>"
@@ -39,7 +39,7 @@ def find_contamination(
     item_texts: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``passages``, ``item_ids`` and ``contaminated`` to every document.
 
@@ -48,7 +48,7 @@ def find_contamination(
     original text in code points, ends excluded. ``item_ids`` are distinct and sorted as strings. A
     document is contaminated if any and at least ``min_percent`` percent of its words are hit.
 
-    The automaton takes a few hundred times the bytes of its items in each Python process. A benchmark
+    The automaton takes about 30 times the bytes of its items in each Python process. A benchmark
     of more than ``automaton_bytes`` is therefore dealt into parts of about that size, which take one
     scan each and give the same result.
 
@@ -66,8 +66,8 @@ def find_contamination(
 
     scanned = documents
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        scan = partial(_scan, _Windows(spark.sparkContext.broadcast([tuple(item) for item in own]), window))
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow()
+        scan = partial(_scan, spark.sparkContext.broadcast(_Windows(own, window)))
         if part == 0:
             scanned = annotate(documents, text_of(text), _SCAN, scan)
             continue
@@ -80,66 +80,77 @@ def find_contamination(
     return scanned.withColumn("n_hit", hit).withColumn("contaminated", contaminated)
 
 
+class _Words(NamedTuple):
+    """The normalized words of some texts, end to end, and their places in ``spaced``: the texts between spaces."""
+
+    spellings: pa.Array
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    spaced: np.ndarray
+    text_starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array | pa.ChunkedArray) -> _Words:
+        content, offsets = flat_bytes(texts)
+        spaced = np.insert(np.frombuffer(content.tobytes().translate(_NORMAL_BYTES), np.uint8), offsets, 32)
+        inside, text_starts = spaced != 32, offsets + np.arange(1, len(offsets) + 1)
+        starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T + 1
+        spellings = byte_strings(spaced[inside], offsets_of(ends - starts))
+        return cls(spellings, np.searchsorted(starts, text_starts), starts, ends, spaced, text_starts)
+
+    def in_code_points(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Places in ``spaced`` as places in their original ``texts``."""
+        continuations, origins = np.flatnonzero(self.spaced >> 6 == 0b10), self.text_starts[texts]
+        return places - origins - (continuations.searchsorted(places) - continuations.searchsorted(origins))
+
+
 class _Windows:
-    """The items' automaton, which each task builds for itself: the items are far smaller to send."""
-
-    def __init__(self, items: Broadcast, size: int) -> None:
-        self._items, self._size, self._automaton = items, size, None
-
-    def occurrences(self, normal: str) -> Iterable[tuple[int, tuple[int, set[str]]]]:
-        """The last position, the number of words and the items of each window in a normalized text."""
-        if self._automaton is None:
-            self._automaton = self._build()
-        return self._automaton.iter(normal) if len(self._automaton) else ()
-
-    def _build(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for item, text in self._items.value:
-            words = _words(text.encode())
-            for first in range(max(len(words) - self._size + 1, min(len(words), 1))):
-                run = words[first : first + self._size]
-                key = _joined(run)
-                if key not in automaton:
-                    automaton.add_word(key, (len(run), set()))
-                if item is not None:
-                    automaton.get(key)[1].add(item)
-        automaton.make_automaton()
-        return automaton
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _joined(words: list[bytes]) -> str:
-    """A space on both sides of every word lets only whole words match. Latin-1 makes a character of each byte."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
-
-
-def _scan(windows: _Windows, texts: pa.Array) -> dict:
-    found: dict[str, list] = {"n_words": [], "passages": [], "item_ids": []}
-    for text in texts.cast(pa.binary()).to_pylist():
-        words = _words(text)
-        normal = _joined(words)
-        ends, sizes, item_sets = [], [], {}
-        for end, (size, items) in windows.occurrences(normal):
-            ends.append(end)
-            sizes.append(size)
-            item_sets[id(items)] = items
-        found["n_words"].append(len(words))
-        found["passages"].append(_passages(text.decode(), normal, ends, sizes) if ends else [])
-        found["item_ids"].append(sorted(set().union(*item_sets.values())))
-    return found
-
-
-def _passages(original: str, normal: str, ends: list[int], sizes: list[int]) -> list[tuple[int, int, int, int]]:
-    """Unite the occurrences into runs of words, and find those words in the original text."""
-    spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 32)
-    end_words = np.searchsorted(spaces, ends)
-    opened = np.bincount(end_words - sizes, minlength=len(spaces)) - np.bincount(end_words, minlength=len(spaces))
-    edges = np.flatnonzero(np.diff(np.cumsum(opened) > 0, prepend=False)).reshape(-1, 2).tolist()
-    places = [word.span() for word in WORD.finditer(original)]
-    return [(places[first][0], places[end - 1][1], first, end) for first, end in edges]
+    """The automaton of some items, the words that it knows, and the items that each of its windows belongs to."""
+
+    def __init__(self, items: pa.Table, size: int) -> None:
+        words = _Words.of(items["text"])
+        coded, counts = words.spellings.dictionary_encode(), np.diff(words.offsets)
+        windows = np.maximum(counts - size + 1, np.minimum(counts, 1))
+        rows, starts = owners(windows), ranges(words.offsets[:-1], windows)
+        self._vocabulary = coded.dictionary
+        self._automaton = WordAutomaton(coded.indices.to_numpy(), starts, np.minimum(counts, size)[rows])
+        self._ids = pc.unique(items["id"]).drop_null().sort()
+        numbers = pc.index_in(items["id"], self._ids).fill_null(-1).to_numpy()[rows]
+        self._members = np.unique((self._automaton.final_states.astype(np.int64) << 32 | numbers)[numbers >= 0])
+
+    def scan(self, texts: pa.Array) -> dict:
+        words = _Words.of(texts)
+        numbers = pc.index_in(words.spellings, self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        # An unknown word after each text keeps windows and runs of hits from crossing into the next.
+        stream = np.insert(numbers, words.offsets[1:], UNKNOWN)
+        text_at = owners(np.diff(words.offsets) + 1)
+        lasts, states = self._automaton.scan(stream)
+
+        firsts = lasts + 1 - self._automaton.lengths[states]
+        depth = np.cumsum(np.bincount(firsts, minlength=len(stream)) - np.bincount(lasts + 1, minlength=len(stream)))
+        runs = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).T
+        owner = text_at[runs[0]]
+        first, end = runs - owner
+        places = words.in_code_points(np.array([words.starts[first], words.ends[end - 1]]), owner)
+        columns = [*places, first - words.offsets[owner], end - words.offsets[owner]]
+        passages = pa.StructArray.from_arrays(columns, ["start", "end", "first_word", "end_word"])
+        return {
+            "n_words": np.diff(words.offsets),
+            "passages": lists(passages, owner.searchsorted(np.arange(len(texts) + 1))),
+            "item_ids": self._item_ids(text_at[lasts], states, len(texts)),
+        }
+
+    def _item_ids(self, texts: np.ndarray, states: np.ndarray, count: int) -> pa.Array:
+        met = np.unique(texts << 32 | states)
+        lows, highs = (self._members.searchsorted(((met & 0xFFFFFFFF) + step) << 32) for step in (0, 1))
+        items = self._members[ranges(lows, highs - lows)] & 0xFFFFFFFF
+        pairs = np.unique(np.repeat(met >> 32, highs - lows) << 32 | items)
+        return lists(self._ids.take(pairs & 0xFFFFFFFF), (pairs >> 32).searchsorted(np.arange(count + 1)))
+
+
+def _scan(windows: Broadcast, texts: pa.Array) -> dict:
+    return windows.value.scan(texts)
 
 
 def _with_earlier_hits(scanned: DataFrame) -> DataFrame:

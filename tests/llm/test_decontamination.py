@@ -1,8 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from lakeferry.llm.automaton import WordAutomaton
 from lakeferry.llm.decontamination import find_contamination
 from lakeferry.sources.local import local_frame
 from tests.llm.support import documents, in_order, prose
@@ -27,6 +31,21 @@ def brute_force(text, items, window):
     return len(words), len(hit), sorted(ids), bool(hit) and 20 * len(hit) >= len(words)
 
 
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=8), st.integers(0, 400), st.integers())
+def test_the_automaton_finds_every_occurrence_of_every_pattern(patterns, length, seed):
+    text, lengths = random.Random(seed).choices([-1, 0, 0, 0, 1, 1, 2], k=length), list(map(len, patterns))
+    words, starts = np.array(sum(patterns, []), np.int32), np.cumsum([0, *lengths])[:-1]
+    automaton = WordAutomaton(words, starts, np.array(lengths, np.int64))
+    assert sorted(zip(*automaton.scan(np.array(text, np.int32)))) == sorted(
+        {
+            (at + len(pattern) - 1, state)
+            for pattern, state in zip(patterns, automaton.final_states)
+            for at in range(length)
+            if text[at : at + len(pattern)] == pattern
+        }
+    )
+
+
 @pytest.mark.parametrize("automaton_bytes", [1 << 19, 60])
 def test_hits_equal_those_of_a_brute_force_search(spark, automaton_bytes):
     dice = random.Random(1)
