@@ -52,8 +52,9 @@ def find_contamination(
     of more than ``automaton_bytes`` is therefore dealt into parts of about that size, which take one
     scan each and give the same result.
 
-    A null or empty text has no words, on either side. An item without an id hits words but isn't
-    listed. Repeated items count once, repeated documents stay, and the new columns replace any of the
+    Texts of any length are read whole; a null or empty one has no words, on either side. An item
+    without an id hits words but isn't listed, and an empty benchmark hits none. Repeated items count
+    once, repeated documents stay, an empty table stays empty, and the new columns replace any of the
     same name. No document is shuffled.
     """
     if window < 1:

@@ -105,8 +105,8 @@ def identify_languages(
     Spans are in code points, from a first word's start to a last word's end. ``language`` is the one
     whose spans hold most letters, on a tie the first by name. Its score is its share of the letters
     times its probability given those words. A null text or one without letters is ``und`` with score 0
-    and no spans, as is every text if the model knows no language. Repeated rows stay, and the new
-    columns replace any of the same name.
+    and no spans, as is every text if the model knows no language. Texts of any length are read
+    whole. Repeated rows stay, an empty table stays empty, and the new columns replace any of the same name.
     """
     schema = f"language string, language_score double, language_spans {_SPANS}"
     shared = documents.sparkSession.sparkContext.broadcast(model)

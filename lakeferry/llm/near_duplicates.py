@@ -50,7 +50,8 @@ def group_near_duplicates(
     ``component_id`` is the smallest id that links lead to, the document's own included, and that
     document is the one kept. A null text, or one without words, has no shingles and links with nothing.
     Rows that share an id are one document, linked by any of their texts. A row without an id takes no
-    part: its component is null and it is kept. Other columns are ignored.
+    part: its component is null and it is kept. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     workspace = new_workspace(documents.sparkSession, "near-duplicates")
     texts = documents.select(column(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
@@ -68,7 +69,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The kept documents of :func:`group_near_duplicates`, with all their columns and one row for each id."""
+    """The kept documents of :func:`group_near_duplicates`, with all their columns.
+
+    Of rows that share an id, one with the greatest text stays. Rows without an id all stay.
+    """
     groups = group_near_duplicates(documents, similarity, doc_id, text)
     ranked = groups.groupBy(column(doc_id)).agg(F.min("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows"))
     special = ranked.where(column(doc_id).isNotNull() & (~F.col("__kept") | (F.col("__rows") > 1)))

@@ -5,7 +5,7 @@ Each block of queries searches every shard's graph, and the shards' answers are
 
 A vector that is null, empty or zero, or has a null or non-finite component, takes no part; nor does a
 row without an id. Of rows that share an id and a length, the greatest vector counts. Vectors meet only
-those of their own length. Other columns are ignored.
+those of their own length. Other columns are ignored, and an empty index or query table finds nothing.
 """
 
 from __future__ import annotations

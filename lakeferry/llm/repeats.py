@@ -68,8 +68,9 @@ def remove_repeats(
     the input, in the same document too. All occurrences go, and none crosses a document's end. Spans
     are maximal and exclude their end. They may cut a character in two, which is why ``kept`` is binary.
 
-    Null is the empty text. Every row is a document of its own, whatever its id, so repeated rows
-    repeat each other. Other columns are ignored.
+    Texts of any length are read whole, and null is the empty text. Every row is a document of its own,
+    whatever its id, so repeated rows repeat each other. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if length < 1:
         raise ValueError("length must be positive")

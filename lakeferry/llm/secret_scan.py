@@ -57,8 +57,9 @@ class Finding(NamedTuple):
 def scan_secrets(documents: DataFrame, text: str = "text", *, max_decoded_bytes: int = MAX_DECODED_BYTES) -> DataFrame:
     """Add ``secrets``, the text's :class:`Finding` list by start, kind and end, to every row; no shuffle.
 
-    Secrets in plain sight have no ``layers``. A null or empty text has no findings, repeated rows
-    stay, and the new column replaces one of the same name. See :func:`find_secrets` for the limit.
+    Secrets in plain sight have no ``layers``. Texts of any length are read whole, and a null or empty
+    one has no findings. Repeated rows stay, an empty table stays empty, and the new column replaces
+    one of the same name. See :func:`find_secrets` for the limit on decoding.
     """
 
     def scan(texts: pa.Array) -> dict:

@@ -63,7 +63,8 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(), text: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_clauses``, their places and weights, to every row; no shuffle.
 
-    Null and empty texts get the model's floor. Repeated rows stay, and the new columns replace any of the same name.
+    Texts of any length are read whole, and null and empty ones get the model's floor. Repeated rows
+    stay, an empty table stays empty, and the new columns replace any of the same name.
     """
     lexicon = Lexicon(model.weights.keys() - {THREAT})
 

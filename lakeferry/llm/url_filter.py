@@ -90,8 +90,9 @@ def filter_urls(
 
     The longest rule that fits decides, and among equally long ones a blocking one. Where none fits,
     ``rule`` is null and the URL is blocked if its probability is above ``threshold``. A null URL, or one
-    without ``://``, has an empty host and path and is judged by the model's bias alone. Repeated rows
-    stay, and the new columns replace any of the same name.
+    without ``://``, has an empty host and path and is judged by the model's bias alone. URLs of any
+    length are read whole. Repeated rows stay, an empty table stays empty, and the new columns replace
+    any of the same name.
     """
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:

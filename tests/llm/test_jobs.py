@@ -8,7 +8,7 @@ from lakeferry.llm import __main__ as command_line
 from lakeferry.llm import jobs
 from lakeferry.llm.tables import read_table
 from tests.llm.support import TABLES, assert_same_as_sql, write_tables
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 JOBS = jobs_in(jobs)
 CLASHING = "id host rule verdict n_words passages language score rank secrets toxicity token_ids kept held_out".split()
@@ -28,6 +28,19 @@ def odd_corpus(spark, sample_data, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), tables)
 
 
+@pytest.fixture(scope="module")
+def doubled_corpus(spark, sample_data, tmp_path_factory):
+    """Sixty rows of each table, twice over, with nulls in every column, ids included."""
+    tables = {}
+    for table in TABLES:
+        rows = read_table(spark, sample_data, table)
+        number = F.col(rows.columns[0])
+        holed = (F.when(number % 11 != at + 1, F.col(name)).alias(name) for at, name in enumerate(rows.columns))
+        rows = rows.where(number < 60).select(*holed)
+        tables[table] = rows.union(rows)
+    return write_tables(tmp_path_factory.mktemp("doubled"), tables)
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, sample_data, tmp_path_factory):
     tables = {table: read_table(spark, sample_data, table).limit(0) for table in TABLES}
@@ -50,6 +63,16 @@ def test_a_job_copes_with_nulls_and_clashing_columns(spark, odd_corpus, name):
         assert_same_as_sql(result, sql, odd_corpus)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_treats_repeated_rows_alike_and_copes_with_null_ids(spark, doubled_corpus, name):
+    result = JOBS[name](spark, doubled_corpus)
+    rows = rows_of(result)
+    if result.columns[0] in ("doc_id", "page_id"):
+        assert rows.total() == 120 and all(count % 2 == 0 for count in rows.values())
+    else:
+        assert set(rows.values()) == {1}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_returns_no_rows_for_empty_tables(spark, empty_corpus, name):
     assert JOBS[name](spark, empty_corpus).collect() == []
