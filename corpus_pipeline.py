@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.bpe import decode_tokens, encode_texts
+from lakeferry.llm.bpe import encode_texts
 from lakeferry.llm.decontamination import find_contamination
 from lakeferry.llm.near_duplicates import drop_near_duplicates
 from lakeferry.llm.secret_scan import redact_secrets
@@ -56,8 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and a digest of what the ids decode to, replacing columns of those names."""
-    vocabulary = read_vocabulary(WORD_VOCABULARY)
-    decoded = decode_tokens(encode_texts(_packed(docs), vocabulary), vocabulary)
+    decoded = encode_texts(_packed(docs), read_vocabulary(WORD_VOCABULARY), decode=True)
     row = F.col(_ROW).withField("token_ids", F.col("token_ids")).withField("n_tokens", F.size("token_ids").cast("long"))
     return _unpacked(decoded.withColumn(_ROW, row.withField("decoded_sha256", F.sha2("decoded", 256))))
 

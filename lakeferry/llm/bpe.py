@@ -82,7 +82,7 @@ class Vocabulary:
             text = normalize(text)
         return self._word.findall(text, concurrent=False)
 
-    def decode(self, ids: pa.ListArray) -> pa.Array | list[str]:
+    def decode(self, ids: pa.ListArray) -> list[str]:
         """Ids that the vocabulary lacks are skipped, and bytes that aren't UTF-8 become U+FFFD."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         spelled = self._spelling_array.take(np.where((numbers >= 0) & (numbers < self.size), numbers, self.size))
@@ -147,22 +147,29 @@ class Encoder:
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", *, special_tokens: bool = True
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    *,
+    special_tokens: bool = True,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``token_ids``, the whole text's tokens, to every row; no shuffle.
 
     With ``special_tokens``, their spellings in a text become those tokens; otherwise they are plain
-    text. A null or empty text has no tokens. Repeated rows stay, and the new column replaces one of
-    the same name.
+    text. ``decode`` adds what :func:`decode_tokens` would, without a second Python process for each
+    task. A null or empty text has no tokens. Repeated rows stay, and new columns replace any of the
+    same name.
     """
     shared, encoders = documents.sparkSession.sparkContext.broadcast(vocabulary), []
 
     def encode(texts: pa.Array) -> dict:
         if not encoders:
             encoders.append(Encoder(shared.value, special_tokens))
-        return {"token_ids": lists(*encoders[0].encode(texts.to_pylist()))}
+        ids = lists(*encoders[0].encode(texts.to_pylist()))
+        return {"token_ids": ids, "decoded": shared.value.decode(ids) if decode else None}
 
-    return annotate(documents, text_of(text), "token_ids array<int>", encode)
+    return annotate(documents, text_of(text), "token_ids array<int>" + ", decoded string" * decode, encode)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
