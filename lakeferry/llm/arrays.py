@@ -21,6 +21,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def gathered(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given rows of a ragged array, as another one."""
+    starts = offsets[rows]
+    sizes = offsets[rows + 1] - starts
+    return values[ranges(starts, sizes)], offsets_of(sizes)
+
+
 def owners(sizes: np.ndarray) -> np.ndarray:
     """For each element of the flat array, the number of its row."""
     return np.repeat(np.arange(len(sizes)), sizes)

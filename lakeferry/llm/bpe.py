@@ -2,32 +2,25 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import re
-import unicodedata
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import cache, cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.arrays import flat_bytes, lists, offsets_of, ranges
+from lakeferry.llm.arrays import byte_strings, flat_bytes, gathered, lists, offsets_of
 from lakeferry.llm.merges import Merges
 from lakeferry.llm.tasks import annotate, text_of
+from lakeferry.llm.word_splitting import BYTE_CHARACTERS, BYTE_VALUES, WordSplitter
 
-# How byte-level tokenizers split words unless their file gives a pattern.
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A task remembers the tokens of about this many words, and starts afresh beyond that.
-CACHED_WORDS = 400_000
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+ENCODED_AT_ONCE = 4 << 20
 
 
 class Vocabulary:
@@ -42,45 +35,43 @@ class Vocabulary:
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
         _require(model["type"] == "BPE" and not any(map(model.get, unsupported)), "model")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        _require(all(each in ids and each + suffix in ids for each in _BYTE_CHARACTERS), "alphabet")
-        self.byte_ids = np.array([ids[each] for each in _BYTE_CHARACTERS], np.int32)
-        self.final_byte_ids = np.array([ids[each + suffix] for each in _BYTE_CHARACTERS], np.int32)
+        _require(all(each in ids and each + suffix in ids for each in BYTE_CHARACTERS), "alphabet")
+        self._byte_ids = np.array([ids[each] for each in BYTE_CHARACTERS], np.int32)
+        self._final_byte_ids = np.array([ids[each + suffix] for each in BYTE_CHARACTERS], np.int32)
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.merges = Merges((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._merges = Merges((ids[left], ids[right], ids[left + right]) for left, right in pairs)
+        self._splitter = WordSplitter(settings["normalizer"], settings["pre_tokenizer"])
 
         added = settings.get("added_tokens") or []
         options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(settings["normalizer"]))
-        _require(not any(token[option] for token in added for option in options), "added token")
-        self.special_ids: dict[str, int] = {token["content"]: token["id"] for token in added}
+        _require(all(each["special"] and " " not in each["content"] for each in added), "added token")
+        _require(not any(each[option] for each in added for option in options), "added token")
+        self.special_ids: dict[str, int] = {each["content"]: each["id"] for each in added}
         self.size = max([*ids.values(), *self.special_ids.values()]) + 1
-        self._normalizers = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
-        self._word = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
-        self._splitting = json.dumps(settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
 
         _require(settings["decoder"] is None or settings["decoder"]["type"] == "ByteLevel", "decoder")
         self._separator = b"" if settings["decoder"] else b" "
         self._spellings: list[bytes | None] = [None] * self.size
         for token, number in (ids | self.special_ids).items():
-            as_bytes = settings["decoder"] and all(each in _BYTE_VALUES for each in token)
-            self._spellings[number] = bytes(map(_BYTE_VALUES.get, token)) if as_bytes else token.encode()
+            as_bytes = settings["decoder"] and all(each in BYTE_VALUES for each in token)
+            self._spellings[number] = bytes(map(BYTE_VALUES.get, token)) if as_bytes else token.encode()
 
     @classmethod
     def from_file(cls, path: str | Path) -> Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"))
 
-    def words(self, text: str) -> list[str]:
-        """Normalize a text without special tokens, and split it into the words that are merged separately.
+    def encode(self, texts: pa.Array, special_tokens: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and their offsets.
 
-        Unicode tables differ between libraries in their newer characters. A text with any of those is
-        split by the library that defines the format, which is exact and several times slower.
+        Texts are cut at spaces. Each distinct piece is split once, and each distinct word merged once.
         """
-        if not text.isascii() and _newer_character().search(text):
-            normalizer, splitter = self._exact_splitter.normalizer, self._exact_splitter.pre_tokenizer
-            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
-            return [bytes(map(_BYTE_VALUES.get, piece)).decode() for piece, _ in pieces]
-        for normalize in self._normalizers:
-            text = normalize(text)
-        return self._word.findall(text, concurrent=False)
+        content, offsets = flat_bytes(texts)
+        is_cut = self._splitter.safe_cuts(content)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = byte_strings(content, cuts).view(pa.large_string()).dictionary_encode()
+        ids, ends = gathered(*self._encode_pieces(pieces.dictionary, special_tokens), pieces.indices.to_numpy())
+        return ids, ends[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Ids that the vocabulary lacks are skipped, and bytes that aren't UTF-8 become U+FFFD."""
@@ -93,58 +84,48 @@ class Vocabulary:
         joined = pc.binary_join(lists(spelled, offsets), pa.scalar(self._separator))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _encode_pieces(self, pieces: pa.Array, special_tokens: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Plain pieces are split together. The few others are split one by one, and their words follow at the end."""
+        spellings = sorted(self.special_ids, key=len, reverse=True) if special_tokens else []
+        special = re.compile(f"({'|'.join(map(re.escape, spellings))})" if spellings else r"(?!)")
+        plain = pieces.to_numpy(zero_copy_only=False).tolist()
+        whole, starts, apart = "".join(plain), offsets_of(pc.utf8_length(pieces).to_numpy()), set()
+        for pattern in (self._splitter.unusual, special)[: 1 + bool(spellings)]:
+            at = 0
+            while found := pattern.search(whole, at):
+                apart.add(piece := int(np.searchsorted(starts, found.start(), "right")) - 1)
+                at = starts[piece + 1]
+
+        late_words, late_ends, special_at, rows = [], [], {}, np.arange(len(plain))
+        for piece in apart:
+            for number, part in enumerate(special.split(plain[piece])):
+                if number % 2:
+                    special_at[len(late_words)] = self.special_ids[part]
+                late_words += [part] if number % 2 else self._splitter.split_any(part)
+            rows[piece], plain[piece] = len(plain) + len(late_ends), ""
+            late_ends.append(len(late_words))
+        words, counts = self._splitter.split_plain(plain)
+        word_offsets = np.append(offsets_of(counts), len(words) + np.array(late_ends, np.int64))
+        specials = {len(words) + at: number for at, number in special_at.items()}
+        tokens, ends = self._encode_words(pa.concat_arrays([words, pa.array(late_words, pa.string())]), specials)
+        return gathered(tokens, ends[word_offsets], rows)
+
+    def _encode_words(self, words: pa.Array, specials: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """``specials`` gives the ids of the words at some positions, which are not merged."""
+        coded = words.dictionary_encode()
+        content, offsets = flat_bytes(coded.dictionary)
+        symbols, finals = self._byte_ids[content], offsets[1:] - 1
+        symbols[finals] = self._final_byte_ids[content[finals]]
+        tokens, counts = self._merges.apply(symbols, offsets)
+        rows = coded.indices.to_numpy().copy()
+        rows[list(specials)] = len(counts) + np.arange(len(specials))
+        tokens = np.append(tokens, np.array(list(specials.values()), np.int32))
+        return gathered(tokens, offsets_of(np.append(counts, np.ones(len(specials), np.int64))), rows)
+
     @cached_property
     def _spelling_array(self) -> pa.Array:
         return pa.array([*self._spellings, None], pa.binary())
 
-    @cached_property
-    def _exact_splitter(self) -> tokenizers.Tokenizer:
-        return tokenizers.Tokenizer.from_str(self._splitting)
-
-
-class Encoder:
-    """Encodes batches of texts. Each distinct word is merged once, together with the batch's other new words."""
-
-    def __init__(self, vocabulary: Vocabulary, special_tokens: bool = True) -> None:
-        self._vocabulary = vocabulary
-        self._specials = sorted(vocabulary.special_ids, key=len, reverse=True) if special_tokens else []
-        self._special = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")") if self._specials else None
-        self._forget()
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
-        if len(self._numbers) > CACHED_WORDS:
-            self._forget()
-        known = len(self._numbers)
-        numbered = [np.fromiter(self._word_numbers(text), np.int32) for text in texts]
-        self._learn(list(itertools.islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
-        words = np.concatenate([np.zeros(0, np.int32), *numbered])
-        starts = self._offsets[words]
-        counts = self._offsets[words + 1] - starts
-        return self._tokens[ranges(starts, counts)], offsets_of(counts)[offsets_of(list(map(len, numbered)))]
-
-    def _word_numbers(self, text: str) -> Iterator[int]:
-        number, words = self._numbers.__getitem__, self._vocabulary.words
-        pieces = self._special.split(text) if self._special else [text]
-        if len(pieces) == 1:
-            return map(number, words(text))
-        runs = ([self._specials.index(each)] if at % 2 else map(number, words(each)) for at, each in enumerate(pieces))
-        return itertools.chain.from_iterable(runs)
-
-    def _learn(self, words: list[str]) -> None:
-        content, offsets = flat_bytes(pa.array(words, pa.string()))
-        symbols, finals = self._vocabulary.byte_ids[content], offsets[1:] - 1
-        symbols[finals] = self._vocabulary.final_byte_ids[content[finals]]
-        tokens, counts = self._vocabulary.merges.apply(symbols, offsets)
-        self._offsets = np.concatenate([self._offsets, len(self._tokens) + np.cumsum(counts)])
-        self._tokens = np.concatenate([self._tokens, tokens])
-
-    def _forget(self) -> None:
-        """Words are numbered as they first appear. The special tokens take the first numbers."""
-        self._numbers: dict[str, int] = defaultdict(itertools.count(len(self._specials)).__next__)
-        self._tokens = np.array([self._vocabulary.special_ids[each] for each in self._specials], np.int32)
-        self._offsets = np.arange(len(self._specials) + 1)
-
 
 def encode_texts(
     documents: DataFrame,
@@ -161,15 +142,14 @@ def encode_texts(
     task. A null or empty text has no tokens. Repeated rows stay, and new columns replace any of the
     same name.
     """
-    shared, encoders = documents.sparkSession.sparkContext.broadcast(vocabulary), []
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array) -> dict:
-        if not encoders:
-            encoders.append(Encoder(shared.value, special_tokens))
-        ids = lists(*encoders[0].encode(texts.to_pylist()))
+        ids = lists(*shared.value.encode(texts, special_tokens))
         return {"token_ids": ids, "decoded": shared.value.decode(ids) if decode else None}
 
-    return annotate(documents, text_of(text), "token_ids array<int>" + ", decoded string" * decode, encode)
+    schema = "token_ids array<int>" + ", decoded string" * decode
+    return annotate(documents, text_of(text), schema, encode, ENCODED_AT_ONCE)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -182,61 +162,6 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "tok
     return annotate(rows, ids, "decoded string", lambda batch: {"decoded": shared.value.decode(batch)}, 1 << 19)
 
 
-def _byte_characters() -> list[str]:
-    """Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 onwards."""
-    spare = itertools.count(256)
-    return [chr(code if chr(code).isprintable() and code != 32 else next(spare)) for code in range(256)]
-
-
-_BYTE_CHARACTERS = _byte_characters()
-_BYTE_VALUES = {character: code for code, character in enumerate(_BYTE_CHARACTERS)}
-
-
 def _require(supported: bool, part: str) -> None:
     if not supported:
         raise ValueError(f"this tokenizer's {part} isn't supported")
-
-
-def _steps(setting: dict | None, members: str) -> list[dict]:
-    return [] if setting is None else setting[members] if setting["type"] == "Sequence" else [setting]
-
-
-def _normalizer(step: dict) -> Callable[[str], str]:
-    if step["type"] in ("NFC", "NFD", "NFKC", "NFKD"):
-        return partial(unicodedata.normalize, step["type"])
-    if step["type"] == "Lowercase":
-        return _lower_case
-    _require(step["type"] == "Replace", "normalizer")
-    pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-    if (pattern, step["content"]) == (r"\s+", " "):
-        pattern = r" \s+|[^\S ]\s*"  # The same, but without replacing each single space by itself.
-    return partial(_replace, regex.compile(pattern), step["content"].replace("\\", r"\\"))
-
-
-def _replace(pattern: regex.Pattern, replacement: str, text: str) -> str:
-    return pattern.sub(replacement, text, concurrent=False)
-
-
-def _lower_case(text: str) -> str:
-    """Character by character, so without Python's special form of a sigma at the end of a word."""
-    return text.replace("Σ", "σ").lower()
-
-
-def _word_pattern(steps: list[dict]) -> regex.Pattern:
-    _require(bool(steps) and steps[-1]["type"] == "ByteLevel" and not steps[-1]["add_prefix_space"], "pre-tokenizer")
-    if steps[-1].get("use_regex", True):
-        _require(len(steps) == 1, "pre-tokenizer")
-        return regex.compile(BYTE_LEVEL_WORDS)
-    keeps_matches = steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-    _require(len(steps) == 2 and keeps_matches and "Regex" in steps[0]["pattern"], "pre-tokenizer")
-    pattern = regex.compile(steps[0]["pattern"]["Regex"])
-    _require(not pattern.groups and not pattern.match(""), "split pattern")
-    return pattern
-
-
-@cache
-def _newer_character() -> re.Pattern[str]:
-    """Matches whatever lies outside the basic plane or has been added or reclassified since Unicode 3.2."""
-    then, now = unicodedata.ucd_3_2_0.category, unicodedata.category
-    settled = "".join(each for each in map(chr, range(0x10000)) if then(each) != "Cn" and then(each)[0] == now(each)[0])
-    return re.compile(f"[^{re.escape(settled)}]")

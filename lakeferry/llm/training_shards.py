@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
 from lakeferry.llm.arrays import byte_strings, flat_bytes, offsets_of, owners, ranges
-from lakeferry.llm.bpe import Encoder, Vocabulary
+from lakeferry.llm.bpe import ENCODED_AT_ONCE, Vocabulary
 from lakeferry.llm.permutation import FeistelPermutation
 from lakeferry.llm.tasks import map_batches, shuffles_released, slices, store, text_of
 from lakeferry.session import new_workspace
@@ -141,7 +141,7 @@ def scan_training_shards(folder: Location) -> DataFrame:
 
 
 def read_sequences(folder: str | Path, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """For a trainer without Spark: the sequences of a mounted folder in training order, from ``first_slot`` on."""
+    """For a trainer without a session: the sequences of a mounted folder in training order, from ``first_slot`` on."""
     layout = Layout(**json.loads((Path(folder) / LAYOUT_FILE).read_text()))
     first_shard, skipped = divmod(first_slot, layout.shard_sequences)
     for shard in range(first_shard, layout.shards):
@@ -154,10 +154,10 @@ def read_sequences(folder: str | Path, first_slot: int = 0) -> Iterator[np.ndarr
 
 def _encode(vocabulary: Vocabulary, end_token: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Each document's tokens, and where they start among those of its range of ids."""
-    encoder, part, written = Encoder(vocabulary, special_tokens=False), TaskContext.get().partitionId(), 0
+    part, written = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in slices(batch["text"]):
-            ids, offsets = encoder.encode(batch["text"][rows].to_pylist())
+        for rows in slices(batch["text"], ENCODED_AT_ONCE):
+            ids, offsets = vocabulary.encode(batch["text"][rows], special_tokens=False)
             ids, offsets = np.insert(ids, offsets[1:], end_token), offsets + np.arange(len(offsets))
             yield {
                 "part": np.full(len(offsets) - 1, part),

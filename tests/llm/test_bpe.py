@@ -4,17 +4,18 @@ import random
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeferry.llm import bpe, jobs
-from lakeferry.llm.bpe import Encoder, Vocabulary, decode_tokens, encode_texts
+from lakeferry.llm import jobs
+from lakeferry.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from lakeferry.llm.tables import BYTE_VOCABULARY, WORD_VOCABULARY
 from lakeferry.sources.local import local_frame
-from tests.llm.support import documents, in_order, prose, tokenizer_file
+from tests.llm.support import documents, in_order, tokenizer_file
 
 FILES = [WORD_VOCABULARY, BYTE_VOCABULARY]
 ODD_TEXTS = [
@@ -32,9 +33,12 @@ def both(name):
     return Vocabulary.from_file(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
 
-def assert_encodes_alike(name, texts, encoder=None):
-    vocabulary, library = both(name)
-    ids, offsets = (encoder or Encoder(vocabulary)).encode(texts)
+def definition_of(name):
+    return json.loads(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+
+
+def assert_encodes_alike(vocabulary, library, texts):
+    ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     for text, start, end in zip(texts, offsets, offsets[1:]):
         assert ids[start:end].tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text[:80])
 
@@ -42,21 +46,27 @@ def assert_encodes_alike(name, texts, encoder=None):
 @pytest.mark.parametrize("name", FILES)
 def test_every_character_of_the_basic_plane_encodes_as_in_the_library(name):
     characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
-    assert_encodes_alike(name, [f"a{each}1{each}. {each}\u0323\u0301 " for each in characters])
+    assert_encodes_alike(*both(name), [f"a{each}1{each}. {each}\u0323\u0301 a {each}  " for each in characters])
 
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text(" \n'sltABé.1"), max_size=4))
+@given(texts=st.lists(st.text() | st.text("  \n\xa0'sltABé.1"), max_size=4))
 def test_any_texts_encode_as_in_the_library(name, texts):
-    assert_encodes_alike(name, texts)
+    assert_encodes_alike(*both(name), texts)
 
 
-def test_the_word_cache_changes_nothing_when_it_overflows(monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
-    dice, encoder = random.Random(1), Encoder(both(WORD_VOCABULARY)[0])
-    for _ in range(6):
-        assert_encodes_alike(WORD_VOCABULARY, [f"the {prose(dice, 30)} <|endoftext|>"], encoder)
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "NFKC"}, "added_tokens": []},
+        {"normalizer": {"type": "Lowercase"}, "added_tokens": []},
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}},
+    ],
+)
+def test_other_settings_encode_as_in_the_library(change):
+    definition = json.dumps(definition_of(BYTE_VOCABULARY) | change)
+    assert_encodes_alike(Vocabulary(definition), Tokenizer.from_str(definition), ODD_TEXTS)
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -66,6 +76,8 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, name):
     result = decode_tokens(encode_texts(documents(spark, texts), vocabulary), vocabulary)
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert in_order(result, "token_ids") == expected
+    at_once = encode_texts(documents(spark, texts), vocabulary, decode=True)
+    assert in_order(at_once, "decoded") == in_order(result, "decoded")
     assert in_order(result, "decoded") == [library.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
@@ -82,9 +94,8 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 
 def test_a_setting_that_cannot_be_honoured_is_refused():
-    definition = json.loads(Path(tokenizer_file(BYTE_VOCABULARY)).read_text(encoding="utf-8"))
-    with pytest.raises(ValueError, match="normalizer"):
-        Vocabulary(json.dumps(definition | {"normalizer": {"type": "BertNormalizer"}}))
+    with pytest.raises(ValueError, match="decoder"):
+        Vocabulary(json.dumps(definition_of(BYTE_VOCABULARY) | {"decoder": {"type": "WordPiece"}}))
 
 
 def test_the_job_s_digests_are_those_of_the_library_s_output(spark, sample_data):
