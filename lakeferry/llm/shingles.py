@@ -55,7 +55,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = pieces.flatten().dictionary_encode()
-    spellings = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     real = pc.binary_length(pieces.flatten()).to_numpy() > 0
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[coded.indices.to_numpy()[real]]
     counts = np.bincount(owners(pc.list_value_length(pieces).to_numpy())[real], minlength=len(texts))
