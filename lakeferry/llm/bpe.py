@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -89,12 +90,10 @@ class Vocabulary:
         spellings = sorted(self.special_ids, key=len, reverse=True) if special_tokens else []
         special = re.compile(f"({'|'.join(map(re.escape, spellings))})" if spellings else r"(?!)")
         plain = pieces.to_numpy(zero_copy_only=False).tolist()
-        whole, starts, apart = "".join(plain), offsets_of(pc.utf8_length(pieces).to_numpy()), set()
-        for pattern in (self._splitter.unusual, special)[: 1 + bool(spellings)]:
-            at = 0
-            while found := pattern.search(whole, at):
-                apart.add(piece := int(np.searchsorted(starts, found.start(), "right")) - 1)
-                at = starts[piece + 1]
+        whole, starts = "".join(plain), offsets_of(pc.utf8_length(pieces).to_numpy())
+        apart = set(_pieces_with(self._splitter.unusual, whole, starts))
+        if spellings:
+            apart.update(_pieces_with(special, whole, starts))
 
         late_words, late_ends, special_at, rows = [], [], {}, np.arange(len(plain))
         for piece in apart:
@@ -139,8 +138,8 @@ def encode_texts(
 
     With ``special_tokens``, their spellings in a text become those tokens; otherwise they are plain
     text. ``decode`` adds what :func:`decode_tokens` would, without a second Python process for each
-    task. A null or empty text has no tokens. Repeated rows stay, and new columns replace any of the
-    same name.
+    task. Texts of any length are encoded whole, and a null or empty one has no tokens. Repeated rows
+    stay, an empty table stays empty, and new columns replace any of the same name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -162,6 +161,15 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "tok
     return annotate(rows, ids, "decoded string", lambda batch: {"decoded": shared.value.decode(batch)}, 1 << 19)
 
 
+def _pieces_with(pattern: re.Pattern[str], whole: str, starts: np.ndarray) -> Iterator[int]:
+    """The pieces of ``whole``, which begin at ``starts``, in which a match begins."""
+    at = 0
+    while found := pattern.search(whole, at):
+        piece = int(np.searchsorted(starts, found.start(), "right")) - 1
+        yield piece
+        at = starts[piece + 1]
+
+
 def _require(supported: bool, part: str) -> None:
     if not supported:
         raise ValueError(f"this tokenizer's {part} isn't supported")

@@ -87,7 +87,8 @@ def write_training_shards(
 
     Special tokens spelled in a text stay plain text. Null and empty texts add nothing, repeated rows are
     all written, null ids come first, and equal ids are ordered by their texts. An empty corpus gives a
-    layout without shards. The shards are written in ``passes``, which divides the shuffle space needed.
+    layout without shards, and other columns are ignored. A text of any length continues in the next
+    sequence. The shards are written in ``passes``, which divides the shuffle space needed.
     """
     if folder.exists():
         raise FileExistsError(folder.path)
