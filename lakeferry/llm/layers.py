@@ -27,6 +27,9 @@ _ESCAPE = re.compile(
     rb"|\x00|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _ESCAPE_LEADS = b"%\\&\x00\xc2\xe2\xef"
+# No escape, encoded run or secret reaches across two plain words, or across a character that no escape begins with.
+# The pattern reads the same in reversed bytes.
+_GAP = re.compile(rb"\s[A-Za-z]++ [A-Za-z]++\s|[\xc3-\xe1\xe3-\xee\xf0-\xf4]")
 
 # Sixteen digits hold the shortest secret. A line break continues a run after a full line, as in mail.
 _BASE64 = re.compile(rb"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+")
@@ -96,27 +99,43 @@ class Layer:
 
 def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """Everything that one more decoding reveals. Decompression stops soon after ``max_bytes``."""
-    yield from _unescaped(layer)
+    for start, end in _escaped_stretches(layer):
+        yield from _unescaped(layer, start, end)
     yield from _base64_runs(layer)
     if layer.parent is not None:
         yield from _utf16_runs(layer)
         yield from _archives(layer, max_bytes)
 
 
-def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """The whole layer with each escape replaced, since a name and its value may be escaped differently."""
-    content = layer.content
+def _escaped_stretches(layer: Layer) -> Iterator[tuple[int, int]]:
+    """The parts to unescape, each as a whole, since a name and its value may be escaped differently.
+
+    In the original text these reach from gap to gap, so that deep nesting costs only its own stretch and
+    the prose around it is read once. A decoded layer may be binary, where gaps mean nothing, and is one part.
+    """
+    content, size = layer.content, len(layer.content)
     if not any(lead in content for lead in _ESCAPE_LEADS):
         return
-    pieces, cuts, step = [], [0], "unicode"
-    for escape in _ESCAPE.finditer(content):
+    if layer.parent is not None:
+        yield 0, size
+        return
+    backwards, end = content[::-1], 0
+    while escape := _ESCAPE.search(content, end):
+        before, after = _GAP.search(backwards, size - escape.start()), _GAP.search(content, escape.end())
+        end = after.end() if after else size
+        yield size - before.end() if before else 0, end
+
+
+def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    content, pieces, cuts, step = layer.content, [], [start], "unicode"
+    for escape in _ESCAPE.finditer(content, start, end):
         pieces += content[cuts[-1] : escape.start()], _meaning(escape)
         cuts += escape.span()
         step = "url" if escape.lastgroup == "url" else step
-    pieces.append(content[cuts[-1] :])
+    pieces.append(content[cuts[-1] : end])
     decoded = b"".join(pieces)
-    if decoded and decoded != content:
-        sizes, bounds = np.fromiter(map(len, pieces), np.int64), np.array([*cuts, len(content)])
+    if decoded and decoded != content[start:end]:
+        sizes, bounds = np.fromiter(map(len, pieces), np.int64), np.array([*cuts, end])
         kept = sizes > 0
         yield Layer(decoded, step, layer, (np.cumsum(sizes) - sizes)[kept], bounds[:-1][kept], bounds[1:][kept])
 

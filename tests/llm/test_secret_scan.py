@@ -6,6 +6,7 @@ import gzip
 import lzma
 import re
 import zlib
+from unittest.mock import patch
 from urllib.parse import quote
 
 import pytest
@@ -13,7 +14,7 @@ import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakeferry.llm import secret_scan
+from lakeferry.llm import layers, secret_scan
 from lakeferry.llm.layers import Layer
 from lakeferry.llm.secret_scan import UNSCANNED, find_secrets, redact_secrets, scan_secrets
 from tests.llm.support import documents, in_order
@@ -74,6 +75,22 @@ def test_a_decoded_span_covers_just_its_source():
     assert (text[found.start : found.end], found.layers) == ("%2541bc%44efg", ["url", "url"])
 
 
+@given(st.lists(st.sampled_from([*PIECES, " the ", " token ", "abcdefg", "%2520", "&#58;", "＝", "\n"]), max_size=30))
+def test_unescaping_from_gap_to_gap_finds_what_unescaping_the_whole_text_does(pieces):
+    content = "".join(pieces).encode()
+    with patch.object(layers, "_GAP", re.compile(rb"(?!)")):
+        whole = find_secrets(content)
+    assert [each[:3] for each in find_secrets(content)] == [each[:3] for each in whole]
+
+
+@pytest.mark.parametrize("words", ["plain words here ", "普通的文字"])
+def test_deep_nesting_costs_only_its_own_stretch_of_a_long_text(words):
+    around, nested = words * 20_000, f"token&{'amp;' * 40}#61;abcdefg"
+    text = f"{around} {nested} {around}"
+    [found] = find_secrets(text.encode(), max_decoded_bytes=0)
+    assert (found.kind, text[found.start : found.end], len(found.layers)) == ("assign", "abcdefg", 41)
+
+
 def test_base64_is_found_behind_other_base64_digits():
     for lead in ("", "a", "a/", "ab/"):
         assert find_secrets(lead.encode() + base64.b64encode(SECRET))
