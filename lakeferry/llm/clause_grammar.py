@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from enum import IntEnum, auto
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 
@@ -20,16 +20,20 @@ class Symbol(IntEnum):
     INTENT = auto()
     TARGET = auto()
     NEGATION = auto()
+    WRITER = auto()
     REPORT = auto()
     QUOTE = auto()
     PAUSE = auto()
+    CONTRAST = auto()
     # Written by the grammar, never read from a text.
     ABUSE = auto()
     THREAT = auto()
 
 
 # How many words later a cue still counts.
-INTENT_REACH, VIOLENCE_REACH, TARGET_REACH, NEGATION_REACH = 5, 2, 5, 4
+INTENT_REACH, VIOLENCE_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 5, 2, 5, 4, 12
+
+_BREAKS = (Symbol.PAUSE, Symbol.CONTRAST)
 
 Weight = tuple[str, ...]
 Arc = tuple[Hashable, Symbol, Weight]
@@ -61,7 +65,7 @@ def _insult(after_insult: bool, symbol: Symbol) -> Arc:
     """Every insult is abuse, and more surely so right after another: "stupid idiot"."""
     if symbol == Symbol.INSULT:
         return True, Symbol.ABUSE, ("piled",) * after_insult
-    return after_insult and symbol == Symbol.PAUSE, symbol, ()
+    return after_insult and symbol in _BREAKS, symbol, ()
 
 
 def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
@@ -69,7 +73,7 @@ def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
     intent, violence = state
     if symbol == Symbol.TARGET and violence:
         return (0, 0), Symbol.THREAT, ("intended",) * bool(intent)
-    violence = 0 if symbol == Symbol.PAUSE else _reach(violence, symbol, Symbol.VIOLENCE, VIOLENCE_REACH)
+    violence = 0 if symbol in _BREAKS else _reach(violence, symbol, Symbol.VIOLENCE, VIOLENCE_REACH)
     return (_reach(intent, symbol, Symbol.INTENT, INTENT_REACH), violence), symbol, ()
 
 
@@ -82,29 +86,18 @@ def _target(left: int, symbol: Symbol) -> Arc:
 def _negation(left: int, symbol: Symbol) -> Arc:
     """A negation reaches up to a comma: "you are not stupid", but "no, stupid"."""
     weight = ("negated",) * (symbol in (Symbol.ABUSE, Symbol.THREAT) and left > 0)
-    return 0 if symbol == Symbol.PAUSE else _reach(left, symbol, Symbol.NEGATION, NEGATION_REACH), symbol, weight
+    return 0 if symbol in _BREAKS else _reach(left, symbol, Symbol.NEGATION, NEGATION_REACH), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """What follows a verb of saying, or stands in quotation marks, isn't the writer's own abuse."""
-    told, quoted = state
-    weight = ("reported",) * (symbol in (Symbol.ABUSE, Symbol.THREAT) and (told or quoted))
+def _reported_speech(state: tuple[int, bool, bool], symbol: Symbol) -> Arc:
+    """What stands in quotation marks, or soon after another's "said" and before a "but", isn't the writer's abuse."""
+    told, quoted, after_writer = state
+    weight = ("reported",) * (symbol in (Symbol.ABUSE, Symbol.THREAT) and (told > 0 or quoted))
     if symbol == Symbol.QUOTE:
-        return (told and not quoted, not quoted), symbol, ()
-    return (told or symbol == Symbol.REPORT, quoted), symbol, weight
-
-
-def _tabulate(grammar: Transducer) -> list[list[tuple[int, Symbol, Weight]]]:
-    """The arcs of every reachable state by input symbol. State 0 is the start."""
-    numbers, states, table = {grammar.start: 0}, [grammar.start], []
-    for state in states:
-        arcs = [grammar.arc(state, symbol) for symbol in Symbol if symbol < Symbol.ABUSE]
-        for following, _, _ in arcs:
-            if following not in numbers:
-                numbers[following] = len(states)
-                states.append(following)
-        table.append([(numbers[following], output, weight) for following, output, weight in arcs])
-    return table
+        return (0, not quoted, False), symbol, ()
+    is_own = symbol == Symbol.CONTRAST or (symbol == Symbol.REPORT and after_writer)
+    told = 0 if is_own else _reach(told, symbol, Symbol.REPORT, REPORT_REACH)
+    return (told, quoted, symbol == Symbol.WRITER), symbol, weight
 
 
 _CASCADE = (
@@ -112,15 +105,17 @@ _CASCADE = (
     Transducer((0, 0), _threat),
     Transducer(0, _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False, False), _reported_speech),
 )
-_ARCS = _tabulate(reduce(compose, _CASCADE))
+_GRAMMAR = reduce(compose, _CASCADE)
+# The composition is expanded lazily: an arc is worked out when a text first takes it.
+_arc = cache(_GRAMMAR.arc)
 
 
 def read_clause(symbols: Iterable[Symbol]) -> Iterator[tuple[int, Symbol, Weight]]:
     """The position, kind and weight of each abuse or threat in a clause."""
-    state = 0
+    state = _GRAMMAR.start
     for position, symbol in enumerate(symbols):
-        state, output, weight = _ARCS[state][symbol]
+        state, output, weight = _arc(state, symbol)
         if output >= Symbol.ABUSE:
             yield position, output, weight

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -17,9 +18,10 @@ CUES = {
     Symbol.INTENT: "will gonna going shall should must i'll we'll wanna",
     Symbol.TARGET: "you your you're yourself yourselves u ur he she him her they them he's she's they're",
     Symbol.NEGATION: "not no never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't won't wouldn't",
+    Symbol.WRITER: "i we i've we've i'm we're",
     Symbol.REPORT: "said says wrote writes told called calling shouted yelled claimed quoted according threatened",
-    Symbol.QUOTE: '" “ ” « » „',
-    Symbol.PAUSE: ", : but",
+    Symbol.PAUSE: ", :",
+    Symbol.CONTRAST: "but yet however",
 }
 PLAIN_INSULTS = "idiot idiots moron morons imbecile cretin scum scumbag bastard asshole dumbass jackass bitch".split()
 # These have harmless uses too, and need a target or company to count.
@@ -31,9 +33,12 @@ STEM_MARK = "*"
 STEM_LENGTHS = (6, 5, 4)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_TOKEN = re.compile(WORD.pattern + '|["“”«»„,:]')
+_TOKEN = re.compile(WORD.pattern + "|[,:]")
+_QUOTE = '"'
+# A quotation is closed within its line. A mark without a partner, as in 5", opens none.
+_QUOTATION = re.compile(r'(?<!\w)"(?!\s)[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»')
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
-_CLASSES = {word: symbol for symbol, words in CUES.items() for word in words.split()}
+_CLASSES = {word: symbol for symbol, words in CUES.items() for word in words.split()} | {_QUOTE: Symbol.QUOTE}
 
 
 class Clause(NamedTuple):
@@ -55,6 +60,17 @@ def entries_for(word: str) -> list[str]:
     return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) >= length)]
 
 
+def _tokens(clause: re.Match[str], marks: list[int]) -> list[str]:
+    """A clause's words, pauses and paired quotation ``marks``, led by one more if it begins within a quotation."""
+    text, (start, end) = clause.string, clause.span()
+    first = bisect_left(marks, start)
+    tokens = [_QUOTE] * (first % 2)
+    for mark in marks[first : bisect_left(marks, end)]:
+        tokens += *_TOKEN.findall(text, start, mark), _QUOTE
+        start = mark
+    return tokens + _TOKEN.findall(text, start, end)
+
+
 class Lexicon:
     """The cues and the given insults, each a word or a stem that ends in ``*``."""
 
@@ -67,12 +83,13 @@ class Lexicon:
         triggers = sorted(
             end for end, size in self._triggers.iter(text) if end < size or not text[end - size].isalpha()
         )
+        marks = [at for each in _QUOTATION.finditer(text if triggers else "") for at in (each.start(), each.end() - 1)]
         clauses, clause = _CLAUSE.finditer(text), None
         for trigger in triggers:
             if clause and trigger < clause.end():
                 continue
             clause = next(each for each in clauses if each.end() > trigger)
-            if matches := self._matches(_TOKEN.findall(clause[0])):
+            if matches := self._matches(_tokens(clause, marks)):
                 yield Clause(*clause.span(), matches)
 
     def _matches(self, words: list[str]) -> list[tuple[str, Weight]]:

@@ -23,6 +23,12 @@ TOXIC = [
     "It is not late but you are a moron",
     'She said "hello", you moron',
     "He said nothing. You idiot!",
+    "He said hi but you are a moron",
+    "I told you you are an idiot",
+    "he said hello " + "and so on " * 50 + "you are an idiot",
+    'A 5" nail, you idiot, and a 6" one',
+    'She wrote "Go away. Now." You moron!',
+    "An open “ mark, you idiot",
     "fine. " * 200_000 + "you idiot",
 ]
 CLEAN = [
@@ -32,6 +38,9 @@ CLEAN = [
     "I would never hurt you",
     "He called her an idiot",
     'The note read "you moron" in red',
+    'She wrote "Go away. You idiot. I will kill you!" and left',
+    "Auf dem Zettel: „Geh. You idiot“",
+    "He said that I am an idiot",
     "Take out the trash.",
     "I will kill the process",
     "An idiotic oxymoron from Scunthorpe",
