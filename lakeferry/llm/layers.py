@@ -6,6 +6,7 @@ import binascii
 import bz2
 import lzma
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,12 +22,15 @@ _ESCAPE = re.compile(
     rb"|(?:\\u|%u)(?P<unit>[0-9A-Fa-f]{4})|\\U(?P<wide>000[0-9A-Fa-f]{5})|&\#[xX](?P<hex>[0-9A-Fa-f]{1,5});"
     rb"|&\#(?P<decimal>[0-9]{1,6});"
     rb"|&(?P<entity>[a-z]{2,8};)"
-    rb"|\\(?P<quoted>[\"'/\\])"
+    rb"|\\(?P<quoted>[\"'/\\nrt])"
     # Full-width forms of ASCII, then characters that show as nothing: NUL, soft hyphen, zero widths.
     rb"|\xef(?P<full_width>\xbc[\x81-\xbf]|\xbd[\x80-\x9e])"
     rb"|\x00|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _ESCAPE_LEADS = b"%\\&\x00\xc2\xe2\xef"
+_CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
+# Web forms write a space as a plus. One that stands beside a URL escape is therefore read both ways.
+_FORM_SPACE = re.compile(rb"\+%[0-9A-Fa-f]{2}|%[0-9A-Fa-f]{2}\+")
 # No escape, encoded run or secret reaches across two plain words, or across a character that no escape begins with.
 # The pattern reads the same in reversed bytes.
 _GAP = re.compile(rb"\s[A-Za-z]++ [A-Za-z]++\s|[\xc3-\xe1\xe3-\xee\xf0-\xf4]")
@@ -35,10 +39,10 @@ _GAP = re.compile(rb"\s[A-Za-z]++ [A-Za-z]++\s|[\xc3-\xe1\xe3-\xee\xf0-\xf4]")
 _BASE64 = re.compile(rb"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+")
 _STANDARD_DIGITS = bytes.maketrans(b"-_", b"+/")
 
-# The first bytes of each compressed format.
+# The first bytes of each compressed format; for zip, the fixed header of a deflated member.
 _ARCHIVE = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<zstd>\x28\xb5\x2f\xfd)"
-    rb"|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)"
+    rb"|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)|(?P<zip>PK\x03\x04(?s:.{4}\x08\x00.{20}))"
 )
 _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
@@ -46,6 +50,7 @@ _DECOMPRESSORS = {
     "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=1 << 27).decompressobj(),
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
 _DAMAGE = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError, EOFError)
 # Archives are fed in steps so small that even a bomb can't get far beyond its allowance.
@@ -101,6 +106,8 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """Everything that one more decoding reveals. Decompression stops soon after ``max_bytes``."""
     for start, end in _escaped_stretches(layer):
         yield from _unescaped(layer, start, end)
+        if _FORM_SPACE.search(layer.content, start, end):
+            yield from _unescaped(layer, start, end, plus=b" ")
     yield from _base64_runs(layer)
     if layer.parent is not None:
         yield from _utf16_runs(layer)
@@ -126,13 +133,13 @@ def _escaped_stretches(layer: Layer) -> Iterator[tuple[int, int]]:
         yield size - before.end() if before else 0, end
 
 
-def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+def _unescaped(layer: Layer, start: int, end: int, plus: bytes = b"+") -> Iterator[Layer]:
     content, pieces, cuts, step = layer.content, [], [start], "unicode"
     for escape in _ESCAPE.finditer(content, start, end):
-        pieces += content[cuts[-1] : escape.start()], _meaning(escape)
+        pieces += content[cuts[-1] : escape.start()].replace(b"+", plus), _meaning(escape)
         cuts += escape.span()
         step = "url" if escape.lastgroup == "url" else step
-    pieces.append(content[cuts[-1] : end])
+    pieces.append(content[cuts[-1] : end].replace(b"+", plus))
     decoded = b"".join(pieces)
     if decoded and decoded != content[start:end]:
         sizes, bounds = np.fromiter(map(len, pieces), np.int64), np.array([*cuts, end])
@@ -148,7 +155,7 @@ def _meaning(escape: re.Match[bytes]) -> bytes:
     if kind in ("url", "byte"):
         return bytes([int(value, 16)])
     if kind == "quoted":
-        return value
+        return _CONTROLS.get(value, value)
     if kind == "entity":
         return html5.get(value.decode(), escape[0].decode()).encode()
     if kind == "full_width":
@@ -176,25 +183,34 @@ def _utf16_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _archives(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+    """Each archive's content. Together they stop soon after ``max_bytes``, beyond which each shows only its start."""
     for header in _ARCHIVE.finditer(layer.content):
-        try:
-            decoded, end = _decompress(header.lastgroup, layer.content, header.start(), max_bytes)
-        except _DAMAGE:
-            continue
+        kind, start = header.lastgroup, header.start()
+        if kind == "zip":
+            start = header.end() + sum(struct.unpack("<HH", header[0][-4:]))
+        decoded, end = _decompress(kind, layer.content, start, max(max_bytes, 0))
         if decoded:
-            yield _whole(decoded, header.lastgroup, layer, header.start(), end)
+            max_bytes -= len(decoded)
+            yield _whole(decoded, kind, layer, header.start(), end)
 
 
-def _decompress(kind: str, content: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
-    """What the archive at ``start`` holds, and where it ends. A truncated one gives what it has."""
-    decompressor, decoded = _DECOMPRESSORS[kind](), bytearray()
-    for at in range(start, len(content), _PACKED_STEP):
-        decoded += decompressor.decompress(content[at : at + _PACKED_STEP])
+def _decompress(kind: str, content: bytes, start: int, max_bytes: int, step: int = _PACKED_STEP) -> tuple[bytes, int]:
+    """What the archive at ``start`` holds, and where it ends. A cut or damaged one ends with its last output."""
+    decompressor, decoded, end = _DECOMPRESSORS[kind](), bytearray(), start
+    for at in range(start, len(content), step):
+        stop = min(at + step, len(content))
+        try:
+            output = decompressor.decompress(content[at:stop])
+        except _DAMAGE:
+            # A step that fails gives nothing, so a second reading goes byte by byte up to the damage.
+            return _decompress(kind, content, start, max_bytes, 1) if step > 1 else (bytes(decoded), end)
+        decoded += output
+        end = stop if output else end
         if decompressor.eof:
-            return bytes(decoded), min(at + _PACKED_STEP, len(content)) - len(decompressor.unused_data)
+            return bytes(decoded), stop - len(decompressor.unused_data)
         if len(decoded) > max_bytes:
-            break
-    return bytes(decoded), len(content)
+            return bytes(decoded), len(content)
+    return bytes(decoded), end
 
 
 def _whole(content: bytes, step: str, parent: Layer, start: int, end: int) -> Layer:

@@ -89,9 +89,10 @@ def redact_secrets(
 def find_secrets(content: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> list[Finding]:
     """Scan UTF-8 text, and every layer that can be decoded from it, until nothing new appears.
 
-    A layer that was already seen for the same place is skipped, which ends cycles such as an archive
-    that holds itself. Decompression bombs are stopped by an allowance of ``max_decoded_bytes`` plus a
-    multiple of the text's size; a layer beyond it is reported as ``unscanned`` rather than passed as clean.
+    A layer that was already decoded from the same place is skipped, which ends cycles such as an archive
+    that holds itself. Bombs are stopped by an allowance of ``max_decoded_bytes`` plus a multiple of the
+    text's size, from which each layer takes its bytes and the square of its depth. A layer beyond it is
+    reported as ``unscanned`` rather than passed as clean.
     """
     allowance = max_decoded_bytes + DECODED_PER_BYTE * len(content)
     found: dict[tuple[str, int, int], list[str]] = {}
@@ -102,11 +103,11 @@ def find_secrets(content: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) ->
             found.setdefault((kind, *layer.origin(start, end)), layer.steps())
         for inner in inner_layers(layer, max(allowance, 0)):
             place = inner.origin(0, len(inner.content))
-            identity = xxhash.xxh3_128_digest(inner.content), place
+            identity = xxhash.xxh3_128_digest(inner.content), place[0]
             if identity in seen:
                 continue
             seen.add(identity)
-            allowance -= len(inner.content)
+            allowance -= len(inner.content) + len(inner.steps()) ** 2
             if allowance < 0:
                 found.setdefault((UNSCANNED, *place), inner.steps())
             else:

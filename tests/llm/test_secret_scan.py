@@ -3,11 +3,14 @@
 import base64
 import bz2
 import gzip
+import io
+import json
 import lzma
 import re
+import zipfile
 import zlib
 from unittest.mock import patch
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -21,11 +24,22 @@ from tests.llm.support import documents, in_order
 
 SECRET = b"my password = 'Tr0ub4dor' ok"
 
+
+def zipped(*contents):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        for number, content in enumerate(contents):
+            members.writestr(zipfile.ZipInfo(f"{number}.env"), content, zipfile.ZIP_DEFLATED)
+    return archive.getvalue()
+
+
 ENCODERS = {
+    "form": lambda content: quote_plus(content).encode(),
     "url": lambda content: "".join(f"%{code:02x}" for code in content).encode(),
     "base64": base64.b64encode,
     "url-safe base64": lambda content: base64.urlsafe_b64encode(content).rstrip(b"="),
     "wrapped base64": lambda content: base64.encodebytes(b"." * 50 + content).strip(),
+    "wrapped base64 in JSON": lambda content: json.dumps(base64.encodebytes(b"." * 50 + content).decode()).encode(),
     "escapes": lambda content: "".join(f"\\u{code:04x}" for code in content).encode(),
     "entities": lambda content: "".join(f"&#{code};" for code in content).encode(),
     "full width": lambda content: "".join(chr(code + 0xFEE0 * (code > 32)) for code in content).encode(),
@@ -36,6 +50,7 @@ ENCODERS = {
     "zstd": lambda content: base64.b64encode(zstandard.compress(content)),
     "bzip2": lambda content: base64.b64encode(bz2.compress(content)),
     "xz": lambda content: base64.b64encode(lzma.compress(content)),
+    "zip": lambda content: base64.b64encode(zipped(b"nothing here", content)),
 }
 
 
@@ -96,6 +111,16 @@ def test_base64_is_found_behind_other_base64_digits():
         assert find_secrets(lead.encode() + base64.b64encode(SECRET))
 
 
+@pytest.mark.parametrize(
+    "compress", [gzip.compress, zlib.compress, lzma.compress, zstandard.ZstdCompressor(write_checksum=True).compress]
+)
+def test_a_wrong_checksum_does_not_hide_what_an_archive_holds(compress):
+    # The last byte is corrupted on purpose.
+    *intact, last = compress(b"ab" * 100 + SECRET)
+    found = find_secrets(base64.b64encode(bytes([*intact, last ^ 1])))
+    assert any(each.kind == "assign" and len(each.layers) == 2 for each in found)
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def itself(layer, max_bytes):
         yield Layer(layer.content, "gzip", layer, [0], [0], [len(layer.content)])
@@ -110,6 +135,18 @@ def test_a_decompression_bomb_is_reported_rather_than_passed():
     assert [each.kind for each in find_secrets(bomb)] == ["assign"]
 
 
+def test_endless_nesting_is_reported_for_its_own_stretch():
+    words, nested = "plain words here " * 100, f"&{'amp;' * 3000}"
+    [found] = find_secrets(f"{words}{nested} {words}".encode())
+    assert found.kind == UNSCANNED and 100 < len(found.layers) < 500 and found.end - found.start < len(nested) + 30
+
+
+def test_many_bombs_share_one_allowance():
+    archive = Layer(zipped(*[b" " * 1_000_000] * 50), "base64", Layer(b""))
+    sizes = [len(each.content) for each in layers.inner_layers(archive, 2_000_000) if each.step == "zip"]
+    assert len(sizes) == 50 and sum(sizes) < 5_000_000
+
+
 def test_redaction_masks_overlaps_once_and_leaves_other_texts_alone(spark):
     long = "word " * 400_000
     texts = [None, "", "nothing", f"é token={'a1' * 12}-x, AKIA{'Z' * 16}", long + "passwd: hunter22"]
