@@ -10,6 +10,7 @@ Repeated rows are judged alike, and only the stage for near duplicates reduces t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from lakeferry.llm.near_duplicates import drop_near_duplicates
 from lakeferry.llm.secret_scan import redact_secrets
 from lakeferry.llm.shingles import Similarity
 from lakeferry.llm.tables import WORD_VOCABULARY, read_table, read_vocabulary
-from lakeferry.llm.tasks import store
+from lakeferry.llm.tasks import store_once
 from lakeferry.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
 from lakeferry.session import new_workspace
+from lakeferry.storage.location import Location
 
 # Holds a whole input row while an operator adds its columns, so that none of the row's own is replaced.
 _ROW = "__row"
@@ -72,11 +74,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs, workspace = read_table(spark, sf_dir, "documents"), new_workspace(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, workspace: Location | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written below ``workspace`` and read again.
+
+    By default that is a new folder in the shared checkpoint folder. Given the workspace of a stopped run
+    over the same, unchanged tables, the pipeline continues after the last stage that it finished.
+    """
+    docs, workspace = read_table(spark, sf_dir, "documents"), workspace or new_workspace(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), workspace / name)
+        docs = store_once(partial(stage, spark, docs, sf_dir), workspace / name, source=str(sf_dir))
     return docs
 
 

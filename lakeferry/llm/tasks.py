@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -117,6 +118,24 @@ def store(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def store_once(compute: Callable[[], DataFrame], folder: Location, source: str) -> DataFrame:
+    """The table that an earlier call finished in ``folder``, or else that of ``compute``, which is stored there.
+
+    Each attempt writes a folder of its own and a receipt names the finished one, so what a stopped attempt
+    left is neither read nor removed. A table that was made from another ``source`` raises ``ValueError``.
+    """
+    receipt = folder / "receipt.json"
+    if not receipt.exists():
+        attempt = folder / f"attempt-{uuid.uuid4().hex}"
+        schema = store(compute(), attempt).schema
+        receipt.write_text(json.dumps({"source": source, "attempt": attempt.name, "schema": schema.jsonValue()}))
+    finished = json.loads(receipt.read_text())
+    if finished["source"] != source:
+        raise ValueError(f"{folder.path} was made from {finished['source']}, not from {source}")
+    table = folder / finished["attempt"]
+    return folder.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(table.path)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files as soon as it ends, rather than at some later garbage collection."""

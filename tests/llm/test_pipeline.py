@@ -1,6 +1,7 @@
 """The pipeline on planted cases. Insults and credentials are made up for the test."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     assert [count > 0 for count in in_order(result, "n_tokens")] == [True] * 4 + [False] * 2
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, planted, folder, monkeypatch):
+    calls = []
+
+    def keep_odd(spark, docs, sf_dir):
+        calls.append("odd")
+        return docs.where("doc_id % 2 = 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("flaky")
+        return docs.where(F.assert_true(F.col("doc_id") != 9).isNull() if len(calls) == 2 else "doc_id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", keep_odd), ("flaky", fail_once)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, planted, folder)
+    for _ in range(2):
+        assert in_order(corpus_pipeline.run(spark, planted, folder), "doc_id") == [3, 5, 7, 9]
+    assert calls == ["odd", "flaky", "flaky"]
+    other = write_tables(Path(folder.path) / "other", {"documents": local_frame(spark, SCHEMA)})
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, other, folder)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_keeps_extra_columns_and_copes_without_rows(spark, planted, name, stage):
     docs = spark.read.parquet(f"{planted}/documents.parquet").withColumns({each: F.lit(each) for each in CLASHING})
