@@ -23,6 +23,14 @@ CUES = {
     Symbol.PAUSE: ", :",
     Symbol.CONTRAST: "but yet however",
 }
+# German, French and Spanish cues for the context of an insult, as far as they are no everyday English words.
+FOREIGN_CUES = {
+    Symbol.TARGET: "du dich dir dein deine euch tu toi vous tú eres usted ustedes",
+    Symbol.NEGATION: "nicht kein keine keinen nie niemals pas jamais aucun nunca jamás ningún ninguna",
+    Symbol.WRITER: "ich wir je j'ai nous yo",
+    Symbol.REPORT: "sagte schrieb nannte rief dit écrit traité dijo escribió llamó",
+    Symbol.CONTRAST: "aber sondern mais pero sino",
+}
 PLAIN_INSULTS = "idiot idiots moron morons imbecile cretin scum scumbag bastard asshole dumbass jackass bitch".split()
 # These have harmless uses too, and need a target or company to count.
 MILD_INSULTS = "stupid dumb loser losers fool jerk clown trash garbage pathetic worthless disgusting ugly freak".split()
@@ -38,7 +46,8 @@ _QUOTE = '"'
 # A quotation is closed within its line. A mark without a partner, as in 5", opens none.
 _QUOTATION = re.compile(r'(?<!\w)"(?!\s)[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»')
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
-_CLASSES = {word: symbol for symbol, words in CUES.items() for word in words.split()} | {_QUOTE: Symbol.QUOTE}
+_CLASSES = {word: symbol for cues in (CUES, FOREIGN_CUES) for symbol, words in cues.items() for word in words.split()}
+_CLASSES[_QUOTE] = Symbol.QUOTE
 
 
 class Clause(NamedTuple):

@@ -29,6 +29,9 @@ TOXIC = [
     'A 5" nail, you idiot, and a 6" one',
     'She wrote "Go away. Now." You moron!',
     "An open “ mark, you idiot",
+    "Du bist ein Clown",
+    "Nicht klug sondern ein Idiot",
+    "J’ai dit que tu es un idiot",
     "fine. " * 200_000 + "you idiot",
 ]
 CLEAN = [
@@ -41,6 +44,9 @@ CLEAN = [
     'She wrote "Go away. You idiot. I will kill you!" and left',
     "Auf dem Zettel: „Geh. You idiot“",
     "He said that I am an idiot",
+    "Du bist kein Idiot",
+    "Tu n'es pas un idiot",
+    "Er nannte ihn einen Idiot",
     "Take out the trash.",
     "I will kill the process",
     "An idiotic oxymoron from Scunthorpe",
