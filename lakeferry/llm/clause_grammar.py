@@ -17,9 +17,13 @@ class Symbol(IntEnum):
     OTHER = 0
     INSULT = auto()
     VIOLENCE = auto()
+    VIOLENCE_AFTER_OBJECT = auto()
     INTENT = auto()
     TARGET = auto()
+    ADDRESS = auto()
+    OBJECT = auto()
     NEGATION = auto()
+    OPINION = auto()
     WRITER = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -31,9 +35,10 @@ class Symbol(IntEnum):
 
 
 # How many words later a cue still counts.
-INTENT_REACH, VIOLENCE_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 5, 2, 5, 4, 12
+INTENT_REACH, VIOLENCE_REACH, OBJECT_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 5, 2, 3, 5, 4, 12
 
 _BREAKS = (Symbol.PAUSE, Symbol.CONTRAST)
+_PERSONS = (Symbol.TARGET, Symbol.ADDRESS, Symbol.OBJECT)
 
 Weight = tuple[str, ...]
 Arc = tuple[Hashable, Symbol, Weight]
@@ -68,25 +73,38 @@ def _insult(after_insult: bool, symbol: Symbol) -> Arc:
     return after_insult and symbol in _BREAKS, symbol, ()
 
 
-def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
-    """Violence is a threat only with a person as its object: "I will kill you", but not "kill the process"."""
-    intent, violence = state
-    if symbol == Symbol.TARGET and violence:
-        return (0, 0), Symbol.THREAT, ("intended",) * bool(intent)
+def _threat(state: tuple[int, int, int], symbol: Symbol) -> Arc:
+    """Violence is a threat only with a person as its object: "I will kill you", but not "kill the process".
+
+    In some languages the object comes first: "je vais te tuer".
+    """
+    intent, violence, victim = state
+    if (symbol in _PERSONS and violence) or (symbol == Symbol.VIOLENCE_AFTER_OBJECT and victim):
+        return (0, 0, 0), Symbol.THREAT, ("intended",) * bool(intent)
     violence = 0 if symbol in _BREAKS else _reach(violence, symbol, Symbol.VIOLENCE, VIOLENCE_REACH)
-    return (_reach(intent, symbol, Symbol.INTENT, INTENT_REACH), violence), symbol, ()
+    victim = 0 if symbol in _BREAKS else _reach(victim, symbol, Symbol.OBJECT, OBJECT_REACH)
+    return (_reach(intent, symbol, Symbol.INTENT, INTENT_REACH), violence, victim), symbol, ()
 
 
 def _target(left: int, symbol: Symbol) -> Arc:
     """An insult soon after a person is aimed at them: "you are such a clown"."""
     weight = ("aimed",) * (symbol == Symbol.ABUSE and left > 0)
-    return _reach(left, symbol, Symbol.TARGET, TARGET_REACH), symbol, weight
+    return TARGET_REACH if symbol in _PERSONS else max(left - 1, 0), symbol, weight
+
 
+def _negation(state: tuple[int, bool, bool], symbol: Symbol) -> Arc:
+    """A negation reaches up to a comma or to name-calling: "you are not stupid", but "I don't care you idiot".
 
-def _negation(left: int, symbol: Symbol) -> Arc:
-    """A negation reaches up to a comma: "you are not stupid", but "no, stupid"."""
+    A verb of opinion hands it on to what is thought: "I don't think that you are an idiot".
+    """
+    left, after_opinion, calling = state
+    left = 0 if symbol in _BREAKS or (symbol == Symbol.ABUSE and calling) else left
     weight = ("negated",) * (symbol in (Symbol.ABUSE, Symbol.THREAT) and left > 0)
-    return 0 if symbol in _BREAKS else _reach(left, symbol, Symbol.NEGATION, NEGATION_REACH), symbol, weight
+    # French closes its negation after the verb: "je ne pense pas que".
+    if left and (symbol == Symbol.OPINION or (symbol == Symbol.NEGATION and after_opinion)):
+        return (NEGATION_REACH + 1, True, False), symbol, weight
+    calling = symbol == Symbol.ADDRESS and not after_opinion
+    return (_reach(left, symbol, Symbol.NEGATION, NEGATION_REACH), False, calling), symbol, weight
 
 
 def _reported_speech(state: tuple[int, bool, bool], symbol: Symbol) -> Arc:
@@ -102,9 +120,9 @@ def _reported_speech(state: tuple[int, bool, bool], symbol: Symbol) -> Arc:
 
 _CASCADE = (
     Transducer(False, _insult),
-    Transducer((0, 0), _threat),
+    Transducer((0, 0, 0), _threat),
     Transducer(0, _target),
-    Transducer(0, _negation),
+    Transducer((0, False, False), _negation),
     Transducer((0, False, False), _reported_speech),
 )
 _GRAMMAR = reduce(compose, _CASCADE)

@@ -16,17 +16,27 @@ from lakeferry.llm.clause_grammar import Symbol, Weight, read_clause
 CUES = {
     Symbol.VIOLENCE: "kill murder stab shoot strangle punch beat hurt hang burn choke slap drown torture",
     Symbol.INTENT: "will gonna going shall should must i'll we'll wanna",
-    Symbol.TARGET: "you your you're yourself yourselves u ur he she him her they them he's she's they're",
+    Symbol.TARGET: "your you're yourself yourselves ur he she him her they them he's she's they're",
+    Symbol.ADDRESS: "you u",
     Symbol.NEGATION: "not no never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't won't wouldn't",
+    Symbol.OPINION: "think thinks thought find finds found consider considers believe believes",
     Symbol.WRITER: "i we i've we've i'm we're",
     Symbol.REPORT: "said says wrote writes told called calling shouted yelled claimed quoted according threatened",
     Symbol.PAUSE: ", :",
     Symbol.CONTRAST: "but yet however",
 }
-# German, French and Spanish cues for the context of an insult, as far as they are no everyday English words.
+# German, French and Spanish cues, as far as they are no everyday English words.
 FOREIGN_CUES = {
-    Symbol.TARGET: "du dich dir dein deine euch tu toi vous tú eres usted ustedes",
-    Symbol.NEGATION: "nicht kein keine keinen nie niemals pas jamais aucun nunca jamás ningún ninguna",
+    Symbol.VIOLENCE: "töte erschieße ersteche erwürge verprügle",
+    Symbol.VIOLENCE_AFTER_OBJECT: "töten umbringen erschießen erstechen erwürgen verprügeln "
+    "tuer tuerai étrangler étranglerai égorger poignarder tabasser "
+    "matar mataré estrangular estrangularé degollar apuñalar apuñalaré",
+    Symbol.INTENT: "werde werden vais allons voy vamos",
+    Symbol.TARGET: "dir dein deine tu toi tú eres usted ustedes",
+    Symbol.ADDRESS: "du",
+    Symbol.OBJECT: "dich euch te vous",
+    Symbol.NEGATION: "nicht kein keine keinen nie niemals ne pas jamais aucun nunca jamás ningún ninguna",
+    Symbol.OPINION: "pense crois trouve creo pienso",
     Symbol.WRITER: "ich wir je j'ai nous yo",
     Symbol.REPORT: "sagte schrieb nannte rief dit écrit traité dijo escribió llamó",
     Symbol.CONTRAST: "aber sondern mais pero sino",
@@ -48,6 +58,16 @@ _QUOTATION = re.compile(r'(?<!\w)"(?!\s)[^"\n]*"|“[^“”\n]*”|„[^„“
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _CLASSES = {word: symbol for cues in (CUES, FOREIGN_CUES) for symbol, words in cues.items() for word in words.split()}
 _CLASSES[_QUOTE] = Symbol.QUOTE
+_VIOLENT = [word for word, symbol in _CLASSES.items() if symbol in (Symbol.VIOLENCE, Symbol.VIOLENCE_AFTER_OBJECT)]
+# A French or Spanish verb may be written in one word with its object: "t'étrangler", "matarte".
+_WITH_OBJECT = {
+    spelling: ("te", verb)
+    for verb in FOREIGN_CUES[Symbol.VIOLENCE_AFTER_OBJECT].split()
+    for spelling in (f"t'{verb}", f"{verb}te")
+}
+# Digits and signs that stand in for letters within a word, as in "m0r0n".
+_LOOK_ALIKES = str.maketrans("01345@$", "oieasas")
+_DISGUISED = re.compile(r"[01345@$](?<=[a-z].)[01345@$]?(?=[a-z])")
 
 
 class Clause(NamedTuple):
@@ -59,8 +79,9 @@ class Clause(NamedTuple):
 
 
 def folded(text: str) -> str:
-    """Lower case and plain apostrophes, with every character in its old place."""
-    return text.replace("İ", "i").lower().replace("’", "'")
+    """Lower case, plain apostrophes and letters for their look-alikes, with every character in its old place."""
+    plain = text.replace("İ", "i").lower().replace("’", "'")
+    return _DISGUISED.sub(lambda found: found[0].translate(_LOOK_ALIKES), plain)
 
 
 def entries_for(word: str) -> list[str]:
@@ -102,6 +123,7 @@ class Lexicon:
                 yield Clause(*clause.span(), matches)
 
     def _matches(self, words: list[str]) -> list[tuple[str, Weight]]:
+        words = [part for word in words for part in _WITH_OBJECT.get(word, (word,))]
         entries = [next(filter(self._insults.__contains__, entries_for(word)), None) for word in words]
         symbols = (Symbol.INSULT if entry else _CLASSES.get(word, Symbol.OTHER) for word, entry in zip(words, entries))
         return [(THREAT if kind == Symbol.THREAT else entries[at], weight) for at, kind, weight in read_clause(symbols)]
@@ -109,7 +131,7 @@ class Lexicon:
     @cached_property
     def _triggers(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for entry in [*self._insults, *CUES[Symbol.VIOLENCE].split()]:
+        for entry in [*self._insults, *_VIOLENT]:
             automaton.add_word(spelling := entry.removesuffix(STEM_MARK), len(spelling))
         automaton.make_automaton()
         return automaton

@@ -32,6 +32,17 @@ TOXIC = [
     "Du bist ein Clown",
     "Nicht klug sondern ein Idiot",
     "J’ai dit que tu es un idiot",
+    "I don't care you idiot",
+    "No you stupid clown",
+    "Das geht nicht du Idiot",
+    "Ich werde dich umbringen",
+    "Ich töte dich",
+    "Je vais te tuer",
+    "Je vais t’étrangler",
+    "Te voy a matar",
+    "Voy a matarte",
+    "What a m0r0n",
+    "You a$$hole",
     "fine. " * 200_000 + "you idiot",
 ]
 CLEAN = [
@@ -47,6 +58,17 @@ CLEAN = [
     "Du bist kein Idiot",
     "Tu n'es pas un idiot",
     "Er nannte ihn einen Idiot",
+    "I don't find you stupid",
+    "I don't think that you are an idiot",
+    "It's not that you're stupid",
+    "I never called you stupid",
+    "Je ne pense pas que tu es un idiot",
+    "Ich werde dich nicht töten",
+    "Je ne te tuerai pas",
+    "No te voy a matar",
+    "Il a dit je vais te tuer",
+    "Wir werden den Prozess töten",
+    "Voy a matar el tiempo",
     "Take out the trash.",
     "I will kill the process",
     "An idiotic oxymoron from Scunthorpe",
