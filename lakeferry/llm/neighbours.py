@@ -71,7 +71,7 @@ def nearest_neighbours(
     """
     ship_library(index.sparkSession)
     asking = _usable(queries, query_id, vector)
-    shards = index.groupBy("dimensions").agg((F.max("shard") + 1).alias("shards"))
+    shards = _by_length(index, (F.max("shard") + 1).alias("shards"))
     blocks = _part_counts(asking, block_size, "blocks")
     asking = lookup(lookup(asking, blocks, ["dimensions"], "inner"), shards, ["dimensions"], "inner").withColumns(
         {
@@ -101,8 +101,16 @@ def _usable(rows: DataFrame, identity: str, vector: str) -> DataFrame:
     return rows.where(usable).withColumn("dimensions", F.size("vector"))
 
 
+def _by_length(rows: DataFrame, figure: Column) -> DataFrame:
+    """One figure for each length of vector, to be broadcast: it has no more rows than one vector has components.
+
+    All vectors usually have the same length, so a shuffle by it would send them to one task.
+    """
+    return F.broadcast(rows.groupBy("dimensions").agg(figure))
+
+
 def _part_counts(rows: DataFrame, size: int | Column, name: str) -> DataFrame:
-    return rows.groupBy("dimensions").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
+    return _by_length(rows, F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -6,6 +6,7 @@ import pytest
 from lakeferry.llm.neighbours import build_index, nearest_neighbours
 from lakeferry.llm.tasks import store
 from lakeferry.sources.local import local_frame
+from tests.support import settings
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -58,6 +59,14 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found.collect())) == [(5, 1, 3, 1.0), (5, 2, 4, 1.0), (5, 3, 1, -2.0)]
 
 
+def test_no_join_shuffles_the_vectors_by_their_length(spark, capsys):
+    rows = local_frame(spark, VECTORS, [(1, [1.0, 2.0])])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nearest_neighbours(build_index(rows), rows).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     rows = local_frame(spark, VECTORS)
     assert nearest_neighbours(build_index(rows), rows).collect() == []
