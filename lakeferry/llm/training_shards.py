@@ -4,17 +4,18 @@ Documents are encoded in order of their ids, each followed by the end-of-text to
 stream is cut into sequences. A keyed permutation gives each sequence its slot. Shard ``n`` holds slots
 from ``n * shard_sequences`` on, each at a fixed stride, so a reader resumes at any slot with one seek::
 
-    <folder>/shard=<n>/part-….txt    records: little-endian token ids, then one token's width of zero bytes
-    <folder>/_layout.json            written last; without it the folder is incomplete
+    <folder>/_plan.json                       written first; what a stopped write needs to continue
+    <folder>/pass=<p>/shard=<n>/part-….txt    records: little-endian token ids, then one token's width of zeros
+    <folder>/_layout.json                     written last; without it the folder is incomplete
 
 The records pass through Spark's text writer, hence their terminator and the files' suffix. In return
-they reach any file system, and a failed or repeated task leaves no partial shard.
+they reach any file system, and a failed or repeated task leaves no partial shard. The folder of a pass
+is moved into place once all its shards are written.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -34,7 +35,11 @@ from lakeferry.llm.tasks import map_batches, shuffles_released, slices, store, t
 from lakeferry.session import new_workspace
 from lakeferry.storage.location import Location
 
-LAYOUT_FILE = "_layout.json"
+LAYOUT_FILE, PLAN_FILE = "_layout.json", "_plan.json"
+# Bounds the partitions of a pass. Beyond that many shards, each task writes several.
+MAX_WRITERS = 20_000
+
+_ENCODED = "part int, start long, size long, content binary"
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class Layout:
     token_bytes: int
     end_token: int
     key: str
+    passes: int
 
     @property
     def sequences(self) -> int:
@@ -56,6 +62,10 @@ class Layout:
     def shards(self) -> int:
         return -(-self.sequences // self.shard_sequences)
 
+    @property
+    def pass_shards(self) -> int:
+        return max(1, -(-self.shards // self.passes))
+
     @property
     def stride(self) -> int:
         return (self.sequence_length + 1) * self.token_bytes
@@ -86,32 +96,51 @@ def write_training_shards(
     """Write every token of every document into the new ``folder``. The bytes depend on the rows and ``key`` alone.
 
     Special tokens spelled in a text stay plain text. Null and empty texts add nothing, repeated rows are
-    all written, null ids come first, and equal ids are ordered by their texts. An empty corpus gives a
-    layout without shards, and other columns are ignored. A text of any length continues in the next
-    sequence. The shards are written in ``passes``, which divides the shuffle space needed.
+    all written, null ids come first, and equal ids are ordered by a hash of their texts. An empty corpus
+    gives a layout without shards, and other columns are ignored. A text of any length continues in the
+    next sequence. The shards are written in ``passes``, which divides the shuffle space needed, and the
+    work that :func:`finish_training_shards` repeats after a stop.
     """
+    if min(sequence_length, shard_sequences, passes) < 1:
+        raise ValueError("sequence_length, shard_sequences and passes must be positive")
     if folder.exists():
         raise FileExistsError(folder.path)
     width, end_token = 2 if vocabulary.size <= 1 << 16 else 4, vocabulary.special_ids[end_of_text]
     spark, partitions = documents.sparkSession, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(column(doc_id).alias("id"), text_of(text).alias("text")).where(F.col("text") != "")
-    ordered = texts.repartitionByRange(partitions, "id").sortWithinPartitions("id", "text").select("text")
-    shared = spark.sparkContext.broadcast(vocabulary)
-    schema = "part int, start long, size long, content binary"
-    encoded = map_batches(ordered, schema, lambda batches: _encode(shared.value, end_token, width, batches))
-    encoded = store(encoded, new_workspace(spark, "training-shards") / "tokens")
-
-    part_sizes = np.zeros(partitions, np.int64)
-    for part, size in encoded.groupBy("part").agg(F.sum("size")).collect():
+    shared, tokens = spark.sparkContext.broadcast(vocabulary), new_workspace(spark, "training-shards") / "tokens"
+    ordered = _in_stream_order(texts, partitions)
+    encoded = map_batches(ordered, _ENCODED, lambda batches: _encode(shared.value, end_token, width, batches))
+
+    part_sizes = [0] * partitions
+    for part, size in store(encoded, tokens).groupBy("part").agg(F.sum("size")).collect():
         part_sizes[part] = size
-    layout = Layout(int(part_sizes.sum()), sequence_length, shard_sequences, width, end_token, key)
-    per_pass = max(1, math.ceil(layout.shards / passes))
-    for first in range(0, layout.shards, per_pass):
-        shards = range(first, min(first + per_pass, layout.shards))
-        cut = partial(_fragments, layout, offsets_of(part_sizes), shards)
+    layout = Layout(sum(part_sizes), sequence_length, shard_sequences, width, end_token, key, passes)
+    plan = {"layout": asdict(layout), "tokens": tokens.path, "part_sizes": part_sizes}
+    (folder / PLAN_FILE).write_text(json.dumps(plan))
+    return finish_training_shards(folder)
+
+
+def finish_training_shards(folder: Location) -> Layout:
+    """Write the passes that a stopped :func:`write_training_shards` left open, from the tokens that it had stored.
+
+    The result is that of an unbroken write, even if the documents have changed since. A complete folder
+    stays as it is. A write that stopped while it was still encoding has left no folder, and starts anew.
+    """
+    plan = json.loads((folder / PLAN_FILE).read_text())
+    layout, part_starts = Layout(**plan["layout"]), offsets_of(np.array(plan["part_sizes"], np.int64))
+    for number, first in enumerate(range(0, layout.shards, layout.pass_shards)):
+        if (target := folder / f"pass={number}").exists():
+            continue
+        shards = range(first, min(first + layout.pass_shards, layout.shards))
+        encoded = folder.spark.read.schema(_ENCODED).parquet(plan["tokens"])
+        cut = partial(_fragments, layout, part_starts, shards)
         fragments = map_batches(encoded, "shard int, slot long, start long, content binary", cut)
-        _write_shards(fragments, layout, shards, folder)
-    (folder / LAYOUT_FILE).write_text(json.dumps(asdict(layout)))
+        with folder.staging() as draft:
+            _write_shards(fragments, layout, shards, draft)
+            draft.move_to(target)
+    if not (folder / LAYOUT_FILE).exists():
+        (folder / LAYOUT_FILE).write_text(json.dumps(plan["layout"]))
     return layout
 
 
@@ -146,13 +175,23 @@ def read_sequences(folder: str | Path, first_slot: int = 0) -> Iterator[np.ndarr
     layout = Layout(**json.loads((Path(folder) / LAYOUT_FILE).read_text()))
     first_shard, skipped = divmod(first_slot, layout.shard_sequences)
     for shard in range(first_shard, layout.shards):
-        [path] = (Path(folder) / f"shard={shard}").glob("part-*")
+        [path] = Path(folder, f"pass={shard // layout.pass_shards}", f"shard={shard}").glob("part-*")
         with path.open("rb") as file:
             file.seek(skipped * layout.stride if shard == first_shard else 0)
             while record := file.read(layout.stride):
                 yield np.frombuffer(record, layout.dtype, layout.sequence_length)
 
 
+def _in_stream_order(texts: DataFrame, partitions: int) -> DataFrame:
+    """The texts in ranges of even size, also if one id or one row makes up much of the corpus.
+
+    Copies of a row may come in any order, so they are told apart by the partition they were read from.
+    """
+    keyed = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranged = keyed.repartitionByRange(partitions, "id", "hash", "origin")
+    return ranged.sortWithinPartitions("id", "hash", "text").select("text")
+
+
 def _encode(vocabulary: Vocabulary, end_token: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Each document's tokens, and where they start among those of its range of ids."""
     part, written = TaskContext.get().partitionId(), 0
@@ -190,8 +229,8 @@ def _fragments(
 
 
 def _write_shards(fragments: DataFrame, layout: Layout, shards: range, folder: Location) -> None:
-    """Each range of slots is one partition, which joins up its sequences and writes them in order."""
-    ranged = fragments.repartitionById(len(shards), F.col("shard"))
+    """Each range of slots goes to one partition, which joins up its sequences and writes them in order."""
+    ranged = fragments.repartitionById(min(len(shards), MAX_WRITERS), F.col("shard"))
     pieces = F.sort_array(F.collect_list(F.struct("start", "content")))["content"].cast("array<string>")
     filler = F.lit(layout.end_token.to_bytes(layout.token_bytes, "little"))
     record = F.rpad(F.array_join(pieces, "").cast("binary"), layout.sequence_length * layout.token_bytes, filler)
@@ -199,4 +238,4 @@ def _write_shards(fragments: DataFrame, layout: Layout, shards: range, folder: L
     writer = records.sortWithinPartitions("shard", "slot").select("shard", "record").write
     with shuffles_released(folder.spark):
         writer.options(maxRecordsPerFile=0, lineSep="\0" * layout.token_bytes, compression="none")
-        writer.mode("append").partitionBy("shard").text(folder.path)
+        writer.partitionBy("shard").text(folder.path)

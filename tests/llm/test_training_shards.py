@@ -1,16 +1,26 @@
+import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lakeferry.llm import training_shards
 from lakeferry.llm.permutation import FeistelPermutation
 from lakeferry.llm.tables import BYTE_VOCABULARY, read_vocabulary
-from lakeferry.llm.training_shards import read_sequences, scan_training_shards, write_training_shards
+from lakeferry.llm.training_shards import (
+    PLAN_FILE,
+    finish_training_shards,
+    read_sequences,
+    scan_training_shards,
+    write_training_shards,
+)
 from lakeferry.sources.local import local_frame
-from tests.llm.support import DOCUMENTS, prose, tokenizer_file
+from tests.llm.support import DOCUMENTS, documents, prose, tokenizer_file
 from tests.support import settings
 
 END = 50256
@@ -21,6 +31,12 @@ def vocabulary():
     return read_vocabulary(BYTE_VOCABULARY)
 
 
+def place_in_stream(row):
+    """By id with null first, and then by the signed hash that Spark's ``xxhash64`` gives the text."""
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 @given(st.integers(1, 3000), st.text(max_size=5))
 def test_the_permutation_is_a_bijection_with_an_inverse(size, key):
     permutation, numbers = FeistelPermutation(size, key), np.arange(size)
@@ -42,7 +58,9 @@ def test_the_shards_hold_every_token_once_whatever_the_partitioning(spark, folde
     rows += [(number, prose(dice, dice.choice([3, 30, 900]))) for number in range(4, 30)]
     library = Tokenizer.from_file(tokenizer_file(BYTE_VOCABULARY))
     library.encode_special_tokens = True
-    stream = [token for _, text in rows if text for token in [*library.encode(text).ids, END]]
+    rows += [(30, prose(dice, 5)) for _ in range(10)]
+    texts = [text for _, text in sorted(rows, key=place_in_stream) if text]
+    stream = [token for text in texts for token in [*library.encode(text).ids, END]]
 
     options = {"sequence_length": 64, "shard_sequences": 50}
     layout = write_training_shards(local_frame(spark, DOCUMENTS, rows), vocabulary, folder / "a", "key", **options)
@@ -62,6 +80,40 @@ def test_the_shards_hold_every_token_once_whatever_the_partitioning(spark, folde
     assert all(row.slot == 50 * row.shard + row.byte_offset // layout.stride for row in scanned)
 
 
+def test_a_stopped_write_is_finished_without_touching_its_complete_passes(spark, folder, vocabulary, monkeypatch):
+    dice = random.Random(1)
+    corpus = documents(spark, [prose(dice, 100) for _ in range(20)])
+    options = {"sequence_length": 32, "shard_sequences": 20, "passes": 2}
+    layout = write_training_shards(corpus, vocabulary, folder / "unbroken", "key", **options)
+    write = training_shards._write_shards
+
+    def stop_in_second_pass(fragments, layout, shards, draft):
+        write(fragments, layout, shards, draft)
+        if shards.start:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training_shards, "_write_shards", stop_in_second_pass)
+        write_training_shards(corpus, vocabulary, folder / "stopped", "key", **options)
+    stopped = Path((folder / "stopped").path)
+    first_pass = set(stopped.glob("pass=*/*/part-*"))
+    assert len(first_pass) == layout.pass_shards
+    with pytest.raises(FileNotFoundError):
+        next(read_sequences(stopped))
+
+    monkeypatch.setattr(training_shards, "MAX_WRITERS", 2)
+    assert finish_training_shards(folder / "stopped") == finish_training_shards(folder / "stopped") == layout
+    assert set(stopped.glob("pass=0/*/part-*")) == first_pass
+    assert np.array_equal(list(read_sequences(stopped)), list(read_sequences((folder / "unbroken").path)))
+
+
+@pytest.mark.parametrize("text", ["'the same text'", "concat('text number ', id)"])
+def test_rows_of_one_id_are_encoded_by_many_tasks(spark, folder, vocabulary, text):
+    corpus = spark.range(0, 4000, numPartitions=16).selectExpr("CAST(NULL AS long) AS doc_id", f"{text} AS text")
+    layout = write_training_shards(corpus, vocabulary, folder / "out", "key")
+    assert max(json.loads((folder / "out" / PLAN_FILE).read_text())["part_sizes"]) <= 0.25 * layout.tokens
+
+
 def test_an_empty_corpus_has_no_shards_and_a_folder_is_never_overwritten(spark, folder, vocabulary):
     empty = local_frame(spark, DOCUMENTS)
     assert write_training_shards(empty, vocabulary, folder / "out", "key").shards == 0
