@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,20 @@ from lakeferry.llm.word_splitting import BYTE_CHARACTERS, BYTE_VALUES, WordSplit
 
 # The more text is encoded at once, the smaller the share of its words that are distinct.
 ENCODED_AT_ONCE = 4 << 20
+# Bounds the spellings of the pieces whose tokens a process remembers from one call to the next.
+REMEMBERED_BYTES = 12 << 20
+
+
+class _Pieces(NamedTuple):
+    """Distinct pieces of text, their tokens end to end, and the offsets of those."""
+
+    spellings: pa.Array = pa.array([], pa.large_string())
+    tokens: np.ndarray = np.zeros(0, np.int32)
+    offsets: np.ndarray = np.zeros(1, np.int64)
+
+    def extended(self, spellings: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> _Pieces:
+        offsets = np.append(self.offsets, self.offsets[-1] + offsets[1:])
+        return _Pieces(pa.concat_arrays([self.spellings, spellings]), np.append(self.tokens, tokens), offsets)
 
 
 class Vocabulary:
@@ -42,6 +57,7 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = Merges((ids[left], ids[right], ids[left + right]) for left, right in pairs)
         self._splitter = WordSplitter(settings["normalizer"], settings["pre_tokenizer"])
+        self._remembered = {True: _Pieces(), False: _Pieces()}
 
         added = settings.get("added_tokens") or []
         options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(settings["normalizer"]))
@@ -64,14 +80,15 @@ class Vocabulary:
     def encode(self, texts: pa.Array, special_tokens: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets.
 
-        Texts are cut at spaces. Each distinct piece is split once, and each distinct word merged once.
+        Texts are cut at spaces. Each distinct piece that isn't remembered is split once, and each of their
+        distinct words merged once.
         """
         content, offsets = flat_bytes(texts)
         is_cut = self._splitter.safe_cuts(content)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = byte_strings(content, cuts).view(pa.large_string()).dictionary_encode()
-        ids, ends = gathered(*self._encode_pieces(pieces.dictionary, special_tokens), pieces.indices.to_numpy())
+        ids, ends = gathered(*self._recall_pieces(pieces.dictionary, special_tokens), pieces.indices.to_numpy())
         return ids, ends[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -85,6 +102,19 @@ class Vocabulary:
         joined = pc.binary_join(lists(spelled, offsets), pa.scalar(self._separator))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _recall_pieces(self, pieces: pa.Array, special_tokens: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Look the pieces up, and encode and remember the new ones. A full memory starts again from these pieces."""
+        known, rows = self._remembered[special_tokens], np.full(len(pieces), -1)
+        places = pc.index_in(known.spellings, pieces).fill_null(-1).to_numpy()
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new], unknown = len(known.spellings) + np.arange(len(new)), pieces.take(new)
+        known = known.extended(unknown, *self._encode_pieces(unknown, special_tokens))
+        own = _Pieces(pieces, *gathered(known.tokens, known.offsets, rows))
+        fitting = (each for each in (known, own) if each.spellings.nbytes <= REMEMBERED_BYTES)
+        self._remembered[special_tokens] = next(fitting, _Pieces())
+        return own.tokens, own.offsets
+
     def _encode_pieces(self, pieces: pa.Array, special_tokens: bool) -> tuple[np.ndarray, np.ndarray]:
         """Plain pieces are split together. The few others are split one by one, and their words follow at the end."""
         spellings = sorted(self.special_ids, key=len, reverse=True) if special_tokens else []

@@ -11,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeferry.llm import jobs
+from lakeferry.llm import bpe, jobs
 from lakeferry.llm.bpe import Vocabulary, decode_tokens, encode_texts
 from lakeferry.llm.tables import BYTE_VOCABULARY, WORD_VOCABULARY
 from lakeferry.sources.local import local_frame
-from tests.llm.support import documents, in_order, tokenizer_file
+from tests.llm.support import documents, in_order, prose, tokenizer_file
 
 FILES = [WORD_VOCABULARY, BYTE_VOCABULARY]
 ODD_TEXTS = [
@@ -81,6 +81,17 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, name):
     assert in_order(result, "decoded") == [library.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+@pytest.mark.parametrize("limit", [0, 1500, 1 << 20])
+def test_what_earlier_calls_left_in_memory_changes_no_result(monkeypatch, limit):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", limit)
+    dice, (vocabulary, library) = random.Random(limit), both(BYTE_VOCABULARY)
+    for _ in range(20):
+        texts = [prose(dice, dice.choice([1, 60]), "ab"), "a <|endoftext|>"]
+        assert 50256 not in vocabulary.encode(pa.array(texts), special_tokens=False)[0]
+        assert_encodes_alike(vocabulary, library, texts)
+        assert_encodes_alike(vocabulary, library, texts[:1])
+
+
 def test_a_byte_level_vocabulary_gives_back_the_text(spark):
     vocabulary = both(BYTE_VOCABULARY)[0]
     encoded = encode_texts(documents(spark, ODD_TEXTS), vocabulary, special_tokens=False)
