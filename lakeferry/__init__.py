@@ -3,7 +3,9 @@
 The names here are all that loading takes. The subpackages hold what comes before and after it.
 """
 
-from lakeferry.ingest.load import ingest_full, ingest_incremental, ingest_table
+from lakeferry.ingest.deadlines import TimeLimitError, ingest_within
+from lakeferry.ingest.keyset import ingest_by_cursor
+from lakeferry.ingest.load import ingest_full, ingest_incremental, ingest_table, write_table
 from lakeferry.ingest.many_schemas import ingest_schemas
 from lakeferry.ingest.strategies import backfill, catch_up, ingest_up_to_start, ingest_with_overlap
 from lakeferry.ingest.table_list import IngestionError, Retries, ingest_tables, require_success
@@ -12,8 +14,10 @@ from lakeferry.plans.config import read_table_list
 from lakeferry.session import build_session
 from lakeferry.sources.base import FrameSource, Source
 from lakeferry.sources.database import Connection, LiveSource
+from lakeferry.sources.file_index import IndexedSource
+from lakeferry.storage.folder_ledger import FolderLedger
 from lakeferry.storage.lake import Lake
-from lakeferry.storage.ledger import CatalogLedger, FolderLedger
+from lakeferry.storage.ledger import CatalogLedger, OvertakenError
 from lakeferry.storage.location import Location
 
 __all__ = [
@@ -23,10 +27,12 @@ __all__ = [
     "Connection",
     "FolderLedger",
     "FrameSource",
+    "IndexedSource",
     "IngestionError",
     "Lake",
     "LiveSource",
     "Location",
+    "OvertakenError",
     "Retries",
     "Run",
     "RunResult",
@@ -35,9 +41,11 @@ __all__ = [
     "SpecError",
     "TableName",
     "TableSpec",
+    "TimeLimitError",
     "backfill",
     "build_session",
     "catch_up",
+    "ingest_by_cursor",
     "ingest_full",
     "ingest_incremental",
     "ingest_schemas",
@@ -45,6 +53,8 @@ __all__ = [
     "ingest_tables",
     "ingest_up_to_start",
     "ingest_with_overlap",
+    "ingest_within",
     "read_table_list",
     "require_success",
+    "write_table",
 ]

@@ -1,4 +1,4 @@
-"""The command line: load tables, audit a lake, or run one of the ready-made jobs."""
+"""The command line: load tables, audit, recover or checkpoint a lake, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -11,14 +11,18 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from lakeferry.definitions import ready_made_jobs
+from lakeferry.ingest.deadlines import DEFAULT_TIME_LIMIT
 from lakeferry.ingest.table_list import Retries, ingest_tables
 from lakeferry.model import SUCCESS, TableName
 from lakeferry.monitoring.lake_files import lake_findings
 from lakeferry.plans.config import read_table_list
 from lakeferry.session import build_session
+from lakeferry.sources.base import Source
 from lakeferry.sources.database import Connection, LiveSource
+from lakeferry.sources.file_index import IndexedSource
+from lakeferry.storage.folder_ledger import FolderLedger
 from lakeferry.storage.lake import Lake
-from lakeferry.storage.ledger import CatalogLedger, FolderLedger
+from lakeferry.storage.ledger import CatalogLedger
 from lakeferry.storage.location import Location
 
 # A password on the command line would show in process lists and job logs.
@@ -32,6 +36,7 @@ ENTRY_FIELDS = {
     "load_type": "full or incr",
     "watermark_column": "its change stamp, which incr needs",
     "num_partitions": "the number of slices to read a database in",
+    "balance_slices": "true to measure a skewed key and even out those slices",
 }
 
 
@@ -46,16 +51,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     given = {name: value for name in ENTRY_FIELDS if (value := getattr(arguments, name)) is not None}
     listed = read_table_list(Location(spark, arguments.tables)) if arguments.tables else [{}]
-    connection = None
-    if arguments.jdbc_url:
-        password = os.environ.get(PASSWORD_VARIABLE)
-        connection = Connection(arguments.jdbc_url, arguments.jdbc_driver, arguments.jdbc_user, password)
     outcomes = ingest_tables(
         _lake(spark, arguments),
-        LiveSource(spark, connection),
+        _source(spark, arguments),
         [given | entry for entry in listed],
         concurrency=arguments.concurrency,
         retries=Retries(arguments.retries, timedelta(seconds=arguments.retry_seconds)),
+        time_limit=timedelta(seconds=arguments.time_limit_seconds),
     )
     for outcome in outcomes:
         detail = f"{outcome.result.rows_loaded} rows" if outcome.result else outcome.error
@@ -70,6 +72,17 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return int(not problems.isEmpty())
 
 
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for table in _lake(spark, arguments).recover():
+        print(f"{table}\trecovered")
+    return 0
+
+
+def _checkpoint(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    FolderLedger(Location(spark, arguments.ledger)).checkpoint()
+    return 0
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = ready_made_jobs()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
@@ -79,6 +92,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.files:
+        return IndexedSource(*(Location(spark, folder) for folder in arguments.files))
+    if arguments.jdbc_url:
+        password = os.environ.get(PASSWORD_VARIABLE)
+        return LiveSource(spark, Connection(arguments.jdbc_url, arguments.jdbc_driver, arguments.jdbc_user, password))
+    return LiveSource(spark)
+
+
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
     if arguments.ledger_table:
         ledger = CatalogLedger(spark, TableName(*arguments.ledger_table))
@@ -102,7 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--tables", help="a JSON or YAML table list; the options below fill in what its entries lack")
     for name, meaning in ENTRY_FIELDS.items():
         ingest.add_argument(f"--{name.replace('_', '-')}", help=meaning)
-    ingest.add_argument(
+    origin = ingest.add_mutually_exclusive_group()
+    origin.add_argument(
+        "--files", nargs=2, metavar=("TABLES", "INDEXES"), help="read TABLES/<schema>/<table> through a file index"
+    )
+    origin.add_argument(
         "--jdbc-url", help=f"the database for sliced reads; its password is taken from ${PASSWORD_VARIABLE}"
     )
     ingest.add_argument("--jdbc-driver", help="the JDBC class to connect with")
@@ -112,6 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument(
         "--retry-seconds", type=float, default=Retries.pause.total_seconds(), help="the pause before each"
     )
+    ingest.add_argument(
+        "--time-limit-seconds", type=float, default=DEFAULT_TIME_LIMIT.total_seconds(), help="for each attempt"
+    )
+
+    recover = commands.add_parser("recover", parents=[lake], help="finish or undo interrupted full loads")
+    recover.set_defaults(run=_recover)
+
+    checkpoint = commands.add_parser("checkpoint", help="fold a ledger's entries, so that lookups open few files")
+    checkpoint.set_defaults(run=_checkpoint)
+    checkpoint.add_argument("--ledger", required=True, help="the ledger's folder")
 
     audit = commands.add_parser("audit", parents=[lake], help="compare a lake's folders and manifests with its ledger")
     audit.set_defaults(run=_audit)

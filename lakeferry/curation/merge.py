@@ -51,6 +51,16 @@ def table_as_of(committed: DataFrame, keys: Sequence[str], moment: datetime) ->
     return latest_per_key(standing, keys, LANDING_ORDER)
 
 
+def rows_of_last_run(committed: DataFrame, keys: Sequence[str], recent: DataFrame | None = None) -> DataFrame:
+    """All rows of each key, repeats included, from the last run that landed it. A null key is a key.
+
+    If all of ``committed`` but its ``recent`` rows is merged already, only those are aggregated.
+    """
+    landing = F.struct(*LANDING_ORDER)
+    last = (committed if recent is None else recent).groupBy(*map(quoted, keys)).agg(F.max(landing).alias("__last"))
+    return salted_lookup(committed, last, keys, "left_anti", match_nulls=True, where=landing < F.col("__last"))
+
+
 def merge_landed_table(lake: Lake, name: TableName, target: StoredTable) -> DataFrame:
     """Store any landed table with one row per key, from the last run that landed the key.
 

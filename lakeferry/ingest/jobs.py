@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -16,24 +17,32 @@ from pyspark.sql import functions as F
 
 from lakeferry import erp
 from lakeferry.erp import LOAD_DATES
-from lakeferry.functions.times import utc_literal
-from lakeferry.ingest.load import ingest_full, ingest_incremental, ingest_table
+from lakeferry.functions.times import MICROSECOND, utc_literal
+from lakeferry.ingest.load import ingest_full, ingest_incremental, ingest_table, write_table
 from lakeferry.ingest.many_schemas import ingest_schemas
 from lakeferry.ingest.replay import Replay, numbered_runs
 from lakeferry.ingest.strategies import backfill, catch_up, ingest_up_to_start, ingest_with_overlap
 from lakeferry.ingest.table_list import ingest_tables, require_success
 from lakeferry.model import FULL, Run, TableName, TableSpec
+from lakeferry.monitoring.lake_files import typed_manifests
 from lakeferry.operators.audit import RUN_ID, add_audit_columns, with_ingestion_date
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.search import count_earlier
 from lakeferry.operators.watermark import count_rows
 from lakeferry.session import new_workspace, run_concurrently
 from lakeferry.sources.base import FrameSource
+from lakeferry.sources.history import HistorySource
 from lakeferry.sources.local import local_frame
-from lakeferry.storage.ledger import FolderLedger, succeeded
-from lakeferry.storage.manifest import read_manifests
+from lakeferry.sources.slices import slice_number
+from lakeferry.storage.folder_ledger import FolderLedger
+from lakeferry.storage.lake import Lake
+from lakeferry.storage.ledger import TABLE_COLUMNS, OvertakenError, committed_watermark, succeeded
+from lakeferry.storage.listing import list_landing_files
+from lakeferry.storage.manifest import MANIFEST_FILE, read_manifests
 
 LATE_READING_OVERLAP = timedelta(hours=24)
 CATCH_UP_BATCHES = 10
+LEDGER_CUTS = (datetime(2025, 3, 11), datetime(2025, 3, 21), datetime(2025, 3, 31))
 
 
 def ingest_full_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +172,67 @@ def append_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderLedger(folder).read()
 
 
+def checkpoint_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the run history into a new ledger period by period, with checkpoints, and tell where each table's rows lie.
+
+    The second period arrives in the middle of the first checkpoint, and the second checkpoint is taken twice.
+    """
+    history, folder = erp.read(spark, data_dir, "ingestion_ledger"), new_workspace(spark, "ledger")
+    history = count_earlier(history, "period", F.col("load_timestamp"), [cut - MICROSECOND for cut in LEDGER_CUTS])
+    first, second, third, fourth = (history.where(F.col("period") == number) for number in range(4))
+    shares = [first.where(slice_number(["run_id"], 3) == number) for number in range(3)]
+    run_concurrently(spark, lambda rows: FolderLedger(folder).append(rows), shares)
+
+    under_way = FolderLedger(folder).write_checkpoint()
+    FolderLedger(folder).append(second)
+    FolderLedger(folder).publish_checkpoint(under_way)
+    FolderLedger(folder).append(third)
+    FolderLedger(folder).write_checkpoint()
+    FolderLedger(folder).checkpoint()
+    FolderLedger(folder).append(fourth)
+
+    folded, tail = FolderLedger(folder).read_parts()
+    rows = folded.withColumn("is_folded", F.lit(True)).union(tail.withColumn("is_folded", F.lit(False)))
+    is_folded = F.col("is_folded")
+    return rows.groupBy(*TABLE_COLUMNS).agg(
+        F.count_if(is_folded).alias("checkpoint_rows"),
+        F.count_if(~is_folded).alias("tail_rows"),
+        F.max(F.when(is_folded & succeeded(), F.col("last_watermark_value"))).alias("checkpoint_watermark"),
+        committed_watermark().alias("watermark"),
+    )
+
+
+def fence_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readings with a doubled trigger, then with a slow run that is overtaken, and tell how each run ended."""
+    folder, source = new_workspace(spark, "lake"), HistorySource(spark, data_dir)
+    starts = [LOAD_DATES[0], LOAD_DATES[0], LOAD_DATES[1], LOAD_DATES[1] + timedelta(days=1), LOAD_DATES[2]]
+    r1, r2, r3, r4, r5 = numbered_runs(starts)
+    lookups = []
+    for overlapping, commit_order in (([r1, r2], [r1, r2]), ([r3, r4], [r4, r3]), ([r5], [r5])):
+        written = {run: write_table(Lake.at(folder), source, erp.READINGS, run) for run in overlapping}
+        for run in commit_order:
+            lookups.append((run.run_id, written[run].result.previous_watermark))
+            with suppress(OvertakenError):
+                written[run].commit()
+    replay = Replay(Lake.at(folder), source)
+    visible = replay.landed(erp.READINGS).groupBy(F.col(RUN_ID).alias("run_id")).agg(count_rows().alias("visible_rows"))
+    previous = local_frame(spark, "run_id string, previous_watermark timestamp_ntz", lookups)
+    runs = replay.lake.ledger.read().join(previous, "run_id").join(visible, "run_id", "left").fillna({"visible_rows": 0})
+    return runs.select(
+        "run_id", "load_status", "previous_watermark", "rows_loaded", "last_watermark_value", "visible_rows"
+    )
+
+
+def snapshot_all_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every district's customers in full on two nights, and describe each snapshot from its stored manifest."""
+    lake, table = Lake.at(new_workspace(spark, "lake")), erp.DISTRICT_CUSTOMERS
+    customers = erp.read(spark, data_dir, "fuel_customer")
+    for night in (erp.EXPORTED_AT - timedelta(days=1), erp.EXPORTED_AT):
+        ingest_schemas(lake, customers, table, Run(started_at=night), FULL)
+    manifests = typed_manifests(list_landing_files(lake.root), MANIFEST_FILE)
+    return manifests.selectExpr("source_schema AS district", "load_timestamp", "rows_loaded", "new_watermark")
+
+
 def summarize_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which readings arrived since the last load? Load them on every date of the calendar and sum up each run."""
     return (

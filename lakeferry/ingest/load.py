@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import replace
-from datetime import datetime
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,6 @@ from lakeferry.sources.base import Source
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.landing import Landed, land_if_nonempty
 from lakeferry.storage.layout import batch_path
-from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import write_manifest
 
 logger = logging.getLogger(__name__)
@@ -25,19 +25,48 @@ logger = logging.getLogger(__name__)
 # Picks a run's batch from the rows it sees, given the watermark before the run.
 Selection = Callable[[DataFrame, datetime | None], DataFrame]
 
+NO_LOOKBACK = timedelta(0)
+
+
+@dataclass(frozen=True)
+class WrittenRun:
+    """A run whose data and manifest are written. No reader sees them until it commits."""
+
+    result: RunResult
+    _lake: Lake
+    _source: Source
+    _landed: Landed
+
+    def commit(self) -> RunResult:
+        """Append the SUCCESS row, unless another run of the table has committed since this one began.
+
+        Such a refusal is an ``OvertakenError``, and like any error is recorded and raised.
+        """
+        ledger, table = self._lake.ledger, self.result.spec.name
+        with _recording_failure(self._lake, self._source, self.result):
+            try:
+                ledger.require_turn(self.result)
+                self._landed.before_commit()
+            except Exception:
+                self._landed.abandon()
+                raise
+            # From here on the batch stays whatever happens, since an append can fail after its row is stored.
+            ledger.record_success(self.result)
+        with only_logging(f"{table}: run {self.result.run.run_id} is committed, but tidying up after it failed"):
+            self._landed.after_commit()
+            ledger.checkpoint_if_due(table)
+        logger.info("%s: landed %d rows, watermark %s", table, self.result.rows_loaded, self.result.watermark)
+        return self.result
+
 
 def ingest_table(lake: Lake, source: Source, spec: TableSpec, run: Run | None = None) -> RunResult:
     """Load a table as its spec says.
 
     A full load replaces the snapshot. An incremental load adds the rows strictly above the table's
     watermark, or all rows while it has none; it never sees late or tied rows, nor deletes. Both
-    kinds share one watermark.
+    kinds share one watermark. Of overlapping runs of one table, only the first to finish commits.
     """
-
-    def above_watermark(rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        return pending_rows(rows, spec.watermark_column, watermark)
-
-    return load_batch(lake, source, spec, run or Run(), above_watermark)
+    return write_table(lake, source, spec, run).commit()
 
 
 def ingest_full(lake: Lake, source: Source, spec: TableSpec, run: Run | None = None) -> RunResult:
@@ -50,40 +79,74 @@ def ingest_incremental(lake: Lake, source: Source, spec: TableSpec, run: Run | N
     return ingest_table(lake, source, replace(spec, load_type=INCREMENTAL), run)
 
 
-def load_batch(
-    lake: Lake, source: Source, spec: TableSpec, run: Run, select: Selection, *, moves_watermark: bool = True
-) -> RunResult:
-    """Land the rows that ``select`` picks, and record the run however it ends.
+def write_table(lake: Lake, source: Source, spec: TableSpec, run: Run | None = None) -> WrittenRun:
+    """:func:`ingest_table` up to the commit, for a caller who first wants to see the batch's size or watermark."""
 
-    Data and manifest are written before the SUCCESS row, so a stop at any point leaves the watermark
-    where it was and the next run lands the same rows. An error is recorded and raised again.
+    def above_watermark(rows: DataFrame, watermark: datetime | None) -> DataFrame:
+        return pending_rows(rows, spec.watermark_column, watermark)
+
+    return write_batch(lake, source, spec, run or Run(), above_watermark, lookback=NO_LOOKBACK)
+
+
+def write_batch(
+    lake: Lake,
+    source: Source,
+    spec: TableSpec,
+    run: Run,
+    select: Selection,
+    *,
+    lookback: timedelta | None = None,
+    moves_watermark: bool = True,
+    notes: Mapping[str, str] | None = None,
+) -> WrittenRun:
+    """Write the rows that ``select`` picks, with their manifest. An error is recorded and raised again.
+
+    A stop at any point before the commit leaves the watermark where it was, and the next run lands the
+    same rows. ``lookback`` promises that ``select`` picks only rows above the watermark less that span,
+    so that the source may skip the others. ``notes`` are kept with an increment.
     """
-    result = RunResult(spec, run, (lake.root / batch_path(spec, run)).path)
-    try:
+    planned = planned_result(lake, spec, run)
+    with _recording_failure(lake, source, planned):
+        position = lake.ledger.position(spec.name)
         previous = lake.ledger.last_watermark(spec.name) if spec.is_incremental else None
+        if previous is None or lookback is None:
+            rows = source.read(spec, run)
+        else:
+            rows = source.read_since(spec, run, previous - lookback)
+        landed = land_if_nonempty(add_audit_columns(select(rows, previous), spec, run), lake, spec, run, notes)
+        watermark = max(filter(None, [previous, landed.high_watermark if moves_watermark else None]), default=None)
+        result = RunResult(spec, run, planned.folder, landed.rows, previous, watermark, position)
+        if landed.draft:
+            write_manifest(landed.draft, result)
+    return WrittenRun(result, lake, source, landed)
+
 
-        def outcome(landed: Landed) -> RunResult:
-            reached = [previous, landed.high_watermark if moves_watermark else None]
-            watermark = max(filter(None, reached), default=None)
-            return replace(result, rows_loaded=landed.rows, previous_watermark=previous, watermark=watermark)
+def load_batch(lake: Lake, source: Source, spec: TableSpec, run: Run, select: Selection, **options) -> RunResult:
+    """:func:`write_batch` and commit."""
+    return write_batch(lake, source, spec, run, select, **options).commit()
 
-        def describe(folder: Location, landed: Landed) -> None:
-            write_manifest(folder, outcome(landed))
 
-        batch = add_audit_columns(select(source.read(spec, run), previous), spec, run)
-        result = outcome(land_if_nonempty(batch, lake.root, spec, run, describe))
-        lake.ledger.record_success(result)
+def planned_result(lake: Lake, spec: TableSpec, run: Run) -> RunResult:
+    """What is known of a run before it has read anything."""
+    return RunResult(spec, run, (lake.root / batch_path(spec, run)).path)
+
+
+@contextmanager
+def only_logging(message: str) -> Iterator[None]:
+    """For a step whose trouble must neither hide an earlier error nor make a committed run look failed."""
+    try:
+        yield
     except Exception as error:
-        _record_failure(lake, result, describe_error(error, source.secrets()))
-        raise
-    logger.info("%s: run %s landed %d rows, watermark %s", spec.name, run.run_id, result.rows_loaded, result.watermark)
-    return result
+        logger.error("%s: %s", message, describe_error(error))
 
 
-def _record_failure(lake: Lake, result: RunResult, error_message: str) -> None:
-    """Trouble with the ledger is only logged, so that it can't hide the error that ended the run."""
-    logger.warning("%s: run %s failed: %s", result.spec.name, result.run.run_id, error_message)
+@contextmanager
+def _recording_failure(lake: Lake, source: Source, result: RunResult) -> Iterator[None]:
     try:
-        lake.ledger.record_failure(result, error_message)
+        yield
     except Exception as error:
-        logger.error("%s: the failure could not be recorded: %s", result.spec.name, describe_error(error))
+        message = describe_error(error, source.secrets())
+        logger.warning("%s: run %s failed: %s", result.spec.name, result.run.run_id, message)
+        with only_logging(f"{result.spec.name}: the failure could not be recorded"):
+            lake.ledger.record_failure(result, message)
+        raise

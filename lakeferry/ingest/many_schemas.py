@@ -2,47 +2,50 @@
 
 A run per schema would scan the source once per schema. Here one join gives each row its schema's
 watermark and run, one write lands all batches, and one append commits them all. Each schema still
-gets its own folder, manifest and ledger row, exactly as if it had been loaded alone.
+gets its own folder, manifest and ledger row, exactly as if it had been loaded alone. Spark writes
+the manifests too, and executors move the folders, so the submitting process does nothing per schema.
 """
 
 from __future__ import annotations
 
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from lakeferry.functions.names import column
 from lakeferry.functions.secrets import describe_error
 from lakeferry.functions.times import utc_literal
-from lakeferry.model import FAILED, FULL, INCREMENTAL, SUCCESS, Run, SharedTable
+from lakeferry.ingest.load import only_logging
+from lakeferry.model import FAILED, FULL, INCREMENTAL, LOAD_TYPES, SUCCESS, Run, SharedTable, SpecError
 from lakeferry.operators.audit import stamp
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.watermark import count_rows, pending_rows, utc_stamp
-from lakeferry.session import materialize, new_workspace, run_concurrently
+from lakeferry.session import materialize, new_workspace
+from lakeferry.storage.increments import record_shared_load, shared_run_suffix
 from lakeferry.storage.lake import Lake
-from lakeferry.storage.layout import batch_path_column, folder_name, folder_name_column
-from lakeferry.storage.ledger import TABLE_COLUMNS, table_watermarks
+from lakeferry.storage.layout import PENDING_FOLDER, REPLACED_FOLDER, batch_path_column, folder_name_column
+from lakeferry.storage.ledger import TABLE_COLUMNS, succeeded, table_watermarks
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import MANIFEST_FILE, manifest_line
-
-CONCURRENT_MOVES = 16
-MOVES_PER_PAGE = 4096
-# Below the landing root: the snapshots that a load of many schemas has superseded.
-REPLACED_FOLDER = "_replaced"
+from lakeferry.storage.moves import ONLY_PART, move_all
+from lakeferry.storage.snapshots import INCOMING, OUTGOING
 
 _BATCH = "lakeferry_batch"
 
 
-def ingest_schemas(lake: Lake, rows: DataFrame, table: SharedTable, run: Run | None = None) -> DataFrame:
-    """Run the next incremental load of every schema in ``rows``, each from its own watermark.
+def ingest_schemas(
+    lake: Lake, rows: DataFrame, table: SharedTable, run: Run | None = None, load_type: str = INCREMENTAL
+) -> DataFrame:
+    """Run the next load of every schema in ``rows``: in full, or each from its own watermark.
 
     Returns the new ledger rows, with each schema's ``previous_watermark``. A schema's run id is
-    derived from that of ``run``. If anything fails, all schemas are recorded as FAILED.
+    derived from that of ``run``. If anything fails, or another run of one of the tables commits
+    meanwhile, all schemas are recorded as FAILED.
     """
+    if load_type not in LOAD_TYPES:
+        raise SpecError(f"{table.table}: load type {load_type!r} is not one of {LOAD_TYPES}")
     schema = F.coalesce(column(table.schema_column).cast("string"), F.raise_error(F.lit("a row names no schema")))
-    entries = shared_entries(rows.select(schema.alias("source_schema")).distinct(), table, F.lit(INCREMENTAL))
+    entries = shared_entries(rows.select(schema.alias("source_schema")).distinct(), table, F.lit(load_type))
     return ingest_entries(lake, rows, column(table.schema_column), entries, [table.watermark_column], run)
 
 
@@ -68,54 +71,71 @@ def ingest_entries(
     """:func:`ingest_schemas` for table list ``entries`` of one table, with at most one entry for each schema.
 
     Each has its own load type, key and watermark column, which is one of ``stamp_columns`` or null. A
-    schema without rows loads nothing and succeeds. Further columns of ``entries`` are returned.
+    schema without rows loads nothing and succeeds. Snapshots replace the old ones only after the commit.
+    Further columns of ``entries`` are returned.
     """
     run = run or Run()
-    workspace = new_workspace(lake.spark, "schemas")
-    watermarks = Observation()
-    lowest = F.when(F.every(F.col("last_watermark").isNotNull()), F.min("last_watermark")).alias("lowest")
-    plans = materialize(_plan_runs(lake, entries, run).observe(watermarks, lowest), workspace / "plans")
+    workspace, plans = new_workspace(lake.spark, "schemas"), _name_runs(lake, entries, run)
     try:
+        position, observation = lake.ledger.position(), Observation()
+        plans = materialize(_with_watermarks(lake, plans).observe(observation, *_plan_facts()), workspace / "plans")
+        facts = observation.get
+        if len(stamp_columns) == 1:
+            # The lowest watermark holds for all schemas, and as a constant it reaches the source's scan.
+            rows = pending_rows(rows, stamp_columns[0], facts["lowest_watermark"])
         with lake.root.staging() as draft:
-            if len(stamp_columns) == 1:
-                # The lowest watermark holds for all schemas, and as a constant it reaches the source's scan.
-                rows = pending_rows(rows, stamp_columns[0], watermarks.get["lowest"])
             batch = _stamped_batches(rows, schema, plans, stamp_columns, run)
-            batch.hint("rebalance", _BATCH).write.partitionBy(_BATCH).parquet(draft.path)
-            results = materialize(_measure(plans, batch, draft, stamp_columns), workspace / "results")
-            _publish(lake, draft, results)
+            batch.hint("rebalance", _BATCH).write.partitionBy(_BATCH).parquet((draft / "data").path)
+            results = materialize(_measure(plans, batch, draft / "data", stamp_columns), workspace / "results")
+            if facts["incremental_table"] is not None:
+                record_shared_load(lake.root, facts["incremental_table"], run.run_id, batch.drop(_BATCH).schema)
+            _place_batches(lake, draft, results.where("rows_loaded > 0"))
         committed = _with_status(results, SUCCESS, F.col("new_watermark"), F.lit(None))
-        lake.ledger.append(committed)
+        lake.ledger.append(committed, position)
     except Exception as error:
-        lake.ledger.append(_failed(plans, F.lit(describe_error(error))))
+        with only_logging("the failure of a load of many schemas could not be recorded"):
+            lake.ledger.append(_failed(plans, F.lit(describe_error(error))))
         raise
+    with only_logging(f"load {run.run_id} is committed, but tidying up after it failed"):
+        if facts["has_snapshots"]:
+            _promote_snapshots(lake, draft.name, results.where(_is_snapshot()), run)
+        lake.ledger.checkpoint_if_due()
     return committed.withColumnRenamed("last_watermark", "previous_watermark").drop(_BATCH, "new_watermark")
 
 
 def record_failures(lake: Lake, entries: DataFrame, error_message: Column, run: Run) -> None:
     """Record a FAILED run for each of the ``entries``, which can't even be started."""
-    lake.ledger.append(_failed(_plan_runs(lake, entries, run), error_message))
-
-
-def _plan_runs(lake: Lake, entries: DataFrame, run: Run) -> DataFrame:
-    """The entries with everything that their manifests and ledger rows can know beforehand."""
-    suffix = F.substring(F.sha2(F.to_json(F.array(*TABLE_COLUMNS)), 256), 1, 24)
-    path = batch_path_column(
-        folder_name_column(F.col("source_schema")),
-        folder_name_column(F.col("source_table")),
-        F.col("load_type"),
-        F.lit(run.started_at.date().isoformat()),
-        F.concat(F.lit(folder_name(f"{run.run_id}-")), suffix),
+    lake.ledger.append(_failed(_name_runs(lake, entries, run), error_message))
+
+
+def _name_runs(lake: Lake, entries: DataFrame, run: Run) -> DataFrame:
+    """The entries with all that a ledger row can know without reading anything."""
+    suffix = shared_run_suffix(*map(F.col, TABLE_COLUMNS))
+    run_id = F.concat(F.lit(run.run_id), suffix)
+    schema, table, run_name = map(folder_name_column, (F.col("source_schema"), F.col("source_table"), run_id))
+    path = batch_path_column(schema, table, F.col("load_type"), F.lit(run.started_at.date().isoformat()), run_name)
+    return entries.withColumns(
+        {
+            "run_id": run_id,
+            "load_timestamp": utc_literal(run.started_at),
+            "landing_path": F.concat(F.lit(f"{lake.root.path}/"), path),
+            _BATCH: suffix,
+        }
     )
-    planned = {
-        "last_watermark": F.when(F.col("load_type") == INCREMENTAL, F.col("watermark")),
-        "run_id": F.concat(F.lit(f"{run.run_id}-"), suffix),
-        "load_timestamp": utc_literal(run.started_at),
-        "landing_path": F.concat(F.lit(f"{lake.root.path}/"), path),
-        _BATCH: suffix,
-    }
+
+
+def _with_watermarks(lake: Lake, runs: DataFrame) -> DataFrame:
+    own = F.when(F.col("load_type") == INCREMENTAL, F.col("watermark"))
     watermarks = table_watermarks(lake.ledger.read())
-    return entries.join(watermarks, TABLE_COLUMNS, "left").withColumns(planned).drop("watermark")
+    return runs.join(watermarks, TABLE_COLUMNS, "left").withColumn("last_watermark", own).drop("watermark")
+
+
+def _plan_facts() -> list[Column]:
+    return [
+        F.when(F.every(F.col("last_watermark").isNotNull()), F.min("last_watermark")).alias("lowest_watermark"),
+        F.max(F.when(F.col("load_type") == INCREMENTAL, F.col("source_table"))).alias("incremental_table"),
+        F.bool_or(F.col("load_type") == FULL).alias("has_snapshots"),
+    ]
 
 
 def _chosen(name: str, values: dict[str, Column]) -> Column:
@@ -154,21 +174,39 @@ def _measure(plans: DataFrame, batch: DataFrame, draft: Location, stamp_columns:
     return plans.join(measured, _BATCH, "left").withColumns(outcome).drop("__rows", *highs.values())
 
 
-def _publish(lake: Lake, draft: Location, results: DataFrame) -> None:
-    """Give each non-empty batch its manifest and its place. Only file names pass through here, page by page."""
+def _place_batches(lake: Lake, draft: Location, batches: DataFrame) -> None:
+    """Give each batch its manifest, and move it to where it awaits the commit."""
+    manifests = batches.select(_BATCH, manifest_line()).repartition(lake.spark.sparkContext.defaultParallelism)
+    manifests.write.partitionBy(_BATCH).text((draft / "manifests").path, compression="none")
 
-    def move(batch: Row) -> None:
-        folder, target = draft / f"{_BATCH}={batch[_BATCH]}", lake.root / batch.relative_path
-        (folder / MANIFEST_FILE).write_text(batch.manifest)
-        if batch.load_type == FULL and target.exists():
-            target.move_to(lake.root / REPLACED_FOLDER / folder_name(batch.run_id))
-        folder.move_to(target)
+    def drafted(kind: str, *below: str) -> Column:
+        folder = f"{draft.path.removeprefix(f'{lake.root.path}/')}/{kind}/{_BATCH}="
+        return F.concat_ws("/", F.concat(F.lit(folder), _BATCH), *map(F.lit, below))
 
-    batches = results.where("rows_loaded > 0").select(
-        _BATCH, "run_id", "load_type", lake.relative_path().alias("relative_path"), manifest_line().alias("manifest")
-    )
-    for page in batched(batches.toLocalIterator(), MOVES_PER_PAGE):
-        run_concurrently(lake.spark, move, page, CONCURRENT_MOVES)
+    target = F.when(_is_snapshot(), _pending(INCOMING + draft.name)).otherwise(lake.relative_path())
+    manifest = F.concat(target, F.lit(f"/{MANIFEST_FILE}"))
+    move_all(lake.root, batches, (drafted("data"), target), (drafted("manifests", ONLY_PART), manifest))
+
+
+def _promote_snapshots(lake: Lake, load_name: str, snapshots: DataFrame, run: Run) -> None:
+    """Swap the committed snapshots in, by the same steps as a single load. A recovery finishes what is left."""
+    standing, outgoing = lake.relative_path(), _pending(OUTGOING + load_name)
+    move_all(lake.root, snapshots, (standing, outgoing), optional=True)
+    move_all(lake.root, snapshots, (_pending(INCOMING + load_name), standing))
+    is_later = succeeded() & _is_snapshot() & (F.col("load_timestamp") > utc_literal(run.started_at))
+    newest = snapshots.join(lake.ledger.read().where(is_later), TABLE_COLUMNS, "left_anti")
+    replaced = f"{REPLACED_FOLDER}/{load_name}"
+    move_all(lake.root, newest, (outgoing, F.concat(F.lit(f"{replaced}/snapshot"), _BATCH)), optional=True)
+    lake.discard(lake.root / replaced)
+
+
+def _is_snapshot() -> Column:
+    return (F.col("load_type") == FULL) & (F.col("rows_loaded") > 0)
+
+
+def _pending(name: str) -> Column:
+    levels = (folder_name_column(F.col(each)) for each in TABLE_COLUMNS)
+    return F.concat_ws("/", F.lit(PENDING_FOLDER), *levels, F.lit(name))
 
 
 def _failed(plans: DataFrame, error_message: Column) -> DataFrame:

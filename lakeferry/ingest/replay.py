@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.model import Run, TableSpec
 from lakeferry.operators.audit import add_audit_columns
 from lakeferry.session import new_workspace
 from lakeferry.sources.base import Source
 from lakeferry.sources.history import HistorySource
-from lakeferry.storage.lake import Lake, read_batches
+from lakeferry.storage.lake import Lake, NothingLandedError
 
 
 @dataclass(frozen=True)
@@ -30,11 +31,12 @@ class Replay:
 
     def landed(self, spec: TableSpec, run_id: str | None = None) -> DataFrame:
         """The committed rows of a table, or of one of its runs. If there are none, the source supplies the columns."""
-        batches = [batch for batch in self.lake.committed_batches(spec.name) if run_id in (None, batch.run_id)]
-        if batches:
-            return read_batches(self.lake.spark, batches)
-        run = Run()
-        return add_audit_columns(self.source.read(spec, run), spec, run).limit(0)
+        one_run = None if run_id is None else lambda commits: commits.where(F.col("run_id") == run_id)
+        try:
+            return self.lake.read(spec.name, runs=one_run)
+        except NothingLandedError:
+            run = Run()
+            return add_audit_columns(self.source.read(spec, run), spec, run).limit(0)
 
 
 def numbered_runs(starts: Iterable[datetime]) -> list[Run]:

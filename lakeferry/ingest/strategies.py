@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
-from lakeferry.ingest.load import Selection, load_batch
+from lakeferry.functions.times import utc_literal
+from lakeferry.ingest.load import NO_LOOKBACK, Selection, load_batch
 from lakeferry.model import INCREMENTAL, Run, RunResult, SpecError, TableSpec
 from lakeferry.operators.audit import AUDIT_COLUMNS
 from lakeferry.operators.joins import without_matches
@@ -25,7 +26,7 @@ from lakeferry.operators.sequences import Sequences, sum_before
 from lakeferry.operators.watermark import comparable, count_rows, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace
 from lakeferry.sources.base import Source
-from lakeferry.storage.lake import Batch, Lake
+from lakeferry.storage.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,16 @@ def ingest_with_overlap(
 
     def unseen_versions(rows: DataFrame, watermark: datetime | None) -> DataFrame:
         since = watermark and watermark - overlap
-        recent = [batch.folder.path for batch in lake.committed_batches(spec.name) if _may_exceed(batch, since)]
-        landed = lake.spark.read.schema(rows.select(*map(quoted, version)).schema).parquet(*recent)
+        reaches_in = F.coalesce(F.col("last_watermark_value") > utc_literal(since), F.lit(True))
+        recent = lake.read(spec.name, rows.schema, runs=lambda commits: commits.where(reaches_in))
+        landed = recent.select(*map(quoted, version))
         # Landed versions join the candidates as bare keys, so one shuffle both picks a row and rules them out.
         marks = pending_rows(landed, stamp, since).withColumn("__landed", F.lit(True))
         both = pending_rows(rows, stamp, since).unionByName(marks, allowMissingColumns=True)
         picked = latest_per_key(both, version, [stamp, *prefer], __landed=F.max("__landed"))
         return picked.where("__landed IS NULL").drop("__landed")
 
-    return load_batch(lake, source, spec, run, unseen_versions)
+    return load_batch(lake, source, spec, run, unseen_versions, lookback=overlap)
 
 
 def ingest_up_to_start(lake: Lake, source: Source, spec: TableSpec, run: Run) -> BoundedResult:
@@ -73,7 +75,7 @@ def ingest_up_to_start(lake: Lake, source: Source, spec: TableSpec, run: Run) ->
         pending = pending_rows(rows, stamp, watermark)
         return pending.observe(observation, F.count_if(is_early).alias("held_back")).where(~is_early)
 
-    result = load_batch(lake, source, spec, run, due_rows)
+    result = load_batch(lake, source, spec, run, due_rows, lookback=NO_LOOKBACK)
     return BoundedResult(**vars(result), **observation.get)
 
 
@@ -127,9 +129,9 @@ def catch_up(
     ends = _batch_ends(backlog, stamp, batch_rows)
     first_end = next(ends, None)
     if first_end or has_undated:
-        yield load_batch(lake, source, spec, run, rows_until(first_end))
+        yield load_batch(lake, source, spec, run, rows_until(first_end), lookback=NO_LOOKBACK)
     for end in ends:
-        yield load_batch(lake, source, spec, new_run(), rows_until(end))
+        yield load_batch(lake, source, spec, new_run(), rows_until(end), lookback=NO_LOOKBACK)
 
 
 def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int) -> Iterator[datetime]:
@@ -155,7 +157,3 @@ def _timeline(backlog: DataFrame, stamp: str) -> DataFrame:
     in_order = Sequences.of(counts, ["day"], ["stamp"], drawn_from=stamps.withColumn("day", day))
     running = in_order.scan(before=sum_before(F.col("rows")))
     return running.rows.selectExpr("day", "stamp", "before", "before + rows AS through")
-
-
-def _may_exceed(batch: Batch, moment: datetime | None) -> bool:
-    return moment is None or batch.watermark is None or batch.watermark > moment

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.nulls import sum_or_zero
 from lakeferry.functions.secrets import describe_error
+from lakeferry.ingest.deadlines import DEFAULT_TIME_LIMIT, Load, ingest_within
 from lakeferry.ingest.load import ingest_table
-from lakeferry.model import FAILED, SUCCESS, Run, RunResult, SpecError, TableSpec
-from lakeferry.session import run_concurrently
+from lakeferry.model import FAILED, SUCCESS, Run, RunResult, SpecError, TableName, TableSpec
 from lakeferry.sources.base import Source
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.lake import Lake
@@ -24,7 +26,6 @@ from lakeferry.storage.ledger import committed_watermark, succeeded
 REJECTED = "REJECTED"
 
 Entry = TableSpec | Mapping[str, Any]
-Load = Callable[[Lake, Source, TableSpec, Run], RunResult]
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def ingest_tables(
     *,
     concurrency: int = 2,
     retries: Retries | None = None,
+    time_limit: timedelta = DEFAULT_TIME_LIMIT,
     new_run: Callable[[], Run] = Run,
     load: Load = ingest_table,
 ) -> list[EntryOutcome]:
@@ -74,31 +76,26 @@ def ingest_tables(
 
     All entries are checked before anything is written. One that is invalid, or that would write to
     the folder of an earlier one, is rejected and leaves no ledger row. ``concurrency`` limits the
-    load on the source. Tables share no transaction, so they land at slightly different times.
+    load on the source, and a table that waits for its retry leaves its place to another. An attempt that
+    exceeds its spec's time limit, or else ``time_limit``, is cancelled and counts as failed. Tables share
+    no transaction, so they land at slightly different times.
     """
-    retries = retries or Retries()
     entries = list(entries)
     accepted, rejected = _check_entries(entries)
 
-    def run_entry(entry_no: int) -> EntryOutcome:
+    def attempt(entry_no: int, earlier_run_ids: tuple[str, ...]) -> EntryOutcome:
         # Under fair scheduling, a pool of its own keeps a small table from queueing behind a large one.
         lake.spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"lakeferry-{entry_no}")
-        run_ids, problem = [], None
-        for attempt in range(retries.count + 1):
-            if attempt:
-                time.sleep(retries.pause.total_seconds())
-            run = new_run()
-            run_ids.append(run.run_id)
-            try:
-                result = load(lake, source, accepted[entry_no], run)
-            except Exception as error:
-                problem = describe_error(error, source.secrets())
-            else:
-                return EntryOutcome(entry_no, entries[entry_no - 1], SUCCESS, tuple(run_ids), result)
-        return EntryOutcome(entry_no, entries[entry_no - 1], FAILED, tuple(run_ids), error=problem)
-
-    outcomes = rejected + run_concurrently(lake.spark, run_entry, accepted, concurrency)
-    return sorted(outcomes, key=lambda outcome: outcome.entry_no)
+        spec, entry, run = accepted[entry_no], entries[entry_no - 1], new_run()
+        run_ids = (*earlier_run_ids, run.run_id)
+        try:
+            result = ingest_within(spec.time_limit or time_limit, lake, source, spec, run, load)
+        except Exception as error:
+            return EntryOutcome(entry_no, entry, FAILED, run_ids, error=describe_error(error, source.secrets()))
+        return EntryOutcome(entry_no, entry, SUCCESS, run_ids, result)
+
+    finished = _attempt_all(accepted, inheritable_thread_target(lake.spark)(attempt), concurrency, retries or Retries())
+    return sorted(rejected + finished, key=lambda outcome: outcome.entry_no)
 
 
 def require_success(outcomes: Iterable[EntryOutcome]) -> None:
@@ -124,6 +121,34 @@ def outcome_report(lake: Lake, outcomes: Iterable[EntryOutcome]) -> DataFrame:
     )
 
 
+def _attempt_all(
+    specs: Mapping[int, TableSpec], attempt: Callable[..., EntryOutcome], concurrency: int, retries: Retries
+) -> list[EntryOutcome]:
+    """The last outcome of each entry. Two entries of one table take turns, since only one of them could commit."""
+    due_at = dict.fromkeys(specs, time.monotonic())
+    running: dict[Future[EntryOutcome], TableName] = {}
+    outcomes: dict[int, EntryOutcome] = {}
+    with ThreadPoolExecutor(concurrency) as pool:
+        while due_at or running:
+            now = time.monotonic()
+            for entry_no in sorted(due_at, key=due_at.get):
+                table = specs[entry_no].name
+                if due_at[entry_no] <= now and len(running) < concurrency and table not in running.values():
+                    del due_at[entry_no]
+                    earlier_run_ids = outcomes[entry_no].run_ids if entry_no in outcomes else ()
+                    running[pool.submit(attempt, entry_no, earlier_run_ids)] = table
+            pause = min((moment - now for moment in due_at.values() if moment > now), default=None)
+            if not running:
+                time.sleep(pause)
+            for future in wait(running, pause, FIRST_COMPLETED).done:
+                del running[future]
+                outcome = future.result()
+                outcomes[outcome.entry_no] = outcome
+                if outcome.status == FAILED and len(outcome.run_ids) <= retries.count:
+                    due_at[outcome.entry_no] = time.monotonic() + retries.pause.total_seconds()
+    return list(outcomes.values())
+
+
 def _check_entries(entries: list[Entry]) -> tuple[dict[int, TableSpec], list[EntryOutcome]]:
     accepted, rejected, folder_owners = {}, [], {}
     for entry_no, entry in enumerate(entries, start=1):

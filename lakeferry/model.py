@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 
 from lakeferry.functions.names import SLICE_COUNT_PATTERN
@@ -19,6 +19,9 @@ LOAD_TYPES = (FULL, INCREMENTAL)
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+# How far a ledger's entries reached at some moment. Only the ledger that handed it out can interpret it.
+Position = Mapping[str, int]
+
 
 class SpecError(ValueError):
     """A table entry that can't be run. It is raised before anything is written."""
@@ -43,6 +46,8 @@ class TableSpec:
     reads into ``slices``, but ingestion doesn't enforce it. A full load may name a
     ``watermark_column`` too; it then seeds the incremental loads after it. A source without rows is
     more often an accident than the truth, so it replaces the snapshot only if it ``may_be_empty``.
+    If some keys hold many rows, ``balance_slices`` measures them before the read. A ``time_limit``
+    takes the place of the one that a table list is run with.
     """
 
     name: TableName
@@ -51,6 +56,8 @@ class TableSpec:
     watermark_column: str | None = None
     slices: int = 1
     may_be_empty: bool = False
+    balance_slices: bool = False
+    time_limit: timedelta | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "watermark_column", self.watermark_column or None)
@@ -64,22 +71,30 @@ class TableSpec:
             raise SpecError(f"{self.name}: an incremental load needs a watermark column")
         if self.slices < 1:
             raise SpecError(f"{self.name}: at least one read slice is needed")
+        if self.time_limit is not None and self.time_limit <= timedelta(0):
+            raise SpecError(f"{self.name}: a time limit must be above zero")
 
     @classmethod
     def from_entry(cls, entry: Mapping[str, Any]) -> TableSpec:
         """Build a spec from one entry of a table list, whose values may all be text."""
         name = TableName(entry.get("source_catalog"), entry.get("source_schema"), entry.get("source_table"))
-        slices = entry.get("num_partitions")
-        digits = "1" if slices is None else str(slices).strip(" ")
-        if not re.fullmatch(SLICE_COUNT_PATTERN, digits):
-            raise SpecError(f"{name}: num_partitions {slices!r} is not a whole number")
+
+        def whole_number(key: str, default: int | None) -> int | None:
+            value = entry.get(key)
+            if value is not None and not re.fullmatch(SLICE_COUNT_PATTERN, str(value).strip(" ")):
+                raise SpecError(f"{name}: {key} {value!r} is not a whole number")
+            return default if value is None else int(value)
+
+        slices, seconds = whole_number("num_partitions", 1), whole_number("time_limit_seconds", None)
         return cls(
             name,
             entry.get("pk_columns"),
             entry.get("load_type"),
             entry.get("watermark_column"),
-            int(digits),
+            slices,
             may_be_empty=entry.get("may_be_empty") in (True, "true"),
+            balance_slices=entry.get("balance_slices") in (True, "true"),
+            time_limit=None if seconds is None else timedelta(seconds=seconds),
         )
 
     @property
@@ -124,7 +139,10 @@ class Run:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run landed. ``folder`` is its target, also if the batch was empty and nothing was written."""
+    """What a run landed. ``folder`` is its target, also if the batch was empty and nothing was written.
+
+    ``position`` is where the ledger stood when the run began. A result without one is never refused.
+    """
 
     spec: TableSpec
     run: Run
@@ -132,3 +150,4 @@ class RunResult:
     rows_loaded: int = 0
     previous_watermark: datetime | None = None
     watermark: datetime | None = None
+    position: Position | None = field(default=None, compare=False, repr=False)

@@ -23,7 +23,7 @@ from lakeferry.monitoring.runs import freshness, outages, rank_failure_causes, t
 from lakeferry.monitoring.templates import group_errors
 from lakeferry.monitoring.watermarks import audit_watermarks, repair_watermarks, watermark_overview
 from lakeferry.session import new_workspace
-from lakeferry.storage.ledger import FolderLedger
+from lakeferry.storage.folder_ledger import FolderLedger
 from lakeferry.storage.stored_table import StoredTable, store_split
 
 logger = logging.getLogger(__name__)

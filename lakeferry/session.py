@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,7 +36,7 @@ def new_workspace(spark: SparkSession, label: str) -> Location:
 
     Results are read lazily from their workspace, so the library leaves it in place.
     """
-    return Location(spark, _shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return Location(spark, _shared_folder(spark)).fresh(f"{label}-")
 
 
 def materialize(rows: DataFrame, folder: Location) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,10 @@ class Source(ABC):
     def read(self, spec: TableSpec, run: Run) -> DataFrame:
         """All rows and columns of the spec's table that the run can see. The schema is the source's own."""
 
+    def read_since(self, spec: TableSpec, run: Run, moment: datetime) -> DataFrame:
+        """:meth:`read` for a caller who drops all rows not stamped above ``moment``. A source may leave those out."""
+        return self.read(spec, run)
+
     def secrets(self) -> Sequence[str]:
         """Texts that must be masked if an error quotes them."""
         return ()

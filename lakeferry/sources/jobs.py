@@ -10,8 +10,9 @@ from lakeferry import erp
 from lakeferry.model import TableName
 from lakeferry.operators.watermark import count_rows
 from lakeferry.session import new_workspace
+from lakeferry.sources.balancing import SlicePlan
 from lakeferry.sources.catalog import read_catalog_table, register_parquet_table
-from lakeferry.sources.slices import read_in_slices
+from lakeferry.sources.slices import measure_slices, read_in_slices
 
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,5 +32,11 @@ def split_by_composite_key_hash(spark: SparkSession, data_dir: str) -> DataFrame
     return _rows_by_slice(erp.read(spark, data_dir, "tank_reading"), erp.READINGS.keys, erp.READINGS.slices)
 
 
-def _rows_by_slice(rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+def balance_skewed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of eight read slices delivers each tank's readings, when slices are packed by measured size."""
+    readings = erp.read(spark, data_dir, "tank_reading")
+    return _rows_by_slice(readings, ["tank_id"], measure_slices(readings, ["tank_id"], erp.READINGS.slices))
+
+
+def _rows_by_slice(rows: DataFrame, keys: Sequence[str], slices: int | SlicePlan) -> DataFrame:
     return read_in_slices(rows, keys, slices).groupBy(*keys, "slice_no").agg(count_rows().alias("row_count"))

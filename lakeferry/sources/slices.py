@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
+from lakeferry.sources.balancing import HASH_RANGE, SlicePlan, plan_slices
 
 
 def slice_number(keys: Sequence[str], slices: int) -> Column:
@@ -15,9 +16,27 @@ def slice_number(keys: Sequence[str], slices: int) -> Column:
     return F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(slices)).cast("int")
 
 
-def read_in_slices(rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
-    """All rows with their ``slice_no``; filter on it to process one slice at a time.
+def planned_slice_number(keys: Sequence[str], plan: SlicePlan) -> Column:
+    """:func:`slice_number` by a plan that :func:`measure_slices` has made for the same key."""
+    key_hash = slice_number(keys, HASH_RANGE)
+    number = F.expr(f"array({', '.join(map(str, plan.buckets))})")[key_hash % len(plan.buckets)]
+    cases = [F.when(key_hash.isin(plan.heavy_keys_of(each)), each) for each in sorted(set(plan.heavy.values()))]
+    return F.coalesce(*cases, number)
+
+
+def measure_slices(rows: DataFrame, keys: Sequence[str], slices: int) -> SlicePlan:
+    """A plan for slices of nearly equal row count, however skewed the key. Only the key's columns are read."""
+
+    def measure(modulus: int, least_rows: int) -> dict[int, int]:
+        return dict(rows.groupBy(slice_number(keys, modulus)).count().where(F.col("count") >= least_rows).collect())
+
+    return plan_slices(measure, slices)
+
+
+def read_in_slices(rows: DataFrame, keys: Sequence[str], slices: int | SlicePlan) -> DataFrame:
+    """All rows with their ``slice_no``, by a plain hash or by a plan; filter on it to process one slice at a time.
 
     A slice is a label and not a partition: the scan keeps all its parallelism and nothing is shuffled.
     """
-    return rows.withColumn("slice_no", slice_number(keys, slices))
+    number = planned_slice_number(keys, slices) if isinstance(slices, SlicePlan) else slice_number(keys, slices)
+    return rows.withColumn("slice_no", number)

@@ -4,24 +4,32 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.model import FULL, INCREMENTAL, TableName
+from lakeferry.model import INCREMENTAL, TableName
 from lakeferry.session import run_concurrently
-from lakeferry.storage.layout import INCREMENTS_FOLDER, SNAPSHOT_FOLDER, run_folder, table_path
-from lakeferry.storage.ledger import FolderLedger, Ledger
+from lakeferry.sources.local import local_frame
+from lakeferry.storage.folder_ledger import FolderLedger
+from lakeferry.storage.increments import Increments, IrregularIncrementsError, Scan, parse_schema
+from lakeferry.storage.layout import REPLACED_FOLDER, run_folder
+from lakeferry.storage.ledger import Ledger
 from lakeferry.storage.location import Location
-from lakeferry.storage.manifest import read_manifest
+from lakeferry.storage.snapshots import Snapshots, tables_with_pending_snapshots
+from lakeferry.storage.widening import no_rows, union_drifting
 
 logger = logging.getLogger(__name__)
 
+# Picks some of a table's SUCCESS ledger rows.
+RunChoice = Callable[[DataFrame], DataFrame]
+
+_BATCH_FACTS = ("run_id", "load_type", "load_timestamp", "last_watermark_value")
+
 
 class NothingLandedError(LookupError):
     """No batch was committed, so not even the table's columns are known."""
@@ -29,97 +37,147 @@ class NothingLandedError(LookupError):
 
 @dataclass(frozen=True)
 class Batch:
-    """A committed snapshot or increment. ``watermark`` is the one that its run recorded."""
+    """A committed snapshot or increment. ``watermark`` and ``schema`` are what its run recorded, if anything."""
 
     folder: Location
     run_id: str
     load_type: str
     started_at: datetime
     watermark: datetime | None
+    schema: StructType | None = None
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where loads write: batch folders below ``root``, and a row for every run in ``ledger``."""
+    """Where loads write: batch folders below ``root``, and a row for every run in ``ledger``.
+
+    The library deletes nothing that an earlier process has written. So a snapshot that is superseded or
+    abandoned is handed to ``remove``, a function of yours that takes its path. Without one, such
+    snapshots gather in ``<root>/_replaced``, where no reader looks.
+    """
 
     root: Location
     ledger: Ledger
+    remove: Callable[[str], None] | None = None
 
     @classmethod
-    def at(cls, folder: Location) -> Lake:
+    def at(cls, folder: Location, remove: Callable[[str], None] | None = None) -> Lake:
         """A lake that keeps its landing root and its ledger side by side in ``folder``."""
-        return cls(folder / "landing", FolderLedger(folder / "ledger"))
+        return cls(folder / "landing", FolderLedger(folder / "ledger"), remove)
 
     @property
     def spark(self) -> SparkSession:
         return self.root.spark
 
+    def snapshots(self, table: TableName) -> Snapshots:
+        return Snapshots(self.root, self.ledger, table, self.discard)
+
+    def increments(self, table: TableName) -> Increments:
+        return Increments(self.root, table)
+
+    def read(self, table: TableName, if_empty: StructType | None = None, runs: RunChoice | None = None) -> DataFrame:
+        """The committed rows of the table, or of those ``runs``; if there are none, no rows of the schema ``if_empty``.
+
+        The source's schema may have drifted between batches: columns are matched by name, missing ones
+        are null and types are widened. The number of Spark jobs doesn't depend on the number of batches.
+        """
+        commits = self.ledger.commits(table)
+        commits = runs(commits) if runs else commits
+        try:
+            scans = [self.increments(table).scan(commits)]
+        except IrregularIncrementsError as reason:
+            logger.info("%s: naming every increment's folder, since %s", table, reason)
+            batches = self._increment_batches(table, commits)
+            scans = [Scan(read_batches(self.spark, batches), batches[0].started_at)] if batches else []
+        snapshot = self._snapshot_batch(table)
+        if snapshot and (runs is None or not commits.where(F.col("run_id") == snapshot.run_id).isEmpty()):
+            scans.append(Scan(self.spark.read.parquet(snapshot.folder.path), snapshot.started_at))
+        in_order = sorted(filter(None, scans), key=lambda scan: scan.started_at)
+        return union_drifting([scan.rows for scan in in_order]) if in_order else read_batches(self.spark, [], if_empty)
+
     def batch_folders(self, table: TableName) -> list[Location]:
-        """The table's snapshot and increment folders, committed or not."""
-        folder = self.root / table_path(table)
-        snapshot = folder / SNAPSHOT_FOLDER
-        increments = [run for day in (folder / INCREMENTS_FOLDER).children() for run in day.children()]
-        return [snapshot, *increments] if snapshot.exists() else increments
+        """The table's finished snapshot and increment folders, committed or not."""
+        snapshots = [each.folder for each in self.snapshots(table).candidates() if each.run_id is not None]
+        return snapshots + self.increments(table).run_folders()
 
     def committed_batches(self, table: TableName) -> list[Batch]:
-        """The table's batches whose run has a SUCCESS ledger row, oldest first.
+        """The table's batches whose run has a SUCCESS row, oldest first, for looking at them one by one."""
+        batches = [self._snapshot_batch(table), *self._increment_batches(table, self.ledger.commits(table))]
+        return sorted(filter(None, batches), key=_landing_order)
+
+    def adopt(self, table: TableName) -> None:
+        """Record the schemas of increments that another tool has landed, so that they too are read in one scan."""
+        unknown = [each for each in self._increment_batches(table, self.ledger.commits(table)) if each.schema is None]
+        for schema, batches in _by_schema(self.spark, unknown).items():
+            runs = local_frame(self.spark, "run_id string", ([batch.run_id] for batch in batches))
+            self.increments(table).record_all(runs, schema)
+
+    def recover(self) -> list[TableName]:
+        """Finish or undo all interrupted full loads, and return their tables. One that is still running fails.
 
-        Whole folders are chosen, one ledger row each, so hiding what failed or crashed runs left
-        behind costs no join and no read of their data.
+        Readers don't depend on this, and a table's next full load tidies up likewise.
         """
-        folders = self.batch_folders(table)
-        if not folders:
-            return []
-        runs = self.ledger.commits(table).where(f"rows_loaded > 0 OR load_type = '{FULL}'")
-        runs = runs.select("run_id", "load_type", "load_timestamp", "last_watermark_value")
-        commits = {(run.load_type, run_folder(run.run_id)): run for run in runs.collect()}
-        batches = []
-        for folder in folders:
-            commit = commits.get(_identify(folder))
-            if commit:
-                batches.append(Batch(folder, *commit))
-            else:
-                logger.info("leaving out %s, which has no SUCCESS row in the ledger", folder.path)
-        return sorted(batches, key=lambda batch: (batch.started_at, batch.run_id))
-
-    def read(self, table: TableName, if_empty: StructType | None = None) -> DataFrame:
-        """All committed rows of the table. Before the first batch: no rows of the schema ``if_empty``."""
-        return read_batches(self.spark, self.committed_batches(table), if_empty)
+        return [table for table in tables_with_pending_snapshots(self.root) if self.snapshots(table).recover()]
+
+    def discard(self, folder: Location) -> None:
+        """Dispose of snapshots that no reader needs, if they are still there."""
+        resting_place = self.root / REPLACED_FOLDER / folder.name
+        if not folder.exists():
+            return
+        if folder.is_own:
+            folder.delete()
+        elif self.remove:
+            self.remove(folder.path)
+        elif folder.path != resting_place.path:
+            folder.move_to(resting_place)
 
     def relative_path(self, landing_path: str = "landing_path") -> Column:
         """A recorded landing path without the root."""
         return F.substr(F.col(landing_path), F.lit(len(self.root.path) + 2))
 
+    def _snapshot_batch(self, table: TableName) -> Batch | None:
+        folder, commit = self.snapshots(table).committed() or (None, None)
+        return folder and Batch(folder, *(commit[name] for name in _BATCH_FACTS))
+
+    def _increment_batches(self, table: TableName, commits: DataFrame) -> list[Batch]:
+        increments = self.increments(table)
+        folders = increments.run_folders()
+        if not folders:
+            return []
+        runs = commits.where(f"load_type = '{INCREMENTAL}' AND rows_loaded > 0")
+        runs = runs.join(increments.records(), "run_id", "left").select(*_BATCH_FACTS, "file_schema")
+        known = {run_folder(run.run_id): run for run in runs.collect()}
+        found = [(folder, known[folder.name]) for folder in folders if folder.name in known]
+        batches = [Batch(folder, *facts, schema and parse_schema(schema)) for folder, (*facts, schema) in found]
+        return sorted(batches, key=_landing_order)
+
 
 def batch_schemas(spark: SparkSession, batches: Sequence[Batch]) -> list[StructType]:
-    """The schema of each batch, from one of its files: a run writes all of them alike."""
+    """The schema of each batch: the recorded one, or else that of one of its files, as a run writes all alike."""
 
-    def from_footer(batch: Batch) -> StructType:
-        return spark.read.parquet(batch.folder.path).schema
+    def schema_of(batch: Batch) -> StructType:
+        return batch.schema or spark.read.parquet(batch.folder.path).schema
 
-    return run_concurrently(spark, from_footer, batches)
+    return run_concurrently(spark, schema_of, batches)
 
 
 def read_batches(spark: SparkSession, batches: Sequence[Batch], if_empty: StructType | None = None) -> DataFrame:
-    """Read batches as one table, although the source's schema may have drifted between them.
-
-    Columns are matched by name, missing ones are null and types are widened. There is one scan per
-    distinct schema, however many batches share it.
-    """
+    """Read batches as one table, however their schemas differ, with one scan per distinct schema."""
     if not batches:
         if if_empty is None:
             raise NothingLandedError("no batch has been committed")
-        return spark.read.schema(if_empty).parquet()
-    paths_by_schema = defaultdict(list)
+        return no_rows(spark, if_empty)
+    groups = _by_schema(spark, batches).items()
+    scans = [spark.read.schema(schema).parquet(*(each.folder.path for each in group)) for schema, group in groups]
+    return union_drifting(scans)
+
+
+def _by_schema(spark: SparkSession, batches: Sequence[Batch]) -> dict[StructType, list[Batch]]:
+    groups = defaultdict(list)
     for batch, schema in zip(batches, batch_schemas(spark, batches), strict=True):
-        paths_by_schema[schema].append(batch.folder.path)
-    scans = [spark.read.schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items()]
-    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), scans)
+        groups[schema].append(batch)
+    return groups
 
 
-def _identify(folder: Location) -> tuple[str, str | None]:
-    """The load type and run of a batch folder. A snapshot names its run only in its manifest."""
-    if folder.name != SNAPSHOT_FOLDER:
-        return INCREMENTAL, folder.name
-    manifest = read_manifest(folder)
-    return FULL, manifest and run_folder(manifest["run_id"])
+def _landing_order(batch: Batch) -> tuple[datetime, str]:
+    return batch.started_at, batch.run_id

@@ -1,90 +1,119 @@
 """Writing batches to the landing zone.
 
 A batch is read from its source exactly once. Its row count and greatest change stamp are observed
-while it is written, so they describe the stored rows even if the source keeps changing. An empty
-batch writes nothing and removes nothing.
+while it is written, so they describe the stored rows even if the source keeps changing. It is
+written out of every reader's sight, and takes its place around the moment of its commit. An empty
+batch leaves nothing and replaces nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeferry.model import FULL, Run, TableSpec
+from lakeferry.model import Run, TableSpec
 from lakeferry.operators.watermark import batch_measures
-from lakeferry.storage.layout import LOAD_TYPE_LEVEL, batch_path, table_path
+from lakeferry.storage.increments import Increments
+from lakeferry.storage.lake import Lake
+from lakeferry.storage.layout import batch_path
 from lakeferry.storage.location import Location
+from lakeferry.storage.snapshots import Candidate, Snapshots
 
 
-@dataclass(frozen=True)
+@dataclass
 class Landed:
-    """The rows that were written, and the greatest change stamp among them."""
+    """The rows that were written to ``draft`` and the greatest change stamp among them. An empty batch has no draft."""
 
     rows: int
     high_watermark: datetime | None
+    draft: Location | None
 
+    def before_commit(self) -> None:
+        """The last step before the SUCCESS row."""
 
-# Adds the manifest to a folder that holds a complete batch.
-Describe = Callable[[Location, Landed], None]
+    def after_commit(self) -> None:
+        """The step after it. Readers get the right rows whether or not this happens."""
 
+    def abandon(self) -> None:
+        """Remove the draft of a run that is certain not to commit."""
+        if self.draft:
+            self.draft.delete()
 
-def land_if_nonempty(batch: DataFrame, root: Location, spec: TableSpec, run: Run, describe: Describe) -> Landed:
-    """Land ``batch`` as the spec's load type asks."""
-    land = land_increment if spec.is_incremental else land_snapshot
-    return land(batch, root, spec, run, describe)
 
+@dataclass
+class _Increment(Landed):
+    """Data and manifest appear together, by one rename before the commit."""
+
+    increments: Increments
+    target: Location
+    run_id: str
+    schema: StructType
+    notes: Mapping[str, str] | None
+
+    def before_commit(self) -> None:
+        self.increments.record(self.run_id, self.schema, self.notes)
+        self.draft.move_to(self.target)
 
-def land_increment(batch: DataFrame, root: Location, spec: TableSpec, run: Run, describe: Describe) -> Landed:
-    """Add the run's own folder. Data and manifest appear together, by one rename."""
-    target = root / batch_path(spec, run)
-    if target.exists():
-        raise FileExistsError(f"{target.path} exists; every attempt needs a new run id")
-    with root.staging() as draft:
-        landed = _write_measured(batch, spec, lambda rows: rows.write.parquet(draft.path))
-        if landed.rows:
-            describe(draft, landed)
-            draft.move_to(target)
-    return landed
 
+@dataclass
+class _Snapshot(Landed):
+    """The previous snapshot stays in place until after the commit."""
 
-def land_snapshot(batch: DataFrame, root: Location, spec: TableSpec, run: Run, describe: Describe) -> Landed:
-    """Replace the table's one snapshot, manifest included.
+    snapshots: Snapshots
+    rivals: list[Candidate] = field(default_factory=list)
 
-    The snapshot is written as a dynamically overwritten partition. Spark then swaps the folder only
-    after all tasks have succeeded, and only if there were rows.
-    """
-    target = root / batch_path(spec, run)
+    def before_commit(self) -> None:
+        self.rivals = self.snapshots.candidates()
 
-    def swap_partition(rows: DataFrame) -> None:
-        writer = rows.withColumn(LOAD_TYPE_LEVEL, F.lit(FULL)).write.partitionBy(LOAD_TYPE_LEVEL)
-        writer.option("partitionOverwriteMode", "dynamic").parquet((root / table_path(spec.name)).path, "overwrite")
+    def after_commit(self) -> None:
+        self.snapshots.promote(self.draft, self.rivals)
 
-    if LOAD_TYPE_LEVEL in map(str.lower, batch.columns):
-        landed = _land_snapshot_by_copy(batch, root, spec, target)
+
+def land_if_nonempty(
+    batch: DataFrame, lake: Lake, spec: TableSpec, run: Run, notes: Mapping[str, str] | None = None
+) -> Landed:
+    """Write ``batch`` as the spec's load type asks, unless it has no rows and isn't a snapshot that may be empty."""
+    if spec.is_incremental:
+        landed = land_increment(batch, lake, spec, run, notes)
     else:
-        landed = _write_measured(batch, spec, swap_partition)
-    if not landed.rows and spec.may_be_empty:
-        batch.limit(0).write.parquet(target.path, "overwrite")
-    if landed.rows or spec.may_be_empty:
-        describe(target, landed)
-    return landed
+        landed = land_snapshot(batch, lake, spec, run)
+    if landed.rows or (spec.may_be_empty and not spec.is_incremental):
+        return landed
+    landed.abandon()
+    return Landed(0, None, None)
+
+
+def land_increment(
+    batch: DataFrame, lake: Lake, spec: TableSpec, run: Run, notes: Mapping[str, str] | None = None
+) -> Landed:
+    """Write what will be the run's own folder. ``notes`` are kept in its record."""
+    target = lake.root / batch_path(spec, run)
+    if target.exists():
+        raise FileExistsError(f"{target.path} exists; every attempt needs a new run id")
+    draft, increments = lake.root.new_draft(), lake.increments(spec.name)
+    return _Increment(*_write_measured(batch, spec, draft), draft, increments, target, run.run_id, batch.schema, notes)
 
 
-def _land_snapshot_by_copy(batch: DataFrame, root: Location, spec: TableSpec, target: Location) -> Landed:
-    """For a source with a column named like the partition: secure all rows first, then overwrite."""
-    with root.staging() as draft:
-        landed = _write_measured(batch, spec, lambda rows: rows.write.parquet(draft.path))
-        if landed.rows:
-            root.spark.read.schema(batch.schema).parquet(draft.path).write.parquet(target.path, "overwrite")
-    return landed
+def land_snapshot(batch: DataFrame, lake: Lake, spec: TableSpec, run: Run) -> Landed:
+    """Write what will replace the table's one snapshot."""
+    snapshots = lake.snapshots(spec.name)
+    if any(each.run_id == run.run_id for each in snapshots.candidates()):
+        raise FileExistsError(f"run {run.run_id} has written a snapshot before; every attempt needs a new run id")
+    draft = snapshots.new_folder()
+    return _Snapshot(*_write_measured(batch, spec, draft), draft, snapshots)
 
 
-def _write_measured(batch: DataFrame, spec: TableSpec, write: Callable[[DataFrame], None]) -> Landed:
+def _write_measured(batch: DataFrame, spec: TableSpec, draft: Location) -> tuple[int, datetime | None]:
     # The observation sits in the writing stage, where Spark counts each task once despite retries.
     observation = Observation()
-    write(batch.observe(observation, *batch_measures(batch, spec.watermark_column)))
-    return Landed(**observation.get)
+    try:
+        batch.observe(observation, *batch_measures(batch, spec.watermark_column)).write.parquet(draft.path)
+    except Exception:
+        draft.delete()
+        raise
+    measures = observation.get
+    return measures["rows"], measures["high_watermark"]

@@ -2,12 +2,18 @@
 
     <root>/<schema>/<table>/load_type=full
     <root>/<schema>/<table>/load_type=incr/ingestion_date=<date of the run's start>/run_id=<id>
+    <root>/<schema>/<table>/_records/increments         what each increment's files look like
+    <root>/_records/shared/<table>                      the same for each load of many schemas
+    <root>/_pending/<catalog>/<schema>/<table>/<name>   snapshots on their way in or out
+    <root>/_replaced/<name>                             snapshots that nobody needs any more
 
 Every name exists as a Python function, for one run, and as a column, for many runs at once.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +22,12 @@ from lakeferry.model import FULL, INCREMENTAL, Run, TableName, TableSpec
 LOAD_TYPE_LEVEL = "load_type"
 SNAPSHOT_FOLDER = f"{LOAD_TYPE_LEVEL}={FULL}"
 INCREMENTS_FOLDER = f"{LOAD_TYPE_LEVEL}={INCREMENTAL}"
+DAY_LEVEL = "ingestion_date"
+RUN_LEVEL = "run_id"
+RECORDS_FOLDER = "_records/increments"
+SHARED_RECORDS_FOLDER = "_records/shared"
+PENDING_FOLDER = "_pending"
+REPLACED_FOLDER = "_replaced"
 
 # Characters that would nest a folder or be taken for a pattern. The escape character comes first.
 ESCAPED_CHARACTERS = "%/\\:*?[]{}"
@@ -29,20 +41,29 @@ def folder_name(name: str) -> str:
     return f"%{name}" if name in RELATIVE_NAMES else name
 
 
+def original_name(folder: str) -> str:
+    """The reverse of :func:`folder_name`."""
+    return folder[1:] if folder.startswith("%") and folder[1:] in RELATIVE_NAMES else unquote(folder)
+
+
 def table_path(name: TableName) -> str:
     return f"{folder_name(name.schema)}/{folder_name(name.table)}"
 
 
+def pending_path(name: TableName) -> str:
+    return "/".join([PENDING_FOLDER, *map(folder_name, name)])
+
+
 def batch_path(spec: TableSpec, run: Run) -> str:
     """The folder of a run's batch, relative to the root."""
     if not spec.is_incremental:
         return f"{table_path(spec.name)}/{SNAPSHOT_FOLDER}"
     day = run.started_at.date().isoformat()
-    return f"{table_path(spec.name)}/{INCREMENTS_FOLDER}/ingestion_date={day}/{run_folder(run.run_id)}"
+    return f"{table_path(spec.name)}/{INCREMENTS_FOLDER}/{DAY_LEVEL}={day}/{run_folder(run.run_id)}"
 
 
 def run_folder(run_id: str) -> str:
-    return f"run_id={folder_name(run_id)}"
+    return f"{RUN_LEVEL}={folder_name(run_id)}"
 
 
 def folder_name_column(name: Column) -> Column:
@@ -53,8 +74,13 @@ def folder_name_column(name: Column) -> Column:
     return F.when(name.isin(*RELATIVE_NAMES), F.concat(F.lit("%"), name)).otherwise(escaped)
 
 
+def partition_value(name: Column) -> Column:
+    """What Spark reads from a partition folder that :func:`folder_name` has named."""
+    return F.when(name.isin(*RELATIVE_NAMES), F.concat(F.lit("%"), name)).otherwise(name)
+
+
 def batch_path_column(schema: Column, table: Column, load_type: Column, day: Column, run_id: Column) -> Column:
     """:func:`batch_path` of each row, from finished folder names; null if a piece is null."""
-    increment = F.concat(F.lit("/ingestion_date="), day.cast("string"), F.lit("/run_id="), run_id)
+    increment = F.concat(F.lit(f"/{DAY_LEVEL}="), day.cast("string"), F.lit(f"/{RUN_LEVEL}="), run_id)
     below = F.when(load_type == INCREMENTAL, increment).otherwise("")
     return F.concat(schema, F.lit("/"), table, F.lit(f"/{LOAD_TYPE_LEVEL}="), load_type, below)

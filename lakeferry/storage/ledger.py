@@ -1,31 +1,28 @@
 """The run ledger: an append-only table with one row per recorded outcome of a run.
 
 A SUCCESS row is the commit of its run. Only that row advances the table's watermark and makes the
-batch visible to readers.
+batch visible to readers. Commits are fenced: a run notes the ledger's position before it looks up
+its watermark, and is refused if another run of its table has committed since. It holds no lock in
+between, so a run that dies blocks nobody.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-import json
-import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from datetime import datetime
 from functools import reduce
 from operator import and_
-from threading import Lock
+from threading import RLock
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from lakeferry.functions.names import quoted
 from lakeferry.functions.times import epoch_micros, stamp_as_utc
-from lakeferry.model import FAILED, SUCCESS, RunResult, SharedTable, TableName
-from lakeferry.sources.local import arrow_table, local_frame
-from lakeferry.storage.location import Location
+from lakeferry.model import FAILED, SUCCESS, Position, RunResult, SharedTable, TableName
+from lakeferry.sources.local import local_frame
 
 # The ledger's thirteen columns. ``last_watermark_value`` is the value after the run.
 LEDGER_SCHEMA = StructType(
@@ -82,6 +79,10 @@ def schema_watermarks(ledger_rows: DataFrame, table: SharedTable) -> DataFrame:
     return table_watermarks(ledger_rows.where(is_about(table))).select("source_schema", "watermark")
 
 
+class OvertakenError(RuntimeError):
+    """Another run of the table has committed since this one began, or a recovery has cut this one off."""
+
+
 class Ledger(ABC):
     """What every ledger can do, wherever its rows are stored."""
 
@@ -92,96 +93,68 @@ class Ledger(ABC):
         """All rows stored at this moment."""
 
     @abstractmethod
-    def _store(self, rows: DataFrame) -> None:
-        """Add rows that have exactly the ledger's schema."""
-
-    def append(self, rows: DataFrame) -> None:
-        """Add any number of rows. Stored rows are never rewritten."""
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in LEDGER_SCHEMA]
-        self._store(rows.selectExpr(*typed))
+    def position(self, table: TableName | None = None) -> Position:
+        """Where the ledger stands now, as far as one table or all tables are concerned."""
 
-    def commits(self, table: TableName) -> DataFrame:
-        """The SUCCESS rows of one table."""
-        names = (F.col(name) == value for name, value in zip(TABLE_COLUMNS, table, strict=True))
-        return self._rows_near(table).where(reduce(and_, names, succeeded()))
+    @abstractmethod
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Add any number of rows, all or none. Stored rows are never changed.
 
-    def last_watermark(self, table: TableName) -> datetime | None:
-        """Where the table's next incremental load starts; None means that it takes everything."""
-        greatest = self.commits(table).select("last_watermark_value").orderBy(F.desc("last_watermark_value")).first()
-        return greatest[0] if greatest else None
+        Given a ``position`` of all tables, they are refused if one of the runs that they commit is overtaken.
+        """
 
+    @abstractmethod
     def record_success(self, result: RunResult) -> None:
-        self._store_one(result.spec.name, _ledger_row(result, SUCCESS, result.watermark, None))
+        """Commit a run, or raise an :class:`OvertakenError`."""
 
+    @abstractmethod
     def record_failure(self, result: RunResult, error_message: str) -> None:
         """Record a failed attempt. It carries no watermark, so a retry starts from the same place."""
-        self._store_one(result.spec.name, _ledger_row(result, FAILED, None, error_message))
-
-    def _rows_near(self, table: TableName) -> DataFrame:
-        """Rows that include all of the table's."""
-        return self.read()
-
-    def _store_one(self, table: TableName, row: tuple) -> None:
-        self._store(local_frame(self.spark, LEDGER_SCHEMA, [row]))
 
+    @abstractmethod
+    def cut_off(self, table: TableName) -> None:
+        """Make sure that no run of the table that has already begun can commit. No row is added."""
 
-class FolderLedger(Ledger):
-    """A ledger in plain Parquet, created on demand.
+    @abstractmethod
+    def _is_overtaken(self, table: TableName, position: Position) -> bool:
+        """Whether the table has had a commit or been cut off since ``position``."""
 
-    Spark's appends to one folder disturb each other, so every append is a file or folder of its own
-    and overlapping writers need no lock. Single runs are filed by table, which spares a watermark
-    lookup from listing the runs of all other tables.
-    """
+    def require_turn(self, result: RunResult) -> None:
+        """Raise now what :meth:`record_success` would, so that a doomed batch needn't be put in place."""
+        if result.position is not None and self._is_overtaken(result.spec.name, result.position):
+            raise overtaken(result)
 
-    def __init__(self, folder: Location) -> None:
-        self.spark = folder.spark
-        self.folder = folder
-        folder.create_folder()
+    def checkpoint_if_due(self, table: TableName | None = None) -> None:
+        """Fold old entries if lookups have come to open too many. A ledger that has no need does nothing."""
 
-    def read(self) -> DataFrame:
-        return self._read([self.folder])
+    def commits(self, table: TableName) -> DataFrame:
+        """The SUCCESS rows of one table."""
+        return self._rows_near(table).where(commits_table(table))
 
     def last_watermark(self, table: TableName) -> datetime | None:
-        return super().last_watermark(table) if self._shelves_with(table) else None
+        """Where the table's next incremental load starts; None means that it takes everything."""
+        greatest = self.commits(table).select("last_watermark_value").orderBy(F.desc("last_watermark_value")).first()
+        return greatest[0] if greatest else None
 
     def _rows_near(self, table: TableName) -> DataFrame:
-        return self._read(self._shelves_with(table))
-
-    def _store(self, rows: DataFrame) -> None:
-        with self.folder.staging() as draft:
-            rows.write.parquet(draft.path)
-            draft.move_to(self._shelf(None) / uuid.uuid4().hex)
-
-    def _store_one(self, table: TableName, row: tuple) -> None:
-        """Written without a Spark job, so a run is recorded even when the cluster is busy or has no executors left."""
-        content = io.BytesIO()
-        pq.write_table(arrow_table(LEDGER_SCHEMA, [row]), content)
-        (self._shelf(table) / f"{uuid.uuid4().hex}.parquet").write_bytes(content.getvalue())
-
-    def _read(self, folders: list[Location]) -> DataFrame:
-        reader = self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders))
-
-    def _shelves_with(self, table: TableName) -> list[Location]:
-        return [shelf for shelf in (self._shelf(table), self._shelf(None)) if shelf.exists()]
-
-    def _shelf(self, table: TableName | None) -> Location:
-        if table is None:
-            return self.folder / "many-tables"
-        return self.folder / f"table-{hashlib.sha256(json.dumps(table).encode()).hexdigest()[:16]}"
+        """Rows that include all of the table's."""
+        return self.read()
 
 
 class CatalogLedger(Ledger):
     """A ledger in a catalog table, created on demand. An existing table may keep zoned timestamps.
 
     Appends from this object take turns. Several applications can share the table only if
-    ``table_format`` has transactions.
+    ``table_format`` has transactions. A table offers no conditional insert, so the fence is exact
+    only among single runs that share this object: a commit from elsewhere is noticed unless it falls
+    into the very moment of the run's own, and appends of many rows are never refused.
     """
 
     def __init__(self, spark: SparkSession, name: TableName, table_format: str = "parquet") -> None:
         self.spark = spark
         self._name = ".".join(map(quoted, name))
-        self._turn = Lock()
+        self._turn = RLock()
+        self._cuts: Counter[TableName] = Counter()
         if not spark.catalog.tableExists(self._name):
             spark.catalog.createTable(self._name, source=table_format, schema=LEDGER_SCHEMA)
 
@@ -191,26 +164,59 @@ class CatalogLedger(Ledger):
         times = {name: stamp_as_utc(F.col(name), rows.schema[name].dataType) for name in TIME_COLUMNS}
         return rows.withColumns(times).select(LEDGER_SCHEMA.names)
 
-    def _store(self, rows: DataFrame) -> None:
+    def position(self, table: TableName | None = None) -> Position:
+        return {} if table is None else {"cuts": self._cuts[table], "commits": self.commits(table).count()}
+
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
         stored = self.spark.read.table(self._name).schema
         zoned = [name for name in TIME_COLUMNS if isinstance(stored[name].dataType, TimestampType)]
-        rows = rows.withColumns({name: F.timestamp_micros(epoch_micros(F.col(name))) for name in zoned})
+        rows = as_ledger_rows(rows).withColumns({name: F.timestamp_micros(epoch_micros(F.col(name))) for name in zoned})
         with self._turn:
             rows.select(stored.names).write.insertInto(self._name)
 
+    def record_success(self, result: RunResult) -> None:
+        with self._turn:
+            self.require_turn(result)
+            self.append(local_frame(self.spark, LEDGER_SCHEMA, [ledger_row(result)]))
+
+    def record_failure(self, result: RunResult, error_message: str) -> None:
+        self.append(local_frame(self.spark, LEDGER_SCHEMA, [ledger_row(result, error_message)]))
+
+    def cut_off(self, table: TableName) -> None:
+        with self._turn:
+            self._cuts[table] += 1
+
+    def _is_overtaken(self, table: TableName, position: Position) -> bool:
+        return self.position(table) != position
+
+
+def commits_table(table: TableName) -> Column:
+    """True for the SUCCESS rows of exactly this table."""
+    return reduce(and_, (F.col(name) == value for name, value in zip(TABLE_COLUMNS, table, strict=True)), succeeded())
+
+
+def overtaken(result: RunResult) -> OvertakenError:
+    return OvertakenError(f"{result.spec.name} has had a commit or a recovery since run {result.run.run_id} began")
+
+
+def as_ledger_rows(rows: DataFrame) -> DataFrame:
+    """Just the ledger's columns, in its order and types."""
+    typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in LEDGER_SCHEMA]
+    return rows.selectExpr(*typed)
+
 
-def _ledger_row(result: RunResult, status: str, watermark: datetime | None, error_message: str | None) -> tuple:
-    """The values of a run's row, in the order of the ledger's columns."""
-    spec, run = result.spec, result.run
+def ledger_row(result: RunResult, error_message: str | None = None) -> tuple:
+    """The values of a run's row, in the order of the ledger's columns. Without an error it is a SUCCESS row."""
+    spec, run, is_success = result.spec, result.run, error_message is None
     return (
         *spec.name,
         spec.pk_columns,
         spec.watermark_column,
-        watermark,
+        result.watermark if is_success else None,
         result.rows_loaded,
         run.started_at,
         spec.load_type,
-        status,
+        SUCCESS if is_success else FAILED,
         run.run_id,
         result.folder,
         error_message,

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_STAGING_FOLDER = "_staging"
+
 
 class Location:
-    """A file or folder. This class makes all the library's calls to Hadoop's file system API."""
+    """A file or folder. This class makes all the library's calls to Hadoop's file system API.
+
+    A location ``is_own`` if it lies in a folder that this process has named with :meth:`fresh`. Only
+    such a location can be deleted, so no path from an argument, a setting or a table ever is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, parent: Location | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.is_own = parent is not None and parent.is_own
         self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
@@ -28,6 +36,12 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def fresh(self, prefix: str = "") -> Location:
+        """A name in this folder that nothing has yet, for what the caller is about to write."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child.is_own = True
+        return child
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme, as Spark reports it."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -38,20 +52,23 @@ class Location:
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def children(self) -> list[Location]:
-        """What the folder holds, sorted by name, without hidden entries; nothing if it doesn't exist."""
+    def children(self, *, hidden: bool = False) -> list[Location]:
+        """What the folder holds, sorted by name, by default without hidden entries; nothing if it doesn't exist."""
         if not self.exists():
             return []
         names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return [self / name for name in names if not name.startswith((".", "_"))]
+        return [self / name for name in names if hidden or not name.startswith((".", "_"))]
 
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -59,14 +76,23 @@ class Location:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
-        """Create this file, which must not exist. Readers see all of ``content`` or no file."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp", self)
+        """Create this file. Readers see all of ``content`` or no file.
+
+        Of several writers exactly one succeeds, and the others get a ``FileExistsError``. On a remote
+        file system that holds if its rename refuses an existing target atomically, as that of HDFS does.
+        """
+        draft = Location(self.spark, self.path.rpartition("/")[0], self).fresh(".")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(content)
+            with closing(stream):
+                stream.write(content)
+            if self._is_local:
+                # A local rename would replace what a rival has just written. A link never does.
+                os.link(draft._local_path(), self._local_path())
+            else:
+                draft.move_to(self)
         finally:
-            stream.close()
-        draft.move_to(self)
+            draft.delete()
 
     def move_to(self, target: Location) -> None:
         """Rename this to ``target``, which must not exist: nothing is ever replaced by a move."""
@@ -74,24 +100,39 @@ class Location:
             raise FileExistsError(target.path)
         self._file_system.mkdirs(target._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+            problem = FileExistsError if target.exists() else OSError
+            raise problem(f"could not move {self.path} to {target.path}")
 
     def delete(self) -> None:
-        """Remove this with all that it holds. Only for what the caller has made itself, in the same run."""
+        """Remove this with all that it holds, provided that this process has made it."""
+        if not self.is_own:
+            raise PermissionError(f"{self.path} was not made by this process, and is left for its owner to remove")
         self._file_system.delete(self._hadoop_path, True)
 
+    def new_draft(self) -> Location:
+        """A new hidden folder below this one, for output that is moved into place once it is complete."""
+        return (self / _STAGING_FOLDER).fresh()
+
+    def drafts(self) -> list[Location]:
+        """The drafts below this folder that are being written, or that a dead process has left."""
+        return (self / _STAGING_FOLDER).children()
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
-        """A new hidden folder below this one, for output that is moved into place once it is complete.
-
-        Whatever is still in it afterwards was written by this call alone, and is discarded.
-        """
-        draft = self / "_staging" / uuid.uuid4().hex
+        """A :meth:`new_draft`. Whatever is still in it afterwards was written by this call alone, and is discarded."""
+        draft = self.new_draft()
         try:
             yield draft
         finally:
             draft.delete()
 
+    def _local_path(self) -> str:
+        return self.qualified_path().removeprefix("file:")
+
+    @cached_property
+    def _is_local(self) -> bool:
+        return self.qualified_path().startswith("file:") if self._parent is None else self._parent._is_local
+
     @cached_property
     def _path_class(self):
         if self._parent is not None:

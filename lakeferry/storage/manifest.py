@@ -61,7 +61,7 @@ def write_manifest(folder: Location, result: RunResult) -> None:
 def manifest_line() -> Column:
     """The manifest of each row of a frame that has the twelve keys as columns, times as timestamps."""
     fields = [_time_text(key) if key in TIME_SEPARATORS else F.col(key) for key in MANIFEST_FIELDS]
-    return F.concat(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit("\n"))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def read_manifest(folder: Location) -> dict[str, Any] | None:

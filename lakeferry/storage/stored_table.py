@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.names import quoted
 from lakeferry.operators.joins import union_all
 from lakeferry.storage.location import Location
+from lakeferry.storage.series import Series
+from lakeferry.storage.widening import is_readable_as
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -42,19 +44,24 @@ class StoredTable:
     ``merge`` reduces any set of rows to one per key, in the same columns and regardless of their
     order; without it, rows just accumulate. An upsert stores only its own merged rows, and readers
     merge the layers. Layers are folded together once the newer ones outweigh an older one, which
-    keeps their number, and how often a row is rewritten, logarithmic in the table's size.
+    keeps their number, and how often a row is rewritten, logarithmic in the table's size. They are
+    also folded when a column changes to a type that the older files can't be read as.
     """
 
     def __init__(self, folder: Location, merge: Merge | None = None) -> None:
         self.folder = folder
         self._merge = merge or (lambda rows: rows)
+        self._versions = Series(folder / "versions", ".json")
 
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def last_batch(self) -> int | None:
+        return self._current().last_batch
+
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch, or a later one, has been applied."""
-        last_batch = self._current().last_batch
+        last_batch = self.last_batch()
         return last_batch is not None and batch_no <= last_batch
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -86,12 +93,15 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Merge ``rows`` into the table. Given rising batch numbers, a batch that comes again is skipped."""
-        if batch_no is not None and self.has_batch(batch_no):
-            return
         version = self._current()
+        if None not in (batch_no, version.last_batch) and batch_no <= version.last_batch:
+            return
         names = list(version.layers)
         keep = _layers_to_keep(list(version.layers.values()))
         if names:
+            stored = StructType.fromJson(version.schema)
+            if not is_readable_as(stored, rows.schema) and not is_readable_as(rows.schema, stored):
+                keep = 0
             # Even with no layer to fold, this keeps the columns that the table has and the batch lacks.
             rows = self._scan(version, names[keep:]).unionByName(rows, allowMissingColumns=True)
         merged = self._merge(rows)
@@ -125,24 +135,15 @@ class StoredTable:
         return union_all(scans).selectExpr(*map(quoted, schema.names))
 
     def _current(self) -> _Version:
-        # Versions are numbered without gaps, so a search finds the last one without listing them all.
-        known, missing = 0, 1
-        while self._version_file(missing).exists():
-            known, missing = missing, missing * 2
-        while missing - known > 1:
-            middle = (known + missing) // 2
-            known, missing = (middle, missing) if self._version_file(middle).exists() else (known, middle)
-        return _Version(**json.loads(self._version_file(known).read_text())) if known else _NO_VERSION
+        number = self._versions.last()
+        return _Version(**json.loads(self._versions.file(number).read_text())) if number else _NO_VERSION
 
     def _commit(
         self, base: _Version, last_batch: int | None, schema: StructType, kept: Sequence[str], layer: Location
     ) -> None:
         layers = {name: base.layers[name] for name in kept} | {layer.name: layer.size_bytes()}
         version = _Version(base.number + 1, last_batch, schema.jsonValue(), layers)
-        self._version_file(version.number).write_text(json.dumps(asdict(version)))
-
-    def _version_file(self, number: int) -> Location:
-        return self.folder / "versions" / f"{number:010d}.json"
+        self._versions.file(version.number).write_text(json.dumps(asdict(version)))
 
 
 def store_split(

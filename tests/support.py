@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -15,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import lakeferry
-from lakeferry import erp
+from lakeferry import FrameSource, Location, erp
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.ledger import LEDGER_SCHEMA
 
 
+class Crash(BaseException):
+    """Ends a run as the end of its process would: with no chance to record anything."""
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -62,6 +67,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def stamped_source(spark: SparkSession, *rows: tuple[int | None, datetime | None]) -> FrameSource:
+    return FrameSource(local_frame(spark, "id bigint, modified timestamp_ntz", rows).coalesce(1))
+
+
+def data_files(folder: Location) -> list[Path]:
+    """The Parquet files below ``folder``, also in hidden folders."""
+    return sorted(Path(folder.path).rglob("part-*.parquet"))
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes that no reader accepts, keeping their sizes and times."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def rows_of(table: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return bag((table.select(*columns) if columns else table).collect())

@@ -17,6 +17,9 @@ EDGE_SENSITIVE = [
     "ingest_with_lookback",
     "catch_up_in_batches",
     "write_batch_manifests",
+    "checkpoint_ledger",
+    "fence_overlapping_runs",
+    "snapshot_all_districts",
     "merge_by_recorded_keys",
     "compact_increments",
     "profile_columns",

@@ -16,7 +16,7 @@ from lakeferry.session import new_workspace
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.lake import NothingLandedError
 from lakeferry.storage.manifest import MANIFEST_FILE
-from tests.support import at, bag, physical_plan, rows_of
+from tests.support import Crash, at, bag, physical_plan, rows_of
 
 NAME = TableName("erp", "dbo", "things")
 INCREMENTAL = TableSpec(NAME, "id", "incr", "modified")
@@ -26,10 +26,6 @@ FULL = TableSpec(NAME, "id", "full")
 T1, T2, T3, T4 = at(8), at(9, 2, 30), at(9, 2, 30, 0, 250_000), at(10)
 
 
-class Crash(BaseException):
-    """Ends a run as the end of its process would: with no chance to record anything."""
-
-
 def source(spark, *rows):
     return FrameSource(local_frame(spark, "id bigint, modified timestamp_ntz", rows))
 
@@ -68,7 +64,7 @@ def test_increments_take_only_rows_strictly_above_the_watermark(spark, lake):
     assert {folder.removesuffix("/_SUCCESS") for folder in folders} == {
         f"dbo/things/load_type=incr/ingestion_date=2025-03-{day}/run_id={run}"
         for day, run in ((11, 1), (13, 3), (15, 5))
-    }
+    } | {f"dbo/things/_records/increments/run_id={run}.json" for run in (1, 3, 5)}
 
 
 def test_a_snapshot_is_replaced_only_by_a_complete_one_with_rows(spark, lake):

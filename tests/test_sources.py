@@ -55,6 +55,16 @@ def test_hash_slices_deliver_every_row_once(spark, database, keys, slices):
     assert {row.slice for row in rows} == set(range(slices))
 
 
+@pytest.mark.parametrize("keys", ["id", 'id, the "part"'])
+def test_balanced_slices_are_measured_by_the_database_and_deliver_every_row_once(spark, database, keys):
+    spec = TableSpec(NAME, keys, "full", slices=4, balance_slices=True)
+    table = read_source(spark, spec, database)
+    rows = table.withColumn("slice", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in rows) == bag(ROWS)
+    assert max(Counter(row.slice for row in rows).values()) < len(ROWS) / 4 + 4
+    assert pending_rows(table, "modified", at(1)).count() == len(ROWS) / 2
+
+
 @pytest.mark.parametrize("cuts", [[], [at(1)], [at(2), at(1), at(1), at(2, 0, 0, 0, 1)]])
 def test_time_ranges_deliver_every_row_once(spark, database, cuts):
     predicates = database.sql_dialect().range_predicates("modified", cuts)
