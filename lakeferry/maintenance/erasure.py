@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -15,30 +16,23 @@ from lakeferry.operators.joins import lookup, salted_lookup
 from lakeferry.operators.watermark import count_rows
 from lakeferry.storage.ledger import succeeded
 from lakeferry.storage.location import Location
+from lakeferry.storage.manifest import MANIFEST_FILE, read_manifest
 from lakeferry.storage.stored_table import StoredTable
 
 
 def purge(lake: WorkingCopy, requests: DataFrame, keys: Sequence[str], manifest_name: str) -> None:
     """Remove every row whose ``keys`` are requested, and correct ``rows_loaded`` in ledger and manifests.
 
-    A batch that is left empty loses its folder and its manifests. No watermark moves. The surviving
-    rows and the plan are stored before anything is changed, and each later step can be repeated. So a
-    stop loses nothing, and the next call first finishes that purge. Erased rows are never written.
+    That includes the batches which a rollback has put in quarantine. One that is left empty loses its
+    folder and its manifests. No watermark moves. The surviving rows and the plan are stored before
+    anything is changed, and each later step can be repeated. So a stop loses nothing, and the next call,
+    also on a reopened copy, first finishes that purge. Erased rows are never written.
     """
-    purges = lake.folder / "purges"
-    for earlier in purges.children():
-        _finish(lake, earlier, manifest_name)
-
     erased = requests.select(*keys).dropna().distinct().withColumn("__erased", F.lit(True))
-    rows = lake.read_batches()
-    sizes = salted_lookup(rows.select(RUN_ID, BATCH, *keys), erased, keys).groupBy(F.col(RUN_ID).alias("run_id"), BATCH)
-    sizes = sizes.agg(F.count("__erased").alias("erased"), (count_rows() - F.count("__erased")).alias("rows_left"))
-    folder = purges / f"{len(purges.children()):06d}"
-    plan = StoredTable(folder / "plan").replace(sizes.where("erased > 0"))
-    # A join on the folder key lets Spark skip the other batches' files.
-    touched = rows.join(plan.where("rows_left > 0").select(BATCH), BATCH, "left_semi")
-    lake.write_batches(salted_lookup(touched, erased, keys, "left_anti"), folder / "survivors")
-    _finish(lake, folder, manifest_name)
+    for place in (lake.batches, lake.quarantine):
+        if place.exists():
+            _purge_place(lake, place, erased, keys, manifest_name)
+    lake.remove_leftovers()
 
 
 def batch_report(lake: WorkingCopy, original: DataFrame, manifest_name: str) -> DataFrame:
@@ -66,24 +60,43 @@ def batch_report(lake: WorkingCopy, original: DataFrame, manifest_name: str) ->
     )
 
 
-def _finish(lake: WorkingCopy, folder: Location, manifest_name: str) -> None:
+def _purge_place(lake: WorkingCopy, place: Location, erased: DataFrame, keys: Sequence[str], manifest_name: str) -> None:
+    purges = lake.folder / "purges" / place.name
+    for earlier in purges.children():
+        _finish(lake, place, earlier, manifest_name)
+
+    rows = lake.read_batches(place)
+    sizes = salted_lookup(rows.select(RUN_ID, BATCH, *keys), erased, keys).groupBy(F.col(RUN_ID).alias("run_id"), BATCH)
+    sizes = sizes.agg(F.count("__erased").alias("erased"), (count_rows() - F.count("__erased")).alias("rows_left"))
+    folder = purges / f"{len(purges.children()):06d}"
+    plan = StoredTable(folder / "plan").replace(sizes.where("erased > 0"))
+    # A join on the folder key lets Spark skip the other batches' files.
+    touched = rows.join(plan.where("rows_left > 0").select(BATCH), BATCH, "left_semi")
+    lake.write_batches(salted_lookup(touched, erased, keys, "left_anti"), folder / "survivors")
+    _finish(lake, place, folder, manifest_name)
+
+
+def _finish(lake: WorkingCopy, place: Location, folder: Location, manifest_name: str) -> None:
     """Carry out a purge whose survivors are stored. One that stopped before that has changed nothing."""
     survivors, done = folder / "survivors", folder / "done"
     if done.exists() or not survivors.exists():
         return
 
     def swap(name: str, batch: Row) -> None:
-        if batch.rows_left == 0 or (survivors / name).exists():
-            lake.remove_batch(name)
-        if (survivors / name).exists():
-            (survivors / name).move_to(lake.batches / name)
+        old, new = place / name, survivors / name
+        if new.exists() and not read_manifest(new) and (manifest := read_manifest(old)):
+            (new / MANIFEST_FILE).write_text(json.dumps(manifest | {"rows_loaded": batch.rows_left}) + "\n")
+        if batch.rows_left == 0 or new.exists():
+            lake.remove(old)
+        if new.exists():
+            new.move_to(old)
 
     plan = StoredTable(folder / "plan").read().select("run_id", "rows_left")
     if not plan.isEmpty():
         lake.ledger.replace(_corrected_ledger(lake.ledger.read(), plan))
-        lake.manifests.replace(_corrected_manifests(lake.manifests.read(), plan, manifest_name))
+        if lake.manifests.exists():
+            lake.manifests.replace(_corrected_manifests(lake.manifests.read(), plan, manifest_name))
         lake.for_each_batch(plan, swap)
-        lake.remove_old_manifests()
     done.write_text("")
 
 

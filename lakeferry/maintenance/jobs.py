@@ -69,7 +69,8 @@ def rerun_failed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the listed tables whose last run failed or is over two days old, and tell how each run ended."""
     ledger_rows = erp.read(spark, data_dir, "ingestion_ledger")
     due = due_entries(erp.read(spark, data_dir, "table_spec"), ledger_rows, erp.EXPORTED_AT - STALE_AFTER)
-    lake = _lake_with(spark, ledger_rows)
+    lake = Lake.at(new_workspace(spark, "lake"))
+    lake.ledger.append(ledger_rows)
     outcomes = rerun(lake, DistrictCatalog(spark, data_dir), due, Run(started_at=erp.EXPORTED_AT))
     return outcomes.select("spec_id", "reason", "load_status", "rows_loaded", "last_watermark_value")
 
@@ -79,17 +80,10 @@ def roll_back_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     table = erp.DISTRICT_CUSTOMERS
     copy = WorkingCopy(erp.read(spark, data_dir, "landed_customer"), erp.read(spark, data_dir, "ingestion_ledger"))
     undone = materialize(roll_back(copy, table, BAD_LOADS_SINCE), copy.folder / "rolled-back")
-    lake = _lake_with(spark, copy.ledger.read())
-    reloads = reload(lake, erp.read(spark, data_dir, "fuel_customer"), table, undone, Run(started_at=erp.EXPORTED_AT))
+    restored, customers = copy.ledger.read(), erp.read(spark, data_dir, "fuel_customer")
+    reloads = copy.load(lambda lake: reload(lake, customers, table, undone, Run(started_at=erp.EXPORTED_AT)))
     report = undone.join(reloads.select("source_schema", "rows_loaded"), "source_schema")
-    for name, ledger in (("restored_watermark", copy.ledger), ("new_watermark", lake.ledger)):
-        report = report.join(schema_watermarks(ledger.read(), table).toDF("source_schema", name), "source_schema")
+    for name, ledger_rows in (("restored_watermark", restored), ("new_watermark", copy.ledger.read())):
+        report = report.join(schema_watermarks(ledger_rows, table).toDF("source_schema", name), "source_schema")
     figures = "revoked_runs", "withdrawn_rows", "restored_watermark", "reload_type", "rows_loaded", "new_watermark"
     return report.select(F.col("source_schema").alias("district"), *figures)
-
-
-def _lake_with(spark: SparkSession, ledger_rows: DataFrame) -> Lake:
-    """A new landing root, with a ledger that goes on from the given rows."""
-    lake = Lake.at(new_workspace(spark, "lake"))
-    lake.ledger.append(ledger_rows)
-    return lake

@@ -35,7 +35,7 @@ def roll_back(copy: WorkingCopy, table: SharedTable, since: datetime) -> DataFra
     revoked = ledger_rows.where(is_about(table) & (F.col("error_message") == reason))
     revoked = distinct_runs(revoked, "load_type", "rows_loaded")
 
-    quarantine = copy.folder / "quarantine"
+    quarantine = copy.quarantine
     quarantine.create_folder()
 
     def withdraw(name: str, run: Row) -> None:

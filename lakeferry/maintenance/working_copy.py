@@ -2,38 +2,73 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.operators.audit import RUN_ID
+from lakeferry.operators.committed import committed_rows
 from lakeferry.session import new_workspace, run_concurrently
+from lakeferry.storage.lake import Lake
+from lakeferry.storage.ledger import as_ledger_rows
 from lakeferry.storage.location import Location
+from lakeferry.storage.moves import move_all
 from lakeferry.storage.stored_table import StoredTable
 
 BATCH = "lakeferry_batch"
 
 _FOLDERS_PER_PAGE = 4096
+_SCHEMA_FILE = "batch-schema.json"
 
 
 class WorkingCopy:
     """Each batch has a folder below ``batches``, so it can be withdrawn or replaced without touching another.
 
-    The copy lies in a new workspace that this object makes itself. It can't be opened on existing
-    data, so whatever it removes is its own.
+    A new copy lies in a workspace of its own, so whatever it removes it has made itself.
     """
 
     def __init__(self, landed: DataFrame, ledger_rows: DataFrame, manifests: DataFrame | None = None) -> None:
-        self.folder = new_workspace(landed.sparkSession, "working-copy")
-        self.batches = self.folder / "batches"
-        self.ledger, self.manifests = StoredTable(self.folder / "ledger"), StoredTable(self.folder / "manifests")
-        self._schema = landed.withColumn(BATCH, batch_key(F.col(RUN_ID))).schema
+        schema = landed.withColumn(BATCH, batch_key(F.col(RUN_ID))).schema
+        self._attach(new_workspace(landed.sparkSession, "working-copy"), schema, None)
         self.write_batches(landed, self.batches)
         self.ledger.replace(ledger_rows)
         if manifests is not None:
             self.manifests.replace(manifests)
+        (self.folder / _SCHEMA_FILE).write_text(schema.json())
+
+    @classmethod
+    def open(cls, folder: Location, remove: Callable[[str], None]) -> WorkingCopy:
+        """The complete copy that an earlier process left in ``folder``, to finish what that had begun.
+
+        The library deletes nothing of an earlier process, so the folders that must go are handed to ``remove``.
+        """
+        copy = cls.__new__(cls)
+        copy._attach(folder, StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text())), remove)
+        return copy
+
+    def read(self) -> DataFrame:
+        """The table as its readers get it: the rows of all committed batches."""
+        return committed_rows(self.read_batches(), self.ledger.read()).drop(BATCH)
+
+    def load(self, load_into: Callable[[Lake], DataFrame]) -> DataFrame:
+        """Add the runs of a load, which is given a lake with this copy's ledger and returns its new ledger rows.
+
+        Their batches join the others, manifests included, before the copy's ledger commits them.
+        """
+        with self.folder.staging() as draft:
+            lake = Lake.at(draft)
+            lake.ledger.append(self.ledger.read())
+            runs = load_into(lake)
+            place = F.concat(F.lit(f"{self.batches.name}/{BATCH}="), batch_key(F.col("run_id")))
+            landed = F.substr("landing_path", F.lit(len(self.folder.path) + 2))
+            move_all(self.folder, runs.where("rows_loaded > 0"), (landed, place))
+        runs = runs.withColumn("landing_path", F.concat(F.lit(f"{self.folder.path}/"), place))
+        self.ledger.upsert(as_ledger_rows(runs))
+        return runs
 
     def read_batches(self, folder: Location | None = None) -> DataFrame:
         """The rows that are in the lake now, or in another folder of batches, with their ``BATCH`` key."""
@@ -52,14 +87,23 @@ class WorkingCopy:
         for page in batched(rows, _FOLDERS_PER_PAGE):
             run_concurrently(self.folder.spark, lambda row: act(f"{BATCH}={row[BATCH]}", row), page, 16)
 
-    def remove_batch(self, name: str) -> None:
-        """Delete one of this copy's batch folders for good, if it is still there."""
-        (self.batches / name).delete()
-
-    def remove_old_manifests(self) -> None:
-        """Delete the versions of this copy's manifests that have been replaced."""
-        for folder in self.manifests.unused_folders():
+    def remove(self, folder: Location) -> None:
+        """Delete one of this copy's folders for good, if it is still there."""
+        if self._remove is None:
             folder.delete()
+        elif folder.exists():
+            self._remove(folder.path)
+
+    def remove_leftovers(self) -> None:
+        """Delete the replaced versions of this copy's manifests, and the drafts of stopped steps."""
+        for folder in (*self.manifests.unused_folders(), *self.folder.drafts()):
+            self.remove(folder)
+
+    def _attach(self, folder: Location, schema: StructType, remove: Callable[[str], None] | None) -> None:
+        self.folder, self.batches, self.quarantine = folder, folder / "batches", folder / "quarantine"
+        self.ledger, self.manifests = StoredTable(folder / "ledger"), StoredTable(folder / "manifests")
+        self._schema = schema
+        self._remove = remove
 
 
 def batch_key(run_id: Column) -> Column:

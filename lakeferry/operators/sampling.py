@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 ROWS_PER_SAMPLE = 100_000
 # An input estimated at no more than this fits one task whole, and isn't sampled.
 SMALL_INPUT_BYTES = 16 << 20
-# Bounds the sample, and with it everything that is collected or broadcast because of it.
-MAX_SAMPLES = 4096
+# A larger input gets one sample for this many bytes, which is then about the size of a hot key's pieces.
+BYTES_PER_SAMPLE = 128 << 20
+# These bound the room for the sample, and with it everything that is collected or broadcast because of it.
+MIN_SAMPLES = 1 << 12
+MAX_SAMPLES = 1 << 18
 # A key that is sampled this often counts as hot.
 HOT_SAMPLES = 3
 
 
 def sample_if_large(rows: DataFrame, *columns: str | Column) -> DataFrame | None:
     """At most :data:`MAX_SAMPLES` random rows of the given columns; None if the table is too small to matter."""
-    if _estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    size = _estimated_bytes(rows)
+    if size <= SMALL_INPUT_BYTES:
         return None
-    return rows.select(*columns).sample(1 / ROWS_PER_SAMPLE, seed=0).orderBy(F.rand(seed=1)).limit(MAX_SAMPLES)
+    room = min(max(size // BYTES_PER_SAMPLE, MIN_SAMPLES), MAX_SAMPLES)
+    return rows.select(*columns).sample(1 / ROWS_PER_SAMPLE, seed=0).orderBy(F.rand(seed=1)).limit(room)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

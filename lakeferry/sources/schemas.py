@@ -12,6 +12,7 @@ from lakeferry.operators.joins import lookup, salted_lookup
 
 # Tells the schema of a row that was read for many schemas. It isn't landed.
 SCHEMA_COLUMN = "__schema"
+MAX_BROADCAST_ROWS = 100_000
 
 
 class SchemaCatalog(ABC):
@@ -62,9 +63,8 @@ class DistrictCatalog(SchemaCatalog):
         if "tank_id" in rows.columns:
             tanks = self.read("tank", schemas).select("tank_id", SCHEMA_COLUMN).distinct()
             return salted_lookup(rows, tanks, ["tank_id"], "inner")
-        # There are no more schemas here than entries in a table list.
-        names = [row[SCHEMA_COLUMN] for row in schemas.collect()]
-        return rows.withColumn(SCHEMA_COLUMN, F.explode(F.lit(names).cast("array<string>")))
+        # Every schema holds the whole of such a table, so the result is no larger than what has to land.
+        return schemas.join(F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows)
 
     def _customers(self) -> DataFrame:
         return self._tables["fuel_customer"].select("customer_id", F.col("district").alias(SCHEMA_COLUMN))

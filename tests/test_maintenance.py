@@ -1,6 +1,7 @@
 """What the upkeep of a lake leaves on disk, also when it is stopped halfway."""
 
 import json
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import Run, SharedTable, TableName, erp
 from lakeferry.curation.totals import RunningTotals
+from lakeferry.ingest import many_schemas
 from lakeferry.maintenance.erasure import purge
 from lakeferry.maintenance.reruns import due_entries, rerun
 from lakeferry.maintenance.retention import (
@@ -94,7 +96,7 @@ def copy(spark):
 
 
 @pytest.mark.parametrize(
-    "stop", [(WorkingCopy, "write_batches", 1), (StoredTable, "replace", 3), (Location, "move_to", 5), None]
+    "stop", [(WorkingCopy, "write_batches", 1), (StoredTable, "replace", 3), (Location, "move_to", 2), None]
 )
 def test_a_purge_erases_for_good_and_can_be_stopped_and_repeated(spark, copy, monkeypatch, stop):
     requests = local_frame(spark, "id long", [[1], [1], [None], [99]])
@@ -147,6 +149,33 @@ def test_a_rollback_revokes_before_it_withdraws_and_reloads_from_the_restored_wa
         assert rows_of(lake.read(TableName("c", "z", "t")), "id", "_ingest_load_ts") == bag([(3, at(night))])
 
 
+def test_a_stopped_purge_is_finished_from_nothing_but_the_path(spark, copy, monkeypatch):
+    requests, path = local_frame(spark, "id long", [[1]]), copy.folder.path
+    stop_at_call(monkeypatch, WorkingCopy, "for_each_batch", 1)
+    with pytest.raises(Stop):
+        purge(copy, requests, ["id"], MANIFEST)
+    reopened = WorkingCopy.open(Location(spark, path), shutil.rmtree)
+    purge(reopened, requests.limit(0), ["id"], MANIFEST)
+    everywhere = spark.read.schema(LANDED).parquet(*data_files(reopened.folder)).dropna()
+    assert rows_of(everywhere) == rows_of(reopened.read()) == bag([(2, "mixed"), (2, "mixed"), (3, "other")])
+
+
+def test_a_rolled_back_copy_reads_as_one_table_and_a_purge_reaches_all_of_it(spark):
+    columns = "tenant string, id long, stamp timestamp_ntz"
+    landed = [("s", 1, at(1), "good"), ("s", 2, at(9), "bad"), ("s", 3, at(9), "bad")]
+    good = {"run_id": "good", "load_timestamp": at(2), "last_watermark_value": at(1)}
+    bad = {"run_id": "bad", "load_timestamp": at(10), "last_watermark_value": at(9)}
+    copy = WorkingCopy(local_frame(spark, f"{columns}, _ingest_run_id string", landed), ledger_frame(spark, good, bad))
+    undone, source = roll_back(copy, TABLE, at(10)), local_frame(spark, columns, [row[:3] for row in landed])
+    [again] = copy.load(lambda lake: reload(lake, source, TABLE, undone, Run("again", at(20)))).collect()
+    assert rows_of(copy.read(), "id", "_ingest_run_id") == bag([(1, "good"), (2, again.run_id), (3, again.run_id)])
+
+    purge(copy, local_frame(spark, "id long", [[2]]), ["id"], MANIFEST)
+    everywhere = spark.read.schema(LANDED).parquet(*data_files(copy.folder)).dropna()
+    assert rows_of(everywhere) == bag([(1, "good"), (3, "bad"), (3, again.run_id)])
+    assert read_manifest(Location(spark, again.landing_path))["rows_loaded"] == 1
+
+
 class TwoTables(SchemaCatalog):
     name = "c"
 
@@ -191,6 +220,14 @@ def test_reruns_land_only_what_is_due_and_record_why_others_fail(spark, lake):
     assert read_manifest(batch.folder)["watermark_column"] == "changed"
 
 
+def test_a_rerun_that_fails_while_it_is_planned_is_recorded(spark, lake, monkeypatch):
+    table_list = local_frame(spark, erp.SCHEMAS["table_spec"], [(1, "c", "a", "t", "id", "made", "incr", None, None)])
+    lake.ledger.append(ledger_frame(spark, {"source_schema": "a"}))
+    stop_at_call(monkeypatch, many_schemas, "materialize", 1)
+    outcomes = rerun(lake, TwoTables(spark), due_entries(table_list, lake.ledger.read(), at(10)), Run("again", at(21)))
+    assert rows_of(outcomes, "load_status", "error_message") == bag([("FAILED", "Stop: ")])
+
+
 def test_totals_follow_corrections_and_ignore_an_increment_that_comes_again(spark, folder, monkeypatch):
     totals = RunningTotals(folder, ["id"], {"kind": F.col("kind")}, {"amount": F.col("amount")})
 
