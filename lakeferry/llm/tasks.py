@@ -51,7 +51,11 @@ def ship_library(spark: SparkSession) -> None:
 
 def text_of(name: str) -> Column:
     """The column as valid UTF-8, in which null is the empty text and a broken byte is U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+    return valid_text(column(name))
+
+
+def valid_text(values: Column) -> Column:
+    return F.coalesce(F.make_valid_utf8(values.cast("string")), F.lit(""))
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
