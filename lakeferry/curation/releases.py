@@ -123,7 +123,9 @@ class Releases:
         return Release(stored["round_no"], self._data, tables)
 
 
-def loaded_in_round(lake: Lake, tables: Sequence[TableName], start: datetime, end: datetime) -> dict[TableName, datetime]:
+def loaded_in_round(
+    lake: Lake, tables: Sequence[TableName], start: datetime, end: datetime
+) -> dict[TableName, datetime]:
     """Those of the ``tables`` whose last run of the round succeeded, a retry included, with that run's start."""
     started = F.col("load_timestamp")
     runs = lake.ledger.read().where(started.between(utc_literal(start), utc_literal(end)))

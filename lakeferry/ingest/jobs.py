@@ -217,8 +217,8 @@ def fence_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(Lake.at(folder), source)
     visible = replay.landed(erp.READINGS).groupBy(F.col(RUN_ID).alias("run_id")).agg(count_rows().alias("visible_rows"))
     previous = local_frame(spark, "run_id string, previous_watermark timestamp_ntz", lookups)
-    runs = replay.lake.ledger.read().join(previous, "run_id").join(visible, "run_id", "left").fillna({"visible_rows": 0})
-    return runs.select(
+    runs = replay.lake.ledger.read().join(previous, "run_id").join(visible, "run_id", "left")
+    return runs.fillna({"visible_rows": 0}).select(
         "run_id", "load_status", "previous_watermark", "rows_loaded", "last_watermark_value", "visible_rows"
     )
 

@@ -128,8 +128,8 @@ class _Order:
         while done < rows_before[-1]:
             goal = min(done + batch_rows, rows_before[-1])
             index = bisect_left(rows_before, goal) - 1
-            place = goal - rows_before[index]
-            (end,) = ranked.where(f"range = {ranges[index].range} AND before < {place} AND through >= {place}").collect()
+            number, place = ranges[index].range, goal - rows_before[index]
+            (end,) = ranked.where(f"range = {number} AND before < {place} AND through >= {place}").collect()
             done = rows_before[index] + end.through
             yield dict(zip(self.types, end.texts, strict=True))
 

@@ -31,7 +31,7 @@ def purge(lake: WorkingCopy, requests: DataFrame, keys: Sequence[str], manifest_
     erased = requests.select(*keys).dropna().distinct().withColumn("__erased", F.lit(True))
     for place in (lake.batches, lake.quarantine):
         if place.exists():
-            _purge_place(lake, place, erased, keys, manifest_name)
+            _purge_in(lake, place, erased, keys, manifest_name)
     lake.remove_leftovers()
 
 
@@ -60,7 +60,7 @@ def batch_report(lake: WorkingCopy, original: DataFrame, manifest_name: str) ->
     )
 
 
-def _purge_place(lake: WorkingCopy, place: Location, erased: DataFrame, keys: Sequence[str], manifest_name: str) -> None:
+def _purge_in(lake: WorkingCopy, place: Location, erased: DataFrame, keys: Sequence[str], manifest_name: str) -> None:
     purges = lake.folder / "purges" / place.name
     for earlier in purges.children():
         _finish(lake, place, earlier, manifest_name)

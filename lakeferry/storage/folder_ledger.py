@@ -100,8 +100,9 @@ class FolderLedger(Ledger):
         position, shelf = self.position(table), _shelf_of(table)
         if position[_BULK] or position[shelf] > MAX_TAIL_ENTRIES:
             return super().last_watermark(table)
-        commits = (row for entry in self._entries(shelf, {}, position) for row in entry if row["load_status"] == SUCCESS)
-        return max(filter(None, (row["last_watermark_value"] for row in commits)), default=None)
+        rows = (row for entry in self._entries(shelf, {}, position) for row in entry)
+        reached = (row["last_watermark_value"] for row in rows if row["load_status"] == SUCCESS)
+        return max(filter(None, reached), default=None)
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         stored = (self.folder / _BULK).fresh()

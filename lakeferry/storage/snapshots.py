@@ -76,7 +76,8 @@ class Snapshots:
 
         These must have been listed before the last commit or cut-off, so that none of them can still commit.
         """
-        losers = [each.folder for each in rivals if each.folder.path not in (self.standing.path, winner and winner.path)]
+        spared = self.standing.path, winner and winner.path
+        losers = [each.folder for each in rivals if each.folder.path not in spared]
         if winner is not None and winner.path != self.standing.path:
             if self.standing.exists():
                 outgoing = self._pending / f"{OUTGOING}{uuid.uuid4().hex}"

@@ -49,7 +49,8 @@ def test_a_plan_beats_plain_hashing_ignores_the_order_of_rows_and_places_unknown
     plan = measure_slices(rows, ["key"], 8)
     assert plan == measure_slices(rows.orderBy(-rows.key).repartition(3), ["key"], 8)
 
-    planned, hashed = (dict(read_in_slices(rows, ["key"], by).groupBy("slice_no").count().collect()) for by in (plan, 8))
+    sizes = (read_in_slices(rows, ["key"], slices).groupBy("slice_no").count() for slices in (plan, 8))
+    planned, hashed = (dict(each.collect()) for each in sizes)
     assert planned == dict(enumerate(plan.measured_rows))
     assert max(planned.values()) < 1.02 * 7500 < 1.1 * 7500 < max(hashed.values())
     assert "Exchange" not in physical_plan(read_in_slices(rows, ["key"], plan))

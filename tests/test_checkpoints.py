@@ -58,7 +58,7 @@ def test_a_lookup_opens_only_its_own_bucket_whatever_the_names(spark, folder, mo
 
 def test_a_stopped_or_outrun_checkpoint_changes_nothing(spark, folder):
     ledger = FolderLedger(folder)
-    rows = ledger_frame(spark, {"run_id": "twice"}, {"run_id": "twice"}, {"load_status": "FAILED", "source_table": None})
+    rows = ledger_frame(spark, *[{"run_id": "twice"}] * 2, {"load_status": "FAILED", "source_table": None})
     ledger.append(rows)
     stopped = ledger.write_checkpoint()
     assert [rows_of(part) for part in FolderLedger(folder).read_parts()] == [bag([]), rows_of(rows)]
