@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 _STAGING_FOLDER = "_staging"
+_BYTES_PER_CALL = 4 << 20
 
 
 class Location:
@@ -75,7 +76,7 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
-    def write_bytes(self, content: bytes) -> None:
+    def write_bytes(self, content: bytes | memoryview) -> None:
         """Create this file. Readers see all of ``content`` or no file.
 
         Of several writers exactly one succeeds, and the others get a ``FileExistsError``. On a remote
@@ -85,7 +86,8 @@ class Location:
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             with closing(stream):
-                stream.write(content)
+                for start in range(0, len(content), _BYTES_PER_CALL):
+                    stream.write(bytes(content[start : start + _BYTES_PER_CALL]))
             if self._is_local:
                 # A local rename would replace what a rival has just written. A link never does.
                 os.link(draft._local_path(), self._local_path())

@@ -5,7 +5,7 @@ import pytest
 from lakeferry import Run, RunResult, TableName, TableSpec, ingest_full, ingest_table
 from lakeferry.curation.releases import Releases
 from lakeferry.storage.location import Location
-from tests.support import Crash, at, bag, data_files, rows_of, spoil, stamped_source
+from tests.support import Crash, at, bag, data_files, spoil, stamped_source
 
 ORDERS = TableSpec(TableName("c", "s", "orders"), "id", "incr", "modified")
 LINES = replace(ORDERS, name=TableName("c", "s", "lines"))
