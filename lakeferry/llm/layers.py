@@ -10,7 +10,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from html.entities import html5
 
 import numpy as np
@@ -44,15 +43,19 @@ _ARCHIVE = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<zstd>\x28\xb5\x2f\xfd)"
     rb"|(?P<bzip2>BZh[1-9]1AY)|(?P<xz>\xfd7zXZ\x00)|(?P<zip>PK\x03\x04(?s:.{4}\x08\x00.{20}))"
 )
+# The largest window that zstd can decode with. A window only takes up memory as far as output fills it.
+MAX_WINDOW_BYTES = 1 << 31
 _DECOMPRESSORS = {
-    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
-    "zlib": zlib.decompressobj,
-    "zstd": lambda: zstandard.ZstdDecompressor(max_window_size=1 << 27).decompressobj(),
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": partial(lzma.LZMADecompressor, memlimit=1 << 27),
-    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
+    "gzip": lambda window: zlib.decompressobj(zlib.MAX_WBITS | 16),
+    "zlib": lambda window: zlib.decompressobj(),
+    "zstd": lambda window: zstandard.ZstdDecompressor(max_window_size=min(window, MAX_WINDOW_BYTES)).decompressobj(),
+    "bzip2": lambda window: bz2.BZ2Decompressor(),
+    "xz": lambda window: lzma.LZMADecompressor(memlimit=window),
+    "zip": lambda window: zlib.decompressobj(-zlib.MAX_WBITS),
 }
-_DAMAGE = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError, EOFError)
+_TROUBLE = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError, EOFError, MemoryError)
+# In an error, this says that the archive may well be sound, but needs what the decoder doesn't have.
+_REFUSAL = re.compile("memory|dictionary", re.IGNORECASE)
 # Archives are fed in steps so small that even a bomb can't get far beyond its allowance.
 _PACKED_STEP = 32
 
@@ -69,6 +72,7 @@ class Layer:
 
     Piece ``i`` begins at ``starts[i]`` here and comes from ``sources[i]:source_ends[i]`` there. Where
     both are equally long the piece was copied; otherwise each of its bytes stands for the whole source.
+    A layer isn't ``complete`` if its source holds more that wasn't decoded.
     """
 
     content: bytes
@@ -77,6 +81,7 @@ class Layer:
     starts: np.ndarray | None = None
     sources: np.ndarray | None = None
     source_ends: np.ndarray | None = None
+    complete: bool = True
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The bytes of the outermost layer from which ``content[start:end]`` was decoded."""
@@ -85,6 +90,10 @@ class Layer:
             start, end, layer = layer._source(start)[0], layer._source(end - 1)[1], layer.parent
         return start, end
 
+    def place(self) -> tuple[int, int]:
+        """The :meth:`origin` of the whole layer."""
+        return self.origin(0, max(len(self.content), 1))
+
     def steps(self) -> list[str]:
         """The decodings that led here, outermost first."""
         layer, steps = self, []
@@ -102,7 +111,7 @@ class Layer:
         return source, source_end
 
 
-def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+def inner_layers(layer: Layer, max_bytes: int, max_window: int = MAX_WINDOW_BYTES) -> Iterator[Layer]:
     """Everything that one more decoding reveals. Decompression stops soon after ``max_bytes``."""
     for start, end in _escaped_stretches(layer):
         yield from _unescaped(layer, start, end)
@@ -111,7 +120,7 @@ def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     yield from _base64_runs(layer)
     if layer.parent is not None:
         yield from _utf16_runs(layer)
-        yield from _archives(layer, max_bytes)
+        yield from _archives(layer, max_bytes, max_window)
 
 
 def _escaped_stretches(layer: Layer) -> Iterator[tuple[int, int]]:
@@ -182,37 +191,46 @@ def _utf16_runs(layer: Layer) -> Iterator[Layer]:
         yield _whole(run[0].decode("utf-16-le").encode(), "utf-16", layer, *run.span())
 
 
-def _archives(layer: Layer, max_bytes: int) -> Iterator[Layer]:
+def _archives(layer: Layer, max_bytes: int, max_window: int) -> Iterator[Layer]:
     """Each archive's content. Together they stop soon after ``max_bytes``, beyond which each shows only its start."""
     for header in _ARCHIVE.finditer(layer.content):
         kind, start = header.lastgroup, header.start()
         if kind == "zip":
             start = header.end() + sum(struct.unpack("<HH", header[0][-4:]))
-        decoded, end = _decompress(kind, layer.content, start, max(max_bytes, 0))
-        if decoded:
+        decoded, end, complete = _decompress(kind, layer.content, start, max(max_bytes, 0), max_window)
+        if decoded or not complete:
             max_bytes -= len(decoded)
-            yield _whole(decoded, kind, layer, header.start(), end)
+            yield _whole(decoded, kind, layer, header.start(), end, complete)
+
 
+def _decompress(
+    kind: str, content: bytes, start: int, max_bytes: int, max_window: int, step: int = _PACKED_STEP
+) -> tuple[bytes, int, bool]:
+    """What the archive at ``start`` holds, where it ends, and whether that is all that can be got out of it.
 
-def _decompress(kind: str, content: bytes, start: int, max_bytes: int, step: int = _PACKED_STEP) -> tuple[bytes, int]:
-    """What the archive at ``start`` holds, and where it ends. A cut or damaged one ends with its last output."""
-    decompressor, decoded, end = _DECOMPRESSORS[kind](), bytearray(), start
+    A cut or damaged one ends with its last output.
+    """
+    decompressor, decoded, end = _DECOMPRESSORS[kind](max_window), bytearray(), start
     for at in range(start, len(content), step):
         stop = min(at + step, len(content))
         try:
             output = decompressor.decompress(content[at:stop])
-        except _DAMAGE:
+        except _TROUBLE as error:
+            if _REFUSAL.search(repr(error)):
+                return bytes(decoded), len(content), False
             # A step that fails gives nothing, so a second reading goes byte by byte up to the damage.
-            return _decompress(kind, content, start, max_bytes, 1) if step > 1 else (bytes(decoded), end)
+            if step > 1:
+                return _decompress(kind, content, start, max_bytes, max_window, 1)
+            break
         decoded += output
         end = stop if output else end
         if decompressor.eof:
-            return bytes(decoded), stop - len(decompressor.unused_data)
+            return bytes(decoded), stop - len(decompressor.unused_data), True
         if len(decoded) > max_bytes:
-            return bytes(decoded), len(content)
-    return bytes(decoded), end
+            return bytes(decoded), len(content), False
+    return bytes(decoded), end, True
 
 
-def _whole(content: bytes, step: str, parent: Layer, start: int, end: int) -> Layer:
+def _whole(content: bytes, step: str, parent: Layer, start: int, end: int, complete: bool = True) -> Layer:
     """A layer that is one piece, since no part of it can be traced to a part of its source."""
-    return Layer(content, step, parent, *np.array([[0], [start], [end]]))
+    return Layer(content, step, parent, *np.array([[0], [start], [end]]), complete)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections import deque
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.layers import Layer, inner_layers
+from lakeferry.llm.layers import MAX_WINDOW_BYTES, Layer, inner_layers
 from lakeferry.llm.tasks import annotate, text_of
 
 UNSCANNED = "unscanned"
 MAX_DECODED_BYTES = 16 << 20
-# A text may decode to this multiple of its own size on top of the fixed allowance.
+# A stretch may decode to this multiple of its text's size on top of the fixed allowance.
 DECODED_PER_BYTE = 8
 
 
@@ -54,64 +56,68 @@ class Finding(NamedTuple):
     layers: list[str]
 
 
-def scan_secrets(documents: DataFrame, text: str = "text", *, max_decoded_bytes: int = MAX_DECODED_BYTES) -> DataFrame:
+def scan_secrets(documents: DataFrame, text: str = "text", **limits: int) -> DataFrame:
     """Add ``secrets``, the text's :class:`Finding` list by start, kind and end, to every row; no shuffle.
 
     Secrets in plain sight have no ``layers``. Texts of any length are read whole, and a null or empty
     one has no findings. Repeated rows stay, an empty table stays empty, and the new column replaces
-    one of the same name. See :func:`find_secrets` for the limit on decoding.
+    one of the same name. See :func:`find_secrets` for the ``limits`` on decoding.
     """
 
     def scan(texts: pa.Array) -> dict:
-        return {"secrets": [find_secrets(each, max_decoded_bytes) for each in texts.cast(pa.binary()).to_pylist()]}
+        return {"secrets": [find_secrets(each, **limits) for each in texts.cast(pa.binary()).to_pylist()]}
 
     return annotate(documents, text_of(text), f"secrets {_FINDINGS}", scan)
 
 
-def redact_secrets(
-    documents: DataFrame, text: str = "text", *, mask: str = "[REDACTED]", max_decoded_bytes: int = MAX_DECODED_BYTES
-) -> DataFrame:
+def redact_secrets(documents: DataFrame, text: str = "text", *, mask: str = "[REDACTED]", **limits: int) -> DataFrame:
     """Replace every finding in ``text`` by ``mask``, overlapping ones by a single mask, and add ``n_secrets``.
 
-    Texts without findings, null included, are left exactly as they are.
+    Texts of any length are read whole, and those without findings, null included, are left exactly as they
+    are. Repeated rows stay, an empty table stays empty, and ``n_secrets`` replaces a column of that name.
     """
+    holder = f"masked_{uuid.uuid4().hex}"
 
     def redact(texts: pa.Array) -> dict:
         contents = texts.cast(pa.binary()).to_pylist()
-        findings = [find_secrets(content, max_decoded_bytes) for content in contents]
+        findings = [find_secrets(content, **limits) for content in contents]
         masked = [_masked(each.decode(), found, mask) if found else None for each, found in zip(contents, findings)]
-        return {"__masked": masked, "n_secrets": list(map(len, findings))}
+        return {holder: masked, "n_secrets": list(map(len, findings))}
 
-    marked = annotate(documents, text_of(text), "__masked string, n_secrets int", redact)
-    return marked.withColumn(text, F.coalesce("__masked", column(text))).drop("__masked")
+    marked = annotate(documents, text_of(text), f"{holder} string, n_secrets int", redact)
+    return marked.withColumn(text, F.coalesce(holder, column(text))).drop(holder)
 
 
-def find_secrets(content: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> list[Finding]:
+def find_secrets(
+    content: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES, max_window_bytes: int = MAX_WINDOW_BYTES
+) -> list[Finding]:
     """Scan UTF-8 text, and every layer that can be decoded from it, until nothing new appears.
 
     A layer that was already decoded from the same place is skipped, which ends cycles such as an archive
     that holds itself. Bombs are stopped by an allowance of ``max_decoded_bytes`` plus a multiple of the
-    text's size, from which each layer takes its bytes and the square of its depth. A layer beyond it is
-    reported as ``unscanned`` rather than passed as clean.
+    text's size, from which each layer takes its bytes and the square of its depth. Every encoded stretch
+    has an allowance of its own, so a bomb changes no finding elsewhere. What lies beyond it, and an archive
+    that needs a window above ``max_window_bytes`` or a dictionary, is reported as ``unscanned``.
     """
-    allowance = max_decoded_bytes + DECODED_PER_BYTE * len(content)
+    allowance, spent = max_decoded_bytes + DECODED_PER_BYTE * len(content), Counter()
     found: dict[tuple[str, int, int], list[str]] = {}
-    worklist, seen = deque([Layer(content)]), set()
+    # Ordered by place, so that one stretch is finished and its layers are freed before the next is unpacked.
+    worklist, seen = [(0, 0, Layer(content))], set()
     while worklist:
-        layer = worklist.popleft()
+        *_, layer = heapq.heappop(worklist)
         for kind, start, end in _matches(layer.content):
             found.setdefault((kind, *layer.origin(start, end)), layer.steps())
-        for inner in inner_layers(layer, max(allowance, 0)):
-            place = inner.origin(0, len(inner.content))
-            identity = xxhash.xxh3_128_digest(inner.content), place[0]
+        for inner in inner_layers(layer, allowance - spent[layer.place()], max_window_bytes):
+            place = inner.place()
+            identity = xxhash.xxh3_128_digest(inner.content), place[0], inner.complete
             if identity in seen:
                 continue
             seen.add(identity)
-            allowance -= len(inner.content) + len(inner.steps()) ** 2
-            if allowance < 0:
+            spent[place] += len(inner.content) + len(inner.steps()) ** 2
+            if spent[place] > allowance or not inner.complete:
                 found.setdefault((UNSCANNED, *place), inner.steps())
             else:
-                worklist.append(inner)
+                heapq.heappush(worklist, (place[1], len(seen), inner))
     return _in_code_points(content, found) if found else []
 
 

@@ -3,6 +3,7 @@
 import base64
 import bz2
 import gzip
+import hashlib
 import io
 import json
 import lzma
@@ -18,8 +19,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lakeferry.llm import layers, secret_scan
+from lakeferry.llm.jobs import list_secrets
 from lakeferry.llm.layers import Layer
 from lakeferry.llm.secret_scan import UNSCANNED, find_secrets, redact_secrets, scan_secrets
+from lakeferry.llm.tables import read_table
 from tests.llm.support import documents, in_order
 
 SECRET = b"my password = 'Tr0ub4dor' ok"
@@ -122,7 +125,7 @@ def test_a_wrong_checksum_does_not_hide_what_an_archive_holds(compress):
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    def itself(layer, max_bytes):
+    def itself(layer, *limits):
         yield Layer(layer.content, "gzip", layer, [0], [0], [len(layer.content)])
 
     monkeypatch.setattr(secret_scan, "inner_layers", itself)
@@ -135,6 +138,42 @@ def test_a_decompression_bomb_is_reported_rather_than_passed():
     assert [each.kind for each in find_secrets(bomb)] == ["assign"]
 
 
+def wide_zstd(content):
+    stream = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(window_log=28))
+    stream = stream.compressobj()
+    return stream.compress(content) + stream.flush()
+
+
+def wide_xz(content):
+    return lzma.compress(content, filters=[{"id": lzma.FILTER_LZMA2, "preset": 0, "dict_size": 1 << 28}])
+
+
+@pytest.mark.parametrize("compress", [wide_zstd, wide_xz])
+def test_an_archive_with_a_huge_window_is_read_or_else_reported(compress):
+    blob = base64.b64encode(compress(b"ab" * 100 + SECRET))
+    assert any(each.kind == "assign" and len(each.layers) == 2 for each in find_secrets(blob))
+    assert UNSCANNED in {each.kind for each in find_secrets(blob, max_window_bytes=1 << 20)}
+
+
+def test_a_bomb_changes_no_other_finding():
+    bomb = base64.b64encode(gzip.compress(b" " * 20_000_000))
+    for hidden in (quote(quote(quote(SECRET))).encode(), ENCODERS["gzip"](ENCODERS["zlib"](SECRET))):
+        *others, last = find_secrets(hidden + b" " + bomb)
+        assert others == find_secrets(hidden) != [] and last.kind == UNSCANNED
+
+
+def test_the_job_reports_what_the_plain_patterns_find(spark, sample_data):
+    texts = dict(read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
+    kinds, rows = ["assign", "access", "hex"], list_secrets(spark, sample_data).collect()
+    for row in rows:
+        found = sorted(plain_secrets(texts[row.doc_id] or ""), key=lambda each: (each[0], kinds.index(each[2])))
+        spelled = [f"{kind}:{start}:{end}" for start, end, kind in found]
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(each[2] == kind for each in found) for kind in kinds]
+        assert row.base_sha256 == hashlib.sha256(",".join(spelled).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in spelled] == spelled
+    assert len(rows) == len(texts) and any(row.spans for row in rows)
+
+
 def test_endless_nesting_is_reported_for_its_own_stretch():
     words, nested = "plain words here " * 100, f"&{'amp;' * 3000}"
     [found] = find_secrets(f"{words}{nested} {words}".encode())
