@@ -15,15 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
 from lakeferry.llm.arrays import byte_strings, flat_bytes, lists, offsets_of, owners, ranges
 from lakeferry.llm.automaton import UNKNOWN, WordAutomaton
-from lakeferry.llm.tasks import annotate, store, text_of
-from lakeferry.session import new_workspace
+from lakeferry.llm.mapped import MappedValue
+from lakeferry.llm.tasks import annotate, text_of
 
 _NORMAL_BYTES = bytes(code if code >= 128 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _PASSAGES = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
@@ -39,7 +38,7 @@ def find_contamination(
     item_texts: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_bytes: int = 8 << 20,
+    automaton_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``passages``, ``item_ids`` and ``contaminated`` to every document.
 
@@ -48,9 +47,9 @@ def find_contamination(
     original text in code points, ends excluded. ``item_ids`` are distinct and sorted as strings. A
     document is contaminated if any and at least ``min_percent`` percent of its words are hit.
 
-    The automaton takes about 30 times the bytes of its items in each Python process. A benchmark
-    of more than ``automaton_bytes`` is therefore dealt into parts of about that size, which take one
-    scan each and give the same result.
+    The automaton takes about 30 times the bytes of its items, in files that an executor's processes map
+    and share. ``automaton_bytes`` bounds how much of the benchmark the submitting process compiles at a
+    time. A larger one has several such parts, which all run in the same one pass over the corpus.
 
     Texts of any length are read whole; a null or empty one has no words, on either side. An item
     without an id hits words but isn't listed, and an empty benchmark hits none. Repeated items count
@@ -63,18 +62,9 @@ def find_contamination(
     texts = F.explode(F.array(*map(text_of, item_texts)))
     items = benchmark.select(column(item_id).cast("string").alias("id"), texts.alias("text")).distinct()
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-    workspace = new_workspace(spark, "decontamination")
-
-    scanned = documents
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow()
-        scan = partial(_scan, spark.sparkContext.broadcast(_Windows(own, window)))
-        if part == 0:
-            scanned = annotate(documents, text_of(text), _SCAN, scan)
-            continue
-        earlier = store(scanned, workspace / f"part-{part}")
-        renamed = earlier.withColumnsRenamed({"passages": "__passages", "item_ids": "__item_ids"})
-        scanned = _with_earlier_hits(annotate(renamed, text_of(text), _SCAN, scan))
+    shares = (items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow() for part in range(parts))
+    compiled = [MappedValue(spark, _Windows(share, window)) for share in shares]
+    scanned = annotate(documents, text_of(text), _SCAN, partial(_scan, compiled))
 
     hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, each: total + each.end_word - each.first_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
@@ -120,27 +110,18 @@ class _Windows:
         numbers = pc.index_in(items["id"], self._ids).fill_null(-1).to_numpy()[rows]
         self._members = np.unique((self._automaton.final_states.astype(np.int64) << 32 | numbers)[numbers >= 0])
 
-    def scan(self, texts: pa.Array) -> dict:
-        words = _Words.of(texts)
-        numbers = pc.index_in(words.spellings, self._vocabulary).fill_null(UNKNOWN).to_numpy()
-        # An unknown word after each text keeps windows and runs of hits from crossing into the next.
-        stream = np.insert(numbers, words.offsets[1:], UNKNOWN)
-        text_at = owners(np.diff(words.offsets) + 1)
+    def scan(self, words: _Words, text_at: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Whether each place in the stream of words is hit, and the ids of each text's items."""
+        spellings = words.spellings.dictionary_encode()
+        # The vocabulary may be far larger than the texts, so it is looked up in them rather than hashed itself.
+        uses = pc.index_in(self._vocabulary, spellings.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(spellings.dictionary), UNKNOWN, np.int32)
+        numbers[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
+        stream = np.insert(numbers[spellings.indices.to_numpy()], words.offsets[1:], UNKNOWN)
         lasts, states = self._automaton.scan(stream)
-
         firsts = lasts + 1 - self._automaton.lengths[states]
         depth = np.cumsum(np.bincount(firsts, minlength=len(stream)) - np.bincount(lasts + 1, minlength=len(stream)))
-        runs = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).T
-        owner = text_at[runs[0]]
-        first, end = runs - owner
-        places = words.in_code_points(np.array([words.starts[first], words.ends[end - 1]]), owner)
-        columns = [*places, first - words.offsets[owner], end - words.offsets[owner]]
-        passages = pa.StructArray.from_arrays(columns, ["start", "end", "first_word", "end_word"])
-        return {
-            "n_words": np.diff(words.offsets),
-            "passages": lists(passages, owner.searchsorted(np.arange(len(texts) + 1))),
-            "item_ids": self._item_ids(text_at[lasts], states, len(texts)),
-        }
+        return depth > 0, self._item_ids(text_at[lasts], states, len(words.offsets) - 1)
 
     def _item_ids(self, texts: np.ndarray, states: np.ndarray, count: int) -> pa.Array:
         met = np.unique(texts << 32 | states)
@@ -150,20 +131,19 @@ class _Windows:
         return lists(self._ids.take(pairs & 0xFFFFFFFF), (pairs >> 32).searchsorted(np.arange(count + 1)))
 
 
-def _scan(windows: Broadcast, texts: pa.Array) -> dict:
-    return windows.value.scan(texts)
-
-
-def _with_earlier_hits(scanned: DataFrame) -> DataFrame:
-    """Merge a scan's passages and items with those of the scans before it."""
-
-    def extend(merged, passage):
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, passage.end))
-        longer = longer.withField("end_word", F.greatest(last.end_word, passage.end_word))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(passage.first_word <= last.end_word, joined).otherwise(F.array_append(merged, passage))
-
-    passages = F.aggregate(F.array_sort(F.concat("passages", "__passages")), F.array().cast(_PASSAGES), extend)
-    items = F.array_sort(F.array_union("item_ids", "__item_ids"))
-    return scanned.withColumns({"passages": passages, "item_ids": items}).drop("__passages", "__item_ids")
+def _scan(parts: list[MappedValue[_Windows]], texts: pa.Array) -> dict:
+    words = _Words.of(texts)
+    # In the stream, an unknown word after each text keeps windows and runs of hits from crossing into the next.
+    text_at = owners(np.diff(words.offsets) + 1)
+    hits, items = zip(*(part.value.scan(words, text_at) for part in parts))
+    runs = np.flatnonzero(np.diff(np.any(hits, axis=0), prepend=False)).reshape(-1, 2).T
+    owner = text_at[runs[0]]
+    first, end = runs - owner
+    places = words.in_code_points(np.array([words.starts[first], words.ends[end - 1]]), owner)
+    columns = [*places, first - words.offsets[owner], end - words.offsets[owner]]
+    passages = pa.StructArray.from_arrays(columns, ["start", "end", "first_word", "end_word"])
+    return {
+        "n_words": np.diff(words.offsets),
+        "passages": lists(passages, owner.searchsorted(np.arange(len(texts) + 1))),
+        "item_ids": [sorted(set().union(*found)) for found in zip(*(each.to_pylist() for each in items))],
+    }

@@ -84,5 +84,16 @@ def test_a_twentieth_of_the_words_contaminates_even_at_the_end_of_a_long_text(sp
     assert in_order(found, "contaminated") == [True, False, False, False]
 
 
+def test_a_benchmark_of_several_mapped_parts_takes_one_pass_over_the_corpus(spark, folder):
+    dice = random.Random(3)
+    items = [(number, prose(dice, 40)) for number in range(600)]
+    texts = [f"{items[5][1]} {items[77][1]} {items[9][1]}", prose(dice, 50)]
+    documents(spark, texts).write.parquet(folder.path, "append")
+    corpus = spark.read.parquet(folder.path)
+    found = find_contamination(corpus, local_frame(spark, ITEMS, items), automaton_bytes=80_000)
+    assert (in_order(found, "n_hit"), in_order(found, "item_ids")) == ([120, 0], [["5", "77", "9"], []])
+    assert sorted(found.inputFiles()) == sorted(corpus.inputFiles())
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert in_order(find_contamination(documents(spark, ["a b"]), local_frame(spark, ITEMS)), "n_hit") == [0]
