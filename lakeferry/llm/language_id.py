@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.arrays import budgeted_runs, lists, offsets_of, run_starts
-from lakeferry.llm.scripts import FEATURE_BITS, SCRIPT_COUNT, Features, Words, read_words
+from lakeferry.llm.arrays import budgeted_runs, lists, offsets_of, owners, ranges, run_starts
+from lakeferry.llm.scripts import FEATURE_BITS, SCRIPT_COUNT, Features, Words, next_word_boundary, read_words
 from lakeferry.llm.tasks import annotate, map_batches, slices, text_of
 
 UNDETERMINED = "und"
@@ -30,6 +30,7 @@ MAX_WORD_EVIDENCE = 8.0
 _FEATURES = 1 << FEATURE_BITS
 _RULED_OUT = -100.0
 _PIECE = 1 << 18
+_CHUNK_WORDS = 1024
 _SPANS = "array<struct<start: int, end: int, language: string>>"
 
 
@@ -120,32 +121,67 @@ def identify_languages(
 def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi for texts of ``counts`` words, whose ``scores`` by word and language lie end to end.
 
-    All texts advance by one word at a time, longest first, so those still running form a prefix.
+    Texts are cut into chunks, which all advance side by side from a guess of their first state. A chunk is
+    run again whenever the one before it ends in another state than was assumed, so the result is exactly
+    that of one pass. The penalty limits how far a language can fall behind, so a wrong guess is soon forgotten.
     """
-    firsts = offsets_of(counts)[:-1][np.argsort(-counts, kind="stable")]
-    running = (len(counts) - np.cumsum(np.bincount(counts))[:-1]).tolist()
-    best = np.zeros((len(counts), scores.shape[1]), np.float32)
+    offsets, chunks = offsets_of(counts), -(-counts // _CHUNK_WORDS)
+    text, skipped = owners(chunks), ranges(np.zeros_like(chunks), chunks) * _CHUNK_WORDS
+    firsts, sizes = offsets[text] + skipped, np.minimum(counts[text] - skipped, _CHUNK_WORDS)
+    assumed, reached = np.zeros((2, len(text), scores.shape[1]), np.float32)
     stayed, leaders = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int16)
-    everyone = np.arange(len(counts))
-    for step, alive in enumerate(running):
+    stale, followers = np.arange(len(text)), np.flatnonzero(skipped)
+    while len(stale):
+        stale = stale[np.argsort(-sizes[stale], kind="stable")]
+        reached[stale] = _advance(scores, firsts[stale], sizes[stale], assumed[stale], penalty, stayed, leaders)
+        stale = followers[(assumed[followers] != reached[followers - 1]).any(axis=1)]
+        assumed[stale] = reached[stale - 1]
+
+    # The way back jumps from span to span.
+    filled = np.flatnonzero(counts)
+    stayed[offsets[filled]] = False
+    entered = np.maximum.accumulate(np.where(stayed.T, 0, np.arange(len(scores), dtype=np.int32)), axis=1)
+    labels, starts, ends = np.zeros(len(scores), np.int16), offsets[filled], offsets[filled + 1]
+    states = reached[offsets_of(chunks)[filled + 1] - 1].argmax(axis=1)
+    while len(ends):
+        begins = entered[states, ends - 1]
+        labels[ranges(begins, ends - begins)] = np.repeat(states, ends - begins)
+        starts, ends = starts[begins > starts], begins[begins > starts]
+        states = leaders[ends]
+    return labels
+
+
+def _advance(
+    scores: np.ndarray,
+    firsts: np.ndarray,
+    sizes: np.ndarray,
+    best: np.ndarray,
+    penalty: float,
+    stayed: np.ndarray,
+    leaders: np.ndarray,
+) -> np.ndarray:
+    """Take the states ``best`` through their chunks, longest first, noting each word's way back in the last two."""
+    everyone = np.arange(len(sizes))
+    for step, alive in enumerate((len(sizes) - np.cumsum(np.bincount(sizes))[:-1]).tolist()):
         rows, before = firsts[:alive] + step, best[:alive]
         leaders[rows] = leader = before.argmax(axis=1)
         before -= before[everyone[:alive], leader, None]
         stayed[rows] = before >= -penalty
         np.maximum(before, -penalty, out=before)
         before += scores[rows]
-    labels, states = np.zeros(len(scores), np.int16), best.argmax(axis=1)
-    for step, alive in reversed(list(enumerate(running))):
-        rows, state = firsts[:alive] + step, states[:alive]
-        labels[rows] = state
-        np.copyto(state, leaders[rows], where=~stayed[rows, state])
-    return labels
+    return best
 
 
 def _pieces(texts: list[str]) -> Iterator[tuple[Words, Features]]:
-    """The words of all texts in order, a bounded number at a time. A very long text is read in pieces."""
-    places = [(number, start) for number, text in enumerate(texts) for start in range(0, len(text), _PIECE)]
-    pieces = [texts[number][start : start + _PIECE] for number, start in places]
+    """The words of all texts in order, a bounded number at a time. A very long text is cut between words."""
+    places, pieces = [], []
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            end = next_word_boundary(text, start + _PIECE)
+            places.append((number, start))
+            pieces.append(text[start:end])
+            start = end
     for part in budgeted_runs(np.array(list(map(len, pieces)), np.int64), _PIECE):
         words, features = read_words(pieces[part])
         owner, shift = np.array(places[part], np.int32)[words.texts].T

@@ -44,6 +44,7 @@ SCRIPT_RANGES = {
 SCRIPT_COUNT = len(SCRIPT_RANGES) + 2
 
 _LAST_LETTER = 0x323AF
+_LOOKAHEAD = 1024
 
 
 class Words(NamedTuple):
@@ -91,6 +92,19 @@ def read_words(texts: list[str]) -> tuple[Words, Features]:
     return words, Features(*(each.astype(np.intp) for each in hashed), offsets)
 
 
+def next_word_boundary(text: str, place: int) -> int:
+    """The first place from ``place`` on, which is above 0, that isn't inside a word."""
+    _, script_of, _ = _character_tables()
+    while place < len(text):
+        codes = np.frombuffer(text[place - 1 : place + _LOOKAHEAD].encode("utf-32-le"), np.uint32)
+        scripts = script_of.take(codes, mode="clip")
+        boundaries = np.flatnonzero((scripts[1:] != scripts[:-1]) | (scripts[1:] == 0))
+        if len(boundaries):
+            return place + int(boundaries[0])
+        place += _LOOKAHEAD
+    return len(text)
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By code point: its lower case, its script and whether it is a letter. The last row stands for all beyond."""

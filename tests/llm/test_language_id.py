@@ -2,10 +2,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.llm import jobs
+from lakeferry.llm import jobs, language_id
 from lakeferry.llm.language_id import best_paths, identify_languages, train_language_model
 from lakeferry.llm.tables import read_table
 from lakeferry.sources.local import local_frame
@@ -35,6 +36,30 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert value(labels) == pytest.approx(max(map(value, itertools.product(range(3), repeat=len(own)))))
 
 
+@pytest.mark.parametrize("penalty", [0.7, 1000.0])
+def test_chunks_give_the_labels_of_one_pass(monkeypatch, penalty):
+    counts = np.array([300, 0, 7, 8, 1, 64])
+    scores = np.random.default_rng(1).normal(size=(counts.sum(), 4)).astype(np.float32)
+    scores[100:200] = 0
+    in_one_pass = best_paths(scores, counts, penalty)
+    monkeypatch.setattr(language_id, "_CHUNK_WORDS", 7)
+    assert best_paths(scores, counts, penalty).tolist() == in_one_pass.tolist()
+
+
+def test_the_size_of_the_pieces_changes_nothing(model, monkeypatch):
+    dice = random.Random(3)
+    mixed = "".join(prose(dice, 9, letters) for letters in ALPHABETS.values())
+    texts = pa.array([mixed, "", "abcd" * 600 + " klmn", "😀 " * 9 + mixed])
+
+    def labelled():
+        found = language_id._label(model, texts, 20.0)
+        return found["language_spans"].to_pylist(), found["language_score"].tolist()
+
+    whole = labelled()
+    monkeypatch.setattr(language_id, "_PIECE", 5)
+    assert labelled() == whole
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     dice = random.Random(1)
     lengths = {"aa": 30, "ru": 1, "bb": 60, "zh": 4}
