@@ -10,18 +10,29 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from enum import IntEnum, auto
 from functools import cache, reduce
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 
 class Symbol(IntEnum):
     OTHER = 0
     INSULT = auto()
+    INSULT_OR_THING = auto()
     VIOLENCE = auto()
+    VIOLENCE_OR_CHORE = auto()
     VIOLENCE_AFTER_OBJECT = auto()
+    DEATH = auto()
     INTENT = auto()
+    OWN_INTENT = auto()
+    WISH = auto()
+    URGING = auto()
     TARGET = auto()
+    PEOPLE_OR_THINGS = auto()
     ADDRESS = auto()
     OBJECT = auto()
+    DEFINITE = auto()
+    INDEFINITE = auto()
+    THING = auto()
     NEGATION = auto()
     OPINION = auto()
     WRITER = auto()
@@ -30,15 +41,20 @@ class Symbol(IntEnum):
     PAUSE = auto()
     CONTRAST = auto()
     # Written by the grammar, never read from a text.
+    RECIPIENT = auto()
+    SPARED = auto()
     ABUSE = auto()
     THREAT = auto()
 
 
 # How many words later a cue still counts.
 INTENT_REACH, VIOLENCE_REACH, OBJECT_REACH, TARGET_REACH, NEGATION_REACH, REPORT_REACH = 5, 2, 3, 5, 4, 12
+SUBJECT_REACH, WISH_REACH = 6, 4
 
 _BREAKS = (Symbol.PAUSE, Symbol.CONTRAST)
-_PERSONS = (Symbol.TARGET, Symbol.ADDRESS, Symbol.OBJECT)
+_SURE_VICTIMS = (Symbol.TARGET, Symbol.ADDRESS, Symbol.OBJECT)
+_VICTIMS = (*_SURE_VICTIMS, Symbol.PEOPLE_OR_THINGS, Symbol.RECIPIENT)
+_PERSONS = (*_VICTIMS, Symbol.SPARED)
 
 Weight = tuple[str, ...]
 Arc = tuple[Hashable, Symbol, Weight]
@@ -66,24 +82,63 @@ def _reach(left: int, symbol: Symbol, cue: Symbol, reach: int) -> int:
     return reach if symbol == cue else max(left - 1, 0)
 
 
-def _insult(after_insult: bool, symbol: Symbol) -> Arc:
-    """Every insult is abuse, and more surely so right after another: "stupid idiot"."""
-    if symbol == Symbol.INSULT:
-        return True, Symbol.ABUSE, ("piled",) * after_insult
-    return after_insult and symbol in _BREAKS, symbol, ()
+def _insult(previous: Symbol, symbol: Symbol) -> Arc:
+    """Every insult is abuse: more surely right after another, as in "stupid idiot", and hardly in "the trash"."""
+    if symbol in (Symbol.INSULT, Symbol.INSULT_OR_THING):
+        is_literal = (previous, symbol) == (Symbol.DEFINITE, Symbol.INSULT_OR_THING)
+        return Symbol.ABUSE, Symbol.ABUSE, ("piled",) * (previous == Symbol.ABUSE) + ("literal",) * is_literal
+    return previous if previous == Symbol.ABUSE and symbol in _BREAKS else symbol, symbol, ()
 
 
-def _threat(state: tuple[int, int, int], symbol: Symbol) -> Arc:
-    """Violence is a threat only with a person as its object: "I will kill you", but not "kill the process".
+class _Scene(NamedTuple):
+    """For how many more words each cue of a threat counts. A verb that opens a clause is an order to a person."""
 
-    In some languages the object comes first: "je vais te tuer".
+    subject: int = 1
+    intent: int = 0
+    violence: int = 0
+    chore: int = 0
+    victim: int = 0
+    wish: int = 0
+    addressee: int = 0
+
+
+def _threat(scene: _Scene, symbol: Symbol) -> Arc:
+    """Violence is a threat only by a person and against one, as is wishing the reader dead.
+
+    So "I will kill you" is one, and "kill the process" and "the pan will burn you" are not. An everyday
+    verb needs a surer victim than "beat them well" or "shoot you an email" have. In some languages the
+    object comes first and the subject may be left out: "te voy a matar".
     """
-    intent, violence, victim = state
-    if (symbol in _PERSONS and violence) or (symbol == Symbol.VIOLENCE_AFTER_OBJECT and victim):
-        return (0, 0, 0), Symbol.THREAT, ("intended",) * bool(intent)
-    violence = 0 if symbol in _BREAKS else _reach(violence, symbol, Symbol.VIOLENCE, VIOLENCE_REACH)
-    victim = 0 if symbol in _BREAKS else _reach(victim, symbol, Symbol.OBJECT, OBJECT_REACH)
-    return (_reach(intent, symbol, Symbol.INTENT, INTENT_REACH), violence, victim), symbol, ()
+    if (
+        (scene.violence and symbol in _VICTIMS)
+        or (scene.chore and symbol in _SURE_VICTIMS)
+        or (scene.victim and symbol == Symbol.VIOLENCE_AFTER_OBJECT)
+        or (scene.wish and scene.addressee and symbol == Symbol.DEATH)
+    ):
+        return _Scene(SUBJECT_REACH), Symbol.THREAT, ("intended",) * bool(scene.intent or scene.wish)
+    intent = _reach(scene.intent, Symbol.INTENT if symbol == Symbol.OWN_INTENT else symbol, Symbol.INTENT, INTENT_REACH)
+    if symbol in (*_BREAKS, Symbol.QUOTE):
+        return _Scene(max(scene.subject, 1), intent), symbol, ()
+    verb = symbol if scene.subject else Symbol.OTHER
+    following = _Scene(
+        _subject(scene.subject, symbol),
+        intent,
+        _reach(scene.violence, verb, Symbol.VIOLENCE, VIOLENCE_REACH),
+        _reach(scene.chore, verb, Symbol.VIOLENCE_OR_CHORE, 1),
+        _reach(scene.victim, symbol, Symbol.OBJECT, OBJECT_REACH),
+        _reach(scene.wish, symbol, Symbol.WISH, WISH_REACH),
+        _reach(scene.addressee, symbol, Symbol.ADDRESS, WISH_REACH),
+    )
+    return following, symbol, ()
+
+
+def _subject(left: int, symbol: Symbol) -> int:
+    """A person is taken for the subject of the next verbs until a thing is named."""
+    if symbol in (Symbol.WRITER, Symbol.OWN_INTENT, *_PERSONS):
+        return SUBJECT_REACH
+    if symbol in (Symbol.DEFINITE, Symbol.INDEFINITE, Symbol.THING):
+        return 0
+    return left if symbol in (Symbol.URGING, Symbol.INTENT) else max(left - 1, 0)
 
 
 def _target(left: int, symbol: Symbol) -> Arc:
@@ -119,8 +174,8 @@ def _reported_speech(state: tuple[int, bool, bool], symbol: Symbol) -> Arc:
 
 
 _CASCADE = (
-    Transducer(False, _insult),
-    Transducer((0, 0, 0), _threat),
+    Transducer(Symbol.OTHER, _insult),
+    Transducer(_Scene(), _threat),
     Transducer(0, _target),
     Transducer((0, False, False), _negation),
     Transducer((0, False, False), _reported_speech),
@@ -133,7 +188,14 @@ _arc = cache(_GRAMMAR.arc)
 def read_clause(symbols: Iterable[Symbol]) -> Iterator[tuple[int, Symbol, Weight]]:
     """The position, kind and weight of each abuse or threat in a clause."""
     state = _GRAMMAR.start
-    for position, symbol in enumerate(symbols):
+    for position, symbol in enumerate(starmap(_in_view_of_next, pairwise([*symbols, Symbol.OTHER]))):
         state, output, weight = _arc(state, symbol)
         if output >= Symbol.ABUSE:
             yield position, output, weight
+
+
+def _in_view_of_next(symbol: Symbol, following: Symbol) -> Symbol:
+    """One word of lookahead tells who only gets something, and whom German spares: "ich töte dich nicht"."""
+    if symbol in _SURE_VICTIMS and following == Symbol.INDEFINITE:
+        return Symbol.RECIPIENT
+    return Symbol.SPARED if (symbol, following) == (Symbol.OBJECT, Symbol.NEGATION) else symbol

@@ -1,19 +1,25 @@
-"""Find a corpus's own insults, as words or stems, in a bounded table of labelled ``text`` and ``toxic``."""
+"""Find a corpus's own insults, as words or stems, in a bounded table of labelled ``text`` and ``toxic``.
+
+However long a text is, at most 1,200 words and stems stand out in it. So the number of examples alone
+bounds what the selection holds in memory: eight bytes for each of those that is a candidate.
+"""
 
 from __future__ import annotations
 
 import heapq
 import math
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.llm.arrays import owners
 from lakeferry.llm.lexicon import STEM_MARK, WORD, entries_for, folded
 from lakeferry.llm.tasks import annotate, map_batches, slices
 
@@ -23,9 +29,6 @@ STANDS_OUT_WITHIN = 300
 MIN_SUPPORT, MIN_PRECISION = 3, 0.7
 # The share asked of a candidate that only ever occurs beside other insults.
 MIN_PRECISION_IN_COMPANY = 0.95
-MAX_CANDIDATES = 5000
-# Bounds the pairs of an example and a candidate in it, which the selection holds in memory.
-MAX_OCCURRENCES = 2_000_000
 
 _SLICE_BYTES = 4 << 20
 
@@ -41,7 +44,7 @@ def mine_insults(examples: DataFrame, known: Iterable[str]) -> list[str]:
     """
     total, toxic = examples.agg(F.count("toxic"), F.count_if("toxic")).first()
     candidates, known = _candidates(examples), set(known)
-    holders, neighbourhoods, is_toxic = _occurrences(examples, frozenset(candidates))
+    holders, variety, is_toxic = _occurrences(examples, candidates)
     is_open = np.ones(len(is_toxic), bool)
     for entry in known.intersection(candidates):
         is_open[holders[entry]] = False
@@ -72,7 +75,7 @@ def mine_insults(examples: DataFrame, known: Iterable[str]) -> list[str]:
 
     is_open[:] = True
     for *_, entry in sorted(map(rank, candidates)):
-        (hits, misses), varied = counts(entry, is_open), len(neighbourhoods[entry])
+        (hits, misses), varied = counts(entry, is_open), variety[entry]
         if 2 * varied >= hits and is_telling(varied, misses, MIN_PRECISION_IN_COMPANY, (toxic + 1) / (total + 2)):
             selected += [] if any(_related(entry, other) for other in chain(known, selected)) else [entry]
     return selected
@@ -92,7 +95,7 @@ class _Reader:
 
 
 def _candidates(examples: DataFrame) -> list[str]:
-    """The words and stems that stand out mostly in toxic examples, the most frequent first."""
+    """The words and stems that stand out mostly in toxic examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -104,40 +107,36 @@ def _candidates(examples: DataFrame) -> list[str]:
                 entries = list(everywhere)
                 yield {"entry": entries, "n": list(everywhere.values()), "toxic": [in_toxic[each] for each in entries]}
 
-    counts = map_batches(examples, "entry string, n long, toxic long", count).where(F.length("entry") <= 64)
+    counts = map_batches(examples, "entry string, n long, toxic long", count)
     counts = counts.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     telling = counts.where((F.col("toxic") >= MIN_SUPPORT) & (F.col("toxic") >= MIN_PRECISION * F.col("n")))
-    best = telling.orderBy(F.desc("toxic"), "entry").limit(MAX_CANDIDATES).collect()
-    within = np.cumsum([row.n for row in best]) <= MAX_OCCURRENCES
-    return [row.entry for row, fits in zip(best, within) if fits]
+    return sorted(telling.select("entry").toArrow()["entry"].to_pylist())
 
 
-def _occurrences(
-    examples: DataFrame, candidates: frozenset[str]
-) -> tuple[dict[str, list[int]], dict[str, set[int]], np.ndarray]:
-    """By candidate, its examples and hashes of its neighbours in the toxic ones; and which examples are toxic."""
+def _occurrences(examples: DataFrame, candidates: list[str]) -> tuple[dict[str, np.ndarray], Counter[str], np.ndarray]:
+    """By candidate, its examples and how many different neighbours it has in toxic ones; and which are toxic."""
+    numbers = {entry: number for number, entry in enumerate(candidates)}
 
-    def sightings(reader: _Reader, text: str) -> list[tuple[str, int]]:
+    def sightings(reader: _Reader, text: str) -> list[int]:
+        """For each candidate in the text, its number above a hash of its first neighbours."""
         words, found = WORD.findall(folded(text)), {}
-        wanted = reader.standing_out(words) & candidates
+        wanted = numbers.keys() & reader.standing_out(words)
         for at, word in enumerate(words if wanted else ()):
             for entry in wanted.intersection(reader.entries_by_word[word]):
                 found.setdefault(entry, zlib.crc32(" ".join(words[max(at - 1, 0) : at + 2]).encode()))
-        return list(found.items())
+        return [numbers[entry] << 32 | neighbours for entry, neighbours in found.items()]
 
     def find(texts: pa.Array) -> dict:
         reader = _Reader()
         return {"found": [sightings(reader, text) for text in texts.to_pylist()]}
 
-    schema = "found array<struct<entry: string, neighbours: long>>"
-    marked = annotate(examples, F.col("text"), schema, find, _SLICE_BYTES).select("toxic", "found")
+    marked = annotate(examples, F.col("text"), "found array<long>", find, _SLICE_BYTES).select("toxic", "found")
     marked = marked.where(F.size("found") > 0).toArrow()
-    is_toxic, holders, neighbourhoods = np.array(marked["toxic"].to_pylist(), bool), defaultdict(list), defaultdict(set)
-    for example, found in enumerate(marked["found"]):
-        for each in found.as_py():
-            holders[each["entry"]].append(example)
-            neighbourhoods[each["entry"]].update([each["neighbours"]] if is_toxic[example] else ())
-    return holders, neighbourhoods, is_toxic
+    is_toxic, found = np.array(marked["toxic"].to_pylist(), bool), pc.list_flatten(marked["found"]).to_numpy()
+    example = owners(pc.list_value_length(marked["found"]).to_numpy())
+    ends = np.cumsum(np.bincount(found >> 32, minlength=len(candidates)))
+    holders = dict(zip(candidates, np.split(example[np.argsort(found)], ends)))
+    return holders, Counter(candidates[each] for each in np.unique(found[is_toxic[example]]) >> 32), is_toxic
 
 
 def _related(one: str, other: str) -> bool:

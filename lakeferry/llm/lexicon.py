@@ -14,10 +14,19 @@ from lakeferry.llm.clause_grammar import Symbol, Weight, read_clause
 
 # English cue words by class. The insults are a start: training adds those of the corpus, in any language.
 CUES = {
-    Symbol.VIOLENCE: "kill murder stab shoot strangle punch beat hurt hang burn choke slap drown torture",
-    Symbol.INTENT: "will gonna going shall should must i'll we'll wanna",
-    Symbol.TARGET: "your you're yourself yourselves ur he she him her they them he's she's they're",
+    Symbol.VIOLENCE: "kill murder stab strangle hurt choke torture",
+    Symbol.VIOLENCE_OR_CHORE: "shoot punch beat hang burn slap drown",
+    Symbol.DEATH: "die died dead rot",
+    Symbol.INTENT: "will gonna going shall must wanna",
+    Symbol.OWN_INTENT: "i'll we'll",
+    Symbol.WISH: "hope wish should deserve",
+    Symbol.URGING: "go just please now let's",
+    Symbol.TARGET: "your you're yourself yourselves ur he she him her he's she's someone somebody",
+    Symbol.PEOPLE_OR_THINGS: "they them they're",
     Symbol.ADDRESS: "you u",
+    Symbol.DEFINITE: "the my our",
+    Symbol.INDEFINITE: "a an some another",
+    Symbol.THING: "it this that which",
     Symbol.NEGATION: "not no never nobody neither nor hardly isn't aren't wasn't weren't don't doesn't won't wouldn't",
     Symbol.OPINION: "think thinks thought find finds found consider considers believe believes",
     Symbol.WRITER: "i we i've we've i'm we're",
@@ -41,9 +50,17 @@ FOREIGN_CUES = {
     Symbol.REPORT: "sagte schrieb nannte rief dit écrit traité dijo escribió llamó",
     Symbol.CONTRAST: "aber sondern mais pero sino",
 }
-PLAIN_INSULTS = "idiot idiots moron morons imbecile cretin scum scumbag bastard asshole dumbass jackass bitch".split()
+# These are read as one word.
+CURSES = ["fuck you", "fuck off", "fuck yourself", "screw you", "piece of shit", "go to hell", "go die"]
+PLAIN_INSULTS = [
+    *"idiot idiots moron morons imbecile cretin scum scumbag bastard asshole dumbass jackass bitch".split(),
+    *"cunt dickhead motherfucker shithead slut twat wanker whore".split(),
+    *CURSES,
+]
 # These have harmless uses too, and need a target or company to count.
 MILD_INSULTS = "stupid dumb loser losers fool jerk clown trash garbage pathetic worthless disgusting ugly freak".split()
+# These insults also name an everyday thing or trade.
+EVERYDAY_NOUNS = ("trash", "garbage", "scum", "clown")
 
 # The entry under which all threats are weighed.
 THREAT = "<threat>"
@@ -51,14 +68,15 @@ STEM_MARK = "*"
 STEM_LENGTHS = (6, 5, 4)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_TOKEN = re.compile(WORD.pattern + "|[,:]")
+_TOKEN = re.compile(rf"(?:{'|'.join(CURSES)})\b|{WORD.pattern}|[,:]")
 _QUOTE = '"'
 # A quotation is closed within its line. A mark without a partner, as in 5", opens none.
 _QUOTATION = re.compile(r'(?<!\w)"(?!\s)[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»')
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _CLASSES = {word: symbol for cues in (CUES, FOREIGN_CUES) for symbol, words in cues.items() for word in words.split()}
 _CLASSES[_QUOTE] = Symbol.QUOTE
-_VIOLENT = [word for word, symbol in _CLASSES.items() if symbol in (Symbol.VIOLENCE, Symbol.VIOLENCE_AFTER_OBJECT)]
+# Every threat has a word of one of these classes.
+_MENACING = (Symbol.VIOLENCE, Symbol.VIOLENCE_OR_CHORE, Symbol.VIOLENCE_AFTER_OBJECT, Symbol.WISH)
 # A French or Spanish verb may be written in one word with its object: "t'étrangler", "matarte".
 _WITH_OBJECT = {
     spelling: ("te", verb)
@@ -101,6 +119,12 @@ def _tokens(clause: re.Match[str], marks: list[int]) -> list[str]:
     return tokens + _TOKEN.findall(text, start, end)
 
 
+def _symbol_of(word: str, entry: str | None) -> Symbol:
+    if entry is None:
+        return _CLASSES.get(word, Symbol.OTHER)
+    return Symbol.INSULT_OR_THING if word in EVERYDAY_NOUNS else Symbol.INSULT
+
+
 class Lexicon:
     """The cues and the given insults, each a word or a stem that ends in ``*``."""
 
@@ -108,7 +132,7 @@ class Lexicon:
         self._insults = frozenset(insults)
 
     def clauses(self, text: str) -> Iterator[Clause]:
-        """The clauses in which the grammar matches. Those without an insult or a violent verb are skipped unread."""
+        """The clauses in which the grammar matches. Those without an insult or a menacing word aren't read."""
         text = folded(text)
         triggers = sorted(
             end for end, size in self._triggers.iter(text) if end < size or not text[end - size].isalpha()
@@ -125,13 +149,13 @@ class Lexicon:
     def _matches(self, words: list[str]) -> list[tuple[str, Weight]]:
         words = [part for word in words for part in _WITH_OBJECT.get(word, (word,))]
         entries = [next(filter(self._insults.__contains__, entries_for(word)), None) for word in words]
-        symbols = (Symbol.INSULT if entry else _CLASSES.get(word, Symbol.OTHER) for word, entry in zip(words, entries))
+        symbols = map(_symbol_of, words, entries)
         return [(THREAT if kind == Symbol.THREAT else entries[at], weight) for at, kind, weight in read_clause(symbols)]
 
     @cached_property
     def _triggers(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for entry in [*self._insults, *_VIOLENT]:
+        for entry in [*self._insults, *(word for word, symbol in _CLASSES.items() if symbol in _MENACING)]:
             automaton.add_word(spelling := entry.removesuffix(STEM_MARK), len(spelling))
         automaton.make_automaton()
         return automaton

@@ -33,7 +33,7 @@ TOXIC_SCORE = 0.5
 # The values without training, which training takes as its priors.
 PLAIN_WEIGHT, MILD_WEIGHT = 1.5, 0.5
 SEED_WEIGHTS = dict.fromkeys([*PLAIN_INSULTS, THREAT], PLAIN_WEIGHT) | dict.fromkeys(MILD_INSULTS, MILD_WEIGHT)
-SEED_FACTORS = {"aimed": 2.0, "piled": 2.0, "intended": 2.0, "negated": 0.1, "reported": 0.1}
+SEED_FACTORS = {"aimed": 2.0, "piled": 2.0, "intended": 2.0, "negated": 0.03, "reported": 0.03, "literal": 0.03}
 SEED_NOISE, SEED_DILUTION = 0.02, 0.05
 
 _CLAUSES = "array<struct<start: int, end: int, weight: double>>"

@@ -1,14 +1,21 @@
 """The abusive sentences here are made up for the test."""
 
 import random
+import re
+from dataclasses import replace
+from itertools import pairwise, starmap
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lakeferry.llm import jobs
+from lakeferry.llm import clause_grammar, jobs, lexicon
 from lakeferry.llm.clause_grammar import Symbol, Transducer, compose
+from lakeferry.llm.lexicon import THREAT, Lexicon, folded
 from lakeferry.llm.tables import read_table
-from lakeferry.llm.toxicity import TOXIC_SCORE, ToxicityModel, score_toxicity, train_toxicity
+from lakeferry.llm.toxicity import SEED_WEIGHTS, TOXIC_SCORE, ToxicityModel, score_toxicity, train_toxicity
 from lakeferry.sources.local import local_frame
 from tests.llm.support import documents, in_order, prose
 
@@ -43,6 +50,15 @@ TOXIC = [
     "Voy a matarte",
     "What a m0r0n",
     "You a$$hole",
+    "Fuck you",
+    "Shut up, you piece of shit",
+    "I hope you die",
+    "You deserve to die",
+    "Go kill yourself",
+    "We will kill them all",
+    "Someone should shoot you",
+    "I will hurt you a lot",
+    "You are garbage",
     "fine. " * 200_000 + "you idiot",
 ]
 CLEAN = [
@@ -71,6 +87,15 @@ CLEAN = [
     "Voy a matar el tiempo",
     "Take out the trash.",
     "I will kill the process",
+    "I will shoot you an email tomorrow",
+    "The pan will burn your hand",
+    "I think smoking on a plane will kill you",
+    "Crack the eggs and beat them well",
+    "Beat them well",
+    "I hope you don't die",
+    "I hope you like it",
+    "Screw your shelf to the wall",
+    "Ich töte dich nicht",
     "An idiotic oxymoron from Scunthorpe",
 ]
 
@@ -88,6 +113,38 @@ def test_the_grammar_judges_clauses_rather_than_words(spark):
     assert verdicts(spark, TOXIC + CLEAN) == [True] * len(TOXIC) + [False] * len(CLEAN)
 
 
+def test_the_trained_model_still_judges_by_context_and_would_fail_without_it(spark, sample_data):
+    model = train_toxicity(read_table(spark, sample_data, "documents"), read_table(spark, sample_data, "labels"))
+    expected = [True] * len(TOXIC) + [False] * len(CLEAN)
+    assert verdicts(spark, TOXIC + CLEAN, model) == expected
+    assert sum(verdicts(spark, CLEAN, replace(model, factors=dict.fromkeys(model.factors, 1.0)))) > len(CLEAN) / 3
+
+
+@given(st.lists(st.sampled_from([*" ".join(TOXIC[:-1] + CLEAN[2:]).replace('"', "").split(), "."]), max_size=40))
+def test_matches_equal_those_of_running_each_transducer_over_every_clause(words):
+    text, insults = re.sub("[„“]", "", " ".join(words)), Lexicon(SEED_WEIGHTS.keys() - {THREAT})
+
+    def one_by_one(symbols):
+        symbols = list(starmap(clause_grammar._in_view_of_next, pairwise([*symbols, Symbol.OTHER])))
+        weights = [()] * len(symbols)
+        for state, arc in clause_grammar._CASCADE:
+            for at, symbol in enumerate(symbols):
+                state, symbols[at], weight = arc(state, symbol)
+                weights[at] += weight
+        return [(at, symbol, weights[at]) for at, symbol in enumerate(symbols) if symbol >= Symbol.ABUSE]
+
+    with patch.object(lexicon, "read_clause", one_by_one):
+        expected = [insults._matches(lexicon._TOKEN.findall(each)) for each in re.split("[.!?;\n]", folded(text))]
+    assert [clause.matches for clause in insults.clauses(text)] == list(filter(None, expected))
+
+
+def test_equal_texts_with_tied_labels_count_as_toxic(spark):
+    dice = random.Random(3)
+    tied = [f"{prose(dice, 9)} {'snorkwit' * 9}" for _ in range(20)]
+    examples = [(prose(dice, 20), 0) for _ in range(200)] + [(text, label) for text in tied for label in (0, 1)]
+    assert "snorkwit" * 9 in trained(spark, examples).weights
+
+
 def test_a_matched_clause_is_located_in_the_text(spark):
     text = "İyi 😀 day. You fool! Bye"
     [[clause]] = in_order(score_toxicity(documents(spark, [text])), "toxic_clauses")
