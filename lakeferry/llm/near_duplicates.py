@@ -6,10 +6,12 @@
 3. A cell is verified in one task if it is small. A large one is dealt into blocks, each of which is
    compared with the cell's most central member. Those that link to it are settled among themselves;
    the rest is compared with all of the cell, two blocks at a time.
-4. Tasks return spanning stars rather than pairs, and connected components join these up.
+4. If that rest is large, as with pages of one template, the cell's texts are first bucketed anew by their
+   rarest shingles. This prefix filter loses no link, and parts texts that share only the template.
+5. Tasks return spanning stars rather than pairs, and connected components join these up.
 
-A huge group of near copies thus costs linear work. Only texts that keep sharing bands without being
-similar enough cost quadratic work, which is spread over tasks of bounded size.
+Huge groups of near copies and of templated texts thus cost linear work. Only texts that share even their
+rarest shingles without being similar enough cost quadratic work, which is spread over tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ from lakeferry.llm.components import smallest_reachable
 from lakeferry.llm.shingles import Similarity, band_keys, link_sets, shingle_sets
 from lakeferry.llm.tasks import annotate, map_groups, slices, store, text_of
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.latest import latest_per_key
 from lakeferry.session import new_workspace
 from lakeferry.storage.location import Location
 
 # A block holds about this many shingles. Each text counts as at least 1/1000 of that, which bounds its pairs.
 BLOCK_SHINGLES = 500_000
+# A cell whose unsettled members fill more blocks than this goes through the prefix filter.
+MAX_OPEN_BLOCKS = 3
 
 _STARS = "cell long, id long, root long, settled boolean"
 
@@ -71,19 +76,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept documents of :func:`group_near_duplicates`, with all their columns.
 
-    Of rows that share an id, one with the greatest text stays. Rows without an id all stay.
+    Of rows that share an id, one with the greatest text stays. Rows without an id all stay, and the other
+    columns may have any names.
     """
-    groups = group_near_duplicates(documents, similarity, doc_id, text)
-    ranked = groups.groupBy(column(doc_id)).agg(F.min("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows"))
-    special = ranked.where(column(doc_id).isNotNull() & (~F.col("__kept") | (F.col("__rows") > 1)))
+    whole = F.struct(*map(column, documents.columns)).alias("row")
+    rows = documents.select(column(doc_id).cast("long").alias("id"), column(text).alias("text"), whole)
+    groups = group_near_duplicates(rows, similarity, "id")
+    ranked = groups.groupBy("id").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    special = ranked.where("id IS NOT NULL AND (NOT kept OR rows > 1)")
     special = store(special, new_workspace(documents.sparkSession, "near-duplicates") / "dropped-or-repeated")
-    kept = lookup(documents, special, [doc_id], "left_anti")
-    repeated = special.where("__kept")
+    kept, repeated = lookup(rows, special, ["id"], "left_anti").select("row.*"), special.where("kept")
     if repeated.isEmpty():
         return kept
-    first = F.row_number().over(Window.partitionBy(column(doc_id)).orderBy(column(text).desc()))
-    once = lookup(documents, repeated, [doc_id], "left_semi").withColumn("__row", first).where("__row = 1")
-    return kept.union(once.drop("__row"))
+    return kept.union(latest_per_key(lookup(rows, repeated, ["id"], "left_semi"), ["id"], ["text"]).select("row.*"))
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,19 +114,68 @@ def _roots(
         F.min("id").alias("first"), F.max("size").alias("size"), F.any_value("bands").alias("bands")
     )
     classes = store(classes, workspace / "classes")
-    members = _cell_members(classes.withColumnRenamed("first", "id"), block_shingles, workspace)
-    members = store(lookup(members, texts, ["id"], "inner").distinct(), workspace / "members")
+    stars = _stars(classes.withColumnRenamed("first", "id"), texts, similarity, block_shingles, workspace)
+    copies = lookup(linkable.select("id", "digest"), classes.select("digest", "first"), ["digest"], "inner")
+    links = stars.select("id", "root").union(copies.select("id", "first")).toDF("node", "other")
+    return smallest_reachable(links, workspace / "components").withColumnRenamed("node", "id")
 
+
+def _stars(
+    banded: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    block_shingles: int,
+    workspace: Location,
+    may_filter: bool = True,
+) -> DataFrame:
+    """Links of ``id`` and ``root`` that connect all similar texts among those that share one of their ``bands``."""
+    members = _cell_members(banded, block_shingles, workspace)
+    members = store(lookup(members, texts, ["id"], "inner").distinct(), workspace / "members")
     link = partial(_link_tile, similarity)
     stars = store(map_groups(_blocks_with_centre(members), ["cell", "tile"], _STARS, link), workspace / "stars")
     crowded = members.where(F.col("blocks") > 1)
-    if not crowded.isEmpty():
-        tiles = _unsettled_tiles(crowded, stars, block_shingles, workspace)
-        stars = stars.union(map_groups(tiles, ["cell", "low", "high"], _STARS, link))
+    if crowded.isEmpty():
+        return stars
 
-    copies = lookup(linkable.select("id", "digest"), classes.select("digest", "first"), ["digest"], "inner")
-    links = stars.select("id", "root").union(copies.select("id", "first")).toDF("node", "other")
-    return smallest_reachable(links, workspace / "components").withColumnRenamed("node", "id")
+    settled = stars.where("settled").select("cell", "id", "settled").distinct()
+    crowded = lookup(crowded, settled, ["cell", "id"]).withColumn("open", F.col("settled").isNull())
+    crowded = store(crowded.select("cell", "id", "weight", "text", "open"), workspace / "crowded")
+    counts = crowded.groupBy("cell").agg(
+        _blocks(F.col("open"), block_shingles).alias("open_blocks"),
+        _blocks(~F.col("open"), block_shingles).alias("settled_blocks"),
+    )
+    is_costly = F.col("open_blocks") > MAX_OPEN_BLOCKS
+    if may_filter and not counts.where(is_costly).isEmpty():
+        costly = lookup(crowded, counts.where(is_costly), ["cell"], "left_semi").select("id", "text").distinct()
+        folder = workspace / "by-rare-shingles"
+        prefixes = _rare_shingles(costly, similarity, folder)
+        stars = stars.union(_stars(prefixes, costly, similarity, block_shingles, folder, may_filter=False))
+        counts = counts.where(~is_costly)
+    return stars.union(map_groups(_unsettled_tiles(crowded, counts), ["cell", "low", "high"], _STARS, link))
+
+
+def _rare_shingles(texts: DataFrame, similarity: Similarity, workspace: Location) -> DataFrame:
+    """``id``, ``size`` and as ``bands`` some of each text's shingles, such that linked texts share one of them.
+
+    With all sets ordered from rare to common, the first shingle that a linked pair shares comes early in
+    both, and earlier still in the smaller one (Xiao et al., "Efficient Similarity Joins", 2008).
+    """
+
+    def shingle(batch: pa.Array) -> dict:
+        sets = shingle_sets(batch, similarity.words)
+        return {"shingles": lists(np.concatenate(sets).view(np.int64), offsets_of(np.array(list(map(len, sets)))))}
+
+    sets = store(annotate(texts, F.col("text"), "shingles array<long>", shingle).drop("text"), workspace / "sets")
+    entries = sets.selectExpr("id", "xxhash64(shingles) AS set", "size(shingles) AS size", "explode(shingles) AS band")
+    # Shingles that nobody else has come first in their set, so the others' distance from its end doesn't need them.
+    shared = lookup(entries, entries.groupBy("band").count().where("count > 1"), ["band"], "inner")
+    from_end = F.row_number().over(Window.partitionBy("id", "set").orderBy(F.desc("count"), F.desc("band")))
+    most_shared, size = F.col("from_end").cast("long"), F.col("size").cast("long")
+    early = shared.withColumn("from_end", from_end).where(similarity.reached(most_shared, size + most_shared))
+    early = store(early, workspace / "prefixes")
+    in_a_smaller_set = early.where(similarity.reached(most_shared, 2 * size)).select("band").distinct()
+    useful = lookup(early, in_a_smaller_set, ["band"], "left_semi")
+    return useful.groupBy("id").agg(F.max(size).alias("size"), F.collect_set("band").alias("bands"))
 
 
 def _cell_members(classes: DataFrame, block_shingles: int, workspace: Location) -> DataFrame:
@@ -160,15 +214,8 @@ def _blocks_with_centre(members: DataFrame) -> DataFrame:
     return members.select("cell", F.explode(tiles).alias("tile"), "id", "text", is_centre.alias("is_centre"))
 
 
-def _unsettled_tiles(crowded: DataFrame, stars: DataFrame, block_shingles: int, workspace: Location) -> DataFrame:
+def _unsettled_tiles(members: DataFrame, counts: DataFrame) -> DataFrame:
     """Block the members anew, open ones first, and send each to every pair of blocks with an open one in it."""
-    settled = stars.where("settled").select("cell", "id", "settled").distinct()
-    members = lookup(crowded, settled, ["cell", "id"]).withColumn("open", F.col("settled").isNull())
-    members = store(members.select("cell", "id", "weight", "text", "open"), workspace / "crowded")
-    counts = members.groupBy("cell").agg(
-        _blocks(F.col("open"), block_shingles).alias("open_blocks"),
-        _blocks(~F.col("open"), block_shingles).alias("settled_blocks"),
-    )
     n_open, n_settled, dice = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("id")
     block = F.when(F.col("open"), F.pmod(dice, n_open)).otherwise(n_open + F.pmod(dice, n_settled))
     partners = F.sequence(F.lit(0), F.when(F.col("open"), n_open + n_settled).otherwise(n_open) - 1)

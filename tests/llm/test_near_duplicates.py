@@ -5,7 +5,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from lakeferry.llm import near_duplicates
 from lakeferry.llm.components import smallest_reachable
 from lakeferry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from lakeferry.llm.shingles import Similarity, shingle_sets, signature
@@ -64,6 +66,30 @@ def test_components_equal_those_of_comparing_all_pairs(spark, percent, block_shi
     assert in_order(found, "n_shingles") == [len(shingles_of(text)) for text in texts]
 
 
+@pytest.mark.parametrize("own_words", [20, 12])
+def test_texts_of_one_template_are_not_sent_to_every_pair_of_blocks(spark, monkeypatch, own_words):
+    dice, sent, map_groups = random.Random(own_words), [], near_duplicates.map_groups
+    template = prose(dice, 100 - own_words)
+    texts = [f"{template} {prose(dice, own_words)}" for _ in range(400)]
+    texts += [f"{text} more" for text in texts[:20]] + [text.partition(" ")[2] for text in texts[20:40]]
+
+    def counting(rows, *rest):
+        sent.append(rows.count())
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    found = group_near_duplicates(documents(spark, texts), Similarity(80), block_shingles=2000)
+    assert in_order(found, "component_id") == brute_force(texts, 80)
+    assert sum(sent) < 2 * len(texts)
+
+
+def test_dropping_keeps_columns_of_any_name(spark):
+    names = ["__key_0", "__row", "id", "row", "kept", "a.b`c"]
+    rows = local_frame(spark, DOCUMENTS, [(1, "a"), (1, "a"), (2, "a"), (3, None), (3, None)])
+    kept = drop_near_duplicates(rows.withColumns({name: F.lit(name) for name in names}))
+    assert rows_of(kept) == bag([(1, "a", *names), (3, None, *names)]) and kept.columns[2:] == names
+
+
 def test_the_threshold_is_exact_and_holds_for_whole_long_texts(spark):
     dice = random.Random(1)
     texts = []

@@ -12,7 +12,7 @@ from tests.llm.support import in_order, prose, write_tables
 from tests.support import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = "toxicity contaminated n_words passages n_secrets kept id root size decoded row a.b`c".split()
+CLASHING = "toxicity contaminated n_words passages n_secrets kept id root size decoded row __row __key_0 a.b`c".split()
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     assert [count > 0 for count in in_order(result, "n_tokens")] == [True] * 4 + [False] * 2
 
 
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
+    dice = random.Random(1)
+    long, item = [prose(dice, 60_000) for _ in range(4)], prose(dice, 4000)
+    texts = [f"{long[0]}. You idiot", long[1], f"{long[1]} more", f"{long[2]} {item}", f"{long[3]} password=hunter22"]
+    tables = {
+        "documents": local_frame(spark, SCHEMA, ((at, text, "en", "s", len(text)) for at, text in enumerate(texts))),
+        "benchmark": local_frame(spark, "item_id long, text string", [(1, item)]),
+        "labels": local_frame(spark, "doc_id long, toxic int"),
+    }
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, tables))
+    assert in_order(result, "text") == [long[1], f"{long[3]} password=[REDACTED]"]
+    assert min(in_order(result, "n_tokens")) >= 60_000
+
+
 def test_a_stopped_run_continues_after_its_last_finished_stage(spark, planted, folder, monkeypatch):
     calls = []
 
