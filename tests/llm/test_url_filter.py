@@ -1,6 +1,9 @@
+import random
+
 import pytest
 
 from lakeferry.llm import jobs
+from lakeferry.llm.url_examples import starter_urls
 from lakeferry.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, train_url_model
 from lakeferry.sources.local import local_frame
 from tests.llm.support import in_order
@@ -48,6 +51,38 @@ def test_the_longest_fitting_rule_decides(spark, blank_model):
     assert list(zip(in_order(result, "rule"), in_order(result, "verdict"))) == list(expected.values())
 
 
+def test_rules_decide_as_trying_every_rule_does(spark, blank_model):
+    dice = random.Random(0)
+
+    def address(most):
+        host = ".".join(dice.choices(["a", "b", "ab", ""], k=dice.randint(1, most)))
+        return host, "/" + "".join(dice.choices("x/", k=dice.randrange(most)))
+
+    rules = [Rule(*each, dice.choice([ALLOW, BLOCK])) for each in sorted({address(2) for _ in range(12)})]
+    addresses, expected = [address(4) for _ in range(500)], []
+    for host, path in addresses:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.name), rule.verdict, rule.name), default=None)
+        expected.append((best.name, best.verdict) if best else (None, ALLOW))
+    result = judged(spark, blank_model, [f"http://{host}{path}" for host, path in addresses], rules)
+    assert list(zip(in_order(result, "rule"), in_order(result, "verdict"))) == expected
+
+
+def test_the_starter_model_allows_varied_ordinary_sites_that_it_has_not_seen(spark):
+    ordinary = """
+        github.com/apache/spark www.bbc.co.uk/sport en.wikipedia.org/wiki/Alan_Turing docs.python.org/3/library/re.html
+        stackoverflow.com/questions/11227809 arxiv.org/abs/1706.03762 www.nasa.gov/missions www.spiegel.de/politik
+        www.lemonde.fr/international elpais.com/cultura www.nhs.uk/conditions/flu pypi.org/project/numpy
+        www.gutenberg.org/ebooks/1342 ocw.mit.edu/courses www.openstreetmap.org/about archive.org/details/texts
+        www.rfc-editor.org/rfc/rfc9110 www.who.int/news-room www.asahi.com/articles www.abc.net.au/news
+        developer.mozilla.org/en-US/docs/Web www.kernel.org/doc/html/latest www.gov.uk/browse/tax lwn.net/Articles
+    """.split()
+    # These addresses are made up for the test.
+    unwanted = ["luckycasino.test/bonus", "meds.test/cheap-viagra", "porn-tube.test/", "win.test/poker-jackpot"]
+    result = judged(spark, train_url_model(starter_urls(spark)), [f"https://{each}" for each in ordinary + unwanted])
+    assert in_order(result, "verdict") == [ALLOW] * len(ordinary) + [BLOCK] * len(unwanted)
+
+
 def test_a_tie_between_rules_blocks(spark, blank_model):
     rules = [Rule("a.org", "/", ALLOW), Rule("org", "/xy", BLOCK)]
     assert in_order(judged(spark, blank_model, ["http://a.org/xyz"], rules), "verdict") == [BLOCK]
