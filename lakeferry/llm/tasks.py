@@ -6,9 +6,11 @@ import io
 import json
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 
@@ -32,6 +34,10 @@ SLICE_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
+# The setting belongs to the session, so of overlapping writes the last one to end restores it.
+_writes: Counter[SparkSession] = Counter()
+_usual_cleanup: dict[SparkSession, str] = {}
+_writes_lock = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -143,12 +149,18 @@ def store_once(compute: Callable[[], DataFrame], folder: Location, source: str)
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files as soon as it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _writes_lock:
+        _writes[spark] += 1
+        _usual_cleanup.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _writes_lock:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                del _writes[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _usual_cleanup.pop(spark))
 
 
 def _typed(values: Any, data_type: pa.DataType) -> pa.Array:

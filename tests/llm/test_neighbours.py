@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from lakeferry.llm.jobs import search_embeddings
 from lakeferry.llm.neighbours import build_index, nearest_neighbours
+from lakeferry.llm.tables import read_table
 from lakeferry.llm.tasks import store
 from lakeferry.sources.local import local_frame
 from tests.support import settings
@@ -51,6 +53,17 @@ def test_recall_against_brute_force_is_high_and_scores_are_exact(spark, folder,
     assert len(recalls) == 120 and np.mean(recalls) >= 0.95
 
 
+def test_the_job_finds_what_brute_force_finds_for_every_query(spark, sample_data):
+    table = read_table(spark, sample_data, "embeddings").toArrow().sort_by("vec_id")
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    expected = set()
+    for query in np.flatnonzero(ids % 20 == 0):
+        nearest = ids[np.argsort(-(vectors * vectors[query]).sum(axis=1), kind="stable")]
+        expected |= {(ids[query], other) for other in nearest[nearest != ids[query]][:20]}
+    found = set(map(tuple, search_embeddings(spark, sample_data).select("query_id", "vec_id").collect()))
+    assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (1, [-2.0, 0.0]), (1, [-3.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
