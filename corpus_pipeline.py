@@ -4,7 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``: the documents that the st
 the folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 columns they were given, whatever these are called. Texts of any length are read whole. Null and empty
 texts pass every stage, nulls elsewhere are carried along, and an empty input gives an empty output.
-Repeated rows are judged alike, and only the stage for near duplicates reduces them to one.
+Repeated rows are judged alike, and only the stage for near duplicates reduces them to one. A tie with a
+threshold counts as reaching it, and of near duplicates the smallest id stays.
 """
 
 from __future__ import annotations
