@@ -32,6 +32,7 @@ from lakeferry.storage.location import Location
 # A task works on about this much text at a time, or on one longer text, however large Spark's batches are.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 # The setting belongs to the session, so of overlapping writes the last one to end restores it.
@@ -55,6 +56,15 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few slices at a time for the rest of the session, unless a size has been set.
+
+    Both sides hold a batch in memory, and Spark's default is eight times as large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def text_of(name: str) -> Column:
     """The column as valid UTF-8, in which null is the empty text and a broken byte is U+FFFD."""
     return valid_text(column(name))
