@@ -23,7 +23,7 @@ from lakeferry.llm.near_duplicates import drop_near_duplicates
 from lakeferry.llm.secret_scan import redact_secrets
 from lakeferry.llm.shingles import Similarity
 from lakeferry.llm.tables import WORD_VOCABULARY, read_table, read_vocabulary
-from lakeferry.llm.tasks import store_once
+from lakeferry.llm.tasks import prefer_small_batches, store_once
 from lakeferry.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
 from lakeferry.session import new_workspace
 from lakeferry.storage.location import Location
@@ -88,6 +88,8 @@ def run(spark: SparkSession, sf_dir: str, workspace: Location | None = None) ->
 
 
 def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside its whole row. The rows of a batch wait in the JVM meanwhile, so batches are kept small."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select("text", F.struct(*map(column, docs.columns)).alias(_ROW))
 
 
