@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lakeferry import session
+from lakeferry import FolderLedger, session
 from lakeferry.cli import main
 
 
@@ -26,9 +26,21 @@ def test_tables_are_loaded_and_audited_from_the_command_line(spark, folder, caps
     (folder / "tables.json").write_text(json.dumps([{"source_table": "from_command_line"}, {"source_table": "absent"}]))
     assert main(["ingest", *lake, *shared, "--tables", (folder / "tables.json").path, "--retries", "0"], spark) == 1
     assert "2\tabsent\tFAILED" in capsys.readouterr().out
+    assert main(["checkpoint", *lake[2:]], spark) == main(["recover", *lake], spark) == 0
+    assert FolderLedger(folder / "ledger").read_parts()[0].count() == 3
     assert main(["audit", *lake], spark) == 0
 
 
+def test_files_are_loaded_through_their_index_from_the_command_line(spark, folder, capsys):
+    spark.sql("SELECT 1 AS id, timestamp_ntz '2025-03-01' AS modified").write.parquet((folder / "tables/s/t").path)
+    places = [(folder / name).path for name in ("landing", "ledger", "tables", "indexes")]
+    command = ["ingest", "--landing-root", places[0], "--ledger", places[1], "--files", *places[2:]]
+    command += "--source-catalog c --source-schema s --source-table t --pk-columns id --load-type incr".split()
+    for rows in (1, 0):
+        assert main([*command, "--watermark-column", "modified", "--time-limit-seconds", "600"], spark) == 0
+        assert f"SUCCESS\t{rows} rows" in capsys.readouterr().out
+
+
 def test_a_ready_made_job_writes_its_result(spark, sample_data, folder):
     assert main(["job", "last_watermarks", "--data-dir", sample_data, "--output", (folder / "out").path], spark) == 0
     assert "watermark" in spark.read.parquet((folder / "out").path).columns
