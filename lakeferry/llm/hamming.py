@@ -98,7 +98,9 @@ def _links(members: DataFrame, probes: DataFrame, distance: int, folder: Locatio
         return F.when(F.bit_count(member.bitwiseXOR(F.col("fingerprint"))) <= distance, leader)
 
     reached = F.array_distinct(F.array_compact(F.zip_with("members", "leaders", leader_if_near)))
-    across = lookup(probes, buckets, _BUCKET, "inner").select("fingerprint", F.explode_outer(reached)).dropna()
+    # Spark's estimate doesn't see that a fingerprint sends dozens of probes, so without the hint it may broadcast them.
+    hits = lookup(probes.hint("merge"), buckets, _BUCKET, "inner")
+    across = hits.select("fingerprint", F.explode_outer(reached)).dropna()
     return within.union(across).toDF("node", "other")
 
 
