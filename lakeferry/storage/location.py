@@ -79,8 +79,8 @@ class Location:
     def write_bytes(self, content: bytes | memoryview) -> None:
         """Create this file. Readers see all of ``content`` or no file.
 
-        Of several writers exactly one succeeds, and the others get a ``FileExistsError``. On a remote
-        file system that holds if its rename refuses an existing target atomically, as that of HDFS does.
+        Of several writers exactly one succeeds, and the others get a ``FileExistsError``. Without hard
+        links, that holds if a rename refuses an existing target atomically, as that of HDFS does.
         """
         draft = Location(self.spark, self.path.rpartition("/")[0], self).fresh(".")
         stream = self._file_system.create(draft._hadoop_path, False)
@@ -88,10 +88,7 @@ class Location:
             with closing(stream):
                 for start in range(0, len(content), _BYTES_PER_CALL):
                     stream.write(bytes(content[start : start + _BYTES_PER_CALL]))
-            if self._is_local:
-                # A local rename would replace what a rival has just written. A link never does.
-                os.link(draft._local_path(), self._local_path())
-            else:
+            if not (self._is_local and draft._link_as(self)):
                 draft.move_to(self)
         finally:
             draft.delete()
@@ -128,8 +125,15 @@ class Location:
         finally:
             draft.delete()
 
-    def _local_path(self) -> str:
-        return self.qualified_path().removeprefix("file:")
+    def _link_as(self, target: Location) -> bool:
+        """Unlike a local rename, a link never replaces a rival's file. False on a mount without links."""
+        try:
+            os.link(*(each.qualified_path().removeprefix("file:") for each in (self, target)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
     @cached_property
     def _is_local(self) -> bool:

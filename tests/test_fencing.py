@@ -111,3 +111,14 @@ def test_the_last_number_of_a_series_is_found_from_any_earlier_one(folder):
     for last in range(1, 12):
         assert series.add(b"") == last
         assert {series.last(known) for known in range(last + 1)} == {last}
+
+
+def test_a_mount_without_hard_links_still_takes_each_file_once(folder, monkeypatch):
+    def refuse(source, target):
+        raise PermissionError(target)
+
+    monkeypatch.setattr("os.link", refuse)
+    (folder / "file").write_text("first")
+    with pytest.raises(FileExistsError):
+        (folder / "file").write_text("second")
+    assert (folder / "file").read_text() == "first"
