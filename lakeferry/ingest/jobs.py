@@ -7,7 +7,7 @@ exported table histories, and returns what it finds there afterwards.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -26,6 +26,7 @@ from lakeferry.ingest.table_list import ingest_tables, require_success
 from lakeferry.model import FULL, Run, TableName, TableSpec
 from lakeferry.monitoring.lake_files import typed_manifests
 from lakeferry.operators.audit import RUN_ID, add_audit_columns, with_ingestion_date
+from lakeferry.operators.committed import committed_rows
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.search import count_earlier
 from lakeferry.operators.watermark import count_rows
@@ -36,7 +37,7 @@ from lakeferry.sources.local import local_frame
 from lakeferry.sources.slices import slice_number
 from lakeferry.storage.folder_ledger import FolderLedger
 from lakeferry.storage.lake import Lake
-from lakeferry.storage.ledger import TABLE_COLUMNS, OvertakenError, committed_watermark, succeeded
+from lakeferry.storage.ledger import TABLE_COLUMNS, OvertakenError, committed_watermark, schema_watermarks, succeeded
 from lakeferry.storage.listing import list_landing_files
 from lakeferry.storage.manifest import MANIFEST_FILE, read_manifests
 
@@ -223,6 +224,32 @@ def fence_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fence_district_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all districts' customers while one district is also loaded alone, and tell what readers get of each.
+
+    The two loads share only the lake's folders. The one that is refused runs again.
+    """
+    folder, table = new_workspace(spark, "lake"), erp.DISTRICT_CUSTOMERS
+    customers = erp.read(spark, data_dir, "fuel_customer")
+    district = customers.agg(F.min("district")).first()[0] or erp.SCHEMA
+    spec = replace(erp.CUSTOMERS, name=TableName(table.catalog, district, table.table))
+    alone = FrameSource(customers.where(F.col("district") == district))
+
+    def run_to_commit(load: Callable[[Lake], object]) -> None:
+        try:
+            load(Lake.at(folder))
+        except OvertakenError:
+            load(Lake.at(folder))
+
+    loads = [lambda lake: ingest_schemas(lake, customers, table), lambda lake: ingest_table(lake, alone, spec)]
+    run_concurrently(spark, run_to_commit, loads)
+    lake, reader = Lake.at(folder), spark.read.schema(erp.SCHEMAS["landed_customer"])
+    landed = reader.parquet(*(each.path for each in lake.root.children()), recursiveFileLookup=True)
+    visible = committed_rows(landed, lake.ledger.read()).groupBy("district")
+    visible = visible.agg(count_rows().alias("visible_rows"), F.count_distinct(RUN_ID).alias("batches"))
+    return visible.join(schema_watermarks(lake.ledger.read(), table).toDF("district", "watermark"), "district")
+
+
 def snapshot_all_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every district's customers in full on two nights, and describe each snapshot from its stored manifest."""
     lake, table = Lake.at(new_workspace(spark, "lake")), erp.DISTRICT_CUSTOMERS

@@ -3,10 +3,14 @@
     <folder>/tables/<hash of the table's name>/<number>.parquet   one run of one table
     <folder>/bulk/_entries/<number>.txt                           names a folder beside it, with any rows
     <folder>/_checkpoints/<number>.json                           names a folder beside it, with all earlier rows
+    <folder>/_claims/                                             the numbers that commits are about to take
 
 Each table has a shelf of numbered entries, and appends of many rows share one more. Taking the next
 number and storing the entry is a single step, which is what fences commits. A checkpoint says up to
 which number it holds each shelf, so the ledger is always the last checkpoint and the entries after it.
+
+A single run and an append of many rows take their numbers on different shelves. So each first claims
+its number, and fills a number that a rival has claimed with an empty file, which makes that rival look again.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import io
 import json
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
@@ -28,6 +33,7 @@ from pyspark.sql import functions as F
 from lakeferry.model import FAILED, SUCCESS, Position, RunResult, TableName
 from lakeferry.session import run_concurrently
 from lakeferry.sources.local import arrow_table, local_frame
+from lakeferry.storage.claims import Claim, Claims
 from lakeferry.storage.ledger import (
     LEDGER_SCHEMA,
     RUN_ORDER,
@@ -37,7 +43,6 @@ from lakeferry.storage.ledger import (
     as_ledger_rows,
     commits_table,
     ledger_row,
-    overtaken,
     succeeded,
 )
 from lakeferry.storage.location import Location
@@ -51,6 +56,8 @@ ROWS_PER_BUCKET = 1_000_000
 _BULK = "bulk"
 _BUCKET = "bucket"
 _SHELF_DIGITS = 15
+# How the folders of a ledger from before numbered entries begin.
+_UNNUMBERED = ("table-", "many-tables")
 
 
 @dataclass(frozen=True)
@@ -66,21 +73,32 @@ class Checkpoint:
 _NO_CHECKPOINT = Checkpoint(0, None, 1, {})
 
 
+@dataclass(frozen=True)
+class _Fence:
+    """What guards a commit: ``require_turn`` raises if it is overtaken, and ``rivals`` picks claims on its tables."""
+
+    require_turn: Callable[[], None]
+    rivals: Callable[[list[Claim]], list[Claim]]
+    rows_folder: str = ""
+
+
 class FolderLedger(Ledger):
     """A ledger in a folder, created on demand. Any number of processes can share it, and none takes a lock.
 
-    Among single runs of a table, and among appends of many rows, the fence is exact. One of either
-    kind notices a commit of the other kind unless that falls into the very moment of its own.
+    Of overlapping runs of a table exactly one commits, whether they run alone or in a load of many schemas.
+    A ledger of unnumbered entries is folded into the first checkpoint when it is opened; stop its writers before.
     """
 
     def __init__(self, folder: Location) -> None:
         self.spark = folder.spark
         self.folder = folder
         self._checkpoints = folder / "_checkpoints"
+        self._claims = Claims(folder / "_claims")
         self._known = _NO_CHECKPOINT
         folder.create_folder()
-        if any(child.name.startswith(("table-", "many-tables")) for child in folder.children()):
-            raise ValueError(f"{folder.path} holds unnumbered entries; append its Parquet files to a new ledger")
+        self._unnumbered = [child for child in folder.children() if child.name.startswith(_UNNUMBERED)]
+        if self._unnumbered and not self._last_checkpoint().number:
+            self.checkpoint()
 
     def read(self) -> DataFrame:
         checkpoint = self._last_checkpoint()
@@ -98,7 +116,7 @@ class FolderLedger(Ledger):
     def last_watermark(self, table: TableName) -> datetime | None:
         """While a table's whole history is a few single entries, this needs no Spark job."""
         position, shelf = self.position(table), _shelf_of(table)
-        if position[_BULK] or position[shelf] > MAX_TAIL_ENTRIES:
+        if self._unnumbered or position[_BULK] or position[shelf] > MAX_TAIL_ENTRIES:
             return super().last_watermark(table)
         rows = (row for entry in self._entries(shelf, {}, position) for row in entry)
         reached = (row["last_watermark_value"] for row in rows if row["load_status"] == SUCCESS)
@@ -108,27 +126,33 @@ class FolderLedger(Ledger):
         stored = (self.folder / _BULK).fresh()
         as_ledger_rows(rows).write.parquet(stored.path)
 
-        def approve(last: int) -> None:
-            if position is not None and self._has_rivals(stored, position, {**self._ends(position), _BULK: last}):
-                stored.delete()
+        def require_turn() -> None:
+            if self._has_rivals(stored, position, self._ends(position)):
                 raise OvertakenError("one of the tables has had a commit or a recovery since this load began")
 
-        self._shelf(_BULK).add(stored.name.encode(), self._known.folded.get(_BULK, 0), approve)
+        def rivals(claims: list[Claim]) -> list[Claim]:
+            claimed = self._committed_shelves([stored]).where(F.col("shelf").isin([each.shelf for each in claims]))
+            contested = {row.shelf for row in claimed.distinct().collect()}
+            return [each for each in claims if each.shelf in contested]
+
+        fence = None if position is None else _Fence(require_turn, rivals, stored.name)
+        self._add_entry(_BULK, stored.name.encode(), fence)
 
     def record_success(self, result: RunResult) -> None:
-        table, position = result.spec.name, result.position
+        table = result.spec.name
 
-        def approve(last: int) -> None:
-            if position is not None and self._is_overtaken(table, position):
-                raise overtaken(result)
+        def rivals(claims: list[Claim]) -> list[Claim]:
+            rows = {each: self._scan([self.folder / _BULK / each.rows_folder]) for each in claims}
+            return [each for each in claims if not rows[each].where(commits_table(table)).isEmpty()]
 
-        self._add_entry(table, [ledger_row(result)], approve)
+        fence = None if result.position is None else _Fence(lambda: self.require_turn(result), rivals)
+        self._add_entry(_shelf_of(table), _single_entry([ledger_row(result)]), fence)
 
     def record_failure(self, result: RunResult, error_message: str) -> None:
-        self._add_entry(result.spec.name, [ledger_row(result, error_message)])
+        self._add_entry(_shelf_of(result.spec.name), _single_entry([ledger_row(result, error_message)]))
 
     def cut_off(self, table: TableName) -> None:
-        self._add_entry(table, [])
+        self._add_entry(_shelf_of(table), _single_entry([]))
 
     def checkpoint(self) -> None:
         """Fold every row stored so far. Readers and writers carry on meanwhile, and a stop changes nothing for them."""
@@ -154,16 +178,14 @@ class FolderLedger(Ledger):
 
     def publish_checkpoint(self, checkpoint: Checkpoint) -> bool:
         """The second half: switch readers over. False if another checkpoint was published in between."""
-        try:
-            Series(self._checkpoints, ".json").file(checkpoint.number).write_text(json.dumps(asdict(checkpoint)))
-        except FileExistsError:
-            return False
-        return True
+        return Series(self._checkpoints, ".json").take(checkpoint.number, json.dumps(asdict(checkpoint)).encode())
 
     def unused_folders(self) -> list[Location]:
-        """The rows of earlier and unfinished checkpoints; a retention job may delete those that are old enough."""
-        in_use = self._last_checkpoint().folder
-        return [each for each in self._checkpoints.children() if each.name != in_use and "." not in each.name]
+        """The rows of old or unfinished checkpoints and of uncommitted appends, for a retention job to delete."""
+        appends = self._shelf(_BULK)
+        in_use = {self._last_checkpoint().folder, *(each.read_text() for each in appends.files(0, appends.last()))}
+        stored = self._checkpoints.children() + (self.folder / _BULK).children()
+        return [each for each in stored if each.name not in in_use and "." not in each.name]
 
     def _rows_near(self, table: TableName) -> DataFrame:
         checkpoint, shelf = self._last_checkpoint(), _shelf_of(table)
@@ -187,9 +209,12 @@ class FolderLedger(Ledger):
         appended = self._places(position, {_BULK: ends[_BULK]})
         if not moved and not appended:
             return False
-        own, others = (self._scan(each).where(succeeded()).select(_shelf_column()) for each in ([stored], appended))
+        own, others = map(self._committed_shelves, ([stored], appended))
         return not own.intersect(others.union(local_frame(self.spark, "shelf string", moved))).isEmpty()
 
+    def _committed_shelves(self, places: Sequence[Location]) -> DataFrame:
+        return self._scan(places).where(succeeded()).select(_shelf_column().alias("shelf"))
+
     def _has_moved_on(self, shelf: str, position: Position, ends: Position) -> bool:
         """Whether a table's shelf has gained anything but failures."""
         return any([row["load_status"] for row in entry] != [FAILED] for entry in self._entries(shelf, position, ends))
@@ -197,13 +222,29 @@ class FolderLedger(Ledger):
     def _entries(self, shelf: str, after: Position, through: Position) -> Iterator[list[dict[str, Any]]]:
         """The row of each entry on a table's shelf between two positions; a cut-off has none."""
         for file in self._places(after, {shelf: through[shelf]}):
-            yield pq.ParquetFile(pa.BufferReader(file.read_bytes())).read().to_pylist()
+            if content := file.read_bytes():
+                yield pq.ParquetFile(pa.BufferReader(content)).read().to_pylist()
+
+    def _add_entry(self, shelf: str, content: bytes, fence: _Fence | None = None) -> None:
+        with ExitStack() as notices:
+
+            def approve(last: int) -> None:
+                notices.enter_context(self._claims.posted(Claim(shelf, last + 1, fence.rows_folder)))
+                while not self._clear_way(shelf, fence):
+                    continue
+
+            self._shelf(shelf).add(content, self._known.folded.get(shelf, 0), fence and approve)
 
-    def _add_entry(self, table: TableName, rows: list[tuple], approve: Callable[[int], None] | None = None) -> None:
-        """Written without a Spark job, so a run is recorded even when the cluster is busy or has no executors left."""
-        content, shelf = io.BytesIO(), _shelf_of(table)
-        pq.write_table(arrow_table(LEDGER_SCHEMA, rows), content)
-        self._shelf(shelf).add(content.getvalue(), self._known.folded.get(shelf, 0), approve)
+    def _clear_way(self, shelf: str, fence: _Fence) -> bool:
+        """Take the numbers that rivals of the other kind have claimed. False if one of them was faster.
+
+        Claims are read before entries, so that a rival who finishes in between is seen in one or the other.
+        """
+        claims = [each for each in self._claims.read() if (each.shelf == _BULK) != (shelf == _BULK)]
+        claims = [each for each in claims if not self._shelf(each.shelf).file(each.number).exists()]
+        fence.require_turn()
+        wanted = {(each.shelf, each.number) for each in claims and fence.rivals(claims)}
+        return all(self._shelf(other).take(number, b"") for other, number in wanted)
 
     def _last_checkpoint(self) -> Checkpoint:
         known, published = self._known, Series(self._checkpoints, ".json")
@@ -228,11 +269,13 @@ class FolderLedger(Ledger):
         places = []
         for shelf, end in through.items():
             entries = self._shelf(shelf).files(after.get(shelf, 0), end)
-            places += [self.folder / _BULK / each.read_text() for each in entries] if shelf == _BULK else entries
+            if shelf == _BULK:
+                entries = [self.folder / _BULK / name for each in entries if (name := each.read_text())]
+            places += entries
         return places
 
     def _folded(self, checkpoint: Checkpoint) -> list[Location]:
-        return [self._checkpoints / checkpoint.folder] if checkpoint.folder else []
+        return [self._checkpoints / checkpoint.folder] if checkpoint.folder else self._unnumbered
 
     def _scan(self, places: Sequence[Location]) -> DataFrame:
         reader = self.spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", True)
@@ -244,6 +287,13 @@ class FolderLedger(Ledger):
         return Series(self.folder / "tables" / shelf, ".parquet")
 
 
+def _single_entry(rows: list[tuple]) -> bytes:
+    """Made without a Spark job, so a run is recorded even when the cluster is busy or has no executors left."""
+    content = io.BytesIO()
+    pq.write_table(arrow_table(LEDGER_SCHEMA, rows), content)
+    return content.getvalue()
+
+
 def _shelf_of(table: TableName) -> str:
     return hashlib.sha256("\0".join(table).encode()).hexdigest()[:_SHELF_DIGITS]
 

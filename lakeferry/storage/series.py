@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from lakeferry.storage.location import Location
 
@@ -41,6 +40,13 @@ class Series:
             known = self.last(known)
             if approve:
                 approve(known)
-            with suppress(FileExistsError):
-                self.file(known + 1).write_bytes(content)
+            if self.take(known + 1, content):
                 return known + 1
+
+    def take(self, number: int, content: bytes) -> bool:
+        """Store ``content`` under the number after an existing one. False if another writer has taken it."""
+        try:
+            self.file(number).write_bytes(content)
+        except FileExistsError:
+            return False
+        return True

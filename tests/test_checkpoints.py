@@ -4,14 +4,13 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from lakeferry import FolderLedger, Run, RunResult, TableName, TableSpec, ingest_table
 from lakeferry.session import run_concurrently
 from lakeferry.sources.local import arrow_table
 from lakeferry.storage import folder_ledger
 from lakeferry.storage.ledger import LEDGER_SCHEMA, ledger_row
-from tests.support import at, bag, ledger_frame, rows_of, stamped_source
+from tests.support import at, bag, data_files, ledger_frame, rows_of, stamped_source
 
 NAME = TableName("c", "s", "t")
 SPEC = TableSpec(NAME, "id", "incr", "modified")
@@ -82,7 +81,14 @@ def test_appends_during_checkpoints_are_neither_lost_nor_doubled(spark, folder):
     assert rows_of(FolderLedger(folder).read(), "run_id") == bag([str(number)] for number in range(24))
 
 
-def test_a_ledger_of_unnumbered_entries_is_refused_rather_than_read_as_empty(folder):
-    (folder / "many-tables").create_folder()
-    with pytest.raises(ValueError, match="unnumbered"):
-        FolderLedger(folder)
+def test_a_ledger_of_unnumbered_entries_is_taken_over_once_and_left_in_place(spark, folder):
+    rows = ledger_frame(spark, {"last_watermark_value": at(5)}, {"source_table": "u"})
+    rows.where("source_table = 't'").write.parquet((folder / "table-0a1b").path)
+    rows.where("source_table = 'u'").write.parquet((folder / "many-tables/0a1b").path)
+    files = data_files(folder)
+    for ledger in run_concurrently(spark, FolderLedger, [folder] * 3):
+        assert (rows_of(ledger.read()), ledger.last_watermark(NAME)) == (rows_of(rows), at(5))
+    FolderLedger(folder).record_success(success(7))
+    FolderLedger(folder).checkpoint()
+    assert rows_of(FolderLedger(folder).read(), "run_id") == bag([["run-0"], ["run-1"], ["7"]])
+    assert all(file.exists() for file in files)

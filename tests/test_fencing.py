@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 from threading import Barrier
 
 import pytest
@@ -10,6 +11,7 @@ from lakeferry import (
     CatalogLedger,
     FolderLedger,
     Lake,
+    Location,
     OvertakenError,
     Run,
     RunResult,
@@ -23,7 +25,7 @@ from lakeferry import (
 from lakeferry.session import run_concurrently
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.series import Series
-from tests.support import at, bag, data_files, ledger_frame, rows_of, stamped_source
+from tests.support import Crash, at, bag, data_files, ledger_frame, rows_of, stamped_source
 
 NAME = TableName("c", "s", "t")
 SPEC = TableSpec(NAME, "id", "incr", "modified")
@@ -106,6 +108,85 @@ def test_an_append_of_many_commits_is_refused_only_for_a_rival_on_one_of_its_tab
     assert rows_of(ledger.read().where("run_id IN ('kept', 'lost')"), "run_id") == bag([["kept"]])
 
 
+def commit_as(kind, folder, position, spec=SPEC):
+    """Commit a run called ``kind`` alone or in an append of many, and tell whether the ledger has let it."""
+    ledger = FolderLedger(folder)
+    try:
+        if kind == "single":
+            ledger.record_success(RunResult(spec, Run(kind), "/lake", position=position))
+        else:
+            ledger.append(ledger_frame(folder.spark, {"run_id": kind, "source_table": spec.name.table}), position)
+    except OvertakenError:
+        return False
+    return True
+
+
+def before_next_entry(monkeypatch, action):
+    """Run ``action`` between the next writer's last look at the ledger and the write of its entry."""
+    take = Series.take
+
+    def interrupted(*arguments):
+        monkeypatch.setattr(Series, "take", take)
+        action()
+        return take(*arguments)
+
+    monkeypatch.setattr(Series, "take", interrupted)
+
+
+@pytest.mark.parametrize("slow, fast", [("single", "many"), ("many", "single")])
+def test_a_rival_of_the_other_kind_is_noticed_even_in_the_last_instant(folder, monkeypatch, slow, fast):
+    ledger = FolderLedger(folder)
+    position = ledger.position()
+    before_next_entry(monkeypatch, lambda: commit_as(fast, folder, position))
+    assert not commit_as(slow, folder, position)
+    assert rows_of(ledger.read(), "run_id") == bag([[fast]])
+    assert len(ledger.unused_folders()) == (slow == "many")
+    ledger.checkpoint()
+    assert commit_as(slow, folder, ledger.position())
+    assert rows_of(ledger.commits(NAME), "run_id") == bag([[fast], [slow]])
+
+
+@pytest.mark.parametrize("slow, fast", [("single", "many"), ("many", "single")])
+def test_a_commit_of_another_table_does_not_even_delay_a_run(folder, monkeypatch, slow, fast):
+    ledger = FolderLedger(folder)
+    position = ledger.position()
+    before_next_entry(monkeypatch, lambda: commit_as(fast, folder, position, OTHER))
+    assert commit_as(slow, folder, position)
+    assert sum(ledger.position().values()) == ledger.read().count() == 2
+
+
+@pytest.mark.parametrize("dead, later", [("single", "many"), ("many", "single")])
+def test_the_claim_of_a_dead_run_blocks_nobody(folder, monkeypatch, dead, later):
+    def die(*arguments):
+        monkeypatch.setattr(Location, "delete", die)
+        raise Crash
+
+    ledger = FolderLedger(folder)
+    position = ledger.position()
+    before_next_entry(monkeypatch, die)
+    with pytest.raises(Crash):
+        commit_as(dead, folder, position)
+    monkeypatch.undo()
+    assert (folder / "_claims").children()
+    assert commit_as(later, folder, position) and commit_as(dead, folder, ledger.position())
+    assert ledger.read().count() == 2
+
+
+def test_of_single_runs_and_appends_that_write_at_the_same_instant_exactly_one_succeeds(spark, folder, monkeypatch):
+    kinds, add = ["single", "many"] * 2, Series.add
+    ready = Barrier(len(kinds), timeout=60)
+
+    def add_together(*arguments):
+        ready.wait()
+        return add(*arguments)
+
+    monkeypatch.setattr(Series, "add", add_together)
+    for _ in range(6):
+        commit = partial(commit_as, folder=folder, position=FolderLedger(folder).position())
+        assert sum(run_concurrently(spark, commit, kinds)) == 1
+    assert FolderLedger(folder).read().count() == 6 and not (folder / "_claims").children()
+
+
 def test_the_last_number_of_a_series_is_found_from_any_earlier_one(folder):
     series = Series(folder, ".txt")
     for last in range(1, 12):

@@ -19,6 +19,7 @@ EDGE_SENSITIVE = [
     "write_batch_manifests",
     "checkpoint_ledger",
     "fence_overlapping_runs",
+    "fence_district_loads",
     "snapshot_all_districts",
     "merge_by_recorded_keys",
     "compact_increments",
