@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.model import TableName
+from lakeferry.operators.sequences import Sequences, previous_row
+from lakeferry.session import materialize, new_workspace, run_concurrently
 from lakeferry.sources.local import local_frame
-from lakeferry.storage.lake import Lake, batch_schemas
+from lakeferry.storage.increments import parse_schema
+from lakeferry.storage.lake import Lake
 
-DRIFT_SCHEMA = "run_id string, column_name string, change string, old_type string, new_type string"
+_STEP_SCHEMA = "old string, new string, column_name string, change string, old_type string, new_type string"
 
 
 class ColumnChange(NamedTuple):
@@ -24,11 +27,17 @@ class ColumnChange(NamedTuple):
 
 
 def schema_drift(lake: Lake, name: TableName) -> DataFrame:
-    """The columns that each committed run ``added``, ``dropped`` or ``retyped``, compared with the run before."""
-    batches = lake.committed_batches(name)
-    steps = zip(batches[1:], pairwise(batch_schemas(lake.spark, batches)), strict=True)
-    changes = [(batch.run_id, *change) for batch, (old, new) in steps for change in compare_schemas(old, new)]
-    return local_frame(lake.spark, DRIFT_SCHEMA, changes)
+    """The columns that each committed run ``added``, ``dropped`` or ``retyped``, compared with the run before.
+
+    Spark pairs the runs, and each distinct step from one schema to another is examined once.
+    """
+    history = materialize(lake.history(name), new_workspace(lake.spark, "drift"))
+    runs = _with_all_schemas(history).withColumn("table", F.lit(str(name)))
+    paired = Sequences.of(runs, ["table"], ["load_timestamp", "run_id"]).scan(before=previous_row("file_schema")).rows
+    steps = paired.selectExpr("run_id", "before.file_schema AS old", "file_schema AS new").where("old <> new")
+    kinds = steps.select("old", "new").distinct().collect()
+    changes = [(*kind, *change) for kind in kinds for change in compare_schemas(*map(parse_schema, kind))]
+    return steps.join(local_frame(lake.spark, _STEP_SCHEMA, changes), ["old", "new"]).drop("old", "new")
 
 
 def compare_schemas(old: StructType, new: StructType) -> Iterator[ColumnChange]:
@@ -39,3 +48,14 @@ def compare_schemas(old: StructType, new: StructType) -> Iterator[ColumnChange]:
         if old_type != new_type:
             change = "added" if old_type is None else "dropped" if new_type is None else "retyped"
             yield ColumnChange(name, change, old_type, new_type)
+
+
+def _with_all_schemas(history: DataFrame) -> DataFrame:
+    """Take the schemas of batches without a record from their files, which :meth:`Lake.adopt` does once for all."""
+    spark, is_unrecorded = history.sparkSession, F.col("file_schema").isNull()
+
+    def completed(batch: Row) -> tuple:
+        return batch.run_id, batch.load_timestamp, batch.path, spark.read.parquet(batch.path).schema.json()
+
+    others = run_concurrently(spark, completed, history.where(is_unrecorded).collect())
+    return history.where(~is_unrecorded).union(local_frame(spark, history.schema, others))

@@ -14,7 +14,7 @@ from lakeferry.model import FULL, TableName, split_keys
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TS, LOAD_TYPE, RUN_ID, SOURCE_TABLE
 from lakeferry.operators.joins import lookup, salted_lookup
 from lakeferry.operators.latest import latest_per_key
-from lakeferry.storage.lake import Lake, NothingLandedError, read_batches
+from lakeferry.storage.lake import Lake, NothingLandedError
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import read_manifest
 from lakeferry.storage.stored_table import StoredTable
@@ -66,15 +66,15 @@ def merge_landed_table(lake: Lake, name: TableName, target: StoredTable) -> Data
 
     The job knows nothing about the table: key and change stamp come from its newest manifest.
     """
-    batches = lake.committed_batches(name)
-    if not batches:
+    newest = lake.history(name).orderBy(F.desc("load_timestamp"), F.desc("run_id")).first()
+    if newest is None:
         raise NothingLandedError(f"no batch of {name} has been committed")
-    manifest = read_manifest(batches[-1].folder)
+    manifest = read_manifest(Location(lake.spark, newest.path))
     keys = split_keys(manifest["pk_columns"])
     if not keys:
         raise ValueError(f"the manifest of {name} records no key to merge by")
     order = [*LANDING_ORDER, *filter(None, [manifest["watermark_column"]])]
-    return target.replace(latest_per_key(read_batches(lake.spark, batches), keys, order))
+    return target.replace(latest_per_key(lake.read(name), keys, order))
 
 
 class UpsertedTable:

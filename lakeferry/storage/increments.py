@@ -4,6 +4,8 @@ Each increment leaves a record of its schema before its folder appears. A reader
 to the ledger, and learns in one aggregation which schemas there are. It then scans the partitioned
 folder by their common schema, in a semi-join with the committed runs by which Spark skips the files
 of all other runs. No footer is read beforehand, and no run is handled outside Spark.
+
+Where the files can't share a scan, each schema gets one of its own, over the days that hold it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,12 +27,13 @@ from lakeferry.storage.layout import (
     RUN_LEVEL,
     SHARED_RECORDS_FOLDER,
     folder_name,
+    folder_name_column,
     partition_value,
     run_folder,
     table_path,
 )
 from lakeferry.storage.location import Location
-from lakeferry.storage.widening import common_schema, is_readable_as
+from lakeferry.storage.widening import common_schema, is_readable_as, union_drifting
 
 # ``file_schema`` is Spark's JSON form. ``notes`` hold what a load wants to know later, such as its cursor.
 RECORD_SCHEMA = "run_id string, file_schema string, notes map<string, string>"
@@ -46,8 +49,8 @@ class Scan:
     started_at: datetime
 
 
-class IrregularIncrementsError(Exception):
-    """The increments can't share a scan, and must be read folder by folder."""
+class UnrecordedIncrementsError(Exception):
+    """Some increments have no record, so that their schemas must be looked up folder by folder."""
 
 
 class Increments:
@@ -86,35 +89,72 @@ class Increments:
         own_run_id = F.concat("run_id", shared_run_suffix(*map(F.lit, self._table)))
         return records.union(reader.json(self._shared_records.path).withColumn("run_id", own_run_id))
 
+    def describe(self, commits: DataFrame) -> DataFrame:
+        """``run_id``, ``load_timestamp``, ``path`` and any recorded ``file_schema`` of those commits' increments."""
+        found = self._folders(_with_increments(commits)).where(F.col("run_id").isNotNull())
+        path = F.concat_ws("/", F.lit(self.folder.path), "day", "folder").alias("path")
+        return found.select("run_id", "load_timestamp", path, "file_schema")
+
     def scan(self, commits: DataFrame) -> Scan | None:
         """The increments of the given SUCCESS rows; None if there are none.
 
-        Raises :class:`IrregularIncrementsError` if one of them has no record, if a column's type has
-        changed beyond what the Parquet reader can widen, or if a column is named like a folder level.
+        Raises :class:`UnrecordedIncrementsError` if one of them has no record.
         """
-        days = self.folder.children()
-        commits = commits.where(f"load_type = '{INCREMENTAL}' AND rows_loaded > 0").select("run_id", "load_timestamp")
+        days, commits = self.folder.children(), _with_increments(commits)
         usage = self._schema_usage(commits).collect() if days else []
         wanted = sorted((each for each in usage if each.runs), key=lambda each: each.first)
         if not wanted:
             return None
         if any(each.file_schema is None for each in wanted):
-            raise IrregularIncrementsError("some have no record of their schema")
+            raise UnrecordedIncrementsError("some have no record of their schema")
+        run_ids = commits.select("run_id")
+        if sum(each.runs for each in wanted) <= MAX_BROADCAST_RUNS:
+            run_ids = F.broadcast(run_ids)
         schema = common_schema(self._spark, [parse_schema(each.file_schema) for each in wanted])
-        if {DAY_LEVEL, RUN_LEVEL} & set(map(str.lower, schema.names)):
-            raise IrregularIncrementsError("a column is named like a folder level")
-        if not all(is_readable_as(parse_schema(each.file_schema), schema) for each in usage):
-            raise IrregularIncrementsError("a column has changed its type")
+        hides_column = {DAY_LEVEL, RUN_LEVEL} & set(map(str.lower, schema.names))
+        if hides_column or not all(is_readable_as(parse_schema(each.file_schema), schema) for each in usage):
+            return self._scan_each_schema(commits, run_ids)
 
         started_at = wanted[0].first.load_timestamp
         paths = [day.path for day in days if day.name >= f"{DAY_LEVEL}={started_at.date().isoformat()}"]
         levels = [StructField(name, StringType()) for name in (DAY_LEVEL, RUN_LEVEL)]
         reader = self._spark.read.schema(StructType([*schema, *levels])).option("basePath", self.folder.path)
-        run_ids = commits.select(partition_value(F.col("run_id")).alias(RUN_LEVEL))
-        if sum(each.runs for each in wanted) <= MAX_BROADCAST_RUNS:
-            run_ids = F.broadcast(run_ids)
+        run_ids = run_ids.select(partition_value(F.col("run_id")).alias(RUN_LEVEL))
         return Scan(reader.parquet(*paths).join(run_ids, RUN_LEVEL, "left_semi").drop(DAY_LEVEL, RUN_LEVEL), started_at)
 
+    def _scan_each_schema(self, commits: DataFrame, run_ids: DataFrame) -> Scan | None:
+        """For types that the Parquet reader can't widen, and for columns that a folder level would hide.
+
+        A day is scanned whole if all its runs are wanted and alike. Only the runs of the other days are named.
+        """
+        day, schema = Window.partitionBy("day"), F.coalesce("file_schema", F.lit(""))
+        is_uniform = F.min(schema).over(day) == F.max(schema).over(day)
+        path = F.when(is_uniform, F.col("day")).otherwise(F.concat_ws("/", "day", "folder"))
+        wanted = self._folders(commits).withColumn("path", path).where(F.col("file_schema").isNotNull())
+        first = F.min(F.struct("load_timestamp", "run_id")).alias("first")
+        groups = wanted.groupBy("file_schema").agg(first, F.collect_set("path").alias("paths")).collect()
+        groups.sort(key=lambda each: each.first)
+        # The join keeps out a run that lands in one of those days from now on.
+        folders = run_ids.select(_run_folder_column().alias("folder"))
+        scans = []
+        for group in groups:
+            reader = self._spark.read.schema(parse_schema(group.file_schema)).option("recursiveFileLookup", True)
+            rows = reader.parquet(*((self.folder / each).path for each in group.paths))
+            scans.append(rows.join(folders, _folder_above(rows, 1) == folders["folder"], "left_semi"))
+        return Scan(union_drifting(scans), groups[0].first.load_timestamp) if groups else None
+
+    def _folders(self, commits: DataFrame) -> DataFrame:
+        """The ``day`` and ``folder`` of every increment, with its commit and record if it is among the commits.
+
+        Spark lists the files, and opens none.
+        """
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.folder.path] if self.folder.exists() else [])
+        present = files.select(_folder_above(files, 2).alias("day"), _folder_above(files, 1).alias("folder")).distinct()
+        runs = commits.join(self.records(), "run_id", "left").groupBy("run_id")
+        runs = runs.agg(*(F.max(name).alias(name) for name in ("load_timestamp", "file_schema")))
+        return present.join(runs.withColumn("folder", _run_folder_column()), "folder", "left")
+
     def _schema_usage(self, commits: DataFrame) -> DataFrame:
         """Each recorded schema, or null for none, with the number of ``runs`` among the commits and the ``first``."""
         is_commit = F.col("load_timestamp").isNotNull()
@@ -137,5 +177,19 @@ def parse_schema(text: str) -> StructType:
     return StructType.fromJson(json.loads(text))
 
 
+def _with_increments(commits: DataFrame) -> DataFrame:
+    return commits.where(f"load_type = '{INCREMENTAL}' AND rows_loaded > 0").select("run_id", "load_timestamp")
+
+
+def _run_folder_column() -> Column:
+    return F.concat(F.lit(f"{RUN_LEVEL}="), folder_name_column(F.col("run_id")))
+
+
+def _folder_above(files: DataFrame, levels: int) -> Column:
+    """The name of a folder that holds each row's file. Spark gives a URI, in which a plus stands for itself."""
+    name = F.element_at(F.split(files.metadataColumn("_metadata")["file_path"], "/"), -1 - levels)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _record_line(run_id: str, schema: StructType, notes: Mapping[str, str] | None = None) -> str:
     return json.dumps({"run_id": run_id, "file_schema": schema.toNullable().json(), "notes": notes}) + "\n"

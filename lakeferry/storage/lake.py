@@ -16,7 +16,7 @@ from lakeferry.model import INCREMENTAL, TableName
 from lakeferry.session import run_concurrently
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.folder_ledger import FolderLedger
-from lakeferry.storage.increments import Increments, IrregularIncrementsError, Scan, parse_schema
+from lakeferry.storage.increments import Increments, Scan, UnrecordedIncrementsError, parse_schema
 from lakeferry.storage.layout import REPLACED_FOLDER, run_folder
 from lakeferry.storage.ledger import Ledger
 from lakeferry.storage.location import Location
@@ -85,7 +85,7 @@ class Lake:
         commits = runs(commits) if runs else commits
         try:
             scans = [self.increments(table).scan(commits)]
-        except IrregularIncrementsError as reason:
+        except UnrecordedIncrementsError as reason:
             logger.info("%s: naming every increment's folder, since %s", table, reason)
             batches = self._increment_batches(table, commits)
             scans = [Scan(read_batches(self.spark, batches), batches[0].started_at)] if batches else []
@@ -105,6 +105,18 @@ class Lake:
         batches = [self._snapshot_batch(table), *self._increment_batches(table, self.ledger.commits(table))]
         return sorted(filter(None, batches), key=_landing_order)
 
+    def history(self, table: TableName) -> DataFrame:
+        """``run_id``, ``load_timestamp``, ``path`` and ``file_schema`` of each committed batch, as a table.
+
+        ``file_schema`` is Spark's JSON form, and null for an increment without a record.
+        """
+        increments = self.increments(table).describe(self.ledger.commits(table))
+        if not (snapshot := self._snapshot_batch(table)):
+            return increments
+        [schema] = batch_schemas(self.spark, [snapshot])
+        row = snapshot.run_id, snapshot.started_at, snapshot.folder.path, schema.json()
+        return increments.union(local_frame(self.spark, increments.schema, [row]))
+
     def adopt(self, table: TableName) -> None:
         """Record the schemas of increments that another tool has landed, so that they too are read in one scan."""
         unknown = [each for each in self._increment_batches(table, self.ledger.commits(table)) if each.schema is None]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry import FrameSource, Lake, Location, Run, TableName, TableSpec
+from lakeferry.curation.drift import schema_drift
 from lakeferry.curation.feed import Feed
 from lakeferry.ingest.load import load_batch
 from lakeferry.storage import increments
@@ -79,6 +80,52 @@ def test_a_change_of_type_that_parquet_cannot_widen_is_still_read(lake):
     assert rows_of(lake.read(NAME), "id") == bag([[1.0], [2.5]])
 
 
+def test_a_long_retyped_history_is_read_and_reported_without_a_step_for_each_run(spark, lake, monkeypatch):
+    table, commits = lake.increments(NAME), []
+    for day, data_type in enumerate(["bigint", "bigint", "double"], start=1):
+        columns = f"CAST(id AS {data_type}) AS id", f"concat({day}, '-', id) AS run_id"
+        rows = spark.range(10, 30, numPartitions=4).selectExpr(*columns)
+        rows.write.partitionBy("run_id").parquet((table.folder / f"ingestion_date=2025-03-0{day}").path)
+        table.record_all(rows, rows.select("id").schema)
+        commits += [{"run_id": f"{day}-{number}", "load_timestamp": at(day)} for number in range(10, 30)]
+    lake.ledger.append(ledger_frame(spark, *commits, *commits[:3]))
+    collected, frame_type = [], type(rows)
+    collect = frame_type.collect
+
+    def noting_collect(frame):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", noting_collect)
+        landed, drift = lake.read(NAME), schema_drift(lake, NAME)
+    assert max(map(len, collected)) == 2 and "/run_id=" not in str(collected)
+    assert rows_of(landed) == bag([[float(number)] for number in range(10, 30)] * 3)
+    assert rows_of(drift) == bag([("3-10", "id", "retyped", "bigint", "double")])
+
+
+def test_columns_named_like_folder_levels_keep_their_values_and_no_orphan_is_opened(lake, folder):
+    run_ids = ["a b+c", "..", "a=b/%41", "plain"]
+    for number, run_id in enumerate(run_ids):
+        columns = f"{number} AS run_id, 'own' AS ingestion_date, 'own' AS folder, 'own' AS _metadata"
+        land(lake, run_id, columns, day=1 + number // 2)
+    spoil(data_files(land(Lake(lake.root, Lake.at(folder / "other").ledger), "orphan", "9 AS run_id")))
+    rows = rows_of(lake.read(NAME), "run_id", "ingestion_date", "folder", "_metadata", "_ingest_run_id")
+    assert rows == bag((number, "own", "own", "own", run_id) for number, run_id in enumerate(run_ids))
+    chosen = lake.read(NAME, runs=lambda commits: commits.where("run_id = 'plain'"))
+    assert rows_of(chosen, "run_id") == bag([[3]])
+    assert rows_of(lake.history(NAME), "path") == bag([each.folder.path] for each in lake.committed_batches(NAME))
+
+
+def test_drift_is_reported_for_batches_without_records_and_is_empty_without_batches(lake):
+    assert schema_drift(lake, NAME).collect() == []
+    foreign_increments(lake, ["old"])
+    commit(lake, "old", "elsewhere")
+    land(lake, "new", "1 AS id", day=2)
+    retyped = schema_drift(lake, NAME).where("change <> 'added'")
+    assert rows_of(retyped) == bag([("new", "id", "retyped", "string", "int")])
+
+
 def test_an_uncommitted_batch_is_not_opened_and_adds_no_column(lake, folder):
     land(lake, "kept", "1 AS id")
     spoil(data_files(land(Lake(lake.root, Lake.at(folder / "other").ledger), "orphan", "2 AS id, 3 AS extra")))
