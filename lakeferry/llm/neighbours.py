@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from a sharded index of proximity graphs.
 
 Vectors are dealt into shards by a hash of their id, so neither copies nor clusters can crowd one.
-Each block of queries searches every shard's graph, and the shards' answers are merged.
+A task loads one shard's graph and lets queries stream past it, and the shards' answers are merged.
 
 A vector that is null, empty or zero, or has a null or non-finite component, takes no part; nor does a
 row without an id. Of rows that share an id and a length, the greatest vector counts. Vectors meet only
@@ -11,7 +11,11 @@ those of their own length. Other columns are ignored, and an empty index or quer
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +24,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.arrays import lists, mix, offsets_of, owners, places_in_runs, ranges
+from lakeferry.llm.arrays import lists, mix, offsets_of, owners, places_in_runs, ranges, run_starts
 from lakeferry.llm.proximity_graph import GraphSettings, build_graph, search_graph, searches_at_once
-from lakeferry.llm.tasks import batch_builder, map_groups, ship_library
+from lakeferry.llm.tasks import map_batches, map_groups
 from lakeferry.operators.joins import lookup
 
 # A search costs little more in a large graph than in a small one. So between these bounds a shard's
 # size grows with the square root of the table's, and so does the number of shards that a query visits.
 MIN_SHARD_SIZE, MAX_SHARD_SIZE = 8192, 131_072
-QUERY_BLOCK = 16_384
+# A shard is copied for every block of this many queries, to keep more tasks busy, but only up to a few times.
+QUERY_BLOCK, MAX_COPIES = 16_384, 8
 
 _INDEX = "dimensions int, shard int, node int, ids array<long>, vector array<double>, edges array<int>"
 _FOUND = "query_id long, vec_id long, score double"
+_SEARCH = ["dimensions", "shard", "block"]
+
+
+class _Shard(NamedTuple):
+    """A graph in memory. The ``ids`` of all nodes lie end to end, and each node's begin at its offset."""
+
+    vectors: np.ndarray
+    edges: np.ndarray
+    ids: np.ndarray
+    id_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> _Shard:
+        ids, counts = pc.list_flatten(nodes["ids"]).to_numpy(), pc.list_value_length(nodes["ids"]).to_numpy()
+        return cls(_matrix(nodes["vector"]), _matrix(nodes["edges"]), ids, offsets_of(counts))
 
 
 def build_index(
@@ -69,10 +89,9 @@ def nearest_neighbours(
     ``score`` is the inner product of the original vectors in double precision; ties go to the smaller
     id. With ``exclude_own``, a query doesn't find the row of its own id. A wider ``beam`` misses fewer.
     """
-    ship_library(index.sparkSession)
-    asking = _usable(queries, query_id, vector)
+    asking = _usable(queries, query_id, vector).groupBy("dimensions", "id").agg(F.max("vector").alias("vector"))
     shards = _by_length(index, (F.max("shard") + 1).alias("shards"))
-    blocks = _part_counts(asking, block_size, "blocks")
+    blocks = _part_counts(asking, block_size, "blocks").withColumn("blocks", F.least("blocks", F.lit(MAX_COPIES)))
     asking = lookup(lookup(asking, blocks, ["dimensions"], "inner"), shards, ["dimensions"], "inner").withColumns(
         {
             "block": F.pmod(F.xxhash64("id"), "blocks").cast("int"),
@@ -81,15 +100,9 @@ def nearest_neighbours(
     )
     graphs = lookup(index, blocks, ["dimensions"], "inner")
     graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    build, search = batch_builder(_FOUND), partial(_search_shard, k, max(beam, k + 1), exclude_own)
-
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([build(search(shard, block))])
-
-    keys = [F.col(name).alias(name) for name in ("dimensions", "shard", "block")]
-    graphs, asking = graphs.select(*keys, "node", "ids", "vector", "edges"), asking.select(*keys, "id", "vector")
-    by_graph, by_block = (side.groupBy("dimensions", "shard", "block") for side in (graphs, asking))
-    found = by_graph.cogroup(by_block).applyInArrow(answer, _FOUND)
+    both = graphs.drop("blocks").unionByName(asking.drop("blocks", "shards"), allowMissingColumns=True)
+    in_order = both.repartition(*_SEARCH).sortWithinPartitions(*_SEARCH, F.asc_nulls_last("node"))
+    found = map_batches(in_order, _FOUND, partial(_search_shards, k, max(beam, k + 1), exclude_own))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -113,7 +126,7 @@ def _part_counts(rows: DataFrame, size: int | Column, name: str) -> DataFrame:
     return _by_length(rows, F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
@@ -142,13 +155,30 @@ def _build_shard(settings: GraphSettings, rows: pa.Table) -> dict:
     }
 
 
-def _search_shard(k: int, beam: int, exclude_own: bool, shard: pa.Table, block: pa.Table) -> dict:
-    if not (shard.num_rows and block.num_rows):
-        return {"query_id": [], "vec_id": [], "score": []}
-    shard = shard.sort_by("node")
-    vectors, edges, ids = _matrix(shard["vector"]), _matrix(shard["edges"]), pc.list_flatten(shard["ids"]).to_numpy()
-    id_offsets = offsets_of(pc.list_value_length(shard["ids"]).to_numpy())
-    query_ids, queries = _by_id(block)
+def _search_shards(k: int, beam: int, exclude_own: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each shard's nodes arrive ahead of its queries, of which only one batch is held at a time."""
+    for _, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+        nodes, shard = [], None
+        for _, piece in pieces:
+            if not piece["node"].null_count:
+                nodes.append(piece)
+            elif nodes:
+                shard = shard or _Shard.of(pa.Table.from_batches(nodes))
+                yield _search_shard(k, beam, exclude_own, shard, piece)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches, cut so that each piece holds either nodes or queries of one search, with that search's key."""
+    for batch in batches:
+        keys = [batch[name].to_numpy() for name in _SEARCH]
+        starts = run_starts(*keys, batch["node"].is_null().to_numpy(zero_copy_only=False))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            yield [key[start] for key in keys], batch[start:stop]
+
+
+def _search_shard(k: int, beam: int, exclude_own: bool, shard: _Shard, block: pa.RecordBatch) -> dict:
+    vectors, edges, ids, id_offsets = shard
+    query_ids, queries = block["id"].to_numpy(), _matrix(block["vector"])
     step, answers = searches_at_once(vectors, edges.shape[1]), []
     for start in range(0, len(queries), step):
         reached = search_graph(vectors, edges, queries[start : start + step], beam)

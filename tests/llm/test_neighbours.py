@@ -3,12 +3,13 @@ import math
 import numpy as np
 import pytest
 
+from lakeferry.llm import neighbours
 from lakeferry.llm.jobs import search_embeddings
 from lakeferry.llm.neighbours import build_index, nearest_neighbours
 from lakeferry.llm.tables import read_table
-from lakeferry.llm.tasks import store
+from lakeferry.llm.tasks import map_batches, store
 from lakeferry.sources.local import local_frame
-from tests.support import settings
+from tests.support import rows_of, settings
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -64,6 +65,21 @@ def test_the_job_finds_what_brute_force_finds_for_every_query(spark, sample_data
     assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
 
 
+def test_a_shard_is_copied_only_a_few_times_however_many_queries_stream_past_it(spark, folder, monkeypatch):
+    rows = local_frame(spark, VECTORS, enumerate(np.random.default_rng(0).normal(size=(200, 8)).tolist()))
+    index, shuffled = store(build_index(rows, shard_size=70), folder / "index"), []
+    expected = rows_of(nearest_neighbours(index, rows))
+
+    def counting_nodes(both, *arguments):
+        shuffled.append(both.where("node IS NOT NULL").count())
+        return map_batches(both, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_batches", counting_nodes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "13"}):
+        assert rows_of(nearest_neighbours(index, rows.union(rows), block_size=1)) == expected
+    assert shuffled == [200 * neighbours.MAX_COPIES] and expected.total() == 200 * 20
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (1, [-2.0, 0.0]), (1, [-3.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
