@@ -20,13 +20,13 @@ HOT_SAMPLES = 3
 
 def sample_if_large(rows: DataFrame, *columns: str | Column) -> DataFrame | None:
     """At most :data:`MAX_SAMPLES` random rows of the given columns; None if the table is too small to matter."""
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     if size <= SMALL_INPUT_BYTES:
         return None
     room = min(max(size // BYTES_PER_SAMPLE, MIN_SAMPLES), MAX_SAMPLES)
     return rows.select(*columns).sample(1 / ROWS_PER_SAMPLE, seed=0).orderBy(F.rand(seed=1)).limit(room)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which errs on the large side for joins and for unknown sources."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
