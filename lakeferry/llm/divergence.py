@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.llm.tasks import map_groups, store, text_of
-from lakeferry.llm.term_counts import BATCH_BYTES, count_common_terms
+from lakeferry.llm.term_counts import BATCH_BYTES, BY_TERM, count_common_terms
 from lakeferry.operators.joins import lookup
 from lakeferry.session import new_workspace
 
@@ -66,7 +66,7 @@ def source_divergence(
     groups = groups.withColumn("unused_share", share("0", "total"))
     shares = lookup(counts, groups, _GROUP, "inner").withColumn("share", share("count", "total"))
     excess = F.col("share") - share("lang_count", "lang_total")
-    overused = lookup(shares, vocabulary, ["lang", "term"], "inner").withColumn("value", excess).where("value > 0")
+    overused = lookup(shares, vocabulary, BY_TERM, "inner").withColumn("value", excess).where("value > 0")
     terms = _ranked(overused.withColumnRenamed("term", "item"), "term").where(F.col("rank") <= top_terms)
     return _ranked(_distances(shares, groups, *tile_shape), "pair").union(terms)
 

@@ -24,6 +24,7 @@ from lakeferry.llm.arrays import lists, offsets_of, run_starts
 from lakeferry.llm.tasks import SLICE_BYTES, map_batches, slices, store
 from lakeferry.llm.words import Words
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.sampling import estimated_bytes
 from lakeferry.storage.location import Location
 
 # ASCII letters and everything beyond ASCII.
@@ -31,6 +32,9 @@ TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # A task adds up about this much text at a time. No result depends on it.
 BATCH_BYTES = 32 << 20
 
+# Spark sorts a join's rows by a prefix of the first key, and compares whole rows wherever that ties.
+BY_CHUNK, BY_TERM = ["chunk", "lang"], ["term", "lang"]
+
 _CHUNKS_AT_ONCE = 4096
 _TALLIES = (
     "chunk string, lang string, n_documents int, documents array<long>, "
@@ -45,13 +49,14 @@ def count_common_terms(
 
     ``documents`` has ``lang``, ``source`` and ``text``, all valid UTF-8 and never null. A to Z count as lower case.
     """
+    documents = _in_full_batches(documents, batch_bytes)
     numbered = documents.select(F.monotonically_increasing_id().alias("document"), "lang", "source", "text")
     tallies = map_batches(numbered, _TALLIES, partial(_tally_batches, min_documents, batch_bytes))
     tallies = store(tallies, workspace / "chunks")
     lexicon = store(_lexicon(tallies, min_documents, workspace), workspace / "lexicon")
 
     # One pass over the join yields both kinds of evidence: occurrences in a source, and documents.
-    joined = lookup(tallies, lexicon, ["lang", "chunk"], "inner")
+    joined = lookup(tallies, lexicon, BY_CHUNK, "inner")
     witnesses = F.when(F.col("is_doubtful"), F.col("documents")).otherwise(F.array()).alias("documents")
     joined = joined.select("lang", "term", "is_doubtful", "occurrences", witnesses)
     place = F.explode(F.sequence(-F.size("documents"), F.size("occurrences") - 1))
@@ -64,7 +69,13 @@ def count_common_terms(
     spread = evidence.where(F.col("document").isNotNull()).groupBy("lang", "term").count()
     too_rare = spread.where(F.col("count") < min_documents).drop("count")
     counts = evidence.where(F.col("source").isNotNull()).select("lang", "source", "term", "count")
-    return lookup(counts, too_rare, ["lang", "term"], "left_anti")
+    return lookup(counts, too_rare, BY_TERM, "left_anti")
+
+
+def _in_full_batches(documents: DataFrame, batch_bytes: int) -> DataFrame:
+    """Join small splits without a shuffle, since each task reports the common chunks anew. All cores keep a task."""
+    tasks = max(estimated_bytes(documents) // batch_bytes, documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.coalesce(min(tasks, np.iinfo(np.int32).max))
 
 
 def _lexicon(tallies: DataFrame, min_documents: int, workspace: Location) -> DataFrame:
@@ -78,7 +89,7 @@ def _lexicon(tallies: DataFrame, min_documents: int, workspace: Location) -> Dat
     uses = store(uses, workspace / "terms")
     bounds = uses.groupBy("lang", "term").agg(F.max("n_documents").alias("least"), F.sum("n_documents").alias("most"))
     hopeful = bounds.where(F.col("most") >= min_documents).withColumn("is_doubtful", F.col("least") < min_documents)
-    return lookup(uses, hopeful, ["lang", "term"], "inner").select("lang", "chunk", "term", "is_doubtful")
+    return lookup(uses, hopeful, BY_TERM, "inner").select("lang", "chunk", "term", "is_doubtful")
 
 
 def _tally_batches(min_documents: int, batch_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

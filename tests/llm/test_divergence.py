@@ -69,3 +69,12 @@ def test_shares_stay_exact_where_products_exceed_64_bits(spark, monkeypatch):
     found = source_divergence(local_frame(spark, COLUMNS)).where("part = 'pair'")
     p, q = (shares(each, "ab") for each in used.values())
     assert rows_of(found, "value") == bag([[sum(abs(p[term] - q[term]) for term in "ab")]] * 2)
+
+
+def test_small_splits_share_their_batches_and_still_count_as_different_documents(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.range(4 * cores, numPartitions=4 * cores)
+    table = splits.selectExpr("'en' AS lang", "'s' AS source", "concat('everywhere word', id) AS text")
+    counts = count_common_terms(table, 4 * cores, folder)
+    assert rows_of(counts, "term", "count") == bag([("everywhere", 4 * cores), ("word", 4 * cores)])
+    assert spark.read.parquet((folder / "chunks").path).where("chunk = 'everywhere'").count() == cores
