@@ -43,6 +43,7 @@ from lakeferry.storage.manifest import MANIFEST_FILE, read_manifests
 
 LATE_READING_OVERLAP = timedelta(hours=24)
 CATCH_UP_BATCHES = 10
+REPORTED_WEEK = (datetime(2025, 3, 10), datetime(2025, 3, 17))
 LEDGER_CUTS = (datetime(2025, 3, 11), datetime(2025, 3, 21), datetime(2025, 3, 31))
 
 
@@ -131,6 +132,15 @@ def backfill_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.landed(erp.READINGS, run.run_id).select(*columns, RUN_ID)
 
 
+def read_landed_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tanks in four increments, and read one week's changes back from only those that reach into it."""
+    replay, spec = Replay.start(spark, data_dir), erp.TANKS
+    for run in numbered_runs(LOAD_DATES):
+        ingest_table(replay.lake, replay.source, spec, run)
+    columns = add_audit_columns(replay.source.read(spec, run), spec, run).schema
+    return replay.lake.read_period(spec.name, spec.watermark_column, *REPORTED_WEEK, if_empty=columns)
+
+
 def catch_up_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole backlog of readings about a tenth at a time, and return the size and watermark of each batch."""
     lake = Replay.start(spark, data_dir).lake

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, TimestampType
 
 from lakeferry.functions.names import column
+from lakeferry.functions.times import EPOCH, MICROSECOND
 from lakeferry.ingest.load import Selection, load_batch
 from lakeferry.model import INCREMENTAL, Run, RunResult, SpecError, TableName, TableSpec
 from lakeferry.operators.watermark import comparable, count_rows
@@ -71,7 +72,8 @@ def ingest_by_cursor(
     for end in order.batch_ends(order.pending(rows, cursor, lake.ledger.last_watermark(spec.name)), batch_rows):
         reached = Cursor(cursor.round_no + 1 if cursor else 1, end)
         notes = {"round_no": str(reached.round_no), "cursor": json.dumps(end)}
-        result = load_batch(lake, source, spec, run or new_run(), rows_between(cursor, reached), notes=notes)
+        period = {"since": cursor and order.moment_before(cursor.values), "until": order.moment_of(end)}
+        result = load_batch(lake, source, spec, run or new_run(), rows_between(cursor, reached), notes=notes, **period)
         # If its rows have gone from the source meanwhile, a batch stores nothing, and the next one covers its range.
         cursor, run = reached if result.rows_loaded else cursor, None
         yield result
@@ -111,6 +113,18 @@ class _Order:
         _, is_tied, _ = self._compare(self._stamp, cursor.values[self._stamp])
         return rows.where(self._is_after(cursor.values) & (is_new | is_tied))
 
+    def moment_of(self, position: Values) -> datetime | None:
+        """The position's change stamp in UTC."""
+        text = position[self._stamp]
+        if text is not None and isinstance(self.types[self._stamp], TimestampType):
+            return EPOCH + int(text) * MICROSECOND
+        return text and datetime.fromisoformat(text)
+
+    def moment_before(self, position: Values) -> datetime | None:
+        """A moment that all rows after ``position`` are stamped above, also those that tie with it, if there is one."""
+        moment = self.moment_of(position)
+        return None if moment in (None, datetime.min) else moment - MICROSECOND
+
     def is_through(self, position: Values) -> Column:
         """True for the rows up to and including ``position``."""
         result = F.lit(True)

@@ -96,6 +96,8 @@ def write_batch(
     select: Selection,
     *,
     lookback: timedelta | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
     moves_watermark: bool = True,
     notes: Mapping[str, str] | None = None,
 ) -> WrittenRun:
@@ -103,16 +105,16 @@ def write_batch(
 
     A stop at any point before the commit leaves the watermark where it was, and the next run lands the
     same rows. ``lookback`` promises that ``select`` picks only rows above the watermark less that span,
-    so that the source may skip the others. ``notes`` are kept with an increment.
+    so that the source may skip the others. ``since`` promises the same of a fixed moment, and ``until`` that
+    no row is stamped beyond it. ``notes`` are kept with an increment.
     """
     planned = planned_result(lake, spec, run)
     with _recording_failure(lake, source, planned):
         position = lake.ledger.position(spec.name)
         previous = lake.ledger.last_watermark(spec.name) if spec.is_incremental else None
-        if previous is None or lookback is None:
-            rows = source.read(spec, run)
-        else:
-            rows = source.read_since(spec, run, previous - lookback)
+        if previous is not None and lookback is not None:
+            since = previous - lookback
+        rows = source.read_between(spec, run, since, until)
         landed = land_if_nonempty(add_audit_columns(select(rows, previous), spec, run), lake, spec, run, notes)
         watermark = max(filter(None, [previous, landed.high_watermark if moves_watermark else None]), default=None)
         result = RunResult(spec, run, planned.folder, landed.rows, previous, watermark, position)

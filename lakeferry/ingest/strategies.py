@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
-from lakeferry.functions.times import utc_literal
+from lakeferry.functions.times import MICROSECOND, utc_literal
 from lakeferry.ingest.load import NO_LOOKBACK, Selection, load_batch
 from lakeferry.model import INCREMENTAL, Run, RunResult, SpecError, TableSpec
 from lakeferry.operators.audit import AUDIT_COLUMNS
 from lakeferry.operators.joins import without_matches
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.sequences import Sequences, sum_before
-from lakeferry.operators.watermark import comparable, count_rows, pending_rows, utc_stamp
+from lakeferry.operators.watermark import comparable, count_rows, filter_period, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace
 from lakeferry.sources.base import Source
 from lakeferry.storage.lake import Lake
@@ -82,21 +82,19 @@ def ingest_up_to_start(lake: Lake, source: Source, spec: TableSpec, run: Run) ->
 def backfill(lake: Lake, source: Source, spec: TableSpec, run: Run, start: datetime, end: datetime) -> RunResult:
     """Land the rows stamped from ``start`` until before ``end`` that equal no landed row. The watermark stays.
 
-    The period should lie below the watermark; regular runs would land any later rows once more.
+    The period should lie below the watermark; regular runs would land any later rows once more. Of the
+    lake's increments and of an indexed source's files, only those that reach into the period are opened.
     """
     spec = replace(spec, load_type=INCREMENTAL)
     stamp = spec.watermark_column
 
-    def in_period(rows: DataFrame) -> DataFrame:
-        first, beyond = comparable(rows, stamp, start), comparable(rows, stamp, end)
-        return rows.where((column(stamp) >= first) & (column(stamp) < beyond))
-
     def missed_rows(rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        landed = lake.read(spec.name, if_empty=rows.schema)
+        landed = lake.read_period(spec.name, stamp, start, end, if_empty=rows.schema)
         compared = [name for name in rows.columns if name in landed.columns and name not in AUDIT_COLUMNS]
-        return without_matches(in_period(rows), in_period(landed), compared, has_copies=True)
+        return without_matches(filter_period(rows, stamp, start, end), landed, compared, has_copies=True)
 
-    return load_batch(lake, source, spec, run, missed_rows, moves_watermark=False)
+    since = None if start.replace(tzinfo=None) == datetime.min else start - MICROSECOND
+    return load_batch(lake, source, spec, run, missed_rows, since=since, until=end - MICROSECOND, moves_watermark=False)
 
 
 def catch_up(
@@ -112,8 +110,8 @@ def catch_up(
         raise ValueError("a batch needs room for at least one row")
     spec = replace(spec, load_type=INCREMENTAL)
     stamp = spec.watermark_column
-    run = new_run()
-    backlog = pending_rows(source.read(spec, run), stamp, lake.ledger.last_watermark(spec.name))
+    run, reached = new_run(), lake.ledger.last_watermark(spec.name)
+    backlog = pending_rows(source.read_between(spec, run, reached), stamp, reached)
     is_first = lake.ledger.commits(spec.name).where("rows_loaded > 0").isEmpty()
     has_undated = is_first and not backlog.where(column(stamp).isNull()).isEmpty()
 
@@ -129,9 +127,9 @@ def catch_up(
     ends = _batch_ends(backlog, stamp, batch_rows)
     first_end = next(ends, None)
     if first_end or has_undated:
-        yield load_batch(lake, source, spec, run, rows_until(first_end), lookback=NO_LOOKBACK)
+        yield load_batch(lake, source, spec, run, rows_until(first_end), lookback=NO_LOOKBACK, until=first_end)
     for end in ends:
-        yield load_batch(lake, source, spec, new_run(), rows_until(end), lookback=NO_LOOKBACK)
+        yield load_batch(lake, source, spec, new_run(), rows_until(end), lookback=NO_LOOKBACK, until=end)
 
 
 def _batch_ends(backlog: DataFrame, stamp: str, batch_rows: int) -> Iterator[datetime]:

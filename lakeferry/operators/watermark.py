@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lakeferry.functions.names import column, quoted
-from lakeferry.functions.times import stamp_as_utc, stamp_literal, utc_literal
+from lakeferry.functions.times import epoch_micros, stamp_as_utc, stamp_literal, utc_literal
 
 
 def comparable(rows: DataFrame, stamp_column: str, moment: datetime) -> Column:
@@ -31,6 +31,12 @@ def filter_since_watermark(rows: DataFrame, stamp_column: str, watermark: dateti
     return rows.where(column(stamp_column) > comparable(rows, stamp_column, watermark))
 
 
+def filter_period(rows: DataFrame, stamp_column: str, start: datetime, end: datetime) -> DataFrame:
+    """The rows stamped from ``start`` until before ``end``."""
+    first, beyond = comparable(rows, stamp_column, start), comparable(rows, stamp_column, end)
+    return rows.where((column(stamp_column) >= first) & (column(stamp_column) < beyond))
+
+
 def pending_rows(rows: DataFrame, stamp_column: str | None, watermark: datetime | None) -> DataFrame:
     """What a run loads: everything, null stamps included, until there is a watermark."""
     return rows if watermark is None else filter_since_watermark(rows, stamp_column, watermark)
@@ -49,8 +55,11 @@ def high_watermark(rows: DataFrame, stamp_column: str | None) -> Column:
 
 
 def batch_measures(rows: DataFrame, stamp_column: str | None) -> list[Column]:
-    """The aggregates ``rows`` and ``high_watermark``."""
-    return [count_rows().alias("rows"), high_watermark(rows, stamp_column).alias("high_watermark")]
+    """The aggregates ``rows``, ``high_watermark``, and the extreme stamps as ``min_micros`` and ``max_micros``."""
+    greatest = high_watermark(rows, stamp_column)
+    least = stamp_as_utc(F.min(column(stamp_column)), _type_of(rows, stamp_column)) if stamp_column else greatest
+    extremes = epoch_micros(least).alias("min_micros"), epoch_micros(greatest).alias("max_micros")
+    return [count_rows().alias("rows"), greatest.alias("high_watermark"), *extremes]
 
 
 def _type_of(rows: DataFrame, name: str) -> DataType:

@@ -18,8 +18,13 @@ class Source(ABC):
     def read(self, spec: TableSpec, run: Run) -> DataFrame:
         """All rows and columns of the spec's table that the run can see. The schema is the source's own."""
 
-    def read_since(self, spec: TableSpec, run: Run, moment: datetime) -> DataFrame:
-        """:meth:`read` for a caller who drops all rows not stamped above ``moment``. A source may leave those out."""
+    def read_between(
+        self, spec: TableSpec, run: Run, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """:meth:`read` for a caller who keeps only rows stamped above ``since`` and up to ``until``.
+
+        A source may leave the others out. Either bound may be missing, and a null stamp lies below all others.
+        """
         return self.read(spec, run)
 
     def secrets(self) -> Sequence[str]:

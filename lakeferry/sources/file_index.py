@@ -1,92 +1,87 @@
-"""Parquet sources of which an incremental run opens only the files that can hold new rows.
+"""Parquet sources of which a run opens only the files that can hold the rows it is after.
 
 Spark skips no data by a ``timestamp_ntz``, and for other types still opens every file's footer. So an
-index keeps each file's least and greatest change stamp. A file is read once to be indexed, and then
-only that column. It pays if files arrive roughly in the order of their stamps, as exports and logs do.
+index keeps each file's schema and its least and greatest change stamp. A file is read once to be indexed,
+and then only that column. It pays if files arrive roughly in the order of their stamps, as exports and logs do.
 """
 
 from __future__ import annotations
 
-import re
 from datetime import datetime
-from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeferry.functions.times import utc_literal
 from lakeferry.model import Run, TableSpec
 from lakeferry.operators.watermark import count_rows, utc_stamp
 from lakeferry.sources.base import Source
+from lakeferry.sources.parquet_files import FILE_IDENTITY, ParquetFiles
 from lakeferry.storage.layout import folder_name, table_path
 from lakeferry.storage.location import Location
 from lakeferry.storage.stored_table import StoredTable
+from lakeferry.storage.widening import union_drifting
 
-# A scan names up to this many files. If more are needed, it reads the whole folder, with the same result.
-MAX_NAMED_FILES = 100_000
-
-# A file that is rewritten under its old name counts as a new one.
-_IDENTITY = ["file_path", "file_size", "file_modified_at"]
+_PATH = "lakeferry_file_path"
 
 
 class FileIndex:
     """The index, kept in ``store``, of one stamp column of the Parquet files below ``data``."""
 
     def __init__(self, data: Location, store: Location, stamp_column: str) -> None:
-        self._spark = data.spark
-        self._data = data
+        self._files = ParquetFiles(data)
         self._stored = StoredTable(store)
         self._stamp_column = stamp_column
 
     def extend(self, run_id: str) -> DataFrame:
         """Index the files that are new, and return the entries of all files that are there now.
 
-        An entry has the file's ``file_path``, ``row_count``, ``min_stamp`` and ``max_stamp`` in UTC, null
-        without stamps, and the run that it was ``indexed_by``. A stop leaves the index as it was.
+        An entry has the file's ``file_path``, ``file_schema``, ``row_count`` and number of ``undated_rows``,
+        its ``min_stamp`` and ``max_stamp`` in UTC, null without stamps, and the run that it was
+        ``indexed_by``. A stop leaves the index as it was.
         """
-        listing = self._listing()
-        is_first = not self._stored.exists()
-        new_files = listing if is_first else listing.join(self._stored.read(), _IDENTITY, "left_anti")
-        paths = self._paths(new_files)
-        if paths or is_first:
-            rows = self._scan(paths)
-            stamp, path = utc_stamp(rows, self._stamp_column), rows.metadataColumn("_metadata")["file_path"]
-            measured = rows.groupBy(path.alias("file_path")).agg(
-                count_rows().alias("row_count"), F.min(stamp).alias("min_stamp"), F.max(stamp).alias("max_stamp")
-            )
-            entries = new_files.join(measured, "file_path", "left").fillna({"row_count": 0})
-            self._stored.upsert(entries.withColumn("indexed_by", F.lit(run_id)).hint("rebalance"))
-        # Overlapping runs may both have indexed a file.
-        return self._stored.read().join(listing, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY)
+        listing = self._files.listing()
+        new_files = listing.join(self._stored.read(), FILE_IDENTITY, "left_anti") if self._stored.exists() else listing
+        if described := self._files.describe(new_files):
+            entries = described.join(self._measured(described), "file_path", "left")
+            entries = entries.fillna({"row_count": 0, "undated_rows": 0}).withColumn("indexed_by", F.lit(run_id))
+            self._stored.upsert(entries.hint("rebalance"))
+        return self._entries_of(listing)
 
     def entries(self) -> DataFrame:
         """All stored entries, also of files that have gone since."""
         return self._stored.read()
 
-    def read_above(self, entries: DataFrame, moment: datetime) -> DataFrame:
-        """All rows of those files among the ``entries`` that hold a stamp strictly above ``moment``."""
-        return self._scan(self._paths(entries.where(F.col("max_stamp") > utc_literal(moment))))
+    def prune(self) -> None:
+        """Forget the files that have gone or been rewritten, so that the index doesn't outgrow its source."""
+        if self._stored.exists():
+            self._stored.replace(self._entries_of(self._files.listing()))
 
-    def _listing(self) -> DataFrame:
-        """The files as a table. None of them is opened."""
-        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._data.path)
-        return files.selectExpr("_metadata.file_path", "length", "unix_micros(modificationTime)").toDF(*_IDENTITY)
+    def read_between(self, entries: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+        """All rows of those files among the ``entries`` that can hold a stamp above ``since`` and up to ``until``.
 
-    def _paths(self, files: DataFrame) -> list[str]:
-        addresses = files.select("file_path").limit(MAX_NAMED_FILES + 1).collect()
-        if len(addresses) > MAX_NAMED_FILES:
-            return [self._data.path]
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(address)) for (address,) in addresses]
+        Either bound may be missing. A null stamp lies below all others.
+        """
+        wanted = F.lit(True) if since is None else F.col("max_stamp") > utc_literal(since)
+        if until is not None:
+            needed_for_nulls = F.lit(since is None) & (F.col("undated_rows") > 0)
+            wanted &= (F.col("min_stamp") <= utc_literal(until)) | needed_for_nulls
+        return self._files.read(entries, wanted)
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        """Some of the files, with the columns and partition values that a read of all of them has."""
-        return self._spark.read.schema(self._schema).option("basePath", self._data.path).parquet(*paths)
+    def _entries_of(self, listing: DataFrame) -> DataFrame:
+        # Overlapping runs may both have indexed a file.
+        return self._stored.read().join(listing, FILE_IDENTITY, "left_semi").dropDuplicates(FILE_IDENTITY)
 
-    @cached_property
-    def _schema(self) -> StructType:
-        return self._spark.read.parquet(self._data.path).schema
+    def _measured(self, described: DataFrame) -> DataFrame:
+        scans = self._files.scans(described)
+        rows = union_drifting([scan.withColumn(_PATH, scan.metadataColumn("_metadata")["file_path"]) for scan in scans])
+        stamp = utc_stamp(rows, self._stamp_column)
+        return rows.groupBy(F.col(_PATH).alias("file_path")).agg(
+            count_rows().alias("row_count"),
+            F.count_if(stamp.isNull()).alias("undated_rows"),
+            F.min(stamp).alias("min_stamp"),
+            F.max(stamp).alias("max_stamp"),
+        )
 
 
 class IndexedSource(Source):
@@ -101,10 +96,12 @@ class IndexedSource(Source):
         return FileIndex(self._tables / table_path(spec.name), store, spec.watermark_column)
 
     def read(self, spec: TableSpec, run: Run) -> DataFrame:
-        if spec.is_incremental:
-            self.index(spec).extend(run.run_id)
-        return self._tables.spark.read.parquet((self._tables / table_path(spec.name)).path)
+        return self.read_between(spec, run)
 
-    def read_since(self, spec: TableSpec, run: Run, moment: datetime) -> DataFrame:
+    def read_between(
+        self, spec: TableSpec, run: Run, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        if not spec.is_incremental:
+            return ParquetFiles(self._tables / table_path(spec.name)).read()
         index = self.index(spec)
-        return index.read_above(index.extend(run.run_id), moment)
+        return index.read_between(index.extend(run.run_id), since, until)

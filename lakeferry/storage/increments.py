@@ -6,19 +6,21 @@ folder by their common schema, in a semi-join with the committed runs by which S
 of all other runs. No footer is read beforehand, and no run is handled outside Spark.
 
 Where the files can't share a scan, each schema gets one of its own, over the days that hold it.
+A record also holds the range of its change stamps, by which a reader of one period leaves out other runs.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeferry.functions.times import epoch_micros, utc_literal
 from lakeferry.model import INCREMENTAL, TableName
 from lakeferry.storage.layout import (
     DAY_LEVEL,
@@ -36,7 +38,9 @@ from lakeferry.storage.location import Location
 from lakeferry.storage.widening import common_schema, is_readable_as, union_drifting
 
 # ``file_schema`` is Spark's JSON form. ``notes`` hold what a load wants to know later, such as its cursor.
-RECORD_SCHEMA = "run_id string, file_schema string, notes map<string, string>"
+RECORD_SCHEMA = """
+    run_id string, file_schema string, notes map<string, string>,
+    stamps struct<stamp_column: string, min_micros: bigint, max_micros: bigint>"""
 # Up to this many run ids are broadcast. Beyond it, the scan is joined to them by a shuffle.
 MAX_BROADCAST_RUNS = 1_000_000
 
@@ -49,6 +53,15 @@ class Scan:
     started_at: datetime
 
 
+@dataclass(frozen=True)
+class StampRange:
+    """The least and greatest value of a batch's change stamp, in microseconds since 1970; None without any."""
+
+    stamp_column: str | None
+    min_micros: int | None
+    max_micros: int | None
+
+
 class UnrecordedIncrementsError(Exception):
     """Some increments have no record, so that their schemas must be looked up folder by folder."""
 
@@ -66,10 +79,13 @@ class Increments:
     def run_folders(self) -> list[Location]:
         return [run for day in self.folder.children() for run in day.children()]
 
-    def record(self, run_id: str, schema: StructType, notes: Mapping[str, str] | None = None) -> None:
+    def record(
+        self, run_id: str, schema: StructType, notes: Mapping[str, str] | None = None, stamps: StampRange | None = None
+    ) -> None:
         """Describe an increment that is about to appear. A run id can be used once."""
+        line = _record_line(run_id, schema, notes=notes, stamps=stamps and asdict(stamps))
         try:
-            (self.records_folder / f"{run_folder(run_id)}.json").write_text(_record_line(run_id, schema, notes))
+            (self.records_folder / f"{run_folder(run_id)}.json").write_text(line)
         except FileExistsError:
             raise FileExistsError(f"run {run_id} has landed before; every attempt needs a new run id") from None
 
@@ -89,6 +105,16 @@ class Increments:
         own_run_id = F.concat("run_id", shared_run_suffix(*map(F.lit, self._table)))
         return records.union(reader.json(self._shared_records.path).withColumn("run_id", own_run_id))
 
+    def runs_outside(self, stamp_column: str, start: datetime, end: datetime) -> DataFrame:
+        """The ``run_id`` of each increment whose record shows that it has no stamp from ``start`` until before ``end``.
+
+        An increment without a recorded range, or with that of another column, is never among them.
+        """
+        first, beyond = (epoch_micros(utc_literal(moment)) for moment in (start, end))
+        reaches_in = (F.col("stamps.max_micros") >= first) & (F.col("stamps.min_micros") < beyond)
+        measured = self.records().where(F.col("stamps.stamp_column") == stamp_column)
+        return measured.where(~F.coalesce(reaches_in, F.lit(False))).select("run_id")
+
     def describe(self, commits: DataFrame) -> DataFrame:
         """``run_id``, ``load_timestamp``, ``path`` and any recorded ``file_schema`` of those commits' increments."""
         found = self._folders(_with_increments(commits)).where(F.col("run_id").isNotNull())
@@ -191,5 +217,5 @@ def _folder_above(files: DataFrame, levels: int) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _record_line(run_id: str, schema: StructType, notes: Mapping[str, str] | None = None) -> str:
-    return json.dumps({"run_id": run_id, "file_schema": schema.toNullable().json(), "notes": notes}) + "\n"
+def _record_line(run_id: str, schema: StructType, **more: Mapping | None) -> str:
+    return json.dumps({"run_id": run_id, "file_schema": schema.toNullable().json(), **more}) + "\n"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.model import INCREMENTAL, TableName
+from lakeferry.operators.watermark import filter_period
 from lakeferry.session import run_concurrently
 from lakeferry.sources.local import local_frame
 from lakeferry.storage.folder_ledger import FolderLedger
@@ -95,6 +96,21 @@ class Lake:
         in_order = sorted(filter(None, scans), key=lambda scan: scan.started_at)
         return union_drifting([scan.rows for scan in in_order]) if in_order else read_batches(self.spark, [], if_empty)
 
+    def read_period(
+        self, table: TableName, stamp_column: str, start: datetime, end: datetime, if_empty: StructType | None = None
+    ) -> DataFrame:
+        """The committed rows stamped from ``start`` until before ``end``.
+
+        An increment stays closed if its recorded range of that column misses the period. The snapshot is
+        always read, as are adopted increments and those of a load of many schemas, which record no range.
+        """
+        outside = self.increments(table).runs_outside(stamp_column, start, end)
+        try:
+            rows = self.read(table, if_empty, lambda commits: commits.join(outside, "run_id", "left_anti"))
+        except NothingLandedError:
+            return self.read(table).limit(0)
+        return filter_period(rows, stamp_column, start, end)
+
     def batch_folders(self, table: TableName) -> list[Location]:
         """The table's finished snapshot and increment folders, committed or not."""
         snapshots = [each.folder for each in self.snapshots(table).candidates() if each.run_id is not None]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.model import Run, TableSpec
 from lakeferry.operators.watermark import batch_measures
-from lakeferry.storage.increments import Increments
+from lakeferry.storage.increments import Increments, StampRange
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.layout import batch_path
 from lakeferry.storage.location import Location
@@ -53,9 +53,10 @@ class _Increment(Landed):
     run_id: str
     schema: StructType
     notes: Mapping[str, str] | None
+    stamps: StampRange
 
     def before_commit(self) -> None:
-        self.increments.record(self.run_id, self.schema, self.notes)
+        self.increments.record(self.run_id, self.schema, self.notes, self.stamps)
         self.draft.move_to(self.target)
 
 
@@ -95,7 +96,8 @@ def land_increment(
     if target.exists():
         raise FileExistsError(f"{target.path} exists; every attempt needs a new run id")
     draft, increments = lake.root.new_draft(), lake.increments(spec.name)
-    return _Increment(*_write_measured(batch, spec, draft), draft, increments, target, run.run_id, batch.schema, notes)
+    rows, greatest, stamps = _write_measured(batch, spec, draft)
+    return _Increment(rows, greatest, draft, increments, target, run.run_id, batch.schema, notes, stamps)
 
 
 def land_snapshot(batch: DataFrame, lake: Lake, spec: TableSpec, run: Run) -> Landed:
@@ -104,10 +106,11 @@ def land_snapshot(batch: DataFrame, lake: Lake, spec: TableSpec, run: Run) -> La
     if any(each.run_id == run.run_id for each in snapshots.candidates()):
         raise FileExistsError(f"run {run.run_id} has written a snapshot before; every attempt needs a new run id")
     draft = snapshots.new_folder()
-    return _Snapshot(*_write_measured(batch, spec, draft), draft, snapshots)
+    rows, greatest, _ = _write_measured(batch, spec, draft)
+    return _Snapshot(rows, greatest, draft, snapshots)
 
 
-def _write_measured(batch: DataFrame, spec: TableSpec, draft: Location) -> tuple[int, datetime | None]:
+def _write_measured(batch: DataFrame, spec: TableSpec, draft: Location) -> tuple[int, datetime | None, StampRange]:
     # The observation sits in the writing stage, where Spark counts each task once despite retries.
     observation = Observation()
     try:
@@ -116,4 +119,5 @@ def _write_measured(batch: DataFrame, spec: TableSpec, draft: Location) -> tuple
         draft.delete()
         raise
     measures = observation.get
-    return measures["rows"], measures["high_watermark"]
+    stamps = StampRange(spec.watermark_column, measures["min_micros"], measures["max_micros"])
+    return measures["rows"], measures["high_watermark"], stamps

@@ -1,5 +1,7 @@
 """Increments from Parquet files open only those that can hold new rows."""
 
+import os
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry import IndexedSource, Run, TableName, TableSpec, erp, ingest_table, ingest_with_overlap
-from lakeferry.functions.times import DAY
+from lakeferry import IndexedSource, Run, TableName, TableSpec, backfill, catch_up, erp, ingest_full, ingest_table
+from lakeferry.functions.times import DAY, MICROSECOND
+from lakeferry.ingest.keyset import ingest_by_cursor
+from lakeferry.ingest.strategies import ingest_with_overlap
 from lakeferry.operators.watermark import pending_rows
-from lakeferry.sources import file_index
-from tests.support import at, bag, rows_of, spoil
+from lakeferry.sources import parquet_files
+from tests.support import at, bag, data_files, rows_of, spoil
 
 SPEC = TableSpec(TableName("c", "s", "t"), "id", "incr", "modified")
 
@@ -23,11 +27,14 @@ def source(folder):
 
 @pytest.fixture
 def deliver(folder):
-    def write(name, *rows):
+    arrivals = count(1_700_000_000)
+
+    def write(name, *rows, **more_columns):
         file = Path(folder.path) / "tables/s/t" / name
         file.parent.mkdir(parents=True, exist_ok=True)
-        schema = pa.schema({"id": pa.int64(), "modified": pa.timestamp("us")})
-        pq.write_table(pa.Table.from_pylist([{"id": key, "modified": stamp} for key, stamp in rows], schema), file)
+        schema = pa.schema({"id": pa.int64(), "modified": pa.timestamp("us")} | more_columns)
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), file)
+        os.utime(file, (0, next(arrivals)))
         return file
 
     return write
@@ -37,7 +44,7 @@ def test_a_late_increment_of_the_readings_opens_few_files_and_finds_the_same_row
     readings, table = erp.read(spark, sample_data, "tank_reading"), folder / "tables/dbo/tank_reading"
     readings.repartitionByRange(24, "row_start").write.parquet(table.path)
     watermark = at(29)
-    pruned = source.read_since(erp.READINGS, Run(), watermark)
+    pruned = source.read_between(erp.READINGS, Run(), watermark)
     wanted = pending_rows(spark.read.parquet(table.path), "reading_timestamp", watermark)
     assert rows_of(pending_rows(pruned, "reading_timestamp", watermark)) == rows_of(wanted)
     assert len(pruned.inputFiles()) == wanted.select(F.input_file_name()).distinct().count() <= 3
@@ -67,13 +74,13 @@ def test_old_files_are_opened_neither_to_index_nor_to_land(lake, source, deliver
 
 @pytest.mark.parametrize("named_files", [1000, 0])
 def test_rewritten_and_removed_files_are_noticed(source, deliver, monkeypatch, named_files):
-    monkeypatch.setattr(file_index, "MAX_NAMED_FILES", named_files)
+    monkeypatch.setattr(parquet_files, "MAX_NAMED_FILES", named_files)
     deliver("rewritten", (1, at(1)))
     removed = deliver("removed", (2, at(9)))
     source.read(SPEC, Run())
     removed.unlink()
     deliver("rewritten", (1, at(1)), (3, at(7)))
-    assert rows_of(source.read_since(SPEC, Run(), at(5)), "id") == bag([[1], [3]])
+    assert rows_of(source.read_between(SPEC, Run(), at(5)), "id") == bag([[1], [3]])
 
 
 def test_an_overlap_reaches_the_files_behind_the_watermark(lake, source, deliver):
@@ -81,3 +88,77 @@ def test_an_overlap_reaches_the_files_behind_the_watermark(lake, source, deliver
     ingest_with_overlap(lake, source, SPEC, Run(), DAY)
     deliver("2", (2, at(4, 12)))
     assert ingest_with_overlap(lake, source, SPEC, Run(), DAY).rows_loaded == 1
+
+
+def test_a_column_that_only_newer_files_have_is_landed(lake, source, deliver):
+    deliver("1", (1, at(1)))
+    ingest_table(lake, source, SPEC)
+    deliver("2", (2, at(2)))
+    deliver("3", (3, at(3), "new"), note=pa.string())
+    ingest_table(lake, source, SPEC)
+    assert rows_of(lake.read(SPEC.name), "id", "note") == bag([(1, None), (2, None), (3, "new")])
+
+
+@pytest.mark.parametrize("load, named_files", [(ingest_table, 1000), (ingest_table, 0), (ingest_full, 1000)])
+def test_types_may_change_within_one_delivery(lake, source, deliver, monkeypatch, load, named_files):
+    monkeypatch.setattr(parquet_files, "MAX_NAMED_FILES", named_files)
+    deliver("site=1/a", (1, at(1), 7), (1, at(1), 7), size=pa.int32())
+    deliver("site=x/b", (2, at(2), 1 << 40), size=pa.int64())
+    deliver("site=1/c", (3, at(3), 8), size=pa.int32())
+    deliver("site=1/d", (4, at(4), 0.5), size=pa.float64())
+    load(lake, source, SPEC)
+    assert rows_of(lake.read(SPEC.name), "size", "site") == bag([(7, "1")] * 2 + [(1 << 40, "x"), (8, "1"), (0.5, "1")])
+
+
+def test_a_delivery_too_large_to_name_still_leaves_the_old_files_closed(lake, source, deliver, monkeypatch):
+    monkeypatch.setattr(parquet_files, "MAX_NAMED_FILES", 1)
+    old = [deliver("2025/01/a", (1, at(1))), deliver("2025/01/b", (2, at(2)))]
+    ingest_table(lake, source, SPEC)
+    spoil(old)
+    deliver("2025/01/c", (3, at(3)))
+    deliver("2025/02/a", (4, at(4)))
+    ingest_table(lake, source, SPEC)
+    assert rows_of(lake.read(SPEC.name), "id") == bag([[1], [2], [3], [4]])
+
+
+def test_a_backfill_opens_only_the_files_and_increments_that_reach_into_its_period(lake, source, deliver):
+    outside = [deliver("early", (1, at(1)), (2, None))]
+    ingest_table(lake, source, SPEC, Run("early"))
+    deliver("within", (3, at(5)))
+    ingest_table(lake, source, SPEC, Run("within"))
+    outside.append(deliver("later", (4, at(9))))
+    ingest_table(lake, source, SPEC, Run("later"))
+    spoil(outside + [file for file in data_files(lake.root) if file.parent.name != "run_id=within"])
+    deliver("missed", (5, at(5)), (6, at(4)))
+    deliver("missed-last", (7, at(9) - MICROSECOND))
+    assert [backfill(lake, source, SPEC, Run(), at(5), at(9)).rows_loaded for _ in range(2)] == [2, 0]
+
+
+def test_each_batch_of_a_backlog_opens_only_its_own_files(lake, source, deliver):
+    files = [deliver(f"{day}", (day, at(day)), (day, at(day, 1))) for day in (1, 2, 3)]
+    deliver("undated", (0, None), (4, at(4)))
+    batches = catch_up(lake, source, SPEC, 2)
+    assert next(batches).rows_loaded == 3
+    spoil([files[0], files[2]])
+    assert next(batches).rows_loaded == 2
+    assert rows_of(lake.read(SPEC.name), "id") == bag([[0], [1], [1], [2], [2]])
+
+
+def test_a_cursor_reopens_the_file_of_its_tie_and_no_other(lake, source, deliver):
+    others = [deliver("before", (1, at(1))), deliver("after", (5, at(3)))]
+    deliver("tie", *((key, at(2, microsecond=250_000)) for key in (2, 3, 4)))
+    batches = ingest_by_cursor(lake, source, SPEC, 2)
+    next(batches)
+    spoil(others)
+    next(batches)
+    assert rows_of(lake.read(SPEC.name), "id") == bag([[1], [2], [3], [4]])
+
+
+def test_pruning_forgets_files_that_have_gone_and_opens_none(source, deliver):
+    kept, removed = deliver("kept", (1, at(1))), deliver("removed", (2, at(2)))
+    source.index(SPEC).extend("first")
+    removed.unlink()
+    spoil([kept])
+    source.index(SPEC).prune()
+    source.index(SPEC).extend("second")
+    assert rows_of(source.index(SPEC).entries(), "indexed_by", "max_stamp") == bag([("first", at(1))])

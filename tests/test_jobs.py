@@ -16,6 +16,7 @@ EDGE_SENSITIVE = [
     "ingest_resume_from_ledger",
     "ingest_with_lookback",
     "catch_up_in_batches",
+    "read_landed_period",
     "write_batch_manifests",
     "checkpoint_ledger",
     "fence_overlapping_runs",
