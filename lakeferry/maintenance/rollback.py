@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
@@ -35,15 +35,9 @@ def roll_back(copy: WorkingCopy, table: SharedTable, since: datetime) -> DataFra
     revoked = ledger_rows.where(is_about(table) & (F.col("error_message") == reason))
     revoked = distinct_runs(revoked, "load_type", "rows_loaded")
 
-    quarantine = copy.quarantine
-    quarantine.create_folder()
-
-    def withdraw(name: str, run: Row) -> None:
-        if (copy.batches / name).exists():
-            (copy.batches / name).move_to(quarantine / name)
-
-    copy.for_each_batch(revoked.select("run_id"), withdraw)
-    withdrawn = copy.read_batches(quarantine).groupBy(F.col(RUN_ID).alias("run_id")).agg(count_rows().alias("rows"))
+    copy.withdraw(revoked)
+    withdrawn = copy.read_batches(copy.quarantine).groupBy(F.col(RUN_ID).alias("run_id"))
+    withdrawn = withdrawn.agg(count_rows().alias("rows"))
     lost_snapshot = F.bool_or((F.col("load_type") == FULL) & (F.col("rows_loaded") > 0))
     summary = lookup(revoked, withdrawn, ["run_id"]).groupBy("source_schema")
     return summary.agg(

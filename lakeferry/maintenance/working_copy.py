@@ -81,6 +81,13 @@ class WorkingCopy:
             keyed.hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(draft.path)
             draft.move_to(folder)
 
+    def withdraw(self, runs: DataFrame) -> None:
+        """Have the executors move each ``run_id``'s batch to ``quarantine``, if it has one and it isn't there yet."""
+        self.quarantine.create_folder()
+        key = batch_key(F.col("run_id"))
+        source, target = (F.concat(F.lit(f"{place.name}/{BATCH}="), key) for place in (self.batches, self.quarantine))
+        move_all(self.folder, runs.select("run_id").distinct(), (source, target), optional=True)
+
     def for_each_batch(self, runs: DataFrame, act: Callable[[str, Row], None]) -> None:
         """Call ``act`` with the folder name and the row of each ``run_id``, a few at a time and page by page."""
         rows = runs.withColumn(BATCH, batch_key(F.col("run_id"))).toLocalIterator()

@@ -129,7 +129,7 @@ def test_a_rollback_revokes_before_it_withdraws_and_reloads_from_the_restored_wa
         {"run_id": "other", "source_table": "u", "load_timestamp": at(12)},
     )
     copy = WorkingCopy(local_frame(spark, LANDED, [(1, "good"), (2, "bad"), (2, "bad"), (3, "bad-full")]), ledger)
-    stop_at_call(monkeypatch, WorkingCopy, "for_each_batch", 1)
+    stop_at_call(monkeypatch, WorkingCopy, "withdraw", 1)
     with pytest.raises(Stop):
         roll_back(copy, TABLE, at(10))
     still_committed = copy.ledger.read().where("load_status = 'SUCCESS'")
