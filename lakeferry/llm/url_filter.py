@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -15,12 +17,14 @@ from lakeferry.functions.names import column
 from lakeferry.llm.arrays import flat_bytes, mix, owners
 from lakeferry.llm.fitting import bounded_sample, minimize, sigmoid
 from lakeferry.llm.tasks import annotate, text_of
+from lakeferry.sources.local import local_frame
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 FEATURE_BITS = 18
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
+_RULE = "struct<length: int, verdict: string, name: string, path: string>"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -86,41 +90,48 @@ def train_url_model(
 def filter_urls(
     pages: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), url: str = "url", *, threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to every row, without a shuffle.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` to every row.
 
     The longest rule that fits decides, and among equally long ones a blocking one. Where none fits,
     ``rule`` is null and the URL is blocked if its probability is above ``threshold``. A null URL, or one
     without ``://``, has an empty host and path and is judged by the model's bias alone. URLs of any
     length are read whole. Repeated rows stay, an empty table stays empty, and the new columns replace
-    any of the same name.
+    any of the same name. Nothing is shuffled, unless Spark finds the rules too many to broadcast.
     """
-    by_host: dict[str, list[Rule]] = {}
+
+    def score(addresses: pa.Array) -> dict:
+        return {probability: model.block_probabilities(addresses)}
+
+    probability, decided = (f"__{uuid.uuid4().hex}" for _ in range(2))
+    scored = annotate(pages, _address(url), f"{probability} double", score, slice_bytes=1 << 18)
+    split = scored.withColumns({"host": host_of(text_of(url)), "path": path_of(text_of(url))})
+    guess = F.when(F.col(probability) > threshold, BLOCK).otherwise(ALLOW)
+    results = {
+        "rule": F.col(decided)["name"],
+        "verdict": F.coalesce(F.col(decided)["verdict"], guess),
+        "block_probability": F.col(probability),
+    }
+    return _with_deciding_rule(split, rules, decided).withColumns(results).drop(probability, decided)
+
+
+def _with_deciding_rule(pages: DataFrame, rules: Iterable[Rule], name: str) -> DataFrame:
+    """Add the best rule that fits ``host`` and ``path``, as a struct whose fields are in order of precedence.
+
+    A host's last labels are looked up once for each number of labels that rules have, however many rules there are.
+    """
+    by_labels: dict[int, dict[str, list[tuple]]] = defaultdict(lambda: defaultdict(list))
     for rule in rules:
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"the rule for {rule.name} must allow or block, not {rule.verdict!r}")
-        by_host.setdefault(rule.host, []).append(rule)
-    most_labels = max((host.count(".") + 1 for host in by_host), default=0)
-
-    def deciding_rule(host: str, path: str) -> Rule | None:
-        labels = host.rsplit(".", most_labels)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = (rule for domain in domains for rule in by_host.get(domain, ()) if path.startswith(rule.path))
-        return max(fitting, key=lambda rule: (len(rule.name), rule.verdict == BLOCK, rule.name), default=None)
-
-    def judge(addresses: pa.Array) -> dict:
-        hosts, paths = zip(*(address.split("#") for address in addresses.to_pylist()))
-        decided, probabilities = list(map(deciding_rule, hosts, paths)), model.block_probabilities(addresses)
-        guesses = np.where(probabilities > threshold, BLOCK, ALLOW).tolist()
-        return {
-            "host": hosts,
-            "path": paths,
-            "rule": [rule and rule.name for rule in decided],
-            "verdict": [rule.verdict if rule else guess for rule, guess in zip(decided, guesses)],
-            "block_probability": probabilities,
-        }
-
-    schema = "host string, path string, rule string, verdict string, block_probability double"
-    return annotate(pages, _address(url), schema, judge, slice_bytes=1 << 18)
+        by_labels[rule.host.count(".") + 1][rule.host].append((len(rule.name), rule.verdict, rule.name, rule.path))
+    domain, listed = f"{name}_domain", f"{name}_listed"
+    pages = pages.withColumn(name, F.lit(None).cast(_RULE))
+    for labels, by_host in by_labels.items():
+        table = local_frame(pages.sparkSession, f"{domain} string, {listed} array<{_RULE}>", by_host.items())
+        pages = pages.join(table, F.substring_index("host", ".", -labels) == F.col(domain), "left")
+        fitting = F.filter(listed, lambda rule: F.col("path").startswith(rule["path"]))
+        pages = pages.withColumn(name, F.greatest(F.col(name), F.array_max(fitting))).drop(domain, listed)
+    return pages
 
 
 def _address(url: str) -> Column:
