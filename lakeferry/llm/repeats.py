@@ -6,8 +6,8 @@ A suffix is read as its anchor token (see :mod:`lakeferry.llm.suffixes`) followe
 1. A suffix whose token occurs once in the corpus equals no other, and needn't be sorted. Only tokens
    travel to find that out.
 2. The others are cut from their texts in runs that share their bytes, about five bytes per suffix.
-3. Splitters from a sample of them cut the order into buckets of even size. Suffixes that equal a
-   splitter are dealt over all buckets it borders, so no passage is too frequent.
+3. Splitters from a sample of them cut the order into buckets of bounded size, however frequent a
+   passage is (see :mod:`lakeferry.llm.suffix_buckets`).
 4. Each bucket is sorted by multikey quicksort, and its ends are compared with those of the other buckets.
 
 Hashes only decide where a suffix goes. Whether it repeats is decided on its bytes.
@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column
-from lakeferry.llm.arrays import budgeted_runs, byte_strings, flat_bytes, offsets_of, owners, ranges, run_starts
-from lakeferry.llm.suffixes import Runs, anchored_runs, sort_suffixes, substrings
+from lakeferry.llm.arrays import budgeted_runs, flat_bytes, offsets_of, ranges, run_starts
+from lakeferry.llm.suffix_buckets import BUCKET_RUNS, BUCKET_SUFFIXES, REPEATS, TO_SORT, deal, find_copies, plan_buckets
+from lakeferry.llm.suffixes import Runs, anchored_runs, sort_suffixes
 from lakeferry.llm.tasks import map_batches, map_groups, slices, store
 from lakeferry.operators.joins import lookup
 from lakeferry.session import new_workspace
 from lakeferry.storage.location import Location
 
-BUCKET_SUFFIXES = 2_000_000
-# Bounds the sample, and so the splitters and buckets. Beyond that many buckets, each one grows.
-MAX_SAMPLES = 1 << 18
-SAMPLES_PER_BUCKET = 32
-
 _SORTED_AT_ONCE = 1 << 16
 # A row is known by hashes of its id and of its text, so null and repeated ids can't mix texts up.
 _KEY = ["id_hash", "text_hash"]
@@ -47,13 +42,6 @@ _RUN = f"{_PLACE}, count int, token long, context binary, repeated boolean"
 _SPAN = f"{_PLACE}, end int, border binary"
 
 
-class Splitters(NamedTuple):
-    """Sampled suffixes in ascending order. Bucket ``i`` holds what lies between splitters ``i - 1`` and ``i``."""
-
-    tokens: np.ndarray
-    suffixes: np.ndarray
-
-
 def remove_repeats(
     documents: DataFrame,
     length: int = 200,
@@ -61,6 +49,7 @@ def remove_repeats(
     text: str = "text",
     *,
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    bucket_runs: int = BUCKET_RUNS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
@@ -70,7 +59,7 @@ def remove_repeats(
 
     Texts of any length are read whole, and null is the empty text. Every row is a document of its own,
     whatever its id, so repeated rows repeat each other. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. The sizes of the buckets change no result.
     """
     if length < 1:
         raise ValueError("length must be positive")
@@ -87,12 +76,17 @@ def remove_repeats(
     runs = store(cut, workspace / "runs")
 
     unsettled = runs.where(F.col("context").isNotNull())
-    splitters = documents.sparkSession.sparkContext.broadcast(_sample_splitters(unsettled, length, bucket_suffixes))
+    buckets = documents.sparkSession.sparkContext.broadcast(
+        plan_buckets(unsettled, length, bucket_suffixes, bucket_runs)
+    )
     dealt = map_batches(
         unsettled,
         f"{_RUN}, bucket int, chosen binary",
-        lambda batches: (part for batch in batches for part in _deal(batch, splitters.value, length)),
+        lambda batches: (part for batch in batches for part in deal(batch, buckets.value, length)),
     )
+    # A hash would give some tasks several full buckets. Only buckets that were asked to be smaller share one.
+    tasks = math.ceil(buckets.value.total * min(bucket_suffixes / BUCKET_SUFFIXES, 1))
+    dealt = dealt.repartitionById(tasks, "bucket")
     found = store(map_groups(dealt, ["bucket"], _SPAN, partial(_sort_bucket, length)), workspace / "spans")
 
     copies = runs.where("repeated").withColumn("end", F.col("start") + F.col("count") + (length - 1))
@@ -132,7 +126,7 @@ def _cut_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in budgeted_runs(counts + length, 8 << 20):
             places = zip(rows[part].tolist(), starts[part].tolist(), (starts + counts + length - 1)[part].tolist())
             contexts = pa.array([contents[row][start:end] for row, start, end in places], pa.binary())
-            is_first, has_copy = _copies(contexts)
+            is_first, has_copy = find_copies(contexts)
             yield {name: batch[name].take(rows[part]) for name in _KEY} | {
                 "start": starts[part],
                 "count": counts[part],
@@ -142,71 +136,22 @@ def _cut_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             }
 
 
-def _copies(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are the first of their kind, and which have a copy."""
-    codes = values.dictionary_encode().indices.to_numpy()
-    is_first = np.zeros(len(codes), bool)
-    is_first[np.unique(codes, return_index=True)[1]] = True
-    return is_first, np.bincount(codes)[codes] > 1
-
-
-def _sample_splitters(runs: DataFrame, length: int, bucket_suffixes: int) -> Splitters:
-    total = runs.agg(F.sum("count")).first()[0] or 0
-    buckets = min(math.ceil(total / bucket_suffixes), MAX_SAMPLES)
-    stride = max(1, total // max(1, min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLES)))
-    picked = runs.withColumn("pick", F.pmod(F.xxhash64(*_KEY, "start"), F.lit(stride))).where("pick < count")
-    suffix = F.substring("context", F.col("pick").cast("int") + 1, F.lit(length))
-    sample = picked.select("token", suffix.alias("suffix")).limit(2 * MAX_SAMPLES).toArrow()
-    sample = sample.sort_by([("token", "ascending"), ("suffix", "ascending")])
-    chosen = sample.take(np.arange(1, buckets if sample.num_rows else 1) * sample.num_rows // max(buckets, 1))
-    return Splitters(chosen["token"].to_numpy(), flat_bytes(chosen["suffix"])[0].view(f"S{length}"))
-
-
-def _deal(batch: pa.RecordBatch, splitters: Splitters, length: int) -> Iterator[dict]:
-    """Send each run to its bucket, or with a mask of ``chosen`` suffixes to several if splitters divide its token."""
-    tokens, counts = batch["token"].to_numpy(), batch["count"].to_numpy()
-    lows, highs = (np.searchsorted(splitters.tokens, tokens, side) for side in ("left", "right"))
-
-    def rows(runs: np.ndarray, buckets: np.ndarray, masks: np.ndarray) -> dict:
-        columns = dict(zip(batch.column_names, batch.take(runs).columns))
-        return columns | {"bucket": buckets, "chosen": byte_strings(masks, offsets_of(counts[runs]))}
-
-    whole = np.flatnonzero(lows == highs)
-    yield rows(whole, lows[whole], np.ones(counts[whole].sum(), np.uint8))
-
-    content, offsets = flat_bytes(batch["context"])
-    dice = np.abs(batch["id_hash"].to_numpy() // 2 + batch["start"].to_numpy())
-    for low in np.unique(lows[lows < highs]):
-        divided = np.flatnonzero((lows == low) & (lows < highs))
-        bounds = splitters.suffixes[low : highs[divided[0]]]
-        for part in budgeted_runs(counts[divided].astype(np.int64) ** 2, 1 << 22):
-            runs = divided[part]
-            run_of, suffixes = runs[owners(counts[runs])], ranges(offsets[runs], counts[runs])
-            keys = substrings(content, length)[suffixes]
-            first, last = bounds.searchsorted(keys, "left"), bounds.searchsorted(keys, "right")
-            buckets = low + first + dice[run_of] % (last - first + 1)
-            pairs, pair_of = np.unique(run_of << 32 | buckets, return_inverse=True)
-            mask_offsets = offsets_of(counts[pairs >> 32])
-            masks = np.zeros(mask_offsets[-1], np.uint8)
-            masks[mask_offsets[pair_of] + suffixes - offsets[run_of]] = 1
-            yield rows(pairs >> 32, pairs & 0xFFFFFFFF, masks)
-
-
 def _sort_bucket(length: int, bucket: pa.Table) -> dict:
     """Spans of the suffixes that repeat within the bucket, then its first and last suffix as ``border`` bytes."""
     bucket = bucket.sort_by("token").combine_chunks()
     content, offsets = flat_bytes(bucket["context"])
     chosen, mask_offsets = flat_bytes(bucket["chosen"])
     tokens, counts, settled = bucket["token"].to_numpy(), np.diff(mask_offsets), bucket["repeated"].to_numpy()
-    is_first, has_copy = _copies(pc.binary_join_element_wise(bucket["chosen"], bucket["context"], b"").combine_chunks())
-    repeats = chosen.astype(bool) & np.repeat(has_copy, counts)
+    spelled = pc.binary_join_element_wise(bucket["chosen"], bucket["context"], b"")
+    is_first, has_copy = find_copies(spelled.combine_chunks())
+    repeats = (chosen >= REPEATS) | (chosen.astype(bool) & np.repeat(has_copy, counts))
 
-    distinct, ends = np.flatnonzero(is_first), []
+    distinct, ends = np.flatnonzero(is_first & (np.diff(offsets) > 0)), []
     token_starts = np.append(run_starts(tokens[distinct]), len(distinct))
     for part in budgeted_runs(np.diff(offsets_of(counts[distinct])[token_starts]), _SORTED_AT_ONCE):
         runs = distinct[token_starts[part.start] : token_starts[part.stop]]
         slots = ranges(mask_offsets[runs], counts[runs])
-        picked = chosen[slots] > 0
+        picked = (chosen[slots] & TO_SORT) > 0
         slots, run_of = slots[picked], np.repeat(runs, counts[runs])[picked]
         order, has_equal = sort_suffixes(content, slots + (offsets - mask_offsets)[run_of], tokens[run_of], length)
         repeats[slots[order[has_equal]]] = True
@@ -215,7 +160,7 @@ def _sort_bucket(length: int, bucket: pa.Table) -> dict:
     slots = np.flatnonzero(repeats & ~np.repeat(settled, counts))
     run_of = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     opens = np.flatnonzero((np.diff(run_of[slots], prepend=-1) != 0) | (np.diff(slots, prepend=0) > length))
-    ends = np.unique(ends)
+    ends = np.unique(np.array(ends, np.int64))
     firsts, lasts = np.append(slots[opens], ends), np.append(slots[np.roll(opens, -1) - 1], ends)
     runs = run_of[firsts]
     shift = bucket["start"].to_numpy()[runs] - mask_offsets[runs]

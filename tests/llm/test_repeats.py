@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lakeferry.llm import jobs
+from lakeferry.llm import jobs, repeats, suffix_buckets
 from lakeferry.llm.repeats import remove_repeats
 from lakeferry.llm.suffixes import anchored_runs, sort_suffixes
 from lakeferry.sources.local import local_frame
@@ -71,6 +72,24 @@ def test_removed_bytes_equal_those_of_a_brute_force_search(spark, length, bucket
     assert outcome(found.orderBy("doc_id").collect()) == brute_force(texts, length)
 
 
+@pytest.mark.parametrize("samples", [4, 1 << 18], ids=["few splitters", "enough splitters"])
+def test_no_bucket_outgrows_its_bounds_on_a_passage_that_most_texts_share(spark, monkeypatch, samples):
+    dice, sizes, map_groups = random.Random(5), [], repeats.map_groups
+    shared = prose(dice, 9)[:35]
+    texts = [prose(dice, 4) + shared * (number % 4 > 0) + prose(dice, 4) for number in range(600)]
+
+    def measuring(dealt, *arguments):
+        suffixes = F.sum(F.length(F.replace(F.col("chosen").cast("string"), F.lit("\0"))))
+        sizes.extend(dealt.groupBy("bucket").agg(F.count("*"), suffixes).collect())
+        return map_groups(dealt, *arguments)
+
+    monkeypatch.setattr(suffix_buckets, "MAX_SAMPLES", samples)
+    monkeypatch.setattr(repeats, "map_groups", measuring)
+    found = remove_repeats(documents(spark, texts), 30, bucket_suffixes=2000, bucket_runs=50)
+    assert outcome(found.orderBy("doc_id").collect()) == brute_force(texts, 30)
+    assert max(runs for _, runs, _ in sizes) <= 150 and max(suffixes for _, _, suffixes in sizes) <= 4000
+
+
 def test_a_repeat_needs_the_full_length_within_one_document_however_long(spark):
     dice = random.Random(3)
     passage, other = prose(dice, 60, "xyz")[:200], prose(dice, 60, "uvw")[:200]
