@@ -1,5 +1,7 @@
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm import jobs, language_id
 from lakeferry.llm.language_id import best_paths, identify_languages, train_language_model
+from lakeferry.llm.scripts import read_words
 from lakeferry.llm.tables import read_table
 from lakeferry.sources.local import local_frame
 from tests.llm.support import documents, in_order, prose
@@ -24,6 +27,49 @@ def model(spark):
     return train_language_model(local_frame(spark, LABELLED, [*rows, (None, "xx"), ("123", "yy"), ("abc", None)]))
 
 
+def scores_of_word(model, word):
+    """The word's score for each language, from its features one by one."""
+    words, features = read_words([word])
+    candidates = np.flatnonzero(model.uses_script[:, words.scripts[0]])
+    used = [*features.characters, *features.trigrams, *features.words]
+    own = {language: sum(model.log_probabilities[language, each] for each in used) / 2 for language in candidates}
+    relative = {language: max(score - max(own.values()), -8) for language, score in own.items()}
+    return np.array([relative.get(language, -100) for language in range(len(model.languages))], float)
+
+
+def best_outcomes(model, text, penalty):
+    """Language, score and spans by each labelling of the text's words that no other one beats."""
+    words = list(re.finditer(r"\w+", text))
+    scores = [scores_of_word(model, word[0]) for word in words]
+
+    def value(path):
+        return sum(own[label] for own, label in zip(scores, path)) - penalty * len(list(itertools.groupby(path)))
+
+    values = {path: value(path) for path in itertools.product(range(len(model.languages)), repeat=len(words))}
+    best = max(values.values())
+    for labels in (path for path in values if values[path] > best - 1e-4):
+        letters = Counter(label for word, label in zip(words, labels) for _ in word[0])
+        winner = max(sorted(letters), key=letters.get)
+        odds = np.exp(sum(own for own, label in zip(scores, labels) if label == winner))
+        spans = [(label, list(group)) for label, group in itertools.groupby(range(len(words)), labels.__getitem__)]
+        spans = [(words[at[0]].start(), words[at[-1]].end(), model.languages[label]) for label, at in spans]
+        yield model.languages[winner], odds[winner] / odds.sum() * letters[winner] / letters.total(), spans
+
+
+@pytest.mark.parametrize("penalty", [2.9, 20.0])
+def test_whole_predictions_equal_those_of_trying_every_labelling(spark, model, penalty):
+    dice = random.Random(7)
+
+    def word():
+        return prose(dice, 1, dice.choice([*ALPHABETS.values()])) + dice.choice([" ", ", ", "\n", " 😀 "])
+
+    texts = ["".join(word() for _ in range(dice.choice([1, 3, 5]))) for _ in range(80)]
+    found = identify_languages(documents(spark, texts), model, switch_penalty=penalty).orderBy("doc_id").collect()
+    for row in found:
+        outcome = row.language, pytest.approx(row.language_score, abs=1e-4), list(map(tuple, row.language_spans))
+        assert outcome in best_outcomes(model, row.text, penalty), row.text
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     counts = np.array([4, 0, 6, 1, 6, 3])
     scores = np.random.default_rng(0).normal(size=(counts.sum(), 3)).astype(np.float32)
