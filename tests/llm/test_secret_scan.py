@@ -57,9 +57,9 @@ ENCODERS = {
 }
 
 
-def plain_secrets(text):
+def plain_secrets(text, group=2):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(*match.span(2), "assign") for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    found = [(*match.span(group), "assign") for match in re.finditer(assign, text) if len(match[2]) >= 6]
     found += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found)
@@ -166,7 +166,7 @@ def test_the_job_reports_what_the_plain_patterns_find(spark, sample_data):
     texts = dict(read_table(spark, sample_data, "documents").select("doc_id", "text").collect())
     kinds, rows = ["assign", "access", "hex"], list_secrets(spark, sample_data).collect()
     for row in rows:
-        found = sorted(plain_secrets(texts[row.doc_id] or ""), key=lambda each: (each[0], kinds.index(each[2])))
+        found = sorted(plain_secrets(texts[row.doc_id] or "", 0), key=lambda each: (each[0], kinds.index(each[2])))
         spelled = [f"{kind}:{start}:{end}" for start, end, kind in found]
         assert [row[f"n_{kind}"] for kind in kinds] == [sum(each[2] == kind for each in found) for kind in kinds]
         assert row.base_sha256 == hashlib.sha256(",".join(spelled).encode()).hexdigest()
@@ -174,6 +174,22 @@ def test_the_job_reports_what_the_plain_patterns_find(spark, sample_data):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
 
 
+def test_the_job_spans_an_assignment_from_its_name(spark, tmp_path):
+    key = "AKIA" + "Z" * 16
+    expected = {
+        f'é😀 Token = "{"a1" * 12}"': ("assign:3:36,hex:12:36", "assign:3:36,hex:12:36"),
+        f"{key}SECRET:{key} token=short": ("access:0:26,assign:20:47,access:27:47",) * 2,
+        "é token%3Dabcdefg": ("", "assign:2:17"),
+        "token=+abcdefg%20+": ("assign:0:14", "assign:0:14"),
+        None: ("", ""),
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = list_secrets(spark, str(tmp_path))
+    digests = [hashlib.sha256(plain.encode()).hexdigest() for plain, _ in expected.values()]
+    assert in_order(listed, "base_sha256") == digests
+    assert in_order(listed, "spans") == [spans for _, spans in expected.values()]
+
+
 def test_endless_nesting_is_reported_for_its_own_stretch():
     words, nested = "plain words here " * 100, f"&{'amp;' * 3000}"
     [found] = find_secrets(f"{words}{nested} {words}".encode())
