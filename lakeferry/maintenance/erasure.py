@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.strict_json import with_integer
-from lakeferry.maintenance.working_copy import BATCH, WorkingCopy
+from lakeferry.maintenance.working_copy import WorkingCopy
 from lakeferry.monitoring.lake_files import typed_manifests
 from lakeferry.operators.audit import RUN_ID
 from lakeferry.operators.joins import lookup, salted_lookup
 from lakeferry.operators.watermark import count_rows
 from lakeferry.storage.ledger import succeeded
 from lakeferry.storage.location import Location
-from lakeferry.storage.manifest import MANIFEST_FILE, read_manifest
+from lakeferry.storage.manifest import MANIFEST_FILE
+from lakeferry.storage.moves import Files, RowAction, carry_out
 from lakeferry.storage.stored_table import StoredTable
 
 
@@ -29,9 +31,8 @@ def purge(lake: WorkingCopy, requests: DataFrame, keys: Sequence[str], manifest_
     also on a reopened copy, first finishes that purge. Erased rows are never written.
     """
     erased = requests.select(*keys).dropna().distinct().withColumn("__erased", F.lit(True))
-    for place in (lake.batches, lake.quarantine):
-        if place.exists():
-            _purge_in(lake, place, erased, keys, manifest_name)
+    for place in lake.places():
+        _purge_in(lake, place, erased, keys, manifest_name)
     lake.remove_leftovers()
 
 
@@ -46,8 +47,8 @@ def batch_report(lake: WorkingCopy, original: DataFrame, manifest_name: str) ->
         F.max("rows_loaded").alias("ledger_rows_loaded"), F.max("last_watermark_value").alias("last_watermark_value")
     )
     stated = typed_manifests(lake.manifests.read(), manifest_name).groupBy("run_id")
-    report = sizes(original, "rows_before")
-    for part in (sizes(lake.read_batches(), "rows_left"), recorded, stated.agg(F.max("rows_loaded").alias("stated"))):
+    report, left = sizes(original, "rows_before"), sizes(lake.scan(lake.batches, [RUN_ID]), "rows_left")
+    for part in (left, recorded, stated.agg(F.max("rows_loaded").alias("stated"))):
         report = report.join(part, "run_id", "left")
     return report.fillna({"rows_left": 0}).selectExpr(
         "run_id",
@@ -65,39 +66,48 @@ def _purge_in(lake: WorkingCopy, place: Location, erased: DataFrame, keys: Seque
     for earlier in purges.children():
         _finish(lake, place, earlier, manifest_name)
 
-    rows = lake.read_batches(place)
-    sizes = salted_lookup(rows.select(RUN_ID, BATCH, *keys), erased, keys).groupBy(F.col(RUN_ID).alias("run_id"), BATCH)
-    sizes = sizes.agg(F.count("__erased").alias("erased"), (count_rows() - F.count("__erased")).alias("rows_left"))
+    # Counting copies first leaves the join no hot key that would be worth a second pass over the files.
+    held = lake.scan(place, [RUN_ID, *keys]).groupBy(RUN_ID, *keys).agg(count_rows().alias("__rows"))
+    gone = F.sum(F.when(F.col("__erased"), F.col("__rows")).otherwise(0))
+    sizes = lookup(held, erased, keys).groupBy(F.col(RUN_ID).alias("run_id"))
+    sizes = sizes.agg(gone.alias("erased"), (F.sum("__rows") - gone).alias("rows_left"))
     folder = purges / f"{len(purges.children()):06d}"
     plan = StoredTable(folder / "plan").replace(sizes.where("erased > 0"))
-    # A join on the folder key lets Spark skip the other batches' files.
-    touched = rows.join(plan.where("rows_left > 0").select(BATCH), BATCH, "left_semi")
+    touched = lake.scan(place, runs=plan.where("rows_left > 0"))
     lake.write_batches(salted_lookup(touched, erased, keys, "left_anti"), folder / "survivors")
     _finish(lake, place, folder, manifest_name)
 
 
 def _finish(lake: WorkingCopy, place: Location, folder: Location, manifest_name: str) -> None:
     """Carry out a purge whose survivors are stored. One that stopped before that has changed nothing."""
-    survivors, done = folder / "survivors", folder / "done"
-    if done.exists() or not survivors.exists():
-        return
-
-    def swap(name: str, batch: Row) -> None:
-        old, new = place / name, survivors / name
-        if new.exists() and not read_manifest(new) and (manifest := read_manifest(old)):
-            (new / MANIFEST_FILE).write_text(json.dumps(manifest | {"rows_loaded": batch.rows_left}) + "\n")
-        if batch.rows_left == 0 or new.exists():
-            lake.remove(old)
-        if new.exists():
-            new.move_to(old)
-
-    plan = StoredTable(folder / "plan").read().select("run_id", "rows_left")
-    if not plan.isEmpty():
-        lake.ledger.replace(_corrected_ledger(lake.ledger.read(), plan))
-        if lake.manifests.exists():
-            lake.manifests.replace(_corrected_manifests(lake.manifests.read(), plan, manifest_name))
-        lake.for_each_batch(plan, swap)
-    done.write_text("")
+    survivors, replaced, done = folder / "survivors", folder / "replaced", folder / "done"
+    if survivors.exists() and not done.exists():
+        plan = StoredTable(folder / "plan").read().select("run_id", "rows_left")
+        if not plan.isEmpty():
+            lake.ledger.replace(_corrected_ledger(lake.ledger.read(), plan))
+            if lake.manifests.exists():
+                lake.manifests.replace(_corrected_manifests(lake.manifests.read(), plan, manifest_name))
+            paths = (each.path.removeprefix(f"{lake.folder.path}/") for each in (place, survivors, replaced))
+            lake.for_each_batch(plan, _swap(*paths))
+        survivors.move_to(done)
+    lake.remove(replaced)
+
+
+def _swap(place: str, survivors: str, replaced: str) -> RowAction:
+    """Exchange a batch for its survivors by renames that replace nothing, so a task that runs twice loses no row."""
+
+    def swap(files: Files, batch: dict[str, Any]) -> None:
+        old, new, outgoing = (f"{each}/{batch['folder']}" for each in (place, survivors, replaced))
+        stated, corrected, is_waiting = f"{old}/{MANIFEST_FILE}", f"{new}/{MANIFEST_FILE}", files.exists(new)
+        if is_waiting and files.exists(stated) and not files.exists(corrected):
+            manifest = json.loads(files.read_text(stated)) | {"rows_loaded": batch["rows_left"]}
+            files.write_text(corrected, json.dumps(manifest) + "\n")
+        if is_waiting or batch["rows_left"] == 0:
+            carry_out(files, [{"source": old, "target": outgoing}], optional=True)
+        if is_waiting:
+            carry_out(files, [{"source": new, "target": old}])
+
+    return swap
 
 
 def _corrected_ledger(ledger_rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -3,38 +3,40 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from itertools import batched
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.operators.audit import RUN_ID
 from lakeferry.operators.committed import committed_rows
-from lakeferry.session import new_workspace, run_concurrently
+from lakeferry.operators.joins import union_all
+from lakeferry.session import new_workspace
+from lakeferry.storage.folders import folder_of, read_folders, write_folders
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.ledger import as_ledger_rows
 from lakeferry.storage.location import Location
-from lakeferry.storage.moves import move_all
+from lakeferry.storage.moves import RowAction, for_each_row, move_all
 from lakeferry.storage.stored_table import StoredTable
 
 BATCH = "lakeferry_batch"
 
-_FOLDERS_PER_PAGE = 4096
 _SCHEMA_FILE = "batch-schema.json"
 
 
 class WorkingCopy:
     """Each batch has a folder below ``batches``, so it can be withdrawn or replaced without touching another.
 
-    A new copy lies in a workspace of its own, so whatever it removes it has made itself.
+    A new copy lies in a workspace of its own, so whatever it removes it has made itself. It keeps a table of
+    all batches that it has ever held, by which executors find their folders without anyone listing them all.
     """
 
     def __init__(self, landed: DataFrame, ledger_rows: DataFrame, manifests: DataFrame | None = None) -> None:
         schema = landed.withColumn(BATCH, batch_key(F.col(RUN_ID))).schema
         self._attach(new_workspace(landed.sparkSession, "working-copy"), schema, None)
         self.write_batches(landed, self.batches)
+        self._index.replace(_keys_of(landed, RUN_ID).distinct())
         self.ledger.replace(ledger_rows)
         if manifests is not None:
             self.manifests.replace(manifests)
@@ -48,8 +50,14 @@ class WorkingCopy:
         """
         copy = cls.__new__(cls)
         copy._attach(folder, StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text())), remove)
+        if not copy._index.exists():
+            copy._index.replace(union_all([copy.read_batches(each).select(BATCH) for each in copy.places()]).distinct())
         return copy
 
+    def places(self) -> list[Location]:
+        """The folders of batches that this copy has: ``batches`` and, after a rollback, ``quarantine``."""
+        return [place for place in (self.batches, self.quarantine) if place.exists()]
+
     def read(self) -> DataFrame:
         """The table as its readers get it: the rows of all committed batches."""
         return committed_rows(self.read_batches(), self.ledger.read()).drop(BATCH)
@@ -65,6 +73,7 @@ class WorkingCopy:
             runs = load_into(lake)
             place = F.concat(F.lit(f"{self.batches.name}/{BATCH}="), batch_key(F.col("run_id")))
             landed = F.substr("landing_path", F.lit(len(self.folder.path) + 2))
+            self._index.upsert(_keys_of(runs.where("rows_loaded > 0"), "run_id"))
             move_all(self.folder, runs.where("rows_loaded > 0"), (landed, place))
         runs = runs.withColumn("landing_path", F.concat(F.lit(f"{self.folder.path}/"), place))
         self.ledger.upsert(as_ledger_rows(runs))
@@ -74,11 +83,20 @@ class WorkingCopy:
         """The rows that are in the lake now, or in another folder of batches, with their ``BATCH`` key."""
         return self.folder.spark.read.schema(self._schema).parquet((folder or self.batches).path)
 
+    def scan(self, place: Location, columns: Sequence[str] | None = None, runs: DataFrame | None = None) -> DataFrame:
+        """:meth:`read_batches` for any number of batches, of just some ``columns`` or the ``run_id`` of some ``runs``.
+
+        No other batch is opened, and the submitting process does nothing per batch.
+        """
+        fields = {field.name.lower(): field for field in self._schema if field.name != BATCH}
+        schema = StructType([fields[name] for name in dict.fromkeys(map(str.lower, columns or fields))])
+        return read_folders(place, self._index.read() if runs is None else _keys_of(runs, "run_id"), schema)
+
     def write_batches(self, rows: DataFrame, folder: Location) -> None:
         """Write one folder for each run below ``folder``, which appears whole or not at all."""
         keyed = rows.withColumn(BATCH, batch_key(F.col(RUN_ID)))
         with self.folder.staging() as draft:
-            keyed.hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(draft.path)
+            write_folders(keyed, BATCH, draft)
             draft.move_to(folder)
 
     def withdraw(self, runs: DataFrame) -> None:
@@ -88,11 +106,9 @@ class WorkingCopy:
         source, target = (F.concat(F.lit(f"{place.name}/{BATCH}="), key) for place in (self.batches, self.quarantine))
         move_all(self.folder, runs.select("run_id").distinct(), (source, target), optional=True)
 
-    def for_each_batch(self, runs: DataFrame, act: Callable[[str, Row], None]) -> None:
-        """Call ``act`` with the folder name and the row of each ``run_id``, a few at a time and page by page."""
-        rows = runs.withColumn(BATCH, batch_key(F.col("run_id"))).toLocalIterator()
-        for page in batched(rows, _FOLDERS_PER_PAGE):
-            run_concurrently(self.folder.spark, lambda row: act(f"{BATCH}={row[BATCH]}", row), page, 16)
+    def for_each_batch(self, runs: DataFrame, act: RowAction) -> None:
+        """Have the executors call ``act`` with this copy's files and each run's row, plus its ``folder`` name."""
+        for_each_row(self.folder, runs.withColumn("folder", folder_of(BATCH, batch_key(F.col("run_id")))), act)
 
     def remove(self, folder: Location) -> None:
         """Delete one of this copy's folders for good, if it is still there."""
@@ -109,6 +125,7 @@ class WorkingCopy:
     def _attach(self, folder: Location, schema: StructType, remove: Callable[[str], None] | None) -> None:
         self.folder, self.batches, self.quarantine = folder, folder / "batches", folder / "quarantine"
         self.ledger, self.manifests = StoredTable(folder / "ledger"), StoredTable(folder / "manifests")
+        self._index = StoredTable(folder / "batch-index")
         self._schema = schema
         self._remove = remove
 
@@ -116,3 +133,7 @@ class WorkingCopy:
 def batch_key(run_id: Column) -> Column:
     """A name that is safe as a folder's, whatever the run id holds."""
     return F.substring(F.sha2(run_id, 256), 1, 32)
+
+
+def _keys_of(rows: DataFrame, run_id: str) -> DataFrame:
+    return rows.select(batch_key(F.col(run_id)).alias(BATCH))

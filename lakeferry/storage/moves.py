@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import posixpath
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +24,8 @@ from lakeferry.storage.location import Location
 # At the end of a source, this stands for the one file that Spark has written into that folder.
 ONLY_PART = "part-*"
 ROWS_PER_TASK = 256
+# Beyond this many tasks a core, each task gets more rows instead.
+TASKS_PER_CORE = 2
 # The file systems on which Arrow renames a folder in one step. On others, the submitting process renames.
 ARROW_SCHEMES = ("file", "hdfs", "viewfs")
 
@@ -35,27 +40,33 @@ def move_all(root: Location, rows: DataFrame, *moves: tuple[Column, Column], opt
     again. A source that is missing, or whose target is taken, is an error unless moves are ``optional``.
     """
     pairs = F.array(*(F.struct(source.alias("source"), target.alias("target")) for source, target in moves))
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    for_each_row(root, rows.select(pairs.alias("moves")), lambda files, row: carry_out(files, row["moves"], optional))
+
+
+def for_each_row(root: Location, rows: DataFrame, act: RowAction) -> None:
+    """Call ``act`` with the files below ``root`` and each row. A lost task runs again, so it must bear repeating."""
+    tasks = min(math.ceil(rows.count() / ROWS_PER_TASK), TASKS_PER_CORE * root.spark.sparkContext.defaultParallelism)
     if not tasks:
         return
-    listed, address = rows.select(pairs.alias("moves")), root.qualified_path()
-    if _ArrowFiles.can_reach(address):
-        listed.repartition(tasks).mapInArrow(partial(_move_batches, address, optional), "unused int").collect()
+    address = root.qualified_path()
+    if ArrowFiles.can_reach(address):
+        rows.repartition(tasks).mapInArrow(partial(_act_on_batches, address, act), "unused int").collect()
         return
-    files = _HadoopFiles(root)
-    for page in batched(listed.toLocalIterator(), ROWS_PER_TASK):
-        run_concurrently(root.spark, lambda row: _carry_out(files, row.moves, optional), page, 16)
+    files = HadoopFiles(root)
+    for page in batched(rows.toLocalIterator(), ROWS_PER_TASK):
+        run_concurrently(root.spark, lambda row: act(files, row.asDict(True)), page, 16)
 
 
-def _move_batches(address: str, optional: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = _ArrowFiles(address)
+def _act_on_batches(address: str, act: RowAction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = ArrowFiles(address)
     for batch in batches:
-        for moves in batch["moves"].to_pylist():
-            _carry_out(files, moves, optional)
+        for row in batch.to_pylist():
+            act(files, row)
     return iter(())
 
 
-def _carry_out(files: _ArrowFiles | _HadoopFiles, moves: Iterable[Mapping[str, str]], optional: bool) -> None:
+def carry_out(files: Files, moves: Iterable[Mapping[str, str]], optional: bool = False) -> None:
+    """Move each ``source`` to its ``target``, by the rules of :func:`move_all`."""
     for move in moves:
         source, target = move["source"], move["target"]
         folder, name = posixpath.split(source)
@@ -71,7 +82,9 @@ def _carry_out(files: _ArrowFiles | _HadoopFiles, moves: Iterable[Mapping[str, s
                 raise
 
 
-class _ArrowFiles:
+class ArrowFiles:
+    """The files below a root, by relative paths, as a task can reach them."""
+
     def __init__(self, address: str) -> None:
         scheme, _, path = address.partition(":")
         authority, _, path = path[2:].partition("/") if path.startswith("//") else ("", "", path[1:])
@@ -97,8 +110,31 @@ class _ArrowFiles:
         self._system.create_dir(posixpath.dirname(self._root + target))
         self._system.move(self._root + source, self._root + target)
 
+    def open(self, path: str) -> pa.NativeFile:
+        return self._system.open_input_file(self._root + path)
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream for a file that appears whole, in place of what an earlier attempt of the task has written."""
+        folder = posixpath.dirname(self._root + path)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        self._system.create_dir(folder)
+        with self._system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        self._system.move(draft, self._root + path)
+
+    def read_text(self, path: str) -> str:
+        with self.open(path) as stream:
+            return stream.read().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        with self.create(path) as stream:
+            stream.write(text.encode())
+
+
+class HadoopFiles:
+    """The same for the submitting process, on any file system."""
 
-class _HadoopFiles:
     def __init__(self, root: Location) -> None:
         self._root = root
 
@@ -110,3 +146,13 @@ class _HadoopFiles:
 
     def move(self, source: str, target: str) -> None:
         (self._root / source).move_to(self._root / target)
+
+    def read_text(self, path: str) -> str:
+        return (self._root / path).read_text()
+
+    def write_text(self, path: str, text: str) -> None:
+        (self._root / path).write_text(text)
+
+
+Files = ArrowFiles | HadoopFiles
+RowAction = Callable[[Files, dict[str, Any]], None]

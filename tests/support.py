@@ -115,6 +115,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus, {len(missing)} missing: {surplus[:3]} / {missing[:3]}"
 
 
+@contextmanager
+def tasks_started(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list holds the number of tasks of each stage of the Spark jobs that this thread ran meanwhile."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    sizes += (info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan as executed, after adaptive changes if the frame has been collected."""
     return table._jdf.queryExecution().executedPlan().toString()

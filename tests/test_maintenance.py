@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeferry import Run, SharedTable, TableName, erp
 from lakeferry.curation.totals import RunningTotals
 from lakeferry.ingest import many_schemas
-from lakeferry.maintenance.erasure import purge
+from lakeferry.maintenance.erasure import batch_report, purge
 from lakeferry.maintenance.reruns import due_entries, rerun
 from lakeferry.maintenance.retention import (
     WatermarkMovedError,
@@ -23,10 +23,11 @@ from lakeferry.maintenance.rollback import reload, roll_back
 from lakeferry.maintenance.working_copy import WorkingCopy
 from lakeferry.sources.local import local_frame
 from lakeferry.sources.schemas import SCHEMA_COLUMN, SchemaCatalog
+from lakeferry.storage import moves
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import read_manifest
 from lakeferry.storage.stored_table import StoredTable
-from tests.support import at, bag, ledger_frame, rows_of
+from tests.support import at, bag, ledger_frame, rows_of, tasks_started
 
 MANIFEST = "_metadata.json"
 FILES = "file_path string, size_bytes long, file_text string"
@@ -120,6 +121,35 @@ def test_a_purge_erases_for_good_and_can_be_stopped_and_repeated(spark, copy, mo
     assert list(manifests["mixed"].items())[1:] == [("run_id", "mixed"), *ODD_KEYS.items()]
 
 
+def many_batches(spark, count):
+    """A copy of ``count`` batches, each with the id 0 and an id of its own."""
+    ledger = ledger_frame(spark, *({"run_id": f"r{run}", "load_timestamp": at(10)} for run in range(count)))
+    landed = local_frame(spark, LANDED, [(key, f"r{run}") for run in range(count) for key in (0, run + 1)])
+    return WorkingCopy(landed, ledger, local_frame(spark, FILES, [])), landed
+
+
+def test_a_purge_takes_neither_a_task_nor_a_step_of_the_submitting_process_per_batch(spark, monkeypatch):
+    copy, landed = many_batches(spark, 300)
+    stop_at_call(monkeypatch, Location, "move_to", 10)
+    with tasks_started(spark) as tasks:
+        purge(copy, local_frame(spark, "id long", [[0], [1]]), ["id"], MANIFEST)
+        report = rows_of(batch_report(copy, landed, MANIFEST), "action", "rows_left", "ledger_rows_loaded")
+    assert report == bag([("removed", 0, 0), *[("rewritten", 1, 1)] * 299])
+    assert 0 < max(tasks) < 299
+
+
+@pytest.mark.parametrize("stop", [(Location, "move_to", 3), (WorkingCopy, "remove", 1)])
+def test_a_purge_that_stops_between_two_renames_or_before_deleting_is_finished(spark, copy, monkeypatch, stop):
+    monkeypatch.setattr(moves, "ARROW_SCHEMES", ())
+    stop_at_call(monkeypatch, *stop)
+    with pytest.raises(Stop):
+        purge(copy, local_frame(spark, "id long", [[2]]), ["id"], MANIFEST)
+    monkeypatch.undo()
+    purge(copy, local_frame(spark, "id long", []), ["id"], MANIFEST)
+    everywhere = spark.read.schema(LANDED).parquet(*data_files(copy.folder)).dropna()
+    assert rows_of(everywhere) == rows_of(copy.read()) == bag([(1, "mixed"), (1, "erased"), (3, "other")])
+
+
 def test_a_rollback_revokes_before_it_withdraws_and_reloads_from_the_restored_watermark(spark, lake, monkeypatch):
     ledger = ledger_frame(
         spark,
