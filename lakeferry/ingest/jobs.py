@@ -254,7 +254,7 @@ def fence_district_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = [lambda lake: ingest_schemas(lake, customers, table), lambda lake: ingest_table(lake, alone, spec)]
     run_concurrently(spark, run_to_commit, loads)
     lake, reader = Lake.at(folder), spark.read.schema(erp.SCHEMAS["landed_customer"])
-    landed = reader.parquet(*(each.path for each in lake.root.children()), recursiveFileLookup=True)
+    landed = reader.parquet(*([lake.root.path] if lake.root.exists() else []), recursiveFileLookup=True)
     visible = committed_rows(landed, lake.ledger.read()).groupBy("district")
     visible = visible.agg(count_rows().alias("visible_rows"), F.count_distinct(RUN_ID).alias("batches"))
     return visible.join(schema_watermarks(lake.ledger.read(), table).toDF("district", "watermark"), "district")

@@ -2,8 +2,8 @@
 
 A run per schema would scan the source once per schema. Here one join gives each row its schema's
 watermark and run, one write lands all batches, and one append commits them all. Each schema still
-gets its own folder, manifest and ledger row, exactly as if it had been loaded alone. Spark writes
-the manifests too, and executors move the folders, so the submitting process does nothing per schema.
+gets its own folder, manifest and ledger row, exactly as if it had been loaded alone. Executors write,
+measure and move the folders and their manifests, so the submitting process does nothing per schema.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from lakeferry.operators.audit import stamp
 from lakeferry.operators.joins import lookup
 from lakeferry.operators.watermark import count_rows, pending_rows, utc_stamp
 from lakeferry.session import materialize, new_workspace
+from lakeferry.storage.folders import add_text_files, folder_of, read_folders, write_folders
 from lakeferry.storage.increments import record_shared_load, shared_run_suffix
 from lakeferry.storage.lake import Lake
 from lakeferry.storage.layout import PENDING_FOLDER, REPLACED_FOLDER, batch_path_column, folder_name_column
 from lakeferry.storage.ledger import TABLE_COLUMNS, succeeded, table_watermarks
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import MANIFEST_FILE, manifest_line
-from lakeferry.storage.moves import ONLY_PART, move_all
+from lakeferry.storage.moves import move_all
 from lakeferry.storage.snapshots import INCOMING, OUTGOING
 
 _BATCH = "lakeferry_batch"
@@ -85,8 +86,8 @@ def ingest_entries(
             rows = pending_rows(rows, stamp_columns[0], facts["lowest_watermark"])
         with lake.root.staging() as draft:
             batch = _stamped_batches(rows, schema, plans, stamp_columns, run)
-            batch.hint("rebalance", _BATCH).write.partitionBy(_BATCH).parquet((draft / "data").path)
-            results = materialize(_measure(plans, batch, draft / "data", stamp_columns), workspace / "results")
+            write_folders(batch, _BATCH, draft)
+            results = materialize(_measure(plans, batch, draft, stamp_columns), workspace / "results")
             if facts["incremental_table"] is not None:
                 record_shared_load(lake.root, facts["incremental_table"], run.run_id, batch.drop(_BATCH).schema)
             _place_batches(lake, draft, results.where("rows_loaded > 0"))
@@ -164,7 +165,7 @@ def _stamped_batches(
 
 def _measure(plans: DataFrame, batch: DataFrame, draft: Location, stamp_columns: list[str]) -> DataFrame:
     """The plans with each batch's size and new watermark, taken from the files that were written."""
-    written = draft.spark.read.schema(batch.select(*map(column, stamp_columns), _BATCH).schema).parquet(draft.path)
+    written = read_folders(draft, plans.select(_BATCH), batch.select(*map(column, stamp_columns)).schema)
     highs = {name: f"__high_{number}" for number, name in enumerate(stamp_columns)}
     measured = written.groupBy(_BATCH).agg(
         count_rows().alias("__rows"), *(F.max(utc_stamp(written, name)).alias(high) for name, high in highs.items())
@@ -176,16 +177,10 @@ def _measure(plans: DataFrame, batch: DataFrame, draft: Location, stamp_columns:
 
 def _place_batches(lake: Lake, draft: Location, batches: DataFrame) -> None:
     """Give each batch its manifest, and move it to where it awaits the commit."""
-    manifests = batches.select(_BATCH, manifest_line()).repartition(lake.spark.sparkContext.defaultParallelism)
-    manifests.write.partitionBy(_BATCH).text((draft / "manifests").path, compression="none")
-
-    def drafted(kind: str, *below: str) -> Column:
-        folder = f"{draft.path.removeprefix(f'{lake.root.path}/')}/{kind}/{_BATCH}="
-        return F.concat_ws("/", F.concat(F.lit(folder), _BATCH), *map(F.lit, below))
-
+    add_text_files(batches, _BATCH, manifest_line(), draft, MANIFEST_FILE)
+    drafted = F.concat_ws("/", F.lit(draft.path.removeprefix(f"{lake.root.path}/")), folder_of(_BATCH))
     target = F.when(_is_snapshot(), _pending(INCOMING + draft.name)).otherwise(lake.relative_path())
-    manifest = F.concat(target, F.lit(f"/{MANIFEST_FILE}"))
-    move_all(lake.root, batches, (drafted("data"), target), (drafted("manifests", ONLY_PART), manifest))
+    move_all(lake.root, batches, (drafted, target))
 
 
 def _promote_snapshots(lake: Lake, load_name: str, snapshots: DataFrame, run: Run) -> None:

@@ -10,7 +10,7 @@ from lakeferry import Lake, Location, Run, SharedTable, TableName, ingest_schema
 from lakeferry.storage import moves
 from lakeferry.storage.manifest import read_manifest
 from lakeferry.storage.moves import move_all
-from tests.support import at
+from tests.support import at, tasks_started
 
 SHARED = SharedTable("c", "t", "tenant", "id", "modified")
 
@@ -34,6 +34,14 @@ def test_the_submitting_process_writes_and_moves_as_much_for_forty_schemas_as_fo
     assert lake.committed_batches(TableName("c", "39", "t"))[0].schema.names[:3] == rows.columns
 
 
+def test_a_load_of_many_schemas_takes_no_task_per_schema(spark, lake):
+    rows = spark.range(300).selectExpr("string(id) AS tenant", "id", "timestamp_ntz '2025-03-01' AS modified")
+    with tasks_started(spark) as tasks:
+        runs = ingest_schemas(lake, rows, SHARED, Run("night", at(2))).collect()
+    assert [(run.rows_loaded, run.last_watermark_value) for run in runs] == [(1, at(1))] * 300
+    assert 0 < max(tasks) < 300
+
+
 @pytest.mark.parametrize("schemes", [("file",), ()], ids=["on executors", "through Hadoop"])
 def test_moves_can_be_repeated_and_never_replace_or_skip_silently(spark, folder, monkeypatch, schemes):
     monkeypatch.setattr(moves, "ARROW_SCHEMES", schemes)
