@@ -36,7 +36,7 @@ def roll_back(copy: WorkingCopy, table: SharedTable, since: datetime) -> DataFra
     revoked = distinct_runs(revoked, "load_type", "rows_loaded")
 
     copy.withdraw(revoked)
-    withdrawn = copy.read_batches(copy.quarantine).groupBy(F.col(RUN_ID).alias("run_id"))
+    withdrawn = copy.scan(copy.quarantine, [RUN_ID], revoked).groupBy(F.col(RUN_ID).alias("run_id"))
     withdrawn = withdrawn.agg(count_rows().alias("rows"))
     lost_snapshot = F.bool_or((F.col("load_type") == FULL) & (F.col("rows_loaded") > 0))
     summary = lookup(revoked, withdrawn, ["run_id"]).groupBy("source_schema")

@@ -272,3 +272,10 @@ def test_totals_follow_corrections_and_ignore_an_increment_that_comes_again(spar
     for _ in range(2):
         apply(2, *correction)
         assert rows_of(totals.read()) == bag([("a", 1, None), ("b", 2, 9)])
+
+
+def test_a_rollback_takes_no_task_per_batch(spark):
+    copy, _ = many_batches(spark, 300)
+    with tasks_started(spark) as tasks:
+        assert rows_of(roll_back(copy, TABLE, at(10))) == bag([("s", 300, 600, "incr")])
+    assert 0 < max(tasks) < 300
