@@ -12,8 +12,10 @@ from lakeferry.functions.names import quoted
 from lakeferry.functions.times import utc_literal
 from lakeferry.model import FULL, TableName, split_keys
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TS, LOAD_TYPE, RUN_ID, SOURCE_TABLE
+from lakeferry.operators.copies import adds_shuffle, one_per_key
 from lakeferry.operators.joins import lookup, salted_lookup
 from lakeferry.operators.latest import latest_per_key
+from lakeferry.operators.watermark import count_rows
 from lakeferry.storage.lake import Lake, NothingLandedError
 from lakeferry.storage.location import Location
 from lakeferry.storage.manifest import read_manifest
@@ -23,12 +25,17 @@ from lakeferry.storage.stored_table import StoredTable
 def merge_newest(committed: DataFrame, keys: Sequence[str], stamp_column: str) -> DataFrame:
     """Each key's row with the greatest change stamp, then the latest run, and how many runs held the key.
 
-    A distinct count in the same aggregation would shuffle whole rows twice. So the runs are made
+    Where each run's rows lie together, as the join with the ledger can leave them, they are cut to one per
+    key and run and simply counted. Elsewhere that would shuffle whole rows twice. So the runs are then made
     distinct as bare keys, and join the rows as tallies that sort below every real row.
     """
-    tallies = committed.select(*map(quoted, keys), RUN_ID).distinct().withColumn("times_landed", F.lit(1))
+    order = [stamp_column, *LANDING_ORDER]
+    landings = one_per_key(committed, [*keys, RUN_ID], order)
+    if not adds_shuffle(committed, landings):
+        return latest_per_key(landings, keys, order, times_landed=count_rows())
+    tallies = committed.select(*map(quoted, keys), RUN_ID).distinct().drop(RUN_ID).withColumn("times_landed", F.lit(1))
     both = committed.unionByName(tallies, allowMissingColumns=True)
-    return latest_per_key(both, keys, [stamp_column, *LANDING_ORDER], times_landed=F.sum("times_landed"))
+    return latest_per_key(both, keys, order, times_landed=F.sum("times_landed"))
 
 
 def flag_deleted(committed: DataFrame, source: DataFrame, keys: Sequence[str], stamp_column: str) -> DataFrame:
