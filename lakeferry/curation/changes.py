@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import column, quoted
 from lakeferry.operators.audit import LANDING_ORDER, LOAD_TS, RUN_ID
+from lakeferry.operators.copies import without_copies
 from lakeferry.operators.sequences import Sequences, next_row, previous_row, sum_before
 
 
@@ -25,7 +26,7 @@ def type2_history(committed: DataFrame, keys: Sequence[str], tracked: Sequence[s
     A return to earlier values is a new version, and versions of zero length stay.
     """
     order = [stamp_column, *LANDING_ORDER]
-    observed = committed.select(*map(quoted, [*keys, *tracked, *order])).distinct()
+    observed = without_copies(committed.select(*map(quoted, [*keys, *tracked, *order])))
     in_order = Sequences.of(observed, keys, order, drawn_from=committed)
     openings = mark_changes(in_order, tracked).where(F.col("opens_version"))
     versions = openings.scan(earlier=sum_before(F.lit(1)), following=next_row(column(stamp_column).alias("start"))).rows
@@ -42,7 +43,7 @@ def type2_history(committed: DataFrame, keys: Sequence[str], tracked: Sequence[s
 def change_feed(committed: DataFrame, keys: Sequence[str], watched: Mapping[str, Column]) -> DataFrame:
     """One row per key, run and ``watched`` value that differs from the key's previous run, old and new as text."""
     as_text = F.array(*(value.cast("string") for value in watched.values())).alias("values")
-    observed = committed.select(*map(quoted, keys), *LANDING_ORDER, as_text).distinct()
+    observed = without_copies(committed.select(*map(quoted, keys), *LANDING_ORDER, as_text))
     in_order = Sequences.of(observed, keys, LANDING_ORDER, drawn_from=committed)
     paired = in_order.scan(before=previous_row("values")).rows
     pairs = F.arrays_zip(

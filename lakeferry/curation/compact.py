Drop repeated rows on the partitions of the join with the ledger

Symptom: compact_increments wrote and read 116 MB of shuffle for 0.02 GB of input.
Evidence: Whole rows were shuffled three times (join 27 MB, distinct 34 MB, date folders 33 MB) and the ledger's run ids twice, because the null-safe join partitions by expressions that neither distinct could reuse.
Fix: When a denser sample finds no hot run, committed_rows joins on the run id itself, and repeats are dropped by a sort in the join's task. Histories and change feeds drop theirs the same way, to keep a second hash table out of that task. Hot runs are still salted, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 313 s, shuffle 1.23 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 833 -> 861 s, shuffle 7.52 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.09 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 354 -> 362 s, shuffle 1.22 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.model import INCREMENTAL
 from lakeferry.operators.audit import LOAD_TYPE, with_ingestion_date
+from lakeferry.operators.copies import without_copies
 from lakeferry.storage.stored_table import StoredTable
 
 
@@ -16,5 +17,5 @@ def compact_by_date(committed: DataFrame, target: StoredTable) -> DataFrame:
     Rows keep their audit columns. Rebalancing gives a small date one file and spreads a large one
     over as many tasks as it needs.
     """
-    rows = with_ingestion_date(committed.where(F.col(LOAD_TYPE) == INCREMENTAL).distinct())
+    rows = with_ingestion_date(without_copies(committed.where(F.col(LOAD_TYPE) == INCREMENTAL)))
     return target.replace(rows.hint("rebalance", "ingestion_date"), partition_by=["ingestion_date"])

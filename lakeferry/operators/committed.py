@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.audit import RUN_ID
+from lakeferry.operators.copies import one_per_key
 from lakeferry.operators.joins import salted_lookup
 from lakeferry.storage.ledger import succeeded
 
 
 def committed_rows(landed: DataFrame, ledger_rows: DataFrame) -> DataFrame:
-    """The landed rows whose run has a SUCCESS ledger row. A FAILED row of the same run changes nothing."""
-    commits = ledger_rows.where(succeeded()).select(F.col("run_id").alias(RUN_ID)).distinct()
-    return salted_lookup(landed, commits, [RUN_ID], "left_semi")
+    """The landed rows whose run has a SUCCESS ledger row. A FAILED row of the same run changes nothing.
+
+    Where the join shuffles the rows and no run is hot, a later grouping within runs needs no shuffle of its own.
+    """
+    commits = one_per_key(ledger_rows.where(succeeded()).select(F.col("run_id").alias(RUN_ID)), [RUN_ID])
+    return salted_lookup(landed, commits, [RUN_ID], "left_semi", keep_together=True)

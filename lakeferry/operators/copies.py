@@ -12,6 +12,16 @@ from lakeferry.functions.names import column, quoted
 _PLACE = "__place_in_key"
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with null equal to null.
+
+    ``distinct`` builds one hash table before its shuffle and one after it. Where copies lie together
+    already, a single task would build both, so one sort takes their place.
+    """
+    by_sorting = one_per_key(rows, rows.columns)
+    return rows.distinct() if adds_shuffle(rows, by_sorting) else by_sorting
+
+
 def one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest by ``order``, with nulls lowest, or else any. A null key is a key.
 

@@ -14,6 +14,8 @@ from lakeferry.operators.sampling import HOT_SAMPLES, sample_if_large
 
 _LANE = "__lane"
 _LANES = "__lanes"
+# Adaptive execution can't split a hot key that is kept together, so a denser sample looks for them.
+_DENSITY_TO_KEEP_TOGETHER = 16
 
 
 def lookup(
@@ -24,6 +26,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     where: Column | None = None,
+    keep_together: bool = False,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` with few rows per key and the same key names.
 
@@ -31,11 +34,17 @@ def lookup(
     the partitions of hot keys, but it can't if a side arrives already partitioned by the key, as a
     table fresh from an aggregation does. Null-safe equality partitions by other expressions, so
     both sides get the exchange of their own that the split needs.
+
+    ``keep_together`` is for ``rows`` that are known to have no hot key. Unless nulls match, both sides are
+    then partitioned by the key itself, so a grouping by it before or after the join shares the join's shuffle.
     """
     if not match_nulls:
         table = table.dropna(subset=[quoted(key) for key in keys])
     aliases = {key: f"__key_{index}" for index, key in enumerate(keys)}
-    conditions = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
+    if keep_together and not match_nulls:
+        conditions = [column(key) == column(alias) for key, alias in aliases.items()]
+    else:
+        conditions = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(aliases), reduce(and_, conditions), how).drop(*aliases.values())
@@ -49,16 +58,17 @@ def salted_lookup(
     *,
     match_nulls: bool = False,
     where: Column | None = None,
+    keep_together: bool = False,
 ) -> DataFrame:
     """:func:`lookup` for ``rows`` that may hold masses of exact copies.
 
     Adaptive execution goes by bytes, and copies compress so well that it overlooks them. So a sample
     finds the hot keys. Their rows are dealt out over several lanes, and their rows of ``table`` are
-    repeated in each. All other keys stay as they are.
+    repeated in each. All other keys stay as they are. ``keep_together`` holds only if no key is hot.
     """
-    hot_keys = _hot_keys(rows, keys)
+    hot_keys = _hot_keys(rows, keys, _DENSITY_TO_KEEP_TOGETHER if keep_together else 1)
     if hot_keys is None:
-        return lookup(rows, table, keys, how, match_nulls=match_nulls, where=where)
+        return lookup(rows, table, keys, how, match_nulls=match_nulls, where=where, keep_together=keep_together)
     lanes = F.coalesce(_LANES, F.lit(1))
 
     def with_lane(frame: DataFrame, lane: Column) -> DataFrame:
@@ -85,12 +95,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda earlier, later: earlier.unionByName(later), frames)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys, each with one lane per sampled row, which bounds their total; None if there are none."""
-    sample = sample_if_large(rows, *map(quoted, keys))
+def _hot_keys(rows: DataFrame, keys: Sequence[str], density: int) -> DataFrame | None:
+    """The hot keys, with one lane per ``density`` sampled rows, which bounds their total; None if there are none."""
+    sample = sample_if_large(rows, *map(quoted, keys), density=density)
     if sample is None:
         return None
-    sampled_keys = sample.groupBy(*map(quoted, keys)).agg(F.count(F.lit(1)).cast("int").alias(_LANES))
+    lanes = F.ceil(F.count(F.lit(1)) / density).cast("int")
+    sampled_keys = sample.groupBy(*map(quoted, keys)).agg(lanes.alias(_LANES))
     # Collected so that both sides of the join, and every later evaluation, agree on the lanes.
     hot = sampled_keys.where(F.col(_LANES) >= HOT_SAMPLES).toArrow()
     return rows.sparkSession.createDataFrame(hot, sampled_keys.schema) if hot.num_rows else None

@@ -18,13 +18,17 @@ MAX_SAMPLES = 1 << 18
 HOT_SAMPLES = 3
 
 
-def sample_if_large(rows: DataFrame, *columns: str | Column) -> DataFrame | None:
-    """At most :data:`MAX_SAMPLES` random rows of the given columns; None if the table is too small to matter."""
+def sample_if_large(rows: DataFrame, *columns: str | Column, density: int = 1) -> DataFrame | None:
+    """At most :data:`MAX_SAMPLES` random rows of the given columns; None if the table is too small to matter.
+
+    A greater ``density`` gives that many times as many rows, for closer estimates.
+    """
     size = estimated_bytes(rows)
     if size <= SMALL_INPUT_BYTES:
         return None
     room = min(max(size // BYTES_PER_SAMPLE, MIN_SAMPLES), MAX_SAMPLES)
-    return rows.select(*columns).sample(1 / ROWS_PER_SAMPLE, seed=0).orderBy(F.rand(seed=1)).limit(room)
+    share = min(density / ROWS_PER_SAMPLE, 1.0)
+    return rows.select(*columns).sample(share, seed=0).orderBy(F.rand(seed=1)).limit(room * density)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.curation.compact import compact_by_date
 from lakeferry.curation.merge import merge_newest
 from lakeferry.operators import sampling
 from lakeferry.operators.audit import LOAD_TS, LOAD_TYPE, RUN_ID
 from lakeferry.operators.committed import committed_rows
+from lakeferry.operators.copies import without_copies
 from lakeferry.sources.local import local_frame
+from lakeferry.storage.stored_table import StoredTable
 from tests.support import at, bag, ledger_frame, physical_plan, rows_of, settings
 
 SCHEMA = f"id int, modified timestamp_ntz, tags array<string>, {RUN_ID} string, {LOAD_TS} timestamp_ntz"
@@ -86,3 +89,51 @@ def test_a_merge_of_scattered_rows_shuffles_whole_rows_once_and_tallies_without_
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan
     assert f"null AS {RUN_ID}" in plan
+
+
+@pytest.mark.parametrize("ledger_join", ["shuffled"], indirect=True)
+def test_a_merge_shuffles_only_for_the_two_sides_of_the_join_and_for_its_key(spark, ledger_join):
+    assert shuffles(merge_newest(committed(spark), ["id"], "modified")) == 3
+
+
+@pytest.mark.parametrize("ledger_join", ["shuffled"], indirect=True)
+def test_compaction_shuffles_only_for_the_two_sides_of_the_join_and_for_its_folders(
+    spark, folder, ledger_join, monkeypatch
+):
+    monkeypatch.setattr(StoredTable, "replace", lambda table, rows, partition_by: rows)
+    written = compact_by_date(committed(spark), StoredTable(folder))
+    assert shuffles(written) == 3
+    assert "HashAggregate" not in physical_plan(written)
+
+
+def test_compaction_drops_only_exact_copies(spark, folder, ledger_join):
+    compacted = compact_by_date(committed(spark), StoredTable(folder))
+    increments = bag(row for row in LANDED if row[3] in ("first", "second", ""))
+    assert rows_of(compacted.drop(LOAD_TYPE, "ingestion_date")) == bag(increments.keys())
+    assert len(compacted.inputFiles()) == 2
+
+
+def test_compaction_of_no_rows_or_no_commits_is_empty(spark, folder, ledger_join):
+    for rows in (committed(spark, landed=[]), committed(spark, commits=[])):
+        assert compact_by_date(rows, StoredTable(folder)).isEmpty()
+
+
+def test_sorting_takes_the_same_rows_for_copies_as_hashing(spark):
+    numbers = [0.0, -0.0, float("nan"), -float("nan"), None]
+    contacts = [None, {"email": None}, {"email": ""}]
+    values = [(number, [number], contact) for number in numbers for contact in contacts]
+    rows = local_frame(spark, "`a.b` double, list array<double>, contact struct<email: string>", values * 2)
+    together = rows.repartition("contact")
+    assert "WindowGroupLimit" in physical_plan(without_copies(together))
+    assert rows_of(without_copies(together)) == rows_of(rows.distinct())
+
+
+def test_a_hot_run_is_still_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(sampling, "ROWS_PER_SAMPLE", 1000)
+    landed = spark.range(0, 100_000, 1, 32).withColumn(RUN_ID, F.concat(F.lit("run-"), F.sign("id").cast("int")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        rows = committed_rows(landed, ledger_frame(spark, {}, {}))
+        sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 35_000
